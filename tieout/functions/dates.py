@@ -18,10 +18,18 @@ def parse_day(text: Column) -> Column:
     return F.when(text.rlike(ISO_DAY), text.try_cast("date"))
 
 
+def day_number(moment: Column) -> Column:
+    return F.unix_date(moment.cast("date"))
+
+
 def clock_micros(moment: Column) -> Column:
-    """Microseconds of clock time since 1970, so that daylight saving never shifts a lag."""
+    """Microseconds of clock time since 1970, so that daylight saving never shifts a lag.
+
+    The optimizer resolves the type test, which leaves a single multiplication for plain dates.
+    """
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, moment.cast("timestamp_ntz"))
+    elapsed = F.timestamp_diff("MICROSECOND", epoch, moment.cast("timestamp_ntz"))
+    return F.when(F.typeof(moment) == "date", day_number(moment) * DAY_MICROS).otherwise(elapsed)
 
 
 def whole_days(micros: Column) -> Column:

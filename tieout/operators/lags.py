@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.scores import settled
-from tieout.operators.frames import stack
+from tieout.operators.frames import stack, sum_counts
 from tieout.scratch import materialize
 
 # An account with at most this many dated seeds knows too little about its own lags.
@@ -43,7 +43,7 @@ def pool_thin_accounts(
     """Lag models in which thin accounts borrow from all accounts of their bank, and the accounts that do."""
     counts = materialize(count_lags(seeds, ["account_id"]))
     banks = accounts.select("account_id", "bank_code").where(F.col("bank_code").isNotNull())
-    pooled_counts = counts.join(banks, "account_id").groupBy("bank_code", "lag_days").agg(F.sum("n").alias("n"))
+    pooled_counts = sum_counts(counts.join(banks, "account_id"), ["bank_code", "lag_days"], ["n"])
     pools = materialize(
         lag_shares(pooled_counts, ["bank_code"])
         .groupBy("bank_code")
@@ -58,15 +58,15 @@ def pool_thin_accounts(
     return lags.select("account_id", "lag_days", "p_date"), borrowers.select("account_id")
 
 
-def summarize_lags(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count, range, mean and exact median and 95th percentile of each key's lags."""
+def summarize_lags(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count, range, mean and exact median and 95th percentile of each key's lags, from counts of any finer grain."""
     group = Window.partitionBy(*keys)
 
     def percentile(percent: int) -> Column:
         return F.min(F.when(F.col("reached") * 100 >= F.col("seeds") * percent, F.col("lag_days")))
 
     return (
-        count_lags(pairs, keys)
+        sum_counts(counts, [*keys, "lag_days"], ["n"])
         .withColumns({"reached": F.sum("n").over(group.orderBy("lag_days")), "seeds": F.sum("n").over(group)})
         .groupBy(*keys)
         .agg(
@@ -80,14 +80,14 @@ def summarize_lags(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def measure_drift(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+def measure_drift(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and `month_start`: the total variation distance from the lags of the key's previous month."""
     months = Window.partitionBy(*keys).orderBy("month_start")
     zero = F.lit(0.0)
     gaps = F.map_zip_with("shares", "earlier", lambda _, now, then: F.abs(F.nvl(now, zero) - F.nvl(then, zero)))
     drift = settled(F.aggregate(F.map_values(gaps), zero, lambda so_far, gap: so_far + gap) / 2)
     return (
-        count_lags(pairs, [*keys, "month_start"])
+        sum_counts(counts, [*keys, "month_start", "lag_days"], ["n"])
         .groupBy(*keys, "month_start")
         .agg(
             F.sum("n").alias("seeds"),

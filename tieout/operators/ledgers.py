@@ -52,6 +52,10 @@ class Ledgers:
         self.bank = checked(bank, BANK, scope)
         self.register = checked(register, REGISTER, scope)
 
+    @classmethod
+    def from_stacked(cls, rows: DataFrame, scope: Sequence[str]) -> Ledgers:
+        return cls(one_side(rows, BANK), one_side(rows, REGISTER), scope)
+
     @property
     def spark(self) -> SparkSession:
         return self.bank.sparkSession
@@ -75,6 +79,18 @@ class Ledgers:
     def with_both(self, pairs: DataFrame) -> DataFrame:
         return self.with_register(self.with_bank(pairs))
 
+    def locate(self, pairs: DataFrame) -> DataFrame:
+        """`with_both` for pairs that name no scope, for ledgers whose row ids are unique across scopes.
+
+        A pair is kept if both its rows exist and share a scope.
+        """
+        return self.with_register(pairs.join(side_by_side(self.bank, BANK), "line_id"))
+
+    def per_bank_row(self, pairs: DataFrame, *columns: str) -> DataFrame:
+        """Every bank row's scope and `line_id` with `columns` of its one pair, or nulls if it has none."""
+        keys = [*self.scope, "line_id"]
+        return self.bank.select(*keys).join(pairs.select(*keys, *columns), keys, "left")
+
 
 def require_columns(frame: DataFrame, names: Sequence[str], what: str) -> None:
     missing = [name for name in names if name not in frame.columns]

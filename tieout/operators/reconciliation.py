@@ -53,6 +53,11 @@ class Reconciliation:
         """The stacked rows that are in no seed."""
         return materialize(find_residual(self.ledgers, self.seeds))
 
+    @cached_property
+    def residual_ledgers(self) -> Ledgers:
+        """The residual rows as two ledgers: the cheaper place to look up the rows of scored pairs."""
+        return Ledgers.from_stacked(self.residual, self.scope)
+
     @cached_property
     def lags(self) -> DataFrame:
         """Scope, `lag_days`, `n`, `probability` and `p_date`."""
@@ -90,13 +95,11 @@ class Reconciliation:
 
     def explain(self, pairs: DataFrame) -> DataFrame:
         """Add `lag_days`, the three terms and `confidence_score` to pairs that have both rows side by side."""
-        texts = pairs.select(F.explode(F.array("description_bank", "description_check")).alias("description"))
-        lags = self.lags.select(*self.scope, "lag_days", "p_date")
-        lags, scorer = together(self.spark, lambda: materialize(lags), lambda: self.model.scorer(texts))
+        p_date = self.lags.select(*self.scope, "lag_days", "p_date")
+        lags, compared = together(self.spark, lambda: materialize(p_date), lambda: self.model.compare(pairs))
         gap = F.col("amount_bank") - F.col("amount_check")
-        dated = pairs.withColumn("lag_days", lag_days(F.col("date_bank"), F.col("date_check")))
         return (
-            scorer.with_similarity(dated, "description_bank", "description_check")
+            compared.withColumn("lag_days", lag_days(F.col("date_bank"), F.col("date_check")))
             .join(lags, [*self.scope, "lag_days"], "left")
             .fillna({"p_date": 0.0})
             .withColumn("amount_score", amount_similarity(gap, self.config.amount_scale))

@@ -25,7 +25,7 @@ from operator import or_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
@@ -133,7 +133,8 @@ class PartnerSearch:
 
     @cached_property
     def _distinct_seekers(self) -> DataFrame:
-        return materialize(self._crowded_sides[0].groupBy(*self._scope, *_LOOKS).agg(F.min("row_id").alias("row_id")))
+        look_alikes = self._crowded_sides[0].groupBy(*self._scope, *_LOOKS)
+        return materialize(look_alikes.agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies")))
 
     @property
     def _stand_ins(self) -> DataFrame:
@@ -171,7 +172,7 @@ class PartnerSearch:
             .select(*scope, "block", (F.col("day") + F.col("gap") * self._rules.lag_sign).alias("day"))
             .distinct()
         )
-        return seekers.withColumn("day", day).join(materialize(routes), [*scope, "day"]).drop("day")
+        return seekers.withColumn("day", day).join(materialize(routes), [*scope, "day"]).drop("day", "copies")
 
     def _unsettled(self, seekers: DataFrame, near: DataFrame, goal: Goal) -> DataFrame:
         """The seekers that an unseen pair could still serve, with their `bars` and the similarity they `need`."""
@@ -244,6 +245,32 @@ class PartnerSearch:
         )
 
 
+class ApproximateSearch(PartnerSearch):
+    """A faster search of crowded accounts that gives up on their most expensive seekers.
+
+    Those are the ones with the lowest bars, which would visit most blocks. They keep what they found at the
+    likely lags. At most `give_up` of an account's matched rows are treated so, which bounds the loss.
+    """
+
+    def __init__(self, rows: DataFrame, model: TextModel, config: MatchConfig, give_up: float = 0.04):
+        super().__init__(rows, model, config)
+        self._give_up = give_up
+
+    def _unsettled(self, seekers: DataFrame, near: DataFrame, goal: Goal) -> DataFrame:
+        scope = self._scope
+        cost_band = F.round(F.greatest("need", F.lit(-1.0)), 2)
+        unsettled = super()._unsettled(seekers, near, goal).withColumn("cost_band", cost_band)
+        matched = seekers.join(near, [*scope, "row_id"], "semi").groupBy(*scope).agg(F.sum("copies").alias("matched"))
+        given_up = (
+            unsettled.groupBy(*scope, "cost_band")
+            .agg(F.sum("copies").alias("copies"))
+            .withColumn("lost", F.sum("copies").over(Window.partitionBy(*scope).orderBy("cost_band")))
+            .join(matched, scope)
+            .where(F.col("lost") <= F.col("matched") * self._give_up)
+        )
+        return unsettled.join(pin(given_up), [*scope, "cost_band"], "anti").drop("cost_band")
+
+
 def _ceiling(weights: Weights, similarity: Column | float, closeness: Column | float) -> Column | float:
     """The most that a pair at an unlikely lag can score, given upper bounds of its other two terms."""
     text = similarity * weights.text if weights.text > 0 else -weights.text

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.dates import CLEARING_DAYS, lag_days
+from tieout.functions.dates import CLEARING_DAYS, day_number, lag_days
 from tieout.operators.frames import stack
 from tieout.operators.ledgers import BANK, REGISTER, ROW_ID, Ledgers, as_stacked, on_side
 from tieout.scratch import materialize
@@ -86,7 +86,7 @@ def find_windowed_seeds(rows: DataFrame, scope: Sequence[str], days: int = CLEAR
 
     Rows are reduced to one count per amount and day first, so a window holds at most one row per calendar day.
     """
-    dated = rows.withColumn("day", F.unix_date(F.col("txn_date").cast("date"))).where(F.col("day").isNotNull())
+    dated = rows.withColumn("day", day_number(F.col("txn_date"))).where(F.col("day").isNotNull())
     by_day = Window.partitionBy(*scope, "amount").orderBy("day")
     before, after = by_day.rangeBetween(-days, 0), by_day.rangeBetween(0, days)
     entry = F.when(F.col("register_count") > 0, F.struct("entry_id", "day", "claims"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -50,7 +50,7 @@ def short_lived(spark: SparkSession) -> Iterator[None]:
         system.delete(location, True)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `frame` once, into a Parquet table, and return that table.
 
     This cuts the lineage and tells the optimizer the true size: a later join broadcasts the table only
@@ -59,7 +59,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = new_folder(spark, "table")
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(path)
 
 

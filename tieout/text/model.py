@@ -69,18 +69,6 @@ class TextScorer:
         features = F.struct(F.col(name).alias("text"), F.col("_embedding").alias("embedding"))
         return rows.join(vectors, name, "left").withColumn(name, features).drop("_embedding")
 
-    def with_similarity(self, pairs: DataFrame, left: str, right: str, name: str = "text_score") -> DataFrame:
-        """Add column `name` with the similarity of two text columns."""
-        build = self.space
-
-        @F.arrow_udf("double")
-        def similarity(first: pa.Array, second: pa.Array) -> pa.Array:
-            space = build(pa.concat_arrays([first, second]))
-            return pa.array(space.paired(space.codes[: len(first)], space.codes[len(first) :]))
-
-        both = self.with_features(self.with_features(pairs, left, "_left"), right, "_right")
-        return both.withColumn(name, similarity("_left", "_right")).drop("_left", "_right")
-
 
 class TextModel(ABC):
     """Scores two descriptions from -1 to 1."""
@@ -89,6 +77,25 @@ class TextModel(ABC):
     def scorer(self, descriptions: DataFrame) -> TextScorer:
         """Get ready to compare the texts in column `description`, which may be null or repeated."""
 
+    def compare(
+        self,
+        pairs: DataFrame,
+        left: str = "description_bank",
+        right: str = "description_check",
+        name: str = "text_score",
+    ) -> DataFrame:
+        """Add column `name` with the similarity of the texts in columns `left` and `right`."""
+        scorer = self.scorer(pairs.select(F.explode(F.array(left, right)).alias("description")))
+        build_space = scorer.space
+
+        @F.arrow_udf("double")
+        def similarity(first: pa.Array, second: pa.Array) -> pa.Array:
+            space = build_space(pa.concat_arrays([first, second]))
+            return pa.array(space.paired(space.codes[: len(first)], space.codes[len(first) :]))
+
+        both = scorer.with_features(scorer.with_features(pairs, left, "_left"), right, "_right")
+        return both.withColumn(name, similarity("_left", "_right")).drop("_left", "_right")
+
 
 class EmbeddingModel(TextModel):
     """A model that gives every text a vector and compares vectors by their cosine."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 
 import numpy as np
@@ -67,6 +67,13 @@ class WordVectorModel(EmbeddingModel):
 
         return texts.withColumn("embedded", embedded("description")).select("description", "embedded.*")
 
+    def encoder_loader(self) -> Callable[[], Callable[[Sequence[str]], np.ndarray]]:
+        """This model in the form that `SentenceModel` takes."""
+        vocabulary = self.vocabulary
+        if vocabulary is None:
+            raise ValueError("the vocabulary is too large to be loaded by each worker")
+        return lambda: lambda texts: encode(vocabulary.value, texts)[1]
+
     def _embed_by_join(self, texts: DataFrame) -> DataFrame:
         width = len(self._word_vectors.first().embedding)
         empty = self._word_vectors.where(F.col("word") == EMPTY_WORD).first()
