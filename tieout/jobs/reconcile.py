@@ -7,10 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tieout.config import DEFAULT_CONFIG
 from tieout.operators.evaluation import PAIR_COUNTS, summarize_report, with_ratio_texts
 from tieout.operators.frames import sum_counts
 from tieout.operators.lags import learn_lags
-from tieout.operators.ledgers import Ledgers
+from tieout.operators.ledgers import REGISTER, Ledgers, checked
 from tieout.operators.reconciliation import Reconciliation
 from tieout.operators.reports import PHASE_COUNTS, audit_report, number_report, review_table
 from tieout.operators.seeding import find_seeds
@@ -22,16 +23,17 @@ from tieout.sources.tables import save_table
 log = logging.getLogger(__name__)
 
 
-def publish_report(report: DataFrame, scope: Sequence[str], output_dir: str) -> DataFrame:
+def publish_report(report: DataFrame, scope: Sequence[str], output_dir: str, ordered: bool = False) -> DataFrame:
     """Store an audit report, in place of an earlier one, and return the stored rows.
 
     `output_dir` gets `audit_report` (Parquet), `audit_report_csv` and `summary`, which holds each scope's match
-    counts, precision, recall and F1. The totals are logged.
+    counts, precision, recall and F1. The totals are logged. With `ordered`, the CSV is numbered and sorted for
+    reading, at the price of two more shuffles.
     """
     stored = save_table(report, f"{output_dir}/audit_report")
     together(
         report.sparkSession,
-        lambda: write_report_csv(stored, f"{output_dir}/audit_report_csv"),
+        lambda: write_report_csv(_in_reading_order(stored, scope) if ordered else stored, f"{output_dir}/audit_report_csv"),
         lambda: log_totals(save_table(summarize_report(stored, scope), f"{output_dir}/summary")),
     )
     return stored
@@ -39,9 +41,9 @@ def publish_report(report: DataFrame, scope: Sequence[str], output_dir: str) ->
 
 def export_ordered_csv(run: Reconciliation, folder: str) -> DataFrame:
     """Write the audit report as CSV, sorted by scope and `position`, and return what the files hold."""
-    numbered = materialize(number_report(materialize(audit_report(run)), run.scope))
-    write_report_csv(numbered.orderBy(*run.scope, "position"), folder)
-    return read_report_csv(run.spark, folder, numbered.schema)
+    ordered = _in_reading_order(materialize(audit_report(run)), run.scope)
+    write_report_csv(ordered, folder)
+    return read_report_csv(run.spark, folder, ordered.schema)
 
 
 def publish_review_table(run: Reconciliation, output_dir: str) -> DataFrame:
@@ -49,6 +51,12 @@ def publish_review_table(run: Reconciliation, output_dir: str) -> DataFrame:
     return save_table(review_table(run), f"{output_dir}/review_table")
 
 
+def inspect_published(register: DataFrame, output_dir: str, scope: Sequence[str] = DEFAULT_CONFIG.scope) -> DataFrame:
+    """Look up register rows in the review table that was stored in `output_dir`."""
+    review = register.sparkSession.read.parquet(f"{output_dir}/review_table")
+    return inspect_register(checked(register, REGISTER, scope), review, scope)
+
+
 def report_lags(ledgers: Ledgers) -> DataFrame:
     """Seed the ledgers, log the number of seeds, and return each scope's lags in ascending order."""
     seeds = materialize(find_seeds(ledgers.stacked(), ledgers.scope).select(*ledgers.scope, "lag_days"))
@@ -62,3 +70,7 @@ def log_totals(summary: DataFrame) -> None:
         log.info("%(seeds)d seeds and %(scored_matches)d scored matches for %(expected)d bank rows", totals)
         log.info("%(bank_anomalies)d bank anomalies and %(register_anomalies)d register anomalies", totals)
         log.info("precision %(precision_text)s, recall %(recall_text)s, F1 %(f1_text)s", totals)
+
+
+def _in_reading_order(report: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return number_report(report, scope).orderBy(*scope, "position")

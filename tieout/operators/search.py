@@ -49,7 +49,6 @@ NO_FLOOR = float("-inf")
 
 # Added to every ceiling, so that float error and rounding never hide a tie.
 _MARGIN = 1e-8
-_LOOKS = ("text", "moment", "cents")
 
 
 @dataclass(frozen=True)
@@ -64,13 +63,18 @@ class Goal:
 class PartnerSearch:
     """An exact search among stacked `rows`, which can be asked several times with different lags or weights.
 
-    Rows of side `seeker` look for partners among all rows of the other side in their scope.
+    Rows of side `seeker` look for partners among all rows of the other side in their scope. With `across_cells`
+    the rows have a number `cell`, and only those of other cells count.
     """
 
-    def __init__(self, rows: DataFrame, model: TextModel, config: MatchConfig, seeker: str = BANK):
+    def __init__(
+        self, rows: DataFrame, model: TextModel, config: MatchConfig, seeker: str = BANK, across_cells: bool = False
+    ):
         self._config, self._scope, self._seeker = config, list(config.scope), seeker
-        self._spark = rows.sparkSession
-        self._rows = search_rows(rows, self._scope)
+        self._spark, self._across_cells = rows.sparkSession, across_cells
+        cell = ["cell"] if across_cells else []
+        self._rows = search_rows(rows, [*self._scope, *cell])
+        self._looks = ["text", "moment", "cents", *cell]
         self._has_times = not isinstance(rows.schema["txn_date"].dataType, DateType)
         sizes = (
             rows.groupBy(*self._scope)
@@ -133,13 +137,13 @@ class PartnerSearch:
 
     @cached_property
     def _distinct_seekers(self) -> DataFrame:
-        look_alikes = self._crowded_sides[0].groupBy(*self._scope, *_LOOKS)
+        look_alikes = self._crowded_sides[0].groupBy(*self._scope, *self._looks)
         return materialize(look_alikes.agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies")))
 
     @property
     def _stand_ins(self) -> DataFrame:
         """For every crowded seeker, the look-alike row that is searched in its place."""
-        look = F.struct(*_LOOKS).alias("look")
+        look = F.struct(*self._looks).alias("look")
         stand_ins = self._distinct_seekers.select(*self._scope, look, F.col("row_id").alias("stand_in"))
         seekers = self._crowded_sides[0].select(*self._scope, look, "row_id")
         return seekers.join(stand_ins, [*self._scope, "look"]).drop("look")
@@ -148,7 +152,7 @@ class PartnerSearch:
         """The distinct seekers, and the candidates cut by date and by text. Only `keep` look-alikes can rank."""
         if keep not in self._blocks:
             scope, size = self._scope, self._config.tiles.block
-            contenders = first_per(self._crowded_sides[1], [*scope, *_LOOKS], ["row_id"], keep)
+            contenders = first_per(self._crowded_sides[1], [*scope, *self._looks], ["row_id"], keep)
             self._blocks[keep] = together(
                 self._spark,
                 lambda: self._distinct_seekers,
@@ -196,10 +200,11 @@ class PartnerSearch:
             lambda: materialize(by_text.select(*scope, "block", "text").distinct()),
         )
         inputs, keys = text_tiles(wanted, held, scope, self._scorer, self._config.tiles, right_by="block")
+        lead = np.inf if self._across_cells else _widest_lead(goal.weightings)
         similar = map_tiles(
             inputs,
             keys,
-            partial(_similar_blocks, self._rules.space, goal),
+            partial(_similar_blocks, self._rules.space, goal.keep, lead),
             order=["block"],
             copied=[same_names(*scope, "text"), same_names("block")],
             computed="similarity double",
@@ -215,7 +220,7 @@ class PartnerSearch:
         return (
             unsettled.join(routes, [*scope, "text"])
             .where(reduce(or_, reachable))
-            .select(*scope, "block", "row_id", *_LOOKS, "bars")
+            .select(*scope, "block", "row_id", *self._looks, "bars")
         )
 
     def _visit(self, visits: DataFrame, blocks: DataFrame, lags: DataFrame, goal: Goal) -> DataFrame:
@@ -297,10 +302,14 @@ def _best_in_tiles(
     """Kernel: the top candidates of each seeker. Candidates come in id order, so the first maximum wins ties."""
     scorer, weights = BatchTerms(rules, batch), np.array(goal.weightings)
     bars = matrix(batch.column("bars")) if "bars" in batch.column_names else None
+    cells = numbers(batch, "cell") if "cell" in batch.column_names else None
     for tile in tiles:
         for start, terms in scorer.strips(tile):
             _, height, width = terms.shape
-            units = score_units(weights, terms).reshape(-1, width)
+            units = score_units(weights, terms)
+            if cells is not None:
+                np.copyto(units, -np.inf, where=cells[start : start + height, None] == cells[tile[1]])
+            units = units.reshape(-1, width)
             line = np.arange(len(units))
             weighting, row = np.divmod(line, height)
             least = goal.floor if bars is None else bars[start + row, weighting]
@@ -310,22 +319,22 @@ def _best_in_tiles(
                 units[line, best] = -np.inf
                 ranks = np.full(len(line), rank)
                 found = (start + row, tile[1].start + best, weighting, ranks, *terms[:, row, best], score)
-                wanted = np.flatnonzero(score >= least)
+                wanted = np.flatnonzero((score >= least) & np.isfinite(score))
                 yield tuple(column[wanted] for column in found)
 
 
 def _similar_blocks(
-    build_space: Callable[[pa.Array], TextSpace], goal: Goal, batch: pa.RecordBatch, tiles: Sequence[Tile]
+    build_space: Callable[[pa.Array], TextSpace], keep: int, lead: float, batch: pa.RecordBatch, tiles: Sequence[Tile]
 ) -> Iterator[tuple[np.ndarray, ...]]:
-    """Kernel: per wanted text, the blocks whose best similarity meets its need and is near that of the leaders."""
-    space, lead = build_space(batch.column("features")), _widest_lead(goal.weightings)
+    """Kernel: per wanted text, the blocks whose best similarity meets its need and is within `lead` of the top."""
+    space = build_space(batch.column("features"))
     needs, blocks = numbers(batch, "need"), numbers(batch, "block")
     for wanted, held in tiles:
         _, block_starts = np.unique(blocks[held], return_index=True)
         for start, similarities in similarity_strips(space, wanted, held):
             peaks = np.maximum.reduceat(similarities, block_starts, axis=1)
             least = needs[start : start + len(peaks)]
-            if len(block_starts) > goal.keep:
-                least = np.maximum(least, np.sort(peaks, axis=1)[:, -goal.keep] - lead)
+            if len(block_starts) > keep:
+                least = np.maximum(least, np.sort(peaks, axis=1)[:, -keep] - lead)
             row, block = np.nonzero(peaks >= least[:, None])
             yield start + row, held.start + block_starts[block], peaks[row, block]

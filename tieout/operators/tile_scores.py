@@ -28,10 +28,10 @@ STRIP_PAIRS = 32_768
 _FAR = 2**61
 
 
-def search_rows(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Stacked rows reduced to what the confidence depends on."""
+def search_rows(rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """Stacked rows reduced to the `kept` columns and what the confidence depends on."""
     return rows.select(
-        *scope,
+        *kept,
         "side",
         "row_id",
         filled(F.col("description")).alias("text"),

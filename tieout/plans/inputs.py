@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,13 @@ from tieout.scratch import materialize, new_folder
 from tieout.session import together
 from tieout.sources.tables import read_table, stream_table
 from tieout.text.model import TextModel
+from tieout.text.sentence_models import SentenceModel
 from tieout.text.word_vectors import WordVectorModel
 
+log = logging.getLogger(__name__)
+
 LEDGER_TABLES = ("bank_statements", "check_register")
+SENTENCE_MODEL_SETTING = "spark.tieout.sentenceModel"
 
 
 def ledgers(spark: SparkSession, data_dir: str) -> Ledgers:
@@ -31,6 +36,14 @@ def word_model(spark: SparkSession, data_dir: str) -> WordVectorModel:
     return WordVectorModel(read_table(spark, data_dir, "word_vectors"))
 
 
+def sentence_model(spark: SparkSession, data_dir: str) -> SentenceModel:
+    """The model that `spark.tieout.sentenceModel` names. Unset, the folder's word vectors act as the encoder."""
+    if name := spark.conf.get(SENTENCE_MODEL_SETTING, None):
+        return SentenceModel.named(name)
+    log.warning("%s is not set; encoding with the word vectors instead", SENTENCE_MODEL_SETTING)
+    return SentenceModel(word_model(spark, data_dir).encoder_loader())
+
+
 def reconciliation(spark: SparkSession, data_dir: str, model: TextModel | None = None) -> Reconciliation:
     """The run over the folder's two ledgers, by default with its word vectors."""
     both, model = together(spark, lambda: ledgers(spark, data_dir), lambda: model or word_model(spark, data_dir))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.jobs.reconcile import publish_report
@@ -15,10 +13,6 @@ from tieout.plans import inputs
 from tieout.sources.tables import read_table
 from tieout.text.sentence_models import SentenceModel
 
-log = logging.getLogger(__name__)
-
-SENTENCE_MODEL_SETTING = "spark.tieout.sentenceModel"
-
 
 def embed_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A unit vector for every distinct description in either ledger."""
@@ -50,21 +44,13 @@ def description_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pretrained_embed_descriptions(spark: SparkSession, data_dir: str, model: SentenceModel | None = None) -> DataFrame:
-    """Every distinct residual description embedded by a sentence model, by default the `configured_model`."""
-    return (model or configured_model(spark, data_dir)).embed(inputs.residual_of(inputs.ledgers(spark, data_dir)))
+    """Every distinct residual description embedded by a sentence model, by default the configured one."""
+    return (model or inputs.sentence_model(spark, data_dir)).embed(inputs.residual_of(inputs.ledgers(spark, data_dir)))
 
 
 def pretrained_reconcile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: SentenceModel | None = None
 ) -> DataFrame:
     """The whole reconciliation, with report and metrics, on the text similarity of a sentence model."""
-    run = inputs.reconciliation(spark, data_dir, model or configured_model(spark, data_dir))
+    run = inputs.reconciliation(spark, data_dir, model or inputs.sentence_model(spark, data_dir))
     return publish_report(audit_report(run), run.scope, inputs.output_folder(spark, output_dir))
-
-
-def configured_model(spark: SparkSession, data_dir: str) -> SentenceModel:
-    """The model that `spark.tieout.sentenceModel` names. Unset, the folder's word vectors act as the encoder."""
-    if name := spark.conf.get(SENTENCE_MODEL_SETTING, None):
-        return SentenceModel.named(name)
-    log.warning("%s is not set; encoding with the word vectors instead", SENTENCE_MODEL_SETTING)
-    return SentenceModel(inputs.word_model(spark, data_dir).encoder_loader())
