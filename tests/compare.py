@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame
 
 TOLERANCE = 2e-9
 
-_SPARK_TYPES = {"integer": "int", "varchar": "string", "double[]": "array<double>", "bigint[]": "array<bigint>"}
+_SPARK_TYPES = {
+    "integer": "int",
+    "varchar": "string",
+    "timestamp": "timestamp_ntz",
+    "double[]": "array<double>",
+    "bigint[]": "array<bigint>",
+}
 
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:

@@ -1,0 +1,26 @@
+"""Stopping a job in the middle, as a lost cluster would."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pytest
+
+from tieout.jobs import monthly
+from tieout.sources import files, stored
+
+
+@contextmanager
+def stopped_before(marker: str) -> Iterator[None]:
+    """Expect the enclosed job to die just before it writes a commit marker whose path contains `marker`."""
+
+    def touch(spark, path: str) -> None:
+        if marker in path:
+            raise InterruptedError("stopped on purpose")
+        files.touch(spark, path)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        for module in (stored, monthly):
+            patch.setattr(module, "touch", touch)
+        yield

@@ -12,8 +12,8 @@ def numbers(batch: pa.RecordBatch, name: str, missing: float = 0) -> np.ndarray:
 
 
 def matrix(lists: pa.Array) -> np.ndarray:
-    """Lists of one length as the rows of a matrix. A null list becomes a row of zeros."""
-    present = lists.is_valid().to_numpy(zero_copy_only=False)
+    """Lists of one length as the rows of a matrix. A null or empty list becomes a row of zeros."""
+    present = lists.value_lengths().fill_null(0).to_numpy() > 0
     values = lists.flatten().to_numpy(zero_copy_only=False).reshape(max(present.sum(), 1), -1)
     rows = np.zeros((len(lists), values.shape[1]), values.dtype)
     rows[present] = values

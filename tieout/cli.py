@@ -106,7 +106,8 @@ def _parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True)
     commands = {}
     for command in (_reconcile, _lags, _inspect, _run, _list):
-        commands[command] = subparsers.add_parser(command.__name__[1:], help=command.__doc__, description=command.__doc__)
+        name, purpose = command.__name__.lstrip("_"), command.__doc__
+        commands[command] = subparsers.add_parser(name, help=purpose, description=purpose)
         commands[command].set_defaults(command=command)
 
     for command, sides in ((_reconcile, (BANK, REGISTER)), (_lags, (BANK, REGISTER)), (_inspect, (REGISTER,))):

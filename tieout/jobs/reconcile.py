@@ -13,7 +13,7 @@ from tieout.operators.frames import sum_counts
 from tieout.operators.lags import learn_lags
 from tieout.operators.ledgers import REGISTER, Ledgers, checked
 from tieout.operators.reconciliation import Reconciliation
-from tieout.operators.reports import PHASE_COUNTS, audit_report, number_report, review_table
+from tieout.operators.reports import PHASE_COUNTS, audit_report, inspect_register, number_report, review_table
 from tieout.operators.seeding import find_seeds
 from tieout.scratch import materialize
 from tieout.session import together
@@ -31,9 +31,10 @@ def publish_report(report: DataFrame, scope: Sequence[str], output_dir: str, ord
     reading, at the price of two more shuffles.
     """
     stored = save_table(report, f"{output_dir}/audit_report")
+    exported = _in_reading_order(stored, scope) if ordered else stored
     together(
         report.sparkSession,
-        lambda: write_report_csv(_in_reading_order(stored, scope) if ordered else stored, f"{output_dir}/audit_report_csv"),
+        lambda: write_report_csv(exported, f"{output_dir}/audit_report_csv"),
         lambda: log_totals(save_table(summarize_report(stored, scope), f"{output_dir}/summary")),
     )
     return stored

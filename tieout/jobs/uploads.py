@@ -141,17 +141,16 @@ class UploadedLedgers:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         record = f"account_id bigint, side string, {ENTRY_SCHEMA}, upload_id bigint"
-        self._ledger = StoredTable(
-            spark, f"{folder}/ledger", f"{record}, times_seen bigint, uploaded_at timestamp_ntz, record_no int", self._KEYS
-        )
+        history = "times_seen bigint, uploaded_at timestamp_ntz, record_no int"
+        self._ledger = StoredTable(spark, f"{folder}/ledger", f"{record}, {history}", self._KEYS)
         self.rejected = StoredTable(spark, f"{folder}/rejected", REJECTED_SCHEMA, ["upload_id"])
         self.without_id = StoredTable(spark, f"{folder}/without_id", f"{record}, record_no int", ["upload_id"])
-        self._merged = StoredTable(spark, f"{folder}/merged", "ledger_version bigint, upload_id bigint", ["ledger_version"])
+        self._merged = StoredTable(spark, f"{folder}/merged", "version bigint, upload_id bigint", ["version"])
 
     def merge(self, uploads: DataFrame) -> None:
         """Merge the uploads that were not merged before. The latest record of an id wins, in any order of merging."""
         version = self._ledger.next_version
-        merged = self._merged.read().where(F.col("ledger_version") < version)
+        merged = self._merged.read().where(F.col("version") < version)
         scanned = ScannedUploads(uploads.join(merged, "upload_id", "anti"))
         records, has_id = scanned.records_of(scanned.accepted), F.col("transaction_id").isNotNull()
         arrived = records.where(has_id).withColumn("times_seen", F.lit(1))
@@ -163,10 +162,10 @@ class UploadedLedgers:
             .select(*self._KEYS, "latest.*", "times_seen")
         )
         # Uploads are listed under the ledger version that will hold them, and count as merged once it exists.
-        this_version = self._spark.range(version, version + 1, numPartitions=1).toDF("ledger_version")
+        this_version = self._spark.range(version, version + 1, numPartitions=1).toDF("version")
         together(
             self._spark,
-            lambda: self._merged.put(scanned.accepted.withColumn("ledger_version", F.lit(version)), removing=this_version),
+            lambda: self._merged.put(scanned.accepted.withColumn("version", F.lit(version)), removing=this_version),
             lambda: self.rejected.put(scanned.rejected),
             lambda: self.without_id.put(records.where(~has_id)),
         )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.text import plain_form
 from tieout.operators.frames import first_per, stack
-from tieout.scratch import materialize
+from tieout.scratch import materialize, pin
 from tieout.session import together
 
 # All the words of a text together count for less than one labelled row with the same spelling.
@@ -18,8 +18,8 @@ def predict_categories(rows: DataFrame, labelled: DataFrame) -> DataFrame:
     """Add `predicted_category` to `rows`, learned from the `description` and `category` of `labelled` rows.
 
     Labelled rows with the same letters vote first. Single words break ties and decide for unseen spellings,
-    each by the square of its share in a category, which mutes words that occur everywhere. A text with no
-    known word gets the commonest category.
+    each by how far it raises a category's share above the overall one, which mutes words that go with
+    everything. A text with no telling word gets the commonest category.
     """
     form, letters = plain_form(F.col("description")), F.replace(F.col("form"), F.lit(" "))
     words = F.array_remove(F.array_distinct(F.split("form", " ")), "")
@@ -29,8 +29,15 @@ def predict_categories(rows: DataFrame, labelled: DataFrame) -> DataFrame:
 
     by_spelling = counts.groupBy(letters.alias("spelling"), "category").agg(F.sum("count").alias("votes"))
     uses = counts.withColumn("word", F.explode(words)).groupBy("word", "category").agg(F.sum("count").alias("uses"))
-    by_word = uses.join(uses.groupBy("word").agg(F.sum("uses").alias("all_uses")), "word")
-    word_votes = WORD_VOTE * (F.col("uses") / F.col("all_uses")) ** 2 / F.col("words")
+    sizes = pin(counts.groupBy("category").agg(F.sum("count").alias("size")))
+    commonest, all_rows = sizes.agg(F.min_by("category", F.struct(-F.col("size"), "category")), F.sum("size")).first()
+    by_word = (
+        uses.join(uses.groupBy("word").agg(F.sum("uses").alias("all_uses")), "word")
+        .join(sizes, "category")
+        .withColumn("lift", F.col("uses") / F.col("all_uses") - F.col("size") / all_rows)
+        .where(F.col("lift") > 0)
+    )
+    word_votes = WORD_VOTE * F.col("lift") / F.col("words")
     votes = stack(
         forms.select("form_id", letters.alias("spelling")).join(by_spelling, "spelling"),
         forms.select("form_id", F.size(words).alias("words"), F.explode(words).alias("word"))
@@ -39,11 +46,9 @@ def predict_categories(rows: DataFrame, labelled: DataFrame) -> DataFrame:
     )
     totals = votes.groupBy("form_id", "category").agg(F.sum("votes").alias("votes"))
     winners = first_per(totals, ["form_id"], [F.desc("votes"), "category"]).join(forms, "form_id")
-    commonest = counts.groupBy("category").agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"), "category").first()
-    fallback = F.lit(commonest.category if commonest else None).cast("string")
     return (
         rows.withColumn("form", form)
         .join(materialize(winners.select("form", F.col("category").alias("predicted_category"))), "form", "left")
-        .withColumn("predicted_category", F.nvl(F.col("predicted_category"), fallback))
+        .withColumn("predicted_category", F.nvl(F.col("predicted_category"), F.lit(commonest)))
         .drop("form")
     )

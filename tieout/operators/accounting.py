@@ -69,8 +69,8 @@ def outstanding_at_month_ends(run: Reconciliation) -> DataFrame:
     scope, keys = run.scope, [*run.scope, "entry_id"]
     cleared = run.ledgers.with_bank(run.matches).groupBy(*keys).agg(F.min("date_bank").alias("cleared"))
     closed = F.when(F.col("cleared").isNotNull(), F.greatest("cleared", "txn_date"))
-    events = [(F.col("txn_date"), 1), (closed, -1)]
-    changes = F.array(*(F.struct(F.last_day(day).alias("month_end"), F.lit(step).alias("step")) for day, step in events))
+    events = [(F.last_day("txn_date"), 1), (F.last_day(closed), -1)]
+    changes = F.array(*(F.struct(end.alias("month_end"), F.lit(step).alias("step")) for end, step in events))
     entries = (
         run.ledgers.register.where(F.col("txn_date").isNotNull())
         .join(cleared, keys, "left")

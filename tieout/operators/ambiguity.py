@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import CLEARING_DAYS, day_number
@@ -57,9 +57,13 @@ def _links(nodes: DataFrame, scope: Sequence[str], tolerance: int, days: int) ->
     )
     return (
         nodes.where(on_side(BANK))
-        .withColumn("x", F.expr(f"explode(sequence((cents - {tolerance}) div {width}, (cents + {tolerance}) div {width}))"))
-        .withColumn("y", F.expr(f"explode(sequence((day - {days}) div {height}, day div {height}))"))
+        .withColumn("x", _cells_between(f"cents - {tolerance}", f"cents + {tolerance}", width))
+        .withColumn("y", _cells_between(f"day - {days}", "day", height))
         .join(register, [*scope, "x", "y"])
         .where(f"abs(cents - written_cents) <= {tolerance} AND day - written_day BETWEEN 0 AND {days}")
         .select(*scope, F.col("node").alias("a"), "b")
     )
+
+
+def _cells_between(low: str, high: str, size: int) -> Column:
+    return F.expr(f"explode(sequence(({low}) div {size}, ({high}) div {size}))")

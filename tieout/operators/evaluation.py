@@ -130,7 +130,9 @@ def recall_by_category(run: Reconciliation) -> DataFrame:
     )
     phase = F.col("phase")
     hits = run.ledgers.with_both(run.matches).where(is_true_pair())
-    hits = hits.select("category", _one_if(phase == SEED, "found_by_amount"), _one_if(phase == SCORED, "found_by_score"))
+    hits = hits.select(
+        "category", _one_if(phase == SEED, "found_by_amount"), _one_if(phase == SCORED, "found_by_score")
+    )
     found = F.col("found_by_amount") + F.col("found_by_score")
     counted = sum_counts(stack(truth, hits), ["category"], ["true_pairs", "found_by_amount", "found_by_score"])
     return counted.withColumns({"missed": F.col("true_pairs") - found, "found_share": found / F.col("true_pairs")})

@@ -72,7 +72,9 @@ class NeighborSearch:
             return np.empty((0, 0))
         sample = self._corpus.toDF("description").sample(min(1.0, cells * TRAINING_TEXTS_PER_CELL / texts), seed=0)
         vectors = materialize(self._model.embed(sample).dropna()).select(array_to_vector("embedding").alias("features"))
-        centroids = unit_rows(KMeans(k=cells, maxIter=8, initMode="random", seed=0).fit(vectors).clusterCenters())
+        # Many texts share a vector, and only the row solver copes with fewer distinct centres than asked for.
+        kmeans = KMeans(k=cells, maxIter=8, initMode="random", seed=0, solver="row")
+        centroids = unit_rows(kmeans.fit(vectors).clusterCenters())
         filled = self._visits(self._corpus, centroids, 1).groupBy("cell").count().where(F.col("count") >= self._size)
         return centroids[sorted(row.cell for row in filled.collect())]
 

@@ -20,8 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial, reduce
-from operator import or_
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +31,7 @@ from pyspark.sql.types import DateType
 from tieout.arrays import matrix, numbers
 from tieout.config import MatchConfig, Weights
 from tieout.functions.dates import whole_days
-from tieout.functions.scores import SCORE_UNITS, TERMS, amount_similarity
+from tieout.functions.scores import SCORE_UNITS, TERMS
 from tieout.operators.frames import first_per, top_per
 from tieout.operators.ledgers import BANK, OTHER_SIDE, ROW_ID, on_side
 from tieout.operators.ordering import cut_in_order
@@ -179,15 +178,21 @@ class PartnerSearch:
         return seekers.withColumn("day", day).join(materialize(routes), [*scope, "day"]).drop("day", "copies")
 
     def _unsettled(self, seekers: DataFrame, near: DataFrame, goal: Goal) -> DataFrame:
-        """The seekers that an unseen pair could still serve, with their `bars` and the similarity they `need`."""
+        """The seekers that an unseen pair could still serve, with one of their `bars` per weighting.
+
+        `need` is the text similarity that this takes at an equal amount, and `need_alone` at a distant one.
+        """
         keys, places = [*self._scope, "row_id"], range(len(goal.weightings))
         last_kept = [F.max(F.when(F.col("weighting") == place, F.col("confidence_score"))) for place in places]
         found = near.where(F.col("candidate_rank") == goal.keep).groupBy(*keys).agg(F.array(*last_kept).alias("bars"))
         bars = [F.nvl(F.col("bars")[place], F.lit(goal.floor)) for place in places]
-        needs = [_needed_similarity(weights, bar) for weights, bar in zip(goal.weightings, bars)]
+
+        def need(amount_score: float) -> Column:
+            return F.array_min(F.array(*map(partial(_needed_similarity, amount_score), goal.weightings, bars)))
+
         return (
             seekers.join(found, keys, "left")
-            .withColumns({"need": F.array_min(F.array(*needs)), "bars": F.array(*bars)})
+            .withColumns({"need": need(1), "need_alone": need(0), "bars": F.array(*bars)})
             .where(F.col("need") <= 1)
         )
 
@@ -211,15 +216,11 @@ class PartnerSearch:
         )
         spans = by_text.groupBy(*scope, "block").agg(F.min("cents").alias("low"), F.max("cents").alias("high"))
         routes = materialize(similar.join(spans, [*scope, "block"]))
-        outside = F.greatest(F.col("low") - F.col("cents"), F.col("cents") - F.col("high"))
-        closeness = amount_similarity(F.when(outside < 0, 0).otherwise(outside) / 100, self._config.amount_scale)
-        reachable = (
-            _ceiling(weights, F.col("similarity"), closeness) >= F.col("bars")[place]
-            for place, weights in enumerate(goal.weightings)
-        )
+        gap = F.greatest(F.col("low") - F.col("cents"), F.col("cents") - F.col("high"))
+        need = F.when(gap < self._config.amount_scale * 100, F.col("need")).otherwise(F.col("need_alone"))
         return (
             unsettled.join(routes, [*scope, "text"])
-            .where(reduce(or_, reachable))
+            .where(F.col("similarity") >= need)
             .select(*scope, "block", "row_id", *self._looks, "bars")
         )
 
@@ -276,23 +277,21 @@ class ApproximateSearch(PartnerSearch):
         return unsettled.join(pin(given_up), [*scope, "cost_band"], "anti").drop("cost_band")
 
 
-def _ceiling(weights: Weights, similarity: Column | float, closeness: Column | float) -> Column | float:
-    """The most that a pair at an unlikely lag can score, given upper bounds of its other two terms."""
-    text = similarity * weights.text if weights.text > 0 else -weights.text
-    return text + closeness * max(weights.amount, 0) + max(weights.date, 0) * LIKELY_LAG + _MARGIN
+def _allowance(weights: Weights, amount_score: float) -> float:
+    """The most that an unlikely lag and an amount term of up to `amount_score` can add to a confidence."""
+    return max(weights.date, 0) * LIKELY_LAG + max(weights.amount, 0) * amount_score + _MARGIN
 
 
-def _needed_similarity(weights: Weights, bar: Column) -> Column:
-    """The least text similarity at which a pair at an unlikely lag could reach `bar`."""
-    if weights.text > 0:
-        return (bar - _ceiling(weights, 0, 1)) / weights.text
-    return F.when(bar <= _ceiling(weights, 1, 1), NO_FLOOR)
+def _needed_similarity(amount_score: float, weights: Weights, bar: Column) -> Column:
+    """The least text similarity at which a pair at an unlikely lag could reach `bar`; null if none will do."""
+    from_text = bar - _allowance(weights, amount_score)
+    return from_text / weights.text if weights.text > 0 else F.when(from_text <= -weights.text, NO_FLOOR)
 
 
 def _widest_lead(weightings: Sequence[Weights]) -> float:
     """How much text similarity an unlikely lag and the amount together can make up for."""
     return max(
-        (_ceiling(w, 0, 1) - min(w.date, 0) - min(w.amount, 0)) / w.text if w.text > 0 else np.inf for w in weightings
+        (_allowance(w, 1) - min(w.date, 0) - min(w.amount, 0)) / w.text if w.text > 0 else np.inf for w in weightings
     )
 
 

@@ -67,7 +67,10 @@ class BatchTerms:
         self._lag_days, self._p_date = (column.to_numpy() for column in lags.values.flatten())
 
     def strips(self, tile: Tile) -> Iterator[tuple[int, np.ndarray]]:
-        """Yield the batch position of a strip's first seeker and its terms, shaped (3, seekers, candidates)."""
+        """Yield the batch position of a strip's first seeker and its terms, shaped (3, seekers, candidates).
+
+        The next strip overwrites the terms.
+        """
         seekers, candidates, lags = tile
         width = candidates.stop - candidates.start
         if not width or seekers.start == seekers.stop:
@@ -76,15 +79,17 @@ class BatchTerms:
         moments, moment_of = np.unique(self._moments[1][candidates], return_inverse=True)
         similarities = self._space.against(texts)
         first_lag, p_date = self._lag_table(lags)
-        height = max(1, STRIP_PAIRS // width)
+        height = min(max(1, STRIP_PAIRS // width), seekers.stop - seekers.start)
+        all_terms, all_gaps = np.empty(3 * height * width), np.empty((height, width), np.int64)
         for start in range(seekers.start, seekers.stop, height):
             strip = slice(start, min(start + height, seekers.stop))
-            terms = np.empty((3, strip.stop - start, width))
-            text, date, amount = terms
+            gaps = all_gaps[: strip.stop - start]
+            text, date, amount = terms = all_terms[: 3 * gaps.size].reshape(3, *gaps.shape)
             similarities(self._space.codes[strip]).take(text_of, axis=1, out=text, mode="clip")
             days = (self._moments[0][strip, None] - moments) // DAY_MICROS
             p_date.take(days - first_lag, mode="clip").take(moment_of, axis=1, out=date, mode="clip")
-            np.divide(np.abs(self._cents[0][strip, None] - self._cents[1][candidates]), -self._scale_cents, out=amount)
+            np.subtract(self._cents[0][strip, None], self._cents[1][candidates], out=gaps)
+            np.multiply(np.abs(gaps, out=gaps), -1 / self._scale_cents, out=amount)
             amount += 1
             np.maximum(amount, 0, out=amount)
             yield start, terms
@@ -101,6 +106,6 @@ class BatchTerms:
 
 def score_units(weights: np.ndarray, terms: np.ndarray) -> np.ndarray:
     """Confidences in whole `SCORE_UNITS`, shaped (weightings, seekers, candidates)."""
-    units = (weights * SCORE_UNITS) @ terms.reshape(3, -1)
+    units = np.dot(weights * SCORE_UNITS, terms.reshape(3, -1))
     units += 0.5
     return np.floor(units, out=units).reshape(-1, *terms.shape[1:])

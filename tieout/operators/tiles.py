@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tieout.arrays import numbers
 from tieout.operators.frames import stack
@@ -68,6 +68,9 @@ def map_tiles(
     """
     keys, roles = list(keys), len(inputs)
     rows = stack(*(frame.withColumn("_role", F.lit(role)) for role, frame in enumerate(inputs)))
+    # Arrow writes a run of null lists in quadratic time, so rows that lack a list get an empty one.
+    lists = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
+    rows = rows.withColumns({name: F.coalesce(name, F.array()) for name in lists})
     own = StructType.fromDDL(computed).fields
     own_types = [to_arrow_type(field.dataType) for field in own]
     taken = [(place, name, source) for place, names in enumerate(copied) for name, source in names.items()]

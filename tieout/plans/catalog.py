@@ -22,7 +22,20 @@ from tieout.plans import (
     uploads,
 )
 
-MODULES = (reporting, uploads, seeding, matching, texts, evaluation, triage, profiling, upkeep, learning, streams, steps)
+MODULES = (
+    reporting,
+    uploads,
+    seeding,
+    matching,
+    texts,
+    evaluation,
+    triage,
+    profiling,
+    upkeep,
+    learning,
+    streams,
+    steps,
+)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -47,9 +47,11 @@ FROM counts"""
 
 PORTFOLIO_METRICS = f"""{_COUNTS},
 groups AS (
-    SELECT CASE grouping(bank_code, account_kind) WHEN 0 THEN 'bank_kind' WHEN 1 THEN 'bank' ELSE 'all' END AS group_level,
+    SELECT CASE grouping(bank_code, account_kind)
+               WHEN 0 THEN 'bank_kind' WHEN 1 THEN 'bank' ELSE 'all' END AS group_level,
            bank_code, account_kind, count(*) AS account_count,
-           sum(seeds)::BIGINT AS seeds, sum(scored_matches)::BIGINT AS scored_matches, sum(expected)::BIGINT AS expected,
+           sum(seeds)::BIGINT AS seeds, sum(scored_matches)::BIGINT AS scored_matches,
+           sum(expected)::BIGINT AS expected,
            sum(proposed)::BIGINT AS proposed, sum(correct)::BIGINT AS correct, avg(f1) AS mean_account_f1
     FROM (SELECT *, {RATIOS} FROM counts) LEFT JOIN accounts USING (account_id)
     GROUP BY ROLLUP (bank_code, account_kind) HAVING count(*) > 0)
@@ -118,7 +120,8 @@ trials AS (
            2 * hits / greatest(size, 1) AS test_f1,
            max(test_f1) FILTER (w = [6, 3, 1]) OVER (PARTITION BY fold) AS default_test_f1
     FROM folds WINDOW same AS (PARTITION BY w))
-FROM trials QUALIFY row_number() OVER (PARTITION BY fold ORDER BY train_f1 DESC, text_tenths DESC, date_tenths DESC) = 1"""
+FROM trials
+QUALIFY row_number() OVER (PARTITION BY fold ORDER BY train_f1 DESC, text_tenths DESC, date_tenths DESC) = 1"""
 
 CALIBRATE_CONFIDENCE = f"""{RUN},
 levels AS MATERIALIZED (

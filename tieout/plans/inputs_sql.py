@@ -5,9 +5,6 @@ They spell out the definitions in the plainest way, scoring all pairs of an acco
 
 from __future__ import annotations
 
-SIGNED_VALUE = """coalesce(CASE WHEN regexp_full_match(txn_type, '(?i)CREDIT|CR') THEN amount
-                                WHEN regexp_full_match(txn_type, '(?i)DEBIT|DR') THEN -amount END, 0)"""
-
 RATIOS = """if(proposed = 0, 0, correct / proposed) AS precision,
             if(expected = 0, 0, correct / expected) AS recall,
             if(correct = 0, 0, 2 * correct / (proposed + expected)) AS f1"""
@@ -17,11 +14,18 @@ IDS_AGREE = "coalesce(transaction_id_bank[2:] = transaction_id_check[2:], false)
 PAIR_TEXTS = "transaction_id_bank, transaction_id_check, date_bank, date_check, description_bank, description_check"
 
 
+def direction_of(txn_type: str) -> str:
+    """An expression that is 1 for money coming in, -1 for money going out, and else null."""
+    return f"""CASE WHEN regexp_full_match({txn_type}, '(?i)CREDIT|CR') THEN 1
+                    WHEN regexp_full_match({txn_type}, '(?i)DEBIT|DR') THEN -1 END"""
+
+
 def embeddings_of(descriptions: str) -> str:
     """A statement for the `known_words` and `embedding` of the texts that a one-column statement gives."""
     return f"""
     WITH texts AS (SELECT DISTINCT coalesce(description, '') AS description FROM ({descriptions}) t(description)),
-    words AS (SELECT description, lower(unnest(regexp_extract_all(description, '[A-Za-z]+|[0-9]+'))) AS word FROM texts),
+    words AS (
+        SELECT description, lower(unnest(regexp_extract_all(description, '[A-Za-z]+|[0-9]+'))) AS word FROM texts),
     known AS (SELECT description, word FROM words SEMI JOIN word_vectors USING (word)),
     axes AS (
         SELECT description, axis, count(known.word) AS known_words, coalesce(sum(embedding[axis]::DOUBLE), 0) AS value
@@ -43,7 +47,8 @@ def with_text_score(pairs: str, left: str = "description_bank", right: str = "de
     cosines AS MATERIALIZED (
         SELECT one, other, list_dot_product(u.embedding, v.embedding) AS text_score
         FROM compared JOIN vectors u ON u.description = one JOIN vectors v ON v.description = other)
-    SELECT p.*, text_score FROM {pairs} p JOIN cosines ON one = coalesce({left}, '') AND other = coalesce({right}, '')"""
+    SELECT p.*, text_score FROM {pairs} p
+    JOIN cosines ON one = coalesce({left}, '') AND other = coalesce({right}, '')"""
 
 
 def with_confidence(pairs: str, lags: str = "lags") -> str:
@@ -141,4 +146,6 @@ truth AS (SELECT * FROM any_pair WHERE transaction_id_bank[2:] = transaction_id_
 """
 
 
+SIGNED_VALUE = f"coalesce(CASE {direction_of('txn_type')} WHEN 1 THEN amount WHEN -1 THEN -amount END, 0)"
+
 RUN = run_over("FROM bank_statements", "FROM check_register")

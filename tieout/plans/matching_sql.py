@@ -23,7 +23,8 @@ grams AS (
     FROM (SELECT DISTINCT coalesce(description, '') AS text FROM residual)),
 overlap AS MATERIALIZED (
     SELECT one, other,
-           len(list_intersect(u.trigrams, v.trigrams)) / sqrt(greatest(len(u.trigrams) * len(v.trigrams), 1)) AS text_score
+           len(list_intersect(u.trigrams, v.trigrams))
+               / sqrt(greatest(len(u.trigrams) * len(v.trigrams), 1)) AS text_score
     FROM (SELECT DISTINCT coalesce(description_bank, '') AS one, coalesce(description_check, '') AS other
           FROM residual_pairs)
     JOIN grams u ON u.text = one JOIN grams v ON v.text = other),
@@ -38,7 +39,8 @@ borrowed AS (
     SELECT account_id, lag_days, p_date FROM accounts a JOIN pools USING (bank_code)
     WHERE (SELECT count(lag_days) FROM seeds s WHERE s.account_id = a.account_id) <= 10),
 used AS (FROM borrowed UNION ALL SELECT account_id, lag_days, p_date FROM lags ANTI JOIN borrowed USING (account_id))
-SELECT account_id, line_id, entry_id, if(account_id IN (SELECT account_id FROM borrowed), 'bank', 'account') AS lag_source,
+SELECT account_id, line_id, entry_id,
+       if(account_id IN (SELECT account_id FROM borrowed), 'bank', 'account') AS lag_source,
        p_date, confidence_score
 FROM ({accepted_among("compared_pairs", "used")})"""
 
@@ -81,7 +83,8 @@ SELECT account_id, line_id, amount, len(entry_ids)::INT AS entry_count, entry_id
 FROM sums"""
 
 RECONCILE_WITH_SUMS = f"""{_SUMS},
-claims AS (SELECT account_id, line_id, unnest(entry_ids) AS entry_id FROM sums WHERE round(text_score, 9) >= 0.166666667),
+claims AS (
+    SELECT account_id, line_id, unnest(entry_ids) AS entry_id FROM sums WHERE round(text_score, 9) >= 0.166666667),
 disputed AS (SELECT line_id FROM claims QUALIFY count(*) OVER (PARTITION BY entry_id) > 1),
 settled AS (FROM claims ANTI JOIN disputed USING (line_id)),
 free AS (FROM compared_pairs ANTI JOIN settled USING (line_id) ANTI JOIN settled USING (entry_id)),

@@ -13,7 +13,8 @@ FROM (SELECT *, count(amount) OVER (PARTITION BY account_id, side, amount) AS co
 GROUP BY account_id, side"""
 
 DUPLICATE_TRANSACTION_IDS = f"""{RUN}
-SELECT side, account_id, transaction_id, count(*) AS row_count, count(DISTINCT (txn_date, description, amount)) AS versions,
+SELECT side, account_id, transaction_id, count(*) AS row_count,
+       count(DISTINCT (txn_date, description, amount)) AS versions,
        if(versions = 1, 'repeated_row', 'reused_id') AS finding, min(row_id) AS first_row_id, max(row_id) AS last_row_id
 FROM ledger_rows WHERE transaction_id IS NOT NULL GROUP BY side, account_id, transaction_id HAVING row_count > 1"""
 

@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in `reporting`."""
 
-from tieout.plans.inputs_sql import PAIR_TEXTS, RUN, SIGNED_VALUE
+from tieout.plans.inputs_sql import PAIR_TEXTS, RUN, SIGNED_VALUE, direction_of
 
 AUDIT_REPORT = f"{RUN} SELECT * FROM report"
 
@@ -52,7 +52,8 @@ SELECT account_id, side,
        CASE WHEN txn_date IS NULL THEN 'undated' WHEN closing_day - txn_date <= 30 THEN '0-30'
             WHEN closing_day - txn_date <= 60 THEN '31-60' WHEN closing_day - txn_date <= 90 THEN '61-90'
             ELSE 'over 90' END AS age_band,
-       count(*) AS anomalies, coalesce(sum(abs(amount)), 0)::DECIMAL(28, 2) AS total_amount, min(txn_date) AS oldest_date
+       count(*) AS anomalies, coalesce(sum(abs(amount)), 0)::DECIMAL(28, 2) AS total_amount,
+       min(txn_date) AS oldest_date
 FROM anomalies JOIN closing USING (account_id) GROUP BY ALL"""
 
 RECONCILIATION_PROOF = f"""{RUN},
@@ -79,11 +80,11 @@ FROM terms GROUP BY account_id"""
 MONTH_END_OUTSTANDING = f"""{RUN},
 month_ends AS (SELECT DISTINCT account_id, last_day(txn_date) AS month_end FROM bank WHERE txn_date IS NOT NULL),
 entries AS (
-    SELECT * FROM register
+    SELECT *, {direction_of("txn_type")} AS direction FROM register
     LEFT JOIN (SELECT entry_id, min(date_bank) AS cleared FROM matches GROUP BY ALL) USING (entry_id))
 SELECT m.account_id, month_end, count(entry_id) AS outstanding_entries,
-       coalesce(sum(amount) FILTER (regexp_full_match(txn_type, '(?i)DR|DEBIT')), 0)::DECIMAL(28, 2) AS outstanding_payments,
-       coalesce(sum(amount) FILTER (regexp_full_match(txn_type, '(?i)CR|CREDIT')), 0)::DECIMAL(28, 2) AS deposits_in_transit
+       coalesce(sum(amount) FILTER (direction = -1), 0)::DECIMAL(28, 2) AS outstanding_payments,
+       coalesce(sum(amount) FILTER (direction = 1), 0)::DECIMAL(28, 2) AS deposits_in_transit
 FROM month_ends m LEFT JOIN entries e
   ON e.account_id = m.account_id AND txn_date <= month_end AND coalesce(cleared, 'infinity') > month_end
 GROUP BY ALL"""

@@ -35,7 +35,8 @@ members AS (
     SELECT 'bank' AS side, line_id AS row_id, account_id, group_id FROM links JOIN grouped USING (line_id)
     UNION
     SELECT 'register', entry_id, account_id, group_id FROM links JOIN grouped USING (line_id))
-SELECT *, count(*) FILTER (side = 'bank') OVER g AS bank_rows, count(*) FILTER (side = 'register') OVER g AS register_rows
+SELECT *, count(*) FILTER (side = 'bank') OVER g AS bank_rows,
+       count(*) FILTER (side = 'register') OVER g AS register_rows
 FROM members WINDOW g AS (PARTITION BY group_id)"""
 
 LAG_DISTRIBUTION = f"{RUN} SELECT * FROM lags"

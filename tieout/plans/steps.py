@@ -199,7 +199,8 @@ def seed_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match that a lookup shows for each matched register row."""
     run = inputs.reconciliation(spark, data_dir)
-    return reports.first_matches(reports.review_matches(run), run.scope).select(*_PAIR, "match_type", "confidence_score")
+    firsts = reports.first_matches(reports.review_matches(run), run.scope)
+    return firsts.select(*_PAIR, "match_type", "confidence_score")
 
 
 def unmatched_flag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,8 @@ REPORT_COLUMNS = f"{RUN} SELECT * EXCLUDE (line_id, entry_id) FROM report"
 ID_SUFFIX = f"{RUN} SELECT account_id, side, row_id, transaction_id[2:] AS numeric_id FROM ledger_rows"
 
 ID_SUFFIX_JOIN = f"""{RUN}
-SELECT DISTINCT account_id, transaction_id_bank[2:] AS numeric_id, transaction_id_bank, transaction_id_check FROM truth"""
+SELECT DISTINCT account_id, transaction_id_bank[2:] AS numeric_id, transaction_id_bank, transaction_id_check
+FROM truth"""
 
 PROPOSED_PAIRS = f"{RUN} SELECT {_ID_PAIR}, phase FROM matches"
 

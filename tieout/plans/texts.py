@@ -28,8 +28,8 @@ def text_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def ann_description_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five register wordings closest in meaning to each bank text, over all accounts, approximately."""
     ledgers = inputs.ledgers(spark, data_dir)
-    neighbors = NeighborSearch(ledgers.bank, ledgers.register, inputs.word_model(spark, data_dir)).approximate()
-    return neighbors.selectExpr("text AS description_bank", "neighbor_rank", "neighbor AS description_check", "text_score")
+    found = NeighborSearch(ledgers.bank, ledgers.register, inputs.word_model(spark, data_dir)).approximate()
+    return found.selectExpr("text AS description_bank", "neighbor_rank", "neighbor AS description_check", "text_score")
 
 
 def description_aliases(spark: SparkSession, data_dir: str) -> DataFrame:

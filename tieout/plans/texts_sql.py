@@ -2,7 +2,7 @@
 
 from tieout.plans.inputs_sql import RUN, embeddings_of, with_text_score
 
-EMBED_DESCRIPTIONS = embeddings_of("SELECT description FROM bank_statements UNION SELECT description FROM check_register")
+EMBED_DESCRIPTIONS = embeddings_of(f"{RUN} SELECT description FROM ledger_rows")
 
 TEXT_SIMILARITY_JOIN = f"""{RUN},
 counted AS (SELECT account_id, side, coalesce(description, '') AS text, count(*) AS n FROM residual GROUP BY ALL),

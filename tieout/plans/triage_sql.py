@@ -1,11 +1,12 @@
 """DuckDB statements of the queries in `triage`."""
 
-from tieout.plans.inputs_sql import RUN, with_confidence, with_text_score
+from tieout.plans.inputs_sql import RUN, direction_of, with_confidence, with_text_score
 
 SCORE_GIVEN_PAIRS = f"""{RUN},
 verdicts AS (
     SELECT line_id, entry_id,
-           first(verdict ORDER BY decided_at DESC, decision_id DESC) FILTER (verdict IN ('confirm', 'reject')) AS verdict
+           first(verdict ORDER BY decided_at DESC, decision_id DESC)
+               FILTER (verdict IN ('confirm', 'reject')) AS verdict
     FROM review_decisions GROUP BY ALL),
 judged AS MATERIALIZED (FROM verdicts JOIN any_pair USING (line_id, entry_id))
 SELECT line_id, entry_id, account_id, lag_days, round(text_score, 9) AS text_score, round(p_date, 9) AS p_date,
@@ -38,8 +39,7 @@ FROM scored GROUP BY ALL HAVING claims > 1"""
 
 SUSPECT_SEEDS = f"""{RUN}
 SELECT account_id, line_id, entry_id, amount, lag_days, confidence_score, confidence_score < 0.5 AS low_confidence,
-       coalesce((regexp_full_match(type_bank, '(?i)DEBIT|DR') AND regexp_full_match(type_check, '(?i)CREDIT|CR'))
-             OR (regexp_full_match(type_bank, '(?i)CREDIT|CR') AND regexp_full_match(type_check, '(?i)DEBIT|DR')), false) AS direction_conflict
+       coalesce({direction_of("type_bank")} <> {direction_of("type_check")}, false) AS direction_conflict
 FROM ({with_confidence(f"({with_text_score('seeds')})")}) WHERE low_confidence OR direction_conflict"""
 
 REVIEW_QUEUE = f"""{RUN},

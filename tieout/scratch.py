@@ -59,7 +59,7 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     """
     spark = frame.sparkSession
     path = new_folder(spark, "table")
-    frame.write.parquet(path, partitionBy=list(partition_by) or None)
+    frame.write.option("parquet.enable.dictionary", False).parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -14,6 +14,7 @@ from tieout.functions.dates import parse_day
 from tieout.functions.money import parse_money
 from tieout.operators.ledgers import BANK, REGISTER, on_side
 from tieout.scratch import materialize
+from tieout.session import task_count
 
 ACCEPTED = "accepted"
 UPLOAD = ("upload_id", "account_id", "uploaded_at")
@@ -36,6 +37,9 @@ MISSING_VALUES = ("", "N/A", "NULL", "None")
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?:\A\ufeff)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
+# Reading fields costs far more than finding records, so a long file's records are dealt out in runs of this size.
+_RECORDS_TOGETHER = 500
+
 
 class ScannedUploads:
     """The records of a table of uploads and the verdict on each upload.
@@ -114,7 +118,8 @@ def _scan(uploads: DataFrame) -> DataFrame:
         .when(raw["amount"].isNotNull() & F.col("amount").isNull(), "bad_amount")
     )
     return (
-        files.withColumn("fields", _fields(F.col("line")))
+        files.repartition(task_count(uploads.sparkSession), "upload_id", F.floor(F.col("index") / _RECORDS_TOGETHER))
+        .withColumn("fields", _fields(F.col("line")))
         .withColumns({**raw, **{name: parse(raw[name]) for name, parse in parsers.items()}})
         .withColumns({"record_no": F.col("index") + 1, "problem": problem})
         .select(*UPLOAD, "side", "record_no", *HEADER_NAMES, "problem", "file_problem")

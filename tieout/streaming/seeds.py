@@ -28,7 +28,8 @@ class SeedStream(StreamJob):
         self.seeds = StoredTable(spark, f"{folder}/seeds", schema, _AMOUNT)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return tally_amounts(stream, ["account_id"]).select(*_AMOUNT, "line_id", "entry_id", "lag_days", "shared_unique")
+        tallies = tally_amounts(stream, ["account_id"])
+        return tallies.select(*_AMOUNT, "line_id", "entry_id", "lag_days", "shared_unique")
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         withdrawn = self.seeds.read(before=number).join(batch, _AMOUNT, "semi")
