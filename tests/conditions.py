@@ -1,4 +1,4 @@
-"""Stopping a job in the middle, as a lost cluster would."""
+"""Conditions to run a job under: another session setting, or a stop in the middle."""
 
 from __future__ import annotations
 
@@ -11,6 +11,19 @@ from tieout.jobs import monthly
 from tieout.sources import files, stored
 
 
+@contextmanager
+def session_setting(spark, name: str, value) -> Iterator[None]:
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 @contextmanager
 def stopped_before(marker: str) -> Iterator[None]:
     """Expect the enclosed job to die just before it writes a commit marker whose path contains `marker`."""

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows
+from tests.conditions import session_setting
 from tests.made_up import ODD_TEXTS, read_rows
 from tieout import MissingColumnError, read_ledger_csv
 from tieout.plans.reporting import csv_report_sink
@@ -107,11 +108,8 @@ def test_a_ledger_file_is_bound_by_its_header(spark, tmp_path):
 def test_a_ledger_keeps_file_order_across_files_and_splits(spark, tmp_path):
     for name, numbers in (("a.csv", range(1, 100)), ("b.csv", range(100, 400))):
         (tmp_path / name).write_text("\n".join([HEADER, *(f"{number},2025-01-01,x,1" for number in numbers)]))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 700)
-    try:
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", 700):
         ledger = read_ledger_csv(spark, str(tmp_path), "register", line_breaks_in_fields=False)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert_same_rows(ledger.select("entry_id", "transaction_id"), [(number, str(number)) for number in range(1, 400)])
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import by_account, count_lags, split_seeds, top_pairs
 from tests.compare import assert_equals_sql, assert_same_rows, open_tables
-from tests.stops import stopped_before
+from tests.conditions import stopped_before
 from tieout import Ledgers, audit_report
 from tieout.jobs.decisions import ReviewedMatches
 from tieout.jobs.edits import StoredRegister

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import grouped
 from tests.compare import assert_same_rows
+from tests.conditions import session_setting
 from tests.made_up import small_run
 from tieout.operators.accounting import find_balance_breaks
 from tieout.operators.ambiguity import find_ambiguity_groups
 from tieout.operators.components import connected_components
 from tieout.operators.ordering import OrderedGroups, cut_in_order
+from tieout.operators.skew import join_lookup, split_busy
 from tieout.operators.sums import WINDOW_ROWS, find_sums
-from tieout.operators.tiles import map_tiles, same_names, split_busy
+from tieout.operators.tiles import map_tiles, same_names
 from tieout.operators.wordings import find_families
 from tieout.sources.tables import read_table
 
@@ -54,6 +56,22 @@ def test_only_busy_keys_are_salted(skewed):
     assert_same_rows(copied, split.select("key", "salt").distinct())
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_lookup_too_large_to_broadcast_spreads_its_hot_keys(spark, how):
+    rows = spark.range(150_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    table = spark.range(0, 100_000, 7).selectExpr("id AS key", "explode(array(1, 2)) AS value")
+
+    def digest(joined):
+        return joined.agg(F.count("*"), F.bit_xor(F.xxhash64(*joined.columns))).first()
+
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        joined = join_lookup(rows, table, ["key"], how)
+        assert digest(joined) == digest(rows.join(table, "key", how))
+        with session_setting(spark, "spark.sql.adaptive.enabled", False):
+            per_task = joined.groupBy(F.spark_partition_id(), "key").agg(F.count_distinct("id").alias("rows"))
+            assert per_task.agg(F.max("rows")).first()[0] < 35_000
+
+
 def test_tiles_stay_whole_across_arrow_batches(spark, skewed):
     def sizes(_, tiles):
         for even, odd in tiles:
@@ -62,11 +80,8 @@ def test_tiles_stay_whole_across_arrow_batches(spark, skewed):
     inputs = [skewed.where(f"value % 2 = {rest}") for rest in (0, 1)]
     counted = map_tiles(inputs, ["key"], sizes, copied=[same_names("key")], computed="even bigint, odd bigint")
     expected = skewed.groupBy("key").agg(*(F.count_if(F.col("value") % 2 == rest) for rest in (0, 1)))
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
-    try:
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7):
         assert_same_rows(counted, expected)
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_balance_breaks_across_stretches(spark, odd_dir):

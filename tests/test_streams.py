@@ -6,7 +6,7 @@ import pytest
 
 from tests import made_up
 from tests.compare import assert_equals_sql, open_tables, sql_of
-from tests.stops import stopped_before
+from tests.conditions import stopped_before
 from tieout.plans import inputs, streams, streams_sql
 from tieout.sources.tables import stream_table
 from tieout.streaming.feeds import EmbeddingStream

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tests.conditions import session_setting
 from tests.made_up import TINY_CONFIG
 from tieout import SentenceModel, SuppliedEmbeddings, TrigramModel, WordVectorModel
 from tieout.operators.search import PartnerSearch
@@ -94,11 +95,8 @@ def test_a_long_text_is_encoded_to_its_end():
 
 
 def test_an_onnx_model_named_in_the_session_embeds_every_residual_text(spark, odd_dir, odd_run, onnx_model):
-    spark.conf.set(SENTENCE_MODEL_SETTING, onnx_model)
-    try:
+    with session_setting(spark, SENTENCE_MODEL_SETTING, onnx_model):
         embedded = dict(pretrained_embed_descriptions(spark, odd_dir).collect())
-    finally:
-        spark.conf.unset(SENTENCE_MODEL_SETTING)
     assert set(embedded) == {row.description or "" for row in odd_run.residual.collect()}
     assert embedded["FUEL PUMP"] == pytest.approx([0, 0.6, 0.8])
 

@@ -12,6 +12,12 @@ ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A register entry normally reaches the bank within this many days.
 CLEARING_DAYS = 5
 
+# The optimizer resolves the type test, which leaves a single multiplication for plain dates.
+_CLOCK_MICROS = f"""if(
+    typeof({{0}}) = 'date',
+    unix_date(CAST({{0}} AS DATE)) * {DAY_MICROS},
+    timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', CAST({{0}} AS TIMESTAMP_NTZ)))"""
+
 
 def parse_day(text: Column) -> Column:
     """A real `yyyy-MM-dd` day; null for anything else."""
@@ -22,21 +28,16 @@ def day_number(moment: Column) -> Column:
     return F.unix_date(moment.cast("date"))
 
 
-def clock_micros(moment: Column) -> Column:
-    """Microseconds of clock time since 1970, so that daylight saving never shifts a lag.
-
-    The optimizer resolves the type test, which leaves a single multiplication for plain dates.
-    """
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    elapsed = F.timestamp_diff("MICROSECOND", epoch, moment.cast("timestamp_ntz"))
-    return F.when(F.typeof(moment) == "date", day_number(moment) * DAY_MICROS).otherwise(elapsed)
+def clock_micros(column: str) -> Column:
+    """Microseconds of clock time since 1970, so that daylight saving never shifts a lag."""
+    return F.expr(_CLOCK_MICROS.format(column))
 
 
 def whole_days(micros: Column) -> Column:
     return F.floor(micros / DAY_MICROS).cast("int")
 
 
-def lag_days(cleared: Column, written: Column) -> Column:
+def lag_days(cleared: str = "date_bank", written: str = "date_check") -> Column:
     """Signed days from the register date to the bank date, rounded down; null if either is."""
     return whole_days(clock_micros(cleared) - clock_micros(written))
 

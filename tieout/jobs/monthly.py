@@ -19,6 +19,7 @@ from tieout.operators.reconciliation import SCORED, SEED, Reconciliation, in_pha
 from tieout.operators.reports import with_match_type
 from tieout.operators.search import PartnerSearch
 from tieout.operators.seeding import find_seeds
+from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize, pin, short_lived
 from tieout.session import together
 from tieout.sources.files import children, touch
@@ -117,7 +118,7 @@ class MonthlyClose:
         scope = ["account_id"]
         waiting = arrivals.unionByName(self._carried(previous, "open_rows", arrivals.schema.toDDL()))
         active = pin(arrivals.where(F.col("month") == month).select(*scope).distinct())
-        pool = waiting.join(active, scope, "semi")
+        pool = join_lookup(waiting, active, scope, "semi")
         seeds = materialize(find_seeds(pool, scope))
         new_lags = seeds.where(F.col("lag_days").isNotNull()).withColumn("n", F.lit(1))
         all_lags = stack(self._carried(previous, "lag_counts", self._LAG_COUNTS), new_lags)
@@ -128,7 +129,7 @@ class MonthlyClose:
         )
         scored = materialize(PartnerSearch(residual, self._model, self._config).matches(lag_shares(lag_counts, scope)))
         matches = stack(in_phase(seeds, SEED), in_phase(scored, SCORED)).withColumn("month", F.lit(month))
-        still_open = stack(unpaired(residual, scored, scope), waiting.join(active, scope, "anti"))
+        still_open = stack(unpaired(residual, scored, scope), join_lookup(waiting, active, scope, "anti"))
         together(
             self._spark,
             lambda: save_table(matches, self._path(month, "matches")),

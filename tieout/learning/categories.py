@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.text import plain_form
 from tieout.operators.frames import first_per, stack
+from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize, pin
 from tieout.session import together
 
@@ -41,14 +42,14 @@ def predict_categories(rows: DataFrame, labelled: DataFrame) -> DataFrame:
     votes = stack(
         forms.select("form_id", letters.alias("spelling")).join(by_spelling, "spelling"),
         forms.select("form_id", F.size(words).alias("words"), F.explode(words).alias("word"))
-        .join(materialize(by_word), "word")
+        .transform(join_lookup, materialize(by_word), ["word"])
         .withColumn("votes", word_votes.cast("decimal(18,12)")),
     )
     totals = votes.groupBy("form_id", "category").agg(F.sum("votes").alias("votes"))
     winners = first_per(totals, ["form_id"], [F.desc("votes"), "category"]).join(forms, "form_id")
+    predictions = materialize(winners.select("form", F.col("category").alias("predicted_category")))
     return (
-        rows.withColumn("form", form)
-        .join(materialize(winners.select("form", F.col("category").alias("predicted_category"))), "form", "left")
+        join_lookup(rows.withColumn("form", form), predictions, ["form"], "left")
         .withColumn("predicted_category", F.nvl(F.col("predicted_category"), F.lit(commonest)))
         .drop("form")
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tieout.functions.scores import settled
 from tieout.functions.text import plain_form
 from tieout.operators.ordering import OrderedGroups
+from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
 from tieout.text.model import TextModel
 
@@ -35,7 +36,7 @@ def learn_word_vectors(pairs: DataFrame, passes: int = 2) -> DataFrame:
     signs = uses.withColumn("bits", F.xxhash64("word")).withColumn("embedding", _vector("2 * getbit(bits, {}) - 1"))
     words = _spread(signs, uses)
     for _ in range(passes - 1):
-        words = _spread(uses.join(words, "word"), uses)
+        words = _spread(join_lookup(uses, words, ["word"]), uses)
     return words
 
 

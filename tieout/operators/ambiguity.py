@@ -11,6 +11,7 @@ from tieout.functions.dates import CLEARING_DAYS, day_number
 from tieout.functions.money import cents
 from tieout.operators.components import TASK_LINKS, connected_components
 from tieout.operators.ledgers import BANK, REGISTER, on_side
+from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
 
 TOLERANCE_CENTS = 5
@@ -39,9 +40,8 @@ def find_ambiguity_groups(
         F.min(F.when(on_side(BANK), F.col("first_id"))).alias("group_id"),
         *(F.sum(F.when(on_side(side), F.col("rows"))).alias(f"{side}_rows") for side in (BANK, REGISTER)),
     )
-    return placed.join(linked.join(materialize(groups), "component"), spot).select(
-        "side", "row_id", *scope, "group_id", "bank_rows", "register_rows"
-    )
+    grouped = join_lookup(placed, join_lookup(linked, groups, ["component"]), spot)
+    return grouped.select("side", "row_id", *scope, "group_id", "bank_rows", "register_rows")
 
 
 def _links(nodes: DataFrame, scope: Sequence[str], tolerance: int, days: int) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.arrays import numbers
+from tieout.operators.skew import busy_keys, join_lookup
 from tieout.operators.tiles import Tile, map_tiles
-from tieout.scratch import materialize, pin
+from tieout.scratch import materialize
 
 TASK_LINKS = 250_000
 
@@ -27,19 +28,20 @@ def connected_components(
     takes only partial aggregates, so a node may have any number of links.
     """
     scope, links = list(scope), materialize(links)
-    large = pin(links.groupBy(*scope).count().where(F.col("count") > task_links).select(*scope))
-    finished = map_tiles([links.join(large, scope, "anti")], scope, _label, computed="node bigint, component bigint")
+    large = busy_keys(links, scope, task_links)
+    small = join_lookup(links, large, scope, "anti")
+    finished = map_tiles([small], scope, _label, computed="node bigint, component bigint")
     if large.isEmpty():
         return finished
-    remaining = links.join(large, scope, "semi")
+    remaining = join_lookup(links, large, scope, "semi")
     least = F.least(*(F.struct(F.xxhash64(F.lit(depth), end), F.col(end).alias("node")) for end in "ab"))
     offers = remaining.select(F.explode(F.array("a", "b")).alias("node"), least.alias("offer"))
     merges = materialize(offers.groupBy("node").agg(F.min("offer")["node"].alias("into")))
     for end in "ab":
-        remaining = remaining.join(merges.toDF(end, "into"), end).withColumn(end, F.col("into")).drop("into")
+        remaining = join_lookup(remaining, merges.toDF(end, "into"), [end]).withColumn(end, F.col("into")).drop("into")
     contracted = remaining.select(*scope, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     labels = connected_components(contracted.where("a <> b").distinct(), scope, task_links, depth + 1)
-    merged = merges.join(materialize(labels).toDF("into", "component"), "into", "left")
+    merged = join_lookup(merges, materialize(labels).toDF("into", "component"), ["into"], "left")
     return finished.union(merged.select("node", F.coalesce("component", "into")))
 
 

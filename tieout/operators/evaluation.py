@@ -14,9 +14,10 @@ from tieout.functions.display import ratio_text
 from tieout.functions.scores import ratio
 from tieout.functions.text import id_suffix, ids_agree
 from tieout.operators.frames import count_of, stack, sum_counts
-from tieout.operators.ledgers import BANK, REGISTER, Ledgers, side_by_side
+from tieout.operators.ledgers import BANK, REGISTER, ROW_ID, Ledgers, side_by_side
 from tieout.operators.reconciliation import SCORED, SEED, Reconciliation
 from tieout.operators.reports import AUDIT_LABELS, PHASE_COUNTS
+from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
 
 ID_PAIR = ("transaction_id_bank", "transaction_id_check")
@@ -32,10 +33,12 @@ def with_numeric_id(ledger: DataFrame) -> DataFrame:
 
 
 def true_pairs(ledgers: Ledgers) -> DataFrame:
-    """Every bank row and register row with the same `numeric_id`, side by side. A null id pairs with nothing."""
-    bank = side_by_side(with_numeric_id(ledgers.bank), BANK)
-    register = side_by_side(with_numeric_id(ledgers.register), REGISTER)
-    return bank.join(register, [*ledgers.scope, "numeric_id"])
+    """The ids of every bank row and register row with the same `numeric_id`. A null id pairs with nothing."""
+    bank, register = (
+        side_by_side(with_numeric_id(ledger.select(*ledgers.scope, ROW_ID[side], "transaction_id")), side)
+        for side, ledger in ((BANK, ledgers.bank), (REGISTER, ledgers.register))
+    )
+    return join_lookup(bank, register, [*ledgers.scope, "numeric_id"])
 
 
 def true_id_pairs(ledgers: Ledgers) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.scores import settled
 from tieout.operators.frames import stack, sum_counts
+from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
 
 # An account with at most this many dated seeds knows too little about its own lags.
@@ -21,15 +22,13 @@ THIN_ACCOUNT_SEEDS = 10
 
 def count_lags(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`n` pairs per key and `lag_days`. Pairs that lack a date are left out."""
-    return pairs.where(F.col("lag_days").isNotNull()).groupBy(*keys, "lag_days").agg(F.count("*").alias("n"))
+    return pairs.where("lag_days IS NOT NULL").groupBy(*keys, "lag_days").agg(F.expr("count(*) AS n"))
 
 
 def lag_shares(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add each lag's `probability`, and `p_date`, which is scaled so that the commonest lag has 1."""
-    group = Window.partitionBy(*keys)
-    return counts.withColumns(
-        {"probability": F.col("n") / F.sum("n").over(group), "p_date": F.col("n") / F.max("n").over(group)}
-    )
+    per_key = f"OVER (PARTITION BY {', '.join(keys)})"
+    return counts.selectExpr("*", f"n / sum(n) {per_key} AS probability", f"n / max(n) {per_key} AS p_date")
 
 
 def learn_lags(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -50,7 +49,7 @@ def pool_thin_accounts(
         .agg(F.collect_list(F.struct("lag_days", "p_date")).alias("pool"))
     )
     well_seeded = counts.groupBy("account_id").agg(F.sum("n").alias("seeds")).where(F.col("seeds") > thin)
-    borrowers = banks.join(well_seeded, "account_id", "anti").join(pools, "bank_code")
+    borrowers = join_lookup(banks.join(well_seeded, "account_id", "anti"), pools, ["bank_code"])
     lags = stack(
         lag_shares(counts.join(borrowers, "account_id", "anti"), ["account_id"]),
         borrowers.select("account_id", F.inline("pool")),

@@ -14,6 +14,8 @@ from pyspark.sql.types import StringType
 
 from tieout.config import DEFAULT_CONFIG
 from tieout.functions.money import MONEY
+from tieout.operators.skew import join_lookup
+from tieout.scratch import materialize
 
 BANK = "bank"
 REGISTER = "register"
@@ -65,32 +67,40 @@ class Ledgers:
 
     def restricted_to(self, scopes: DataFrame) -> Ledgers:
         """Both ledgers, for the listed scopes only."""
-        bank, register = (ledger.join(scopes, self.scope, "semi") for ledger in (self.bank, self.register))
+        bank, register = (join_lookup(ledger, scopes, self.scope, "semi") for ledger in (self.bank, self.register))
         return Ledgers(bank, register, self.scope)
 
-    def with_bank(self, pairs: DataFrame) -> DataFrame:
-        """Attach each pair's bank row as `*_bank` columns and `balance`."""
-        return pairs.join(side_by_side(self.bank, BANK), [*self.scope, "line_id"])
+    def with_bank(self, pairs: DataFrame, shared: bool = False) -> DataFrame:
+        """Attach each pair's bank row as `*_bank` columns and `balance`.
 
-    def with_register(self, pairs: DataFrame) -> DataFrame:
+        `shared` says that one row may be in a great many pairs, which takes a join that spreads hot keys.
+        """
+        return self._attach(pairs, self.bank, BANK, shared)
+
+    def with_register(self, pairs: DataFrame, shared: bool = True) -> DataFrame:
         """Attach each pair's register row as `*_check` columns, `category` and `notes`."""
-        return pairs.join(side_by_side(self.register, REGISTER), [*self.scope, "entry_id"])
+        return self._attach(pairs, self.register, REGISTER, shared)
 
-    def with_both(self, pairs: DataFrame) -> DataFrame:
-        return self.with_register(self.with_bank(pairs))
+    def with_both(self, pairs: DataFrame, shared: bool = True) -> DataFrame:
+        """Attach both rows. `shared` is about the register rows: scored matches share them, seeds do not."""
+        return self.with_bank(self.with_register(pairs, shared))
 
     def locate(self, pairs: DataFrame) -> DataFrame:
         """`with_both` for pairs that name no scope, for ledgers whose row ids are unique across scopes.
 
         A pair is kept if both its rows exist and share a scope.
         """
-        return self.with_register(pairs.join(side_by_side(self.bank, BANK), "line_id"))
+        return self.with_register(materialize(join_lookup(pairs, side_by_side(self.bank, BANK), ["line_id"])))
 
     def per_bank_row(self, pairs: DataFrame, *columns: str) -> DataFrame:
         """Every bank row's scope and `line_id` with `columns` of its one pair, or nulls if it has none."""
         keys = [*self.scope, "line_id"]
         return self.bank.select(*keys).join(pairs.select(*keys, *columns), keys, "left")
 
+    def _attach(self, pairs: DataFrame, ledger: DataFrame, side: str, shared: bool) -> DataFrame:
+        rows, keys = side_by_side(ledger, side), [*self.scope, ROW_ID[side]]
+        return join_lookup(pairs, rows, keys) if shared else pairs.join(rows, keys)
+
 
 def require_columns(frame: DataFrame, names: Sequence[str], what: str) -> None:
     missing = [name for name in names if name not in frame.columns]
@@ -117,11 +127,11 @@ def checked(ledger: DataFrame, side: str, scope: Sequence[str]) -> DataFrame:
 
 def as_stacked(ledger: DataFrame, side: str, scope: Sequence[str]) -> DataFrame:
     """One ledger in the stacked shape."""
-    return ledger.select(*scope, F.lit(side).alias("side"), F.col(ROW_ID[side]).alias("row_id"), *_STEMS)
+    return ledger.selectExpr(*scope, f"'{side}' AS side", f"{ROW_ID[side]} AS row_id", *_STEMS)
 
 
 def on_side(side: str) -> Column:
-    return F.col("side") == side
+    return F.expr(f"side = '{side}'")
 
 
 def one_side(rows: DataFrame, side: str) -> DataFrame:

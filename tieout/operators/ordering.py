@@ -11,7 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.scratch import materialize, pin
+from tieout.operators.skew import busy_keys, join_lookup
+from tieout.scratch import materialize
 from tieout.session import task_count
 
 STRETCH_ROWS = 25_000
@@ -34,11 +35,11 @@ class OrderedGroups:
 
     def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[str], stretch_rows: int = STRETCH_ROWS):
         self._group, self._order = list(group), list(order)
-        large = pin(rows.groupBy(*group).count().where(F.col("count") > stretch_rows).select(*group))
+        large = busy_keys(rows, group, stretch_rows)
         self._has_stretches = not large.isEmpty()
-        self._rows = rows.join(large, self._group, "anti").withColumn("_stretch", F.lit(-1).cast("long"))
+        self._rows = join_lookup(rows, large, group, "anti").withColumn("_stretch", F.lit(-1).cast("long"))
         if self._has_stretches:
-            cut = cut_in_order(rows.join(large, self._group, "semi"), [*group, *order], stretch_rows, "_stretch")
+            cut = cut_in_order(join_lookup(rows, large, group, "semi"), [*group, *order], stretch_rows, "_stretch")
             self._rows = self._rows.unionByName(cut)
 
     @property

@@ -16,8 +16,8 @@ from tieout.operators.lags import learn_lags
 from tieout.operators.ledgers import BANK, REGISTER, Ledgers, on_side, unpaired
 from tieout.operators.search import PartnerSearch
 from tieout.operators.seeding import find_residual, find_seeds
+from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
-from tieout.session import together
 from tieout.text.model import TextModel
 
 SEED = "seed"
@@ -71,7 +71,7 @@ class Reconciliation:
     @cached_property
     def best_candidates(self) -> DataFrame:
         """Every residual bank row's best candidate, accepted or not."""
-        return self.search.best(self.lags).drop("weighting", "candidate_rank")
+        return materialize(self.search.best(self.lags).drop("weighting", "candidate_rank"))
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -93,15 +93,18 @@ class Reconciliation:
         """One row per match and per anomaly: scope, `line_id`, `entry_id`, `phase` and `confidence_score`."""
         return list_outcomes(self.matches, self.anomalies, self.scope)
 
+    def with_date_term(self, pairs: DataFrame) -> DataFrame:
+        """Add the `p_date` of each pair's `lag_days`: 0 for a lag that no seed had."""
+        lags = self.lags.select(*self.scope, "lag_days", "p_date")
+        return join_lookup(pairs, lags, [*self.scope, "lag_days"], "left").fillna({"p_date": 0.0})
+
     def explain(self, pairs: DataFrame) -> DataFrame:
         """Add `lag_days`, the three terms and `confidence_score` to pairs that have both rows side by side."""
-        p_date = self.lags.select(*self.scope, "lag_days", "p_date")
-        lags, compared = together(self.spark, lambda: materialize(p_date), lambda: self.model.compare(pairs))
+        if "p_date" not in pairs.columns:
+            pairs = self.with_date_term(materialize(pairs.withColumn("lag_days", lag_days())))
         gap = F.col("amount_bank") - F.col("amount_check")
         return (
-            compared.withColumn("lag_days", lag_days(F.col("date_bank"), F.col("date_check")))
-            .join(lags, [*self.scope, "lag_days"], "left")
-            .fillna({"p_date": 0.0})
+            self.model.compare(pairs)
             .withColumn("amount_score", amount_similarity(gap, self.config.amount_scale))
             .withColumn("confidence_score", confidence(self.config.weights))
         )

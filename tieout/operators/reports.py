@@ -12,8 +12,8 @@ from tieout.operators.frames import first_per, stack
 from tieout.operators.ledgers import BANK, REGISTER, one_side, side_by_side
 from tieout.operators.ordering import OrderedGroups
 from tieout.operators.reconciliation import BANK_ANOMALY, REGISTER_ANOMALY, SCORED, SEED, Reconciliation, in_phase
+from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
-from tieout.session import together
 
 # The match_type that each phase has in the audit report and in the review table.
 AUDIT_LABELS = {
@@ -94,15 +94,12 @@ def sample_report(report: DataFrame, scope: Sequence[str], one_in: int = 20, see
     stratum = [*scope, "match_type"]
     rows = report.select(*stratum, "line_id", "entry_id")
     rows = materialize(rows.withColumn("lot", F.xxhash64(F.lit(seed), *rows.columns)))
-    sizes, shuffled = together(
-        report.sparkSession,
-        lambda: materialize(rows.groupBy(*stratum).agg(F.count("*").alias("stratum_rows"))),
-        lambda: OrderedGroups(rows, stratum, ["lot", "line_id", "entry_id"]).numbered("draw_no").rows,
-    )
+    sized = join_lookup(rows, rows.groupBy(*stratum).agg(F.count("*").alias("stratum_rows")), stratum)
     draws = F.ceil(F.col("stratum_rows") / one_in)
     return (
-        shuffled.join(sizes, stratum)
-        .where(F.col("draw_no") <= draws)
+        OrderedGroups(sized, stratum, ["lot", "line_id", "entry_id"])
+        .numbered("draw_no")
+        .rows.where(F.col("draw_no") <= draws)
         .select(*stratum, "draw_no", "line_id", "entry_id", "stratum_rows")
         .withColumn("weight", F.col("stratum_rows") / draws)
     )
@@ -192,12 +189,12 @@ def answer_requests(requests: DataFrame, register: DataFrame, review: DataFrame,
     hits = review.select(*scope, F.col("transaction_id_check").alias("transaction_id"), *shown)
     answers = (
         stack(hits, register.select(*keys))
-        .join(materialize(requests.select(*keys).distinct()), keys, "semi")
+        .transform(join_lookup, requests.select(*keys).distinct(), keys, "semi")
         .groupBy(*keys)
         .agg(F.count("line_id").alias("hits"), F.min_by(F.struct(*shown), _review_order()).alias("first"))
     )
     status = F.when(F.col("hits") > 0, "matched").when(F.col("hits") == 0, "unmatched").otherwise("unknown_id")
-    return requests.join(materialize(answers), keys, "left").select(
+    return join_lookup(requests, materialize(answers), keys, "left").select(
         "request_id", *keys, status.alias("status"), F.nvl(F.col("hits"), F.lit(0)).alias("hit_count"), "first.*"
     )
 

@@ -35,9 +35,10 @@ from tieout.functions.scores import SCORE_UNITS, TERMS
 from tieout.operators.frames import first_per, top_per
 from tieout.operators.ledgers import BANK, OTHER_SIDE, ROW_ID, on_side
 from tieout.operators.ordering import cut_in_order
+from tieout.operators.skew import join_lookup, split_busy
 from tieout.operators.text_pairs import similarity_strips, text_tiles
 from tieout.operators.tile_scores import BatchTerms, TermRules, packed_lags, score_units, search_rows
-from tieout.operators.tiles import Tile, map_tiles, same_names, split_busy
+from tieout.operators.tiles import Tile, map_tiles, same_names
 from tieout.scratch import materialize, pin
 from tieout.session import together
 from tieout.text.model import TextModel, TextSpace
@@ -77,12 +78,14 @@ class PartnerSearch:
         self._has_times = not isinstance(rows.schema["txn_date"].dataType, DateType)
         sizes = (
             rows.groupBy(*self._scope)
-            .agg(F.count_if(on_side(seeker)).alias("count"), F.count_if(~on_side(seeker)).alias("candidates"))
-            .withColumn("crowded", F.col("candidates") > config.tiles.candidates)
-            .where(F.col("crowded") | (F.col("count") > config.tiles.seekers))
+            .agg(
+                F.expr(f"count_if(side = '{seeker}') AS count"),
+                F.expr(f"count_if(side <> '{seeker}') > {config.tiles.candidates} AS crowded"),
+            )
+            .where(f"crowded OR count > {config.tiles.seekers}")
         )
-        self._large, self._scorer = together(self._spark, lambda: pin(sizes), lambda: model.scorer(rows))
-        self._crowded = self._large.where("crowded").select(*self._scope)
+        large, self._scorer = together(self._spark, lambda: pin(sizes), lambda: model.scorer(rows))
+        self._crowded, self._busy = large.where("crowded"), large.where("NOT crowded")
         self._rules = TermRules(self._scorer.space, config.amount_scale, 1 if seeker == BANK else -1)
         self._blocks: dict[int, list[DataFrame]] = {}
 
@@ -102,17 +105,16 @@ class PartnerSearch:
         goal = Goal(tuple(weightings) or (self._config.weights,), keep, floor)
         lags = packed_lags(lags, self._scope)
         if self._crowded.isEmpty():
-            found = self._search_ordinary(lags, goal)
+            found = self._search_ordinary(self._rows, lags, goal)
         else:
-            lags = materialize(lags)
-            found = self._search_ordinary(lags, goal).unionByName(self._search_crowded(lags, goal))
+            lags, ordinary = materialize(lags), join_lookup(self._rows, self._crowded, self._scope, "anti")
+            found = self._search_ordinary(ordinary, lags, goal).unionByName(self._search_crowded(lags, goal))
         return found.withColumnsRenamed(
             {"row_id": ROW_ID[self._seeker], "partner_id": ROW_ID[OTHER_SIDE[self._seeker]]}
         )
 
-    def _search_ordinary(self, lags: DataFrame, goal: Goal) -> DataFrame:
-        seekers, candidates = self._sides(self._rows.join(self._crowded, self._scope, "anti"))
-        return self._score(seekers, candidates, lags, self._scope, goal, self._large.where(~F.col("crowded")))
+    def _search_ordinary(self, rows: DataFrame, lags: DataFrame, goal: Goal) -> DataFrame:
+        return self._score(*self._sides(rows), lags, self._scope, goal, self._busy)
 
     def _search_crowded(self, lags: DataFrame, goal: Goal) -> DataFrame:
         scope = self._scope
@@ -123,8 +125,7 @@ class PartnerSearch:
         seeker = [*scope, "row_id", "weighting"]
         seen = near.union(far).repartition(*seeker).dropDuplicates([*seeker, "partner_id"])
         ranked = top_per(seen, seeker, [F.desc("confidence_score"), "partner_id"], goal.keep, "candidate_rank")
-        answers = materialize(ranked).withColumnRenamed("row_id", "stand_in")
-        return self._stand_ins.join(answers, [*scope, "stand_in"]).drop("stand_in")
+        return self._for_look_alikes(materialize(ranked.join(seekers, [*scope, "row_id"])))
 
     def _sides(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         seeking = on_side(self._seeker)
@@ -132,29 +133,28 @@ class PartnerSearch:
 
     @cached_property
     def _crowded_sides(self) -> tuple[DataFrame, DataFrame]:
-        return self._sides(self._rows.join(self._crowded, self._scope, "semi"))
+        return self._sides(join_lookup(self._rows, self._crowded, self._scope, "semi"))
 
     @cached_property
     def _distinct_seekers(self) -> DataFrame:
         look_alikes = self._crowded_sides[0].groupBy(*self._scope, *self._looks)
         return materialize(look_alikes.agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies")))
 
-    @property
-    def _stand_ins(self) -> DataFrame:
-        """For every crowded seeker, the look-alike row that is searched in its place."""
+    def _for_look_alikes(self, answers: DataFrame) -> DataFrame:
+        """Give every crowded seeker the answers of the row that was searched in its place."""
         look = F.struct(*self._looks).alias("look")
-        stand_ins = self._distinct_seekers.select(*self._scope, look, F.col("row_id").alias("stand_in"))
+        by_look = answers.select("*", look).drop("row_id", "copies", *self._looks)
         seekers = self._crowded_sides[0].select(*self._scope, look, "row_id")
-        return seekers.join(stand_ins, [*self._scope, "look"]).drop("look")
+        return join_lookup(seekers, by_look, [*self._scope, "look"]).drop("look")
 
     def _crowded_blocks(self, keep: int) -> list[DataFrame]:
         """The distinct seekers, and the candidates cut by date and by text. Only `keep` look-alikes can rank."""
         if keep not in self._blocks:
             scope, size = self._scope, self._config.tiles.block
-            contenders = first_per(self._crowded_sides[1], [*scope, *self._looks], ["row_id"], keep)
-            self._blocks[keep] = together(
+            reduced = first_per(self._crowded_sides[1], [*scope, *self._looks], ["row_id"], keep)
+            contenders, seekers = together(self._spark, lambda: materialize(reduced), lambda: self._distinct_seekers)
+            self._blocks[keep] = [seekers] + together(
                 self._spark,
-                lambda: self._distinct_seekers,
                 lambda: cut_in_order(contenders, [*scope, "moment", "text", "row_id"], size, "block"),
                 lambda: cut_in_order(contenders, [*scope, "text", "cents", "row_id"], size, "block"),
             )
@@ -171,11 +171,11 @@ class PartnerSearch:
         routes = (
             by_date.select(*scope, "block", day.alias("day"))
             .distinct()
-            .join(likely, scope)
+            .transform(join_lookup, likely, scope)
             .select(*scope, "block", (F.col("day") + F.col("gap") * self._rules.lag_sign).alias("day"))
             .distinct()
         )
-        return seekers.withColumn("day", day).join(materialize(routes), [*scope, "day"]).drop("day", "copies")
+        return join_lookup(seekers.withColumn("day", day), materialize(routes), [*scope, "day"]).drop("day", "copies")
 
     def _unsettled(self, seekers: DataFrame, near: DataFrame, goal: Goal) -> DataFrame:
         """The seekers that an unseen pair could still serve, with one of their `bars` per weighting.
@@ -219,14 +219,15 @@ class PartnerSearch:
         gap = F.greatest(F.col("low") - F.col("cents"), F.col("cents") - F.col("high"))
         need = F.when(gap < self._config.amount_scale * 100, F.col("need")).otherwise(F.col("need_alone"))
         return (
-            unsettled.join(routes, [*scope, "text"])
+            join_lookup(unsettled, routes, [*scope, "text"])
             .where(F.col("similarity") >= need)
             .select(*scope, "block", "row_id", *self._looks, "bars")
         )
 
     def _visit(self, visits: DataFrame, blocks: DataFrame, lags: DataFrame, goal: Goal) -> DataFrame:
         keys = [*self._scope, "block"]
-        return self._score(visits, blocks, blocks.select(*keys).distinct().join(lags, self._scope), keys, goal)
+        block_lags = join_lookup(blocks.select(*keys).distinct(), lags, self._scope)
+        return self._score(visits, blocks, block_lags, keys, goal)
 
     def _score(
         self,
@@ -274,7 +275,7 @@ class ApproximateSearch(PartnerSearch):
             .join(matched, scope)
             .where(F.col("lost") <= F.col("matched") * self._give_up)
         )
-        return unsettled.join(pin(given_up), [*scope, "cost_band"], "anti").drop("cost_band")
+        return join_lookup(unsettled, pin(given_up), [*scope, "cost_band"], "anti").drop("cost_band")
 
 
 def _allowance(weights: Weights, amount_score: float) -> float:

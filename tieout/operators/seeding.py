@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import CLEARING_DAYS, day_number, lag_days
 from tieout.operators.frames import stack
-from tieout.operators.ledgers import BANK, REGISTER, ROW_ID, Ledgers, as_stacked, on_side
-from tieout.scratch import materialize
+from tieout.operators.ledgers import BANK, REGISTER, ROW_ID, Ledgers, as_stacked
+from tieout.operators.skew import join_lookup
 
 
 def tally_amounts(rows: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
@@ -23,27 +23,16 @@ def tally_amounts(rows: DataFrame, keys: Sequence[str], carry: Sequence[str] = (
     Where a side has a single row, the result holds that row's id, its date and its `carry` columns
     (as `<name>_bank` and `<name>_check`). `shared_unique` marks amounts that occur once on each side.
     """
-    bank, register = on_side(BANK), on_side(REGISTER)
     sole = {"row_id": ("line_id", "entry_id"), "txn_date": ("date_bank", "date_check")}
     sole.update({name: (f"{name}_bank", f"{name}_check") for name in carry})
+    tallies = [f"count_if(side = '{side}') AS {side}_count" for side in ROW_ID]
+    for source, names in sole.items():
+        tallies += [f"min({source}) FILTER (WHERE side = '{side}') AS {name}" for side, name in zip(ROW_ID, names)]
     return (
-        rows.where(F.col("amount").isNotNull())
+        rows.where("amount IS NOT NULL")
         .groupBy(*keys, "amount")
-        .agg(
-            F.count_if(bank).alias("bank_count"),
-            F.count_if(register).alias("register_count"),
-            *(
-                F.min(F.when(side, F.col(source))).alias(name)
-                for source, names in sole.items()
-                for side, name in zip((bank, register), names)
-            ),
-        )
-        .withColumns(
-            {
-                "shared_unique": (F.col("bank_count") == 1) & (F.col("register_count") == 1),
-                "lag_days": lag_days(F.col("date_bank"), F.col("date_check")),
-            }
-        )
+        .agg(*map(F.expr, tallies))
+        .withColumns({"shared_unique": F.expr("bank_count = 1 AND register_count = 1"), "lag_days": lag_days()})
     )
 
 
@@ -76,7 +65,7 @@ def explain_residual(ledgers: Ledgers) -> DataFrame:
         .select(*keys, F.when(one_sided, "absent_from_other").otherwise("repeated_amount").alias("reason"))
     )
     return stack(
-        rows.join(materialize(reasons), keys),
+        join_lookup(rows, reasons, keys),
         rows.where(F.col("amount").isNull()).withColumn("reason", F.lit("null_amount")),
     )
 
@@ -103,7 +92,7 @@ def find_cross_account_pairs(anomalies: DataFrame, accounts: DataFrame) -> DataF
     """Seed again among the leftover rows of each owner, keeping the pairs that span two accounts."""
     owners = accounts.select("account_id", "owner_id").where(F.col("owner_id").isNotNull())
     return (
-        tally_amounts(anomalies.join(owners, "account_id"), ["owner_id"], carry=["account_id"])
+        tally_amounts(join_lookup(anomalies, owners, ["account_id"]), ["owner_id"], carry=["account_id"])
         .where("shared_unique AND account_id_bank <> account_id_check")
         .select("owner_id", "line_id", "entry_id", "account_id_bank", "account_id_check", "amount", "lag_days")
     )

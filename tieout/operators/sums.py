@@ -22,8 +22,9 @@ from tieout.operators.frames import first_per, stack
 from tieout.operators.ledgers import BANK, REGISTER, on_side, unpaired
 from tieout.operators.reconciliation import SCORED, SEED, Reconciliation, in_phase, list_outcomes
 from tieout.operators.search import PartnerSearch
-from tieout.operators.tiles import Tile, map_tiles, same_names, split_busy
-from tieout.scratch import materialize, pin
+from tieout.operators.skew import busy_keys, join_lookup, split_busy
+from tieout.operators.tiles import Tile, map_tiles, same_names
+from tieout.scratch import materialize
 
 SUM = "sum"
 MOST_PARTS = 3
@@ -46,15 +47,14 @@ def find_sums(
         *scope, "side", "row_id", day_number(F.col("txn_date")).alias("day"), cents(F.col("amount")).alias("cents")
     ).where(F.col("cents") > 0)
     register = rows.where(on_side(REGISTER)).drop("side")
-    unexplained = rows.where(on_side(BANK) & F.col("day").isNotNull()).join(
-        register.select(*scope, "cents").distinct(), [*scope, "cents"], "anti"
-    )
+    bank = rows.where(on_side(BANK) & F.col("day").isNotNull())
+    unexplained = join_lookup(bank, register.select(*scope, "cents").distinct(), [*scope, "cents"], "anti")
     unexplained = materialize(unexplained.select(*window, "cents", F.col("row_id").alias("line_id")))
     largest = unexplained.groupBy(*window).agg(F.max("cents").alias("largest"))
     parts = (
         first_per(register, [*window, "cents"], ["row_id"], MOST_PARTS)
         .withColumn("day", F.explode(F.sequence("day", F.col("day") + days)))
-        .join(materialize(largest), window)
+        .transform(join_lookup, largest, window)
         .where(F.col("cents") < F.col("largest"))
         .drop("largest")
     )
@@ -70,7 +70,7 @@ def find_sums(
         computed="entry_count int, first bigint, second bigint, third bigint",
     ).withColumn("entry_ids", F.slice(F.array("first", "second", "third"), 1, F.col("entry_count")))
     best = materialize(first_per(solutions, [*window, "cents"], ["entry_count", "entry_ids"]))
-    return unexplained.join(best, [*window, "cents"]).select(*scope, "line_id", "entry_count", "entry_ids")
+    return join_lookup(unexplained, best, [*window, "cents"]).select(*scope, "line_id", "entry_count", "entry_ids")
 
 
 def describe_sums(run: Reconciliation) -> DataFrame:
@@ -126,10 +126,10 @@ def _split_by_residue(
     The modulus is coprime to 10, which spreads whole amounts evenly.
     """
     modulus = F.floor(F.col("count") * MOST_PARTS / limit / 10) * 10 + 7
-    wide = pin(parts.groupBy(*window).count().where(F.col("count") > limit).select(*window, modulus.alias("modulus")))
+    wide = busy_keys(parts, window, limit).select(*window, modulus.alias("modulus"))
     last = F.col("modulus") - 1
     wide_totals = (
-        totals.join(wide, list(window))
+        join_lookup(totals, wide, window)
         .withColumn("low", F.explode(F.sequence(F.lit(0), last)))
         .withColumn("middle", F.explode(F.sequence("low", last)))
         .withColumn("high", F.pmod(F.col("cents") - F.col("low") - F.col("middle"), F.col("modulus")))
@@ -138,13 +138,13 @@ def _split_by_residue(
     )
     classes = wide_totals.select(*window, "residues", F.explode(F.array("low", "middle", "high")).alias("class"))
     wide_parts = (
-        parts.join(wide, list(window))
+        join_lookup(parts, wide, window)
         .withColumn("class", F.pmod("cents", F.col("modulus")))
         .join(classes.distinct(), [*window, "class"])
     )
 
     def with_ordinary(rows: DataFrame, cut: DataFrame) -> DataFrame:
-        ordinary = rows.join(wide, list(window), "anti").withColumn("residues", F.lit(""))
+        ordinary = join_lookup(rows, wide, window, "anti").withColumn("residues", F.lit(""))
         return ordinary.union(cut.select(*ordinary.columns))
 
     return with_ordinary(totals, wide_totals), with_ordinary(parts, wide_parts)

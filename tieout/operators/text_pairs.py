@@ -17,8 +17,9 @@ from tieout.config import MatchConfig, TileSizes
 from tieout.functions.scores import SCORE_PLACES
 from tieout.functions.text import filled
 from tieout.operators.ledgers import BANK, REGISTER, on_side
-from tieout.operators.tiles import Tile, map_tiles, same_names, split_busy
-from tieout.scratch import materialize, pin
+from tieout.operators.skew import busy_keys, split_busy
+from tieout.operators.tiles import Tile, map_tiles, same_names
+from tieout.scratch import materialize
 from tieout.session import together
 from tieout.text.model import TextModel, TextScorer, TextSpace
 
@@ -32,11 +33,11 @@ def text_tiles(
 
     Right rows that are equal in `right_by` stay together.
     """
-
-    def busy(texts: DataFrame, limit: int) -> Callable[[], DataFrame]:
-        return lambda: pin(texts.groupBy(*keys).count().where(F.col("count") > limit))
-
-    busy_left, busy_right = together(left.sparkSession, busy(left, sizes.seekers), busy(right, sizes.candidates))
+    busy_left, busy_right = together(
+        left.sparkSession,
+        lambda: busy_keys(left, keys, sizes.seekers),
+        lambda: busy_keys(right, keys, sizes.candidates),
+    )
     left, right = scorer.with_features(left), scorer.with_features(right)
     left, right = split_busy(left, [right], keys, "text", sizes.seekers, "left_salt", busy_left)
     right, left = split_busy(right, [left], keys, right_by, sizes.candidates, "right_salt", busy_right)

@@ -35,7 +35,7 @@ def search_rows(rows: DataFrame, kept: Sequence[str]) -> DataFrame:
         "side",
         "row_id",
         filled(F.col("description")).alias("text"),
-        clock_micros(F.col("txn_date")).alias("moment"),
+        clock_micros("txn_date").alias("moment"),
         cents(F.col("amount")).alias("cents"),
     )
 

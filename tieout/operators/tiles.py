@@ -19,7 +19,6 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tieout.arrays import numbers
 from tieout.operators.frames import stack
-from tieout.scratch import pin
 from tieout.session import task_count
 
 OUTPUT_ROWS = 10_000
@@ -28,29 +27,6 @@ Tile = Sequence[slice]
 Kernel = Callable[[pa.RecordBatch, Sequence[Tile]], Iterable[Sequence[np.ndarray]]]
 
 
-def split_busy(
-    split: DataFrame,
-    copied: Sequence[DataFrame],
-    keys: Sequence[str],
-    by: str,
-    limit: int,
-    name: str,
-    counts: DataFrame | None = None,
-) -> list[DataFrame]:
-    """Salt the keys that have more than `limit` rows in `split`, and copy the other inputs to every salt.
-
-    The salt is a hash of column `by` and is added as column `name`. `counts` (keys, `count`) saves counting
-    again and may leave out keys within the limit. Returns `split` followed by the `copied` inputs.
-    """
-    if counts is None:
-        counts = pin(split.groupBy(*keys).count().where(F.col("count") > limit))
-    busy = counts.where(F.col("count") > limit).select(*keys, F.ceil(F.col("count") / limit).alias("_salts"))
-    salts = F.nvl(F.col("_salts"), F.lit(1))
-    salted = [(split, F.pmod(F.xxhash64(F.lit(name), by), salts))]
-    salted += [(frame, F.explode(F.sequence(F.lit(0), salts - 1))) for frame in copied]
-    return [frame.join(busy, list(keys), "left").withColumn(name, salt).drop("_salts") for frame, salt in salted]
-
-
 def map_tiles(
     inputs: Sequence[DataFrame],
     keys: Sequence[str],

@@ -120,7 +120,7 @@ def contested_entries(run: Reconciliation) -> DataFrame:
         .where(F.col("claims") > 1)
     )
     claim = ["claims", "first_line_id", "best_line_id", "best_confidence", "amount_check", "claimed_amount"]
-    return rows.with_register(contested).select("entry_id", *run.scope, *claim)
+    return rows.with_register(contested, shared=False).select("entry_id", *run.scope, *claim)
 
 
 def doubtful_seeds(run: Reconciliation) -> DataFrame:
@@ -130,7 +130,7 @@ def doubtful_seeds(run: Reconciliation) -> DataFrame:
         "direction_conflict": F.nvl(direction(F.col("type_bank")) != direction(F.col("type_check")), F.lit(False)),
     }
     return (
-        run.explain(run.ledgers.with_both(run.seeds))
+        run.explain(run.ledgers.with_both(run.with_date_term(run.seeds), shared=False))
         .withColumns(flags)
         .where(F.col("low_confidence") | F.col("direction_conflict"))
         .select(*run.scope, "line_id", "entry_id", "amount", "lag_days", "confidence_score", *flags)
@@ -153,16 +153,13 @@ def suggest_for_anomalies(run: Reconciliation) -> DataFrame:
     """For every register anomaly, the bank anomaly that comes closest to being its match, if there is one."""
     anomalies, keys = materialize(run.anomalies), ["entry_id", *run.scope]
     closest = PartnerSearch(anomalies, run.model, run.config, seeker=REGISTER).best(run.lags)
-    suggestions = (
-        Ledgers.from_stacked(anomalies, run.scope)
-        .with_both(closest)
-        .select(
-            *keys,
-            "line_id",
-            "confidence_score",
-            lag_days(F.col("date_bank"), F.col("date_check")).alias("lag_days"),
-            (F.col("amount_bank") - F.col("amount_check")).cast(TOTAL).alias("amount_gap"),
-        )
+    rows = Ledgers.from_stacked(anomalies, run.scope)
+    suggestions = rows.with_register(rows.with_bank(materialize(closest), shared=True), shared=False).select(
+        *keys,
+        "line_id",
+        "confidence_score",
+        lag_days().alias("lag_days"),
+        (F.col("amount_bank") - F.col("amount_check")).cast(TOTAL).alias("amount_gap"),
     )
     return one_side(anomalies, REGISTER).select(*keys).join(suggestions, keys, "left")
 

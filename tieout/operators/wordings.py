@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.text import plain_form, spelling
 from tieout.operators.components import TASK_LINKS, connected_components
+from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
 
 # A spelling with a dropped letter is linked only if this many letters remain.
@@ -55,7 +56,7 @@ def find_families(ledger: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
         F.count("*").alias("family_size"),
         F.sum("row_count").alias("family_rows"),
     )
-    return members.join(materialize(families), "family").drop("family")
+    return join_lookup(members, families, ["family"]).drop("family")
 
 
 def _dropped_letter_links(spellings: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.operators.ledgers import Ledgers
 from tieout.operators.reconciliation import Reconciliation
 from tieout.operators.seeding import find_residual, find_seeds
+from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize, new_folder
 from tieout.session import together
 from tieout.sources.tables import read_table, stream_table
@@ -54,13 +55,18 @@ def seeds_of(both: Ledgers) -> DataFrame:
     return find_seeds(both.stacked(), both.scope)
 
 
+def seeds_side_by_side(both: Ledgers) -> DataFrame:
+    return both.with_both(seeds_of(both), shared=False)
+
+
 def residual_of(both: Ledgers) -> DataFrame:
     return find_residual(both, materialize(seeds_of(both)))
 
 
 def with_bank_code(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
     """Add each account's `bank_code`, which is null for an unknown account."""
-    return rows.join(read_table(spark, data_dir, "accounts").select("account_id", "bank_code"), "account_id", "left")
+    banks = read_table(spark, data_dir, "accounts").select("account_id", "bank_code")
+    return join_lookup(rows, banks, ["account_id"], "left")
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

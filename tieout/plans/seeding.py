@@ -17,8 +17,7 @@ from tieout.scratch import materialize
 
 def unique_amount_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seeds: rows whose amount occurs exactly once in each ledger of their account, side by side."""
-    ledgers = inputs.ledgers(spark, data_dir)
-    seeds = ledgers.with_both(inputs.seeds_of(ledgers))
+    seeds = inputs.seeds_side_by_side(inputs.ledgers(spark, data_dir))
     return seeds.select("account_id", "line_id", "entry_id", "amount", *PAIR_TEXTS, *SEED_EXTRAS, "lag_days")
 
 
@@ -54,7 +53,7 @@ def lag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def lag_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clearing times by bank and spending category."""
     ledgers = inputs.ledgers(spark, data_dir)
-    counts = count_lags(ledgers.with_register(inputs.seeds_of(ledgers)), ["account_id", "category"])
+    counts = count_lags(ledgers.with_register(inputs.seeds_of(ledgers), shared=False), ["account_id", "category"])
     return summarize_lags(inputs.with_bank_code(spark, data_dir, counts), ["bank_code", "category"])
 
 

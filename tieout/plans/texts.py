@@ -34,8 +34,7 @@ def ann_description_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def description_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """How people word each bank text in their registers, learned from the seeds of all accounts."""
-    ledgers = inputs.ledgers(spark, data_dir)
-    return learn_aliases(ledgers.with_both(inputs.seeds_of(ledgers)))
+    return learn_aliases(inputs.seeds_side_by_side(inputs.ledgers(spark, data_dir)))
 
 
 def description_families(spark: SparkSession, data_dir: str) -> DataFrame:

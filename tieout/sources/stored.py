@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tieout.operators.frames import stack
-from tieout.scratch import materialize
+from tieout.operators.skew import join_lookup
 from tieout.sources.files import children, touch
 from tieout.sources.tables import read_folders
 
@@ -65,8 +65,8 @@ class StoredTable:
         rows = self._scan(base + later)
         if self._keys and later:
             key = F.struct(*self._keys).alias("_key")
-            newest = materialize(self._scan(later).groupBy(key).agg(F.max("_version").alias("_newest")))
-            rows = rows.select("*", key).join(newest, "_key", "left").where("_newest IS NULL OR _version = _newest")
+            newest = self._scan(later).groupBy(key).agg(F.max("_version").alias("_newest"))
+            rows = join_lookup(rows.select("*", key), newest, ["_key"], "left").where("nvl(_version = _newest, true)")
         return rows.where(~F.col("_removed")).drop("_key", "_newest", "_version", "_removed")
 
     def _commit(self, kind: str, version: int, rows: DataFrame, removing: DataFrame | None = None) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tieout.functions.dates import parse_day
 from tieout.functions.money import parse_money
 from tieout.operators.ledgers import BANK, REGISTER, on_side
+from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
 from tieout.session import task_count
 
@@ -68,7 +69,7 @@ class ScannedUploads:
         return self._uploads.join(reasons, "upload_id")
 
     def records_of(self, uploads: DataFrame) -> DataFrame:
-        return self.records.join(uploads, "upload_id", "semi")
+        return join_lookup(self.records, uploads, ["upload_id"], "semi")
 
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:

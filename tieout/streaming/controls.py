@@ -9,6 +9,7 @@ from tieout.functions.dates import CLEARING_DAYS
 from tieout.operators.accounting import daily_totals
 from tieout.operators.frames import stack
 from tieout.operators.ledgers import BANK, REGISTER, on_side, one_side
+from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
 from tieout.session import together
 from tieout.sources.stored import StoredTable
@@ -75,8 +76,9 @@ class UnclearedEntryStream(StreamJob):
         written = one_side(batch, REGISTER).dropna().withColumn("due_date", F.date_add("txn_date", self._days))
         waiting = self._uncleared.read(before=number)
         cleared = materialize(self._cleared(written, self._payments.read()).union(self._cleared(waiting, paid)))
-        changed = stack(written, waiting.where(overdue & ~F.col("alert"))).join(cleared, _PAYMENT, "anti")
-        self._uncleared.put(changed.withColumn("alert", overdue), number, waiting.join(cleared, _PAYMENT, "semi"))
+        changed = join_lookup(stack(written, waiting.where(overdue & ~F.col("alert"))), cleared, _PAYMENT, "anti")
+        withdrawn = join_lookup(waiting, cleared, _PAYMENT, "semi")
+        self._uncleared.put(changed.withColumn("alert", overdue), number, removing=withdrawn)
 
     def result(self) -> DataFrame:
         return self._uncleared.read().where("alert").drop("alert")

@@ -10,6 +10,7 @@ from tieout.jobs.edits import StoredReport
 from tieout.jobs.uploads import PAIR_SCHEMA, REJECTED_SCHEMA, summarize_uploads, upload_reports
 from tieout.operators.ledgers import Ledgers
 from tieout.operators.search import PartnerSearch
+from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize, pin
 from tieout.session import together
 from tieout.sources.stored import StoredTable
@@ -66,7 +67,7 @@ class ProposalStream(StreamJob):
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         touched = pin(batch.select("account_id").distinct())
-        ledgers = Ledgers(batch, self._register.join(touched, "account_id", "semi"))
+        ledgers = Ledgers(batch, join_lookup(self._register, touched, ["account_id"], "semi"))
         matches = PartnerSearch(ledgers.stacked(), self._model, self._config).matches(self._lags.read())
         proposals = ledgers.per_bank_row(matches, "entry_id", "confidence_score")
         self._proposals.put(proposals.withColumn("is_anomaly", F.col("entry_id").isNull()), number)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tieout.arrays import matrix, unit_rows
 from tieout.functions.text import filled
+from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
 
 
@@ -97,7 +98,7 @@ class TextScorer(TextModel):
             return rows
         vectors = self.embeddings.select(F.col("description").alias(name), F.col("embedding").alias("_embedding"))
         features = F.struct(F.col(name).alias("text"), F.col("_embedding").alias("embedding"))
-        return rows.join(vectors, name, "left").withColumn(name, features).drop("_embedding")
+        return join_lookup(rows, vectors, [name], "left").withColumn(name, features).drop("_embedding")
 
 
 class EmbeddingModel(TextModel):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tieout.arrays import as_lists, matrix, unit_rows
 from tieout.functions.text import WORD, words
+from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
 from tieout.text.model import EmbeddingModel, TextScorer, VectorSpace, distinct_descriptions, distinct_texts
 
@@ -81,7 +82,7 @@ class WordVectorModel(EmbeddingModel):
         keyed = materialize(texts.withColumn("text_id", F.monotonically_increasing_id()))
         sums = (
             keyed.select("text_id", F.explode(words(F.col("description"))).alias("word"))
-            .join(self._word_vectors, "word")
+            .transform(join_lookup, self._word_vectors, ["word"])
             .groupBy("text_id")
             .agg(
                 F.count("*").cast("int").alias("known_words"),
