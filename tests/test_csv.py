@@ -148,6 +148,13 @@ def test_the_export_is_in_reading_order_and_replaces_an_earlier_one(spark, odd_d
     assert places == sorted(places) and len(places) == report.count()
 
 
+def test_an_export_never_replaces_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_report_csv(spark.range(3), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_failed_export_raises(spark, tmp_path):
     (tmp_path / "taken").write_text("a file, not a folder")
     with pytest.raises(Exception, match="taken"):

@@ -11,8 +11,9 @@ from tests.brute_force import BruteForce, top_pairs
 from tests.compare import assert_same_rows
 from tests.made_up import TINY_CONFIG
 from tieout import MatchConfig, TileSizes, TrigramModel, Weights
+from tieout.operators.block_search import NO_FLOOR
 from tieout.operators.ledgers import REGISTER
-from tieout.operators.search import NO_FLOOR, ApproximateSearch, PartnerSearch
+from tieout.operators.search import PartnerSearch
 from tieout.operators.text_pairs import join_similar_texts
 from tieout.plans import inputs
 
@@ -21,7 +22,8 @@ RANKED = ("account_id", "line_id", "entry_id", "confidence_score", "candidate_ra
 
 @pytest.fixture(scope="module")
 def crowded(odd_run):
-    return PartnerSearch(odd_run.residual, odd_run.model, TINY_CONFIG)
+    """Tiles so small that even some single days fill several blocks."""
+    return PartnerSearch(odd_run.residual, odd_run.model, MatchConfig(tiles=TileSizes(3, 2, 10)))
 
 
 @pytest.mark.parametrize("keep, floor", [(1, 0.5), (1, NO_FLOOR), (3, 0.45), (3, NO_FLOOR)])
@@ -69,7 +71,7 @@ def test_the_text_join_does_not_depend_on_tiles(odd_run):
 
 
 def test_the_approximate_search_loses_at_most_what_it_may_give_up(odd_run, odd_truth):
-    search = ApproximateSearch(odd_run.residual, odd_run.model, TINY_CONFIG, give_up=0.3)
+    search = PartnerSearch(odd_run.residual, odd_run.model, TINY_CONFIG, give_up=0.3)
     found = {tuple(row) for row in search.matches(odd_run.lags).select(*RANKED[:4]).collect()}
     exact = {row[:4] for row in top_pairs(odd_truth.residual_pairs, floor=0.5)}
     assert found <= set(odd_truth.allowed)

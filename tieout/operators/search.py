@@ -1,80 +1,52 @@
-"""Finding each row's most confident partners in the other ledger, exactly, without pairing all rows.
+"""Finding each row's most confident partners in the other ledger, exactly, without listing all pairs.
 
 No distance in date or amount excludes a pair, since text alone can reach the threshold, so plain blocking
 would lose matches. An ordinary account is small enough to be one block of candidates, which a task compares
-with a bounded number of seekers, emitting only the winners. A *crowded* account is searched by branch and
-bound, in joins:
-
-1. Rows that are equal in text, date and amount are searched once.
-2. Candidates are cut into blocks by date. Each seeker visits the blocks at its account's likely lags, and the
-   best it finds there becomes its *bar*.
-3. Every unseen pair has a small date term, so most seekers are now settled. For the rest, the bar says how
-   similar a text must be to matter.
-4. Candidates are cut into blocks by text. Distinct texts are compared to find the blocks that hold such a
-   text, and a seeker visits only those whose ceiling reaches its bar.
-
-A block is skipped only when its ceiling proves that it holds no better or tied partner.
+with a bounded number of seekers, emitting only the winners. A *crowded* account is cut into many blocks, most of
+which a seeker can be proven not to need; see `crowded_search`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property, partial
+from collections.abc import Sequence
+from functools import cached_property
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from tieout.arrays import matrix, numbers
 from tieout.config import MatchConfig, Weights
-from tieout.functions.dates import whole_days
-from tieout.functions.scores import SCORE_UNITS, TERMS
-from tieout.operators.frames import first_per, top_per
+from tieout.operators.block_search import NO_FLOOR, BlockSearch, Goal
+from tieout.operators.crowded_search import CrowdedSearch
 from tieout.operators.ledgers import BANK, OTHER_SIDE, ROW_ID, on_side
-from tieout.operators.ordering import cut_in_order
-from tieout.operators.skew import join_lookup, split_busy
-from tieout.operators.text_pairs import similarity_strips, text_tiles
-from tieout.operators.tile_scores import BatchTerms, TermRules, packed_lags, score_units, search_rows
-from tieout.operators.tiles import Tile, map_tiles, same_names
+from tieout.operators.skew import join_lookup
+from tieout.operators.tile_scores import packed_lags, search_rows
 from tieout.scratch import materialize, pin
 from tieout.session import together
-from tieout.text.model import TextModel, TextSpace
-
-# Lags whose p_date reaches this are visited first in crowded accounts. Any value gives the same result.
-LIKELY_LAG = 0.25
-NO_FLOOR = float("-inf")
-
-# Added to every ceiling, so that float error and rounding never hide a tie.
-_MARGIN = 1e-8
-
-
-@dataclass(frozen=True)
-class Goal:
-    """What to return per seeker: under each weighting, the `keep` best candidates that reach `floor`."""
-
-    weightings: tuple[Weights, ...]
-    keep: int
-    floor: float
+from tieout.text.model import TextModel
 
 
 class PartnerSearch:
-    """An exact search among stacked `rows`, which can be asked several times with different lags or weights.
+    """A search among stacked `rows`, which can be asked several times with different lags or weights.
 
-    Rows of side `seeker` look for partners among all rows of the other side in their scope. With `across_cells`
-    the rows have a number `cell`, and only those of other cells count.
+    Args:
+        seeker: The side whose rows look for partners among all rows of the other side in their scope.
+        across_cells: The rows have a number `cell`, and only rows of different cells may pair.
+        give_up: The share of a crowded account's matched rows that may miss their best partner to save time.
+            With the default of 0 the search is exact.
     """
 
     def __init__(
-        self, rows: DataFrame, model: TextModel, config: MatchConfig, seeker: str = BANK, across_cells: bool = False
+        self,
+        rows: DataFrame,
+        model: TextModel,
+        config: MatchConfig,
+        seeker: str = BANK,
+        across_cells: bool = False,
+        give_up: float = 0.0,
     ):
-        self._config, self._scope, self._seeker = config, list(config.scope), seeker
-        self._spark, self._across_cells = rows.sparkSession, across_cells
-        cell = ["cell"] if across_cells else []
-        self._rows = search_rows(rows, [*self._scope, *cell])
-        self._looks = ["text", "moment", "cents", *cell]
+        self._config, self._scope, self._seeker, self._give_up = config, list(config.scope), seeker, give_up
+        self._rows = search_rows(rows, [*self._scope, "cell"] if across_cells else self._scope)
         self._has_times = not isinstance(rows.schema["txn_date"].dataType, DateType)
         sizes = (
             rows.groupBy(*self._scope)
@@ -84,10 +56,9 @@ class PartnerSearch:
             )
             .where(f"crowded OR count > {config.tiles.seekers}")
         )
-        large, self._scorer = together(self._spark, lambda: pin(sizes), lambda: model.scorer(rows))
+        large, scorer = together(rows.sparkSession, lambda: pin(sizes), lambda: model.scorer(rows))
         self._crowded, self._busy = large.where("crowded"), large.where("NOT crowded")
-        self._rules = TermRules(self._scorer.space, config.amount_scale, 1 if seeker == BANK else -1)
-        self._blocks: dict[int, list[DataFrame]] = {}
+        self._block_search = BlockSearch(scorer, config, lag_sign=1 if seeker == BANK else -1)
 
     def matches(self, lags: DataFrame) -> DataFrame:
         """Each seeker's best candidate, if it reaches the threshold."""
@@ -103,238 +74,24 @@ class PartnerSearch:
         `candidate_rank`, the three terms and `confidence_score`.
         """
         goal = Goal(tuple(weightings) or (self._config.weights,), keep, floor)
-        lags = packed_lags(lags, self._scope)
+        packed = packed_lags(lags, self._scope)
         if self._crowded.isEmpty():
-            found = self._search_ordinary(self._rows, lags, goal)
+            found = self._search_whole(self._rows, packed, goal)
         else:
-            lags, ordinary = materialize(lags), join_lookup(self._rows, self._crowded, self._scope, "anti")
-            found = self._search_ordinary(ordinary, lags, goal).unionByName(self._search_crowded(lags, goal))
-        return found.withColumnsRenamed(
-            {"row_id": ROW_ID[self._seeker], "partner_id": ROW_ID[OTHER_SIDE[self._seeker]]}
-        )
+            stored, crowded = together(lags.sparkSession, lambda: materialize(packed), lambda: self._crowded_search)
+            ordinary = join_lookup(self._rows, self._crowded, self._scope, "anti")
+            found = self._search_whole(ordinary, stored, goal).unionByName(crowded.best(stored, goal))
+        ids = {"row_id": ROW_ID[self._seeker], "partner_id": ROW_ID[OTHER_SIDE[self._seeker]]}
+        return found.withColumnsRenamed(ids)
 
-    def _search_ordinary(self, rows: DataFrame, lags: DataFrame, goal: Goal) -> DataFrame:
-        return self._score(*self._sides(rows), lags, self._scope, goal, self._busy)
+    @cached_property
+    def _crowded_search(self) -> CrowdedSearch:
+        rows = join_lookup(self._rows, self._crowded, self._scope, "semi")
+        return CrowdedSearch(*self._sides(rows), self._block_search, self._has_times, self._give_up)
 
-    def _search_crowded(self, lags: DataFrame, goal: Goal) -> DataFrame:
-        scope = self._scope
-        seekers, by_date, by_text = self._crowded_blocks(goal.keep)
-        near = materialize(self._visit(self._likely_visits(seekers, by_date, lags), by_date, lags, goal))
-        unsettled = materialize(self._unsettled(seekers, near, goal))
-        far = self._visit(self._promising_visits(unsettled, by_text, goal), by_text, lags, goal)
-        seeker = [*scope, "row_id", "weighting"]
-        seen = near.union(far).repartition(*seeker).dropDuplicates([*seeker, "partner_id"])
-        ranked = top_per(seen, seeker, [F.desc("confidence_score"), "partner_id"], goal.keep, "candidate_rank")
-        return self._for_look_alikes(materialize(ranked.join(seekers, [*scope, "row_id"])))
+    def _search_whole(self, rows: DataFrame, lags: DataFrame, goal: Goal) -> DataFrame:
+        return self._block_search.best(*self._sides(rows), lags, self._scope, goal, self._busy)
 
     def _sides(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         seeking = on_side(self._seeker)
         return rows.where(seeking).drop("side"), rows.where(~seeking).drop("side")
-
-    @cached_property
-    def _crowded_sides(self) -> tuple[DataFrame, DataFrame]:
-        return self._sides(join_lookup(self._rows, self._crowded, self._scope, "semi"))
-
-    @cached_property
-    def _distinct_seekers(self) -> DataFrame:
-        look_alikes = self._crowded_sides[0].groupBy(*self._scope, *self._looks)
-        return materialize(look_alikes.agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies")))
-
-    def _for_look_alikes(self, answers: DataFrame) -> DataFrame:
-        """Give every crowded seeker the answers of the row that was searched in its place."""
-        look = F.struct(*self._looks).alias("look")
-        by_look = answers.select("*", look).drop("row_id", "copies", *self._looks)
-        seekers = self._crowded_sides[0].select(*self._scope, look, "row_id")
-        return join_lookup(seekers, by_look, [*self._scope, "look"]).drop("look")
-
-    def _crowded_blocks(self, keep: int) -> list[DataFrame]:
-        """The distinct seekers, and the candidates cut by date and by text. Only `keep` look-alikes can rank."""
-        if keep not in self._blocks:
-            scope, size = self._scope, self._config.tiles.block
-            reduced = first_per(self._crowded_sides[1], [*scope, *self._looks], ["row_id"], keep)
-            contenders, seekers = together(self._spark, lambda: materialize(reduced), lambda: self._distinct_seekers)
-            self._blocks[keep] = [seekers] + together(
-                self._spark,
-                lambda: cut_in_order(contenders, [*scope, "moment", "text", "row_id"], size, "block"),
-                lambda: cut_in_order(contenders, [*scope, "text", "cents", "row_id"], size, "block"),
-            )
-        return self._blocks[keep]
-
-    def _likely_visits(self, seekers: DataFrame, by_date: DataFrame, lags: DataFrame) -> DataFrame:
-        """Send seekers to the blocks with a candidate at a likely lag, which with times of day spans two dates."""
-        scope, day = self._scope, whole_days(F.col("moment"))
-        likely = (
-            lags.select(*scope, F.inline("lags"))
-            .where(F.col("p_date") >= LIKELY_LAG)
-            .select(*scope, F.explode(F.sequence("lag_days", F.col("lag_days") + int(self._has_times))).alias("gap"))
-        )
-        routes = (
-            by_date.select(*scope, "block", day.alias("day"))
-            .distinct()
-            .transform(join_lookup, likely, scope)
-            .select(*scope, "block", (F.col("day") + F.col("gap") * self._rules.lag_sign).alias("day"))
-            .distinct()
-        )
-        return join_lookup(seekers.withColumn("day", day), materialize(routes), [*scope, "day"]).drop("day", "copies")
-
-    def _unsettled(self, seekers: DataFrame, near: DataFrame, goal: Goal) -> DataFrame:
-        """The seekers that an unseen pair could still serve, with one of their `bars` per weighting.
-
-        `need` is the text similarity that this takes at an equal amount, and `need_alone` at a distant one.
-        """
-        keys, places = [*self._scope, "row_id"], range(len(goal.weightings))
-        last_kept = [F.max(F.when(F.col("weighting") == place, F.col("confidence_score"))) for place in places]
-        found = near.where(F.col("candidate_rank") == goal.keep).groupBy(*keys).agg(F.array(*last_kept).alias("bars"))
-        bars = [F.nvl(F.col("bars")[place], F.lit(goal.floor)) for place in places]
-
-        def need(amount_score: float) -> Column:
-            return F.array_min(F.array(*map(partial(_needed_similarity, amount_score), goal.weightings, bars)))
-
-        return (
-            seekers.join(found, keys, "left")
-            .withColumns({"need": need(1), "need_alone": need(0), "bars": F.array(*bars)})
-            .where(F.col("need") <= 1)
-        )
-
-    def _promising_visits(self, unsettled: DataFrame, by_text: DataFrame, goal: Goal) -> DataFrame:
-        """Send unsettled seekers to the blocks whose most similar text and nearest amount could reach a bar."""
-        scope = self._scope
-        wanted, held = together(
-            self._spark,
-            lambda: materialize(unsettled.groupBy(*scope, "text").agg(F.min("need").alias("need"))),
-            lambda: materialize(by_text.select(*scope, "block", "text").distinct()),
-        )
-        inputs, keys = text_tiles(wanted, held, scope, self._scorer, self._config.tiles, right_by="block")
-        lead = np.inf if self._across_cells else _widest_lead(goal.weightings)
-        similar = map_tiles(
-            inputs,
-            keys,
-            partial(_similar_blocks, self._rules.space, goal.keep, lead),
-            order=["block"],
-            copied=[same_names(*scope, "text"), same_names("block")],
-            computed="similarity double",
-        )
-        spans = by_text.groupBy(*scope, "block").agg(F.min("cents").alias("low"), F.max("cents").alias("high"))
-        routes = materialize(similar.join(spans, [*scope, "block"]))
-        gap = F.greatest(F.col("low") - F.col("cents"), F.col("cents") - F.col("high"))
-        need = F.when(gap < self._config.amount_scale * 100, F.col("need")).otherwise(F.col("need_alone"))
-        return (
-            join_lookup(unsettled, routes, [*scope, "text"])
-            .where(F.col("similarity") >= need)
-            .select(*scope, "block", "row_id", *self._looks, "bars")
-        )
-
-    def _visit(self, visits: DataFrame, blocks: DataFrame, lags: DataFrame, goal: Goal) -> DataFrame:
-        keys = [*self._scope, "block"]
-        block_lags = join_lookup(blocks.select(*keys).distinct(), lags, self._scope)
-        return self._score(visits, blocks, block_lags, keys, goal)
-
-    def _score(
-        self,
-        seekers: DataFrame,
-        candidates: DataFrame,
-        lags: DataFrame,
-        keys: Sequence[str],
-        goal: Goal,
-        seeker_counts: DataFrame | None = None,
-    ) -> DataFrame:
-        """The best candidates of every seeker within the block that `keys` name."""
-        seekers, candidates = (self._scorer.with_features(rows).drop("text") for rows in (seekers, candidates))
-        limit = self._config.tiles.seekers
-        return map_tiles(
-            split_busy(seekers, [candidates, lags], keys, "row_id", limit, "salt", seeker_counts),
-            [*keys, "salt"],
-            partial(_best_in_tiles, self._rules, goal),
-            order=["row_id"],
-            copied=[same_names(*self._scope, "row_id"), {"partner_id": "row_id"}],
-            computed="weighting int, candidate_rank int, "
-            + ", ".join(f"{name} double" for name in (*TERMS, "confidence_score")),
-        )
-
-
-class ApproximateSearch(PartnerSearch):
-    """A faster search of crowded accounts that gives up on their most expensive seekers.
-
-    Those are the ones with the lowest bars, which would visit most blocks. They keep what they found at the
-    likely lags. At most `give_up` of an account's matched rows are treated so, which bounds the loss.
-    """
-
-    def __init__(self, rows: DataFrame, model: TextModel, config: MatchConfig, give_up: float = 0.04):
-        super().__init__(rows, model, config)
-        self._give_up = give_up
-
-    def _unsettled(self, seekers: DataFrame, near: DataFrame, goal: Goal) -> DataFrame:
-        scope = self._scope
-        cost_band = F.round(F.greatest("need", F.lit(-1.0)), 2)
-        unsettled = super()._unsettled(seekers, near, goal).withColumn("cost_band", cost_band)
-        matched = seekers.join(near, [*scope, "row_id"], "semi").groupBy(*scope).agg(F.sum("copies").alias("matched"))
-        given_up = (
-            unsettled.groupBy(*scope, "cost_band")
-            .agg(F.sum("copies").alias("copies"))
-            .withColumn("lost", F.sum("copies").over(Window.partitionBy(*scope).orderBy("cost_band")))
-            .join(matched, scope)
-            .where(F.col("lost") <= F.col("matched") * self._give_up)
-        )
-        return join_lookup(unsettled, pin(given_up), [*scope, "cost_band"], "anti").drop("cost_band")
-
-
-def _allowance(weights: Weights, amount_score: float) -> float:
-    """The most that an unlikely lag and an amount term of up to `amount_score` can add to a confidence."""
-    return max(weights.date, 0) * LIKELY_LAG + max(weights.amount, 0) * amount_score + _MARGIN
-
-
-def _needed_similarity(amount_score: float, weights: Weights, bar: Column) -> Column:
-    """The least text similarity at which a pair at an unlikely lag could reach `bar`; null if none will do."""
-    from_text = bar - _allowance(weights, amount_score)
-    return from_text / weights.text if weights.text > 0 else F.when(from_text <= -weights.text, NO_FLOOR)
-
-
-def _widest_lead(weightings: Sequence[Weights]) -> float:
-    """How much text similarity an unlikely lag and the amount together can make up for."""
-    return max(
-        (_allowance(w, 1) - min(w.date, 0) - min(w.amount, 0)) / w.text if w.text > 0 else np.inf for w in weightings
-    )
-
-
-def _best_in_tiles(
-    rules: TermRules, goal: Goal, batch: pa.RecordBatch, tiles: Sequence[Tile]
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """Kernel: the top candidates of each seeker. Candidates come in id order, so the first maximum wins ties."""
-    scorer, weights = BatchTerms(rules, batch), np.array(goal.weightings)
-    bars = matrix(batch.column("bars")) if "bars" in batch.column_names else None
-    cells = numbers(batch, "cell") if "cell" in batch.column_names else None
-    for tile in tiles:
-        for start, terms in scorer.strips(tile):
-            _, height, width = terms.shape
-            units = score_units(weights, terms)
-            if cells is not None:
-                np.copyto(units, -np.inf, where=cells[start : start + height, None] == cells[tile[1]])
-            units = units.reshape(-1, width)
-            line = np.arange(len(units))
-            weighting, row = np.divmod(line, height)
-            least = goal.floor if bars is None else bars[start + row, weighting]
-            for rank in range(1, min(goal.keep, width) + 1):
-                best = units.argmax(axis=1)
-                score = units[line, best] / SCORE_UNITS
-                units[line, best] = -np.inf
-                ranks = np.full(len(line), rank)
-                found = (start + row, tile[1].start + best, weighting, ranks, *terms[:, row, best], score)
-                wanted = np.flatnonzero((score >= least) & np.isfinite(score))
-                yield tuple(column[wanted] for column in found)
-
-
-def _similar_blocks(
-    build_space: Callable[[pa.Array], TextSpace], keep: int, lead: float, batch: pa.RecordBatch, tiles: Sequence[Tile]
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """Kernel: per wanted text, the blocks whose best similarity meets its need and is within `lead` of the top."""
-    space = build_space(batch.column("features"))
-    needs, blocks = numbers(batch, "need"), numbers(batch, "block")
-    for wanted, held in tiles:
-        _, block_starts = np.unique(blocks[held], return_index=True)
-        for start, similarities in similarity_strips(space, wanted, held):
-            peaks = np.maximum.reduceat(similarities, block_starts, axis=1)
-            least = needs[start : start + len(peaks)]
-            if len(block_starts) > keep:
-                least = np.maximum(least, np.sort(peaks, axis=1)[:, -keep] - lead)
-            row, block = np.nonzero(peaks >= least[:, None])
-            yield start + row, held.start + block_starts[block], peaks[row, block]

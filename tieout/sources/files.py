@@ -24,6 +24,15 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse to let an output replace anything but an earlier output, so that a mistyped path loses no files."""
+    system, location = locate(spark, folder)
+    if system.exists(location):
+        written_by_spark = system.globStatus(locate(spark, f"{folder}/{{part-*,_*,.*}}")[1])
+        if len(written_by_spark) < len(system.listStatus(location)):
+            raise FileExistsError(f"{folder} holds files that are not an earlier output")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, location = locate(spark, path)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tieout.functions.dates import DATE_FORMAT
+from tieout.sources.files import check_replaceable
 
 _DIALECT = {
     "header": True,
@@ -20,6 +21,7 @@ _DIALECT = {
 
 def write_report_csv(report: DataFrame, folder: str) -> None:
     """Write `report` in place of any earlier export. Nulls and empty texts both become empty fields."""
+    check_replaceable(report.sparkSession, folder)
     report.write.mode("overwrite").options(**_DIALECT, emptyValue="").csv(folder)
 
 

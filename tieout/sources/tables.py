@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.sources.files import check_replaceable
+
 ENTRY_SCHEMA = "transaction_id string, txn_date date, description string, amount decimal(18,2), txn_type string"
 
 FEED_SCHEMAS = {
@@ -39,5 +41,6 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> Da
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as the Parquet table at `path`, in place of an earlier one, and read it back."""
+    check_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
