@@ -30,9 +30,9 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert len(left) == len(right), f"got {len(left)} rows, expected {len(right)}"
 
 
-def assert_equals_sql(actual: DataFrame, database: duckdb.DuckDBPyConnection, sql: str) -> None:
-    """Names, types and rows are those of the statement."""
-    expected = database.execute(sql)
+def assert_equals_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
+    """Names, types and rows are those of the statement over the tables of `data_dir`."""
+    expected = open_tables(data_dir).execute(sql)
     columns = [(name, str(kind).lower()) for name, kind, *_ in expected.description]
     assert actual.dtypes == [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in columns]
     assert_same_rows(actual, expected.fetchall())

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
 from tieout.jobs import monthly
 from tieout.sources import files, stored
 
+_stop_at: set[str] = set()
+
 
 @contextmanager
 def session_setting(spark, name: str, value) -> Iterator[None]:
@@ -25,15 +28,24 @@ def session_setting(spark, name: str, value) -> Iterator[None]:
 
 
 @contextmanager
-def stopped_before(marker: str) -> Iterator[None]:
-    """Expect the enclosed job to die just before it writes a commit marker whose path contains `marker`."""
+def stoppable_commits() -> Iterator[None]:
+    """Let `stopped_before` interrupt the writing of commit markers."""
 
     def touch(spark, path: str) -> None:
-        if marker in path:
+        if path.startswith(tuple(_stop_at)):
             raise InterruptedError("stopped on purpose")
         files.touch(spark, path)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch:
         for module in (stored, monthly):
             patch.setattr(module, "touch", touch)
         yield
+
+
+@contextmanager
+def stopped_before(marker: Path) -> Iterator[None]:
+    """Expect the enclosed job to die just before it writes a commit marker at or under `marker`."""
+    _stop_at.add(str(marker))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        yield
+    _stop_at.remove(str(marker))

@@ -5,16 +5,24 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tests import made_up
+from tests import concurrency, conditions, made_up
 from tests.brute_force import BruteForce
 from tieout import Reconciliation, build_session
+from tieout.learning.weights import training_examples
 from tieout.plans import inputs
+from tieout.sources.tables import read_table
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption("--scale", default="sf0.001", help="folder under TEST_DATA_DIR on which queries are checked")
+    parser.addoption("--at-once", type=int, default=6, help="how many concurrent tests run at the same time")
+
+
+def pytest_configure(config: pytest.Config) -> None:
+    config.addinivalue_line("markers", "concurrent: may run at the same time as other such tests")
+    config.pluginmanager.register(concurrency)
 
 
 @pytest.fixture(scope="session")
@@ -29,7 +37,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory):
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
-    yield session
+    with conditions.stoppable_commits():
+        yield session
     session.stop()
 
 
@@ -57,3 +66,8 @@ def odd_truth(odd_dir: str) -> BruteForce:
 @pytest.fixture(scope="session")
 def odd_run(spark: SparkSession, odd_dir: str) -> Reconciliation:
     return inputs.reconciliation(spark, odd_dir)
+
+
+@pytest.fixture(scope="session")
+def examples(spark: SparkSession, odd_dir: str, odd_run: Reconciliation) -> DataFrame:
+    return training_examples(odd_run, read_table(spark, odd_dir, "review_decisions"))

@@ -21,6 +21,8 @@ from tieout.plans.reporting import audit_sample
 from tieout.plans.texts import ann_description_neighbors
 from tieout.plans.triage import approx_confidence_quantiles
 
+pytestmark = pytest.mark.concurrent
+
 
 def neighbor_recall(truth: BruteForce, found) -> float:
     """The share of (text, rank, neighbour, score) rows that are among the true five best. Checks their form too."""
@@ -59,9 +61,9 @@ def test_ordinary_accounts_lose_nothing_to_the_approximate_match(spark, odd_dir,
     assert_same_rows(ann_scored_match(spark, odd_dir), expected)
 
 
-@pytest.mark.parametrize("folder", ["odd_dir", "larger_data_dir"])
-def test_distinct_values_are_within_a_few_percent(spark, request, folder):
-    data_dir, groups = request.getfixturevalue(folder), {}
+@pytest.mark.parametrize("odd", [True, False])
+def test_distinct_values_are_within_a_few_percent(spark, odd_dir, larger_data_dir, odd):
+    data_dir, groups = odd_dir if odd else larger_data_dir, {}
     for side, table in zip(("bank", "register"), inputs.LEDGER_TABLES):
         groups[side, "all"] = rows = read_rows(data_dir, table)
         groups |= grouped(rows, lambda row: (side, str(row["txn_date"] or "undated")[:7]))

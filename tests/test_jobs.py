@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import by_account, count_lags, split_seeds, top_pairs
-from tests.compare import assert_equals_sql, assert_same_rows, open_tables
+from tests.compare import assert_equals_sql, assert_same_rows
 from tests.conditions import stopped_before
 from tieout import Ledgers, audit_report
 from tieout.jobs.decisions import ReviewedMatches
@@ -25,11 +25,6 @@ from tieout.plans.uploads import reconcile_csv_files
 from tieout.sources.tables import read_table
 
 
-@pytest.fixture(scope="module")
-def database(odd_dir):
-    return open_tables(odd_dir)
-
-
 def newest_first(table, column):
     """Two deliveries that arrive in the wrong order."""
     return [table.where(f"{column} {side} '2025-03-01'") for side in (">=", "<")]
@@ -46,73 +41,81 @@ def test_a_rerun_replaces_the_published_report(spark, odd_run, tmp_path, caplog)
     assert "precision" in caplog.text
 
 
+@pytest.mark.concurrent
 def test_each_account_gets_its_lags_in_ascending_order(odd_run):
     for rows in by_account(report_lags(odd_run.ledgers).collect()).values():
         assert rows == sorted(rows)
 
 
-def test_uploads_are_summarized_and_rejected_ones_kept_unchanged(spark, odd_dir, database, tmp_path):
+@pytest.mark.concurrent
+def test_uploads_are_summarized_and_rejected_ones_kept_unchanged(spark, odd_dir, tmp_path):
     reconcile_csv_files(spark, odd_dir, str(tmp_path))
-    assert_equals_sql(spark.read.parquet(str(tmp_path / "summary")), database, STREAM_RECONCILE_UPLOADS)
+    assert_equals_sql(spark.read.parquet(str(tmp_path / "summary")), odd_dir, STREAM_RECONCILE_UPLOADS)
     rejected = f"SELECT u.*, status FROM ledger_uploads u JOIN ({uploads_sql.UPLOAD_VALIDATION}) USING (upload_id)"
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
-    assert_equals_sql(quarantine, database, f"{rejected} WHERE status <> 'accepted'")
+    assert_equals_sql(quarantine, odd_dir, f"{rejected} WHERE status <> 'accepted'")
 
 
-def test_the_review_store_keeps_the_latest_accepted_upload(spark, odd_dir, odd_run, database, tmp_path):
+@pytest.mark.concurrent
+def test_the_review_store_keeps_the_latest_accepted_upload(spark, odd_dir, odd_run, tmp_path):
     store, uploads = ReviewStore(spark, str(tmp_path)), read_table(spark, odd_dir, "ledger_uploads")
     store.update(uploads.where("upload_id % 2 = 0"), odd_run.model)
-    with stopped_before("/current/"):
+    with stopped_before(tmp_path / "current"):
         store.update(uploads.where("upload_id % 2 = 1"), odd_run.model)
     store.update(uploads.where("upload_id % 2 = 1"), odd_run.model)
-    assert_equals_sql(store.matches.read(), database, uploads_sql.REVIEW_UPLOADS)
+    assert_equals_sql(store.matches.read(), odd_dir, uploads_sql.REVIEW_UPLOADS)
     matched = store.inspect().where("NOT is_anomaly").select("upload_id", "entry_id")
     assert_same_rows(matched, store.matches.read().select("upload_id", "register_record_no").distinct())
 
 
-def test_uploads_merge_once_in_any_order(spark, odd_dir, database, tmp_path):
+@pytest.mark.concurrent
+def test_uploads_merge_once_in_any_order(spark, odd_dir, tmp_path):
     ledgers, uploads = UploadedLedgers(spark, str(tmp_path)), read_table(spark, odd_dir, "ledger_uploads")
     newer, older = newest_first(uploads, "uploaded_at")
-    with stopped_before("/ledger/"):
+    with stopped_before(tmp_path / "ledger"):
         ledgers.merge(older)
     for delivery in (newer, older, uploads):
         ledgers.merge(delivery)
-    assert_equals_sql(ledgers.read(), database, uploads_sql.MERGE_UPLOADED_LEDGERS)
+    assert_equals_sql(ledgers.read(), odd_dir, uploads_sql.MERGE_UPLOADED_LEDGERS)
     records = "SELECT upload_id, side, record_no FROM records JOIN accepted USING (upload_id)"
     set_aside = ledgers.without_id.read().select("upload_id", "side", "record_no")
-    assert_equals_sql(set_aside, database, f"{uploads_sql.SCANNED} {records} WHERE transaction_id IS NULL")
+    assert_equals_sql(set_aside, odd_dir, f"{uploads_sql.SCANNED} {records} WHERE transaction_id IS NULL")
 
 
-def test_an_older_edit_never_undoes_a_newer_one(spark, odd_dir, database, tmp_path):
+@pytest.mark.concurrent
+def test_an_older_edit_never_undoes_a_newer_one(spark, odd_dir, tmp_path):
     register = StoredRegister(spark, str(tmp_path))
     newer, older = newest_first(read_table(spark, odd_dir, "register_edits"), "edited_at")
     for delivery in (newer, older, older):
         register.initialize(read_table(spark, odd_dir, "check_register"))
         register.merge(delivery)
-    assert_equals_sql(register.read(), database, upkeep_sql.APPLY_REGISTER_EDITS)
+    assert_equals_sql(register.read(), odd_dir, upkeep_sql.APPLY_REGISTER_EDITS)
 
 
-def test_a_refresh_resumes_and_writes_only_touched_accounts(spark, odd_dir, database, tmp_path):
-    with stopped_before("changes/1"):
+@pytest.mark.concurrent
+def test_a_refresh_resumes_and_writes_only_touched_accounts(spark, odd_dir, tmp_path):
+    with stopped_before(tmp_path / "report/_committed/changes/1"):
         incremental_reconcile(spark, odd_dir, str(tmp_path))
     report = incremental_reconcile(spark, odd_dir, str(tmp_path))
-    assert_equals_sql(report, database, upkeep_sql.INCREMENTAL_RECONCILE)
+    assert_equals_sql(report, odd_dir, upkeep_sql.INCREMENTAL_RECONCILE)
     written, untouched = spark.read.parquet(str(tmp_path / "report/changes/1")), report.where("NOT refreshed")
     assert not untouched.isEmpty() and written.join(untouched, "account_id").isEmpty()
 
 
-def test_decisions_merge_once_in_any_order(spark, odd_dir, odd_run, database, tmp_path):
+@pytest.mark.concurrent
+def test_decisions_merge_once_in_any_order(spark, odd_dir, odd_run, tmp_path):
     matches = ReviewedMatches(spark, str(tmp_path))
     matches.initialize(odd_run)
     newer, older = newest_first(read_table(spark, odd_dir, "review_decisions"), "decided_at")
-    with stopped_before("/matches/"):
+    with stopped_before(tmp_path / "matches"):
         matches.merge(newer, odd_run.ledgers)
     for delivery in (newer, older):
         matches.merge(delivery, odd_run.ledgers)
-    assert_equals_sql(matches.read(), database, upkeep_sql.APPLY_REVIEW_DECISIONS)
+    assert_equals_sql(matches.read(), odd_dir, upkeep_sql.APPLY_REVIEW_DECISIONS)
 
 
-def test_months_are_written_and_replaced_one_by_one(spark, odd_run, database, tmp_path):
+@pytest.mark.concurrent
+def test_months_are_written_and_replaced_one_by_one(spark, odd_dir, odd_run, tmp_path):
     def files():
         return set(tmp_path.glob("report/*/*.parquet"))
 
@@ -121,13 +124,13 @@ def test_months_are_written_and_replaced_one_by_one(spark, odd_run, database, tm
     january = files()
     reports.catch_up(ledgers, odd_run.model)
     assert january < files()
-    assert_equals_sql(reports.read(), database, upkeep_sql.RECONCILE_BY_MONTH)
+    assert_equals_sql(reports.read(), odd_dir, upkeep_sql.RECONCILE_BY_MONTH)
 
     before = files()
     dated = Ledgers(*(ledger.dropna(subset="txn_date") for ledger in (ledgers.bank, ledgers.register)))
     reports.rerun(dated, odd_run.model, ["2025-02", "undated"])
     assert {file.parent.name for file in before ^ files()} == {"period=2025-02", "period=undated"}
-    assert_equals_sql(reports.read(), database, f"FROM ({upkeep_sql.RECONCILE_BY_MONTH}) WHERE month_start IS NOT NULL")
+    assert_equals_sql(reports.read(), odd_dir, f"FROM ({upkeep_sql.RECONCILE_BY_MONTH}) WHERE month_start IS NOT NULL")
 
 
 def close_by_hand(truth):
@@ -151,10 +154,11 @@ def close_by_hand(truth):
     return [(row["account_id"], row["line_id"], *closed.get(row["line_id"], still_open)) for row in truth.bank]
 
 
+@pytest.mark.concurrent
 def test_the_monthly_close_resumes_after_the_last_closed_month(spark, odd_run, odd_truth, tmp_path):
     close, ledgers = MonthlyClose(spark, str(tmp_path), odd_run.model), odd_run.ledgers
     assert close.statuses(ledgers).where(F.col("status") != "open").isEmpty()
-    with stopped_before("closed/2025-02-01"):
+    with stopped_before(tmp_path / "closed/2025-02-01"):
         close.run(ledgers)
     assert close.closed_months[-1] == date(2025, 1, 1)
     january = set(tmp_path.glob("months/2025-01-01/*/*.parquet"))

@@ -84,12 +84,14 @@ def test_tiles_stay_whole_across_arrow_batches(spark, skewed):
         assert_same_rows(counted, expected)
 
 
+@pytest.mark.concurrent
 def test_balance_breaks_across_stretches(spark, odd_dir):
     bank, accounts = read_table(spark, odd_dir, "bank_statements"), read_table(spark, odd_dir, "accounts")
     bank = bank.withColumn("balance", F.when(F.xxhash64("line_id") % 4 == 0, F.col("balance")))
     assert_same_rows(find_balance_breaks(bank, accounts, stretch_rows=3), find_balance_breaks(bank, accounts))
 
 
+@pytest.mark.concurrent
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = random.Random(0).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((1000, 1000 + spoke) for spoke in range(1, 100)), (-1, -2)]
@@ -99,11 +101,13 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert found == [[-2, -1], list(range(200)), list(range(1000, 1100))]
 
 
+@pytest.mark.concurrent
 def test_ambiguity_groups_after_contraction(odd_run):
     rows, scope = odd_run.residual, odd_run.scope
     assert_same_rows(find_ambiguity_groups(rows, scope, task_links=20), find_ambiguity_groups(rows, scope))
 
 
+@pytest.mark.concurrent
 def test_long_spellings_count_in_full(spark):
     letters = "".join(random.Random(0).choices("abcdefgh", k=50_000))
     texts = [letters, letters.upper(), letters[:40_000] + letters[40_001:], letters[:-2] + "zz"]
@@ -113,6 +117,7 @@ def test_long_spellings_count_in_full(spark):
 
 
 @pytest.mark.parametrize("window_rows", [WINDOW_ROWS, 12])
+@pytest.mark.concurrent
 def test_sums_in_a_dense_window(spark, window_rows):
     chance = random.Random(0)
     register = [("R", chance.randrange(8), "", chance.randrange(-3, 60)) for _ in range(70)]

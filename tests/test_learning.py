@@ -21,10 +21,7 @@ from tieout.plans.evaluation import answer_key
 from tieout.plans.matching import trigram_match
 from tieout.sources.tables import read_table
 
-
-@pytest.fixture(scope="module")
-def examples(spark, odd_dir, odd_run):
-    return training_examples(odd_run, read_table(spark, odd_dir, "review_decisions"))
+pytestmark = pytest.mark.concurrent
 
 
 def loss_and_gradient(rows, coefficients):

@@ -2,32 +2,17 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from tests.compare import assert_equals_sql, open_tables, sql_of
+from tests.compare import assert_equals_sql, sql_of
 from tieout.plans.catalog import all_queries
 
-QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
-
-
-@pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir, odd_dir):
-    """The selected comparisons, several at a time: on small tables a query mostly waits for its own planning."""
-    folders = {"supplied": data_dir, "odd": odd_dir}
+pytestmark = [pytest.mark.concurrent, pytest.mark.parametrize("query", list(filter(sql_of, all_queries().values())))]
 
-    def compare(name: str, tables: str) -> None:
-        query, folder = QUERIES[name], folders[tables]
-        assert_equals_sql(query(spark, folder), open_tables(folder), sql_of(query))
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+def test_on_the_supplied_tables(spark, data_dir, query):
+    assert_equals_sql(query(spark, data_dir), data_dir, sql_of(query))
 
 
-@pytest.mark.parametrize("tables", ["supplied", "odd"])
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_equals_its_sql(comparisons, name, tables):
-    comparisons[name, tables].result()
+def test_on_odd_tables(spark, odd_dir, query):
+    assert_equals_sql(query(spark, odd_dir), odd_dir, sql_of(query))

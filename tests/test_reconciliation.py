@@ -24,6 +24,8 @@ from tieout import (
 from tieout.operators.evaluation import score_against, true_pairs, with_ratio_texts
 from tieout.operators.reports import REPORT_COLUMNS
 
+pytestmark = pytest.mark.concurrent
+
 
 def scored(run):
     return run.scored.select("line_id", "entry_id", "confidence_score")

@@ -17,18 +17,19 @@ from tieout.operators.search import PartnerSearch
 from tieout.operators.text_pairs import join_similar_texts
 from tieout.plans import inputs
 
+pytestmark = pytest.mark.concurrent
+
 RANKED = ("account_id", "line_id", "entry_id", "confidence_score", "candidate_rank")
 
 
-@pytest.fixture(scope="module")
 def crowded(odd_run):
     """Tiles so small that even some single days fill several blocks."""
     return PartnerSearch(odd_run.residual, odd_run.model, MatchConfig(tiles=TileSizes(3, 2, 10)))
 
 
 @pytest.mark.parametrize("keep, floor", [(1, 0.5), (1, NO_FLOOR), (3, 0.45), (3, NO_FLOOR)])
-def test_crowded_accounts_get_the_all_pairs_answer(crowded, odd_run, odd_truth, keep, floor):
-    found = crowded.best(odd_run.lags, keep, floor)
+def test_crowded_accounts_get_the_all_pairs_answer(odd_run, odd_truth, keep, floor):
+    found = crowded(odd_run).best(odd_run.lags, keep, floor)
     assert_same_rows(found.select(*RANKED), top_pairs(odd_truth.residual_pairs, keep, floor))
 
 
@@ -40,10 +41,11 @@ def test_crowded_accounts_get_the_all_pairs_answer(crowded, odd_run, odd_truth,
         [Weights(-0.5, 1.0, 0.3), Weights(0.0, 0.0, 1.0), Weights(0.0, 0.0, 0.0)],
     ],
 )
-def test_any_weights_are_searched_exactly(crowded, odd_run, odd_truth, weightings):
+def test_any_weights_are_searched_exactly(odd_run, odd_truth, weightings):
     pairs = odd_truth.residual_pairs
     expected = [(*row, n) for n, weights in enumerate(weightings) for row in top_pairs(pairs, weights=weights)]
-    assert_same_rows(crowded.best(odd_run.lags, weightings=weightings).select(*RANKED, "weighting"), expected)
+    found = crowded(odd_run).best(odd_run.lags, weightings=weightings)
+    assert_same_rows(found.select(*RANKED, "weighting"), expected)
 
 
 def test_register_rows_can_be_the_seekers(odd_run, odd_truth):

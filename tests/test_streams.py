@@ -5,13 +5,15 @@ from __future__ import annotations
 import pytest
 
 from tests import made_up
-from tests.compare import assert_equals_sql, open_tables, sql_of
+from tests.compare import assert_equals_sql, sql_of
 from tests.conditions import stopped_before
 from tieout.plans import inputs, streams, streams_sql
 from tieout.sources.tables import stream_table
 from tieout.streaming.feeds import EmbeddingStream
 from tieout.streaming.matching import ProposalStream
 
+pytestmark = pytest.mark.concurrent
+
 BANK_FEED = ("bank_statements",)
 BOTH_FEEDS = ("bank_statements", "check_register")
 
@@ -42,13 +44,13 @@ def test_a_stream_that_stops_midway_ends_with_the_batch_result(spark, odd_dir, t
     deliver(0)
     query(spark, str(data), output)
     deliver(1)
-    with stopped_before(f"/{last_table}/"):
+    with stopped_before(tmp_path / "output" / last_table):
         query(spark, str(data), output)
     deliver(2)
     result, sql = query(spark, str(data), output), sql_of(query)
     if query is streams.stream_dedup_bank_feed:
         result, sql = result.drop("line_id"), f"SELECT * EXCLUDE (line_id) FROM ({sql})"
-    assert_equals_sql(result, open_tables(odd_dir), sql)
+    assert_equals_sql(result, odd_dir, sql)
 
 
 def fix_lag_model(spark, data_dir: str, output: str) -> None:
@@ -77,5 +79,5 @@ def test_no_text_is_embedded_twice(spark, odd_run, odd_dir, tmp_path):
         data = made_up.write_tables(tmp_path, {"bank_statements": made_up.read_rows(odd_dir, "bank_statements")}, part)
     job = EmbeddingStream(spark, str(tmp_path / "output"), odd_run.model)
     store = job.catch_up(stream_table(spark, data, "bank_statements", files_per_batch=1))
-    assert_equals_sql(store, open_tables(odd_dir), streams_sql.STREAM_EMBEDDING_STORE)
+    assert_equals_sql(store, odd_dir, streams_sql.STREAM_EMBEDDING_STORE)
     assert spark.read.parquet(str(tmp_path / "output/embeddings/changes/1")).isEmpty()

@@ -58,6 +58,7 @@ def onnx_model(tmp_path):
     return str(tmp_path / "model.onnx")
 
 
+@pytest.mark.concurrent
 def test_a_vocabulary_too_large_to_broadcast_gives_the_same_results(spark, odd_dir, odd_run):
     joined = WordVectorModel(read_table(spark, odd_dir, "word_vectors"), broadcast_words=5)
     assert joined.vocabulary is None
@@ -66,6 +67,7 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_results(spark, odd_d
 
 
 @pytest.mark.parametrize("broadcast_words", [0, 10])
+@pytest.mark.concurrent
 def test_without_an_empty_word_unknown_texts_have_a_zero_vector(spark, broadcast_words):
     words = spark.createDataFrame([("k", [3.0, 4.0])], "word string, embedding array<float>")
     texts = spark.createDataFrame([("K-k",), ("\u212a",), (None,)], "description string")
@@ -73,6 +75,7 @@ def test_without_an_empty_word_unknown_texts_have_a_zero_vector(spark, broadcast
     assert_same_rows(WordVectorModel(words, broadcast_words).embed(texts), expected)
 
 
+@pytest.mark.concurrent
 def test_supplied_vectors_without_a_direction_score_zero(spark):
     vectors = [("a", [2.0, 0.0]), ("b", [-3.0, 4.0]), ("", [1.0, 0.0]), ("zero", [0.0, 0.0]), ("nan", [np.nan, 1.0])]
     model = SuppliedEmbeddings(spark.createDataFrame(vectors, "description string, embedding array<double>"))
@@ -80,6 +83,7 @@ def test_supplied_vectors_without_a_direction_score_zero(spark):
     assert similarities(spark, model, expected) == pytest.approx(expected)
 
 
+@pytest.mark.concurrent
 def test_trigrams_ignore_case_and_punctuation(spark):
     expected = {("A-b  C!", "a b c"): 1.0, ("abcd", "abc"): 2 / 12**0.5, (None, None): 0.0, ("aaaa", "aaaaaa"): 1.0}
     assert similarities(spark, TrigramModel(), expected) == pytest.approx(expected)
@@ -101,6 +105,7 @@ def test_an_onnx_model_named_in_the_session_embeds_every_residual_text(spark, od
     assert embedded["FUEL PUMP"] == pytest.approx([0, 0.6, 0.8])
 
 
+@pytest.mark.concurrent
 def test_a_sentence_model_drives_a_whole_reconciliation(spark, odd_dir, odd_run, tmp_path):
     model = SentenceModel(odd_run.model.encoder_loader(), window_chars=10_000)
     report = pretrained_reconcile(spark, odd_dir, str(tmp_path), model)
