@@ -134,7 +134,8 @@ def test_with_times_of_day_a_lag_is_the_whole_days_elapsed(spark, tiles):
         columns = "transaction_id string, txn_date timestamp_ntz, description string, amount double"
         return spark.createDataFrame(typed, f"account_id int, {row_id} int, {columns}")
 
-    bank = ledger("line_id", [(2, 1, "", 1.0), (1, 1, "", 2.0), (12, 1, "slope", 50.0), (20, 1, "", float("nan"))])
+    no_amount = [(20, 1, "", float("nan"))] * 5
+    bank = ledger("line_id", [(2, 1, "", 1.0), (1, 1, "", 2.0), (12, 1, "slope", 50.0), *no_amount])
     register = ledger("entry_id", [(1, 23, "", 1.0), (1, 23, "", 2.0), (11, 0, "east", 70.0), (11, 2, "east", 90.0)])
     run = Reconciliation(bank, register, compass_model(spark), MatchConfig(tiles=tiles))
     assert_same_rows(run.seeds.select("line_id", "lag_days"), [(0, 0), (1, -1)])

@@ -26,7 +26,7 @@ class TileSizes:
 
     candidates: int = 8192
     block: int = 1024
-    seekers: int = 2048
+    seekers: int = 1024
 
     def __post_init__(self) -> None:
         if min(self.candidates, self.block, self.seekers) < 1:

@@ -9,10 +9,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tieout.arrays import matrix, numbers
 from tieout.config import MatchConfig, Weights
 from tieout.functions.scores import SCORE_UNITS, TERMS
+from tieout.operators.frames import top_per
 from tieout.operators.skew import split_busy
 from tieout.operators.tile_scores import BatchTerms, TermRules, score_units
 from tieout.operators.tiles import Tile, map_tiles, same_names
@@ -65,6 +67,13 @@ class BlockSearch:
         )
 
 
+def merge_blocks(found: DataFrame, scope: Sequence[str], goal: Goal) -> DataFrame:
+    """Each seeker's best pairs among those found in several blocks, which may overlap."""
+    seeker = [*scope, "row_id", "weighting"]
+    distinct = found.repartition(*seeker).dropDuplicates([*seeker, "partner_id"])
+    return top_per(distinct, seeker, [F.desc("confidence_score"), "partner_id"], goal.keep, "candidate_rank")
+
+
 def _best_in_tiles(
     rules: TermRules, goal: Goal, batch: pa.RecordBatch, tiles: Sequence[Tile]
 ) -> Iterator[tuple[np.ndarray, ...]]:

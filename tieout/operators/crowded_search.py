@@ -1,4 +1,4 @@
-"""Searching accounts with too many candidates for one block, by branch and bound in joins.
+"""Searching accounts with too many pairs to score, by branch and bound in joins.
 
 1. Rows that are equal in text, date and amount are searched once.
 2. Candidates are cut into blocks by date. Each seeker visits the blocks at its account's likely lags; on a day
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import whole_days
 from tieout.operators.block_screen import needed_similarity, promising_visits
-from tieout.operators.block_search import NO_FLOOR, BlockSearch, Goal
-from tieout.operators.frames import first_per, top_per
+from tieout.operators.block_search import NO_FLOOR, BlockSearch, Goal, merge_blocks
+from tieout.operators.frames import first_per
 from tieout.operators.ordering import cut_in_order
 from tieout.operators.skew import busy_keys, join_lookup
 from tieout.scratch import materialize, pin
@@ -60,10 +60,7 @@ class CrowdedSearch:
         unsettled = materialize(self._unsettled(near, goal))
         visits = promising_visits(unsettled, blocks.by_text, self._scope, self._search, goal, LIKELY_LAG)
         far = self._visit(visits, blocks.by_text, lags, goal)
-        seeker = [*self._scope, "row_id", "weighting"]
-        seen = near.union(far).repartition(*seeker).dropDuplicates([*seeker, "partner_id"])
-        ranked = top_per(seen, seeker, [F.desc("confidence_score"), "partner_id"], goal.keep, "candidate_rank")
-        return self._for_look_alikes(ranked)
+        return self._for_look_alikes(merge_blocks(near.union(far), self._scope, goal))
 
     def _blocks(self, keep: int) -> _Blocks:
         """Of candidates that look alike only the first `keep` can rank, so the blocks hold no others."""

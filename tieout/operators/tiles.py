@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegralType, StructField, StructType
 
 from tieout.arrays import numbers
 from tieout.operators.frames import stack
@@ -60,8 +60,7 @@ def map_tiles(
                 columns += [pa.array(values, kind) for values, kind in zip(arrays[len(copied) :], own_types)]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    together = rows.repartition(task_count(rows.sparkSession), *keys)
-    return together.sortWithinPartitions(*keys, "_role", *order).mapInArrow(run, schema)
+    return _dealt_out(rows, keys).sortWithinPartitions(*keys, "_role", *order).mapInArrow(run, schema)
 
 
 def same_names(*columns: str) -> dict[str, str]:
@@ -69,6 +68,15 @@ def same_names(*columns: str) -> dict[str, str]:
     return {column: column for column in columns}
 
 
+def _dealt_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by tile. A last key that numbers a large group's tiles deals them in turn, so that none collide."""
+    tasks = task_count(rows.sparkSession)
+    *group, number = keys
+    if not group or not isinstance(rows.schema[number].dataType, IntegralType):
+        return rows.repartition(tasks, *keys)
+    return rows.repartitionById(tasks, F.expr(f"int(pmod(hash({', '.join(group)}) + {number} % {tasks}L, {tasks}))"))
+
+
 def _whole_tiles(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str], roles: int
 ) -> Iterator[tuple[pa.RecordBatch, list[Tile]]]:

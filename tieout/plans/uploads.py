@@ -19,7 +19,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether each upload can be reconciled, and why not. Rejected uploads go to a quarantine."""
-    scanned = ScannedUploads(_uploads(spark, data_dir))
+    scanned = ScannedUploads(_uploads(spark, data_dir), store=False)
     quarantine(scanned, inputs.output_folder(spark, output_dir))
     return scanned.statuses.drop("uploaded_at")
 

@@ -7,6 +7,8 @@ texts are split by column expressions.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,13 +47,17 @@ _RECORDS_TOGETHER = 500
 class ScannedUploads:
     """The records of a table of uploads and the verdict on each upload.
 
-    With `store`, the files are parsed once for all later uses.
+    With `store`, the records are parsed once for all later uses.
     """
 
     def __init__(self, uploads: DataFrame, store: bool = True):
         self._uploads = uploads
         self._rows = materialize(_scan(uploads)) if store else _scan(uploads)
-        self.statuses = materialize(_judge(self._rows)) if store else _judge(self._rows)
+
+    @cached_property
+    def statuses(self) -> DataFrame:
+        """One row per upload: its `status` and its counts of records."""
+        return materialize(_judge(self._rows))
 
     @property
     def records(self) -> DataFrame:
@@ -137,7 +143,6 @@ def _fields(line: Column) -> Column:
 
 
 def _judge(scanned: DataFrame) -> DataFrame:
-    """One row per upload: its `status` and its counts of records."""
     file_problem = F.col("file_problem")
     status = (
         F.when(F.bool_or(file_problem == "missing_file"), "missing_file")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.scratch import materialize
 from tieout.sources.stored import StoredTable
 from tieout.sources.tables import ENTRY_SCHEMA
 from tieout.streaming.job import StreamJob
@@ -28,9 +31,7 @@ class DistinctLineStream(StreamJob):
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         arrived = batch.groupBy(*LINE_CONTENT).agg(F.min("line_id").alias("line_id"))
-        stored = self._ledger.read(before=number)
-        same_line = [arrived[name].eqNullSafe(stored[name]) for name in LINE_CONTENT]
-        self._ledger.put(arrived.join(stored, same_line, "anti"), number)
+        self._ledger.put(_unseen(arrived, self._ledger.read(before=number), LINE_CONTENT), number)
 
     def result(self) -> DataFrame:
         return self._ledger.read()
@@ -49,8 +50,19 @@ class EmbeddingStream(StreamJob):
         return stream.select("description")
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        unseen = distinct_descriptions(batch).join(self._store.read(before=number), "description", "anti")
+        unseen = _unseen(distinct_descriptions(batch), self._store.read(before=number), ["description"])
         self._store.put(self._model.embed(unseen), number)
 
     def result(self) -> DataFrame:
         return self._store.read()
+
+
+def _unseen(arrived: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The arrived rows whose keys, with null equal to null, are not stored.
+
+    The store is first reduced to the keys that arrived, so for a small batch it is scanned but not shuffled.
+    """
+    key = F.struct(*keys).alias("_key")
+    keyed = arrived.select("*", key)
+    seen = stored.select(key).join(keyed, "_key", "semi")
+    return keyed.join(materialize(seen), "_key", "anti").drop("_key")
