@@ -56,9 +56,9 @@ def contrast_with_next(pairs: DataFrame, model: TextModel, scope: Sequence[str])
 
 def _spread(embedded_uses: DataFrame, uses: DataFrame) -> DataFrame:
     """One pass: from the vectors of words to those of pairs and back."""
-    pairs = materialize(embedded_uses.groupBy("pair").agg(_vector("avg(embedding[{}])").alias("embedding")))
-    mean = _vector("sum(weight * embedding[{}]) / sum(weight)")
-    return materialize(uses.join(pairs, "pair").groupBy("word").agg(mean.alias("embedding")))
+    mean = _vector("sum(weight * embedding[{}]) / sum(weight)").alias("embedding")
+    pairs = embedded_uses.groupBy("pair").agg(mean)
+    return materialize(uses.join(pairs, "pair").groupBy("word").agg(mean))
 
 
 def _vector(component: str) -> Column:

@@ -1,12 +1,9 @@
 """Finding each row's most confident partners in the other ledger, exactly, without listing all pairs.
 
 No distance in date or amount excludes a pair, since text alone can reach the threshold, so plain blocking
-would lose matches. A task compares a bounded block of candidates with a bounded number of seekers and emits only
-the winners. How an account gets there depends on its size:
-
-- An *ordinary* account is one block.
-- A *wide* one needs several, but has few enough seekers for each to visit them all.
-- A *crowded* one is cut into many blocks, most of which a seeker is proven not to need; see `crowded_search`.
+would lose matches. An ordinary account is small enough to be one block of candidates, which a task compares
+with a bounded number of seekers, emitting only the winners. A *crowded* account is cut into many blocks, most of
+which a seeker can be proven not to need; see `crowded_search`.
 """
 
 from __future__ import annotations
@@ -28,8 +25,9 @@ from tieout.scratch import materialize, pin
 from tieout.session import together
 from tieout.text.model import TextModel
 
-# Pruning takes several extra jobs. It pays once an account has more pairs than this many square blocks.
-WIDE_BLOCKS = 8
+# Pruning takes a dozen extra jobs. It pays once the crowded accounts together have more pairs than this many
+# square blocks, which is a few seconds of one core.
+BLOCKS_WORTH_PRUNING = 8
 
 
 class PartnerSearch:
@@ -54,7 +52,15 @@ class PartnerSearch:
         self._config, self._scope, self._seeker, self._give_up = config, list(config.scope), seeker, give_up
         self._rows = search_rows(rows, [*self._scope, "cell"] if across_cells else self._scope)
         self._has_times = not isinstance(rows.schema["txn_date"].dataType, DateType)
-        self._large, scorer = together(rows.sparkSession, lambda: self._size_up(rows), lambda: model.scorer(rows))
+        seeking, crowded = f"side = '{seeker}'", f"candidates > {config.tiles.candidates}"
+        sizes = (
+            rows.groupBy(*self._scope)
+            .agg(F.expr(f"count_if({seeking}) AS seekers"), F.expr(f"count_if(NOT {seeking}) AS candidates"))
+            .where(f"{crowded} OR seekers > {config.tiles.seekers}")
+        )
+        large, scorer = together(rows.sparkSession, lambda: pin(sizes), lambda: model.scorer(rows))
+        self._crowded = large.where(crowded)
+        self._busy = large.where(f"NOT {crowded}").withColumnRenamed("seekers", "count")
         self._block_search = BlockSearch(scorer, config, lag_sign=1 if seeker == BANK else -1)
 
     def matches(self, lags: DataFrame) -> DataFrame:
@@ -71,50 +77,36 @@ class PartnerSearch:
         `candidate_rank`, the three terms and `confidence_score`.
         """
         goal = Goal(tuple(weightings) or (self._config.weights,), keep, floor)
-        packed, cut = packed_lags(lags, self._scope), self._of_kind("wide", "crowded")
-        if cut.isEmpty():
+        packed = packed_lags(lags, self._scope)
+        if self._crowded.isEmpty():
             found = self._search_ordinary(self._rows, packed, goal)
         else:
-            packed = materialize(packed)
-            found = self._search_ordinary(join_lookup(self._rows, cut, self._scope, "anti"), packed, goal)
-            if not self._of_kind("wide").isEmpty():
-                found = found.unionByName(self._search_wide(packed, goal))
-            if not self._of_kind("crowded").isEmpty():
-                found = found.unionByName(self._crowded_search.best(packed, goal))
+            packed, ordinary = materialize(packed), join_lookup(self._rows, self._crowded, self._scope, "anti")
+            search_crowded = self._pruning.best if self._pruning else self._search_every_block
+            found = self._search_ordinary(ordinary, packed, goal).unionByName(search_crowded(packed, goal))
         ids = {"row_id": ROW_ID[self._seeker], "partner_id": ROW_ID[OTHER_SIDE[self._seeker]]}
         return found.withColumnsRenamed(ids)
 
     @cached_property
-    def _crowded_search(self) -> CrowdedSearch:
-        rows = join_lookup(self._rows, self._of_kind("crowded"), self._scope, "semi")
-        return CrowdedSearch(*self._sides(rows), self._block_search, self._has_times, self._give_up)
+    def _pruning(self) -> CrowdedSearch | None:
+        pairs = self._crowded.agg(F.expr("sum(double(seekers) * candidates)")).first()[0]
+        if pairs <= BLOCKS_WORTH_PRUNING * self._config.tiles.candidates**2:
+            return None
+        seekers, candidates = self._sides(self._only_crowded(self._rows))
+        return CrowdedSearch(seekers, candidates, self._block_search, self._has_times, self._give_up)
 
     def _search_ordinary(self, rows: DataFrame, lags: DataFrame, goal: Goal) -> DataFrame:
-        return self._block_search.best(*self._sides(rows), lags, self._scope, goal, self._of_kind("ordinary"))
+        return self._block_search.best(*self._sides(rows), lags, self._scope, goal, self._busy)
 
-    def _search_wide(self, lags: DataFrame, goal: Goal) -> DataFrame:
-        scope, wide = self._scope, self._of_kind("wide").withColumn("count", F.col("candidates"))
-        seekers, candidates = self._sides(join_lookup(self._rows, wide, scope, "semi"))
-        copied, limit = [seekers, join_lookup(lags, wide, scope, "semi")], self._config.tiles.candidates
-        candidates, seekers, lags = split_busy(candidates, copied, scope, "row_id", limit, "block", wide)
+    def _search_every_block(self, lags: DataFrame, goal: Goal) -> DataFrame:
+        scope, sizes = self._scope, self._crowded.withColumnRenamed("candidates", "count")
+        seekers, candidates = self._sides(self._only_crowded(self._rows))
+        copied, limit = [seekers, self._only_crowded(lags)], self._config.tiles.candidates
+        candidates, seekers, lags = split_busy(candidates, copied, scope, "row_id", limit, "block", sizes)
         return merge_blocks(self._block_search.best(seekers, candidates, lags, [*scope, "block"], goal), scope, goal)
 
-    def _size_up(self, rows: DataFrame) -> DataFrame:
-        """The scopes that need more than one tile: their `count` of seekers, their `candidates` and their `kind`."""
-        tiles = self._config.tiles
-        kind = f"""CASE WHEN candidates <= {tiles.candidates} THEN 'ordinary'
-                        WHEN count <= {WIDE_BLOCKS * tiles.candidates**2} / candidates THEN 'wide'
-                        ELSE 'crowded' END AS kind"""
-        seeking = f"side = '{self._seeker}'"
-        return pin(
-            rows.groupBy(*self._scope)
-            .agg(F.expr(f"count_if({seeking}) AS count"), F.expr(f"count_if(NOT {seeking}) AS candidates"))
-            .where(f"count > {tiles.seekers} OR candidates > {tiles.candidates}")
-            .selectExpr("*", kind)
-        )
-
-    def _of_kind(self, *kinds: str) -> DataFrame:
-        return self._large.where(F.col("kind").isin(*kinds))
+    def _only_crowded(self, rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, self._crowded, self._scope, "semi")
 
     def _sides(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         seeking = on_side(self._seeker)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from tieout.arrays import expand_ranges
 from tieout.text.model import TextModel, TextScorer, distinct_texts
 
 _SEPARATORS = re.compile("[^A-Za-z0-9]+")
+_HITS_AT_ONCE = 2_000_000
 
 
 class TrigramModel(TextModel):
@@ -25,39 +27,40 @@ class TrigramModel(TextModel):
         return TextScorer(TrigramSpace)
 
 
-def trigrams(text: str) -> set[str]:
-    padded = f" {_SEPARATORS.sub(' ', text).strip().lower()} "
-    return {padded[start : start + 3] for start in range(len(padded) - 2)}
-
-
 class TrigramSpace:
-    """A `TextSpace` that counts shared trigrams through an inverted index. Trigrams are never hashed."""
+    """A `TextSpace` that counts shared trigrams through an inverted index.
+
+    A trigram is its three bytes read as one number, so different trigrams are never confused.
+    """
 
     def __init__(self, texts: pa.Array):
         self.codes, distinct = distinct_texts(texts)
-        self._sets = [trigrams(text) for text in distinct]
-        numbered: dict[str, int] = {}
-        self._grams = np.array([numbered.setdefault(g, len(numbered)) for grams in self._sets for g in grams], np.intp)
-        sizes = np.array([len(grams) for grams in self._sets], np.intp)
-        self._offsets = np.concatenate([[0], np.cumsum(sizes)])
-        self._sizes = np.maximum(sizes, 1).astype(np.float64)
+        padded = [f" {_SEPARATORS.sub(' ', text).strip().lower()} " for text in distinct]
+        bounds = np.cumsum([0, *map(len, padded)])
+        letters = np.frombuffer("".join(padded).encode("ascii"), np.uint8).astype(np.int32)
+        owners, at = expand_ranges(bounds[:-1], bounds[1:] - 2)
+        owned = np.unique(owners << 24 | letters[at] << 16 | letters[at + 1] << 8 | letters[at + 2])
+        self._grams = owned & 0xFFFFFF
+        self._offsets = np.searchsorted(owned >> 24, np.arange(len(bounds)))
+        self._sizes = np.maximum(np.diff(self._offsets), 1)
 
     def against(self, right: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
         holders, grams = self._grams_of(right)
         by_gram = np.argsort(grams)
-        holders, grams = holders[by_gram], grams[by_gram]
-
-        def similarities(left: np.ndarray) -> np.ndarray:
-            askers, wanted = self._grams_of(left)
-            asked, found = expand_ranges(np.searchsorted(grams, wanted), np.searchsorted(grams, wanted, "right"))
-            shared = np.bincount(askers[asked] * len(right) + holders[found], minlength=len(left) * len(right))
-            return shared.reshape(len(left), -1) / np.sqrt(np.outer(self._sizes[left], self._sizes[right]))
-
-        return similarities
+        return partial(self._similarities, right, holders[by_gram], grams[by_gram])
 
     def paired(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        shared = np.array([len(self._sets[first] & self._sets[second]) for first, second in zip(left, right)])
-        return shared / np.sqrt(self._sizes[left] * self._sizes[right])
+        both = np.intersect1d(*(pair << 24 | grams for pair, grams in map(self._grams_of, (left, right))))
+        return np.bincount(both >> 24, minlength=len(left)) / np.sqrt(self._sizes[left] * self._sizes[right])
+
+    def _similarities(self, right: np.ndarray, holders: np.ndarray, grams: np.ndarray, left: np.ndarray) -> np.ndarray:
+        askers, wanted = self._grams_of(left)
+        starts, stops = np.searchsorted(grams, wanted), np.searchsorted(grams, wanted, "right")
+        if len(left) > 1 and (stops - starts).sum() > _HITS_AT_ONCE:
+            return np.vstack([self._similarities(right, holders, grams, half) for half in np.array_split(left, 2)])
+        asked, found = expand_ranges(starts, stops)
+        shared = np.bincount(askers[asked] * len(right) + holders[found], minlength=len(left) * len(right))
+        return shared.reshape(len(left), -1) / np.sqrt(np.outer(self._sizes[left], self._sizes[right]))
 
     def _grams_of(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         owners, places = expand_ranges(self._offsets[codes], self._offsets[codes + 1])

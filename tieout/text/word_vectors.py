@@ -25,6 +25,8 @@ EMPTY_WORD = "<empty>"
 BROADCAST_WORDS = 100_000
 BROADCAST_WIDTH = 512
 
+_WORDS_AT_ONCE = 4096
+
 Vocabulary = tuple[dict[str, int], np.ndarray]
 
 
@@ -102,14 +104,17 @@ def encode(vocabulary: Vocabulary, texts: Sequence[str]) -> tuple[np.ndarray, np
     rows, vectors = vocabulary
     split = re.compile(WORD).findall
     no_word = [rows.get(EMPTY_WORD, len(rows))]
-    known, starts, used = [], [], []
+    known, used = [], []
     for text in texts:
         found = [row for word in split(text) if (row := rows.get(word.lower())) is not None]
         known.append(len(found))
-        starts.append(len(used))
         used += found or no_word
-    sums = np.add.reduceat(vectors[used].astype(np.float64), np.array(starts, np.intp))
-    return np.array(known, np.int32), unit_rows(sums)
+    known = np.array(known, np.int32)
+    owners, sums = np.repeat(np.arange(len(texts)), np.maximum(known, 1)), np.zeros((len(texts), vectors.shape[1]))
+    for start in range(0, len(used), _WORDS_AT_ONCE):
+        present, firsts = np.unique(owners[start : start + _WORDS_AT_ONCE], return_index=True)
+        sums[present] += np.add.reduceat(vectors[used[start : start + _WORDS_AT_ONCE]].astype(np.float64), firsts)
+    return known, unit_rows(sums)
 
 
 def _space(vocabulary: Broadcast[Vocabulary], texts: pa.Array) -> VectorSpace:
