@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tieout.config import DEFAULT_CONFIG, MatchConfig
 from tieout.functions.dates import month_start
 from tieout.operators.frames import stack, sum_counts
-from tieout.operators.lags import lag_shares
+from tieout.operators.lags import count_lags, lag_shares
 from tieout.operators.ledgers import BANK, Ledgers, on_side, unpaired
 from tieout.operators.reconciliation import SCORED, SEED, Reconciliation, in_phase
 from tieout.operators.reports import with_match_type
@@ -115,13 +115,13 @@ class MonthlyClose:
         return rows.fillna({"status": "open"})
 
     def _close(self, month: date, arrivals: DataFrame, previous: date | None) -> None:
+        """Reconcile the open rows of the accounts that have a row of their own in `month`."""
         scope = ["account_id"]
         waiting = arrivals.unionByName(self._carried(previous, "open_rows", arrivals.schema.toDDL()))
         active = pin(arrivals.where(F.col("month") == month).select(*scope).distinct())
         pool = join_lookup(waiting, active, scope, "semi")
         seeds = materialize(find_seeds(pool, scope))
-        new_lags = seeds.where(F.col("lag_days").isNotNull()).withColumn("n", F.lit(1))
-        all_lags = stack(self._carried(previous, "lag_counts", self._LAG_COUNTS), new_lags)
+        all_lags = stack(self._carried(previous, "lag_counts", self._LAG_COUNTS), count_lags(seeds, scope))
         lag_counts, residual = together(
             self._spark,
             lambda: save_table(sum_counts(all_lags, [*scope, "lag_days"], ["n"]), self._path(month, "lag_counts")),

@@ -105,14 +105,15 @@ class ReviewStore:
             spark, f"{folder}/current", "upload_id bigint, account_id bigint, uploaded_at timestamp_ntz", by_account
         )
 
-    def update(self, uploads: DataFrame, model: TextModel, config: MatchConfig = DEFAULT_CONFIG) -> None:
-        """Replace the results of the accounts for which `uploads` holds a newer accepted upload."""
-        scanned, version, current = ScannedUploads(uploads), self._current.next_version, self._current.read()
+    def update(self, uploads: DataFrame, model: TextModel, config: MatchConfig = DEFAULT_CONFIG) -> int:
+        """Replace the results of the accounts that have a newer accepted upload; return the number of matches."""
+        scanned, current = ScannedUploads(uploads), self._current.read()
         known = stack(current, scanned.accepted.select(*UPLOAD))
         latest = first_per(known, ["account_id"], [F.desc("uploaded_at"), F.desc("upload_id")])
         newer = materialize(latest.join(current, "upload_id", "anti"))
         records = scanned.records_of(newer)
-        matches = review_table(reconcile_records(records, model, config)).withColumnsRenamed(RECORD_NUMBERS)
+        run = reconcile_records(records, model, config)
+        matches = review_table(run).withColumnsRenamed(RECORD_NUMBERS)
         together(
             self._spark,
             lambda: self.matches.put(matches, removing=newer),
@@ -120,10 +121,11 @@ class ReviewStore:
             lambda: self.rejected.put(scanned.rejected),
         )
         # Written last: after a stop before this line, a repeat does the same accounts again.
-        self._current.put(newer, version)
-        if log.isEnabledFor(logging.INFO):
-            incomplete = scanned.statuses.where("status = 'missing_file'").count()
-            log.info("%d transactions matched; %d uploads lack a file", matches.count(), incomplete)
+        self._current.put(newer)
+        incomplete = scanned.statuses.where("status = 'missing_file'")
+        matched, lacking = together(self._spark, run.matches.count, incomplete.count)
+        log.info("%d transactions matched; %d uploads lack a file", matched, lacking)
+        return matched
 
     def inspect(self) -> DataFrame:
         """Every stored register record with its first match. `entry_id` and `line_id` are record numbers."""
