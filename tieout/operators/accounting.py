@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.money import MONEY_IN, MONEY_OUT, TOTAL, direction, signed_value, total
 from tieout.operators.frames import count_of, stack
-from tieout.operators.ledgers import BANK, REGISTER, members, on_side
+from tieout.operators.ledgers import BANK, REGISTER, members, on_side, row_key
 from tieout.operators.ordering import STRETCH_ROWS, OrderedGroups
 from tieout.operators.reconciliation import Reconciliation
 
@@ -42,7 +42,7 @@ def prove_totals(run: Reconciliation) -> DataFrame:
 
     bank_net - register_net = bank_unmatched - register_unmatched + match_difference + reused_register
     """
-    keys = [*run.scope, "side", "row_id"]
+    keys = row_key("row_id", [*run.scope, "side"])
     uses = F.nvl(F.col("count"), F.lit(0)).cast("decimal(15,0)")
     value, bank, register = _value(), on_side(BANK), on_side(REGISTER)
     return (
@@ -66,7 +66,7 @@ def outstanding_at_month_ends(run: Reconciliation) -> DataFrame:
     An entry adds to the month in which it was written and subtracts from the month in which it cleared, so
     the running sum is over months and not over entries.
     """
-    scope, keys = run.scope, [*run.scope, "entry_id"]
+    scope, keys = run.scope, row_key("entry_id", run.scope)
     cleared = run.ledgers.with_bank(run.matches).groupBy(*keys).agg(F.min("date_bank").alias("cleared"))
     closed = F.when(F.col("cleared").isNotNull(), F.greatest("cleared", "txn_date"))
     events = [(F.last_day("txn_date"), 1), (F.last_day(closed), -1)]

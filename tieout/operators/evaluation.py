@@ -14,7 +14,7 @@ from tieout.functions.display import ratio_text
 from tieout.functions.scores import ratio
 from tieout.functions.text import id_suffix, ids_agree
 from tieout.operators.frames import count_of, stack, sum_counts
-from tieout.operators.ledgers import BANK, REGISTER, ROW_ID, Ledgers, side_by_side
+from tieout.operators.ledgers import BANK, REGISTER, ROW_ID, Ledgers, row_key, side_by_side
 from tieout.operators.reconciliation import SCORED, SEED, Reconciliation
 from tieout.operators.reports import AUDIT_LABELS, PHASE_COUNTS
 from tieout.operators.skew import join_lookup
@@ -151,12 +151,13 @@ def explain_misses(run: Reconciliation) -> DataFrame:
         F.col("entry_id").alias("chosen_entry_id"),
         F.col("confidence_score").alias("chosen_confidence"),
     )
+    seeded = run.seeds.select(*scope, "entry_id", F.lit(True).alias("entry_seeded"))
     missed = (
         true_pairs(run.ledgers)
         .select(*scope, "line_id", "entry_id")
-        .join(chosen, [*scope, "line_id"], "left")
+        .join(chosen, row_key("line_id", scope), "left")
         .where(~F.col("entry_id").eqNullSafe(F.col("chosen_entry_id")))
-        .join(run.seeds.select(*scope, "entry_id", F.lit(True).alias("entry_seeded")), [*scope, "entry_id"], "left")
+        .join(seeded, row_key("entry_id", scope), "left")
     )
     confidence = F.col("confidence_score")
     reason = (

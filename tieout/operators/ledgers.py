@@ -94,11 +94,12 @@ class Ledgers:
 
     def per_bank_row(self, pairs: DataFrame, *columns: str) -> DataFrame:
         """Every bank row's scope and `line_id` with `columns` of its one pair, or nulls if it has none."""
-        keys = [*self.scope, "line_id"]
-        return self.bank.select(*keys).join(pairs.select(*keys, *columns), keys, "left")
+        keys = row_key("line_id", self.scope)
+        joined = self.bank.select(*keys).join(pairs.select(*keys, *columns), keys, "left")
+        return joined.select(*self.scope, "line_id", *columns)
 
     def _attach(self, pairs: DataFrame, ledger: DataFrame, side: str, shared: bool) -> DataFrame:
-        rows, keys = side_by_side(ledger, side), [*self.scope, ROW_ID[side]]
+        rows, keys = side_by_side(ledger, side), row_key(ROW_ID[side], self.scope)
         return join_lookup(pairs, rows, keys) if shared else pairs.join(rows, keys)
 
 
@@ -130,6 +131,11 @@ def as_stacked(ledger: DataFrame, side: str, scope: Sequence[str]) -> DataFrame:
     return ledger.selectExpr(*scope, f"'{side}' AS side", f"{ROW_ID[side]} AS row_id", *_STEMS)
 
 
+def row_key(row_id: str, scope: Sequence[str]) -> list[str]:
+    """The columns to join rows on. The id goes first: a sort is fastest when its first column seldom ties."""
+    return [row_id, *scope]
+
+
 def on_side(side: str) -> Column:
     return F.expr(f"side = '{side}'")
 
@@ -156,4 +162,5 @@ def members(pairs: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 def unpaired(rows: DataFrame, pairs: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The stacked rows that are in none of the pairs. A row that many pairs share is reduced before the join."""
-    return rows.join(members(pairs, scope).distinct(), [*scope, "side", "row_id"], "anti")
+    paired = members(pairs, scope).distinct()
+    return rows.join(paired, row_key("row_id", [*scope, "side"]), "anti").selectExpr(*rows.columns)

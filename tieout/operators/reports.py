@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.display import confidence_text, money_text, relabel, transaction_label
 from tieout.operators.frames import first_per, stack
-from tieout.operators.ledgers import BANK, REGISTER, one_side, side_by_side
+from tieout.operators.ledgers import BANK, REGISTER, one_side, row_key, side_by_side
 from tieout.operators.ordering import OrderedGroups
 from tieout.operators.reconciliation import BANK_ANOMALY, REGISTER_ANOMALY, SCORED, SEED, Reconciliation, in_phase
 from tieout.operators.skew import join_lookup
@@ -153,7 +153,7 @@ def review_table(run: Reconciliation) -> DataFrame:
 
 def first_matches(review: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Each register row's first match in the review table, which need not be its most confident."""
-    return first_per(review, [*scope, "entry_id"], ["line_id"])
+    return first_per(review, row_key("entry_id", scope), ["line_id"])
 
 
 def label_register(register: DataFrame) -> DataFrame:
@@ -163,7 +163,7 @@ def label_register(register: DataFrame) -> DataFrame:
 
 def inspect_register(register: DataFrame, review: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Every register row with a readable label and its first match in `review`, or flagged as an anomaly."""
-    keys, matched = [*scope, "entry_id"], F.col("line_id").isNotNull()
+    keys, matched = row_key("entry_id", scope), F.col("line_id").isNotNull()
     entries = label_register(register).select(*keys, "label", F.col("txn_date").alias("date_check"))
     return entries.join(first_matches(review, scope).drop("date_check"), keys, "left").select(
         "entry_id",

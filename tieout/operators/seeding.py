@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import CLEARING_DAYS, day_number, lag_days
 from tieout.operators.frames import stack
-from tieout.operators.ledgers import BANK, REGISTER, ROW_ID, Ledgers, as_stacked
+from tieout.operators.ledgers import BANK, REGISTER, ROW_ID, Ledgers, as_stacked, row_key
 from tieout.operators.skew import join_lookup
 
 
@@ -49,7 +49,7 @@ def find_residual(ledgers: Ledgers, seeds: DataFrame) -> DataFrame:
     """The stacked rows that are in no seed, those without an amount included."""
     scope = ledgers.scope
     bank, register = (
-        as_stacked(ledger.join(seeds, [*scope, ROW_ID[side]], "anti"), side, scope)
+        as_stacked(ledger.join(seeds, row_key(ROW_ID[side], scope), "anti"), side, scope)
         for side, ledger in ((BANK, ledgers.bank), (REGISTER, ledgers.register))
     )
     return bank.union(register)
