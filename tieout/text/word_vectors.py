@@ -20,6 +20,7 @@ from tieout.text.model import EmbeddingModel, TextScorer, VectorSpace, distinct_
 
 # The entry of the vocabulary that stands for a text with no known word.
 EMPTY_WORD = "<empty>"
+WIDTH_WITHOUT_WORDS = 64
 
 # Together these bound a broadcast vocabulary at about 200 MB.
 BROADCAST_WORDS = 100_000
@@ -49,8 +50,8 @@ class WordVectorModel(EmbeddingModel):
         if table.num_rows > self._broadcast_words or table["embedding"].null_count:
             return None
         rows = {word: row for row, word in enumerate(table["word"].to_pylist())}
-        vectors = np.pad(matrix(table["embedding"].combine_chunks()), ((0, 1), (0, 0)))
-        return self._word_vectors.sparkSession.sparkContext.broadcast((rows, vectors))
+        vectors = matrix(table["embedding"].combine_chunks()) if rows else np.empty((0, WIDTH_WITHOUT_WORDS))
+        return self._word_vectors.sparkSession.sparkContext.broadcast((rows, np.pad(vectors, ((0, 1), (0, 0)))))
 
     def scorer(self, descriptions: DataFrame) -> TextScorer:
         if self.vocabulary is None:
