@@ -18,7 +18,7 @@ from tieout.operators.ledgers import BANK, Ledgers, on_side, unpaired
 from tieout.operators.reconciliation import SCORED, SEED, Reconciliation, in_phase
 from tieout.operators.reports import with_match_type
 from tieout.operators.search import PartnerSearch
-from tieout.operators.seeding import find_seeds
+from tieout.operators.seeding import SEED_COLUMNS, split_by_amount
 from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize, pin, short_lived
 from tieout.session import together
@@ -120,13 +120,10 @@ class MonthlyClose:
         waiting = arrivals.unionByName(self._carried(previous, "open_rows", arrivals.schema.toDDL()))
         active = pin(arrivals.where(F.col("month") == month).select(*scope).distinct())
         pool = join_lookup(waiting, active, scope, "semi")
-        seeds = materialize(find_seeds(pool, scope))
+        split = split_by_amount(pool, scope).stored()
+        seeds, residual = split.seeds.select(*scope, *SEED_COLUMNS), split.residual
         all_lags = stack(self._carried(previous, "lag_counts", self._LAG_COUNTS), count_lags(seeds, scope))
-        lag_counts, residual = together(
-            self._spark,
-            lambda: save_table(sum_counts(all_lags, [*scope, "lag_days"], ["n"]), self._path(month, "lag_counts")),
-            lambda: materialize(unpaired(pool, seeds, scope)),
-        )
+        lag_counts = sum_counts(all_lags, [*scope, "lag_days"], ["n"])
         scored = materialize(PartnerSearch(residual, self._model, self._config).matches(lag_shares(lag_counts, scope)))
         matches = stack(in_phase(seeds, SEED), in_phase(scored, SCORED)).withColumn("month", F.lit(month))
         still_open = stack(unpaired(residual, scored, scope), join_lookup(waiting, active, scope, "anti"))
@@ -134,6 +131,7 @@ class MonthlyClose:
             self._spark,
             lambda: save_table(matches, self._path(month, "matches")),
             lambda: save_table(still_open.hint("rebalance"), self._path(month, "open_rows")),
+            lambda: save_table(lag_counts, self._path(month, "lag_counts")),
         )
         touch(self._spark, f"{self._folder}/closed/{month}")
         log.info("closed %s", month)

@@ -67,7 +67,7 @@ def outstanding_at_month_ends(run: Reconciliation) -> DataFrame:
     the running sum is over months and not over entries.
     """
     scope, keys = run.scope, row_key("entry_id", run.scope)
-    cleared = run.ledgers.with_bank(run.matches).groupBy(*keys).agg(F.min("date_bank").alias("cleared"))
+    cleared = run.matched_rows.groupBy(*keys).agg(F.min("date_bank").alias("cleared"))
     closed = F.when(F.col("cleared").isNotNull(), F.greatest("cleared", "txn_date"))
     events = [(F.last_day("txn_date"), 1), (F.last_day(closed), -1)]
     changes = F.array(*(F.struct(end.alias("month_end"), F.lit(step).alias("step")) for end, step in events))

@@ -28,11 +28,16 @@ from tieout.text.model import TextSpace
 MARGIN = 1e-8
 
 
+def most_added(weights: Weights, p_date: float, amount: float) -> float:
+    """A ceiling for what date and amount terms of at most these values add to a confidence."""
+    return max(weights.date, 0) * p_date + max(weights.amount, 0) * amount + MARGIN
+
+
 def needed_similarity(weightings: Sequence[Weights], bars: Sequence[Column], p_date: float, amount: float) -> Column:
     """The least similarity at which a pair with at most these other two terms reaches a bar; null if none does."""
 
     def needed(weights: Weights, bar: Column) -> Column:
-        from_text = bar - _most_added(weights, p_date, amount)
+        from_text = bar - most_added(weights, p_date, amount)
         return from_text / weights.text if weights.text > 0 else F.when(from_text <= -weights.text, NO_FLOOR)
 
     return F.array_min(F.array(*map(needed, weightings, bars)))
@@ -74,16 +79,12 @@ def promising_visits(
     )
 
 
-def _most_added(weights: Weights, p_date: float, amount: float) -> float:
-    return max(weights.date, 0) * p_date + max(weights.amount, 0) * amount + MARGIN
-
-
 def _lead(goal: Goal, p_date: float, amount: float) -> float:
     """How far behind in similarity a pair with at most these other two terms can be, and still win."""
 
     def made_up_for(weights: Weights) -> float:
         least_added = min(weights.date, 0) * (p_date > 0) + min(weights.amount, 0)
-        return (_most_added(weights, p_date, amount) - least_added) / weights.text if weights.text > 0 else np.inf
+        return (most_added(weights, p_date, amount) - least_added) / weights.text if weights.text > 0 else np.inf
 
     return max(map(made_up_for, goal.weightings))
 

@@ -15,6 +15,7 @@ from tieout.arrays import matrix, numbers
 from tieout.config import MatchConfig, Weights
 from tieout.functions.scores import SCORE_UNITS, TERMS
 from tieout.operators.frames import top_per
+from tieout.operators.ledgers import BANK, OTHER_SIDE, side_names
 from tieout.operators.skew import split_busy
 from tieout.operators.tile_scores import BatchTerms, TermRules, score_units
 from tieout.operators.tiles import Tile, map_tiles, same_names
@@ -22,25 +23,37 @@ from tieout.text.model import TextScorer
 
 NO_FLOOR = float("-inf")
 
+# With more scores than this per seeker, it pays to drop hopeless candidates before trying every weighting.
+_SIFT_FROM = 2048
+
 _FOUND = ", ".join(["weighting int", "candidate_rank int", *(f"{n} double" for n in (*TERMS, "confidence_score"))])
 
 
 @dataclass(frozen=True)
 class Goal:
-    """What to return per seeker: under each weighting, the `keep` best candidates that reach `floor`."""
+    """What to return per seeker: under each weighting, the `keep` best candidates that reach `floor`.
+
+    With `whole_rows`, a pair comes with the ledger columns of both its rows.
+    """
 
     weightings: tuple[Weights, ...]
     keep: int
     floor: float
+    whole_rows: bool = False
 
 
 @dataclass(frozen=True)
 class BlockSearch:
-    """Compares seekers with the candidates of their block. `lag_sign` is 1 if they are bank rows, else -1."""
+    """Compares seekers with the candidates of their block. `seeker` is the side that they are on."""
 
     scorer: TextScorer
     config: MatchConfig
-    lag_sign: int
+    seeker: str
+
+    @property
+    def lag_sign(self) -> int:
+        """Turns the days from a candidate to a seeker into a lag."""
+        return 1 if self.seeker == BANK else -1
 
     def best(
         self,
@@ -57,36 +70,47 @@ class BlockSearch:
         it. `busy` lists the blocks with too many seekers for one tile, if they are known.
         """
         seekers, candidates = (self.scorer.with_features(rows).drop("text") for rows in (seekers, candidates))
+        copied = [same_names(*self.config.scope, "row_id"), {"partner_id": "row_id"}]
+        if goal.whole_rows:
+            for names, side in zip(copied, (self.seeker, OTHER_SIDE[self.seeker])):
+                names.update({new: old for old, new in side_names(side).items()})
         return map_tiles(
             split_busy(seekers, [candidates, lags], keys, "row_id", self.config.tiles.seekers, "salt", busy),
             [*keys, "salt"],
             partial(_best_in_tiles, TermRules(self.scorer.space, self.config.amount_scale, self.lag_sign), goal),
             order=["row_id"],
-            copied=[same_names(*self.config.scope, "row_id"), {"partner_id": "row_id"}],
+            copied=copied,
             computed=_FOUND,
         )
 
 
-def merge_blocks(found: DataFrame, scope: Sequence[str], goal: Goal) -> DataFrame:
-    """Each seeker's best pairs among those found in several blocks, which may overlap."""
-    seeker = [*scope, "row_id", "weighting"]
-    distinct = found.repartition(*seeker).dropDuplicates([*seeker, "partner_id"])
-    return top_per(distinct, seeker, [F.desc("confidence_score"), "partner_id"], goal.keep, "candidate_rank")
+def merge_blocks(found: DataFrame, scope: Sequence[str], goal: Goal, overlapping: bool = False) -> DataFrame:
+    """Each seeker's best pairs among those found in several blocks. `overlapping` blocks may find a pair twice."""
+    seeker = ["row_id", *scope, "weighting"]
+    if overlapping and goal.keep > 1:
+        found = found.repartition(*seeker).dropDuplicates([*seeker, "partner_id"])
+    return top_per(found, seeker, [F.desc("confidence_score"), "partner_id"], goal.keep, "candidate_rank")
 
 
 def _best_in_tiles(
     rules: TermRules, goal: Goal, batch: pa.RecordBatch, tiles: Sequence[Tile]
-) -> Iterator[tuple[np.ndarray, ...]]:
+) -> Iterator[Sequence[np.ndarray]]:
     """Kernel: the top candidates of each seeker. Candidates come in id order, so the first maximum wins ties."""
     scorer, weights = BatchTerms(rules, batch), np.array(goal.weightings)
     bars = matrix(batch.column("bars")) if "bars" in batch.column_names else None
     cells = numbers(batch, "cell") if "cell" in batch.column_names else None
     for tile in tiles:
+        every_candidate = np.arange(tile[1].start, tile[1].stop)
+        sift = len(weights) > 1 and len(weights) * len(every_candidate) > _SIFT_FROM and goal.keep == 1
         for start, terms in scorer.strips(tile):
+            candidates = every_candidate
+            if sift and cells is None:
+                contending = _contenders(weights, terms)
+                candidates, terms = candidates[contending], terms.take(contending, axis=2)
             _, height, width = terms.shape
             units = score_units(weights, terms)
             if cells is not None:
-                np.copyto(units, -np.inf, where=cells[start : start + height, None] == cells[tile[1]])
+                np.copyto(units, -np.inf, where=cells[start : start + height, None] == cells[candidates])
             units = units.reshape(-1, width)
             line = np.arange(len(units))
             weighting, row = np.divmod(line, height)
@@ -96,6 +120,16 @@ def _best_in_tiles(
                 score = units[line, best] / SCORE_UNITS
                 units[line, best] = -np.inf
                 ranks = np.full(len(line), rank)
-                found = (start + row, tile[1].start + best, weighting, ranks, *terms[:, row, best], score)
-                wanted = np.flatnonzero((score >= least) & np.isfinite(score))
-                yield tuple(column[wanted] for column in found)
+                found = (start + row, candidates[best], weighting, ranks, *terms[:, row, best], score)
+                wanted = ((score >= least) & np.isfinite(score)).nonzero()[0]
+                yield [column[wanted] for column in found]
+
+
+def _contenders(weights: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """The candidates that, for some seeker and weighting, could tie with the winner under the mean weights."""
+    _, height, width = terms.shape
+    leaders = (weights.mean(axis=0) @ terms.reshape(3, -1)).reshape(height, width).argmax(axis=1)
+    leads = (terms - terms[:, np.arange(height), leaders, None]).reshape(3, -1)
+    ceilings = weights.min(axis=0) @ leads
+    ceilings += np.ptp(weights, axis=0) @ np.maximum(leads, 0, out=leads)
+    return (ceilings.reshape(height, width).max(axis=0) > -2 / SCORE_UNITS).nonzero()[0]

@@ -1,6 +1,6 @@
 """Searching accounts with too many pairs to score, by branch and bound in joins.
 
-1. Rows that are equal in text, date and amount are searched once.
+1. Rows that are equal in gist, date and amount are searched once.
 2. Candidates are cut into blocks by date. Each seeker visits the blocks at its account's likely lags; on a day
    that fills many blocks, only the promising ones. The best that it finds there becomes its *bar*.
 3. Every unseen pair has a small date term, so most seekers are now settled. For the rest, the bar says how
@@ -12,13 +12,15 @@ A block is skipped only when its ceiling proves that it holds no better or tied
 
 from __future__ import annotations
 
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tieout.config import Weights
 from tieout.functions.dates import whole_days
-from tieout.operators.block_screen import needed_similarity, promising_visits
+from tieout.operators.block_screen import most_added, needed_similarity, promising_visits
 from tieout.operators.block_search import NO_FLOOR, BlockSearch, Goal, merge_blocks
 from tieout.operators.frames import first_per
 from tieout.operators.ordering import cut_in_order
@@ -30,6 +32,11 @@ from tieout.session import together
 LIKELY_LAG = 0.25
 
 
+def beyond_unlikely_lags(weights: Weights) -> float:
+    """A confidence that only pairs at a likely lag can reach. A search with this floor ends after step 2."""
+    return abs(weights.text) + most_added(weights, LIKELY_LAG, 1)
+
+
 class _Blocks(NamedTuple):
     """The candidates cut in two ways, and the days that fill many blocks."""
 
@@ -49,18 +56,23 @@ class CrowdedSearch:
         self._has_times, self._give_up = has_times, give_up
         self._scope = list(search.config.scope)
         self._looks = [name for name in seekers.columns if name not in (*self._scope, "row_id")]
-        alike = seekers.groupBy(*self._scope, *self._looks)
-        self._seekers = materialize(_with_day(alike.agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies"))))
         self._blocks_by_keep: dict[int, _Blocks] = {}
 
     def best(self, lags: DataFrame, goal: Goal) -> DataFrame:
         """What `BlockSearch.best` would give if each scope were one block. `lags` are packed."""
-        blocks = self._blocks(goal.keep)
-        near = materialize(self._visit(self._likely_visits(blocks, lags, goal), blocks.by_date, lags, goal))
-        unsettled = materialize(self._unsettled(near, goal))
-        visits = promising_visits(unsettled, blocks.by_text, self._scope, self._search, goal, LIKELY_LAG)
-        far = self._visit(visits, blocks.by_text, lags, goal)
-        return self._for_look_alikes(merge_blocks(near.union(far), self._scope, goal))
+        blocks, _ = together(lags.sparkSession, lambda: self._blocks(goal.keep), lambda: self._seekers)
+        found = self._visit(self._likely_visits(blocks, lags, goal), blocks.by_date, lags, goal)
+        if goal.floor < max(map(beyond_unlikely_lags, goal.weightings)):
+            near = materialize(found)
+            unsettled = materialize(self._unsettled(near, goal))
+            visits = promising_visits(unsettled, blocks.by_text, self._scope, self._search, goal, LIKELY_LAG)
+            found = near.union(self._visit(visits, blocks.by_text, lags, goal))
+        return self._for_look_alikes(merge_blocks(found, self._scope, goal, overlapping=True))
+
+    @cached_property
+    def _seekers(self) -> DataFrame:
+        alike = self._all_seekers.groupBy(*self._scope, *self._looks)
+        return materialize(_with_day(alike.agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies"))))
 
     def _blocks(self, keep: int) -> _Blocks:
         """Of candidates that look alike only the first `keep` can rank, so the blocks hold no others."""

@@ -15,7 +15,7 @@ from tieout.functions.scores import ratio
 from tieout.functions.text import id_suffix, ids_agree
 from tieout.operators.frames import count_of, stack, sum_counts
 from tieout.operators.ledgers import BANK, REGISTER, ROW_ID, Ledgers, row_key, side_by_side
-from tieout.operators.reconciliation import SCORED, SEED, Reconciliation
+from tieout.operators.reconciliation import SEED, Reconciliation
 from tieout.operators.reports import AUDIT_LABELS, PHASE_COUNTS
 from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
@@ -53,7 +53,7 @@ def true_id_pairs(ledgers: Ledgers) -> DataFrame:
 
 def proposed_id_pairs(run: Reconciliation) -> DataFrame:
     """The two ids of every seed and scored match, with its `phase`."""
-    return run.ledgers.with_both(run.matches).select(*run.scope, *ID_PAIR, "phase")
+    return run.matched_rows.select(*run.scope, *ID_PAIR, "phase")
 
 
 def compare_id_pairs(proposed: DataFrame, truth: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -131,11 +131,9 @@ def recall_by_category(run: Reconciliation) -> DataFrame:
         .join(bank_rows, keys)
         .select("category", (F.col("count") * F.col("bank_rows")).alias("true_pairs"))
     )
-    phase = F.col("phase")
-    hits = run.ledgers.with_both(run.matches).where(is_true_pair())
-    hits = hits.select(
-        "category", _one_if(phase == SEED, "found_by_amount"), _one_if(phase == SCORED, "found_by_score")
-    )
+    seeded, scored = (pairs.where(is_true_pair()) for pairs in (run.seed_rows, run.scored_rows))
+    scored = scored.groupBy(*run.scope, "entry_id").agg(F.count("*").alias("found_by_score"))
+    hits = stack(seeded.withColumn("found_by_amount", F.lit(1)), run.ledgers.with_register(scored, shared=False))
     found = F.col("found_by_amount") + F.col("found_by_score")
     counted = sum_counts(stack(truth, hits), ["category"], ["true_pairs", "found_by_amount", "found_by_score"])
     return counted.withColumns({"missed": F.col("true_pairs") - found, "found_share": found / F.col("true_pairs")})
@@ -184,7 +182,7 @@ def compare_variants(run: Reconciliation, scored: DataFrame, variants: int, fold
     bit = F.expr("shiftleft(1L, CAST(variant AS INT))")
     proposals = materialize(scored.groupBy(*scope, "line_id", "entry_id").agg(F.bit_or(bit).alias("bits")))
     id_pairs = (
-        run.ledgers.with_both(stack(proposals, run.seeds.select(*scope, "line_id", "entry_id", in_all)))
+        stack(run.residual_ledgers.with_both(proposals), run.seed_rows.select(*scope, *ID_PAIR, in_all))
         .groupBy(*scope, *ID_PAIR)
         .agg(F.bit_or("bits").alias("bits"))
     )

@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType
 
 from tieout.config import DEFAULT_CONFIG
 from tieout.functions.money import MONEY
+from tieout.operators.frames import stack
 from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
 
@@ -27,6 +28,7 @@ OPTIONAL = {
     BANK: {"txn_type": "string", "balance": MONEY},
     REGISTER: {"txn_type": "string", "category": "string", "notes": "string"},
 }
+EXTRAS = {BANK: ("balance",), REGISTER: ("category", "notes")}
 
 _SUFFIX = {BANK: "bank", REGISTER: "check"}
 _STEMS = {
@@ -62,8 +64,10 @@ class Ledgers:
     def spark(self) -> SparkSession:
         return self.bank.sparkSession
 
-    def stacked(self) -> DataFrame:
-        return as_stacked(self.bank, BANK, self.scope).union(as_stacked(self.register, REGISTER, self.scope))
+    def stacked(self, extras: bool = False) -> DataFrame:
+        """Both ledgers in one table. With `extras`, it also has the columns that only one of them fills."""
+        rows = stack(as_stacked(self.bank, BANK, self.scope), as_stacked(self.register, REGISTER, self.scope))
+        return rows if extras else rows.drop(*EXTRAS[BANK], *EXTRAS[REGISTER])
 
     def restricted_to(self, scopes: DataFrame) -> Ledgers:
         """Both ledgers, for the listed scopes only."""
@@ -81,9 +85,9 @@ class Ledgers:
         """Attach each pair's register row as `*_check` columns, `category` and `notes`."""
         return self._attach(pairs, self.register, REGISTER, shared)
 
-    def with_both(self, pairs: DataFrame, shared: bool = True) -> DataFrame:
-        """Attach both rows. `shared` is about the register rows: scored matches share them, seeds do not."""
-        return self.with_bank(self.with_register(pairs, shared))
+    def with_both(self, pairs: DataFrame) -> DataFrame:
+        """Attach both rows to pairs among which only register rows may be shared."""
+        return self.with_bank(self.with_register(pairs))
 
     def locate(self, pairs: DataFrame) -> DataFrame:
         """`with_both` for pairs that name no scope, for ledgers whose row ids are unique across scopes.
@@ -128,7 +132,7 @@ def checked(ledger: DataFrame, side: str, scope: Sequence[str]) -> DataFrame:
 
 def as_stacked(ledger: DataFrame, side: str, scope: Sequence[str]) -> DataFrame:
     """One ledger in the stacked shape."""
-    return ledger.selectExpr(*scope, f"'{side}' AS side", f"{ROW_ID[side]} AS row_id", *_STEMS)
+    return ledger.selectExpr(*scope, f"'{side}' AS side", f"{ROW_ID[side]} AS row_id", *_STEMS, *EXTRAS[side])
 
 
 def row_key(row_id: str, scope: Sequence[str]) -> list[str]:
@@ -154,6 +158,13 @@ def side_by_side(ledger: DataFrame, side: str) -> DataFrame:
     return ledger.withColumnsRenamed(side_names(side))
 
 
+def as_half_pairs(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Stacked rows with their `side`, in the columns of pairs. Those of the other side are null."""
+    names = {side: {"row_id": row_id, **side_names(side)} for side, row_id in ROW_ID.items()}
+    halves = (f"if(side = '{side}', {old}, NULL) AS {new}" for side in names for old, new in names[side].items())
+    return rows.selectExpr(*scope, "side", *halves)
+
+
 def members(pairs: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Both rows of every pair, as stacked keys: scope, `side` and `row_id`."""
     ends = (F.struct(F.lit(side).alias("side"), F.col(name).alias("row_id")) for side, name in ROW_ID.items())

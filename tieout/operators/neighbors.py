@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tieout.arrays import as_lists, unit_rows
 from tieout.config import TileSizes
-from tieout.operators.frames import top_per
+from tieout.operators.frames import first_per, top_per
+from tieout.operators.skew import join_lookup
 from tieout.operators.text_pairs import similarity_strips, text_tiles
 from tieout.operators.tiles import Tile, map_tiles
 from tieout.scratch import materialize
@@ -44,16 +45,22 @@ class NeighborSearch:
         tiles: TileSizes = TileSizes(),
     ):
         self._spark, self._model, self._size, self._tiles = queries.sparkSession, model, size, tiles
-        self._queries, self._corpus, self._scorer = together(
+        self._scorer = model.scorer(queries.select("description").union(corpus.select("description")))
+        asked, held = (
+            distinct_descriptions(rows).toDF("text").withColumn("gist", self._scorer.gist("text"))
+            for rows in (queries, corpus)
+        )
+        # Texts with one gist score alike: such queries are searched once, and only `size` such neighbours can rank.
+        self._asked, self._corpus = together(
             self._spark,
-            lambda: materialize(distinct_descriptions(queries).toDF("text")),
-            lambda: materialize(distinct_descriptions(corpus).toDF("text")),
-            lambda: model.scorer(queries.select("description").union(corpus.select("description"))),
+            lambda: materialize(asked),
+            lambda: materialize(first_per(held, ["gist"], ["text"], size).select("text")),
         )
+        self._queries = _gists_of(self._asked)
 
     def exact(self) -> DataFrame:
         """`text`, `neighbor`, `text_score` and `neighbor_rank`, comparing every query with the whole corpus."""
-        return self._search_everywhere(self._queries)
+        return self._for_every_text(self._search_everywhere(self._queries))
 
     def approximate(self, recall: float = 0.96, cell_texts: int = CELL_TEXTS) -> DataFrame:
         """Like `exact`, but finding about `recall` of the true neighbours. The scores are still the true ones."""
@@ -62,7 +69,10 @@ class NeighborSearch:
             return self.exact()
         corpus = materialize(self._visits(self._corpus, centroids, 1))
         visits = materialize(self._visits(self._queries, centroids, self._needed_depth(corpus, centroids, recall)))
-        return self._search(visits, corpus)
+        return self._for_every_text(self._search(visits, corpus))
+
+    def _for_every_text(self, found: DataFrame) -> DataFrame:
+        return join_lookup(self._asked, materialize(found).withColumnRenamed("text", "gist"), ["gist"]).drop("gist")
 
     def _train(self, cell_texts: int) -> np.ndarray:
         """Centroids whose cells each hold at least `size` texts, so that any query finds enough neighbours."""
@@ -79,12 +89,13 @@ class NeighborSearch:
         return centroids[sorted(row.cell for row in filled.collect())]
 
     def _needed_depth(self, corpus: DataFrame, centroids: np.ndarray, recall: float) -> int:
-        sample = materialize(self._queries.orderBy(F.xxhash64("text")).limit(CALIBRATION_QUERIES))
-        homes = corpus.select(F.col("text").alias("neighbor"), "cell")
+        drawn = materialize(self._asked.orderBy(F.xxhash64("text")).limit(CALIBRATION_QUERIES))
+        sample, homes = _gists_of(drawn), corpus.select(F.col("text").alias("neighbor"), "cell")
         found_at = (
             self._search_everywhere(sample)
             .join(homes, "neighbor")
             .join(self._visits(sample, centroids, len(centroids)), ["text", "cell"])
+            .join(drawn.select(F.col("gist").alias("text")), "text")
         )
         return 1 + (found_at.agg(F.percentile_approx("depth", recall)).first()[0] or 0)
 
@@ -117,6 +128,10 @@ class NeighborSearch:
         return top_per(found, ["text"], [F.desc("text_score"), "neighbor"], self._size, "neighbor_rank")
 
 
+def _gists_of(texts: DataFrame) -> DataFrame:
+    return texts.select(F.col("gist").alias("text")).distinct()
+
+
 def _nearest_in_tiles(
     build_space: Callable[[pa.Array], TextSpace], size: int, batch: pa.RecordBatch, tiles: Sequence[Tile]
 ) -> Iterator[tuple[np.ndarray, ...]]:

@@ -5,19 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.config import DEFAULT_CONFIG, MatchConfig
 from tieout.functions.dates import lag_days
-from tieout.functions.scores import amount_similarity, confidence
+from tieout.functions.scores import TERMS, amount_similarity, confidence
 from tieout.operators.frames import stack
 from tieout.operators.lags import learn_lags
 from tieout.operators.ledgers import BANK, REGISTER, Ledgers, on_side, unpaired
 from tieout.operators.search import PartnerSearch
-from tieout.operators.seeding import find_residual, find_seeds
+from tieout.operators.seeding import SEED_COLUMNS, AmountSplit, split_by_amount
 from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
+from tieout.session import together
 from tieout.text.model import TextModel
 
 SEED = "seed"
@@ -43,15 +44,25 @@ class Reconciliation:
         self.model, self.config = model, config
         self.scope, self.spark = self.ledgers.scope, self.ledgers.spark
 
+    @cached_property
+    def _split(self) -> AmountSplit:
+        rows = self.ledgers.stacked(extras=True)
+        return together(self.spark, lambda: split_by_amount(rows, self.scope).stored(), self.model.preload)[0]
+
+    @cached_property
+    def seed_rows(self) -> DataFrame:
+        """The `seeds` with both rows side by side."""
+        return self._split.seeds
+
     @cached_property
     def seeds(self) -> DataFrame:
         """Scope, `line_id`, `entry_id`, `amount` and `lag_days`."""
-        return materialize(find_seeds(self.ledgers.stacked(), self.scope))
+        return self.seed_rows.select(*self.scope, *SEED_COLUMNS)
 
     @cached_property
     def residual(self) -> DataFrame:
         """The stacked rows that are in no seed."""
-        return materialize(find_residual(self.ledgers, self.seeds))
+        return self._split.residual
 
     @cached_property
     def residual_ledgers(self) -> Ledgers:
@@ -73,10 +84,20 @@ class Reconciliation:
         """Every residual bank row's best candidate, accepted or not."""
         return materialize(self.search.best(self.lags).drop("weighting", "candidate_rank"))
 
+    @cached_property
+    def scored_rows(self) -> DataFrame:
+        """The `scored` matches with both rows side by side."""
+        return materialize(self.search.matched_rows(self.lags))
+
     @cached_property
     def scored(self) -> DataFrame:
         """Scope, `line_id`, `entry_id`, `text_score`, `p_date`, `amount_score` and `confidence_score`."""
-        return materialize(self.search.matches(self.lags))
+        return self.scored_rows.select(*self.scope, "line_id", "entry_id", *TERMS, "confidence_score")
+
+    @cached_property
+    def matched_rows(self) -> DataFrame:
+        """The `matches` with both rows side by side. Only seeds have `balance`, `category` and `notes`."""
+        return stack(in_phase(self.seed_rows, SEED), in_phase(self.scored_rows, SCORED))
 
     @cached_property
     def matches(self) -> DataFrame:
@@ -114,12 +135,17 @@ def in_phase(pairs: DataFrame, phase: str) -> DataFrame:
     return pairs.withColumn("phase", F.lit(phase))
 
 
+def anomaly_phase() -> Column:
+    """The `phase` of an unmatched row, from its `side`."""
+    return F.when(on_side(BANK), BANK_ANOMALY).otherwise(REGISTER_ANOMALY)
+
+
 def list_outcomes(matches: DataFrame, anomalies: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Pairs with a `phase` and unmatched stacked rows in one table, with a null id for an absent side."""
     leftovers = anomalies.select(
         *scope,
         F.when(on_side(BANK), F.col("row_id")).alias("line_id"),
         F.when(on_side(REGISTER), F.col("row_id")).alias("entry_id"),
-        F.when(on_side(BANK), BANK_ANOMALY).otherwise(REGISTER_ANOMALY).alias("phase"),
+        anomaly_phase().alias("phase"),
     )
     return stack(matches.select(*scope, "line_id", "entry_id", "phase", "confidence_score"), leftovers)

@@ -9,9 +9,17 @@ from pyspark.sql import functions as F
 
 from tieout.functions.display import confidence_text, money_text, relabel, transaction_label
 from tieout.operators.frames import first_per, stack
-from tieout.operators.ledgers import BANK, REGISTER, one_side, row_key, side_by_side
+from tieout.operators.ledgers import REGISTER, as_half_pairs, row_key, side_by_side, side_names
 from tieout.operators.ordering import OrderedGroups
-from tieout.operators.reconciliation import BANK_ANOMALY, REGISTER_ANOMALY, SCORED, SEED, Reconciliation, in_phase
+from tieout.operators.reconciliation import (
+    BANK_ANOMALY,
+    REGISTER_ANOMALY,
+    SCORED,
+    SEED,
+    Reconciliation,
+    anomaly_phase,
+    in_phase,
+)
 from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
 
@@ -66,11 +74,7 @@ def with_match_type(rows: DataFrame) -> DataFrame:
 def report_rows(run: Reconciliation) -> DataFrame:
     """Every match and anomaly with all that is known about it. A seed shows its one amount in `amount` alone."""
     amounts = {name: F.when(F.col("phase") != SEED, F.col(name)) for name in ("amount_bank", "amount_check")}
-    leftovers = (
-        in_phase(side_by_side(one_side(run.anomalies, side), side), phase)
-        for side, phase in ((BANK, BANK_ANOMALY), (REGISTER, REGISTER_ANOMALY))
-    )
-    return with_match_type(stack(run.ledgers.with_both(run.matches).withColumns(amounts), *leftovers))
+    return with_match_type(stack(run.matched_rows.withColumns(amounts), _anomaly_rows(run)))
 
 
 def audit_report(run: Reconciliation) -> DataFrame:
@@ -128,16 +132,9 @@ def count_phases(run: Reconciliation) -> DataFrame:
     )
 
 
-def review_matches(run: Reconciliation) -> DataFrame:
-    """All matches with the review table's `match_type`. Seeds count as fully confident."""
-    confidence = F.when(F.col("phase") == SEED, 1.0).otherwise(F.col("confidence_score"))
-    labelled = {"match_type": relabel(F.col("phase"), REVIEW_LABELS), "confidence_score": confidence}
-    return run.matches.withColumns(labelled)
-
-
 def review_table(run: Reconciliation) -> DataFrame:
     """All matches with both rows side by side. Seeds also show the ledgers' optional columns."""
-    return run.ledgers.with_both(review_matches(run)).select(
+    return _for_review(run.matched_rows).select(
         *run.scope,
         "line_id",
         "entry_id",
@@ -151,9 +148,9 @@ def review_table(run: Reconciliation) -> DataFrame:
     )
 
 
-def first_matches(review: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Each register row's first match in the review table, which need not be its most confident."""
-    return first_per(review, row_key("entry_id", scope), ["line_id"])
+def first_matches(run: Reconciliation) -> DataFrame:
+    """Each matched register row's first match, which need not be its most confident. A seed is its row's only one."""
+    return _for_review(stack(in_phase(run.seed_rows, SEED), in_phase(_firsts(run.scored_rows, run.scope), SCORED)))
 
 
 def label_register(register: DataFrame) -> DataFrame:
@@ -161,25 +158,16 @@ def label_register(register: DataFrame) -> DataFrame:
     return register.withColumn("label", label)
 
 
+def inspect_run(run: Reconciliation) -> DataFrame:
+    """Every register row with a readable label and its first match, or flagged as an anomaly."""
+    unmatched = _anomaly_rows(run).where(F.col("side") == REGISTER)
+    return _inspection(stack(first_matches(run), unmatched), run.scope)
+
+
 def inspect_register(register: DataFrame, review: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Every register row with a readable label and its first match in `review`, or flagged as an anomaly."""
-    keys, matched = row_key("entry_id", scope), F.col("line_id").isNotNull()
-    entries = label_register(register).select(*keys, "label", F.col("txn_date").alias("date_check"))
-    return entries.join(first_matches(review, scope).drop("date_check"), keys, "left").select(
-        "entry_id",
-        *scope,
-        "label",
-        "date_check",
-        (~matched).alias("is_anomaly"),
-        "line_id",
-        "match_type",
-        "confidence_score",
-        confidence_text(F.col("confidence_score")).alias("confidence_text"),
-        F.when(matched, money_text(F.col("amount_bank"))).alias("bank_amount_text"),
-        "transaction_id_bank",
-        "date_bank",
-        "description_bank",
-    )
+    """The same for any rows of a register, from a stored `review` table and without matching again."""
+    firsts = _firsts(review, scope).drop(*side_names(REGISTER).values())
+    return _inspection(side_by_side(register, REGISTER).join(firsts, row_key("entry_id", scope), "left"), scope)
 
 
 def answer_requests(requests: DataFrame, register: DataFrame, review: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -199,6 +187,40 @@ def answer_requests(requests: DataFrame, register: DataFrame, review: DataFrame,
     )
 
 
+def _anomaly_rows(run: Reconciliation) -> DataFrame:
+    return as_half_pairs(run.anomalies, run.scope).withColumn("phase", anomaly_phase())
+
+
+def _for_review(matches: DataFrame) -> DataFrame:
+    """Add the review table's `match_type`. Seeds count as fully confident."""
+    confidence = F.when(F.col("phase") == SEED, 1.0).otherwise(F.col("confidence_score"))
+    return matches.withColumns({"match_type": relabel(F.col("phase"), REVIEW_LABELS), "confidence_score": confidence})
+
+
+def _firsts(matches: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return first_per(matches, row_key("entry_id", scope), ["line_id"])
+
+
+def _inspection(entries: DataFrame, scope: Sequence[str]) -> DataFrame:
+    matched = F.col("line_id").isNotNull()
+    label = transaction_label(F.col("transaction_id_check"), F.col("description_check"), F.col("amount_check"))
+    return entries.select(
+        "entry_id",
+        *scope,
+        label.alias("label"),
+        "date_check",
+        (~matched).alias("is_anomaly"),
+        "line_id",
+        "match_type",
+        "confidence_score",
+        confidence_text(F.col("confidence_score")).alias("confidence_text"),
+        F.when(matched, money_text(F.col("amount_bank"))).alias("bank_amount_text"),
+        "transaction_id_bank",
+        "date_bank",
+        "description_bank",
+    )
+
+
 def _review_order() -> Column:
     """Seeds before scored matches, each in file order; null for a row that is no match."""
     return F.when(F.col("line_id").isNotNull(), F.struct(F.col("match_type") != REVIEW_LABELS[SEED], "line_id"))

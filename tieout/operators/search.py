@@ -9,6 +9,7 @@ which a seeker can be proven not to need; see `crowded_search`.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,8 @@ from pyspark.sql.types import DateType
 from tieout.config import MatchConfig, Weights
 from tieout.operators.block_search import NO_FLOOR, BlockSearch, Goal, merge_blocks
 from tieout.operators.crowded_search import CrowdedSearch
-from tieout.operators.ledgers import BANK, OTHER_SIDE, ROW_ID, on_side
+from tieout.operators.frames import stack
+from tieout.operators.ledgers import BANK, EXTRAS, OTHER_SIDE, REGISTER, ROW_ID, Ledgers, on_side, side_names
 from tieout.operators.skew import join_lookup, split_busy
 from tieout.operators.tile_scores import packed_lags, search_rows
 from tieout.scratch import materialize, pin
@@ -50,7 +52,7 @@ class PartnerSearch:
         give_up: float = 0.0,
     ):
         self._config, self._scope, self._seeker, self._give_up = config, list(config.scope), seeker, give_up
-        self._rows = search_rows(rows, [*self._scope, "cell"] if across_cells else self._scope)
+        self._rows, self._kept = rows, [*self._scope, "cell"] if across_cells else self._scope
         self._has_times = not isinstance(rows.schema["txn_date"].dataType, DateType)
         seeking, crowded = f"side = '{seeker}'", f"candidates > {config.tiles.candidates}"
         sizes = (
@@ -61,12 +63,17 @@ class PartnerSearch:
         large, scorer = together(rows.sparkSession, lambda: pin(sizes), lambda: model.scorer(rows))
         self._crowded = large.where(crowded)
         self._busy = large.where(f"NOT {crowded}").withColumnRenamed("seekers", "count")
-        self._block_search = BlockSearch(scorer, config, lag_sign=1 if seeker == BANK else -1)
+        self._block_search = BlockSearch(scorer, config, seeker)
 
     def matches(self, lags: DataFrame) -> DataFrame:
         """Each seeker's best candidate, if it reaches the threshold."""
         return self.best(lags, floor=self._config.threshold).drop("weighting", "candidate_rank")
 
+    def matched_rows(self, lags: DataFrame) -> DataFrame:
+        """The `matches` with both rows side by side. The rows travel with the search, which saves two joins."""
+        goal = Goal((self._config.weights,), 1, self._config.threshold, whole_rows=True)
+        return self._find(lags, goal).drop("weighting", "candidate_rank")
+
     def best(
         self, lags: DataFrame, keep: int = 1, floor: float = NO_FLOOR, weightings: Sequence[Weights] = ()
     ) -> DataFrame:
@@ -76,34 +83,62 @@ class PartnerSearch:
         told apart by their position, `weighting`. The result has the scope, `line_id`, `entry_id`, `weighting`,
         `candidate_rank`, the three terms and `confidence_score`.
         """
-        goal = Goal(tuple(weightings) or (self._config.weights,), keep, floor)
-        packed = packed_lags(lags, self._scope)
+        return self._find(lags, Goal(tuple(weightings) or (self._config.weights,), keep, floor))
+
+    def _find(self, lags: DataFrame, goal: Goal) -> DataFrame:
+        rows = search_rows(self._rows, [*self._kept, *side_names(BANK)] if goal.whole_rows else self._kept)
+        lags = packed_lags(lags, self._scope)
         if self._crowded.isEmpty():
-            found = self._search_ordinary(self._rows, packed, goal)
-        else:
-            packed, ordinary = materialize(packed), join_lookup(self._rows, self._crowded, self._scope, "anti")
-            search_crowded = self._pruning.best if self._pruning else self._search_every_block
-            found = self._search_ordinary(ordinary, packed, goal).unionByName(search_crowded(packed, goal))
-        ids = {"row_id": ROW_ID[self._seeker], "partner_id": ROW_ID[OTHER_SIDE[self._seeker]]}
-        return found.withColumnsRenamed(ids)
+            return self._search_ordinary(rows, lags, goal)
+        lags, ordinary = materialize(lags), join_lookup(rows, self._crowded, self._scope, "anti")
+        if not self._worth_pruning:
+            return stack(self._search_ordinary(ordinary, lags, goal), self._search_every_block(rows, lags, goal))
+        # Pruning is a chain of small jobs, which leaves room for the ordinary accounts to be searched meanwhile.
+        found = together(
+            rows.sparkSession,
+            lambda: materialize(self._search_ordinary(ordinary, lags, goal)),
+            lambda: self._search_pruned(lags, goal),
+        )
+        return stack(*found)
 
     @cached_property
-    def _pruning(self) -> CrowdedSearch | None:
+    def _worth_pruning(self) -> bool:
         pairs = self._crowded.agg(F.expr("sum(double(seekers) * candidates)")).first()[0]
-        if pairs <= BLOCKS_WORTH_PRUNING * self._config.tiles.candidates**2:
-            return None
-        seekers, candidates = self._sides(self._only_crowded(self._rows))
-        return CrowdedSearch(seekers, candidates, self._block_search, self._has_times, self._give_up)
+        return pairs > BLOCKS_WORTH_PRUNING * self._config.tiles.candidates**2
+
+    @cached_property
+    def _crowded_rows(self) -> DataFrame:
+        gist = self._block_search.scorer.gist("description")
+        return materialize(self._only_crowded(self._rows).withColumn("gist", gist))
+
+    @cached_property
+    def _pruning(self) -> CrowdedSearch:
+        rows = search_rows(self._crowded_rows.withColumn("description", F.col("gist")), self._kept)
+        return CrowdedSearch(*self._sides(rows), self._block_search, self._has_times, self._give_up)
 
     def _search_ordinary(self, rows: DataFrame, lags: DataFrame, goal: Goal) -> DataFrame:
-        return self._block_search.best(*self._sides(rows), lags, self._scope, goal, self._busy)
+        return self._named(self._block_search.best(*self._sides(rows), lags, self._scope, goal, self._busy))
 
-    def _search_every_block(self, lags: DataFrame, goal: Goal) -> DataFrame:
+    def _search_every_block(self, rows: DataFrame, lags: DataFrame, goal: Goal) -> DataFrame:
         scope, sizes = self._scope, self._crowded.withColumnRenamed("candidates", "count")
-        seekers, candidates = self._sides(self._only_crowded(self._rows))
+        seekers, candidates = self._sides(self._only_crowded(rows))
         copied, limit = [seekers, self._only_crowded(lags)], self._config.tiles.candidates
         candidates, seekers, lags = split_busy(candidates, copied, scope, "row_id", limit, "block", sizes)
-        return merge_blocks(self._block_search.best(seekers, candidates, lags, [*scope, "block"], goal), scope, goal)
+        found = self._block_search.best(seekers, candidates, lags, [*scope, "block"], goal)
+        return self._named(merge_blocks(found, scope, goal))
+
+    def _search_pruned(self, lags: DataFrame, goal: Goal) -> DataFrame:
+        """Here one row stands in for its look-alikes and visits many blocks, so whole rows are attached afterwards."""
+        pairs = self._named(self._pruning.best(lags, replace(goal, whole_rows=False)))
+        if not goal.whole_rows:
+            return pairs
+        ledgers = Ledgers.from_stacked(self._crowded_rows, self._scope)
+        pairs = ledgers.with_register(materialize(pairs), shared=self._seeker == BANK)
+        return ledgers.with_bank(pairs, shared=self._seeker != BANK).drop(*EXTRAS[BANK], *EXTRAS[REGISTER])
+
+    def _named(self, found: DataFrame) -> DataFrame:
+        ids = {"row_id": ROW_ID[self._seeker], "partner_id": ROW_ID[OTHER_SIDE[self._seeker]]}
+        return found.withColumnsRenamed(ids)
 
     def _only_crowded(self, rows: DataFrame) -> DataFrame:
         return join_lookup(rows, self._crowded, self._scope, "semi")

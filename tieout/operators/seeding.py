@@ -1,20 +1,67 @@
 """Pairing by amount alone: the first phase of a reconciliation.
 
-Rows are counted per amount with a partial aggregate and looked up again by their own ids, so an amount that
-fills a third of a ledger is one row per task in the shuffle and never a hot join key.
+An amount that fills a third of a ledger never reaches one task: counts are partial aggregates, and where whole
+rows are brought together by amount, those of a hot amount are kept apart, since it cannot be a seed anyway.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import CLEARING_DAYS, day_number, lag_days
 from tieout.operators.frames import stack
-from tieout.operators.ledgers import BANK, REGISTER, ROW_ID, Ledgers, as_stacked, row_key
-from tieout.operators.skew import join_lookup
+from tieout.operators.ledgers import BANK, EXTRAS, REGISTER, ROW_ID, Ledgers, on_side, side_names
+from tieout.operators.skew import flag_hot, join_lookup
+from tieout.scratch import materialize
+
+SEED_COLUMNS = ("line_id", "entry_id", "amount", "lag_days")
+
+_BOTH_SIDES = "both"
+_FROM_REGISTER = {"row_id": "entry_id", **side_names(REGISTER), **{name: name for name in EXTRAS[REGISTER]}}
+
+
+@dataclass(frozen=True)
+class AmountSplit:
+    """Stacked `rows` in which each seed has become one row, on a side of its own. `split_by_amount` makes them."""
+
+    rows: DataFrame
+
+    def stored(self) -> AmountSplit:
+        """The same split, computed once for all later uses."""
+        return AmountSplit(materialize(self.rows))
+
+    @property
+    def seeds(self) -> DataFrame:
+        """The scope, the `SEED_COLUMNS` and both rows side by side."""
+        pairs = self.rows.where(on_side(_BOTH_SIDES)).withColumnsRenamed({"row_id": "line_id", **side_names(BANK)})
+        return pairs.withColumns({"amount": F.col("amount_bank"), "lag_days": lag_days()}).drop("side")
+
+    @property
+    def residual(self) -> DataFrame:
+        """The stacked rows that are in no seed, those without an amount included."""
+        return self.rows.where(~on_side(_BOTH_SIDES)).drop(*_FROM_REGISTER.values(), *EXTRAS[BANK])
+
+
+def split_by_amount(rows: DataFrame, scope: Sequence[str]) -> AmountSplit:
+    """Divide stacked rows into seeds and residual with a single shuffle and no join between the ledgers."""
+    keys = ["amount", *scope]
+    flagged = flag_hot(rows, keys, "hot").withColumn("apart", F.expr("if(hot OR amount IS NULL, row_id, NULL)"))
+    bank_first = Window.partitionBy(*keys, "apart").orderBy("side")
+    same_amount = bank_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_bank, in_register = (F.count_if(on_side(side)).over(same_amount) for side in (BANK, REGISTER))
+    seeded = F.col("apart").isNull() & (in_bank == 1) & (in_register == 1)
+    partner = {new: F.lead(old).over(bank_first) for old, new in _FROM_REGISTER.items() if old in rows.columns}
+    return AmountSplit(
+        flagged.withColumns({"seeded": seeded, **partner})
+        .where(f"side = '{BANK}' OR NOT seeded")
+        .withColumns({name: F.expr(f"if(seeded, {name}, NULL)") for name in partner})
+        .withColumn("side", F.expr(f"if(seeded, '{_BOTH_SIDES}', side)"))
+        .drop("hot", "apart", "seeded")
+    )
 
 
 def tally_amounts(rows: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
@@ -37,22 +84,8 @@ def tally_amounts(rows: DataFrame, keys: Sequence[str], carry: Sequence[str] = (
 
 
 def find_seeds(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """The pairs among stacked rows whose amount occurs exactly once in each ledger of their scope."""
-    return (
-        tally_amounts(rows, scope)
-        .where("shared_unique")
-        .select(*scope, "line_id", "entry_id", "amount", "lag_days")
-    )
-
-
-def find_residual(ledgers: Ledgers, seeds: DataFrame) -> DataFrame:
-    """The stacked rows that are in no seed, those without an amount included."""
-    scope = ledgers.scope
-    bank, register = (
-        as_stacked(ledger.join(seeds, row_key(ROW_ID[side], scope), "anti"), side, scope)
-        for side, ledger in ((BANK, ledgers.bank), (REGISTER, ledgers.register))
-    )
-    return bank.union(register)
+    """The scope and `SEED_COLUMNS` of the seeds among stacked rows: cheaper than a split if nothing else is needed."""
+    return tally_amounts(rows, scope).where("shared_unique").select(*scope, *SEED_COLUMNS)
 
 
 def explain_residual(ledgers: Ledgers) -> DataFrame:

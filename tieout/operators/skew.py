@@ -31,19 +31,23 @@ def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     keys = list(keys)
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    key = F.struct(*keys).alias("_hot_key")
-    salts = F.least(F.ceil(F.col("count") / (HOT_KEY_ROWS * HOT_KEY_SAMPLE)), F.lit(task_count(rows.sparkSession)))
-    counted = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy("_hot_key").count().withColumn("_salts", salts)
-    hot = pin(counted.where("_salts > 1").orderBy(F.desc("count")).limit(PINNED_ROWS).drop("count"))
+    hot = _hot_keys(rows, keys)
     if hot.isEmpty():
         return rows.join(table, keys, how)
     salted_rows, salted_table = (
-        frame.select("*", key).join(F.broadcast(hot), "_hot_key", "left").select(*frame.columns, salt.alias("_salt"))
+        _with_salts(frame, hot, keys).select(*frame.columns, salt.alias("_salt"))
         for frame, salt in ((rows, _one_salt(*rows.columns)), (table, _every_salt()))
     )
     return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
 
 
+def flag_hot(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add column `name`: true on the rows of the hottest keys, each of which is sure to have over a hundred rows."""
+    if _fits_broadcast(rows.select(*keys)) or (hot := _hot_keys(rows, keys)).isEmpty():
+        return rows.withColumn(name, F.lit(False))
+    return _with_salts(rows, hot, keys).select(*rows.columns, F.col("_salts").isNotNull().alias(name))
+
+
 def split_busy(
     split: DataFrame,
     copied: Sequence[DataFrame],
@@ -71,6 +75,18 @@ def busy_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     return pin(rows.groupBy(*keys).count().where(f"count > {limit}"))
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At most `PINNED_ROWS` keys that are common in a sample, each with the number of `_salts` that it needs."""
+    salts = F.least(F.ceil(F.col("count") / (HOT_KEY_ROWS * HOT_KEY_SAMPLE)), F.lit(task_count(rows.sparkSession)))
+    sample = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0)
+    counted = sample.groupBy(F.struct(*keys).alias("_hot_key")).count().withColumn("_salts", salts)
+    return pin(counted.where("_salts > 1").orderBy(F.desc("count")).limit(PINNED_ROWS).drop("count"))
+
+
+def _with_salts(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_hot_key", F.struct(*keys)).join(F.broadcast(hot), "_hot_key", "left")
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     """Judged by the optimizer's size, which starts from the real size of the files or of the inlined rows."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -106,21 +106,18 @@ def close_calls(run: Reconciliation, margin: float = 0.05) -> DataFrame:
 
 def contested_entries(run: Reconciliation) -> DataFrame:
     """The register rows that two or more bank rows took: double charges, or wrong matches."""
-    rows = run.residual_ledgers
-    contested = (
-        rows.with_bank(run.scored)
-        .groupBy(*run.scope, "entry_id")
+    return (
+        run.scored_rows.groupBy("entry_id", *run.scope)
         .agg(
             F.count("*").alias("claims"),
             F.min("line_id").alias("first_line_id"),
             F.min_by("line_id", F.struct(-F.col("confidence_score"), "line_id")).alias("best_line_id"),
             F.max("confidence_score").alias("best_confidence"),
+            F.min("amount_check").alias("amount_check"),
             total(F.col("amount_bank")).alias("claimed_amount"),
         )
         .where(F.col("claims") > 1)
     )
-    claim = ["claims", "first_line_id", "best_line_id", "best_confidence", "amount_check", "claimed_amount"]
-    return rows.with_register(contested, shared=False).select("entry_id", *run.scope, *claim)
 
 
 def doubtful_seeds(run: Reconciliation) -> DataFrame:
@@ -130,7 +127,7 @@ def doubtful_seeds(run: Reconciliation) -> DataFrame:
         "direction_conflict": F.nvl(direction(F.col("type_bank")) != direction(F.col("type_check")), F.lit(False)),
     }
     return (
-        run.explain(run.ledgers.with_both(run.with_date_term(run.seeds), shared=False))
+        run.explain(run.with_date_term(run.seed_rows))
         .withColumns(flags)
         .where(F.col("low_confidence") | F.col("direction_conflict"))
         .select(*run.scope, "line_id", "entry_id", "amount", "lag_days", "confidence_score", *flags)

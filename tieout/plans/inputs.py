@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.operators.ledgers import Ledgers
 from tieout.operators.reconciliation import Reconciliation
-from tieout.operators.seeding import find_residual, find_seeds
+from tieout.operators.seeding import find_seeds, split_by_amount
 from tieout.operators.skew import join_lookup
-from tieout.scratch import materialize, new_folder
+from tieout.scratch import new_folder
 from tieout.session import together
 from tieout.sources.tables import read_table, stream_table
 from tieout.text.model import TextModel
@@ -56,11 +56,11 @@ def seeds_of(both: Ledgers) -> DataFrame:
 
 
 def seeds_side_by_side(both: Ledgers) -> DataFrame:
-    return both.with_both(seeds_of(both), shared=False)
+    return split_by_amount(both.stacked(extras=True), both.scope).seeds
 
 
 def residual_of(both: Ledgers) -> DataFrame:
-    return find_residual(both, materialize(seeds_of(both)))
+    return split_by_amount(both.stacked(), both.scope).residual
 
 
 def with_bank_code(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:

@@ -44,8 +44,7 @@ def review_table(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def inspect_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every register row, labelled for reading, with its first match or flagged as an anomaly."""
-    run = inputs.reconciliation(spark, data_dir)
-    return reports.inspect_register(run.ledgers.register, run.ledgers.with_bank(reports.review_matches(run)), run.scope)
+    return reports.inspect_run(inputs.reconciliation(spark, data_dir))
 
 
 def lookup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:

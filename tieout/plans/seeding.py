@@ -52,8 +52,7 @@ def lag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clearing times by bank and spending category."""
-    ledgers = inputs.ledgers(spark, data_dir)
-    counts = count_lags(ledgers.with_register(inputs.seeds_of(ledgers), shared=False), ["account_id", "category"])
+    counts = count_lags(inputs.seeds_side_by_side(inputs.ledgers(spark, data_dir)), ["account_id", "category"])
     return summarize_lags(inputs.with_bank_code(spark, data_dir, counts), ["bank_code", "category"])
 
 

@@ -128,7 +128,7 @@ def confidence_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those scored matches with the dates of both rows."""
     run = inputs.reconciliation(spark, data_dir)
-    return run.residual_ledgers.with_both(run.scored).select(*_PAIR, "date_bank", "date_check")
+    return run.search.matched_rows(run.lags).select(*_PAIR, "date_bank", "date_check")
 
 
 def anomaly_anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,8 +198,7 @@ def seed_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match that a lookup shows for each matched register row."""
-    run = inputs.reconciliation(spark, data_dir)
-    firsts = reports.first_matches(reports.review_matches(run), run.scope)
+    firsts = reports.first_matches(inputs.reconciliation(spark, data_dir))
     return firsts.select(*_PAIR, "match_type", "confidence_score")
 
 

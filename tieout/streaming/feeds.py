@@ -4,34 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.scratch import materialize
+from tieout.functions.text import filled
 from tieout.sources.stored import StoredTable
 from tieout.sources.tables import ENTRY_SCHEMA
 from tieout.streaming.job import StreamJob
-from tieout.text.model import distinct_descriptions
 from tieout.text.word_vectors import WordVectorModel
 
 LINE_CONTENT = ("account_id", "transaction_id", "txn_date", "description", "amount", "txn_type", "balance")
 
 
 class DistinctLineStream(StreamJob):
-    """Appends each statement line to a stored ledger once, however long after it the bank sends it again.
+    """Appends each statement line to a stored ledger once, however long after it the bank sends it again."""
 
-    The stored ledger is the memory, rather than a second copy of every line in Spark's state. Repeats within a
-    batch collapse in a partial aggregate, so a line sent millions of times is no hot key.
-    """
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"account_id bigint, {ENTRY_SCHEMA}, balance decimal(18,2), line_id bigint"
         self._ledger = StoredTable(spark, f"{folder}/ledger", schema)
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return first_arrivals(stream, LINE_CONTENT, F.min("line_id").alias("line_id"))
+
     def absorb(self, batch: DataFrame, number: int) -> None:
-        arrived = batch.groupBy(*LINE_CONTENT).agg(F.min("line_id").alias("line_id"))
-        self._ledger.put(_unseen(arrived, self._ledger.read(before=number), LINE_CONTENT), number)
+        self._ledger.put(batch, number)
 
     def result(self) -> DataFrame:
         return self._ledger.read()
@@ -40,6 +39,8 @@ class DistinctLineStream(StreamJob):
 class EmbeddingStream(StreamJob):
     """Keeps a store of description vectors, embedding only the texts that it lacks."""
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, model: WordVectorModel):
         super().__init__(spark, folder)
         self._model = model
@@ -47,22 +48,21 @@ class EmbeddingStream(StreamJob):
         self._store = StoredTable(spark, f"{folder}/embeddings", schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select("description")
+        return first_arrivals(stream.withColumn("description", filled(F.col("description"))), ["description"])
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        unseen = _unseen(distinct_descriptions(batch), self._store.read(before=number), ["description"])
-        self._store.put(self._model.embed(unseen), number)
+        self._store.put(self._model.embed(batch), number)
 
     def result(self) -> DataFrame:
         return self._store.read()
 
 
-def _unseen(arrived: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The arrived rows whose keys, with null equal to null, are not stored.
+def first_arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """In update mode, one row for each key, in the micro-batch that first brings it. Null equals null.
 
-    The store is first reduced to the keys that arrived, so for a small batch it is scanned but not shuffled.
+    A batch costs what it brings, however long the history is. Unlike `dropDuplicates`, this collapses repeats before
+    the shuffle, so a key sent millions of times is not hot. A key is new while all its rows have one batch's time.
     """
-    key = F.struct(*keys).alias("_key")
-    keyed = arrived.select("*", key)
-    seen = stored.select(key).join(keyed, "_key", "semi")
-    return keyed.join(materialize(seen), "_key", "anti").drop("_key")
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return stamped.groupBy(*keys).agg(is_new.alias("_is_new"), *aggregates).where("_is_new").drop("_is_new")

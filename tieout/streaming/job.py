@@ -1,7 +1,7 @@
 """What the streaming jobs share: the checkpoint, the handling of a micro-batch, and exactly-once output.
 
 No job uses a watermark. A statement line may come weeks late and must still undo a seed or clear an entry, so
-nothing is dropped for lateness. For large state, set Spark's RocksDB state store provider.
+nothing is dropped for lateness. State grows accordingly, and `build_session` keeps it in RocksDB.
 """
 
 from __future__ import annotations

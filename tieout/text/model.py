@@ -7,13 +7,13 @@ An expensive one embeds each distinct text once and joins the vectors to the row
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.arrays import matrix, unit_rows
@@ -56,6 +56,9 @@ class TextModel(ABC):
     def scorer(self, descriptions: DataFrame) -> TextScorer:
         """Get ready to compare the texts in column `description`, which may be null or repeated."""
 
+    def preload(self) -> None:
+        """Load what does not depend on the texts, if there is any such thing. A run calls this while it seeds."""
+
     def compare(
         self,
         pairs: DataFrame,
@@ -83,14 +86,32 @@ class TextScorer(TextModel):
     Attributes:
         space: Runs in tasks and builds the `TextSpace` of a column that `with_features` made.
         embeddings: The table (`description`, `embedding`) that features come from; None if the text is enough.
+        simplify: Runs in tasks and gives the `gist` of each text; None if every text is its own gist.
     """
 
     space: Callable[[pa.Array], TextSpace]
     embeddings: DataFrame | None = None
+    simplify: Callable[[Sequence[str]], list[str]] | None = None
 
     def scorer(self, descriptions: DataFrame) -> TextScorer:
         return self
 
+    def gist(self, text: str) -> Column:
+        """Column `text` without what the model cannot see, which scores exactly as the text does.
+
+        Reference numbers make raw texts grow with the rows. Gists grow far more slowly, so searches use those.
+        """
+        simplify = self.simplify
+        if simplify is None:
+            return filled(F.col(text))
+
+        @F.arrow_udf("string")
+        def gists(texts: pa.Array) -> pa.Array:
+            codes, distinct = distinct_texts(texts)
+            return pa.array(simplify(distinct), pa.string()).take(codes)
+
+        return gists(text)
+
     def with_features(self, rows: DataFrame, text: str = "text", name: str = "features") -> DataFrame:
         """Add column `name` with what `space` needs to know about column `text`."""
         rows = rows.withColumn(name, filled(F.col(text)))
@@ -129,7 +150,7 @@ def distinct_descriptions(rows: DataFrame) -> DataFrame:
 def distinct_texts(texts: pa.Array) -> tuple[np.ndarray, list[str]]:
     """The code of each text and the texts that the codes stand for. Null reads as empty."""
     encoded = texts.fill_null("").dictionary_encode()
-    return encoded.indices.to_numpy().astype(np.intp), encoded.dictionary.to_pylist()
+    return encoded.indices.to_numpy().astype(np.intp), encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
 
 
 def _supplied_space(features: pa.Array) -> VectorSpace:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 from functools import cached_property, partial
@@ -18,6 +19,8 @@ from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
 from tieout.text.model import EmbeddingModel, TextScorer, VectorSpace, distinct_descriptions, distinct_texts
 
+log = logging.getLogger(__name__)
+
 # The entry of the vocabulary that stands for a text with no known word.
 EMPTY_WORD = "<empty>"
 WIDTH_WITHOUT_WORDS = 64
@@ -26,10 +29,15 @@ WIDTH_WITHOUT_WORDS = 64
 BROADCAST_WORDS = 100_000
 BROADCAST_WIDTH = 512
 
-_WORDS_AT_ONCE = 4096
+_WORDS_AT_ONCE = 2048
+_WORD = re.compile(WORD)
 
+# Each word's row in a matrix that ends with a row of zeros. It is plain data, which executors can unpickle.
 Vocabulary = tuple[dict[str, int], np.ndarray]
 
+# The known words of a text in sorted order, repeats included.
+Bag = tuple[str, ...]
+
 
 class WordVectorModel(EmbeddingModel):
     """A description's vector is the sum of its known words' vectors, scaled to length 1.
@@ -44,19 +52,23 @@ class WordVectorModel(EmbeddingModel):
 
     @cached_property
     def vocabulary(self) -> Broadcast[Vocabulary] | None:
-        """Each word's row in a matrix that ends with a row of zeros; None if it is too large to broadcast."""
+        """The broadcast word vectors; None if they are too many or too wide for that."""
         narrow = F.when(F.size("embedding") <= BROADCAST_WIDTH, F.col("embedding"))
         table = self._word_vectors.withColumn("embedding", narrow).limit(self._broadcast_words + 1).toArrow()
         if table.num_rows > self._broadcast_words or table["embedding"].null_count:
             return None
-        rows = {word: row for row, word in enumerate(table["word"].to_pylist())}
+        rows = {word: row for row, word in enumerate(table["word"].to_numpy())}
         vectors = matrix(table["embedding"].combine_chunks()) if rows else np.empty((0, WIDTH_WITHOUT_WORDS))
         return self._word_vectors.sparkSession.sparkContext.broadcast((rows, np.pad(vectors, ((0, 1), (0, 0)))))
 
+    def preload(self) -> None:
+        if self.vocabulary is None:
+            log.info("the vocabulary is too large to broadcast and will be joined")
+
     def scorer(self, descriptions: DataFrame) -> TextScorer:
         if self.vocabulary is None:
             return super().scorer(descriptions)
-        return TextScorer(partial(_space, self.vocabulary))
+        return TextScorer(partial(_space, self.vocabulary), simplify=partial(_gists, self.vocabulary))
 
     def embed(self, descriptions: DataFrame) -> DataFrame:
         """One row per distinct `description` with its number of `known_words` and its `embedding`."""
@@ -66,8 +78,9 @@ class WordVectorModel(EmbeddingModel):
 
         @F.arrow_udf("known_words int, embedding array<double>")
         def embedded(batch: pa.Array) -> pa.Array:
-            known, vectors = encode(vocabulary.value, batch.to_pylist())
-            return pa.StructArray.from_arrays([known, as_lists(vectors)], ["known_words", "embedding"])
+            bags = _bags(vocabulary, batch.to_numpy(zero_copy_only=False))
+            columns = [pa.array(map(len, bags), pa.int32()), as_lists(_vectors(vocabulary, bags))]
+            return pa.StructArray.from_arrays(columns, ["known_words", "embedding"])
 
         return texts.withColumn("embedded", embedded("description")).select("description", "embedded.*")
 
@@ -76,7 +89,7 @@ class WordVectorModel(EmbeddingModel):
         vocabulary = self.vocabulary
         if vocabulary is None:
             raise ValueError("the vocabulary is too large to be loaded by each worker")
-        return lambda: lambda texts: encode(vocabulary.value, texts)[1]
+        return lambda: lambda texts: _vectors(vocabulary, _bags(vocabulary, texts))
 
     def _embed_by_join(self, texts: DataFrame) -> DataFrame:
         width = len(self._word_vectors.first().embedding)
@@ -100,27 +113,38 @@ class WordVectorModel(EmbeddingModel):
         )
 
 
-def encode(vocabulary: Vocabulary, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The number of known words and the unit vector of each text."""
-    rows, vectors = vocabulary
-    split = re.compile(WORD).findall
-    no_word = [rows.get(EMPTY_WORD, len(rows))]
-    known, used = [], []
-    for text in texts:
-        found = [row for word in split(text) if (row := rows.get(word.lower())) is not None]
-        known.append(len(found))
-        used += found or no_word
-    known = np.array(known, np.int32)
-    owners, sums = np.repeat(np.arange(len(texts)), np.maximum(known, 1)), np.zeros((len(texts), vectors.shape[1]))
-    for start in range(0, len(used), _WORDS_AT_ONCE):
-        present, firsts = np.unique(owners[start : start + _WORDS_AT_ONCE], return_index=True)
-        sums[present] += np.add.reduceat(vectors[used[start : start + _WORDS_AT_ONCE]].astype(np.float64), firsts)
-    return known, unit_rows(sums)
+def _bags(vocabulary: Broadcast[Vocabulary], texts: Sequence[str]) -> list[Bag]:
+    is_known = vocabulary.value[0].__contains__
+    return [tuple(sorted(filter(is_known, map(str.lower, _WORD.findall(text))))) for text in texts]
+
+
+def _vectors(vocabulary: Broadcast[Vocabulary], bags: Sequence[Bag]) -> np.ndarray:
+    """The unit vector of each bag. Bags of one size are summed together, a bounded number of words at a time."""
+    rows, vectors = vocabulary.value
+    sizes, sums = np.array([len(bag) for bag in bags], np.intp), np.zeros((len(bags), vectors.shape[1]))
+    used, starts = np.array([rows[word] for bag in bags for word in bag], np.intp), np.cumsum(sizes) - sizes
+    sums[sizes == 0] = vectors[rows.get(EMPTY_WORD, -1)]
+    for size in np.unique(sizes[sizes > 0]):
+        for alike in _pieces(np.flatnonzero(sizes == size), max(1, _WORDS_AT_ONCE // size)):
+            for places in _pieces(np.arange(size), _WORDS_AT_ONCE):
+                sums[alike] += vectors[used[places[:, None] + starts[alike]]].sum(axis=0, dtype=np.float64)
+    return unit_rows(sums)
+
+
+def _pieces(values: np.ndarray, size: int) -> list[np.ndarray]:
+    return np.split(values, range(size, len(values), size))
 
 
 def _space(vocabulary: Broadcast[Vocabulary], texts: pa.Array) -> VectorSpace:
+    """Texts with the same known words share one code."""
     codes, distinct = distinct_texts(texts)
-    return VectorSpace(codes, encode(vocabulary.value, distinct)[1])
+    bags: dict[Bag, int] = {}
+    bag_of_text = np.array([bags.setdefault(bag, len(bags)) for bag in _bags(vocabulary, distinct)], np.intp)
+    return VectorSpace(bag_of_text[codes], _vectors(vocabulary, list(bags)))
+
+
+def _gists(vocabulary: Broadcast[Vocabulary], texts: Sequence[str]) -> list[str]:
+    return [" ".join(bag) for bag in _bags(vocabulary, texts)]
 
 
 def _unit_lists(vectors: pa.Array) -> pa.Array:
