@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from decimal import Decimal
 from itertools import combinations
 
 import pytest
@@ -17,6 +18,7 @@ from tieout.operators.accounting import find_balance_breaks
 from tieout.operators.ambiguity import find_ambiguity_groups
 from tieout.operators.components import connected_components
 from tieout.operators.ordering import OrderedGroups, cut_in_order
+from tieout.operators.seeding import split_by_amount
 from tieout.operators.skew import join_lookup, split_busy
 from tieout.operators.sums import WINDOW_ROWS, find_sums
 from tieout.operators.tiles import map_tiles, same_names
@@ -72,6 +74,24 @@ def test_a_lookup_too_large_to_broadcast_spreads_its_hot_keys(spark, how):
             assert per_task.agg(F.max("rows")).first()[0] < 35_000
 
 
+def test_hot_and_missing_amounts_are_spread_and_never_seed(spark):
+    rows = spark.range(150_000).selectExpr(
+        "1 AS account_id",
+        "if(id % 2 = 0, 'bank', 'register') AS side",
+        "id div 2 AS row_id",
+        "DATE '2025-01-01' AS txn_date",
+        "CAST(CASE id div 2 % 3 WHEN 0 THEN -15 WHEN 1 THEN id div 2 END AS decimal(18,2)) AS amount",
+    )
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        split = split_by_amount(rows, ["account_id"])
+    assert_same_rows(split.seeds.select("line_id", "entry_id"), [(n, n) for n in range(1, 75_000, 3)])
+    assert split.residual.columns == rows.columns
+    assert_same_rows(split.residual.groupBy("amount").count(), [(None, 50_000), (Decimal("-15.00"), 50_000)])
+    with session_setting(spark, "spark.sql.adaptive.enabled", False):
+        per_task = split.residual.groupBy(F.spark_partition_id()).count()
+        assert per_task.agg(F.max("count")).first()[0] < 20_000
+
+
 def test_tiles_stay_whole_across_arrow_batches(spark, skewed):
     def sizes(_, tiles):
         for even, odd in tiles:

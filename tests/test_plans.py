@@ -41,6 +41,17 @@ def test_seeding_is_one_shuffle_of_partial_counts_over_two_columns(spark, odd_di
     assert set(re.findall(r"ReadSchema: (.*)", plan)) == {"struct<account_id:bigint,amount:decimal(18,2)>"}
 
 
+def test_seeds_get_both_their_rows_from_one_shuffle(spark, odd_dir):
+    plan = plan_of(seeding.unique_amount_match(spark, odd_dir))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_a_report_scans_each_ledger_once(odd_run, written_plans):
+    run = Reconciliation(odd_run.ledgers.bank, odd_run.ledgers.register, odd_run.model)
+    plans = "\n".join([plan_of(audit_report(run)), *written_plans])
+    assert len(re.findall(r"ReadSchema: struct<(?:line|entry)_id:bigint,account_id", plans)) == 2
+
+
 @pytest.mark.parametrize("query", [seeding.unique_amount_match, uploads.csv_scan, profiling.ledger_profile])
 def test_work_without_a_text_model_stays_in_the_jvm(spark, odd_dir, query):
     assert not re.search("Python|Arrow|Pandas", plan_of(query(spark, odd_dir)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -27,7 +28,7 @@ def crowded(odd_run):
     return PartnerSearch(odd_run.residual, odd_run.model, MatchConfig(tiles=TileSizes(3, 2, 10)))
 
 
-@pytest.mark.parametrize("keep, floor", [(1, 0.5), (1, NO_FLOOR), (3, 0.45), (3, NO_FLOOR)])
+@pytest.mark.parametrize("keep, floor", [(1, 0.8), (1, 0.5), (1, NO_FLOOR), (3, 0.45), (3, NO_FLOOR)])
 def test_crowded_accounts_get_the_all_pairs_answer(odd_run, odd_truth, keep, floor):
     found = crowded(odd_run).best(odd_run.lags, keep, floor)
     assert_same_rows(found.select(*RANKED), top_pairs(odd_truth.residual_pairs, keep, floor))
@@ -48,6 +49,19 @@ def test_any_weights_are_searched_exactly(odd_run, odd_truth, weightings):
     assert_same_rows(found.select(*RANKED, "weighting"), expected)
 
 
+def test_many_weightings_at_once_keep_every_winner_and_tie(odd_run, odd_truth):
+    weightings = [Weights(*weights) for weights in product((0.0, 0.3, 0.8), (-0.1, 0.0, 0.5), (0.0, 0.1, 0.7))]
+    pairs = odd_truth.residual_pairs
+    expected = [(*row, n) for n, weights in enumerate(weightings) for row in top_pairs(pairs, weights=weights)]
+    assert_same_rows(odd_run.search.best(odd_run.lags, weightings=weightings).select(*RANKED, "weighting"), expected)
+
+
+@pytest.mark.parametrize("tiles", [TINY_CONFIG.tiles, TileSizes(100, 7, 50)])
+def test_matches_keep_their_own_rows_on_every_path(odd_run, tiles):
+    found = PartnerSearch(odd_run.residual, odd_run.model, MatchConfig(tiles=tiles)).matched_rows(odd_run.lags)
+    assert_same_rows(found, odd_run.ledgers.with_both(odd_run.scored).select(*found.columns))
+
+
 def test_register_rows_can_be_the_seekers(odd_run, odd_truth):
     found = PartnerSearch(odd_run.residual, odd_run.model, TINY_CONFIG, seeker=REGISTER).best(odd_run.lags, keep=2)
     assert_same_rows(found.select(*RANKED), top_pairs(odd_truth.residual_pairs, 2, seeker="entry_id"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.conditions import session_setting
-from tests.made_up import TINY_CONFIG
+from tests.made_up import TINY_CONFIG, compass_model
 from tieout import SentenceModel, SuppliedEmbeddings, TrigramModel, WordVectorModel
 from tieout.operators.search import PartnerSearch
 from tieout.plans.inputs import SENTENCE_MODEL_SETTING
@@ -66,6 +66,23 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_results(spark, odd_d
     assert_same_rows(PartnerSearch(odd_run.residual, joined, TINY_CONFIG).matches(odd_run.lags), odd_run.scored)
 
 
+@pytest.mark.concurrent
+def test_a_gist_keeps_all_that_the_model_sees_and_nothing_else(spark):
+    gists = {
+        "North #4711 EAST": "east north",
+        "east-north REF99": "east north",
+        "east north east": "east east north",
+        "east " * 5000 + "WEST": "east " * 5000 + "west",
+        "<empty>": "",
+        None: "",
+    }
+    texts = spark.createDataFrame([(text,) for text in gists], "description string")
+    model = compass_model(spark)
+    assert dict(texts.select("description", model.scorer(texts).gist("description")).collect()) == gists
+    scores = similarities(spark, model, [(text, "slope") for text in (*gists, *gists.values())])
+    assert all(scores[text, "slope"] == scores[gist, "slope"] for text, gist in gists.items())
+
+
 @pytest.mark.parametrize("broadcast_words", [0, 10])
 @pytest.mark.concurrent
 def test_without_an_empty_word_unknown_texts_have_a_zero_vector(spark, broadcast_words):

@@ -14,8 +14,8 @@ from tieout.functions.display import ratio_text
 from tieout.functions.scores import ratio
 from tieout.functions.text import id_suffix, ids_agree
 from tieout.operators.frames import count_of, stack, sum_counts
-from tieout.operators.ledgers import BANK, REGISTER, ROW_ID, Ledgers, row_key, side_by_side
-from tieout.operators.reconciliation import SEED, Reconciliation
+from tieout.operators.ledgers import BANK, REGISTER, ROW_ID, Ledgers, on_side, row_key, side_by_side
+from tieout.operators.reconciliation import SCORED, SEED, Reconciliation
 from tieout.operators.reports import AUDIT_LABELS, PHASE_COUNTS
 from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
@@ -99,6 +99,18 @@ def summarize_report(report: DataFrame, scope: Sequence[str]) -> DataFrame:
     return with_ratios(counts)
 
 
+def measure_run(run: Reconciliation) -> DataFrame:
+    """`summarize_report` without the counts of anomalies, which saves listing them."""
+    scope, phases = run.scope, {phase: PHASE_COUNTS[phase] for phase in (SEED, SCORED)}
+    proposals = (
+        run.matched_rows.groupBy(*scope, *ID_PAIR)
+        .agg(*(F.count_if(F.col("phase") == phase).alias(name) for phase, name in phases.items()))
+        .withColumns({"expected": F.col("seeds"), "proposed": F.lit(1), "correct": is_true_pair().cast("int")})
+    )
+    unseeded = run.residual.select(*scope, _one_if(on_side(BANK), "expected"))
+    return with_ratios(sum_counts(stack(proposals, unseeded), scope, [*phases.values(), *PAIR_COUNTS]))
+
+
 def roll_up_portfolio(summary: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add up per-account summaries by bank and kind of account, by bank, and overall."""
     groups = ["bank_code", "account_kind"]

@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,21 +154,30 @@ def side_names(side: str) -> Mapping[str, str]:
     return {name: f"{stem}_{_SUFFIX[side]}" for name, stem in _STEMS.items()}
 
 
+def pair_names(side: str, columns: Iterable[str]) -> Mapping[str, str]:
+    """The stacked column behind a side's row id and each of its `columns`, under the name that it has in pairs."""
+    return {ROW_ID[side]: "row_id", **{side_names(side)[name]: name for name in columns}}
+
+
 def side_by_side(ledger: DataFrame, side: str) -> DataFrame:
     return ledger.withColumnsRenamed(side_names(side))
 
 
 def as_half_pairs(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Stacked rows with their `side`, in the columns of pairs. Those of the other side are null."""
-    names = {side: {"row_id": row_id, **side_names(side)} for side, row_id in ROW_ID.items()}
-    halves = (f"if(side = '{side}', {old}, NULL) AS {new}" for side in names for old, new in names[side].items())
+    halves = [
+        f"if(side = '{side}', {old}, NULL) AS {new}" for side in ROW_ID for new, old in pair_names(side, _STEMS).items()
+    ]
     return rows.selectExpr(*scope, "side", *halves)
 
 
-def members(pairs: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Both rows of every pair, as stacked keys: scope, `side` and `row_id`."""
-    ends = (F.struct(F.lit(side).alias("side"), F.col(name).alias("row_id")) for side, name in ROW_ID.items())
-    return pairs.select(*scope, F.inline(F.array(*ends)))
+def members(pairs: DataFrame, scope: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
+    """The rows of pairs or half pairs, stacked: scope, `side`, `row_id` and the ledger `columns` that are asked for."""
+    ends = [
+        F.struct(F.lit(side).alias("side"), *(F.col(new).alias(old) for new, old in pair_names(side, columns).items()))
+        for side in ROW_ID
+    ]
+    return pairs.select(*scope, F.inline(F.array(*ends))).where("row_id IS NOT NULL")
 
 
 def unpaired(rows: DataFrame, pairs: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -40,7 +40,7 @@ def map_tiles(
 
     The kernel gets a batch and its tiles, each one slice of the batch per input, sorted by `order`. It yields
     tuples of equally long arrays: first one array of batch positions per entry of `copied`, which maps output
-    names to the input columns to take from those rows, then the values of the `computed` schema.
+    names to the input columns to take from those rows (-1 gives nulls), then the values of the `computed` schema.
     """
     keys, roles = list(keys), len(inputs)
     rows = stack(*(frame.withColumn("_role", F.lit(role)) for role, frame in enumerate(inputs)))
@@ -56,7 +56,8 @@ def map_tiles(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, tiles in _whole_tiles(batches, keys, roles):
             for arrays in _gathered(kernel(batch, tiles)):
-                columns = [batch.column(source).take(arrays[place]) for place, _, source in taken]
+                positions = [pa.array(chosen, mask=chosen < 0) for chosen in arrays[: len(copied)]]
+                columns = [batch.column(source).take(positions[place]) for place, _, source in taken]
                 columns += [pa.array(values, kind) for values, kind in zip(arrays[len(copied) :], own_types)]
                 yield pa.RecordBatch.from_arrays(columns, names)
 

@@ -114,9 +114,11 @@ def _scan(uploads: DataFrame) -> DataFrame:
             .alias("file_problem"),
             F.size("header").alias("width"),
             F.array(*(F.array_position("header", name).cast("int") - 1 for name in HEADER_NAMES.values())).alias("at"),
-            F.posexplode_outer(F.when(has_header, F.slice("lines", 2, F.size("lines")))).alias("index", "line"),
+            F.when(has_header, F.slice("lines", 2, F.size("lines"))).alias("lines"),
         )
     )
+    # A step of its own, since columns beside a generator would be worked out again for every record.
+    records = files.select("*", F.posexplode_outer("lines").alias("index", "line")).drop("lines")
     raw = {name: present(F.get("fields", F.col("at")[place])) for place, name in enumerate(HEADER_NAMES)}
     parsers = {"txn_date": parse_day, "amount": parse_money, "balance": parse_money}
     problem = (
@@ -125,7 +127,7 @@ def _scan(uploads: DataFrame) -> DataFrame:
         .when(raw["amount"].isNotNull() & F.col("amount").isNull(), "bad_amount")
     )
     return (
-        files.repartition(task_count(uploads.sparkSession), "upload_id", F.floor(F.col("index") / _RECORDS_TOGETHER))
+        records.repartition(task_count(uploads.sparkSession), "upload_id", F.floor(F.col("index") / _RECORDS_TOGETHER))
         .withColumn("fields", _fields(F.col("line")))
         .withColumns({**raw, **{name: parse(raw[name]) for name, parse in parsers.items()}})
         .withColumns({"record_no": F.col("index") + 1, "problem": problem})

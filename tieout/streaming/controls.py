@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import CLEARING_DAYS
@@ -16,6 +18,7 @@ from tieout.sources.stored import StoredTable
 from tieout.streaming.job import StreamJob
 
 _PAYMENT = ["account_id", "amount", "txn_date"]
+_SPAN = ["account_id", "amount", "span"]
 
 
 class DailyTotalsStream(StreamJob):
@@ -48,34 +51,43 @@ class UnclearedEntryStream(StreamJob):
 
     An entry waits until the latest bank date, over all accounts, has passed its `due_date`. A clearing line
     counts whenever it arrives, before the entry or long after the alert.
+
+    The calendar is cut into *spans* as long as a clearing window. A window lies in at most two of them and reaches
+    an edge of each, so Spark's state need only hold the first and last payment of each amount in each span. A batch
+    brings its entries and the spans that it touched, and is compared with the uncleared entries alone.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, days: int = CLEARING_DAYS):
         super().__init__(spark, folder)
         self._days = days
-        payment = "account_id bigint, txn_date date, amount decimal(18,2)"
-        self._payments = StoredTable(spark, f"{folder}/payments", payment)
-        self._horizons = StoredTable(spark, f"{folder}/horizons", "txn_date date")
+        self._horizons = StoredTable(spark, f"{folder}/horizons", "last_paid date")
         self._uncleared = StoredTable(
-            spark, f"{folder}/uncleared", f"entry_id bigint, {payment}, due_date date, alert boolean", ["entry_id"]
+            spark,
+            f"{folder}/uncleared",
+            "entry_id bigint, account_id bigint, txn_date date, amount decimal(18,2), due_date date, alert boolean",
+            ["entry_id"],
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select("side", "row_id", *_PAYMENT).where(F.col("txn_date").isNotNull())
+        paid = F.when(on_side(BANK), F.col("txn_date"))
+        rows = stream.select("side", "row_id", *_PAYMENT).where(F.col("txn_date").isNotNull())
+        rows = rows.withColumn("due_date", F.nvl(paid, F.date_add("txn_date", self._days)))
+        payments = F.min(paid).alias("first_paid"), F.max(paid).alias("last_paid")
+        spans = self._in_spans(rows).groupBy(*_SPAN).agg(*payments)
+        return stack(spans.where(F.col("last_paid").isNotNull()), one_side(rows, REGISTER).dropna())
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        paid = batch.where(on_side(BANK))
-        together(
+        spans = batch.where(F.col("entry_id").isNull()).select(*_SPAN, "first_paid", "last_paid")
+        written = batch.where(F.col("entry_id").isNotNull()).select("entry_id", *_PAYMENT, "due_date")
+        waiting = self._uncleared.read(before=number)
+        horizon, cleared = together(
             self.spark,
-            lambda: self._payments.put(paid, number),
-            lambda: self._horizons.put(paid.agg(F.max("txn_date").alias("txn_date")), number),
+            lambda: self._advance_horizon(spans, number),
+            lambda: materialize(self._cleared(stack(written, waiting), spans)),
         )
-        horizon = self._horizons.read().agg(F.max("txn_date")).first()[0]
         overdue = F.col("due_date") < horizon if horizon else F.lit(False)
-
-        written = one_side(batch, REGISTER).dropna().withColumn("due_date", F.date_add("txn_date", self._days))
-        waiting = self._uncleared.read(before=number)
-        cleared = materialize(self._cleared(written, self._payments.read()).union(self._cleared(waiting, paid)))
         changed = join_lookup(stack(written, waiting.where(overdue & ~F.col("alert"))), cleared, _PAYMENT, "anti")
         withdrawn = join_lookup(waiting, cleared, _PAYMENT, "semi")
         self._uncleared.put(changed.withColumn("alert", overdue), number, removing=withdrawn)
@@ -83,24 +95,22 @@ class UnclearedEntryStream(StreamJob):
     def result(self) -> DataFrame:
         return self._uncleared.read().where("alert").drop("alert")
 
-    def _cleared(self, entries: DataFrame, payments: DataFrame) -> DataFrame:
-        """The accounts, amounts and dates of the entries that one of the payments clears.
-
-        The calendar is cut into spans as long as a clearing window. A window lies in at most two of them and
-        reaches an edge of each, so it is enough to know every span's first and last payment.
-        """
+    def _advance_horizon(self, spans: DataFrame, number: int) -> date | None:
+        """The latest bank date so far."""
+        latest = F.max("last_paid").alias("last_paid")
+        self._horizons.put(spans.agg(latest), number)
+        return self._horizons.read().agg(latest).first().last_paid
 
-        def span(days_later: int) -> Column:
-            return F.floor((F.unix_date("txn_date") + days_later) / (self._days + 1))
-
-        spans = payments.groupBy("account_id", "amount", span(0).alias("span")).agg(
-            F.min("txn_date").alias("first_paid"), F.max("txn_date").alias("last_paid")
-        )
+    def _cleared(self, entries: DataFrame, spans: DataFrame) -> DataFrame:
+        """The accounts, amounts and dates of the entries that a payment in one of the spans clears."""
         return (
-            entries.select(*_PAYMENT)
-            .distinct()
-            .withColumn("span", F.explode(F.sequence(span(0), span(self._days))))
-            .join(spans, ["account_id", "amount", "span"])
-            .where(f"last_paid >= txn_date AND first_paid <= date_add(txn_date, {self._days})")
+            self._in_spans(entries.select(*_PAYMENT, "due_date").distinct())
+            .join(spans, _SPAN)
+            .where("last_paid >= txn_date AND first_paid <= due_date")
             .select(*_PAYMENT)
         )
+
+    def _in_spans(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every `span` from its date to its `due_date`."""
+        first, last = (F.floor(F.unix_date(day) / (self._days + 1)) for day in ("txn_date", "due_date"))
+        return rows.withColumn("span", F.explode(F.sequence(first, last)))

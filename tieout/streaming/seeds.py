@@ -28,15 +28,12 @@ class SeedStream(StreamJob):
         self.seeds = StoredTable(spark, f"{folder}/seeds", schema, _AMOUNT)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        tallies = tally_amounts(stream, ["account_id"])
-        return tallies.select(*_AMOUNT, "line_id", "entry_id", "lag_days", "shared_unique")
+        on_both_sides = tally_amounts(stream, ["account_id"]).where("bank_count > 0 AND register_count > 0")
+        return on_both_sides.select(*_AMOUNT, "line_id", "entry_id", "lag_days", "shared_unique")
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        withdrawn = self.seeds.read(before=number).join(batch, _AMOUNT, "semi")
-        self.apply_changes(batch.where("shared_unique"), withdrawn, number)
-
-    def apply_changes(self, found: DataFrame, withdrawn: DataFrame, number: int) -> None:
-        self.seeds.put(found, number, removing=withdrawn)
+        # Removing an amount that never was a seed does no harm, so the stored seeds need not be read.
+        self.seeds.put(batch.where("shared_unique"), number, removing=batch.where("NOT shared_unique"))
 
     def result(self) -> DataFrame:
         return self.seeds.read()
@@ -50,8 +47,10 @@ class LagModelStream(SeedStream):
         self._banks = accounts.select("account_id", "bank_code")
         self._counts = StoredTable(spark, f"{folder}/lags", "bank_code string, lag_days int, n bigint", ["bank_code"])
 
-    def apply_changes(self, found: DataFrame, withdrawn: DataFrame, number: int) -> None:
-        super().apply_changes(found, withdrawn, number)
+    def absorb(self, batch: DataFrame, number: int) -> None:
+        super().absorb(batch, number)
+        found, recurred = batch.where("shared_unique"), batch.where("NOT shared_unique")
+        withdrawn = self.seeds.read(before=number).join(recurred, _AMOUNT, "semi")
         changes = (
             stack(found.withColumn("n", F.lit(1)), withdrawn.withColumn("n", F.lit(-1)))
             .where(F.col("lag_days").isNotNull())
