@@ -19,7 +19,7 @@ from tieout import MatchConfig, Reconciliation, TileSizes, WordVectorModel
 Rows = list[dict]
 
 # With these, accounts of a few dozen rows take the paths meant for accounts of millions.
-TINY_TILES = TileSizes(candidates=24, block=7, seekers=10)
+TINY_TILES = TileSizes(candidates=24, block=7, seekers=10, unpruned_blocks=8)
 TINY_CONFIG = MatchConfig(tiles=TINY_TILES)
 
 _ID, _TEXT, _MONEY, _TIME = pa.int64(), pa.string(), pa.decimal128(18, 2), pa.timestamp("us")

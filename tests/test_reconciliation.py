@@ -23,6 +23,7 @@ from tieout import (
 )
 from tieout.operators.evaluation import score_against, true_pairs, with_ratio_texts
 from tieout.operators.reports import REPORT_COLUMNS
+from tieout.operators.triage import explain_amount_gaps
 
 pytestmark = pytest.mark.concurrent
 
@@ -149,6 +150,27 @@ def test_a_missing_column_is_named(spark, column):
         Reconciliation(bank.drop(column), register, compass_model(spark))
 
 
+def test_slips_of_the_pen_are_named(spark):
+    slips = [
+        ("12.30", "-12.30", "wrong_sign"),
+        ("19.99", "20.00", "rounded"),
+        ("19.20", "19.25", "cents_off"),
+        ("19.20", "19.26", "unexplained"),
+        ("154.10", "145.10", "swapped_digits"),
+        ("0.50", "5.00", "swapped_digits"),
+        ("3.19", "3.91", "swapped_digits"),
+        ("123.00", "321.00", "unexplained"),
+        ("1234.00", "12.34", "moved_point"),
+        ("9999999999999999.99", "-1.00", "unexplained"),
+    ]
+    amounts = [*(slip[:2] for slip in slips), ("5.00", "5.00"), ("5.00", None)]
+    pairs = spark.createDataFrame(
+        [(n, n, *(amount and Decimal(amount) for amount in both)) for n, both in enumerate(amounts)],
+        "line_id int, entry_id int, amount_bank decimal(18,2), amount_check decimal(18,2)",
+    )
+    assert_same_rows(explain_amount_gaps(pairs, []).select("line_id", "slip"), enumerate(slip for *_, slip in slips))
+
+
 def test_storage_order_changes_nothing(odd_run):
     shuffled = (ledger.orderBy(F.rand(3)).repartition(5) for ledger in (odd_run.ledgers.bank, odd_run.ledgers.register))
     assert_same_rows(Reconciliation(*shuffled, odd_run.model).outcomes, odd_run.outcomes)

@@ -22,11 +22,14 @@ class TileSizes:
         candidates: An account with at most this many candidates is searched as a single block.
         block: Candidates per block in larger accounts.
         seekers: Rows that are compared with one block in one tile.
+        unpruned_blocks: While the larger accounts together have at most this many times `candidates` squared pairs,
+            every block is visited. The default is about as much work as the extra jobs that pruning takes.
     """
 
     candidates: int = 8192
     block: int = 1024
     seekers: int = 1024
+    unpruned_blocks: int = 32
 
     def __post_init__(self) -> None:
         if min(self.candidates, self.block, self.seekers) < 1:

@@ -11,6 +11,9 @@ TOTAL = "decimal(28,2)"
 MONEY_IN = 1
 MONEY_OUT = -1
 
+# Two amounts at most this many cents apart are taken for the same sum, slightly miswritten.
+TOLERANCE_CENTS = 5
+
 PLAIN_DECIMAL = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
@@ -35,6 +38,25 @@ def signed_value(amount: Column, txn_type: Column) -> Column:
     return F.coalesce(amount * direction(txn_type), F.lit(0)).cast(MONEY)
 
 
+def slip_between(posted: Column, written: Column) -> Column:
+    """The first slip of the pen that explains why two amounts differ, or `unexplained`."""
+    slid = [(posted * factor == written) | (written * factor == posted) for factor in (10, 100)]
+    return (
+        F.when(written == -posted, "wrong_sign")
+        .when(written == F.round(posted), "rounded")
+        .when(F.abs(posted - written) * 100 <= TOLERANCE_CENTS, "cents_off")
+        .when(_neighbours_swapped(posted.cast("string"), written.cast("string")), "swapped_digits")
+        .when(slid[0] | slid[1], "moved_point")
+        .otherwise("unexplained")
+    )
+
+
 def total(amount: Column) -> Column:
     """Aggregate: the sum of the amounts, zero when there is none."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL)
+
+
+def _neighbours_swapped(one: Column, other: Column) -> Column:
+    digits, wanted = (F.replace(text, F.lit(".")) for text in (one, other))
+    places = F.sequence(F.lit(1), F.length(digits) - 1)
+    return F.exists(places, lambda at: F.overlay(digits, F.reverse(F.substring(digits, at, 2)), at) == wanted)

@@ -8,14 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import CLEARING_DAYS, day_number
-from tieout.functions.money import cents
+from tieout.functions.money import TOLERANCE_CENTS, cents
 from tieout.operators.components import TASK_LINKS, connected_components
 from tieout.operators.ledgers import BANK, REGISTER, on_side
 from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
 
-TOLERANCE_CENTS = 5
-
 
 def find_ambiguity_groups(
     rows: DataFrame,

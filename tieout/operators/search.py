@@ -3,7 +3,7 @@
 No distance in date or amount excludes a pair, since text alone can reach the threshold, so plain blocking
 would lose matches. An ordinary account is small enough to be one block of candidates, which a task compares
 with a bounded number of seekers, emitting only the winners. A *crowded* account is cut into many blocks, most of
-which a seeker can be proven not to need; see `crowded_search`.
+which a seeker can be proven not to need; see `crowded_search`. While they are few, all are visited.
 """
 
 from __future__ import annotations
@@ -27,10 +27,6 @@ from tieout.scratch import materialize, pin
 from tieout.session import together
 from tieout.text.model import TextModel
 
-# Pruning takes a dozen extra jobs. It pays once the crowded accounts together have more pairs than this many
-# square blocks, which is a few seconds of one core.
-BLOCKS_WORTH_PRUNING = 8
-
 
 class PartnerSearch:
     """A search among stacked `rows`, which can be asked several times with different lags or weights.
@@ -104,7 +100,7 @@ class PartnerSearch:
     @cached_property
     def _worth_pruning(self) -> bool:
         pairs = self._crowded.agg(F.expr("sum(double(seekers) * candidates)")).first()[0]
-        return pairs > BLOCKS_WORTH_PRUNING * self._config.tiles.candidates**2
+        return pairs > self._config.tiles.unpruned_blocks * self._config.tiles.candidates**2
 
     @cached_property
     def _crowded_rows(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import lag_days
-from tieout.functions.money import TOTAL, direction, total
+from tieout.functions.money import TOTAL, direction, slip_between, total
 from tieout.functions.scores import SCORE_UNITS, TERMS, settled
 from tieout.operators.frames import first_per, top_per
 from tieout.operators.ledgers import REGISTER, Ledgers, one_side
@@ -120,6 +120,20 @@ def contested_entries(run: Reconciliation) -> DataFrame:
     )
 
 
+def explain_amount_gaps(pairs: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The side-by-side pairs whose amounts differ, with the `amount_gap` to book and the `slip` that may explain it."""
+    posted, written = F.col("amount_bank"), F.col("amount_check")
+    return pairs.where(posted != written).select(
+        *scope,
+        "line_id",
+        "entry_id",
+        posted,
+        written,
+        (posted - written).cast(TOTAL).alias("amount_gap"),
+        slip_between(posted, written).alias("slip"),
+    )
+
+
 def doubtful_seeds(run: Reconciliation) -> DataFrame:
     """Seeds that may be coincidences: the scorer would refuse them, or money moves in opposite directions."""
     flags = {

@@ -36,6 +36,12 @@ def contested_register_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.contested_entries(inputs.reconciliation(spark, data_dir))
 
 
+def amount_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches whose amounts differ: a register slip to correct or, if none explains it, a likely wrong match."""
+    run = inputs.reconciliation(spark, data_dir)
+    return triage.explain_amount_gaps(run.search.matched_rows(run.lags), run.scope)
+
+
 def suspect_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeds whose equal amounts may be a coincidence."""
     return triage.doubtful_seeds(inputs.reconciliation(spark, data_dir))

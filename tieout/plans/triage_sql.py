@@ -37,6 +37,21 @@ SELECT entry_id, account_id, count(*) AS claims, min(line_id) AS first_line_id,
        amount_check, coalesce(sum(amount_bank), 0)::DECIMAL(28, 2) AS claimed_amount
 FROM scored GROUP BY ALL HAVING claims > 1"""
 
+AMOUNT_DISCREPANCIES = f"""{RUN},
+gaps AS (
+    SELECT *, amount_bank::DECIMAL(28, 2) AS posted, amount_check::DECIMAL(28, 2) AS written,
+           replace(posted::TEXT, '.', '') AS d,
+           [d[:i - 1] || d[i + 1] || d[i] || d[i + 2:] FOR i IN range(1, length(d))] AS swaps
+    FROM scored WHERE amount_bank <> amount_check)
+SELECT account_id, line_id, entry_id, amount_bank, amount_check, (posted - written)::DECIMAL(28, 2) AS amount_gap,
+       CASE WHEN written = -posted THEN 'wrong_sign'
+            WHEN written = round(posted) THEN 'rounded'
+            WHEN abs(amount_gap) <= 0.05 THEN 'cents_off'
+            WHEN replace(written::TEXT, '.', '') IN swaps THEN 'swapped_digits'
+            WHEN written IN (posted * 10, posted * 100) OR posted IN (written * 10, written * 100) THEN 'moved_point'
+            ELSE 'unexplained' END AS slip
+FROM gaps"""
+
 SUSPECT_SEEDS = f"""{RUN}
 SELECT account_id, line_id, entry_id, amount, lag_days, confidence_score, confidence_score < 0.5 AS low_confidence,
        coalesce({direction_of("type_bank")} <> {direction_of("type_check")}, false) AS direction_conflict
