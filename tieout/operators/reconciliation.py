@@ -8,18 +8,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.config import DEFAULT_CONFIG, MatchConfig
-from tieout.functions.dates import lag_days
-from tieout.functions.scores import TERMS, amount_similarity, confidence
+from tieout.functions.scores import TERMS
 from tieout.operators.frames import stack
-from tieout.operators.lags import learn_lags
 from tieout.operators.ledgers import BANK, REGISTER, Ledgers, on_side, unpaired
+from tieout.operators.pair_scoring import PairScoring
 from tieout.operators.search import PartnerSearch
 from tieout.operators.seeding import SEED_COLUMNS, AmountSplit, split_by_amount
-from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
 from tieout.session import together
-from tieout.text.model import TextModel
 
 SEED = "seed"
 SCORED = "scored"
@@ -27,7 +23,7 @@ BANK_ANOMALY = "bank_anomaly"
 REGISTER_ANOMALY = "register_anomaly"
 
 
-class Reconciliation:
+class Reconciliation(PairScoring):
     """Matches a bank statement with a check register, each scope on its own.
 
     1. *Seeds*: rows whose amount occurs exactly once in each ledger are paired.
@@ -39,11 +35,6 @@ class Reconciliation:
     Each step runs when it is first needed, and those that several outputs share are stored.
     """
 
-    def __init__(self, bank: DataFrame, register: DataFrame, model: TextModel, config: MatchConfig = DEFAULT_CONFIG):
-        self.ledgers = Ledgers(bank, register, config.scope)
-        self.model, self.config = model, config
-        self.scope, self.spark = self.ledgers.scope, self.ledgers.spark
-
     @cached_property
     def _split(self) -> AmountSplit:
         rows = self.ledgers.stacked(extras=True)
@@ -56,7 +47,7 @@ class Reconciliation:
 
     @cached_property
     def seeds(self) -> DataFrame:
-        """Scope, `line_id`, `entry_id`, `amount` and `lag_days`."""
+        """Scope, `line_id`, `entry_id`, `amount` and `lag_days`, from the same pass that gives the residual."""
         return self.seed_rows.select(*self.scope, *SEED_COLUMNS)
 
     @cached_property
@@ -69,11 +60,6 @@ class Reconciliation:
         """The residual rows as two ledgers: the cheaper place to look up the rows of scored pairs."""
         return Ledgers.from_stacked(self.residual, self.scope)
 
-    @cached_property
-    def lags(self) -> DataFrame:
-        """Scope, `lag_days`, `n`, `probability` and `p_date`."""
-        return learn_lags(self.seeds, self.scope)
-
     @cached_property
     def search(self) -> PartnerSearch:
         """The search of residual bank rows among residual register rows."""
@@ -114,22 +100,6 @@ class Reconciliation:
         """One row per match and per anomaly: scope, `line_id`, `entry_id`, `phase` and `confidence_score`."""
         return list_outcomes(self.matches, self.anomalies, self.scope)
 
-    def with_date_term(self, pairs: DataFrame) -> DataFrame:
-        """Add the `p_date` of each pair's `lag_days`: 0 for a lag that no seed had."""
-        lags = self.lags.select(*self.scope, "lag_days", "p_date")
-        return join_lookup(pairs, lags, [*self.scope, "lag_days"], "left").fillna({"p_date": 0.0})
-
-    def explain(self, pairs: DataFrame) -> DataFrame:
-        """Add `lag_days`, the three terms and `confidence_score` to pairs that have both rows side by side."""
-        if "p_date" not in pairs.columns:
-            pairs = self.with_date_term(materialize(pairs.withColumn("lag_days", lag_days())))
-        gap = F.col("amount_bank") - F.col("amount_check")
-        return (
-            self.model.compare(pairs)
-            .withColumn("amount_score", amount_similarity(gap, self.config.amount_scale))
-            .withColumn("confidence_score", confidence(self.config.weights))
-        )
-
 
 def in_phase(pairs: DataFrame, phase: str) -> DataFrame:
     return pairs.withColumn("phase", F.lit(phase))

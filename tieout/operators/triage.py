@@ -12,6 +12,7 @@ from tieout.functions.money import TOTAL, direction, slip_between, total
 from tieout.functions.scores import SCORE_UNITS, TERMS, settled
 from tieout.operators.frames import first_per, top_per
 from tieout.operators.ledgers import REGISTER, Ledgers, one_side
+from tieout.operators.pair_scoring import PairScoring
 from tieout.operators.reconciliation import Reconciliation
 from tieout.operators.search import PartnerSearch
 from tieout.scratch import materialize
@@ -25,7 +26,7 @@ def latest_verdicts(decisions: DataFrame) -> DataFrame:
     return first_per(decisions.where(_is_verdict()), ["line_id", "entry_id"], _latest_first())
 
 
-def explain_judged_pairs(run: Reconciliation, decisions: DataFrame) -> DataFrame:
+def explain_judged_pairs(run: PairScoring, decisions: DataFrame) -> DataFrame:
     """The terms and confidence of every pair that was looked at, with the decision that gave its `verdict`."""
     verdicts = decisions.withColumn("verdict", F.when(_is_verdict(), F.col("verdict")))
     judged = first_per(verdicts, ["line_id", "entry_id"], [F.col("verdict").isNull(), *_latest_first()])

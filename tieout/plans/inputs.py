@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.operators.ledgers import Ledgers
+from tieout.operators.pair_scoring import PairScoring
 from tieout.operators.reconciliation import Reconciliation
 from tieout.operators.seeding import find_seeds, split_by_amount
 from tieout.operators.skew import join_lookup
@@ -47,8 +48,12 @@ def sentence_model(spark: SparkSession, data_dir: str) -> SentenceModel:
 
 def reconciliation(spark: SparkSession, data_dir: str, model: TextModel | None = None) -> Reconciliation:
     """The run over the folder's two ledgers, by default with its word vectors."""
-    both, model = together(spark, lambda: ledgers(spark, data_dir), lambda: model or word_model(spark, data_dir))
-    return Reconciliation(both.bank, both.register, model)
+    return Reconciliation(*_ledgers_and_model(spark, data_dir, model))
+
+
+def pair_scoring(spark: SparkSession, data_dir: str) -> PairScoring:
+    """For queries that score given pairs and need no matches."""
+    return PairScoring(*_ledgers_and_model(spark, data_dir, None))
 
 
 def seeds_of(both: Ledgers) -> DataFrame:
@@ -71,3 +76,10 @@ def with_bank_code(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataF
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "output")
+
+
+def _ledgers_and_model(
+    spark: SparkSession, data_dir: str, model: TextModel | None
+) -> tuple[DataFrame, DataFrame, TextModel]:
+    both, model = together(spark, lambda: ledgers(spark, data_dir), lambda: model or word_model(spark, data_dir))
+    return both.bank, both.register, model

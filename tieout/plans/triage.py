@@ -12,7 +12,7 @@ from tieout.sources.tables import read_table
 def score_given_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confidence, term by term, of every pair that an accountant looked at."""
     decisions = read_table(spark, data_dir, "review_decisions")
-    judged = triage.explain_judged_pairs(inputs.reconciliation(spark, data_dir), decisions)
+    judged = triage.explain_judged_pairs(inputs.pair_scoring(spark, data_dir), decisions)
     return judged.drop("decision_id", "decided_at")
 
 
