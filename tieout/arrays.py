@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -38,3 +40,23 @@ def expand_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np
     lengths = np.maximum(stops - starts, 0)
     owners = np.repeat(np.arange(len(lengths)), lengths)
     return owners, np.arange(len(owners)) + (starts - np.cumsum(lengths) + lengths)[owners]
+
+
+def chunks(loads: np.ndarray, limit: int) -> Iterator[slice]:
+    """Runs of consecutive positions whose `loads` add up to at most `limit`. A heavier position stands alone."""
+    totals, start = np.cumsum(loads, dtype=np.int64), 0
+    while start < len(totals):
+        stop = max(start + 1, int(np.searchsorted(totals, totals[start] - loads[start] + limit, "right")))
+        yield slice(start, stop)
+        start = stop
+
+
+def least_linked(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the links `first[i]`-`second[i]`, and for each the least node that it is connected with."""
+    nodes, ends = np.unique([first, second], return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return nodes, nodes[root]

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.arrays import numbers
+from tieout.arrays import least_linked, numbers
 from tieout.operators.skew import busy_keys, join_lookup
 from tieout.operators.tiles import Tile, map_tiles
 from tieout.scratch import materialize
@@ -46,11 +46,4 @@ def connected_components(
 
 
 def _label(batch: pa.RecordBatch, _: Sequence[Tile]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Kernel: hook roots to lower roots and shorten paths until all links are inside a tree."""
-    nodes, ends = np.unique([numbers(batch, "a"), numbers(batch, "b")], return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-    yield nodes, nodes[root]
+    yield least_linked(numbers(batch, "a"), numbers(batch, "b"))

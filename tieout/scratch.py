@@ -7,6 +7,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PINNED_ROWS = 10_000
 
 _application_folders: dict[tuple[str, str], str] = {}
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
@@ -60,7 +62,17 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     spark = frame.sparkSession
     path = new_folder(spark, "table")
     frame.write.option("parquet.enable.dictionary", False).parquet(path, partitionBy=list(partition_by) or None)
-    return spark.read.schema(frame.schema).parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _table_folders[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of `materialize` that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if path := _table_folders.pop(table, None):
+            system, location = locate(table.sparkSession, path)
+            system.delete(location, True)
 
 
 def pin(frame: DataFrame) -> DataFrame:
