@@ -1,8 +1,9 @@
 """Finding benchmark items in a corpus, also where their numbers, names and units have been changed.
 
 Documents and items are reduced to templates, whose windows are hash-joined. Matches that line up form a passage.
-A passage is a leak if enough of it is word for word, or if it covers most of the item and fills the item's slots
-consistently: what was one value is still one value, and different names are still different.
+It is a leak if it covers most of the item, or enough of it word for word, and fills the item's slots consistently:
+what was one value is still one value, and different names are still different. A long enough unbroken quotation is a
+leak whatever surrounds it.
 
 A Bloom filter of the benchmark's windows is applied as the corpus is read, so only likely matches are ever shuffled.
 """
@@ -62,14 +63,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, config: LeakConfig = LeakC
     likely = materialize(template_windows(texts, widths, wanted=build_filter(indexed, "window")).drop("kinds"))
     passages = _passages(join_lookup(likely.distinct(), indexed, ["window"]))
 
-    enough = F.least("item.length", F.lit(config.min_tokens))
-    refilled = (
-        (F.col("n_tokens") >= enough)
-        & (F.col("n_changed") > 0)
-        & (F.col("coverage") >= config.min_coverage)
-        & (F.col("consistency") >= config.min_consistency)
-    )
-    leak = F.when(refilled, REPARAMETERISED).when(F.col("n_verbatim") >= enough, VERBATIM).alias("leak")
+    enough, unchanged = F.least("item.length", F.lit(config.min_tokens)), F.col("unchanged_places")
+    consistent = F.col("consistency") >= config.min_consistency
+    refilled = (F.col("n_tokens") >= enough) & (F.col("n_changed") > 0) & (F.col("coverage") >= config.min_coverage)
+    reaches = F.zip_with(unchanged, F.slice(unchanged, enough, F.size(unchanged)), lambda first, last: last - first + 1)
+    quoted = F.array_contains(reaches, enough) | (consistent & (F.size(unchanged) >= enough))
+    leak = F.when(refilled & consistent, REPARAMETERISED).when(quoted, VERBATIM).alias("leak")
     measures = ["first_token", "last_token", "n_tokens", "coverage", "consistency"]
     return passages.select("doc_key.doc_id", "doc_key", "item.item_id", leak, *measures).where("leak IS NOT NULL")
 
@@ -118,9 +117,9 @@ def _passages(matches: DataFrame) -> DataFrame:
     tokens = merged.withColumn("votes", votes).select("*", F.posexplode("kinds").alias("shift", "kind"))
     fill = F.expr("struct(votes, position + shift AS at, kind, expected[shift] AS expected, values[shift] AS found)")
     aligned = (
-        tokens.groupBy(*PAIR, "passage", F.col("place") + F.col("shift"))
+        tokens.groupBy(*PAIR, "passage", F.expr("place + shift AS place"))
         .agg(F.max(fill).alias("fill"), F.bool_or("unchanged").alias("unchanged"))
-        .select(*PAIR, "passage", "unchanged", "fill.*")
+        .select(*PAIR, "passage", "place", "unchanged", "fill.*")
     )
     slots, names = F.col("kind").isin(NUMBER, NAME, UNIT), F.col("kind") == NAME
     split_values = _distinct(slots, "expected", "found") - _distinct(slots, "expected")
@@ -130,7 +129,7 @@ def _passages(matches: DataFrame) -> DataFrame:
         F.min("at").alias("first_token"),
         F.max("at").alias("last_token"),
         F.count("*").alias("n_tokens"),
-        F.count_if("unchanged").alias("n_verbatim"),
+        F.sort_array(F.collect_list(F.when(F.col("unchanged"), F.col("place")))).alias("unchanged_places"),
         F.count_if(F.col("expected") != F.col("found")).alias("n_changed"),
         (F.count("*") / F.col("item.length")).alias("coverage"),
         F.greatest(1 - conflicts, F.lit(0.0)).alias("consistency"),
