@@ -42,7 +42,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main measurements, whether it fails the base policy, and whether the standard one keeps it."""
     judged = quality.apply_policy(quality.build_ledger(read_table(spark, data_dir, "documents")), quality.STANDARD)
     measurements = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *measurements, (~quality.BASE.keeps()).alias("base_failed"), "kept", "failed_bits")
+    return judged.select("doc_id", *measurements, (~quality.BASE.keeps()).alias("base_failed"), "kept")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
