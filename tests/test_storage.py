@@ -10,9 +10,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tieout.scratch import CHECKPOINT_SETTING, PINNED_ROWS, materialize, pin, shared_folder, short_lived
+from tieout.scratch import (
+    CHECKPOINT_SETTING,
+    PINNED_ROWS,
+    materialize,
+    materialize_step,
+    pin,
+    release,
+    shared_folder,
+    short_lived,
+)
 from tieout.session import together
-from tieout.sources.stored import StoredTable
+from tieout.sources.stored import Buckets, StoredTable
 
 SCHEMA = "key string, value int"
 
@@ -50,6 +59,36 @@ def test_a_failed_update_is_invisible_and_a_repeated_one_is_skipped(spark, tmp_p
     assert_same_rows(table.read(), [("a", 1), ("a", 2)])
 
 
+@pytest.mark.concurrent
+@pytest.mark.parametrize(
+    "keys, folds", [(["key"], {"snapshots/3", "snapshots/5"}), ([], {"packs/1", "packs/3", "packs/5"})]
+)
+def test_a_table_expires_only_the_superseded_versions_that_it_wrote(spark, tmp_path, keys, folds):
+    earlier_run, table = (StoredTable(spark, str(tmp_path), SCHEMA, keys, snapshot_every=2) for _ in range(2))
+    for value in range(7):
+        (table if value else earlier_run).put(spark.sql(f"SELECT 'a' AS key, {value} AS value"))
+    left = {str(folder.relative_to(tmp_path)) for folder in tmp_path.glob("[!_]*/*")}
+    assert left == {"changes/0", "changes/4", "changes/5", "changes/6", *folds}
+    assert_same_rows(table.read(), [("a", value) for value in range(6 if keys else 0, 7)])
+    assert_same_rows(table.read(before=5), [("a", value) for value in range(4 if keys else 0, 5)])
+    assert table.has(2)
+
+
+def test_a_finished_step_leaves_only_its_result_until_that_is_released(spark, tmp_path):
+    inner = []
+
+    def step():
+        inner.append(materialize(spark.range(3)))
+        return inner[0]
+
+    result = materialize_step(spark, step)
+    assert result.count() == 3 and not any(file.exists() for file in files_of(inner[0]))
+    result.write.parquet(str(tmp_path / "own"))
+    own = spark.read.parquet(str(tmp_path / "own"))
+    release(result, own)
+    assert not any(file.exists() for file in files_of(result)) and own.count() == 3
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     files = files_of(materialize(spark.range(3)))
     assert files and all(file.is_relative_to(spark.conf.get(CHECKPOINT_SETTING)) for file in files)

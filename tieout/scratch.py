@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -59,12 +59,14 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     if it is under the session's threshold, and otherwise is a plain shuffle join whose hot keys adaptive
     execution can split.
     """
-    spark = frame.sparkSession
+    return _store(frame, new_folder(frame.sparkSession, "table"), partition_by)
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the result of `step`, and remove the intermediate results that it made on the way."""
     path = new_folder(spark, "table")
-    frame.write.option("parquet.enable.dictionary", False).parquet(path, partitionBy=list(partition_by) or None)
-    table = spark.read.schema(frame.schema).parquet(path)
-    _table_folders[table] = path
-    return table
+    with short_lived(spark):
+        return _store(step(), path)
 
 
 def release(*tables: DataFrame) -> None:
@@ -87,6 +89,13 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.createDataFrame(head, frame.schema).limit(head.num_rows)
 
 
+def _store(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    frame.write.option("parquet.enable.dictionary", False).parquet(path, partitionBy=list(partition_by) or None)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _table_folders[table] = path
+    return table
+
+
 def _application_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     key = (spark.sparkContext.applicationId, parent)

@@ -6,29 +6,49 @@ an update costs what it changes, and a reader never sees half of one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tieout.operators.frames import stack
 from tieout.operators.skew import join_lookup
-from tieout.sources.files import children, touch
+from tieout.sources.files import children, locate, touch
 from tieout.sources.tables import read_folders
 
 SNAPSHOT_EVERY = 32
 
 _CHANGES = "changes"
-_SNAPSHOTS = "snapshots"
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """A division of rows by a hash of `column`, so that the rows of a few values can be read without the rest."""
+
+    column: str = "account_id"
+    count: int = 16
+
+    @property
+    def name(self) -> str:
+        return f"bucket_of_{self.count}"
+
+    @property
+    def number(self) -> Column:
+        return F.pmod(F.hash(F.col(self.column).cast("string")), F.lit(self.count)).alias(self.name)
+
+    def touched_by(self, rows: DataFrame) -> list[int]:
+        return [number for (number,) in rows.select(self.number).distinct().collect()]
 
 
 class StoredTable:
-    """A table at `path` whose updates are numbered versions.
+    """A table at `path` whose updates are versions with ascending numbers.
 
     With `keys`, a version replaces all earlier rows of the keys it names; a key may have many rows, and null
-    is a key like any other. Without, versions only append. After every `snapshot_every` updates the current
-    rows are saved whole, and readers ignore everything older, which may then be archived.
+    is a key like any other. Without, versions only append. Every `snapshot_every` updates are folded together:
+    into a snapshot of the current rows or, if they only append, into one more pack. What the fold before that
+    superseded is then removed, as far as this object wrote it; the rest may be archived.
     """
 
     def __init__(
@@ -38,17 +58,20 @@ class StoredTable:
         schema: str,
         keys: Sequence[str] = (),
         snapshot_every: int = SNAPSHOT_EVERY,
+        buckets: Buckets | None = None,
     ):
         self._spark, self._path, self._schema = spark, path, schema
-        self._keys, self._snapshot_every = list(keys), snapshot_every
+        self._keys, self._snapshot_every, self._buckets = list(keys), snapshot_every, buckets
         self._fields = StructType.fromDDL(schema).fields
+        self._folds = "snapshots" if keys else "packs"
+        self._written: set[tuple[str, int]] = set()
 
     @property
     def next_version(self) -> int:
         return max(self._versions(_CHANGES), default=-1) + 1
 
     def has(self, version: int) -> bool:
-        return version in self._versions(_CHANGES)
+        return version < self.next_version
 
     def put(self, rows: DataFrame, version: int | None = None, removing: DataFrame | None = None) -> None:
         """Store `rows` and drop the earlier rows of the keys in `removing`. A stored version is left as it is."""
@@ -56,16 +79,19 @@ class StoredTable:
         if self.has(version):
             return
         self._commit(_CHANGES, version, rows, removing)
-        if len(self._layers(None)[1]) >= self._snapshot_every:
-            self._commit(_SNAPSHOTS, version, self.read())
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before version `before`."""
-        base, later = self._layers(before)
-        rows = self._scan(base + later)
-        if self._keys and later:
+        folded = max(self._versions(self._folds), default=-1)
+        loose = [self._folder(_CHANGES, number) for number in self._versions(_CHANGES) if number > folded]
+        if len(loose) >= self._snapshot_every:
+            self._commit(self._folds, version, self.read() if self._keys else self._scan(loose))
+            self._expire(folded)
+
+    def read(self, before: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or those before a recent version. With `buckets`, the rows of others may be left out."""
+        layers = self._layers(before)
+        rows = self._scan(layers, buckets)
+        if self._keys and len(layers) > 1:
             key = F.struct(*self._keys).alias("_key")
-            newest = self._scan(later).groupBy(key).agg(F.max("_version").alias("_newest"))
+            newest = self._scan(layers[1:], buckets).groupBy(key).agg(F.max("_version").alias("_newest"))
             rows = join_lookup(rows.select("*", key), newest, ["_key"], "left").where("nvl(_version = _newest, true)")
         return rows.where(~F.col("_removed")).drop("_key", "_newest", "_version", "_removed")
 
@@ -75,23 +101,48 @@ class StoredTable:
             rows = stack(rows, removing.select(*self._keys, F.lit(True).alias("_removed")))
         typed = [F.col(field.name).cast(field.dataType) for field in self._fields]
         stamped = rows.select(*typed, "_removed", F.lit(version).cast("bigint").alias("_version"))
-        stamped.write.mode("overwrite").parquet(self._folder(kind, version))
-        touch(self._spark, f"{self._path}/_committed/{kind}/{version}")
+        writer = stamped.write
+        if self._buckets:
+            writer = stamped.select("*", self._buckets.number).write.partitionBy(self._buckets.name)
+        writer.mode("overwrite").parquet(self._folder(kind, version))
+        touch(self._spark, self._marker(kind, version))
+        self._written.add((kind, version))
+
+    def _expire(self, fold: int) -> None:
+        for kind, version in sorted(self._written):
+            if version <= fold if kind == _CHANGES else version < fold and self._keys:
+                for path in (self._marker(kind, version), self._folder(kind, version)):
+                    system, location = locate(self._spark, path)
+                    system.delete(location, True)
+                self._written.remove((kind, version))
 
     def _versions(self, kind: str, before: int | None = None) -> list[int]:
         stored = sorted(int(name) for name in children(self._spark, f"{self._path}/_committed/{kind}"))
         return [version for version in stored if before is None or version < before]
 
-    def _layers(self, before: int | None) -> tuple[list[str], list[str]]:
-        """The folders that make up the table: the oldest, in which no key is replaced, and the rest."""
-        snapshots = self._versions(_SNAPSHOTS, before)[-1:]
-        changes = [version for version in self._versions(_CHANGES, before) if version > max(snapshots, default=-1)]
-        folders = [self._folder(_SNAPSHOTS, version) for version in snapshots]
-        folders += [self._folder(_CHANGES, version) for version in changes]
-        return folders[:1], folders[1:]
+    def _layers(self, before: int | None) -> list[str]:
+        """The folders that make up the table, oldest first."""
+        folds = self._versions(self._folds, before)
+        changes = [version for version in self._versions(_CHANGES, before) if version > max(folds, default=-1)]
+        folders = [self._folder(self._folds, version) for version in (folds[-1:] if self._keys else folds)]
+        return folders + [self._folder(_CHANGES, version) for version in changes]
 
     def _folder(self, kind: str, version: int) -> str:
         return f"{self._path}/{kind}/{version}"
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return read_folders(self._spark, folders, f"{self._schema}, _removed boolean, _version bigint")
+    def _marker(self, kind: str, version: int) -> str:
+        return f"{self._path}/_committed/{kind}/{version}"
+
+    def _scan(self, folders: Sequence[str], buckets: Collection[int] | None = None) -> DataFrame:
+        if buckets is not None:
+            folders = [part for folder in folders for part in self._parts(folder, buckets)]
+        schema = f"{self._schema}, _removed boolean, _version bigint"
+        return read_folders(self._spark, folders, schema, recursiveFileLookup=True)
+
+    def _parts(self, folder: str, buckets: Collection[int]) -> list[str]:
+        """The wanted buckets of a version, or all of it if it was divided in another way."""
+        prefix = f"{self._buckets.name}="
+        present = [name for name in children(self._spark, folder) if name.startswith(prefix)]
+        if not present:
+            return [folder]
+        return [f"{folder}/{name}" for name in present if int(name.removeprefix(prefix)) in buckets]

@@ -33,9 +33,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
-def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: str, **options: bool) -> DataFrame:
     """The Parquet rows of any number of folders. With none, the optimizer knows that the result is empty."""
-    rows = spark.read.schema(schema).parquet(*folders)
+    rows = spark.read.schema(schema).parquet(*folders, **options)
     return rows if folders else rows.limit(0)
 
 

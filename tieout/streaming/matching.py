@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tieout.config import DEFAULT_CONFIG, MatchConfig
 from tieout.jobs.edits import StoredReport
 from tieout.jobs.uploads import PAIR_SCHEMA, REJECTED_SCHEMA, summarize_uploads, upload_reports
-from tieout.operators.ledgers import Ledgers
+from tieout.operators.ledgers import REQUIRED, Ledgers
 from tieout.operators.search import PartnerSearch
 from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize, pin
 from tieout.session import together
-from tieout.sources.stored import StoredTable
+from tieout.sources.stored import Buckets, StoredTable
 from tieout.sources.tables import ENTRY_SCHEMA
 from tieout.sources.uploads import ScannedUploads
 from tieout.streaming.job import StreamJob
@@ -23,20 +23,29 @@ from tieout.text.model import TextModel
 class ReportStream(StreamJob):
     """Keeps every account's outcomes current. The input is stacked ledger rows.
 
-    Arrived rows are appended to a stored ledger, and the accounts that received any are reconciled again.
+    Arrived rows are appended to a stored ledger, and the accounts that received any are reconciled again from their
+    `buckets` of it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, model: TextModel, config: MatchConfig = DEFAULT_CONFIG):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        model: TextModel,
+        config: MatchConfig = DEFAULT_CONFIG,
+        buckets: Buckets = Buckets(),
+    ):
         super().__init__(spark, folder)
         schema = f"account_id bigint, side string, row_id bigint, {ENTRY_SCHEMA}"
-        self._rows = StoredTable(spark, f"{folder}/ledger_rows", schema)
+        self._rows, self._buckets = StoredTable(spark, f"{folder}/ledger_rows", schema, buckets=buckets), buckets
         self._report = StoredReport(spark, f"{folder}/report", model, config)
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         _, touched = together(
             self.spark, lambda: self._rows.put(batch, number), lambda: pin(batch.select("account_id").distinct())
         )
-        self._report.refresh(Ledgers.from_stacked(self._rows.read(), ["account_id"]), touched)
+        rows = self._rows.read(buckets=self._buckets.touched_by(touched))
+        self._report.refresh(Ledgers.from_stacked(rows, ["account_id"]), touched)
 
     def result(self) -> DataFrame:
         return self._report.read().drop("refreshed")
@@ -46,7 +55,8 @@ class ProposalStream(StreamJob):
     """Proposes a register entry for each bank line on arrival. The input is the bank feed.
 
     Whether an amount is unique is not known yet, so nothing is seeded and the account's whole register is
-    searched. The lag model is stored on the first run and stays fixed.
+    searched. The lag model is stored on the first run and stays fixed. Both are divided into `buckets`, the
+    register once per run, and a batch reads only those of its accounts.
     """
 
     def __init__(
@@ -57,18 +67,24 @@ class ProposalStream(StreamJob):
         lags: DataFrame,
         model: TextModel,
         config: MatchConfig = DEFAULT_CONFIG,
+        buckets: Buckets = Buckets(),
     ):
         super().__init__(spark, folder)
-        self._register, self._model, self._config = register, model, config
-        self._lags = StoredTable(spark, f"{folder}/lags", "account_id bigint, lag_days int, p_date double")
+        self._model, self._config, self._buckets = model, config, buckets
+        entries = register.select("account_id", "entry_id", *REQUIRED, buckets.number)
+        self._register = materialize(entries, partition_by=[buckets.name])
+        lag_schema = "account_id bigint, lag_days int, p_date double"
+        self._lags = StoredTable(spark, f"{folder}/lags", lag_schema, buckets=buckets)
         self._lags.put(lags, version=0)
         schema = "account_id bigint, line_id bigint, entry_id bigint, confidence_score double, is_anomaly boolean"
         self._proposals = StoredTable(spark, f"{folder}/proposals", schema)
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         touched = pin(batch.select("account_id").distinct())
-        ledgers = Ledgers(batch, join_lookup(self._register, touched, ["account_id"], "semi"))
-        matches = PartnerSearch(ledgers.stacked(), self._model, self._config).matches(self._lags.read())
+        buckets = self._buckets.touched_by(touched)
+        register = self._register.where(F.col(self._buckets.name).isin(buckets))
+        ledgers = Ledgers(batch, join_lookup(register, touched, ["account_id"], "semi"))
+        matches = PartnerSearch(ledgers.stacked(), self._model, self._config).matches(self._lags.read(buckets=buckets))
         proposals = ledgers.per_bank_row(matches, "entry_id", "confidence_score")
         self._proposals.put(proposals.withColumn("is_anomaly", F.col("entry_id").isNull()), number)
 

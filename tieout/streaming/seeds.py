@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tieout.operators.frames import stack, sum_counts
 from tieout.operators.lags import lag_shares
 from tieout.operators.seeding import tally_amounts
-from tieout.sources.stored import StoredTable
+from tieout.sources.stored import Buckets, StoredTable
 from tieout.streaming.job import StreamJob
 
 _AMOUNT = ["account_id", "amount"]
@@ -22,10 +22,10 @@ class SeedStream(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: Buckets | None = None):
         super().__init__(spark, folder)
         schema = "account_id bigint, line_id bigint, entry_id bigint, amount decimal(18,2), lag_days int"
-        self.seeds = StoredTable(spark, f"{folder}/seeds", schema, _AMOUNT)
+        self.seeds = StoredTable(spark, f"{folder}/seeds", schema, _AMOUNT, buckets=buckets)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         on_both_sides = tally_amounts(stream, ["account_id"]).where("bank_count > 0 AND register_count > 0")
@@ -40,17 +40,20 @@ class SeedStream(StreamJob):
 
 
 class LagModelStream(SeedStream):
-    """Keeps each bank's lag model, adding new seeds to its counts and subtracting withdrawn ones."""
+    """Keeps each bank's lag model, adding new seeds to its counts and subtracting withdrawn ones.
 
-    def __init__(self, spark: SparkSession, folder: str, accounts: DataFrame):
-        super().__init__(spark, folder)
-        self._banks = accounts.select("account_id", "bank_code")
+    Only the `buckets` of the accounts in which an amount recurred are searched for withdrawn seeds.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, accounts: DataFrame, buckets: Buckets = Buckets()):
+        super().__init__(spark, folder, buckets)
+        self._banks, self._buckets = accounts.select("account_id", "bank_code"), buckets
         self._counts = StoredTable(spark, f"{folder}/lags", "bank_code string, lag_days int, n bigint", ["bank_code"])
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         super().absorb(batch, number)
         found, recurred = batch.where("shared_unique"), batch.where("NOT shared_unique")
-        withdrawn = self.seeds.read(before=number).join(recurred, _AMOUNT, "semi")
+        withdrawn = self.seeds.read(number, self._buckets.touched_by(recurred)).join(recurred, _AMOUNT, "semi")
         changes = (
             stack(found.withColumn("n", F.lit(1)), withdrawn.withColumn("n", F.lit(-1)))
             .where(F.col("lag_days").isNotNull())
