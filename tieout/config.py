@@ -16,7 +16,9 @@ class Weights(NamedTuple):
 
 @dataclass(frozen=True)
 class TileSizes:
-    """How many rows one task compares at a time. They change the speed of a search, never its result.
+    """How many rows one task compares at a time. They change the speed of an exact search, never its result.
+
+    An approximate search and the best assignment may choose other pairs, always within their stated bounds.
 
     Attributes:
         candidates: An account with at most this many candidates is searched as a single block.
@@ -24,15 +26,17 @@ class TileSizes:
         seekers: Rows that are compared with one block in one tile.
         unpruned_blocks: While the larger accounts together have at most this many times `candidates` squared pairs,
             every block is visited. The default is about as much work as the extra jobs that pruning takes.
+        edges: Candidate pairs that one task of an auction holds.
     """
 
     candidates: int = 8192
     block: int = 1024
     seekers: int = 1024
     unpruned_blocks: int = 32
+    edges: int = 4_000_000
 
     def __post_init__(self) -> None:
-        if min(self.candidates, self.block, self.seekers) < 1:
+        if min(self.candidates, self.block, self.seekers, self.edges) < 1:
             raise ValueError(f"tile sizes must be positive, got {self}")
 
 

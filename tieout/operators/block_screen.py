@@ -18,7 +18,7 @@ from tieout.arrays import numbers
 from tieout.config import Weights
 from tieout.operators.block_search import NO_FLOOR, BlockSearch, Goal
 from tieout.operators.skew import join_lookup
-from tieout.operators.text_pairs import similarity_strips, text_tiles
+from tieout.operators.text_pairs import near_text_tiles, similarity_strips
 from tieout.operators.tiles import Tile, map_tiles, same_names
 from tieout.scratch import materialize
 from tieout.session import together
@@ -56,15 +56,19 @@ def promising_visits(
         lambda: materialize(seekers.groupBy(*keys, "text").agg(F.min("need").alias("need"))),
         lambda: materialize(blocks.select(*keys, "block", "text").distinct()),
     )
-    # A leading text may lie in the seeker's own cell, where it does not count.
-    lead, lead_alone = (np.inf if "cell" in seekers.columns else _lead(goal, p_date, amount) for amount in (1, 0))
-    similar = map_tiles(
-        *text_tiles(wanted, held, keys, search.scorer, search.config.tiles, right_by="block"),
+    # A leading text counts for nothing if it lies in the seeker's own cell or has too high a price.
+    leaders_count = "cell" not in seekers.columns and not goal.priced
+    lead, lead_alone = (_lead(goal, p_date, amount) if leaders_count else np.inf for amount in (1, 0))
+    peaks = map_tiles(
+        *near_text_tiles(wanted, held, keys, search.scorer, search.config.tiles, right_by="block"),
         partial(_similar_blocks, search.scorer.space, goal.keep, lead),
         order=["block"],
         copied=[same_names(*keys, "text"), same_names("block")],
         computed="similarity double, behind double",
     )
+    similar = peaks.groupBy(*keys, "text", "block").agg(
+        F.max("similarity").alias("similarity"), F.min("behind").alias("behind")
+    )
     spans = blocks.groupBy(*keys, "block").agg(F.min("cents").alias("low"), F.max("cents").alias("high"))
     near = F.greatest(F.col("low") - F.col("cents"), F.col("cents") - F.col("high")) < search.config.amount_scale * 100
 
@@ -83,7 +87,7 @@ def _lead(goal: Goal, p_date: float, amount: float) -> float:
     """How far behind in similarity a pair with at most these other two terms can be, and still win."""
 
     def made_up_for(weights: Weights) -> float:
-        least_added = min(weights.date, 0) * (p_date > 0) + min(weights.amount, 0)
+        least_added = min(weights.date, 0) * (p_date > 0) + min(weights.amount, 0) - goal.margin
         return (most_added(weights, p_date, amount) - least_added) / weights.text if weights.text > 0 else np.inf
 
     return max(map(made_up_for, goal.weightings))

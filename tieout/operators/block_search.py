@@ -8,21 +8,24 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.arrays import matrix, numbers
 from tieout.config import MatchConfig, Weights
-from tieout.functions.scores import SCORE_UNITS, TERMS
-from tieout.operators.frames import top_per
+from tieout.functions.scores import SCORE_UNITS, TERMS, settled
+from tieout.operators.frames import first_per, top_per
 from tieout.operators.ledgers import BANK, OTHER_SIDE, side_names
 from tieout.operators.skew import split_busy
-from tieout.operators.tile_scores import BatchTerms, TermRules, score_units
+from tieout.operators.tile_scores import BatchTerms, TermRules, least_score, score_units, weighted_sums
 from tieout.operators.tiles import Tile, map_tiles, same_names
 from tieout.text.model import TextScorer
 
 NO_FLOOR = float("-inf")
 
+# In a priced search, the largest share of a confidence that is taken off at random to break ties.
+DITHER = 0.001
+
 # With more scores than this per seeker, it pays to drop hopeless candidates before trying every weighting.
 _SIFT_FROM = 2048
 
@@ -33,13 +36,25 @@ _FOUND = ", ".join(["weighting int", "candidate_rank int", *(f"{n} double" for n
 class Goal:
     """What to return per seeker: under each weighting, the `keep` best candidates that reach `floor`.
 
-    With `whole_rows`, a pair comes with the ledger columns of both its rows.
+    Attributes:
+        whole_rows: A pair comes with the ledger columns of both its rows.
+        margin: Return every confidence at most this far below the best, each with its earliest candidate.
+        priced: Rank the pairs that reach the floor by their surplus over the candidate's `price`, and return that as
+            their score if it is not negative. The rows' random `lot`s dither it, so that equal rows choose differently.
+        least_p_date: Overlook the pairs with a lower date term.
     """
 
     weightings: tuple[Weights, ...]
     keep: int
     floor: float
     whole_rows: bool = False
+    margin: float = 0.0
+    priced: bool = False
+    least_p_date: float = 0.0
+
+    @property
+    def least_returned(self) -> float:
+        return 0.0 if self.priced else self.floor
 
 
 @dataclass(frozen=True)
@@ -87,6 +102,12 @@ class BlockSearch:
 def merge_blocks(found: DataFrame, scope: Sequence[str], goal: Goal, overlapping: bool = False) -> DataFrame:
     """Each seeker's best pairs among those found in several blocks. `overlapping` blocks may find a pair twice."""
     seeker = ["row_id", *scope, "weighting"]
+    if goal.margin:
+        best_first = Window.partitionBy(*seeker).orderBy(F.desc("confidence_score"))
+        behind = settled(F.first("confidence_score").over(best_first) - F.col("confidence_score"))
+        distinct = first_per(found.repartition(*seeker), [*seeker, "confidence_score"], ["partner_id"])
+        ranked = distinct.withColumns({"candidate_rank": F.row_number().over(best_first), "behind": behind})
+        return ranked.where(F.col("behind") <= goal.margin).drop("behind")
     if overlapping and goal.keep > 1:
         found = found.repartition(*seeker).dropDuplicates([*seeker, "partner_id"])
     return top_per(found, seeker, [F.desc("confidence_score"), "partner_id"], goal.keep, "candidate_rank")
@@ -95,34 +116,50 @@ def merge_blocks(found: DataFrame, scope: Sequence[str], goal: Goal, overlapping
 def _best_in_tiles(
     rules: TermRules, goal: Goal, batch: pa.RecordBatch, tiles: Sequence[Tile]
 ) -> Iterator[Sequence[np.ndarray]]:
-    """Kernel: the top candidates of each seeker. Candidates come in id order, so the first maximum wins ties."""
+    """Kernel: the top candidates of each seeker."""
     scorer, weights = BatchTerms(rules, batch), np.array(goal.weightings)
     bars = matrix(batch.column("bars")) if "bars" in batch.column_names else None
+    prices, lots = (numbers(batch, "price"), numbers(batch, "lot").view(np.uint32) | 1) if goal.priced else (None, None)
     cells = numbers(batch, "cell") if "cell" in batch.column_names else None
+    winners_only = goal.keep == 1 and cells is None and not (goal.margin or goal.priced or goal.least_p_date)
     for tile in tiles:
         every_candidate = np.arange(tile[1].start, tile[1].stop)
-        sift = len(weights) > 1 and len(weights) * len(every_candidate) > _SIFT_FROM and goal.keep == 1
+        sift = winners_only and len(weights) > 1 and len(weights) * len(every_candidate) > _SIFT_FROM
         for start, terms in scorer.strips(tile):
             candidates = every_candidate
-            if sift and cells is None:
+            if sift:
                 contending = _contenders(weights, terms)
                 candidates, terms = candidates[contending], terms.take(contending, axis=2)
             _, height, width = terms.shape
-            units = score_units(weights, terms)
+            scores = weighted_sums(weights, terms)
             if cells is not None:
-                np.copyto(units, -np.inf, where=cells[start : start + height, None] == cells[candidates])
-            units = units.reshape(-1, width)
-            line = np.arange(len(units))
-            weighting, row = np.divmod(line, height)
-            least = goal.floor if bars is None else bars[start + row, weighting]
-            for rank in range(1, min(goal.keep, width) + 1):
-                best = units.argmax(axis=1)
-                score = units[line, best] / SCORE_UNITS
-                units[line, best] = -np.inf
-                ranks = np.full(len(line), rank)
-                found = (start + row, candidates[best], weighting, ranks, *terms[:, row, best], score)
-                wanted = ((score >= least) & np.isfinite(score)).nonzero()[0]
-                yield [column[wanted] for column in found]
+                np.copyto(scores, -np.inf, where=cells[start : start + height, None] == cells[candidates])
+            if goal.least_p_date:
+                np.copyto(scores, -np.inf, where=terms[1] < goal.least_p_date)
+            if goal.priced:
+                scores[scores < least_score(np.rint(goal.floor * SCORE_UNITS))] = -np.inf
+                scores *= 1 - np.outer(lots[start : start + height], lots[candidates]) * (DITHER / 2**32)
+                scores -= prices[candidates]
+            least = goal.least_returned if bars is None else bars[start : start + height].T.ravel()
+            for rank, (line, best, score) in enumerate(_ranked(scores.reshape(-1, width), least, goal), 1):
+                weighting, row = np.divmod(line, height)
+                yield start + row, candidates[best], weighting, np.full(len(line), rank), *terms[:, row, best], score
+
+
+def _ranked(scores: np.ndarray, least: np.ndarray | float, goal: Goal) -> Iterator[tuple[np.ndarray, ...]]:
+    """Rank by rank: the lines that still have a rounded score of `least`, its first column, and that score."""
+    lines = np.arange(len(scores))
+    for _ in range(scores.shape[1] if goal.margin else goal.keep):
+        units = score_units(scores.max(axis=1))
+        tied, score = scores >= least_score(units)[:, None], units / SCORE_UNITS
+        best, wanted = tied.argmax(axis=1), (score >= least) & np.isfinite(score)
+        if not wanted.any():
+            return
+        yield lines[wanted], best[wanted], score[wanted]
+        if goal.margin:
+            scores[tied], least = -np.inf, np.maximum(least, score - goal.margin - 1 / SCORE_UNITS)
+        else:
+            scores[lines, best] = -np.inf
 
 
 def _contenders(weights: np.ndarray, terms: np.ndarray) -> np.ndarray:

@@ -12,6 +12,7 @@ A block is skipped only when its ceiling proves that it holds no better or tied
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 from typing import NamedTuple
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tieout.config import Weights
 from tieout.functions.dates import whole_days
-from tieout.operators.block_screen import most_added, needed_similarity, promising_visits
+from tieout.operators.block_screen import MARGIN, most_added, needed_similarity, promising_visits
 from tieout.operators.block_search import NO_FLOOR, BlockSearch, Goal, merge_blocks
 from tieout.operators.frames import first_per
 from tieout.operators.ordering import cut_in_order
@@ -61,7 +62,9 @@ class CrowdedSearch:
     def best(self, lags: DataFrame, goal: Goal) -> DataFrame:
         """What `BlockSearch.best` would give if each scope were one block. `lags` are packed."""
         blocks, _ = together(lags.sparkSession, lambda: self._blocks(goal.keep), lambda: self._seekers)
-        found = self._visit(self._likely_visits(blocks, lags, goal), blocks.by_date, lags, goal)
+        # What a row that gives up is left with must not depend on which other days share its blocks.
+        first_goal = replace(goal, least_p_date=LIKELY_LAG) if self._give_up else goal
+        found = self._visit(self._likely_visits(blocks, lags, goal), blocks.by_date, lags, first_goal)
         if goal.floor < max(map(beyond_unlikely_lags, goal.weightings)):
             near = materialize(found)
             unsettled = materialize(self._unsettled(near, goal))
@@ -118,8 +121,10 @@ class CrowdedSearch:
         keys, places = [*self._scope, "row_id"], range(len(goal.weightings))
         last_kept = F.array(*(F.expr(f"max(confidence_score) FILTER (WHERE weighting = {place})") for place in places))
         found = near.where(F.col("candidate_rank") == goal.keep).groupBy(*keys).agg(last_kept.alias("found"))
-        bars = [F.nvl(F.col("found")[place], F.lit(goal.floor)) for place in places]
-        need, need_alone = (needed_similarity(goal.weightings, bars, LIKELY_LAG, amount) for amount in (1, 0))
+        leeway = goal.margin and goal.margin + MARGIN
+        bars = [F.greatest(F.col("found")[place] - leeway, F.lit(goal.least_returned)) for place in places]
+        confidences = [F.greatest(bar, F.lit(goal.floor)) for bar in bars]
+        need, need_alone = (needed_similarity(goal.weightings, confidences, LIKELY_LAG, amount) for amount in (1, 0))
         seekers = self._seekers.join(found, keys, "left").withColumns(
             {"need": need, "need_alone": need_alone, "bars": F.array(*bars)}
         )
@@ -128,7 +133,9 @@ class CrowdedSearch:
     def _without_costliest(self, seekers: DataFrame) -> DataFrame:
         """Drop the seekers that need the least similarity and so would visit most blocks, as far as allowed."""
         band, account = [*self._scope, "band"], Window.partitionBy(*self._scope)
-        banded = seekers.withColumn("band", F.round(F.greatest("need", F.lit(-1.0)), 2))
+        # All rows that have found nothing yet need the same, so bands are cut finer by a hash.
+        place = F.floor(F.greatest("need", F.lit(-1.0)) * 100) * 32 + F.pmod(F.hash("row_id"), F.lit(32))
+        banded = seekers.withColumn("band", place)
         given_up = (
             banded.groupBy(*band)
             .agg(

@@ -89,6 +89,13 @@ class Ledgers:
         """Attach both rows to pairs among which only register rows may be shared."""
         return self.with_bank(self.with_register(pairs))
 
+    def with_extras(self, pairs: DataFrame) -> DataFrame:
+        """Fill in `balance`, `category` and `notes` on pairs and half pairs."""
+        for side, ledger in ((REGISTER, self.register), (BANK, self.bank)):
+            keys = row_key(ROW_ID[side], self.scope)
+            pairs = join_lookup(pairs.drop(*EXTRAS[side]), ledger.select(*keys, *EXTRAS[side]), keys, "left")
+        return pairs
+
     def locate(self, pairs: DataFrame) -> DataFrame:
         """`with_both` for pairs that name no scope, for ledgers whose row ids are unique across scopes.
 
@@ -114,13 +121,16 @@ def require_columns(frame: DataFrame, names: Sequence[str], what: str) -> None:
 
 
 def checked(ledger: DataFrame, side: str, scope: Sequence[str]) -> DataFrame:
-    """The ledger's known columns in their standard types. Absent optional columns are null."""
+    """The ledger's known columns in their standard types. Absent optional columns are null.
+
+    Dates given as ISO text keep their time of day.
+    """
     require_columns(ledger, [*scope, ROW_ID[side], *REQUIRED], f"the {side} ledger")
     date_type = ledger.schema["txn_date"].dataType
     types = {
         ROW_ID[side]: "bigint",
         "transaction_id": "string",
-        "txn_date": "date" if isinstance(date_type, StringType) else date_type.simpleString(),
+        "txn_date": "timestamp_ntz" if isinstance(date_type, StringType) else date_type.simpleString(),
         "description": "string",
         "amount": MONEY,
         **OPTIONAL[side],

@@ -35,6 +35,11 @@ class Reconciliation(PairScoring):
     Each step runs when it is first needed, and those that several outputs share are stored.
     """
 
+    def restricted_to(self, rows: DataFrame) -> Reconciliation:
+        """The run of just the scopes that `rows` name. Scopes are independent, so their results are the same."""
+        ledgers = self.ledgers.restricted_to(materialize(rows.select(*self.scope).distinct()))
+        return Reconciliation(ledgers.bank, ledgers.register, self.model, self.config)
+
     @cached_property
     def _split(self) -> AmountSplit:
         rows = self.ledgers.stacked(extras=True)

@@ -34,8 +34,9 @@ class PartnerSearch:
     Args:
         seeker: The side whose rows look for partners among all rows of the other side in their scope.
         across_cells: The rows have a number `cell`, and only rows of different cells may pair.
-        give_up: The share of a crowded account's matched rows that may miss their best partner to save time.
-            With the default of 0 the search is exact.
+        give_up: The share of a crowded account's matched rows that may miss their best partner to save time. Which
+            rows do depends on that account alone. With the default of 0 the search is exact.
+        priced: The rows have a `price` and a `lot`, and scores are surpluses; see `Goal`.
     """
 
     def __init__(
@@ -46,9 +47,11 @@ class PartnerSearch:
         seeker: str = BANK,
         across_cells: bool = False,
         give_up: float = 0.0,
+        priced: bool = False,
     ):
         self._config, self._scope, self._seeker, self._give_up = config, list(config.scope), seeker, give_up
-        self._rows, self._kept = rows, [*self._scope, "cell"] if across_cells else self._scope
+        self._rows, self._priced = rows, priced
+        self._kept = self._scope + ["cell"] * across_cells + ["price", "lot"] * priced
         self._has_times = not isinstance(rows.schema["txn_date"].dataType, DateType)
         seeking, crowded = f"side = '{seeker}'", f"candidates > {config.tiles.candidates}"
         sizes = (
@@ -79,7 +82,11 @@ class PartnerSearch:
         told apart by their position, `weighting`. The result has the scope, `line_id`, `entry_id`, `weighting`,
         `candidate_rank`, the three terms and `confidence_score`.
         """
-        return self._find(lags, Goal(tuple(weightings) or (self._config.weights,), keep, floor))
+        return self._find(lags, Goal(tuple(weightings) or (self._config.weights,), keep, floor, priced=self._priced))
+
+    def contenders(self, lags: DataFrame, margin: float) -> DataFrame:
+        """Like `best`: the acceptable candidates within `margin` of each seeker's best, one for each confidence."""
+        return self._find(lags, Goal((self._config.weights,), 1, self._config.threshold, margin=margin))
 
     def _find(self, lags: DataFrame, goal: Goal) -> DataFrame:
         rows = search_rows(self._rows, [*self._kept, *side_names(BANK)] if goal.whole_rows else self._kept)
@@ -87,7 +94,7 @@ class PartnerSearch:
         if self._crowded.isEmpty():
             return self._search_ordinary(rows, lags, goal)
         lags, ordinary = materialize(lags), join_lookup(rows, self._crowded, self._scope, "anti")
-        if not self._worth_pruning:
+        if not (self._give_up or self._worth_pruning):
             return stack(self._search_ordinary(ordinary, lags, goal), self._search_every_block(rows, lags, goal))
         # Pruning is a chain of small jobs, which leaves room for the ordinary accounts to be searched meanwhile.
         found = together(

@@ -1,10 +1,12 @@
 """Comparing distinct texts with each other, as matrix products over bounded tiles.
 
-Only the pairs that qualify leave a task. Distinct wordings are far fewer than rows and grow more slowly.
+Only the pairs that qualify leave a task. Distinct wordings are far fewer than rows and grow more slowly. Where even
+they are many, `near_text_tiles` clusters them and leaves out the tiles that are proven to hold no pair.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
@@ -13,18 +15,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.arrays import numbers
 from tieout.config import MatchConfig, TileSizes
 from tieout.functions.scores import SCORE_PLACES
 from tieout.functions.text import filled
+from tieout.operators.frames import first_per, stack
 from tieout.operators.ledgers import BANK, REGISTER, on_side
-from tieout.operators.skew import busy_keys, split_busy
+from tieout.operators.skew import busy_keys, join_lookup, split_busy
 from tieout.operators.tiles import Tile, map_tiles, same_names
-from tieout.scratch import materialize
+from tieout.scratch import materialize, pin
 from tieout.session import together
 from tieout.text.model import TextModel, TextScorer, TextSpace
 
 STRIP_PAIRS = 262_144
 
+# A text further than this angle from every pivot would only widen a cluster, so such texts form one of their own.
+STRAY_ANGLE = math.pi / 4
+
+# Added to every angle, so that float error and rounding never hide a pair.
+ANGLE_MARGIN = 1e-4
+
 
 def text_tiles(
     left: DataFrame, right: DataFrame, keys: Sequence[str], scorer: TextScorer, sizes: TileSizes, right_by: str = "text"
@@ -44,6 +54,43 @@ def text_tiles(
     return [left, right], [*keys, "left_salt", "right_salt"]
 
 
+def near_text_tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], scorer: TextScorer, sizes: TileSizes, right_by: str = "text"
+) -> tuple[list[DataFrame], list[str]]:
+    """Like `text_tiles`, but a left text is only sure to meet the right texts with the similarity that it `need`s.
+
+    The right texts of a key with very many pairs gather around pivots, about the root of their number. Similarities
+    are cosines, so angles obey the triangle inequality: a left text skips a cluster if its angle to the pivot exceeds
+    the cluster's radius by more than the angle that it needs.
+    """
+    counts = stack(left.select(*keys, F.lit(1).alias("lefts")), right.select(*keys, F.lit(1).alias("rights"), "text"))
+    large = pin(
+        counts.groupBy(*keys)
+        .agg(F.count("lefts").alias("lefts"), F.count("rights").alias("rights"), F.min(F.hash("text")).alias("least"))
+        .where(f"double(lefts) * rights > {sizes.unpruned_blocks * sizes.candidates**2}")
+    )
+    if large.isEmpty():
+        return text_tiles(left, right, keys, scorer, sizes, right_by)
+
+    def compared(texts: DataFrame, pivots: DataFrame, kernel: Callable) -> DataFrame:
+        tiles = text_tiles(texts, materialize(pivots), keys, scorer, sizes)
+        copied = [same_names(*texts.columns), {"pivot": "text"}]
+        return map_tiles(*tiles, partial(kernel, scorer.space), copied=copied, computed="angle double")
+
+    held = materialize(join_lookup(right.select(*keys, "text").distinct(), large, keys))
+    is_pivot = f"(bigint(hash(text)) - least) % greatest({sizes.block}, ceil(sqrt(rights))) = 0"
+    nearest = compared(held.select(*keys, "text"), held.where(is_pivot).select(*keys, "text"), _nearest_pivots)
+    homes = materialize(first_per(nearest, [*keys, "text"], ["angle", "pivot"]).where(F.col("angle") <= STRAY_ANGLE))
+    clusters = homes.groupBy(*keys, F.col("pivot").alias("text")).agg(F.max("angle").alias("radius"))
+    visits = stack(left, compared(join_lookup(left, large, keys, "semi"), clusters, _pivots_in_reach))
+    cluster = F.xxhash64("pivot", F.col("pivot").isNull())
+    placed = (
+        materialize(rows.withColumn("cluster", cluster).drop("pivot", "angle"))
+        for rows in (visits, join_lookup(right, homes, [*keys, "text"], "left"))
+    )
+    return text_tiles(*placed, [*keys, "cluster"], scorer, sizes, right_by)
+
+
 def similarity_strips(space: TextSpace, left: slice, right: slice) -> Iterator[tuple[int, np.ndarray]]:
     """Yield the batch position of a strip's first left text and its similarities with the right texts."""
     if left.start == left.stop or right.start == right.stop:
@@ -55,23 +102,28 @@ def similarity_strips(space: TextSpace, left: slice, right: slice) -> Iterator[t
 
 
 def join_similar_texts(rows: DataFrame, model: TextModel, config: MatchConfig) -> DataFrame:
-    """Per scope, every bank text and register text of the stacked rows that reach the threshold on text alone."""
-    scope = list(config.scope)
-    counted = rows.groupBy(*scope, "side", filled(F.col("description")).alias("text")).agg(F.count("*").alias("rows"))
-    texts, scorer = together(rows.sparkSession, lambda: materialize(counted), lambda: model.scorer(rows))
+    """Per scope, every bank text and register text of the stacked rows that reach the threshold on text alone.
+
+    Only gists are compared, and the pairs that qualify are then spelled out in the texts that have those gists.
+    """
+    scope, scorer = list(config.scope), model.scorer(rows)
+    counted = rows.groupBy(*scope, "side", filled(F.col("description")).alias("description")).count()
+    texts = materialize(counted.withColumn("text", scorer.gist("description")))
     bank, register = (texts.where(on_side(side)).drop("side") for side in (BANK, REGISTER))
-    inputs, keys = text_tiles(bank, register, scope, scorer, config.tiles)
     least = round(config.threshold / config.weights.text, SCORE_PLACES)
-    return map_tiles(
-        inputs,
-        keys,
+    wanted, held = (materialize(side.select(*scope, "text").distinct()) for side in (bank, register))
+    similar = map_tiles(
+        *near_text_tiles(wanted.withColumn("need", F.lit(least)), held, scope, scorer, config.tiles),
         partial(_pairs_reaching, scorer.space, least),
-        copied=[
-            {**same_names(*scope), "description_bank": "text", "bank_rows": "rows"},
-            {"description_check": "text", "register_rows": "rows"},
-        ],
+        copied=[{**same_names(*scope), "bank_gist": "text"}, {"register_gist": "text"}],
         computed="text_score double",
-    ).select(*scope, "description_bank", "description_check", "text_score", "bank_rows", "register_rows")
+    )
+    bank = bank.toDF(*scope, "description_bank", "bank_rows", "bank_gist")
+    register = register.toDF(*scope, "description_check", "register_rows", "register_gist")
+    spelled = materialize(join_lookup(bank, materialize(similar), [*scope, "bank_gist"]))
+    return join_lookup(spelled, register, [*scope, "register_gist"]).select(
+        *scope, "description_bank", "description_check", "text_score", "bank_rows", "register_rows"
+    )
 
 
 def _pairs_reaching(
@@ -83,3 +135,28 @@ def _pairs_reaching(
             scores = similarities.round(SCORE_PLACES)
             row, column = np.nonzero(scores >= least)
             yield start + row, right.start + column, scores[row, column]
+
+
+def _nearest_pivots(
+    build_space: Callable[[pa.Array], TextSpace], batch: pa.RecordBatch, tiles: Sequence[Tile]
+) -> Iterator[tuple[np.ndarray, ...]]:
+    space = build_space(batch.column("features"))
+    for texts, pivots in tiles:
+        for start, cosines in similarity_strips(space, texts, pivots):
+            yield start + np.arange(len(cosines)), pivots.start + cosines.argmax(axis=1), _angles(cosines.max(axis=1))
+
+
+def _pivots_in_reach(
+    build_space: Callable[[pa.Array], TextSpace], batch: pa.RecordBatch, tiles: Sequence[Tile]
+) -> Iterator[tuple[np.ndarray, ...]]:
+    space = build_space(batch.column("features"))
+    reach, radii = _angles(numbers(batch, "need")) + ANGLE_MARGIN, numbers(batch, "radius")
+    for texts, pivots in tiles:
+        for start, cosines in similarity_strips(space, texts, pivots):
+            angles = _angles(cosines)
+            row, column = np.nonzero(angles <= reach[start : start + len(angles), None] + radii[pivots])
+            yield start + row, pivots.start + column, angles[row, column]
+
+
+def _angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(cosines.clip(-1, 1))

@@ -2,6 +2,8 @@
 
 A scoring tile has three inputs: *seekers*, the rows that look for a partner; *candidates*, the rows of the
 other ledger; and one row with the scope's lag model. `search_rows` and `packed_lags` make them.
+
+Every float operation here is that of the columns in `functions.scores`, in the same order, so both give the same bits.
 """
 
 from __future__ import annotations
@@ -58,7 +60,7 @@ class BatchTerms:
     """Scores the tiles of one Arrow batch, whose texts are encoded once."""
 
     def __init__(self, rules: TermRules, batch: pa.RecordBatch):
-        self._scale_cents = rules.amount_scale * 100
+        self._amount_scale = rules.amount_scale
         self._space = rules.space(batch.column("features"))
         self._moments = [numbers(batch, "moment", far) * rules.lag_sign for far in (_FAR, -_FAR)]
         self._cents = [numbers(batch, "cents", far) for far in (_FAR, -_FAR)]
@@ -89,7 +91,8 @@ class BatchTerms:
             days = (self._moments[0][strip, None] - moments) // DAY_MICROS
             p_date.take(days - first_lag, mode="clip").take(moment_of, axis=1, out=date, mode="clip")
             np.subtract(self._cents[0][strip, None], self._cents[1][candidates], out=gaps)
-            np.multiply(np.abs(gaps, out=gaps), -1 / self._scale_cents, out=amount)
+            np.divide(np.abs(gaps, out=gaps), 100, out=amount)
+            amount /= -self._amount_scale
             amount += 1
             np.maximum(amount, 0, out=amount)
             yield start, terms
@@ -104,8 +107,22 @@ class BatchTerms:
         return first, table
 
 
-def score_units(weights: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    """Confidences in whole `SCORE_UNITS`, shaped (weightings, seekers, candidates)."""
-    units = np.dot(weights * SCORE_UNITS, terms.reshape(3, -1))
-    units += 0.5
-    return np.floor(units, out=units).reshape(-1, *terms.shape[1:])
+def weighted_sums(weights: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """Confidences before rounding, shaped (weightings, seekers, candidates)."""
+    text, date, amount = weights.T[:, :, None, None]
+    sums = text * terms[0]
+    sums += date * terms[1]
+    sums += amount * terms[2]
+    return sums
+
+
+def score_units(scores: np.ndarray) -> np.ndarray:
+    """Scores in whole `SCORE_UNITS`, with decimal halves rounded away from zero."""
+    below = np.floor(scores * SCORE_UNITS)
+    return below + (scores >= least_score(below + 1))
+
+
+def least_score(units: np.ndarray | float) -> np.ndarray:
+    """The smallest score that rounds to `units`. Comparing with it saves rounding every score."""
+    half = np.asarray((units - 0.5) / SCORE_UNITS)
+    return np.nextafter(half, 0, out=half, where=half < 0)

@@ -21,6 +21,9 @@ from tieout.functions.text import filled
 from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
 
+# Further places depend on the order in which products are summed. Without them, equal texts score exactly 1.
+COSINE_PLACES = 14
+
 
 class TextSpace(Protocol):
     """The distinct texts of one Arrow batch. `codes` gives the text of each row."""
@@ -43,10 +46,10 @@ class VectorSpace:
 
     def against(self, right: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
         columns = np.ascontiguousarray(self.vectors[right].T)
-        return lambda left: self.vectors[left] @ columns
+        return lambda left: (self.vectors[left] @ columns).round(COSINE_PLACES)
 
     def paired(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return np.einsum("ij,ij->i", self.vectors[left], self.vectors[right])
+        return np.einsum("ij,ij->i", self.vectors[left], self.vectors[right]).round(COSINE_PLACES)
 
 
 class TextModel(ABC):
