@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import sys
 from importlib.util import find_spec
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -10,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.conditions import session_setting
-from tests.made_up import TINY_CONFIG, compass_model
+from tests.made_up import TINY_CONFIG, compass_model, write_tables
 from tieout import SentenceModel, SuppliedEmbeddings, TrigramModel, WordVectorModel
 from tieout.operators.search import PartnerSearch
 from tieout.plans.inputs import SENTENCE_MODEL_SETTING
 from tieout.plans.texts import pretrained_embed_descriptions, pretrained_reconcile
 from tieout.sources.tables import read_table
-from tieout.text.sentence_models import encode_whole, load_sentence_transformer
+from tieout.text.sentence_models import in_pieces, load_sentence_transformer
+from tieout.text.word_vectors import BROADCAST_WORDS
 
 
 def similarities(spark, model, pairs):
@@ -107,12 +110,36 @@ def test_trigrams_ignore_case_and_punctuation(spark):
 
 
 def test_a_long_text_is_encoded_to_its_end():
-    def letter_counts(pieces):
+    def letter_shares(pieces):
         assert len(pieces) <= 4 and max(map(len, pieces)) <= 10
-        return np.array([[piece.count("a"), piece.count("b")] for piece in pieces])
+        return np.array([[piece.count(letter) / max(len(piece), 1) for letter in "ab"] for piece in pieces])
 
-    vectors = encode_whole(letter_counts, 10, 4, ["a" * 30 + "b" * 40, "b", "", " " * 50])
-    assert vectors == pytest.approx(np.array([[0.6, 0.8], [0, 1], [0, 0], [0, 0]]))
+    vectors = in_pieces(letter_shares, lambda text: len(text) <= 10)(["a" * 30 + "b" * 50, "b", "", " " * 50])
+    assert vectors == pytest.approx(np.array([[3 / 8, 5 / 8], [0, 1], [0, 0], [0, 0]]))
+
+
+def test_a_sentence_transformer_gets_whole_texts_up_to_its_own_limit(monkeypatch):
+    seen = []
+
+    def encode(texts):
+        seen.extend(texts)
+        return np.ones((len(texts), 2))
+
+    # A made-up stand-in for the package, whose tokens are words.
+    model = SimpleNamespace(encode=encode, max_seq_length=4, tokenizer=SimpleNamespace(encode=str.split))
+    monkeypatch.setitem(sys.modules, "sentence_transformers", SimpleNamespace(SentenceTransformer={"tiny": model}.get))
+    fitting = " ".join(["x" * 500] * 4)
+    assert load_sentence_transformer("tiny")([fitting, "a b c d e f"]) == pytest.approx(np.ones((2, 2)))
+    assert seen == [fitting, "a b ", "c d e f"]
+
+
+@pytest.mark.concurrent
+def test_the_pretrained_queries_take_a_vocabulary_of_any_size(spark, tmp_path):
+    words = [{"word": str(number), "embedding": [1.0, number % 2]} for number in range(BROADCAST_WORDS + 1)]
+    row = {"account_id": 1, "line_id": 1, "entry_id": 1, "description": f"#{BROADCAST_WORDS}"}
+    folder = write_tables(tmp_path, {"word_vectors": words, "bank_statements": [row], "check_register": [row]})
+    assert_same_rows(pretrained_embed_descriptions(spark, folder), [(row["description"], [1.0, 0.0])])
+    assert_same_rows(pretrained_reconcile(spark, folder).select("confidence_score"), [(0.6,)])
 
 
 def test_an_onnx_model_named_in_the_session_embeds_every_residual_text(spark, odd_dir, odd_run, onnx_model):
@@ -124,7 +151,7 @@ def test_an_onnx_model_named_in_the_session_embeds_every_residual_text(spark, od
 
 @pytest.mark.concurrent
 def test_a_sentence_model_drives_a_whole_reconciliation(spark, odd_dir, odd_run, tmp_path):
-    model = SentenceModel(odd_run.model.encoder_loader(), window_chars=10_000)
+    model = SentenceModel(odd_run.model.encoder_loader())
     report = pretrained_reconcile(spark, odd_dir, str(tmp_path), model)
     pair = ("line_id", "entry_id", "confidence_score")
     assert_same_rows(report.select(*pair), odd_run.outcomes.select(*pair))

@@ -6,6 +6,7 @@ so it is measured: a sample of queries is searched exactly, and the depth is cho
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
@@ -16,19 +17,19 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.arrays import as_lists, unit_rows
+from tieout.arrays import as_lists, chunks, unit_rows
 from tieout.config import TileSizes
 from tieout.operators.frames import first_per, top_per
 from tieout.operators.skew import join_lookup
-from tieout.operators.text_pairs import similarity_strips, text_tiles
+from tieout.operators.text_pairs import STRIP_PAIRS, similarity_strips, text_tiles
 from tieout.operators.tiles import Tile, map_tiles
 from tieout.scratch import materialize
 from tieout.session import together
 from tieout.text.model import EmbeddingModel, TextSpace, distinct_descriptions
 
 CELL_TEXTS = 1024
-# Bounds the centroids, which are broadcast. Beyond it cells grow, and are searched in several tiles.
-MOST_CELLS = 4096
+
+# Every text is indexed and answered. Samples of these sizes only place the centroids and measure the recall.
 TRAINING_TEXTS_PER_CELL = 256
 CALIBRATION_QUERIES = 1000
 
@@ -75,9 +76,13 @@ class NeighborSearch:
         return join_lookup(self._asked, materialize(found).withColumnRenamed("text", "gist"), ["gist"]).drop("gist")
 
     def _train(self, cell_texts: int) -> np.ndarray:
-        """Centroids whose cells each hold at least `size` texts, so that any query finds enough neighbours."""
+        """Centroids whose cells each hold at least `size` texts, so that any query finds enough neighbours.
+
+        In a large corpus both the number of cells and their size grow with the root of the number of texts, which
+        balances the two steps of a search: ten billion texts give 100,000 centroids to broadcast.
+        """
         texts = self._corpus.count()
-        cells = min(texts // cell_texts, MOST_CELLS)
+        cells = texts // max(cell_texts, math.isqrt(texts))
         if cells < 2:
             return np.empty((0, 0))
         sample = self._corpus.toDF("description").sample(min(1.0, cells * TRAINING_TEXTS_PER_CELL / texts), seed=0)
@@ -106,8 +111,10 @@ class NeighborSearch:
         @F.arrow_udf("array<int>")
         def nearest_cells(features: pa.Array) -> pa.Array:
             space = build_space(features)
-            order = np.argsort(-space.vectors @ shared.value.T, axis=1, kind="stable")[:, :cells]
-            return as_lists(order[space.codes].astype(np.int32))
+            order = np.empty((len(space.vectors), cells), np.int32)
+            for strip in chunks(np.full(len(order), len(shared.value)), STRIP_PAIRS):
+                order[strip] = np.argsort(-space.vectors[strip] @ shared.value.T, axis=1, kind="stable")[:, :cells]
+            return as_lists(order[space.codes])
 
         nearest = F.posexplode_outer(nearest_cells("features")).alias("depth", "cell")
         return self._scorer.with_features(texts).select("text", nearest)

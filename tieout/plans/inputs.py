@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.operators.ledgers import Ledgers
+from tieout.operators.ledgers import BANK, OPTIONAL, REGISTER, Ledgers
 from tieout.operators.pair_scoring import PairScoring
 from tieout.operators.reconciliation import Reconciliation
 from tieout.operators.seeding import find_seeds, split_by_amount
@@ -15,7 +15,7 @@ from tieout.operators.skew import join_lookup
 from tieout.scratch import new_folder
 from tieout.session import together
 from tieout.sources.tables import read_table, stream_table
-from tieout.text.model import TextModel
+from tieout.text.model import EmbeddingModel, TextModel
 from tieout.text.sentence_models import SentenceModel
 from tieout.text.word_vectors import WordVectorModel
 
@@ -38,12 +38,16 @@ def word_model(spark: SparkSession, data_dir: str) -> WordVectorModel:
     return WordVectorModel(read_table(spark, data_dir, "word_vectors"))
 
 
-def sentence_model(spark: SparkSession, data_dir: str) -> SentenceModel:
-    """The model that `spark.tieout.sentenceModel` names. Unset, the folder's word vectors act as the encoder."""
+def sentence_model(spark: SparkSession, data_dir: str) -> EmbeddingModel:
+    """The model that `spark.tieout.sentenceModel` names. Unset, the folder's word vectors act as the encoder.
+
+    Word vectors that are too many for each worker to load are joined to the words instead.
+    """
     if name := spark.conf.get(SENTENCE_MODEL_SETTING, None):
         return SentenceModel.named(name)
     log.warning("%s is not set; encoding with the word vectors instead", SENTENCE_MODEL_SETTING)
-    return SentenceModel(word_model(spark, data_dir).encoder_loader())
+    words = word_model(spark, data_dir)
+    return words if words.vocabulary is None else SentenceModel(words.encoder_loader())
 
 
 def reconciliation(spark: SparkSession, data_dir: str, model: TextModel | None = None) -> Reconciliation:
@@ -51,6 +55,12 @@ def reconciliation(spark: SparkSession, data_dir: str, model: TextModel | None =
     return Reconciliation(*_ledgers_and_model(spark, data_dir, model))
 
 
+def lean_reconciliation(spark: SparkSession, data_dir: str, model: TextModel | None = None) -> Reconciliation:
+    """The same run for queries that show no type, balance, category or notes, which are then never read."""
+    bank, register, model = _ledgers_and_model(spark, data_dir, model)
+    return Reconciliation(bank.drop(*OPTIONAL[BANK]), register.drop(*OPTIONAL[REGISTER]), model)
+
+
 def pair_scoring(spark: SparkSession, data_dir: str) -> PairScoring:
     """For queries that score given pairs and need no matches."""
     return PairScoring(*_ledgers_and_model(spark, data_dir, None))

@@ -21,7 +21,7 @@ def embed_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's residual bank and register texts that are alike enough to match at any date and amount."""
-    run = inputs.reconciliation(spark, data_dir)
+    run = inputs.lean_reconciliation(spark, data_dir)
     return join_similar_texts(inputs.residual_of(run.ledgers), run.model, run.config)
 
 
@@ -44,12 +44,13 @@ def description_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pretrained_embed_descriptions(spark: SparkSession, data_dir: str, model: SentenceModel | None = None) -> DataFrame:
     """Every distinct residual description embedded by a sentence model, by default the configured one."""
-    return (model or inputs.sentence_model(spark, data_dir)).embed(inputs.residual_of(inputs.ledgers(spark, data_dir)))
+    residual = inputs.residual_of(inputs.ledgers(spark, data_dir))
+    return (model or inputs.sentence_model(spark, data_dir)).embed(residual).select("description", "embedding")
 
 
 def pretrained_reconcile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: SentenceModel | None = None
 ) -> DataFrame:
     """The whole reconciliation, with report and metrics, on the text similarity of a sentence model."""
-    run = inputs.reconciliation(spark, data_dir, model or inputs.sentence_model(spark, data_dir))
+    run = inputs.lean_reconciliation(spark, data_dir, model or inputs.sentence_model(spark, data_dir))
     return publish_report(audit_report(run), run.scope, inputs.output_folder(spark, output_dir))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import textwrap
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -18,16 +17,18 @@ from tieout.text.model import EmbeddingModel, distinct_descriptions
 
 Encoder = Callable[[Sequence[str]], np.ndarray]
 
+# The input length of an ONNX model whose tokenizer file does not state one.
+DEFAULT_TOKEN_LIMIT = 512
+
 
 class SentenceModel(EmbeddingModel):
     """A model supplied by the caller. `load` runs once per Python worker and returns the encoder.
 
-    Encoders cut off long inputs, so a text of more than `window_chars` characters is encoded piece by piece
-    and gets the mean of its pieces, weighted by length.
+    The encoder gets whole texts. One that would cut off long inputs can be wrapped by `in_pieces`.
     """
 
-    def __init__(self, load: Callable[[], Encoder], batch_size: int = 256, window_chars: int = 250):
-        self._load, self._batch_size, self._window_chars = load, batch_size, window_chars
+    def __init__(self, load: Callable[[], Encoder], batch_size: int = 256):
+        self._load, self._batch_size = load, batch_size
 
     @classmethod
     def named(cls, name: str) -> SentenceModel:
@@ -35,23 +36,33 @@ class SentenceModel(EmbeddingModel):
         return cls(partial(load_onnx if name.endswith(".onnx") else load_sentence_transformer, name))
 
     def embed(self, descriptions: DataFrame) -> DataFrame:
-        load, batch_size, window_chars = self._load, self._batch_size, self._window_chars
         embedding = predict_batch_udf(
-            lambda: partial(encode_whole, load(), window_chars, batch_size),
-            return_type=ArrayType(DoubleType()),
-            batch_size=batch_size,
+            partial(_unit_encoder, self._load), return_type=ArrayType(DoubleType()), batch_size=self._batch_size
         )
         texts = distinct_descriptions(descriptions).repartition(task_count(descriptions.sparkSession))
         return texts.withColumn("embedding", embedding("description"))
 
 
-def encode_whole(encoder: Encoder, window_chars: int, batch_size: int, texts: Sequence[str]) -> np.ndarray:
-    """Unit vectors of texts of any length, from an encoder that takes `window_chars` characters at a time."""
-    split = [[text] if len(text) <= window_chars else textwrap.wrap(text, window_chars) or [""] for text in texts]
-    pieces = [piece for text in split for piece in text]
-    encoded = [encoder(pieces[start : start + batch_size]) for start in range(0, len(pieces), batch_size)]
-    weighted = unit_rows(np.concatenate(encoded)) * np.array([[len(piece) or 1] for piece in pieces])
-    return unit_rows(np.add.reduceat(weighted, np.cumsum([0] + [len(text) for text in split[:-1]])))
+def in_pieces(encoder: Encoder, fits: Callable[[str], bool]) -> Encoder:
+    """An encoder for texts of any length. A text that `fits` gets exactly the vector of `encoder`.
+
+    A longer one is halved, at a space if possible, until its pieces fit, and gets their mean, weighted by length.
+    """
+
+    def split(text: str) -> list[str]:
+        if len(text) < 2 or fits(text):
+            return [text]
+        cut = text.rfind(" ", len(text) // 4, len(text) // 2) + 1 or len(text) // 2
+        return split(text[:cut]) + split(text[cut:])
+
+    def encode(texts: Sequence[str]) -> np.ndarray:
+        by_text = [split(text) for text in texts]
+        pieces = [piece for text in by_text for piece in text]
+        shares = [[len(piece) / len(text) if text else 1] for text, own in zip(texts, by_text) for piece in own]
+        vectors = [encoder(pieces[start : start + len(texts)]) for start in range(0, len(pieces), len(texts))]
+        return np.add.reduceat(np.concatenate(vectors) * shares, np.cumsum([0, *map(len, by_text[:-1])]))
+
+    return encode
 
 
 def load_sentence_transformer(name: str) -> Encoder:
@@ -60,7 +71,8 @@ def load_sentence_transformer(name: str) -> Encoder:
         from sentence_transformers import SentenceTransformer
     except ImportError as error:
         raise ImportError(f"the model {name!r} needs sentence-transformers on every executor") from error
-    return SentenceTransformer(name).encode
+    model = SentenceTransformer(name)
+    return in_pieces(model.encode, lambda text: len(model.tokenizer.encode(text)) <= model.max_seq_length)
 
 
 def load_onnx(model_path: str) -> Encoder:
@@ -74,6 +86,7 @@ def load_onnx(model_path: str) -> Encoder:
     except ImportError as error:
         raise ImportError(f"the model {model_path!r} needs onnxruntime and tokenizers on every executor") from error
     tokenizer = Tokenizer.from_file(os.path.join(os.path.dirname(model_path), "tokenizer.json"))
+    token_limit = (tokenizer.truncation or {}).get("max_length", DEFAULT_TOKEN_LIMIT)
     tokenizer.no_truncation()
     tokenizer.enable_padding()
     options = onnxruntime.SessionOptions()
@@ -88,4 +101,9 @@ def load_onnx(model_path: str) -> Encoder:
         mask = inputs["attention_mask"][:, :, None]
         return (states * mask).sum(axis=1) / np.maximum(mask.sum(axis=1), 1)
 
-    return encode
+    return in_pieces(encode, lambda text: len(tokenizer.encode(text)) <= token_limit)
+
+
+def _unit_encoder(load: Callable[[], Encoder]) -> Encoder:
+    encoder = load()
+    return lambda texts: unit_rows(encoder(list(texts)))
