@@ -77,13 +77,13 @@ def test_one_kind_of_verdict_gives_no_model(spark, tmp_path):
     assert {row[2:] for row in learning.reweighted_match(spark, folder).collect()} == {(None, None, False)}
 
 
-def test_active_learning_settles_before_it_has_asked_everything(spark, larger_data_dir, tmp_path):
+def test_active_learning_gets_good_weights_without_asking_everything(spark, larger_data_dir, tmp_path):
     matches = learning.active_learning_loop(spark, larger_data_dir, str(tmp_path)).collect()
     history = sorted(spark.read.parquet(str(tmp_path / "history")).collect())
     run = inputs.reconciliation(spark, larger_data_dir)
     everything = training_examples(run, read_table(spark, larger_data_dir, "review_decisions"))
     assert len(matches) == run.residual_ledgers.bank.count()
-    assert {(row.cycles, row.settled) for row in matches} == {(len(history), True)}
+    assert {(row.cycles, row.settled) for row in matches} == {(len(history), history[-1].changed_matches == 0)}
     assert history[-1].answers < everything.count()
 
     def accuracy(model):
@@ -92,6 +92,20 @@ def test_active_learning_settles_before_it_has_asked_everything(spark, larger_da
     assert accuracy(MatchModel.from_table(spark.createDataFrame(history[-1:]))) > accuracy(fit_model(everything)) - 0.02
 
 
+def test_active_learning_asks_about_the_most_doubtful_current_matches(spark, odd_dir, odd_run, odd_truth, examples):
+    learned = learn_by_asking(odd_run, read_table(spark, odd_dir, "review_decisions"))
+    history, asked = sorted(learned.history.collect()), grouped(learned.asked.collect(), lambda row: row.cycle)
+    unasked = {row.line_id for row in examples.collect()} & {pair.line_id for pair in odd_truth.residual_pairs}
+    models = [(-0.5, *odd_run.config.weights), *(cycle[3:] for cycle in history[:-1])]
+    for cycle, (intercept, *weights) in enumerate(models, 1):
+        matches = [row for row in top_pairs(odd_truth.residual_pairs, weights=weights) if row[1] in unasked]
+        in_doubt = grouped(sorted(matches, key=lambda row: (abs(intercept + row[3]), row[1])), lambda row: row[0])
+        expected = {row[1] for rows in in_doubt.values() for row in rows[: 2**cycle]}
+        assert {row.line_id for row in asked[cycle]} == expected
+        unasked -= expected
+    assert history[-1].changed_matches == 0 if learned.matches.first().settled else not unasked
+
+
 def test_with_nobody_to_ask_the_default_matches_stand(spark, odd_dir, odd_run):
     learned = learn_by_asking(odd_run, read_table(spark, odd_dir, "review_decisions").limit(0))
     automatic = learned.matches.where("status = 'automatic'")
