@@ -7,9 +7,13 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.made_up import TINY_CONFIG
+from tests.made_up import TINY_CONFIG, odd_tables, write_tables
 from tieout import Reconciliation, audit_report
-from tieout.plans import profiling, seeding, uploads
+from tieout.operators import reconciliation
+from tieout.operators.search import PartnerSearch
+from tieout.plans import evaluation, profiling, reporting, seeding, streams, uploads
+from tieout.sources import stored
+from tieout.sources.tables import read_folders
 
 
 def plan_of(frame) -> str:
@@ -55,3 +59,45 @@ def test_a_report_scans_each_ledger_once(odd_run, written_plans):
 @pytest.mark.parametrize("query", [seeding.unique_amount_match, uploads.csv_scan, profiling.ledger_profile])
 def test_work_without_a_text_model_stays_in_the_jvm(spark, odd_dir, query):
     assert not re.search("Python|Arrow|Pandas", plan_of(query(spark, odd_dir)))
+
+
+def test_metrics_never_read_the_optional_columns(spark, odd_dir, written_plans):
+    plans = "\n".join([plan_of(evaluation.match_metrics(spark, odd_dir)), *written_plans])
+    scanned = " ".join(re.findall(r"FileScan parquet \[(.*?)\]", plans))
+    assert "description" in scanned and not re.search("notes|balance|category", scanned)
+
+
+def test_a_lookup_searches_only_the_requested_accounts(spark, tmp_path, monkeypatch):
+    searched = set()
+
+    def recording(rows, *settings):
+        searched.update(row.account_id for row in rows.collect())
+        return PartnerSearch(rows, *settings)
+
+    monkeypatch.setattr(reconciliation, "PartnerSearch", recording)
+    tables = {**odd_tables(seed=1), "lookup_requests": [{"request_id": 1, "account_id": 10, "transaction_id": "R1"}]}
+    assert reporting.lookup_by_id(spark, write_tables(tmp_path, tables)).count() == 1
+    assert searched == {10}
+
+
+@pytest.mark.parametrize(
+    "query, table",
+    [
+        (streams.stream_reconcile, "ledger_rows"),
+        (streams.stream_lag_model, "seeds"),
+        (streams.stream_scored_match, "lags"),
+    ],
+)
+def test_a_batch_of_one_account_reads_one_bucket(spark, tmp_path, monkeypatch, query, table):
+    tables, output, folders = odd_tables(seed=1), str(tmp_path / "output"), []
+
+    def recording(session, paths, schema, **options):
+        folders.extend(path for path in paths if f"/{table}/" in path)
+        return read_folders(session, paths, schema, **options)
+
+    query(spark, write_tables(tmp_path, tables), output)
+    again = [{**row, "line_id": -row["line_id"]} for row in tables["bank_statements"] if row["account_id"] == 10]
+    monkeypatch.setattr(stored, "read_folders", recording)
+    query(spark, write_tables(tmp_path, {"bank_statements": again}, part=1), output)
+    (bucket,) = {folder.rpartition("/")[2] for folder in folders}
+    assert bucket.startswith("bucket_of_") and len(list(tmp_path.glob(f"output/{table}/changes/0/bucket_of_*"))) > 1

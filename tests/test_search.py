@@ -5,18 +5,20 @@ from __future__ import annotations
 from collections import Counter
 from itertools import product
 
+import numpy as np
 import pytest
 
 from tests import made_up
-from tests.brute_force import BruteForce, top_pairs
+from tests.brute_force import BruteForce, grouped, top_pairs
 from tests.compare import assert_same_rows
 from tests.made_up import TINY_CONFIG
-from tieout import MatchConfig, TileSizes, TrigramModel, Weights
+from tieout import MatchConfig, SuppliedEmbeddings, TileSizes, TrigramModel, Weights
 from tieout.operators.block_search import NO_FLOOR
 from tieout.operators.ledgers import REGISTER
 from tieout.operators.search import PartnerSearch
-from tieout.operators.text_pairs import join_similar_texts
+from tieout.operators.text_pairs import join_similar_texts, near_text_tiles
 from tieout.plans import inputs
+from tieout.plans.matching import GIVE_UP
 
 pytestmark = pytest.mark.concurrent
 
@@ -86,6 +88,24 @@ def test_the_text_join_does_not_depend_on_tiles(odd_run):
     assert_same_rows(small, whole)
 
 
+def test_four_times_the_texts_cost_far_fewer_than_sixteen_times_the_comparisons(spark):
+    def comparisons(size: int, topics: int) -> int:
+        vectors = np.eye(16)[np.arange(size) % topics] + np.random.default_rng(size).normal(0, 0.05, (size, 16))
+        table = spark.createDataFrame(enumerate(vectors.tolist()), "description string, embedding array<double>")
+        texts = table.selectExpr("1 AS account_id", "description AS text", "0.8D AS need")
+        scorer, tiles = SuppliedEmbeddings(table).scorer(table), TileSizes(200, 4, 2000, unpruned_blocks=1)
+        (left, right), keys = near_text_tiles(texts, texts, ["account_id"], scorer, tiles)
+        held = grouped(right.select("text", *keys).collect(), lambda row: row[1:])
+        met = np.zeros((size, size), int)
+        for row in left.select("text", *keys).collect():
+            met[int(row.text), [int(other.text) for other in held[row[1:]]]] += 1
+        directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        assert (met[directions @ directions.T >= 0.8] == 1).all()
+        return met.sum() + 2 * size * len(held)
+
+    assert comparisons(1600, 8) < 10 * comparisons(400, 4)
+
+
 def test_the_approximate_search_loses_at_most_what_it_may_give_up(odd_run, odd_truth):
     search = PartnerSearch(odd_run.residual, odd_run.model, TINY_CONFIG, give_up=0.3)
     found = {tuple(row) for row in search.matches(odd_run.lags).select(*RANKED[:4]).collect()}
@@ -93,3 +113,23 @@ def test_the_approximate_search_loses_at_most_what_it_may_give_up(odd_run, odd_t
     assert found <= set(odd_truth.allowed)
     lost, matched = (Counter(row[0] for row in rows) for rows in (exact - found, exact))
     assert lost and all(lost[account] <= 0.3 * matched[account] for account in lost)
+
+
+def test_the_shipped_approximation_keeps_95_percent_whatever_other_accounts_there_are(spark, larger_data_dir):
+    run, config = inputs.reconciliation(spark, larger_data_dir), MatchConfig(tiles=TileSizes(40, 16, 200))
+
+    def approximate(rows):
+        return PartnerSearch(rows, run.model, config, give_up=GIVE_UP).matches(run.lags).select(*RANKED[:4]).collect()
+
+    exact = grouped(run.scored.select(*RANKED[:4]).collect(), lambda row: row.account_id)
+    found, largest = set(approximate(run.residual)), max(exact, key=lambda account: len(exact[account]))
+    assert all(len(found & set(rows)) >= 0.95 * len(rows) for rows in exact.values())
+    assert not found >= set(exact[largest])
+    alone = approximate(run.residual.where(f"account_id = {largest}"))
+    assert_same_rows(alone, [row for row in found if row.account_id == largest])
+
+
+@pytest.mark.parametrize("tiles", [TileSizes(3, 2, 10), TileSizes(100, 7, 50)])
+def test_contenders_do_not_depend_on_tiles(odd_run, tiles):
+    found = PartnerSearch(odd_run.residual, odd_run.model, MatchConfig(tiles=tiles)).contenders(odd_run.lags, 0.1)
+    assert_same_rows(found, odd_run.search.contenders(odd_run.lags, 0.1).select(*found.columns))

@@ -90,9 +90,9 @@ def fill_description(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs that stay in contention after the search: each residual bank row's best three, term by term."""
+    """The acceptable pairs within 0.01 of their bank row's best, term by term; of tied ones, the earliest entry's."""
     run = inputs.reconciliation(spark, data_dir)
-    return run.search.best(run.lags, keep=3).select(*_PAIR, *TERMS)
+    return run.search.contenders(run.lags, margin=0.01).select(*_PAIR, *TERMS)
 
 
 def best_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,8 +143,9 @@ def match_type_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches and anomalies stacked, still with the ledgers' optional columns."""
-    rows = reports.report_rows(inputs.reconciliation(spark, data_dir))
-    return rows.select(*_PAIR, *reports.REPORT_COLUMNS, "type_bank", "type_check", "text_score", "lag_days")
+    run = inputs.reconciliation(spark, data_dir)
+    rows = run.ledgers.with_extras(reports.report_rows(run))
+    return rows.select(*_PAIR, *reports.REPORT_COLUMNS, *reports.SEED_EXTRAS, "text_score", "lag_days")
 
 
 def report_columns(spark: SparkSession, data_dir: str) -> DataFrame:

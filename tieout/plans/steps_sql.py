@@ -39,7 +39,10 @@ LAG_SORT = f"{RUN} SELECT account_id, lag_days, probability FROM lags ORDER BY a
 
 FILL_DESCRIPTION = f"{RUN} SELECT account_id, side, row_id, coalesce(description, '') AS text FROM residual"
 
-CANDIDATE_PAIRS = f"{RUN} SELECT {_PAIR}, text_score, p_date, amount_score FROM ranked"
+CANDIDATE_PAIRS = f"""{RUN}
+SELECT {_PAIR}, text_score, p_date, amount_score FROM candidates WHERE confidence_score >= 0.5
+QUALIFY round(max(confidence_score) OVER (PARTITION BY line_id) - confidence_score, 9) <= 0.01
+    AND entry_id = min(entry_id) OVER (PARTITION BY line_id, confidence_score)"""
 
 BEST_CANDIDATE = f"{RUN} SELECT {_PAIR}, confidence_score FROM best"
 
@@ -60,7 +63,8 @@ ANOMALY_ANTI_JOIN = f"{RUN} FROM anomalies"
 MATCH_TYPE_LABEL = f"{RUN} SELECT {_PAIR}, match_type FROM report"
 
 REPORT_UNION = f"""{RUN}
-SELECT report.*, bank.txn_type AS type_bank, register.txn_type AS type_check, text_score, seeds.lag_days
+SELECT report.*, bank.txn_type AS type_bank, register.txn_type AS type_check, bank.balance, register.category,
+       register.notes, text_score, seeds.lag_days
 FROM report LEFT JOIN register USING (entry_id) LEFT JOIN bank USING (line_id)
 LEFT JOIN scored USING (line_id) LEFT JOIN seeds USING (line_id)"""
 
