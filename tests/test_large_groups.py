@@ -150,3 +150,12 @@ def test_sums_in_a_dense_window(spark, window_rows):
             expected.append((1, line_id, len(ids), list(ids)))
     rows = small_run(spark, bank, register).ledgers.stacked()
     assert_same_rows(find_sums(rows, ["account_id"], window_rows=window_rows), expected)
+
+
+@pytest.mark.concurrent
+def test_thousands_of_unsolvable_totals_share_their_window(spark):
+    # Entries are multiples of 4, so of the totals only the last, the three largest entries together, has a solution.
+    register = [("R", 0, "", 4 * number) for number in range(1, 3001)]
+    bank = [("B", 0, "", total) for total in (*range(12_001, 18_000, 2), 4 * (2998 + 2999 + 3000))]
+    rows = small_run(spark, bank, register).ledgers.stacked()
+    assert_same_rows(find_sums(rows, ["account_id"]), [(1, len(bank), 3, [2998, 2999, 3000])])

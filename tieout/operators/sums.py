@@ -2,11 +2,13 @@
 
 Spark brings each day's unexplained bank amounts together with the entries of that day's clearing window.
 A task then searches sorted amounts and stops at the first solution in id order; combinations are never listed.
+Totals that have no solution would each try every pair, so a task works out its window's pair sums once for them all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +32,12 @@ SUM = "sum"
 MOST_PARTS = 3
 
 WINDOW_ROWS = 200_000
-TOTALS_PER_TILE = 256
+TOTALS_PER_TILE = 4096
 _LOOKUPS_AT_ONCE = 2_000_000
 
+# Pair sums are marked modulo at most this prime, which bounds the marks at 67 MB.
+_MOST_MARKS = 67_108_859
+
 
 def find_sums(
     residual: DataFrame, scope: Sequence[str], days: int = CLEARING_DAYS, window_rows: int = WINDOW_ROWS
@@ -169,6 +174,7 @@ class _Entries:
         self._amounts, self._starts, self._copies = np.unique(amounts, return_index=True, return_counts=True)
         self._ids = ids
         self._by_first_id = np.argsort(ids[self._starts])
+        self._firsts_tried = 0
 
     def best_pair(self, total: int) -> list[int]:
         return self._lowest_ids(*self._halves(np.array([total]))[1:])
@@ -176,14 +182,26 @@ class _Entries:
     def best_triple(self, total: int) -> list[int]:
         """Try first entries in id order, more at a time: the earliest that can be completed is in the answer."""
         untried, step = self._by_first_id[self._amounts[self._by_first_id] < total], 16
+        # Marking costs about as much as one search that fails, so it pays once that much has been spent.
+        if self._firsts_tried >= len(self._amounts) > step:
+            untried = untried[self._pair_sums[(total - self._amounts[untried]) % len(self._pair_sums)]]
         while len(untried):
             tried, untried = untried[:step], untried[step:]
+            self._firsts_tried += len(tried)
             first, larger, smaller = self._halves(total - self._amounts[tried])
             if found := self._lowest_ids(tried[first], larger, smaller):
                 return found
             step = min(4 * step, max(1, _LOOKUPS_AT_ONCE // len(self._amounts)))
         return []
 
+    @cached_property
+    def _pair_sums(self) -> np.ndarray:
+        """Marks every sum of two amounts, modulo the number of marks. An unmarked rest is no such sum."""
+        marks = np.zeros(min(2 * int(self._amounts[-1]) + 1, 64 * len(self._amounts) ** 2 + 7, _MOST_MARKS), bool)
+        for place, amount in enumerate(self._amounts):
+            marks[(amount + self._amounts[place:]) % len(marks)] = True
+        return marks
+
     def _halves(self, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every way to write one of the totals as two amounts: (which total, larger amount, smaller amount)."""
         amounts = self._amounts
