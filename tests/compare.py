@@ -19,6 +19,7 @@ _SPARK_TYPES = {
     "timestamp": "timestamp_ntz",
     "double[]": "array<double>",
     "bigint[]": "array<bigint>",
+    'struct("name" varchar, "value" varchar)[]': "array<struct<name:string,value:string>>",
 }
 
 
@@ -62,6 +63,8 @@ def _order(row: tuple) -> tuple:
 
 
 def _same(one, other) -> bool:
+    if isinstance(other, dict):
+        return _same(one, tuple(other.values()))
     if isinstance(one, tuple | list) and isinstance(other, tuple | list):
         return len(one) == len(other) and all(map(_same, one, other))
     if isinstance(one, float) and isinstance(other, float):

@@ -29,7 +29,7 @@ def ledger_options(spark, tmp_path):
 def test_reconcile_then_inspect(ledger_options, tmp_path, capsys, caplog):
     output = ["--output", str(tmp_path / "out")]
     main(["reconcile", *ledger_options, *output])
-    assert "precision 100.00%, recall 66.67%, F1 80.00%" in caplog.text
+    assert "precision 100.00%, recall 66.67%, F1 80.00%" in caplog.text and "by spelling" in caplog.text
     (report,) = tmp_path.glob("out/audit_report_csv/*.csv")
     rows = csv.DictReader(report.read_text().splitlines())
     shown = [(row["transaction_id_bank"], row["transaction_id_check"], row["confidence_score"]) for row in rows]
@@ -45,6 +45,13 @@ def test_lags(ledger_options, capsys, caplog):
     assert "1 seeds" in caplog.text and "lag_days" in capsys.readouterr().out
 
 
+def test_seeds_with_a_date_format_per_ledger(spark, ledger_options, tmp_path, caplog):
+    (tmp_path / "register.csv").write_text(REGISTER.replace("2025-03-05", "5.3.25").replace("2025-03-01", "1.3.25"))
+    main(["seeds", *ledger_options, "--register-date-format", "d.M.yy", "--decimals", "1", "--output", str(tmp_path)])
+    seeds = spark.read.parquet(str(tmp_path / "seeds")).where("lag_days = 1").orderBy("line_id").collect()
+    assert "2 seeds" in caplog.text and [dict(row.extra_check)["category"] for row in seeds] == ["Food", "Car"]
+
+
 def test_a_missing_column_ends_with_a_message(ledger_options, tmp_path, capsys):
     (tmp_path / "bank.csv").write_text(BANK.replace("amount", "sum"))
     with pytest.raises(SystemExit):

@@ -15,19 +15,24 @@ from tests.compare import assert_same_rows
 from tests.conditions import session_setting
 from tests.made_up import ODD_TEXTS, read_rows
 from tieout import MissingColumnError, read_ledger_csv
+from tieout.jobs.uploads import seed_uploads
 from tieout.plans.reporting import csv_report_sink
-from tieout.plans.uploads import csv_scan
+from tieout.plans.uploads import csv_scan, upload_validation
 from tieout.sources.report_csv import read_report_csv, write_report_csv
 from tieout.sources.tables import FEED_SCHEMAS
-from tieout.sources.uploads import MISSING_VALUES, ScannedUploads
+from tieout.sources.uploads import MISSING_VALUES, ScannedUploads, read_upload_folder
 
 HEADER = "transaction_id,date,description,amount"
 TRICKY_TEXTS = st.lists(st.text(alphabet='a ,"\\\n\r\t#\u00e9\u2028\ufeff', max_size=8), min_size=40, max_size=60)
 
 
-def scan(spark, *file_pairs):
+def uploads_of(spark, *file_pairs):
     uploads = [(number, 1, datetime(2025, 1, 1), *files) for number, files in enumerate(file_pairs)]
-    return ScannedUploads(spark.createDataFrame(uploads, FEED_SCHEMAS["ledger_uploads"]), store=False)
+    return spark.createDataFrame(uploads, FEED_SCHEMAS["ledger_uploads"])
+
+
+def scan(spark, *file_pairs):
+    return ScannedUploads(uploads_of(spark, *file_pairs), store=False)
 
 
 def csv_rows(folder):
@@ -85,13 +90,51 @@ def test_the_first_fault_names_the_status(spark):
 
 
 def test_uploads_can_be_files_in_a_folder(spark, odd_dir, tmp_path):
-    for upload in read_rows(odd_dir, "ledger_uploads"):
+    uploads = read_rows(odd_dir, "ledger_uploads")
+    for upload in uploads:
         folder = tmp_path / "ledger_uploads" / "account_id={account_id}/upload_id={upload_id}".format(**upload)
         folder.mkdir(parents=True)
         for side in ("bank", "register"):
             if upload[f"{side}_csv"] is not None:
                 (folder / f"{side}.csv").write_bytes(upload[f"{side}_csv"].encode())
     assert_same_rows(csv_scan(spark, str(tmp_path)), csv_scan(spark, odd_dir))
+    complete = [row["upload_id"] for row in uploads if row["bank_csv"] and row["register_csv"]]
+    verdicts = (upload_validation(spark, folder) for folder in (str(tmp_path), odd_dir))
+    assert_same_rows(*(rows.where(rows.upload_id.isin(complete)) for rows in verdicts))
+
+
+@pytest.mark.concurrent
+def test_a_file_in_a_folder_is_streamed_with_records_of_any_length(spark, tmp_path):
+    lines = [f'B{n},,"{n} ""x"",\r\ny",{n}' for n in range(40_000)]
+    lines[7:7] = ['"a ""sole"", field"', " ", "#,,,1", 'B,,"' + 'a "",\n' * 300_000 + '",2', "B,,,3,"]
+    content = "\ufeff" + "\r\n\r\n".join([HEADER, *lines])
+    (tmp_path / "account_id=1/upload_id=0").mkdir(parents=True)
+    (tmp_path / "account_id=1/upload_id=0/bank.csv").write_bytes(content.encode())
+    files = read_upload_folder(spark, str(tmp_path))
+    assert files.listing.first().bank_csv.endswith("bank.csv")
+    scans = ScannedUploads(files), scan(spark, (content, None))
+    from_file, from_text = (scanned.records.drop("uploaded_at") for scanned in scans)
+    assert from_file.count() == len(lines) and from_file.exceptAll(from_text).isEmpty()
+
+
+@pytest.mark.concurrent
+def test_seeds_keep_fine_amounts_and_every_extra_column(spark):
+    names = [f"x{number}" for number in range(30)]
+    bank = f'{",".join(names)},{HEADER}\n"a,b",N/A{"," * 29}B1,2025-01-03,,1.001\n{"," * 30}B2,,,60.0'
+    uploads = uploads_of(spark, (bank, f"{HEADER}\nR1,2025-01-01,,1.004\nR2,,,60.00\nR3"))
+    blank = [(name, None) for name in names]
+    filled = [("x0", "a,b"), *blank[1:]]
+    assert_same_rows(
+        seed_uploads(uploads).drop("upload_id", "account_id"),
+        [
+            (2, 2, Decimal("60.000000"), None, blank, []),
+            (1, None, Decimal("1.001000"), None, filled, None),
+            (None, 1, Decimal("1.004000"), None, None, []),
+            (None, 3, None, None, None, []),
+        ],
+    )
+    in_cents = seed_uploads(uploads, decimals=2).select("bank_record_no", "register_record_no", "lag_days")
+    assert_same_rows(in_cents, [(1, 1, 2), (2, 2, None), (None, 3, None)])
 
 
 def test_a_ledger_file_is_bound_by_its_header(spark, tmp_path):

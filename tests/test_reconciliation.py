@@ -157,7 +157,7 @@ def test_slips_of_the_pen_are_named(spark):
         ("19.20", "19.25", "cents_off"),
         ("19.20", "19.26", "unexplained"),
         ("154.10", "145.10", "swapped_digits"),
-        ("0.50", "5.00", "swapped_digits"),
+        ("0.50", "5.00", "moved_point"),
         ("3.19", "3.91", "swapped_digits"),
         ("123.00", "321.00", "unexplained"),
         ("1234.00", "12.34", "moved_point"),

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tieout.config import DEFAULT_CONFIG, MatchConfig, Weights
 from tieout.functions.dates import DATE_FORMAT
-from tieout.jobs.reconcile import inspect_published, publish_report, publish_review_table, report_lags
-from tieout.operators.ledgers import BANK, REGISTER, Ledgers, MissingColumnError
+from tieout.functions.money import money_with
+from tieout.jobs.reconcile import inspect_published, publish_report, publish_review_table, report_lags, report_seeds
+from tieout.operators.frames import stack
+from tieout.operators.ledgers import BANK, REGISTER, ROW_ID, Ledgers, MissingColumnError
 from tieout.operators.reconciliation import Reconciliation
 from tieout.operators.reports import audit_report
 from tieout.plans.catalog import all_queries
@@ -25,6 +27,8 @@ from tieout.text.sentence_models import SentenceModel
 from tieout.text.trigrams import TrigramModel
 from tieout.text.word_vectors import WordVectorModel
 
+log = logging.getLogger(__name__)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -46,6 +50,18 @@ def _reconcile(args: argparse.Namespace) -> None:
     publish_review_table(run, args.output)
 
 
+def _seeds(args: argparse.Namespace) -> None:
+    """Split two CSV files into unique-amount pairs and leftovers, with all their columns. Needs no text model."""
+    spark, money = _session(args), money_with(args.decimals)
+    ledgers = (
+        read_ledger_csv(spark, getattr(args, side), side, _date_format(args, side), money=money, extra=True)
+        .withColumnRenamed(row_id, "row_id")
+        .withColumn("side", F.lit(side))
+        for side, row_id in ROW_ID.items()
+    )
+    save_table(report_seeds(stack(*ledgers), DEFAULT_CONFIG.scope), f"{args.output}/seeds")
+
+
 def _lags(args: argparse.Namespace) -> None:
     """Show how many days transactions take to clear. Needs no text model."""
     lags = report_lags(_ledgers(args))
@@ -54,7 +70,7 @@ def _lags(args: argparse.Namespace) -> None:
 
 def _inspect(args: argparse.Namespace) -> None:
     """Show the match of a register transaction id, from the output of an earlier reconcile."""
-    register = _ledger(_session(args), args.register, REGISTER, args.date_format)
+    register = _ledger(args, REGISTER)
     wanted = register.where(F.col("transaction_id") == args.transaction_id)
     inspect_published(wanted, args.output).show(args.rows, truncate=False, vertical=True)
 
@@ -80,15 +96,19 @@ def _session(args: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(args.master)
 
 
-def _ledger(spark: SparkSession, path: str, side: str, date_format: str) -> DataFrame:
+def _date_format(args: argparse.Namespace, side: str) -> str:
+    return getattr(args, f"{side}_date_format") or args.date_format
+
+
+def _ledger(args: argparse.Namespace, side: str) -> DataFrame:
+    spark, path = _session(args), getattr(args, side)
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path)
-    return read_ledger_csv(spark, path, side, date_format)
+    return read_ledger_csv(spark, path, side, _date_format(args, side))
 
 
 def _ledgers(args: argparse.Namespace) -> Ledgers:
-    spark = _session(args)
-    return Ledgers(*(_ledger(spark, getattr(args, side), side, args.date_format) for side in (BANK, REGISTER)))
+    return Ledgers(_ledger(args, BANK), _ledger(args, REGISTER))
 
 
 def _text_model(spark: SparkSession, args: argparse.Namespace) -> TextModel:
@@ -96,6 +116,7 @@ def _text_model(spark: SparkSession, args: argparse.Namespace) -> TextModel:
         return SentenceModel.named(args.sentence_model)
     if args.word_vectors:
         return WordVectorModel(spark.read.parquet(args.word_vectors))
+    log.warning("no text model is given, so descriptions are compared by spelling and not by meaning")
     return TrigramModel()
 
 
@@ -105,14 +126,15 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--rows", type=int, default=50, help="most rows to show on the screen")
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for command in (_reconcile, _lags, _inspect, _run, _list):
+    for command in (_reconcile, _seeds, _lags, _inspect, _run, _list):
         name, purpose = command.__name__.lstrip("_"), command.__doc__
         commands[command] = subparsers.add_parser(name, help=purpose, description=purpose)
         commands[command].set_defaults(command=command)
 
-    for command, sides in ((_reconcile, (BANK, REGISTER)), (_lags, (BANK, REGISTER)), (_inspect, (REGISTER,))):
-        for side in sides:
+    for command in (_reconcile, _seeds, _lags, _inspect):
+        for side in (REGISTER,) if command is _inspect else (BANK, REGISTER):
             commands[command].add_argument(f"--{side}", required=True, help="CSV file or folder, or a .parquet table")
+            commands[command].add_argument(f"--{side}-date-format", help="replaces --date-format for this ledger")
         commands[command].add_argument("--date-format", default=DATE_FORMAT, help="pattern of the dates in CSV files")
 
     reconcile = commands[_reconcile]
@@ -126,6 +148,9 @@ def _parser() -> argparse.ArgumentParser:
     model.add_argument("--sentence-model", help="an .onnx file, or the name of a sentence-transformers model")
     model.add_argument("--word-vectors", help="Parquet table of word vectors; with no model, spelling is compared")
 
+    commands[_seeds].add_argument("--output", required=True, help="folder for the result")
+    commands[_seeds].add_argument("--decimals", type=int, default=6, help="places to which amounts are compared")
+
     commands[_inspect].add_argument("--output", required=True, help="folder that reconcile wrote to")
     commands[_inspect].add_argument("transaction_id")
 

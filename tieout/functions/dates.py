@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,13 @@ def parse_day(text: Column) -> Column:
     return F.when(text.rlike(ISO_DAY), text.try_cast("date"))
 
 
+def parse_moment(text: Column, date_format: str) -> Column:
+    """A timestamp without a zone if `date_format` has hours, and else a date."""
+    if re.search("[HhKk]", re.sub("'[^']*'", "", date_format)):
+        return F.to_timestamp_ntz(text, F.lit(date_format))
+    return F.try_to_date(text, date_format)
+
+
 def day_number(moment: Column) -> Column:
     return F.unix_date(moment.cast("date"))
 

@@ -17,9 +17,16 @@ TOLERANCE_CENTS = 5
 PLAIN_DECIMAL = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
-def parse_money(text: Column) -> Column:
-    """A plain signed decimal rounded to cents, halves away from zero; null if unreadable or too large."""
-    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(MONEY))
+def parse_money(text: Column, money: str = MONEY) -> Column:
+    """A plain signed decimal rounded to the type `money`, halves away from zero; null if unreadable or too large."""
+    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(money))
+
+
+def money_with(decimals: int) -> str:
+    """A type that holds every amount that `MONEY` does, to so many decimals."""
+    if not 0 <= decimals <= 12:
+        raise ValueError(f"decimals must be from 0 to 12, got {decimals}")
+    return f"decimal(28,{decimals})"
 
 
 def cents(amount: Column) -> Column:
@@ -45,8 +52,8 @@ def slip_between(posted: Column, written: Column) -> Column:
         F.when(written == -posted, "wrong_sign")
         .when(written == F.round(posted), "rounded")
         .when(F.abs(posted - written) * 100 <= TOLERANCE_CENTS, "cents_off")
-        .when(_neighbours_swapped(posted.cast("string"), written.cast("string")), "swapped_digits")
         .when(slid[0] | slid[1], "moved_point")
+        .when(_neighbours_swapped(posted.cast("string"), written.cast("string")), "swapped_digits")
         .otherwise("unexplained")
     )
 

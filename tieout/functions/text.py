@@ -15,6 +15,11 @@ def filled(description: Column) -> Column:
     return F.coalesce(description, F.lit(""))
 
 
+def insist(text: Column, value: Column, what: str) -> Column:
+    """`value`, or an error if there was a `text` and it gave none."""
+    return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(F.concat(F.lit(f"unreadable {what}: "), text))))
+
+
 def ascii_lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 

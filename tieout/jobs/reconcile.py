@@ -7,22 +7,47 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tieout.config import DEFAULT_CONFIG
+from tieout.config import DEFAULT_CONFIG, MatchConfig
+from tieout.functions.dates import parse_moment
+from tieout.functions.text import insist
 from tieout.operators.evaluation import PAIR_COUNTS, summarize_report, with_ratio_texts
 from tieout.operators.frames import sum_counts
 from tieout.operators.lags import learn_lags
-from tieout.operators.ledgers import REGISTER, Ledgers, checked
+from tieout.operators.ledgers import BANK, REGISTER, Ledgers, checked, require_columns
 from tieout.operators.reconciliation import Reconciliation
 from tieout.operators.reports import PHASE_COUNTS, audit_report, inspect_register, number_report, review_table
-from tieout.operators.seeding import find_seeds
+from tieout.operators.seeding import find_seeds, seeds_and_leftovers
 from tieout.scratch import materialize
 from tieout.session import together
 from tieout.sources.report_csv import read_report_csv, write_report_csv
 from tieout.sources.tables import save_table
+from tieout.text.model import TextModel
 
 log = logging.getLogger(__name__)
 
 
+def reconcile_dated_texts(
+    bank: DataFrame,
+    register: DataFrame,
+    model: TextModel,
+    bank_format: str,
+    register_format: str,
+    config: MatchConfig = DEFAULT_CONFIG,
+) -> Reconciliation:
+    """The run of two ledgers whose `txn_date` is text, each in its own format.
+
+    Times are read without a zone, and a lag is the whole days elapsed. A text that its format cannot read fails the
+    run with an error that quotes it.
+    """
+
+    def parsed(ledger: DataFrame, side: str, date_format: str) -> DataFrame:
+        require_columns(ledger, ["txn_date"], f"the {side} ledger")
+        text = ledger["txn_date"]
+        return ledger.withColumn("txn_date", insist(text, parse_moment(text, date_format), f"{side} date"))
+
+    return Reconciliation(parsed(bank, BANK, bank_format), parsed(register, REGISTER, register_format), model, config)
+
+
 def publish_report(report: DataFrame, scope: Sequence[str], output_dir: str, ordered: bool = False) -> DataFrame:
     """Store an audit report, in place of an earlier one, and return the stored rows.
 
@@ -58,6 +83,13 @@ def inspect_published(register: DataFrame, output_dir: str, scope: Sequence[str]
     return inspect_register(checked(register, REGISTER, scope), review, scope)
 
 
+def report_seeds(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The `seeds_and_leftovers` of stacked rows. The number of seeds is logged."""
+    split = materialize(seeds_and_leftovers(rows, scope))
+    log.info("%d seeds", split.dropna(subset=["line_id", "entry_id"]).count())
+    return split
+
+
 def report_lags(ledgers: Ledgers) -> DataFrame:
     """Seed the ledgers, log the number of seeds, and return each scope's lags in ascending order."""
     seeds = materialize(find_seeds(ledgers.stacked(), ledgers.scope).select(*ledgers.scope, "lag_days"))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.config import DEFAULT_CONFIG, MatchConfig
-from tieout.jobs.reconcile import log_totals
+from tieout.functions.money import money_with, parse_money
+from tieout.jobs.reconcile import log_totals, report_seeds
 from tieout.operators.evaluation import RATIOS, summarize_report
 from tieout.operators.frames import first_per, stack
 from tieout.operators.ledgers import BANK, REGISTER, on_side, one_side
@@ -20,7 +21,7 @@ from tieout.session import together
 from tieout.sources.report_csv import write_report_csv
 from tieout.sources.stored import StoredTable
 from tieout.sources.tables import ENTRY_SCHEMA, FEED_SCHEMAS, save_table
-from tieout.sources.uploads import ACCEPTED, UPLOAD, ScannedUploads
+from tieout.sources.uploads import ACCEPTED, UPLOAD, ScannedUploads, Uploads
 from tieout.text.model import TextModel
 
 log = logging.getLogger(__name__)
@@ -49,6 +50,17 @@ def upload_reports(scanned: ScannedUploads, model: TextModel, config: MatchConfi
     return report.select(*UPLOAD_SCOPE, *numbers, *REPORT_COLUMNS)
 
 
+def seed_uploads(uploads: Uploads, decimals: int = 6) -> DataFrame:
+    """Split every accepted upload into unique-amount pairs and leftovers, and log the number of pairs.
+
+    Amounts are compared to `decimals` places, and all further columns of the files are kept. No text model is needed.
+    """
+    scanned = ScannedUploads(uploads, whole=True)
+    exact = {"row_id": F.col("record_no"), "amount": parse_money(F.col("amount_text"), money_with(decimals))}
+    rows = scanned.records_of(scanned.accepted).withColumns(exact)
+    return report_seeds(rows, UPLOAD_SCOPE).withColumnsRenamed(RECORD_NUMBERS)
+
+
 def summarize_uploads(scanned: ScannedUploads, reports: DataFrame) -> DataFrame:
     """Every upload's `status` and, if it was accepted, its match counts, precision, recall and F1."""
     summary = summarize_report(reports.withColumnsRenamed(ROW_IDS), UPLOAD_SCOPE)
@@ -63,7 +75,7 @@ def quarantine(scanned: ScannedUploads, output_dir: str) -> DataFrame:
 
 
 def reconcile_uploads(
-    uploads: DataFrame, model: TextModel, output_dir: str, config: MatchConfig = DEFAULT_CONFIG
+    uploads: Uploads, model: TextModel, output_dir: str, config: MatchConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Reconcile every upload and return the stored reports.
 
@@ -72,7 +84,7 @@ def reconcile_uploads(
     scanned = ScannedUploads(uploads)
     reports = save_table(upload_reports(scanned, model, config), f"{output_dir}/audit_report")
     together(
-        uploads.sparkSession,
+        reports.sparkSession,
         lambda: write_report_csv(reports, f"{output_dir}/audit_report_csv"),
         lambda: save_table(summarize_uploads(scanned, reports), f"{output_dir}/summary"),
         lambda: quarantine(scanned, output_dir),
@@ -105,7 +117,7 @@ class ReviewStore:
             spark, f"{folder}/current", "upload_id bigint, account_id bigint, uploaded_at timestamp_ntz", by_account
         )
 
-    def update(self, uploads: DataFrame, model: TextModel, config: MatchConfig = DEFAULT_CONFIG) -> int:
+    def update(self, uploads: Uploads, model: TextModel, config: MatchConfig = DEFAULT_CONFIG) -> int:
         """Replace the results of the accounts that have a newer accepted upload; return the number of matches."""
         scanned, current = ScannedUploads(uploads), self._current.read()
         known = stack(current, scanned.accepted.select(*UPLOAD))
@@ -149,11 +161,11 @@ class UploadedLedgers:
         self.without_id = StoredTable(spark, f"{folder}/without_id", f"{record}, record_no int", ["upload_id"])
         self._merged = StoredTable(spark, f"{folder}/merged", "version bigint, upload_id bigint", ["version"])
 
-    def merge(self, uploads: DataFrame) -> None:
+    def merge(self, uploads: Uploads) -> None:
         """Merge the uploads that were not merged before. The latest record of an id wins, in any order of merging."""
         version = self._ledger.next_version
         merged = self._merged.read().where(F.col("version") < version)
-        scanned = ScannedUploads(uploads.join(merged, "upload_id", "anti"))
+        scanned = ScannedUploads(uploads, without=merged)
         records, has_id = scanned.records_of(scanned.accepted), F.col("transaction_id").isNotNull()
         arrived = records.where(has_id).withColumn("times_seen", F.lit(1))
         latest = F.max_by(F.struct(*self._VALUES, *self._RECENCY), F.struct(*self._RECENCY))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.functions.dates import lag_days
 from tieout.functions.display import confidence_text, money_text, relabel, transaction_label
 from tieout.operators.frames import first_per, stack
 from tieout.operators.ledgers import REGISTER, as_half_pairs, row_key, side_by_side, side_names
@@ -82,6 +83,13 @@ def audit_report(run: Reconciliation) -> DataFrame:
     return report_rows(run).select(*run.scope, "line_id", "entry_id", *REPORT_COLUMNS)
 
 
+def timed_outcomes(run: Reconciliation) -> DataFrame:
+    """Every match and anomaly with the moments of its rows, and the whole days that passed between them."""
+    times = (F.col(f"date_{side}").cast("timestamp_ntz").alias(f"time_{side}") for side in ("bank", "check"))
+    ids = [*run.scope, "line_id", "entry_id"]
+    return report_rows(run).select(*ids, "match_type", "confidence_score", *times, lag_days().alias("lag_days"))
+
+
 def number_report(report: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Replace the row ids by each scope's `position`: section by section, and in file order within one."""
     section = F.array_position(F.lit(list(AUDIT_LABELS.values())), F.col("match_type"))

@@ -21,7 +21,12 @@ from tieout.scratch import materialize
 SEED_COLUMNS = ("line_id", "entry_id", "amount", "lag_days")
 
 _BOTH_SIDES = "both"
-_FROM_REGISTER = {"row_id": "entry_id", **side_names(REGISTER), **{name: name for name in EXTRAS[REGISTER]}}
+_FROM_REGISTER = {
+    "row_id": "entry_id",
+    **side_names(REGISTER),
+    **{name: name for name in EXTRAS[REGISTER]},
+    "extra": "extra_check",
+}
 
 
 @dataclass(frozen=True)
@@ -64,6 +69,24 @@ def split_by_amount(rows: DataFrame, scope: Sequence[str]) -> AmountSplit:
     )
 
 
+def seeds_and_leftovers(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """One row per seed and per stacked row in no seed, with nulls for an absent side.
+
+    Amounts are compared at the scale that they have. Each row's `extra`, of any type, is carried along.
+    """
+    split = split_by_amount(rows.select(*scope, "side", "row_id", "txn_date", "amount", "extra"), scope).rows
+    register_only = on_side(REGISTER)
+    return split.select(
+        *scope,
+        F.when(~register_only, F.col("row_id")).alias("line_id"),
+        F.when(register_only, F.col("row_id")).otherwise(F.col("entry_id")).alias("entry_id"),
+        "amount",
+        lag_days("txn_date").alias("lag_days"),
+        F.when(~register_only, F.col("extra")).alias("extra_bank"),
+        F.when(register_only, F.col("extra")).otherwise(F.col("extra_check")).alias("extra_check"),
+    )
+
+
 def tally_amounts(rows: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """Count stacked rows per key and non-null amount. It also works on a stream.
 

@@ -74,7 +74,7 @@ def lags_of(pairs: str, key: str = "account_id") -> str:
     FROM {pairs} WHERE lag_days IS NOT NULL GROUP BY {key}, lag_days"""
 
 
-def run_over(bank: str, register: str) -> str:
+def run_over(bank: str, register: str, lag: str = "(b.txn_date - r.txn_date)::INT") -> str:
     """A WITH clause with every step of a reconciliation of the two statements' rows."""
     return f"""
 WITH bank AS ({bank}),
@@ -85,7 +85,7 @@ ledger_rows AS (
     UNION ALL
     SELECT account_id, 'register', entry_id, transaction_id, txn_date, description, amount, txn_type FROM register),
 any_pair AS NOT MATERIALIZED (
-    SELECT account_id, line_id, entry_id, (b.txn_date - r.txn_date)::INT AS lag_days,
+    SELECT account_id, line_id, entry_id, {lag} AS lag_days,
            b.transaction_id AS transaction_id_bank, r.transaction_id AS transaction_id_check,
            b.txn_date AS date_bank, r.txn_date AS date_check,
            b.description AS description_bank, r.description AS description_check,
@@ -103,7 +103,7 @@ seeds AS (
 residual AS (SELECT * FROM ledger_rows ANTI JOIN seed_amounts USING (account_id, amount)),
 lags AS ({lags_of("seeds")}),
 residual_pairs AS NOT MATERIALIZED (
-    SELECT account_id, b.row_id AS line_id, r.row_id AS entry_id, (b.txn_date - r.txn_date)::INT AS lag_days,
+    SELECT account_id, b.row_id AS line_id, r.row_id AS entry_id, {lag} AS lag_days,
            b.description AS description_bank, r.description AS description_check,
            b.amount AS amount_bank, r.amount AS amount_check
     FROM residual b JOIN residual r USING (account_id) WHERE b.side = 'bank' AND r.side = 'register'),

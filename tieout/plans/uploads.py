@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.jobs.uploads import ReviewStore, UploadedLedgers, quarantine, reconcile_uploads
+from tieout.jobs.uploads import ReviewStore, UploadedLedgers, quarantine, reconcile_uploads, seed_uploads
 from tieout.plans import inputs
 from tieout.sources.files import exists
 from tieout.sources.tables import read_table
-from tieout.sources.uploads import HEADER_NAMES, ScannedUploads, read_upload_folder
+from tieout.sources.uploads import HEADER_NAMES, ScannedUploads, Uploads, read_upload_folder
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +24,11 @@ def upload_validation(spark: SparkSession, data_dir: str, output_dir: str | None
     return scanned.statuses.drop("uploaded_at")
 
 
+def seed_csv_files(spark: SparkSession, data_dir: str, decimals: int = 6) -> DataFrame:
+    """Each accepted upload's unique-amount pairs and leftovers, with amounts finer than cents and all extra columns."""
+    return seed_uploads(_uploads(spark, data_dir), decimals)
+
+
 def reconcile_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reconcile every accepted upload on its own, from its two files to a CSV audit report."""
     model = inputs.word_model(spark, data_dir)
@@ -44,7 +49,7 @@ def merge_uploaded_ledgers(spark: SparkSession, data_dir: str, output_dir: str |
     return ledgers.read()
 
 
-def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def _uploads(spark: SparkSession, data_dir: str) -> Uploads:
     """The table `ledger_uploads.parquet` or, without one, the CSV files under `ledger_uploads/`."""
     if exists(spark, f"{data_dir}/ledger_uploads.parquet"):
         return read_table(spark, data_dir, "ledger_uploads")

@@ -63,6 +63,21 @@ CSV_SCAN = f"{SCANNED} SELECT * FROM records"
 
 UPLOAD_VALIDATION = f"{SCANNED} SELECT * FROM statuses"
 
+SEED_CSV_FILES = f"""{SCANNED},
+exact AS (
+    SELECT upload_id, account_id, side, r.record_no, txn_date, {_field("amount")}::DECIMAL(28, 6) AS amount,
+           [{{'name': header[i], 'value': if(fields[i] IN ('', 'N/A', 'NULL', 'None'), NULL, fields[i])}}
+            FOR i IN range(1, len(header) + 1)
+            IF header[i] NOT IN ('transaction_id', 'date', 'description', 'amount')] AS extra
+    FROM records r SEMI JOIN accepted USING (upload_id)
+    JOIN parsed USING (upload_id, side, record_no) JOIN headers USING (upload_id, side)),
+counted AS (SELECT *, count(*) OVER (PARTITION BY upload_id, side, amount) AS n FROM exact)
+SELECT coalesce(b.upload_id, r.upload_id) AS upload_id, coalesce(b.account_id, r.account_id) AS account_id,
+       b.record_no AS bank_record_no, r.record_no AS register_record_no, coalesce(b.amount, r.amount) AS amount,
+       (b.txn_date - r.txn_date)::INT AS lag_days, b.extra AS extra_bank, r.extra AS extra_check
+FROM (FROM counted WHERE side = 'bank') b FULL JOIN (FROM counted WHERE side = 'register') r
+    ON b.upload_id = r.upload_id AND b.amount = r.amount AND b.n = 1 AND r.n = 1"""
+
 RECONCILE_CSV_FILES = f"""{SCANNED}
 SELECT upload_id, account_id, r.* EXCLUDE (upload_id)
 FROM accepted JOIN ({_UPLOAD_RUN} SELECT {_UPLOAD_NAMES} FROM report) r USING (upload_id)"""

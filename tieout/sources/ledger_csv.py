@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.dates import DATE_FORMAT
+from tieout.functions.dates import DATE_FORMAT, parse_moment
 from tieout.functions.money import MONEY
+from tieout.functions.text import insist
 from tieout.operators.ledgers import ROW_ID, require_columns
 from tieout.operators.ordering import OrderedGroups
 from tieout.scratch import materialize
-from tieout.sources.uploads import HEADER_NAMES, REQUIRED_HEADER, present
+from tieout.sources.uploads import HEADER_NAMES, REQUIRED_HEADER, extra_fields, present
 
 
 def read_ledger_csv(
@@ -22,20 +21,25 @@ def read_ledger_csv(
     date_format: str = DATE_FORMAT,
     account_id: int = 0,
     line_breaks_in_fields: bool = True,
+    money: str = MONEY,
+    extra: bool = False,
 ) -> DataFrame:
     """Read the file or folder at `path` as the bank or register ledger, numbering rows in file order.
 
     Files without an `account_id` column belong to `account_id`. A `date_format` with hours gives timestamps.
     An unreadable date or amount raises an error. Large files are read in parallel splits once
-    `line_breaks_in_fields` is false.
+    `line_breaks_in_fields` is false. Amounts get the type `money`. With `extra`, a column of that name lists the
+    file's other fields, as `extra_fields` does.
     """
     text = spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=line_breaks_in_fields)
     require_columns(text, REQUIRED_HEADER, path)
     values = {name: present(F.col(header)) for name, header in HEADER_NAMES.items() if header in text.columns}
-    values["txn_date"] = _insist(values["txn_date"], _parse_moment(values["txn_date"], date_format), f"date in {path}")
-    values["amount"] = _insist(values["amount"], values["amount"].try_cast(MONEY), f"amount in {path}")
+    values["txn_date"] = insist(values["txn_date"], parse_moment(values["txn_date"], date_format), f"date in {path}")
+    values["amount"] = insist(values["amount"], values["amount"].try_cast(money), f"amount in {path}")
     if "balance" in values:
         values["balance"] = values["balance"].try_cast(MONEY)
+    if extra:
+        values["extra"] = extra_fields(F.lit(text.columns), F.array("*"))
     rows = text.select(
         (F.col("account_id") if "account_id" in text.columns else F.lit(account_id)).cast("bigint").alias("account_id"),
         *(value.alias(name) for name, value in values.items()),
@@ -43,14 +47,3 @@ def read_ledger_csv(
     )
     numbered = OrderedGroups(materialize(rows), ["account_id"], ["place"]).numbered(ROW_ID[side])
     return materialize(numbered.rows.drop("place"))
-
-
-def _parse_moment(text: Column, date_format: str) -> Column:
-    if re.search("[HhKk]", date_format):
-        return F.to_timestamp_ntz(text, F.lit(date_format))
-    return F.try_to_date(text, date_format)
-
-
-def _insist(text: Column, value: Column, what: str) -> Column:
-    """`value`, or an error if there was a `text` and it gave none."""
-    return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(F.concat(F.lit(f"unreadable {what}: "), text))))

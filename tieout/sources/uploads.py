@@ -1,19 +1,21 @@
 """Uploaded pairs of raw CSV files.
 
 An upload is a row with `upload_id`, `account_id`, `uploaded_at` and the whole texts `bank_csv` and
-`register_csv`. Each file has its own header, which Spark's CSV reader cannot honour across files, so the
-texts are split by column expressions.
+`register_csv`. Each file has its own header, which Spark's CSV reader cannot honour across files. So files are first
+cut into records, Spark parses each record's fields, and those are bound to the file's header by position.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import parse_day
 from tieout.functions.money import parse_money
+from tieout.operators.frames import stack
 from tieout.operators.ledgers import BANK, REGISTER, on_side
 from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
@@ -40,19 +42,43 @@ MISSING_VALUES = ("", "N/A", "NULL", "None")
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?:\A\ufeff)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
+# `from_csv` needs a fixed schema, so a wider record is parsed this many fields at a time.
+_FIELDS_AT_ONCE = 12
+_SOME_FIELDS = rf"({_FIELD}(?:,{_FIELD}){{0,{_FIELDS_AT_ONCE - 1}}}+),?"
+
 # Reading fields costs far more than finding records, so a long file's records are dealt out in runs of this size.
 _RECORDS_TOGETHER = 500
 
 
+class UploadFiles(NamedTuple):
+    """Uploads that are files: a `listing` with paths in place of the two texts, and the files' `lines`."""
+
+    listing: DataFrame
+    lines: DataFrame
+
+
+Uploads = DataFrame | UploadFiles
+
+
 class ScannedUploads:
-    """The records of a table of uploads and the verdict on each upload.
+    """The records of uploads and the verdict on each upload.
 
-    With `store`, the records are parsed once for all later uses.
+    Args:
+        store: Parse the records once for all later uses.
+        without: A table of `upload_id`s to leave out.
+        whole: Records also have their `amount_text` and, as `extra`, their `extra_fields`.
     """
 
-    def __init__(self, uploads: DataFrame, store: bool = True):
-        self._uploads = uploads
-        self._rows = materialize(_scan(uploads)) if store else _scan(uploads)
+    def __init__(self, uploads: Uploads, store: bool = True, without: DataFrame | None = None, whole: bool = False):
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if without is None else join_lookup(rows, without, ["upload_id"], "anti")
+
+        if isinstance(uploads, UploadFiles):
+            self._uploads, lines = map(wanted, uploads)
+        else:
+            self._uploads = wanted(uploads)
+            lines = _lines(self._uploads)
+        self._rows = materialize(_scan(lines, whole)) if store else _scan(lines, whole)
 
     @cached_property
     def statuses(self) -> DataFrame:
@@ -78,18 +104,31 @@ class ScannedUploads:
         return join_lookup(self.records, uploads, ["upload_id"], "semi")
 
 
-def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Uploads from `<folder>/account_id=<id>/upload_id=<id>/bank.csv` and `register.csv`, dated by the files."""
+def read_upload_folder(spark: SparkSession, folder: str) -> UploadFiles:
+    """Uploads from `<folder>/account_id=<id>/upload_id=<id>/bank.csv` and `register.csv`, dated by the files.
 
-    def content_of(name: str) -> Column:
-        return F.max(F.when(F.col("path").endswith(f"/{name}"), F.col("content").cast("string")))
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
-    return files.groupBy(F.col("upload_id").cast("bigint"), F.col("account_id").cast("bigint")).agg(
-        F.max("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
-        content_of("bank.csv").alias("bank_csv"),
-        content_of("register.csv").alias("register_csv"),
-    )
+    The files are streamed record by record, so they may be of any size. A file of no bytes counts as missing, and a
+    rejected upload is listed by its paths.
+    """
+    ids = [F.col(name).cast("bigint").alias(name) for name in ("upload_id", "account_id")]
+    side, names = F.substring_index("_metadata.file_name", ".", 1), f"{{{BANK},{REGISTER}}}.csv"
+    paths = (F.max(F.when(side == own, F.col("path"))).alias(f"{own}_csv") for own in (BANK, REGISTER))
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=names).groupBy(*ids)
+    listing = materialize(files.agg(F.max("modificationTime").cast("timestamp_ntz").alias("uploaded_at"), *paths))
+
+    # Against a schema of one column, the reader hands over the raw text of every record that has more.
+    options = {"multiLine": True, "escape": '"', "columnNameOfCorruptRecord": "raw", "pathGlobFilter": names}
+    empty_line = F.col("raw").isNull() & F.col("sole").eqNullSafe("\r")
+    read = spark.read.csv(folder, "sole string, raw string", **options).where(~empty_line)
+    requoted = F.format_string('"%s"', F.replace(F.nvl(F.col("sole"), F.lit("")), F.lit('"'), F.lit('""')))
+    line = F.get(_records(F.coalesce("raw", requoted)), 0).alias("line")
+    records = materialize(read.select(ids[0], side.alias("side"), line, F.monotonically_increasing_id().alias("place")))
+
+    file = ["upload_id", "side"]
+    heads = records.groupBy(*file).agg(F.min_by("line", "place").alias("head"), F.min("place").alias("start"))
+    headed = materialize(_with_header(_files(listing).join(heads, file, "left"), F.col("head")))
+    body = join_lookup(records, headed, file).where("place > start AND file_problem IS NULL")
+    return UploadFiles(listing, stack(body.withColumn("index", F.expr("int(place - start - 1)")), headed))
 
 
 def present(field: Column) -> Column:
@@ -97,50 +136,75 @@ def present(field: Column) -> Column:
     return F.when(~field.isin(*MISSING_VALUES), field)
 
 
-def _scan(uploads: DataFrame) -> DataFrame:
-    """One row per record. A file without records keeps one row, with a null `record_no`."""
+def extra_fields(header: Column, fields: Column) -> Column:
+    """The `name` and `value` of every column outside the `REQUIRED_HEADER`, in the order of the header."""
+
+    def named(name: Column, place: Column) -> Column:
+        return F.struct(F.nvl(name, F.lit("")).alias("name"), present(F.get(fields, place)).alias("value"))
+
+    return F.filter(F.transform(header, named), lambda field: ~field["name"].isin(*REQUIRED_HEADER))
+
+
+def _files(uploads: DataFrame) -> DataFrame:
     both = F.array(*(F.struct(F.lit(side), F.col(f"{side}_csv").alias("content")) for side in (BANK, REGISTER)))
+    return uploads.select(*UPLOAD, F.inline(both).alias("side", "content"))
+
+
+def _records(text: Column) -> Column:
+    return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), "")
+
+
+def _with_header(files: DataFrame, first_line: Column) -> DataFrame:
+    """Add each file's `header`, the places `at` which it has the ledger's columns, and its `file_problem`."""
     has_header = F.size(F.array_except(F.lit(list(REQUIRED_HEADER)), "header")) == 0
-    files = (
-        uploads.select(*UPLOAD, F.inline(both).alias("side", "content"))
-        .withColumn("lines", F.array_remove(F.regexp_extract_all("content", F.lit(_RECORD)), ""))
-        .withColumn("header", _fields(F.get("lines", 0)))
-        .select(
-            *UPLOAD,
-            "side",
-            F.when(F.col("content").isNull(), "missing_file")
-            .when(has_header, None)
-            .otherwise("missing_column")
-            .alias("file_problem"),
-            F.size("header").alias("width"),
-            F.array(*(F.array_position("header", name).cast("int") - 1 for name in HEADER_NAMES.values())).alias("at"),
-            F.when(has_header, F.slice("lines", 2, F.size("lines"))).alias("lines"),
-        )
-    )
+    problem = F.when(F.col("content").isNull(), "missing_file").when(has_header, None).otherwise("missing_column")
+    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in HEADER_NAMES.values()))
+    return files.withColumn("header", _fields(first_line)).withColumns({"file_problem": problem, "at": places})
+
+
+def _lines(uploads: DataFrame) -> DataFrame:
+    """Each `line` after a usable header, with its `index`. A file without one keeps a row in which both are null."""
+    files = _with_header(_files(uploads).withColumn("lines", _records(F.col("content"))), F.get("lines", 0))
+    body = files.withColumn("lines", F.when(F.col("file_problem").isNull(), F.slice("lines", 2, F.size("lines"))))
     # A step of its own, since columns beside a generator would be worked out again for every record.
-    records = files.select("*", F.posexplode_outer("lines").alias("index", "line")).drop("lines")
+    return body.select("*", F.posexplode_outer("lines").alias("index", "line"))
+
+
+def _scan(lines: DataFrame, whole: bool) -> DataFrame:
+    """The typed record of every line. Rows that stand for a file have a null `record_no`."""
     raw = {name: present(F.get("fields", F.col("at")[place])) for place, name in enumerate(HEADER_NAMES)}
     parsers = {"txn_date": parse_day, "amount": parse_money, "balance": parse_money}
+    rest = {"amount_text": raw["amount"], "extra": extra_fields(F.col("header"), F.col("fields"))} if whole else {}
     problem = (
         F.when(F.size("fields") > F.col("width"), "surplus_fields")
         .when(raw["txn_date"].isNotNull() & F.col("txn_date").isNull(), "bad_date")
         .when(raw["amount"].isNotNull() & F.col("amount").isNull(), "bad_amount")
     )
     return (
-        records.repartition(task_count(uploads.sparkSession), "upload_id", F.floor(F.col("index") / _RECORDS_TOGETHER))
+        lines.withColumn("width", F.size("header"))
+        .repartition(task_count(lines.sparkSession), "upload_id", F.floor(F.col("index") / _RECORDS_TOGETHER))
         .withColumn("fields", _fields(F.col("line")))
-        .withColumns({**raw, **{name: parse(raw[name]) for name, parse in parsers.items()}})
+        .withColumns({**raw, **{name: parse(raw[name]) for name, parse in parsers.items()}, **rest})
         .withColumns({"record_no": F.col("index") + 1, "problem": problem})
-        .select(*UPLOAD, "side", "record_no", *HEADER_NAMES, "problem", "file_problem")
+        .select(*UPLOAD, "side", "record_no", *HEADER_NAMES, "problem", "file_problem", *rest)
     )
 
 
 def _fields(line: Column) -> Column:
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.like('"%"'), inner).otherwise(field)
+    """The fields of a record. To `from_csv` empty and absent fields are both null, so a last one marks the end."""
+    names = [f"field_{place}" for place in range(_FIELDS_AT_ONCE)]
+
+    def parsed(some: Column) -> Column:
+        return F.from_csv(some, ", ".join(f"{name} string" for name in names), {"escape": '"'})
+
+    def joined(fields: Column, some: Column) -> Column:
+        return F.concat(fields, F.array(*(some[name] for name in names)))
+
+    def before_mark(fields: Column) -> Column:
+        return F.slice(fields, 1, F.size(fields) - F.array_position(F.reverse(fields), "end").cast("int"))
 
-    quoted = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")), unquoted)
+    runs = F.array_remove(F.regexp_extract_all(F.concat(line, F.lit(",end")), F.lit(_SOME_FIELDS)), "")
+    quoted = F.aggregate(F.transform(runs, parsed), F.array().cast("array<string>"), joined, before_mark)
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
