@@ -39,7 +39,7 @@ def test_the_longest_fitting_rule_decides(spark, folders, tables):
 def test_scores_equal_the_solution_of_the_linear_system(spark):
     draw, size = random.Random(0), 30
     links = [(draw.randrange(size), draw.randrange(size)) for _ in range(60)] + [(host, 0) for host in range(size)]
-    table = spark.createDataFrame([*((str(a), str(b)) for a, b in links * 2), ("1", None)], "host string, target string")
+    table = spark.createDataFrame([*links, *links, (1, None)], "host string, target string")
     seeds = spark.createDataFrame([("1", "trust"), ("2", "trust"), ("0", "distrust")], "host string, flow string")
     found = np.zeros((size, 2))
     for row in propagate(table, seeds, damping=0.5, tolerance=1e-3, hub_links=8).collect():

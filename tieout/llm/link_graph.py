@@ -9,38 +9,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.llm.salting import HOT_ROWS, SaltedRows
 from tieout.operators.frames import stack
-from tieout.operators.skew import busy_keys, join_lookup, split_busy
 from tieout.scratch import materialize, release
 
 TRUST, DISTRUST = "trust", "distrust"
 NODE = ["flow", "host"]
 
-# A host with more links than this has them spread over several tasks.
-HUB_LINKS = 100_000
-
 
 def propagate(
-    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, hub_links: int = HUB_LINKS
+    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, hub_links: int = HOT_ROWS
 ) -> DataFrame:
     """The `trust` and `distrust` of every `host` that a seed reaches.
 
     `links` has `host` and `target`; repeated links count once, and self-links and nulls not at all. `seeds` has `host`
     and `flow`, which is trust or distrust. Each seed hands out one unit, so scores do not shrink as the graph grows:
     a host keeps 1 - `damping` of what reaches it and passes the rest on in equal parts, or loses it at a dead end.
-    Both flows advance together, one join a step, until no host passes on more than `tolerance`.
+    Both flows advance together, one join a step, until no host passes on more than `tolerance`. A host with more than
+    `hub_links` links may have them spread over several tasks.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError(f"need 0 <= damping < 1 and tolerance > 0, got {damping} and {tolerance}")
     steps = _steps(links)
-    hubs = busy_keys(steps, NODE, hub_links)
+    edges = SaltedRows(steps, NODE, hub_links)
     start = {"reached": F.lit(1.0), "moving": F.lit(1.0)}
     state = materialize(seeds.select(*NODE).dropna().distinct().withColumns(start))
     while not state.where(F.col("moving") * damping > tolerance).isEmpty():
-        senders = state.where("moving > 0").select(*NODE, "moving")
-        edges, senders = split_busy(steps, [senders], NODE, "target", hub_links, "salt", hubs)
         sent = F.col("moving") * F.col("share") * damping
-        arriving = edges.join(senders, [*NODE, "salt"]).select(
+        arriving = edges.join(state.where("moving > 0").select(*NODE, "moving")).select(
             "flow", F.col("target").alias("host"), sent.alias("reached"), sent.alias("moving")
         )
         sums = stack(state.withColumn("moving", F.lit(0.0)), arriving).groupBy(*NODE)
@@ -58,6 +54,6 @@ def _steps(links: DataFrame) -> DataFrame:
     backwards = distinct.toDF("target", "host").withColumn("flow", F.lit(DISTRUST))
     both = stack(forwards, backwards)
     shares = materialize(both.groupBy(*NODE).agg((1 / F.count("*")).alias("share")))
-    steps = materialize(join_lookup(both, shares, NODE))
+    steps = materialize(SaltedRows(both, NODE).join(shares))
     release(distinct, shares)
     return steps

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.llm.link_graph import DISTRUST, TRUST, propagate
+from tieout.llm.salting import SaltedRows
 from tieout.llm.words import ascii_lower
 from tieout.operators.frames import stack
-from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -77,7 +77,7 @@ def judge_urls(
         policy.damping,
         policy.tolerance,
     )
-    scored = join_lookup(ruled, materialize(scores), ["host"], "left").fillna(0.0, [TRUST, DISTRUST])
+    scored = SaltedRows(ruled, ["host"]).join(scores, "left").fillna(0.0, [TRUST, DISTRUST])
     distrusted = (F.col(DISTRUST) >= policy.min_distrust) & (F.col(DISTRUST) > F.col(TRUST))
     verdict = F.coalesce("verdict", F.when(distrusted, BLOCK).otherwise(ALLOW))
     return scored.select("page_id", "host", "path", "rule", verdict.alias("verdict"), TRUST, DISTRUST)
@@ -103,9 +103,10 @@ def _with_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     depth = entries.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     parents = F.array_distinct(F.array(*(F.substring_index("host", ".", -labels) for labels in range(1, depth + 1))))
     domains = pages.select("host").distinct().select("host", F.explode(parents).alias("domain"))
-    by_host = join_lookup(domains, entries, ["domain"]).groupBy("host").agg(F.collect_list("entry").alias("entries"))
+    fitting = SaltedRows(materialize(domains), ["domain"]).join(entries)
+    by_host = fitting.groupBy("host").agg(F.collect_list("entry").alias("entries"))
     winner = F.array_max(F.filter("entries", lambda one: F.startswith("path", one["prefix"])))
-    decided = join_lookup(pages, materialize(by_host), ["host"], "left").withColumn("winner", winner)
+    decided = SaltedRows(pages, ["host"]).join(by_host, "left").withColumn("winner", winner)
     return decided.select(*pages.columns, "winner.rule", "winner.verdict")
 
 
