@@ -67,7 +67,8 @@ def test_every_row_is_answered_and_held_out_ones_rightly(spark, folders, tables)
 def test_the_model_is_bounded_by_its_least_frequency(spark):
     model = train_language_model(frame(spark, "documents", LABELLED), min_frequency=0.05)
     assert max(row["count"] for row in model.groupBy("lang", "order").count().collect()) <= 20
-    docs, (commonest,) = documents(spark, [prose(77, lang=lang) for lang in SYLLABLES]), model.orderBy("frequency").tail(1)
+    docs = documents(spark, [prose(77, lang=lang) for lang in SYLLABLES])
+    (commonest,) = model.orderBy("frequency").tail(1)
     sure = identify_languages(docs, model, model_rows=1).where("score > 0.5").collect()
     assert {row.lang_pred for row in sure} == {commonest.lang}
 

@@ -58,7 +58,8 @@ def test_ablations_equal_switching_each_rule(spark, larger_data_dir):
 
 def test_the_standard_policy_agrees_with_the_labels(spark, larger_data_dir):
     judged = quality_verdicts(spark, larger_data_dir).join(read_table(spark, larger_data_dir, "labels"), "doc_id")
-    kept = dict(judged.where("n_words >= 50").selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    long_enough = judged.where("n_words >= 50").selectExpr("quality", "int(kept)")
+    kept = dict(long_enough.groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.98 and kept[0] < 0.05
 
 

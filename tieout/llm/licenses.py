@@ -24,7 +24,7 @@ from tieout.llm.license_templates import TEMPLATES, Template
 from tieout.llm.rows import doc_key, whole_text
 from tieout.llm.words import ascii_lower, windows_of, word_count, words_of
 
-# Runs of anything but ASCII punctuation, space and controls. Java tests listed characters five times faster than ranges.
+# Runs of anything but ASCII punctuation, space and controls. Java tests listed characters much faster than ranges.
 WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 GRAM_WORDS = 3
 
