@@ -7,6 +7,8 @@ columns and empty tables are handled as `tieout.llm` describes.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.llm.decontamination import decontaminate
@@ -15,7 +17,7 @@ from tieout.llm.mixing import cyclic_weights, mix_sources
 from tieout.llm.queries import SHARDS
 from tieout.llm.sharding import assign_shards
 from tieout.llm.simhash import drop_near_duplicates
-from tieout.scratch import materialize, release
+from tieout.scratch import materialize_step, release
 from tieout.sources.tables import read_table
 
 
@@ -57,6 +59,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the `documents` table. Each result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize_step(spark, partial(stage, spark, docs, sf_dir))
         release(earlier)
     return docs
