@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,17 +23,26 @@ class SaltedRows:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS):
-        self._rows, self._keys = rows, list(keys)
-        share = max(hot_rows, rows.count() / task_count(rows.sparkSession))
-        salts = F.ceil(F.count("*") / share).alias("salts")
+        self._keys, self._tasks = list(keys), task_count(rows.sparkSession)
+        salts = F.ceil(F.count("*") / max(hot_rows, rows.count() / self._tasks)).alias("salts")
         self._hot = materialize(rows.groupBy(*keys).agg(salts).where("salts > 1"))
+        self._rows = self._with_salt(rows, F.pmod(F.xxhash64(*rows.columns), F.expr("nvl(salts, 1)")))
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join. Spark broadcasts `table` only if it finds it under the session's threshold."""
-        salts = F.coalesce("salts", F.lit(1))
-        rows = self._with_salt(self._rows, F.pmod(F.xxhash64(*self._rows.columns), salts))
-        copies = self._with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return rows.join(copies, [*self._keys, "salt"], how).drop("salt")
+        copies = self._with_salt(table, F.expr("explode(sequence(0, nvl(salts, 1) - 1))"))
+        return self._rows.join(copies, [*self._keys, "salt"], how).drop("salt")
+
+    @contextmanager
+    def held_in_place(self) -> Iterator[SaltedRows]:
+        """Shuffle the rows once for all joins in the block. What a lost executor held is read from storage again."""
+        keys = [*self._keys, "salt"]
+        self._rows = self._rows.repartition(self._tasks, *keys).sortWithinPartitions(*keys).persist()
+        try:
+            self._rows.count()
+            yield self
+        finally:
+            self._rows.unpersist()
 
     def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
         return rows.join(F.broadcast(self._hot), self._keys, "left").select(*rows.columns, salt.alias("salt"))
