@@ -90,11 +90,13 @@ class TextScorer(TextModel):
         space: Runs in tasks and builds the `TextSpace` of a column that `with_features` made.
         embeddings: The table (`description`, `embedding`) that features come from; None if the text is enough.
         simplify: Runs in tasks and gives the `gist` of each text; None if every text is its own gist.
+        prepare: Turns a description, in the JVM, into the never-null text that tasks get.
     """
 
     space: Callable[[pa.Array], TextSpace]
     embeddings: DataFrame | None = None
     simplify: Callable[[Sequence[str]], list[str]] | None = None
+    prepare: Callable[[Column], Column] = filled
 
     def scorer(self, descriptions: DataFrame) -> TextScorer:
         return self
@@ -113,11 +115,11 @@ class TextScorer(TextModel):
             codes, distinct = distinct_texts(texts)
             return pa.array(simplify(distinct), pa.string()).take(codes)
 
-        return gists(text)
+        return gists(self.prepare(F.col(text)))
 
     def with_features(self, rows: DataFrame, text: str = "text", name: str = "features") -> DataFrame:
         """Add column `name` with what `space` needs to know about column `text`."""
-        rows = rows.withColumn(name, filled(F.col(text)))
+        rows = rows.withColumn(name, self.prepare(F.col(text)))
         if self.embeddings is None:
             return rows
         vectors = self.embeddings.select(F.col("description").alias(name), F.col("embedding").alias("_embedding"))

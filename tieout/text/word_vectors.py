@@ -10,7 +10,7 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.arrays import as_lists, matrix, unit_rows
@@ -68,7 +68,7 @@ class WordVectorModel(EmbeddingModel):
     def scorer(self, descriptions: DataFrame) -> TextScorer:
         if self.vocabulary is None:
             return super().scorer(descriptions)
-        return TextScorer(partial(_space, self.vocabulary), simplify=partial(_gists, self.vocabulary))
+        return TextScorer(partial(_space, self.vocabulary), simplify=partial(_gists, self.vocabulary), prepare=_spaced)
 
     def embed(self, descriptions: DataFrame) -> DataFrame:
         """One row per distinct `description` with its number of `known_words` and its `embedding`."""
@@ -82,14 +82,19 @@ class WordVectorModel(EmbeddingModel):
             columns = [pa.array(map(len, bags), pa.int32()), as_lists(_vectors(vocabulary, bags))]
             return pa.StructArray.from_arrays(columns, ["known_words", "embedding"])
 
-        return texts.withColumn("embedded", embedded("description")).select("description", "embedded.*")
+        vectors = texts.withColumn("embedded", embedded(_spaced(F.col("description"))))
+        return vectors.select("description", "embedded.*")
 
     def encoder_loader(self) -> Callable[[], Callable[[Sequence[str]], np.ndarray]]:
         """This model in the form that `SentenceModel` takes."""
         vocabulary = self.vocabulary
         if vocabulary is None:
             raise ValueError("the vocabulary is too large to be loaded by each worker")
-        return lambda: lambda texts: _vectors(vocabulary, _bags(vocabulary, texts))
+
+        def encode(texts: Sequence[str]) -> np.ndarray:
+            return _vectors(vocabulary, _bags(vocabulary, [" ".join(_WORD.findall(text)).lower() for text in texts]))
+
+        return lambda: encode
 
     def _embed_by_join(self, texts: DataFrame) -> DataFrame:
         width = len(self._word_vectors.first().embedding)
@@ -113,9 +118,14 @@ class WordVectorModel(EmbeddingModel):
         )
 
 
-def _bags(vocabulary: Broadcast[Vocabulary], texts: Sequence[str]) -> list[Bag]:
+def _spaced(description: Column) -> Column:
+    """The words joined by spaces. Unlike arrays of words, a task can reduce these to the distinct ones at once."""
+    return F.concat_ws(" ", words(description))
+
+
+def _bags(vocabulary: Broadcast[Vocabulary], spaced: Sequence[str]) -> list[Bag]:
     is_known = vocabulary.value[0].__contains__
-    return [tuple(sorted(filter(is_known, map(str.lower, _WORD.findall(text))))) for text in texts]
+    return [tuple(sorted(filter(is_known, text.split()))) for text in spaced]
 
 
 def _vectors(vocabulary: Broadcast[Vocabulary], bags: Sequence[Bag]) -> np.ndarray:
