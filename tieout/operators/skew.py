@@ -76,7 +76,10 @@ def busy_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At most `PINNED_ROWS` keys that are common in a sample, each with the number of `_salts` that it needs."""
+    """At most `PINNED_ROWS` keys that are common in a sample, each with the number of `_salts` that it needs.
+
+    Any key beyond that many holds less than one row in `PINNED_ROWS`, which no task minds.
+    """
     salts = F.least(F.ceil(F.col("count") / (HOT_KEY_ROWS * HOT_KEY_SAMPLE)), F.lit(task_count(rows.sparkSession)))
     sample = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0)
     counted = sample.groupBy(F.struct(*keys).alias("_hot_key")).count().withColumn("_salts", salts)
@@ -88,9 +91,13 @@ def _with_salts(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    """Judged by the optimizer's size, which starts from the real size of the files or of the inlined rows."""
+    """Judged by the optimizer's size, which starts from the real size of the files or of the inlined rows.
+
+    That size does not allow for the rows that a generator adds, so it is not trusted above one.
+    """
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= max(threshold, TINY_BYTES)
+    plan = table._jdf.queryExecution().optimizedPlan()
+    return int(str(plan.stats().sizeInBytes())) <= max(threshold, TINY_BYTES) and "Generate " not in plan.toString()
 
 
 def _one_salt(*columns: Column | str) -> Column:
