@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.rows import doc_key, packed, unpacked, whole_text
+from tieout.llm.rows import DOC_KEY, doc_key, packed, unpacked, whole_text
 from tieout.llm.words import word_count
 from tieout.operators.frames import stack
 from tieout.operators.ordering import OrderedGroups
@@ -93,7 +93,8 @@ def round_in_pairs(chances: np.ndarray, sizes: np.ndarray, random: np.random.Gen
 def _identity(docs: DataFrame) -> Column:
     """Equal for the repeats of a row, and only for them."""
     others = F.to_json(F.struct("*").dropFields("text"))
-    return F.struct(doc_key(), F.xxhash64(docs["text"].isNull(), others).alias("others")).alias("identity")
+    identity = F.struct(doc_key(), F.xxhash64(docs["text"].isNull(), others))
+    return identity.cast(f"struct<doc_key {DOC_KEY}, others long>").alias("identity")
 
 
 def _origin() -> Column:

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# With nullable fields, as when read from Parquet. Joining the two forms would take a cast, and so another shuffle.
+DOC_KEY = "struct<doc_id long, text_hash long>"
+
 
 def whole_text() -> Column:
     """The `text` column, empty where it is null."""
@@ -13,8 +16,7 @@ def whole_text() -> Column:
 
 def doc_key() -> Column:
     """Column `doc_key`: the id with a hash of the text. It joins correctly even where ids are null or reused."""
-    parts = F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")
-    return F.struct(*parts).alias("doc_key")
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast(DOC_KEY).alias("doc_key")
 
 
 def packed(table: DataFrame, *working: Column) -> DataFrame:
