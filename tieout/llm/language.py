@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tieout.arrays import expand_ranges
 from tieout.llm.rows import packed, unpacked, whole_text
-from tieout.llm.words import Piece, hashes_of, pieces, rolling_hashes, within_one_owner, words_of
+from tieout.llm.words import Piece, hashes_of, limit_batches, pieces, rolling_hashes, within_one_owner, words_of
 from tieout.operators.frames import stack
 from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize, release
@@ -68,6 +68,7 @@ def identify_languages(docs: DataFrame, model: DataFrame, model_rows: int = 5_00
     language by code point, so a text in an unknown script scores one over the number of languages. The model is
     broadcast, at 16 bytes a row; of one with more than `model_rows` rows the most frequent features are used.
     """
+    limit_batches(docs.sparkSession)
     predicted = packed(docs, _predictor(model, model_rows)(_words()).alias("prediction"))
     return unpacked(predicted.select("row", "prediction.*"), "lang_pred", "score")
 

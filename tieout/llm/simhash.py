@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tieout.llm.byte_index import LIST_ROWS, spanning_links
 from tieout.llm.rows import doc_key, packed, unpacked, whole_text
-from tieout.llm.words import hashes_of
+from tieout.llm.words import hashes_of, limit_batches
 from tieout.operators.components import connected_components
 from tieout.operators.frames import first_per
 from tieout.operators.skew import join_lookup
@@ -53,6 +53,7 @@ def near_duplicate_groups(
     smallest id, which is the group's `component_id`; null ids come last, and a hash of the text breaks ties.
     `list_rows` sizes the work of the search and does not change the result.
     """
+    limit_batches(docs.sparkSession)
     prints = materialize(docs.select(doc_key(), fingerprint_of(whole_text(), shingle_words).alias("fingerprint")))
     precedence = F.struct(F.col("doc_key.doc_id").isNull().alias("unnamed"), "doc_key")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(precedence).alias("first")))

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tieout.arrays import as_lists
 from tieout.llm.bloom import may_contain
-from tieout.llm.words import Piece, hashes_of, pieces, rolling_hashes, within_one_owner, words_of
+from tieout.llm.words import Piece, hashes_of, limit_batches, pieces, rolling_hashes, within_one_owner, words_of
 
 # A word, a number with its separators, or a sign that serves as a unit. Other punctuation is ignored.
 TOKEN = r"[\p{L}\p{M}]+|\p{Nd}+(?:[.,]\p{Nd}+){0,8}|[\p{Sc}%°]"
@@ -62,6 +62,7 @@ def template_windows(
     and the `kinds` of its tokens. A name is a capitalised word; without `names`, those stay plain words, as they
     are in a text that is all in one case. If a Bloom filter is `wanted`, windows that fail it are not returned.
     """
+    limit_batches(texts.sparkSession)
     carried = [field for field in texts.schema if field.name != "tokens"]
     added = StructType.fromDDL("window long, position long, values array<string>, kinds array<tinyint>")
     schema = StructType(carried + added.fields)

@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tieout.llm.warc_records import RESPONSE, REVISIT, DamagedRecordError, Record, decode, encode
+from tieout.llm.words import limit_batches
 from tieout.operators.frames import first_per, stack
 from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
@@ -62,6 +63,7 @@ def write_archive(
     the smallest id are all responses. Null ids and URLs are read back as null.
     """
     spark = pages.sparkSession
+    limit_batches(spark)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_files, _records_uri(spark, folder), date, file_bytes, _arrow(INDEX_SCHEMA))
     _as_records(pages, min_revisit_bytes).mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{folder}/index")

@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.arrays import chunks
@@ -25,6 +25,14 @@ ROLLING_BASE = np.uint64(0x9E3779B97F4A7C15)
 # How many words a task works on at a time.
 PIECE_WORDS = 500_000
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 8 MB at a time, unless the session sets a size. Batches live outside the JVM's heap."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "8m")
+
 
 def words_of(text: Column, pattern: str = WORD) -> Column:
     """All matches of `pattern`, in order."""
