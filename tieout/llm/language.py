@@ -33,6 +33,9 @@ WHOLE_WORD = 0
 # The frequency at which a language is taken to use a feature that its model lacks.
 UNSEEN_FREQUENCY = 1e-7
 
+# A task scores at most this many words times languages at a time.
+PIECE_SCORES = 2_000_000
+
 
 def train_language_model(docs: DataFrame, longest_gram: int = 4, min_frequency: float = 2e-6) -> DataFrame:
     """Count the words and n-grams of every text that has a `lang`, and return (lang, order, feature, frequency).
@@ -97,7 +100,9 @@ def _predictor(model: DataFrame, model_rows: int):
     shared = model.sparkSession.sparkContext.broadcast(vars(_Scorer.of(model.toArrow())))
 
     def predict(word_lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_Scorer(**shared.value).predict(piece) for piece in pieces(word_lists)])
+        scorer = _Scorer(**shared.value)
+        piece_words = PIECE_SCORES // max(len(scorer.languages), scorer.longest_gram, 1)
+        return pa.concat_arrays([scorer.predict(piece) for piece in pieces(word_lists, piece_words)])
 
     # Marked so that the optimizer does not evaluate it a second time for a filter.
     return F.arrow_udf(predict, "lang_pred string, score double").asNondeterministic()

@@ -65,10 +65,10 @@ class Piece(NamedTuple):
     owners: np.ndarray
 
 
-def pieces(word_lists: pa.Array) -> Iterator[Piece]:
+def pieces(word_lists: pa.Array, piece_words: int = PIECE_WORDS) -> Iterator[Piece]:
     """Cut a batch of never-null word lists into pieces of whole texts, so that working memory stays small."""
     lengths = word_lists.value_lengths().to_numpy()
-    for rows in chunks(lengths, PIECE_WORDS):
+    for rows in chunks(lengths, piece_words):
         words = word_lists[rows].flatten().dictionary_encode()
         owners = np.repeat(np.arange(rows.stop - rows.start), lengths[rows])
         yield Piece(rows, lengths[rows], words.dictionary, words.indices.to_numpy(), owners)
