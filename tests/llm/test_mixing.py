@@ -9,7 +9,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import frame, prose, read_rows, words
-from tieout.llm.mixing import MixConfig, cyclic_weights, mix_sources, plan_mix, round_in_pairs
+from tieout.llm.mixing import MixConfig, cyclic_weights, mix_sources, plan_mix, round_against_rest, round_in_pairs
 from tieout.llm.queries import source_mix
 
 pytestmark = pytest.mark.concurrent
@@ -70,3 +70,27 @@ def test_the_excess_of_full_sources_goes_to_the_others(spark):
     docs = frame(spark, "documents", [(size, prose(size, size), None, source) for source, size in sizes.items()])
     plan = plan_mix(docs, cyclic_weights(docs.where("source != 'unweighted'")))
     assert_same_rows(plan.select("source", "target"), [("a", 670.0), ("b", 30.0), ("c", 600.0), ("unweighted", 0.0)])
+
+
+def test_long_documents_do_not_pull_their_source_off_its_target(spark):
+    sizes = [3000, 1200, 1200, 400, *(1 + number % 40 for number in range(200))]
+    rows = [(place, "word " * size, None, f"source{source}") for source in range(9) for place, size in enumerate(sizes)]
+    docs = frame(spark, "documents", rows + [rows[1]] * 2)
+    taken = defaultdict(int)
+    for row in plan_mix(docs, cyclic_weights(docs), MixConfig(share=0.9)).collect():
+        assert abs(row.copies - row.target / row.source_size) < 1
+        taken[row.source, row.target] += row.size * row.copies
+    assert len(taken) == 9 and all(abs(total - target) < 40 for (_, target), total in taken.items())
+
+
+def test_rounding_against_the_rest_keeps_the_total_and_every_expectation():
+    sizes, repeats, random = np.array([100, 40, 7]), np.array([1, 3, 1]), np.random.default_rng(0)
+    taken, left = map(np.array, zip(*(round_against_rest(0.3, sizes, repeats, 1000, random) for _ in range(4000))))
+    assert np.allclose(taken @ sizes + left * (1000 - sizes @ repeats), 300)
+    assert np.allclose([*(taken.mean(axis=0) / repeats), left.mean()], 0.3, atol=0.025)
+
+
+@pytest.mark.parametrize("chance, outcome", [(0.05, ([0], 0.5)), (0.4, ([0], 1.0)), (0.6, ([1], 0.0))])
+def test_a_document_that_nothing_can_make_up_for_is_rounded_towards_the_target(chance, outcome):
+    for seed in range(50):
+        assert round_against_rest(chance, [90], [1], 100, np.random.default_rng(seed)) == outcome
