@@ -42,10 +42,11 @@ def plain_prediction(text: str) -> tuple[str, float]:
     return best, 1 / sum(math.exp((total - sums[best]) / math.sqrt(len(words))) for total in sums.values())
 
 
-def test_known_words_come_first_and_others_back_off(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 10**6])
+def test_known_words_come_first_and_others_back_off(spark, broadcast_rows):
     texts = [LABELLED[0][1][:30], "SCHUNGKEITGE", "qqhqq", "qqeqq xxnxx", "ение", "中文", "thering geein сто", "n"]
     model = train_language_model(frame(spark, "documents", LABELLED))
-    for row in identify_languages(documents(spark, texts), model).collect():
+    for row in identify_languages(documents(spark, texts), model, broadcast_rows).collect():
         lang, score = plain_prediction(row.text)
         assert (row.lang_pred, row.score) == (lang, pytest.approx(score, abs=1e-5))
 
@@ -67,10 +68,12 @@ def test_every_row_is_answered_and_held_out_ones_rightly(spark, folders, tables)
 def test_the_model_is_bounded_by_its_least_frequency(spark):
     model = train_language_model(frame(spark, "documents", LABELLED), min_frequency=0.05)
     assert max(row["count"] for row in model.groupBy("lang", "order").count().collect()) <= 20
-    docs = documents(spark, [prose(77, lang=lang) for lang in SYLLABLES])
-    (commonest,) = model.orderBy("frequency").tail(1)
-    sure = identify_languages(docs, model, model_rows=1).where("score > 0.5").collect()
-    assert {row.lang_pred for row in sure} == {commonest.lang}
+
+
+def test_a_model_too_large_to_broadcast_gives_the_same_answers(spark, folders, tables):
+    docs = spark.read.parquet(f"{folders[tables]}/documents.parquet")
+    model = train_language_model(frame(spark, "documents", LABELLED))
+    assert_same_rows(identify_languages(docs, model, broadcast_rows=0), identify_languages(docs, model))
 
 
 def test_filtering_drops_unclear_and_unwanted_languages(spark):

@@ -3,6 +3,8 @@
 A word that any language knows scores its log frequency in each language. Any other word scores the mean log
 frequency of its known character n-grams, of the greatest length at which it has some. A language that lacks a known
 feature gets a fixed low frequency for it. The language with the highest sum over the whole text wins.
+
+A model of bounded size is broadcast, and texts are scored where they are read. A larger one is joined to the words.
 """
 
 from __future__ import annotations
@@ -64,15 +66,17 @@ def train_language_model(docs: DataFrame, longest_gram: int = 4, min_frequency:
     return model
 
 
-def identify_languages(docs: DataFrame, model: DataFrame, model_rows: int = 5_000_000) -> DataFrame:
+def identify_languages(docs: DataFrame, model: DataFrame, broadcast_rows: int = 5_000_000) -> DataFrame:
     """Add `lang_pred` and its `score`, the winner's share of the evidence from 0 to 1. Only `text` is read.
 
     A text without a letter is `und` with score 0, as is every text if the model is empty. Ties go to the first
-    language by code point, so a text in an unknown script scores one over the number of languages. The model is
-    broadcast, at 16 bytes a row; of one with more than `model_rows` rows the most frequent features are used.
+    language by code point, so a text in an unknown script scores one over the number of languages. A model of up to
+    `broadcast_rows` rows is broadcast, at 16 bytes a row. A larger one gives the same answers through joins.
     """
+    if model.count() > broadcast_rows:
+        return unpacked(_predicted_by_joins(docs, model), "lang_pred", "score")
     limit_batches(docs.sparkSession)
-    predicted = packed(docs, _predictor(model, model_rows)(_words()).alias("prediction"))
+    predicted = packed(docs, _predictor(model)(_words()).alias("prediction"))
     return unpacked(predicted.select("row", "prediction.*"), "lang_pred", "score")
 
 
@@ -93,10 +97,49 @@ def _words() -> Column:
     return words_of(F.lower(whole_text()), LETTERS)
 
 
-def _predictor(model: DataFrame, model_rows: int):
+def _predicted_by_joins(docs: DataFrame, model: DataFrame) -> DataFrame:
+    """The packed rows with `lang_pred` and `score`. Rows are keyed whole, so copies of a text do not share a task."""
+    languages, first, longest = model.agg(F.count_distinct("lang"), F.min("lang"), F.max("order")).first()
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256)).alias("digest")
+    texts = docs.select(digest, "text").distinct()
+    uses = materialize(texts.select("digest", F.explode(_words()).alias("word")).groupBy("digest", "word").count())
+    ranked = (
+        join_lookup(uses, _gains_by_joins(uses.select("word").distinct(), model, longest), ["word"])
+        .groupBy("digest", "lang")
+        .agg(F.round(-F.sum(F.col("count") * F.col("gain")), 9).alias("loss"))
+        .groupBy("digest")
+        .agg(F.sort_array(F.collect_list(F.struct("loss", "lang"))).alias("ranked"))
+    )
+    rows = packed(docs, digest, F.size(_words()).alias("words")).join(ranked, "digest", "left")
+    losses = F.coalesce("ranked.loss", F.array())
+    losses = F.concat(losses, F.array_repeat(F.lit(0.0), languages - F.size(losses)))
+    odds = F.aggregate(losses, F.lit(0.0), lambda total, loss: total + F.exp((losses[0] - loss) / F.sqrt("words")))
+    worded, winner = F.col("words") > 0, F.coalesce(F.col("ranked.lang")[0], F.lit(first))
+    return rows.select(
+        "row",
+        F.when(worded, winner).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(worded, 1 / odds).otherwise(0.0).alias("score"),
+    )
+
+
+def _gains_by_joins(words: DataFrame, model: DataFrame, longest_gram: int) -> DataFrame:
+    """(word, lang, gain) for the distinct `words`. Words that are unknown at one order go on to the next shorter."""
+    gains = model.withColumn("gain", F.log(F.col("frequency") / UNSEEN_FREQUENCY).cast("float"))
+    unknown, scored = words, []
+    for order in (WHOLE_WORD, *range(longest_gram, 0, -1)):
+        grams = F.regexp_extract_all(F.expr("concat(' ', word, ' ')"), F.lit(f"(?=(.{{{order}}}))."), 1)
+        features = F.posexplode(F.array("word") if order == WHOLE_WORD else grams).alias("start", "feature")
+        unknown = materialize(unknown)
+        hits = join_lookup(unknown.select("word", features), gains.where(F.col("order") == order), ["feature"])
+        known = hits.groupBy("word").agg(F.count_distinct("start").alias("features"))
+        sums = hits.groupBy("word", "lang").agg(F.sum("gain").alias("gain")).join(known, "word")
+        scored.append(materialize(sums.selectExpr("word", "lang", "gain / features AS gain")))
+        unknown = unknown.join(scored[-1], "word", "anti")
+    return stack(*scored)
+
+
+def _predictor(model: DataFrame):
     """A function from a column of word lists to the struct (lang_pred, score)."""
-    if model.count() > model_rows:
-        model = model.orderBy(F.desc("frequency"), "lang", "order", "feature").limit(model_rows)
     shared = model.sparkSession.sparkContext.broadcast(vars(_Scorer.of(model.toArrow())))
 
     def predict(word_lists: pa.Array) -> pa.Array:
