@@ -10,7 +10,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, frame, prose, read_rows
 from tieout.llm.bloom import build_filter, may_contain
-from tieout.llm.decontamination import REPARAMETERISED, VERBATIM, decontaminate, find_leaks
+from tieout.llm.decontamination import REPARAMETERISED, VERBATIM, LeakConfig, decontaminate, find_leaks, window_matches
 from tieout.llm.queries import benchmark_leaks
 
 pytestmark = pytest.mark.concurrent
@@ -42,10 +42,11 @@ PASSAGES = {
 }
 
 
-def test_passages_are_judged_by_overlap_and_slots(spark):
+@pytest.mark.parametrize("config", [LeakConfig(), LeakConfig(stock_places=1)])
+def test_passages_are_judged_by_overlap_and_slots(spark, config):
     items = [ITEM, SHORT_ITEM, REPEATING.format("Tom", 3, "Eve", 4), " ".join(map(str, range(1, 15)))]
     docs = documents(spark, [f"{prose(seed)} {passage} {prose(-seed)}" for seed, passage in enumerate(PASSAGES, 1)])
-    leaks = find_leaks(docs, frame(spark, "benchmark", enumerate(items))).select("doc_id", "leak")
+    leaks = find_leaks(docs, frame(spark, "benchmark", enumerate(items)), config).select("doc_id", "leak")
     assert_same_rows(leaks, [(doc_id, leak) for doc_id, leak in enumerate(PASSAGES.values()) if leak])
 
 
@@ -66,6 +67,18 @@ def test_flags_equal_a_plain_search_for_thirteen_words(spark, folders, tables):
     assert_same_rows(benchmark_leaks(spark, folders[tables]).select("doc_id", "contaminated"), expected)
 
 
+def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark):
+    opening = "which of the following statements about the passage below is most accurate"
+    items = [f"{opening} {prose(seed, 8)}" for seed in range(40)]
+    leaking = [items[0], " ".join(items[1].split()[:13])]
+    texts = [f"{prose(seed)} {passage} {prose(-seed)}" for seed, passage in enumerate(leaking + [opening] * 60, 100)]
+    docs, benchmark = documents(spark, texts), frame(spark, "benchmark", enumerate(items))
+    leaks = find_leaks(docs, benchmark).collect()
+    assert sorted((leak.doc_id, leak.item_id, leak.n_tokens) for leak in leaks) == [(0, 0, 20), (1, 1, 13)]
+    assert_same_rows(leaks, find_leaks(docs, benchmark, LeakConfig(stock_places=1000)))
+    assert window_matches(docs, benchmark).count() == 15 + 8
+
+
 def test_only_the_leaking_row_of_a_reused_id_goes(spark):
     docs = frame(spark, "documents", [(1, ITEM), (1, prose(1)), (None, ITEM), (None, None), (None, None)])
     assert_same_rows(decontaminate(docs, frame(spark, "benchmark", [(None, ITEM)])), docs.tail(4)[:1] + docs.tail(2))

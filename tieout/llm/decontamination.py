@@ -6,6 +6,7 @@ what was one value is still one value, and different names are still different.
 leak whatever surrounds it.
 
 A Bloom filter of the benchmark's windows is applied as the corpus is read, so only likely matches are ever shuffled.
+A stock phrase that many items share is matched only with the items of which a document has some rarer window too.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from tieout.llm.diagonals import merge_diagonals
 from tieout.llm.rows import doc_key, packed, unpacked, whole_text
 from tieout.llm.templates import NAME, NUMBER, UNIT, template_windows, tokens_of
 from tieout.operators.frames import stack
-from tieout.operators.skew import join_lookup
+from tieout.operators.skew import busy_keys, join_lookup
 from tieout.scratch import materialize
 
 VERBATIM, REPARAMETERISED = "verbatim", "reparameterised"
@@ -37,6 +38,7 @@ class LeakConfig:
         min_coverage: Share of the item that a passage with changed values must cover.
         min_consistency: Least value of one minus the conflicting fills per distinct slot value of the item.
         shortest_item: An item with fewer tokens cannot be told from ordinary prose and marks no document.
+        stock_places: A window at more places of the benchmark is a stock phrase. This changes the work, not the result.
     """
 
     window: int = 6
@@ -44,6 +46,7 @@ class LeakConfig:
     min_coverage: float = 0.6
     min_consistency: float = 0.8
     shortest_item: int = 4
+    stock_places: int = 8
 
     def __post_init__(self) -> None:
         if min(self.window, self.min_tokens, self.shortest_item) < 1:
@@ -57,13 +60,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, config: LeakConfig = LeakC
     n_tokens, coverage and consistency. Case and punctuation do not matter. Repeated items count once, and an item
     with a null id is matched like any other.
     """
-    indexed = _index(benchmark, config)
-    widths = [width for (width,) in indexed.select(F.size("expected")).distinct().collect()]
-    texts = docs.select(doc_key(), tokens_of(whole_text()).alias("tokens"))
-    likely = materialize(template_windows(texts, widths, wanted=build_filter(indexed, "window")).drop("kinds"))
-    passages = _passages(join_lookup(likely.distinct(), indexed, ["window"]))
-
-    enough, unchanged = F.least("item.length", F.lit(config.min_tokens)), F.col("unchanged_places")
+    passages = _passages(window_matches(docs, benchmark, config))
+    enough, unchanged = _enough_tokens(config), F.col("unchanged_places")
     consistent = F.col("consistency") >= config.min_consistency
     refilled = (F.col("n_tokens") >= enough) & (F.col("n_changed") > 0) & (F.col("coverage") >= config.min_coverage)
     reaches = F.zip_with(unchanged, F.slice(unchanged, enough, F.size(unchanged)), lambda first, last: last - first + 1)
@@ -94,6 +92,36 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, config: LeakConfig = Le
     return unpacked(packed(docs, doc_key()).join(leaking, "doc_key", "anti"))
 
 
+def window_matches(docs: DataFrame, benchmark: DataFrame, config: LeakConfig = LeakConfig()) -> DataFrame:
+    """The windows that a document and an item share: all of them, for every pair that shares enough for a leak."""
+    indexed = _index(benchmark, config)
+    widths = [width for (width,) in indexed.select(F.size("expected")).distinct().collect()]
+    texts = docs.select(doc_key(), tokens_of(whole_text()).alias("tokens"))
+    likely = template_windows(texts, widths, wanted=build_filter(indexed, "window")).drop("kinds")
+    likely = materialize(likely).distinct()
+    if (stock := busy_keys(indexed, ["window"], config.stock_places)).isEmpty():
+        return join_lookup(likely, indexed, ["window"])
+    marked = _mark_telling(indexed, stock, config)
+    telling, others = (marked.where(F.col("telling") == wanted).drop("telling") for wanted in (True, False))
+    matches = materialize(join_lookup(likely, telling, ["window"]))
+    sought = join_lookup(matches.select(*PAIR).distinct(), others, ["item"])
+    return stack(matches, sought.join(likely, ["doc_key", "window"]))
+
+
+def _enough_tokens(config: LeakConfig) -> Column:
+    return F.least("item.length", F.lit(config.min_tokens))
+
+
+def _mark_telling(indexed: DataFrame, stock: DataFrame, config: LeakConfig) -> DataFrame:
+    """Mark windows as `telling` so that every leak has one: the commoner ones cover too few of their item's tokens."""
+    counted = join_lookup(indexed, stock, ["window"], "left").fillna({"count": 0})
+    tokens = counted.selectExpr("item", "count", "explode(sequence(place, place + size(expected) - 1)) AS token")
+    commonest = tokens.groupBy("item", "token").agg(F.max("count").alias("count"))
+    descending = F.sort_array(F.collect_list("count"), asc=False)
+    bars = commonest.groupBy("item").agg(F.element_at(descending, _enough_tokens(config)).alias("bar"))
+    return materialize(counted.join(bars, "item").select(*indexed.columns, F.expr("count <= bar AS telling")))
+
+
 def _index(benchmark: DataFrame, config: LeakConfig) -> DataFrame:
     """The items' windows, with names as placeholders and as plain words, and the values `expected` in them."""
     tokenised = benchmark.select("item_id", tokens_of(whole_text()).alias("tokens"))
