@@ -94,3 +94,13 @@ def test_rounding_against_the_rest_keeps_the_total_and_every_expectation():
 def test_a_document_that_nothing_can_make_up_for_is_rounded_towards_the_target(chance, outcome):
     for seed in range(50):
         assert round_against_rest(chance, [90], [1], 100, np.random.default_rng(seed)) == outcome
+
+
+def test_the_copies_of_a_much_repeated_row_are_made_by_several_tasks(spark):
+    docs = spark.range(100_001).selectExpr("7L AS doc_id", "'two words' AS text", "'hot' AS source")
+    weights, config = cyclic_weights(docs), MixConfig(share=1.5)
+    plan = plan_mix(docs, weights, config).groupBy("copies").count().collect()
+    assert {copies for copies, _ in plan} == {1, 2} and sum(rows for _, rows in plan) == 100_001
+    tasks = mix_sources(docs, weights, config).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    made = [rows for _, rows in tasks.collect()]
+    assert sum(made) == sum(copies * rows for copies, rows in plan) and max(made) < sum(made) / 2

@@ -29,6 +29,10 @@ from tieout.operators.frames import stack
 from tieout.operators.ordering import OrderedGroups
 from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
+from tieout.session import task_count
+
+# The copies of one row are made in blocks of this many, which different tasks can take.
+BLOCK_COPIES = 10_000
 
 
 @dataclass(frozen=True)
@@ -69,7 +73,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, config: MixConfig = MixConfig(
     `weights` has `source` and `weight`; a source without a positive weight is left out of the mix. Repeats of a
     row count as documents of their own and share their copies as evenly as possible.
     """
-    rows = _rounded(docs, weights, config).withColumn("repeat", F.explode(F.sequence(F.lit(0), F.col("repeats") - 1)))
+    units = _rounded(docs, weights, config)
+    rows = _repeated(units, "repeats", most=_greatest(units, "repeats"))
     copies = F.expr("(copies + repeat) div repeats").alias("copies")
     return rows.select("identity.doc_key.doc_id", "origin.source", "size", "source_size", "target", copies)
 
@@ -78,7 +83,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, config: MixConfig = MixConf
     """The rows of `docs`, each as often as `plan_mix` says. Copies keep their document's id."""
     taken = _rounded(docs, weights, config).where("copies > 0").select("identity", "copies")
     distinct = packed(docs, _identity(docs)).groupBy("identity").agg(F.first("row").alias("row"))
-    return unpacked(distinct.join(taken, "identity").select("row", F.explode(F.sequence(F.lit(1), "copies"))))
+    return unpacked(_repeated(distinct.join(taken, "identity"), "copies", most=_greatest(taken, "copies")))
 
 
 def round_in_pairs(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -130,6 +135,18 @@ def _origin() -> Column:
     return F.struct(F.col("source").cast("string").alias("source")).alias("origin")
 
 
+def _greatest(rows: DataFrame, count: str) -> int:
+    return rows.agg(F.max(count)).first()[0] or 0
+
+
+def _repeated(rows: DataFrame, times: str, most: int) -> DataFrame:
+    """Each row as often as column `times` says, which is from 1 to `most`, numbered from 0 in column `repeat`."""
+    blocks = rows.withColumn("block", F.expr(f"explode(sequence(0, {times} - 1, {BLOCK_COPIES}))"))
+    if most > BLOCK_COPIES:
+        blocks = blocks.repartition(task_count(rows.sparkSession), "identity", "block")
+    return blocks.withColumn("repeat", F.expr(f"explode(sequence(block, least(block + {BLOCK_COPIES}, {times}) - 1))"))
+
+
 def _rounded(docs: DataFrame, weights: DataFrame, config: MixConfig) -> DataFrame:
     """Each distinct row with its `repeats`, its source's figures, and the `copies` of all its repeats together."""
     sized = docs.select(_identity(docs), _origin(), word_count(whole_text()).alias("size"))
@@ -148,7 +165,7 @@ def _rounded(docs: DataFrame, weights: DataFrame, config: MixConfig) -> DataFram
     owed = F.when(F.col("size") > 0, F.col("rate") * F.col("repeats")).otherwise(0.0)
     start = {"copies": F.floor(owed), "chance": owed - F.floor(owed), "node": F.pmod("draw", "width")}
     leaves = join_lookup(units, sources, ["origin"]).where(~is_long).withColumns(start)
-    short = _reduce(leaves, sources.agg(F.max("width")).first()[0] or 1, config.fan_in)
+    short = _reduce(leaves, _greatest(sources, "width"), config.fan_in)
     return stack(long, short.withColumn("copies", F.col("copies") + F.col("chance").cast("long")))
 
 
