@@ -11,7 +11,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TOLERANCE = 2e-9
+# Half a unit of the ninth place: scores that were rounded differently do not pass as equal.
+TOLERANCE = 5e-10
 
 _SPARK_TYPES = {
     "integer": "int",
@@ -24,7 +25,7 @@ _SPARK_TYPES = {
 
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
-    """Both hold the same rows equally often. Floats may differ in the last of nine places."""
+    """Both hold the same rows equally often. Floats must agree to nine places."""
     left, right = (sorted(rows_of(rows), key=_order) for rows in (actual, expected))
     for one, other in zip(left, right):
         assert _same(one, other), f"got {one}, expected {other}"
@@ -68,5 +69,5 @@ def _same(one, other) -> bool:
     if isinstance(one, tuple | list) and isinstance(other, tuple | list):
         return len(one) == len(other) and all(map(_same, one, other))
     if isinstance(one, float) and isinstance(other, float):
-        return math.isclose(one, other, abs_tol=TOLERANCE)
+        return math.isclose(one, other, rel_tol=1e-12, abs_tol=TOLERANCE)
     return one == other
