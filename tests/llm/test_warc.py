@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
+import random
 import re
+import shutil
 from datetime import UTC, datetime
 
 import pytest
@@ -12,13 +16,24 @@ from tests.compare import assert_equals_sql, assert_same_rows
 from tests.llm.corpus import frame, prose
 from tieout.llm.queries import warc_round_trip
 from tieout.llm.queries_sql import WARC_ROUND_TRIP
-from tieout.llm.warc import coalesce_ranges, read_pages, read_records, write_archive
+from tieout.llm.warc import coalesce_ranges, index_archive, read_pages, read_records, write_archive
+from tieout.llm.warc_records import DamagedRecordError, decode
 
 pytestmark = pytest.mark.concurrent
 
 PAGES = [(number, f"https://site.test/{number}", prose(number % 20)) for number in range(30)]
 
 
+def crawled(record_type: str, url: str, body: bytes = b"", digest_of: bytes | None = None, *more: str) -> bytes:
+    """A made-up record in the manner of other crawlers: version 1.0, SHA-1 in base 32, and no page id."""
+    block = b"HTTP/1.1 200 OK\nServer: test\n\n" + body
+    fields = [f"warc-type:{record_type}", f"WARC-Target-URI:\r\n <{url}>", "Content-Type: application/http", *more]
+    if digest_of is not None:
+        fields.append(f"WARC-Payload-Digest: sha1:{base64.b32encode(hashlib.sha1(digest_of).digest()).decode()}")
+    head = "\r\n".join(["WARC/1.0", *fields, f"Content-Length: {len(block)}"])
+    return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
 def test_the_round_trip_equals_the_sql(spark, folders, tables):
     assert_equals_sql(warc_round_trip(spark, folders[tables]), folders[tables], WARC_ROUND_TRIP)
 
@@ -56,6 +71,41 @@ def test_damage_is_noticed_only_in_the_selected_records(spark, tmp_path):
         read_records(index, str(tmp_path)).collect()
 
 
+def test_a_scan_gives_the_index_that_the_writer_gave(spark, tmp_path):
+    written = write_archive(frame(spark, "pages", [*PAGES, (None, None, None)]), str(tmp_path / "own"), file_bytes=2000)
+    shutil.copytree(tmp_path / "own" / "records", tmp_path / "copy" / "records")
+    assert_same_rows(index_archive(spark, str(tmp_path / "copy")), written)
+
+
+def test_another_crawlers_files_are_indexed_and_read(spark, tmp_path):
+    long, short = random.Random(0).randbytes(100_000), b"one\r\n\r\ntwo"
+    files = {
+        "part 1%.warc.gz": [crawled("warcinfo", ""), crawled("request", "a:"), crawled("response", "a:", long, long)],
+        "part 2.warc.gz": [
+            crawled("response", "b:", short),
+            crawled("revisit", "c:", b"", long, "WARC-Refers-To-Target-URI: a:"),
+            crawled("revisit", "d:", b"", b"from an earlier crawl"),
+        ],
+        "empty.warc.gz": [],
+    }
+    (tmp_path / "records").mkdir()
+    for name, records in files.items():
+        (tmp_path / "records" / name).write_bytes(b"".join(map(gzip.compress, records)))
+    pages = read_pages(index_archive(spark, str(tmp_path)), str(tmp_path)).orderBy("url").collect()
+    expected = [("a:", long, None), ("b:", short, None), ("c:", long, "a:"), ("d:", None, None)]
+    assert [(page.url, page.payload, page.refers_to_url) for page in pages] == expected
+
+
+def test_a_cut_file_and_a_wrong_digest_are_damage(spark, tmp_path):
+    # Both records are corrupted on purpose.
+    with pytest.raises(DamagedRecordError, match="digest"):
+        decode(crawled("response", "a:", b"this", b"that"))
+    (tmp_path / "records").mkdir()
+    (tmp_path / "records" / "cut.warc.gz").write_bytes(gzip.compress(crawled("response", "a:"))[:-9])
+    with pytest.raises(Exception, match="cut.warc.gz: the file ends inside the record at byte 0"):
+        index_archive(spark, str(tmp_path))
+
+
 def test_near_ranges_share_a_read_of_bounded_size():
     ranges = [(0, 10), (10, 20), (25, 30), (36, 40), (40, 90), (90, 300), (300, 301)]
     runs = [ranges[:3], ranges[3:5], ranges[5:6], ranges[6:]]

@@ -2,7 +2,8 @@
 
 Tasks stream their pages into `.warc.gz` files and report each record's file, offset, length, URL and digest, which
 Spark commits as a Parquet index. A reader filters that index like any table; the chosen ranges are sorted, near ones
-are merged into single reads, and the rest of the archives is never fetched.
+are merged into single reads, and the rest of the archives is never fetched. Archives from another crawler get the
+same index in one streaming pass.
 
 Every attempt of a task writes files of its own, and only those of committed attempts are in the index, so a lost
 executor can neither damage nor double a record. The folder must be on a file system that PyArrow can open.
@@ -10,12 +11,15 @@ executor can neither damage nor double a record. The folder must be on a file sy
 
 from __future__ import annotations
 
+import gzip
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
 from itertools import batched, chain, groupby
 from operator import itemgetter
+from urllib.parse import unquote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -25,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tieout.llm.warc_records import RESPONSE, REVISIT, DamagedRecordError, Record, decode, encode
+from tieout.llm.warc_records import RESPONSE, REVISIT, DamagedRecordError, Record, decode, encode, members
 from tieout.llm.words import limit_batches
 from tieout.operators.frames import first_per, stack
 from tieout.operators.skew import join_lookup
@@ -70,8 +74,20 @@ def write_archive(
     return read_index(spark, folder)
 
 
+def index_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the index of the `.warc.gz` files in `<folder>/records`, which must not have one yet.
+
+    The files may come from any crawler that zips each record on its own, as is customary. Only responses and revisits
+    are indexed. Each file is streamed by one task, and a damaged one raises `DamagedRecordError`.
+    """
+    files = spark.read.load(f"{folder}/records", "binaryFile", pathGlobFilter="*.warc.gz")
+    scan = partial(_scan_files, _records_uri(spark, folder), _arrow(INDEX_SCHEMA))
+    files.select("_metadata.file_name").mapInArrow(scan, INDEX_SCHEMA).write.parquet(f"{folder}/index")
+    return read_index(spark, folder)
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record: page_id, url, record_type, the payload's SHA-256 `digest`, file, offset and length."""
+    """One row per record: page_id, url, record_type, the payload's `digest`, file, offset and length."""
     return spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/index")
 
 
@@ -87,7 +103,10 @@ def read_records(selected: DataFrame, folder: str, gap_bytes: int = GAP_BYTES) -
 
 
 def read_pages(selected: DataFrame, folder: str) -> DataFrame:
-    """Like `read_records`, but a revisit gets the payload of its response, whether or not that is selected."""
+    """Like `read_records`, but a revisit gets the payload of its response, whether or not that is selected.
+
+    It keeps a null payload if its response lies in another archive.
+    """
     is_revisit = F.col("record_type") == REVISIT
     revisits = materialize(read_records(selected.where(is_revisit), folder).drop("payload"))
     responses = read_index(selected.sparkSession, folder).where(~is_revisit)
@@ -172,6 +191,20 @@ def _write_files(
         yield _batch(some, schema)
 
 
+def _scan_files(uri: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, folder = FileSystem.from_uri(uri)
+
+    def entries(name: str) -> Iterator[tuple]:
+        with system.open_input_stream(f"{folder}/{name}", compression=None, buffer_size=READ_BYTES) as file:
+            for offset, length, content in members(file):
+                if (record := decode(content)).record_type in (RESPONSE, REVISIT):
+                    yield record.page_id, record.url, record.record_type, record.digest, name, offset, length
+
+    for name in (unquote(quoted) for (quoted,) in _rows(batches)):
+        with _blaming(name):
+            yield from (_batch(some, schema) for some in batched(entries(name), INDEX_BATCH_ROWS))
+
+
 def _read_ranges(
     uri: str, gap_bytes: int, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -181,8 +214,15 @@ def _read_ranges(
             for run in coalesce_ranges(((offset, offset + length) for _, offset, length in entries), gap_bytes):
                 first, last = run[0][0], run[-1][1]
                 fetched = file.read_at(last - first, first)
-                try:
-                    records = [decode(fetched[start - first : end - first]) for start, end in run]
-                except (ValueError, KeyError, EOFError, OSError, zlib.error) as error:
-                    raise DamagedRecordError(f"{name}, bytes {first} to {last}: {error}") from error
+                with _blaming(f"{name}, bytes {first} to {last}"):
+                    records = [decode(gzip.decompress(fetched[start - first : end - first])) for start, end in run]
                 yield _batch(records, schema)
+
+
+@contextmanager
+def _blaming(place: str) -> Iterator[None]:
+    """Report a failure to unzip or parse as damage at `place`."""
+    try:
+        yield
+    except (ValueError, KeyError, EOFError, gzip.BadGzipFile, zlib.error) as error:
+        raise DamagedRecordError(f"{place}: {error}") from error

@@ -1,21 +1,27 @@
-"""One page as one gzip member in the WARC 1.1 format, and back."""
+"""One page as one gzip member in the WARC format, and back."""
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import json
+import re
 import string
 import uuid
-from typing import NamedTuple
+import zlib
+from collections.abc import Iterator
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 VERSION = "WARC/1.1"
+READABLE_VERSIONS = ("WARC/1.0", VERSION)
 RESPONSE, REVISIT = "response", "revisit"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 DIGEST_LABEL = "sha256:"
 BLANK_LINE = b"\r\n\r\n"
 GZIP_LEVEL = 4
+SCAN_BYTES = 16 * 1024
 
 # Extension fields that hold the exact id and URL as JSON: a URI field cannot say null or hold a line break.
 PAGE_FIELD, ORIGINAL_FIELD = "Page", "Refers-To-Page"
@@ -64,21 +70,64 @@ def encode(record: Record, date: str) -> bytes:
     return gzip.compress(head.encode() + BLANK_LINE + block + BLANK_LINE, GZIP_LEVEL, mtime=0)
 
 
-def decode(member: bytes) -> Record:
-    """The record in a gzip member that `encode` wrote. Its length and its payload's digest are checked."""
-    head, _, rest = gzip.decompress(member).partition(BLANK_LINE)
-    version, *lines = head.decode().split("\r\n")
-    fields = dict(line.split(": ", 1) for line in lines)
-    if version != VERSION or rest[int(fields["Content-Length"]) :] != BLANK_LINE:
-        raise DamagedRecordError("not one whole WARC record")
-    record_type, digest = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix(DIGEST_LABEL)
-    page = json.loads(fields[PAGE_FIELD])
-    if record_type == REVISIT:
-        return Record(*page, record_type, digest, None, *json.loads(fields[ORIGINAL_FIELD]))
-    payload = rest.removesuffix(BLANK_LINE).partition(BLANK_LINE)[2]
-    if hashlib.sha256(payload).hexdigest() != digest:
+def decode(content: bytes) -> Record:
+    """The record in an unzipped member. Its length and, if it states one, its payload's digest are checked.
+
+    A record from another crawler has no page id, and keeps its digest as it states it, such as `sha1:` and base 32,
+    because that is how its revisits name it. The payload is the HTTP body as it was transferred. Records of types
+    other than response have none.
+    """
+    fields, block = _split(content)
+    record_type, stated = fields["warc-type"], fields.get("warc-payload-digest")
+    page, digest = _page(fields, PAGE_FIELD, "warc-target-uri"), stated and stated.removeprefix(DIGEST_LABEL)
+    if record_type != RESPONSE:
+        return Record(*page, record_type, digest, None, *_page(fields, ORIGINAL_FIELD, "warc-refers-to-target-uri"))
+    payload = _http_body(block) if fields.get("content-type", "").startswith("application/http") else block
+    if stated and not _has_digest(payload, stated):
         raise DamagedRecordError("the payload does not have its digest")
-    return Record(*page, record_type, digest, payload, None, None)
+    return Record(*page, record_type, digest or hashlib.sha256(payload).hexdigest(), payload, None, None)
+
+
+def members(file: BinaryIO) -> Iterator[tuple[int, int, bytes]]:
+    """The offset, length and unzipped content of each gzip member of a file. One member is held at a time."""
+    offset, unread = 0, b""
+    while unread := unread or file.read(SCAN_BYTES):
+        unzipper, parts, length = zlib.decompressobj(wbits=16 + zlib.MAX_WBITS), [], 0
+        while not unzipper.eof:
+            if not (unread := unread or file.read(SCAN_BYTES)):
+                raise DamagedRecordError(f"the file ends inside the record at byte {offset}")
+            parts.append(unzipper.decompress(unread))
+            length, unread = length + len(unread) - len(unzipper.unused_data), unzipper.unused_data
+        yield offset, length, b"".join(parts)
+        offset += length
+
+
+def _split(content: bytes) -> tuple[dict[str, str], bytes]:
+    """A record's fields, by lower-case name, and its block. A line that starts with a blank continues a field."""
+    head, _, rest = content.partition(BLANK_LINE)
+    version, *lines = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
+    fields = {name.lower(): value.strip() for name, value in (line.split(":", 1) for line in lines)}
+    if version not in READABLE_VERSIONS or rest[int(fields["content-length"]) :] != BLANK_LINE:
+        raise DamagedRecordError("not one whole WARC record")
+    return fields, rest.removesuffix(BLANK_LINE)
+
+
+def _page(fields: dict[str, str], own_field: str, uri_field: str) -> tuple[int | None, str | None]:
+    if own := fields.get(own_field.lower()):
+        return tuple(json.loads(own))
+    return None, fields.get(uri_field, "").removeprefix("<").removesuffix(">") or None
+
+
+def _http_body(block: bytes) -> bytes:
+    """What follows the first empty line. Some servers end their lines without a carriage return."""
+    end = re.search(rb"\n\r?\n", block)
+    return block[end.end() :] if end else b""
+
+
+def _has_digest(payload: bytes, stated: str) -> bool:
+    algorithm, value = stated.lower().split(":", 1)
+    digest = hashlib.new(algorithm.replace("-", ""), payload).digest()
+    return value == digest.hex() or value.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")
 
 
 def _uri(url: str | None) -> str:
