@@ -68,3 +68,18 @@ def test_distrust_runs_against_links_and_trust_along_them(spark):
     rules = rule_table(spark, {"bad.test/": "block", "bad.test/appeal": "allow", "good.test/": "allow"})
     blocked = judge_urls(frame(spark, "pages", pages), rules).where("verdict = 'block'")
     assert_same_rows(blocked.select("page_id", "rule"), [(0, "bad.test/"), (9, "bad.test/"), (1, None), (2, None)])
+
+
+def linking_pages(spark, links: dict[str, list[str]]):
+    anchors = {host: "".join(f"<a href='//{target}/'>" for target in targets) for host, targets in links.items()}
+    return frame(spark, "pages", [(number, f"https://{host}/", anchors[host]) for number, host in enumerate(links)])
+
+
+@pytest.mark.parametrize("verdict", ["allow", "block"])
+def test_unrelated_seeds_change_no_verdict_or_score(spark, verdict):
+    links = {"bad.test": [], "promoter.test": ["bad.test"], "feeder.test": ["promoter.test"]}
+    crowd = {f"host{number}.crowd.test": [] for number in range(20_000)}
+    rules = rule_table(spark, {"bad.test/": "block", "crowd.test/": verdict})
+    judged = judge_urls(linking_pages(spark, links | crowd), rules).where("host NOT LIKE '%.crowd.test'")
+    expected = [(host, "block", round(0.15 * 0.85**steps, 12)) for steps, host in enumerate(links)]
+    assert_same_rows(judged.select("host", "verdict", "distrust"), expected)

@@ -25,28 +25,33 @@ def propagate(
     `links` has `host` and `target`; repeated links count once, and self-links and nulls not at all. `seeds` has `host`
     and `flow`, which is trust or distrust. Each seed hands out one unit, so scores do not shrink as the graph grows:
     a host keeps 1 - `damping` of what reaches it and passes the rest on in equal parts, or loses it at a dead end.
-    Both flows advance together, one join a step, until all scores together lack at most `tolerance` per seed. A host
-    with more than `hub_links` links may have them spread over several tasks.
+    The flows advance together, one join a step, each until no host lacks more than `tolerance` of its score, however
+    many seeds there are. A host with more than `hub_links` links may have them spread over several tasks.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError(f"need 0 <= damping < 1 and tolerance > 0, got {damping} and {tolerance}")
     start = {"reached": F.lit(1.0), "moving": F.lit(1.0)}
     steps, state = _steps(links), materialize(seeds.select(*NODE).dropna().distinct().withColumns(start))
-    moving = handed_out = state.count()
     with SaltedRows(steps, NODE, hub_links).held_in_place() as edges:
-        while moving * damping > tolerance * handed_out:
-            earlier, state = state, materialize(_advanced(state, edges, damping))
-            moving = state.agg(F.sum("moving")).first()[0]
+        while flows := _unfinished(state, damping, tolerance):
+            earlier, state = state, materialize(_advanced(state, edges, damping, flows))
             release(earlier)
     release(steps)
     kept = {flow: F.when(F.col("flow") == flow, F.col("reached")).otherwise(0.0) for flow in (TRUST, DISTRUST)}
     return state.groupBy("host").agg(*(F.round(F.sum(kept[flow]) * (1 - damping), 12).alias(flow) for flow in kept))
 
 
-def _advanced(state: DataFrame, edges: SaltedRows, damping: float) -> DataFrame:
-    """Pass what is `moving` one link further, and add it to what has `reached` each host."""
+def _unfinished(state: DataFrame, damping: float, tolerance: float) -> list[str]:
+    """The flows that could still add more than `tolerance` to a score."""
+    pending = state.groupBy("flow").agg(F.sum("moving"))
+    return [flow for flow, moving in pending.collect() if moving * damping > tolerance]
+
+
+def _advanced(state: DataFrame, edges: SaltedRows, damping: float, flows: list[str]) -> DataFrame:
+    """Pass what is `moving` in `flows` one link further, and add it to what has `reached` each host."""
     sent = F.col("moving") * F.col("share") * damping
-    arriving = edges.join(state.where("moving > 0").select(*NODE, "moving")).select(
+    senders = state.where((F.col("moving") > 0) & F.col("flow").isin(flows))
+    arriving = edges.join(senders.select(*NODE, "moving")).select(
         "flow", F.col("target").alias("host"), sent.alias("reached"), sent.alias("moving")
     )
     by_node = stack(state.withColumn("moving", F.lit(0.0)), arriving).groupBy(*NODE)

@@ -41,7 +41,7 @@ class HostPolicy:
             1 - `damping` of its own unit, so the default is a tenth of what a blocked seed has.
         suspect_words: A host with one of these words in its name is a blocked seed.
         damping: Share of its score that a host passes on.
-        tolerance: Propagation ends when all scores together lack at most this much per seed.
+        tolerance: Propagation ends when no score of any host lacks more than this.
     """
 
     min_distrust: float = 0.015
