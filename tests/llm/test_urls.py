@@ -83,3 +83,15 @@ def test_unrelated_seeds_change_no_verdict_or_score(spark, verdict):
     judged = judge_urls(linking_pages(spark, links | crowd), rules).where("host NOT LIKE '%.crowd.test'")
     expected = [(host, "block", round(0.15 * 0.85**steps, 12)) for steps, host in enumerate(links)]
     assert_same_rows(judged.select("host", "verdict", "distrust"), expected)
+
+
+def test_a_link_farm_is_blocked_whatever_its_size(spark):
+    farm = {f"feeder{number}.test": ["bad.test"] for number in range(1000)} | {"outer.test": ["feeder0.test"]}
+    bystanders = {
+        "good.test": ["news.test"],
+        "news.test": ["bad.test"],
+        "directory.test": ["bad.test", *(f"listed{number}.test" for number in range(20))],
+    }
+    rules = rule_table(spark, {"bad.test/": "block", "good.test/": "allow"})
+    judged = judge_urls(linking_pages(spark, {"bad.test": []} | farm | bystanders), rules)
+    assert {row.host for row in judged.where("verdict = 'block'").collect()} == {"bad.test", *farm}

@@ -2,6 +2,9 @@
 
 Trust starts at the trusted hosts and follows links: good sites rarely link to bad ones. Distrust starts at the blocked
 hosts and runs against the links: a site that links to bad ones is suspect, while being linked by them is no fault.
+
+Distrust is divided among all who link to a host, so it says little about each member of a large link farm. Exposure
+runs the same way undivided: a host takes the mean over the hosts that it links to, whoever else links to them.
 """
 
 from __future__ import annotations
@@ -13,14 +16,14 @@ from tieout.llm.salting import HOT_ROWS, SaltedRows
 from tieout.operators.frames import stack
 from tieout.scratch import materialize, release
 
-TRUST, DISTRUST = "trust", "distrust"
+FLOWS = TRUST, DISTRUST, EXPOSURE = "trust", "distrust", "exposure"
 NODE = ["flow", "host"]
 
 
 def propagate(
     links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, hub_links: int = HOT_ROWS
 ) -> DataFrame:
-    """The `trust` and `distrust` of every `host` that a seed reaches.
+    """The `trust`, `distrust` and `exposure` of every `host` that a seed reaches.
 
     `links` has `host` and `target`; repeated links count once, and self-links and nulls not at all. `seeds` has `host`
     and `flow`, which is trust or distrust. Each seed hands out one unit, so scores do not shrink as the graph grows:
@@ -31,19 +34,25 @@ def propagate(
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError(f"need 0 <= damping < 1 and tolerance > 0, got {damping} and {tolerance}")
     start = {"reached": F.lit(1.0), "moving": F.lit(1.0)}
-    steps, state = _steps(links), materialize(seeds.select(*NODE).dropna().distinct().withColumns(start))
+    fed = F.when(F.col("flow") == DISTRUST, F.lit([DISTRUST, EXPOSURE])).otherwise(F.array("flow"))
+    sources = seeds.select(F.explode(fed).alias("flow"), "host").dropna().distinct()
+    steps, state = _steps(links), materialize(sources.withColumns(start))
     with SaltedRows(steps, NODE, hub_links).held_in_place() as edges:
         while flows := _unfinished(state, damping, tolerance):
             earlier, state = state, materialize(_advanced(state, edges, damping, flows))
             release(earlier)
     release(steps)
-    kept = {flow: F.when(F.col("flow") == flow, F.col("reached")).otherwise(0.0) for flow in (TRUST, DISTRUST)}
+    kept = {flow: F.when(F.col("flow") == flow, F.col("reached")).otherwise(0.0) for flow in FLOWS}
     return state.groupBy("host").agg(*(F.round(F.sum(kept[flow]) * (1 - damping), 12).alias(flow) for flow in kept))
 
 
 def _unfinished(state: DataFrame, damping: float, tolerance: float) -> list[str]:
-    """The flows that could still add more than `tolerance` to a score."""
-    pending = state.groupBy("flow").agg(F.sum("moving"))
+    """The flows that could still add more than `tolerance` to a score.
+
+    Dividing never raises the total of what is moving, and taking means never raises its maximum.
+    """
+    bound = F.when(F.col("flow") == EXPOSURE, F.max("moving")).otherwise(F.sum("moving"))
+    pending = state.groupBy("flow").agg(bound)
     return [flow for flow, moving in pending.collect() if moving * damping > tolerance]
 
 
@@ -59,12 +68,14 @@ def _advanced(state: DataFrame, edges: SaltedRows, damping: float, flows: list[s
 
 
 def _steps(links: DataFrame) -> DataFrame:
-    """Each link forwards for trust and backwards for distrust, with its `share` of what leaves its host."""
+    """Each link forwards for trust and backwards for the others, with its `share` of what leaves its host."""
     distinct = materialize(links.select("host", "target").where("host != target").distinct())
     forwards = distinct.withColumn("flow", F.lit(TRUST))
     backwards = distinct.toDF("target", "host").withColumn("flow", F.lit(DISTRUST))
     both = stack(forwards, backwards)
     shares = materialize(both.groupBy(*NODE).agg((1 / F.count("*")).alias("share")))
-    steps = materialize(SaltedRows(both, NODE).join(shares))
-    release(distinct, shares)
+    divided = materialize(SaltedRows(both, NODE).join(shares))
+    turned = [F.lit(EXPOSURE).alias("flow"), F.col("target").alias("host"), F.col("host").alias("target"), "share"]
+    steps = materialize(stack(divided, divided.where(F.col("flow") == TRUST).select(*turned)))
+    release(distinct, shares, divided)
     return steps

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.llm.link_graph import DISTRUST, TRUST, propagate
+from tieout.llm.link_graph import DISTRUST, EXPOSURE, FLOWS, TRUST, propagate
 from tieout.llm.salting import SaltedRows
 from tieout.llm.words import ascii_lower
 from tieout.operators.frames import stack
@@ -37,8 +37,8 @@ class HostPolicy:
     """How hosts are judged.
 
     Attributes:
-        min_distrust: A host is blocked if its distrust reaches this and exceeds its trust. A seed keeps
-            1 - `damping` of its own unit, so the default is a tenth of what a blocked seed has.
+        min_distrust: A host is blocked if its distrust or its exposure reaches this, and its distrust exceeds its
+            trust. A seed keeps 1 - `damping` of its own unit, so the default is a tenth of what a blocked seed has.
         suspect_words: A host with one of these words in its name is a blocked seed.
         damping: Share of its score that a host passes on.
         tolerance: Propagation ends when no score of any host lacks more than this.
@@ -77,8 +77,10 @@ def judge_urls(
         policy.damping,
         policy.tolerance,
     )
-    scored = SaltedRows(ruled, ["host"]).join(scores, "left").fillna(0.0, [TRUST, DISTRUST])
-    distrusted = (F.col(DISTRUST) >= policy.min_distrust) & (F.col(DISTRUST) > F.col(TRUST))
+    scored = SaltedRows(ruled, ["host"]).join(scores, "left").fillna(0.0, list(FLOWS))
+    # An exposed host has some distrust, even where that is divided too finely to show.
+    outweighed = (F.col(DISTRUST) > F.col(TRUST)) | ((F.col(TRUST) == 0) & (F.col(EXPOSURE) > 0))
+    distrusted = (F.greatest(DISTRUST, EXPOSURE) >= policy.min_distrust) & outweighed
     verdict = F.coalesce("verdict", F.when(distrusted, BLOCK).otherwise(ALLOW))
     return scored.select("page_id", "host", "path", "rule", verdict.alias("verdict"), TRUST, DISTRUST)
 
