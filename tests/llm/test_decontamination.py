@@ -57,6 +57,32 @@ def test_two_fillings_in_one_document_are_checked_apart(spark):
     assert_same_rows(spans, [(7, 0, 34, 1.0, 1.0), (7, 35, 69, 1.0, 1.0)])
 
 
+def test_a_copy_in_title_case_is_a_leak(spark):
+    docs = documents(spark, [SHORT_ITEM.title(), ITEM.title(), "Why Do Dogs Bark Loudly?"])
+    leaks = find_leaks(docs, frame(spark, "benchmark", enumerate([SHORT_ITEM, ITEM])))
+    assert_same_rows(leaks.select("doc_id", "leak", "coverage"), [(0, VERBATIM, 1.0), (1, VERBATIM, 1.0)])
+
+
+@pytest.mark.parametrize("config", [LeakConfig(), LeakConfig(stock_places=1)])
+def test_a_run_of_names_or_numbers_fills_one_slot(spark, config):
+    # A made-up benchmark question.
+    question = "{} bought {} apples at the big town market and {} ate 2 of them at home"
+    spans = {
+        question.format("Mary Jones", "5", "Mary Jones"): (0, 18),
+        question.format("Li", "two hundred forty-one", "Li"): (0, 19),
+        question.format("Question: Mary Jones", "7", "Mary Jones"): (1, 19),
+    }
+    items = [question.format("Tom", "5", "Tom"), question.format("Jo Ann Lee", "twenty one", "Jo Ann Lee")]
+    leaks = find_leaks(documents(spark, spans), frame(spark, "benchmark", enumerate(items)), config).collect()
+    assert all((leak.leak, leak.consistency) == (REPARAMETERISED, 1.0) for leak in leaks)
+    found = sorted((leak.doc_id, leak.item_id, leak.first_token, leak.last_token) for leak in leaks)
+    assert found == [(doc_id, item, *span) for doc_id, span in enumerate(spans.values()) for item in (0, 1)]
+
+    same_person, two_people = question.format("Yesterday Mary", 5, "Mary"), question.format("Mary Lee", 5, "Ada Jones")
+    leaks = find_leaks(documents(spark, [same_person, two_people]), frame(spark, "benchmark", [(0, items[0])]), config)
+    assert_same_rows(leaks.select("doc_id", "first_token", "last_token"), [(0, 1, 17)])
+
+
 def test_flags_equal_a_plain_search_for_thirteen_words(spark, folders, tables):
     def runs(text: str | None) -> set[tuple[str, ...]]:
         found = re.findall(r"\w+", (text or "").lower())

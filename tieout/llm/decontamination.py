@@ -5,6 +5,9 @@ It is a leak if it covers most of the item, or enough of it word for word, and f
 what was one value is still one value, and different names are still different. A long enough unbroken quotation is a
 leak whatever surrounds it.
 
+Each item is sought in two readings. One joins runs of names or numbers, so that "Mary Jones" can stand for "Tom". The
+other goes token by token, because a run may also be a chance neighbourhood, as in "Yesterday Mary".
+
 A Bloom filter of the benchmark's windows is applied as the corpus is read, so only likely matches are ever shuffled.
 A stock phrase that many items share is matched only with the items of which a document has some rarer window too.
 """
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from tieout.llm.bloom import build_filter
 from tieout.llm.diagonals import merge_diagonals
 from tieout.llm.rows import doc_key, packed, unpacked, whole_text
-from tieout.llm.templates import NAME, NUMBER, UNIT, template_windows, tokens_of
+from tieout.llm.templates import JOINERS, NAME, NUMBER, UNIT, template_windows, tokens_of
 from tieout.operators.frames import stack
 from tieout.operators.skew import busy_keys, join_lookup
 from tieout.scratch import materialize
@@ -66,9 +69,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, config: LeakConfig = LeakC
     refilled = (F.col("n_tokens") >= enough) & (F.col("n_changed") > 0) & (F.col("coverage") >= config.min_coverage)
     reaches = F.zip_with(unchanged, F.slice(unchanged, enough, F.size(unchanged)), lambda first, last: last - first + 1)
     quoted = F.array_contains(reaches, enough) | (consistent & (F.size(unchanged) >= enough))
-    leak = F.when(refilled & consistent, REPARAMETERISED).when(quoted, VERBATIM).alias("leak")
+    leak = F.when(refilled & consistent, REPARAMETERISED).when(quoted & ~F.col("item.joined"), VERBATIM)
+    leaks = _reported_once(passages.withColumn("leak", leak).where("leak IS NOT NULL"))
     measures = ["first_token", "last_token", "n_tokens", "coverage", "consistency"]
-    return passages.select("doc_key.doc_id", "doc_key", "item.item_id", leak, *measures).where("leak IS NOT NULL")
+    return leaks.select("doc_key.doc_id", "doc_key", "item.item_id", "leak", *measures)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, config: LeakConfig = LeakConfig()) -> DataFrame:
@@ -93,12 +97,23 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, config: LeakConfig = Le
 
 
 def window_matches(docs: DataFrame, benchmark: DataFrame, config: LeakConfig = LeakConfig()) -> DataFrame:
-    """The windows that a document and an item share: all of them, for every pair that shares enough for a leak."""
+    """The windows that a document and an item share: all of them, for every pair that shares enough for a leak.
+
+    The joined reading is left out where none of its shared windows holds a run, since the other has them all too.
+    """
+    has_run = F.exists(F.concat("values", "expected"), lambda value: value.contains(" "))
+    needed = ~F.col("item.joined") | F.bool_or(has_run).over(Window.partitionBy(*PAIR))
+    matches = _equal_windows(docs, benchmark, config).withColumn("needed", needed).where("needed")
+    places = matches.groupBy(*PAIR, "position", "place", "first_token", "values", "expected")
+    return places.agg(F.max("kinds").alias("kinds"))
+
+
+def _equal_windows(docs: DataFrame, benchmark: DataFrame, config: LeakConfig) -> DataFrame:
     indexed = _index(benchmark, config)
     widths = [width for (width,) in indexed.select(F.size("expected")).distinct().collect()]
     texts = docs.select(doc_key(), tokens_of(whole_text()).alias("tokens"))
-    likely = template_windows(texts, widths, wanted=build_filter(indexed, "window")).drop("kinds")
-    likely = materialize(likely).distinct()
+    likely = template_windows(texts, widths, wanted=build_filter(indexed, "window"))
+    likely = materialize(likely.drop("joined", "length", "kinds")).distinct()
     if (stock := busy_keys(indexed, ["window"], config.stock_places)).isEmpty():
         return join_lookup(likely, indexed, ["window"])
     marked = _mark_telling(indexed, stock, config)
@@ -108,6 +123,20 @@ def window_matches(docs: DataFrame, benchmark: DataFrame, config: LeakConfig = L
     return stack(matches, sought.join(likely, ["doc_key", "window"]))
 
 
+def _reported_once(leaks: DataFrame) -> DataFrame:
+    """Where the two readings of an item find overlapping leaks, keep the closer one; if equal, the unjoined one."""
+    joined, first, last = F.col("item.joined"), F.col("first_token"), F.col("last_token")
+    fit = F.struct("coverage", "consistency", (~joined).alias("unjoined"))
+
+    def is_closer(other: Column) -> Column:
+        overlaps = (other["first_token"] <= last) & (other["last_token"] >= first)
+        return overlaps & (other["fit"]["unjoined"] == joined) & (other["fit"] > F.col("fit"))
+
+    both_readings = Window.partitionBy("doc_key", "item.item_id", "item.text_hash")
+    rivals = F.collect_list(F.struct(first, last, "fit")).over(both_readings)
+    return leaks.withColumn("fit", fit).withColumn("rivals", rivals).where(~F.exists("rivals", is_closer))
+
+
 def _enough_tokens(config: LeakConfig) -> Column:
     return F.least("item.length", F.lit(config.min_tokens))
 
@@ -123,12 +152,15 @@ def _mark_telling(indexed: DataFrame, stock: DataFrame, config: LeakConfig) -> D
 
 
 def _index(benchmark: DataFrame, config: LeakConfig) -> DataFrame:
-    """The items' windows, with names as placeholders and as plain words, and the values `expected` in them."""
+    """The items' windows and the values `expected` in them. Each reading of an item is an `item` of its own."""
     tokenised = benchmark.select("item_id", tokens_of(whole_text()).alias("tokens"))
-    item = F.struct("item_id", F.xxhash64("tokens").alias("text_hash"), F.size("tokens").alias("length"))
-    items = tokenised.select(item.alias("item"), "tokens").where(F.col("item.length") >= config.shortest_item)
+    bare = F.transform("tokens", lambda token: F.rtrim(token, F.lit(JOINERS)))
     widths = range(min(config.shortest_item, config.window), config.window + 1)
-    windows = stack(*(template_windows(items, widths, names=names) for names in (True, False)))
+    windows = (
+        template_windows(tokenised.withColumn("text_hash", F.xxhash64(bare)), widths)
+        .where(F.col("length") >= config.shortest_item)
+        .withColumn("item", F.struct("item_id", "text_hash", "length", "joined"))
+    )
     fitting = windows.where(F.size("values") == F.least("item.length", F.lit(config.window)))
     places = fitting.groupBy("window", "item", F.col("position").alias("place"), F.col("values").alias("expected"))
     return materialize(places.agg(F.max("kinds").alias("kinds")))
@@ -143,7 +175,12 @@ def _passages(matches: DataFrame) -> DataFrame:
     merged = merge_diagonals(voted, PAIR, drift=F.col("item.length") / 2)
     votes = F.count("*").over(Window.partitionBy(*PAIR, "diagonal"))
     tokens = merged.withColumn("votes", votes).select("*", F.posexplode("kinds").alias("shift", "kind"))
-    fill = F.expr("struct(votes, position + shift AS at, kind, expected[shift] AS expected, values[shift] AS found)")
+    spaces = "if(item.joined, regexp_count(array_join(slice(values, 1, {}), ''), ' '), 0)"
+    fill = F.expr(
+        f"struct(votes, first_token + shift + {spaces.format('shift')} AS at, "
+        f"first_token + shift + {spaces.format('shift + 1')} AS up_to, "
+        "kind, expected[shift] AS expected, values[shift] AS found)"
+    )
     aligned = (
         tokens.groupBy(*PAIR, "passage", F.expr("place + shift AS place"))
         .agg(F.max(fill).alias("fill"), F.bool_or("unchanged").alias("unchanged"))
@@ -155,7 +192,7 @@ def _passages(matches: DataFrame) -> DataFrame:
     conflicts = (split_values + merged_names) / F.greatest(_distinct(slots, "expected"), F.lit(1))
     return aligned.groupBy(*PAIR, "passage").agg(
         F.min("at").alias("first_token"),
-        F.max("at").alias("last_token"),
+        F.max("up_to").alias("last_token"),
         F.count("*").alias("n_tokens"),
         F.sort_array(F.collect_list(F.when(F.col("unchanged"), F.col("place")))).alias("unchanged_places"),
         F.count_if(F.col("expected") != F.col("found")).alias("n_changed"),

@@ -13,11 +13,15 @@ from pyspark.sql.types import StructType
 
 from tieout.arrays import as_lists
 from tieout.llm.bloom import may_contain
-from tieout.llm.words import Piece, hashes_of, limit_batches, pieces, rolling_hashes, within_one_owner, words_of
+from tieout.llm.words import Piece, hashes_of, limit_batches, pieces, rolling_hashes, words_of
 
 # A word, a number with its separators, or a sign that serves as a unit. Other punctuation is ignored.
 TOKEN = r"[\p{L}\p{M}]+|\p{Nd}+(?:[.,]\p{Nd}+){0,8}|[\p{Sc}%°]"
 
+# A token keeps the space or hyphen that is all that parts it from the next word or number, so runs end at punctuation.
+JOINERS = " -"
+JOINING_TOKEN = rf"(?:{TOKEN})(?:[{JOINERS}](?=[\p{{L}}\p{{Nd}}]))?"
+
 # The kinds of token. Pronouns are placeholders because they change with the names.
 PLAIN, NUMBER, NAME, UNIT, PRONOUN = range(5)
 PLACEHOLDERS = ("", "<number>", "<name>", "<unit>", "<pronoun>")
@@ -49,64 +53,117 @@ SENTENCE_OPENERS = """
 
 
 def tokens_of(text: Column) -> Column:
-    """The tokens of a text, with their case."""
-    return words_of(text, TOKEN)
+    """The tokens of a text, with their case and their joiners."""
+    return words_of(text, JOINING_TOKEN)
 
 
-def template_windows(
-    texts: DataFrame, widths: Sequence[int], *, names: bool = True, wanted: Broadcast | None = None
-) -> DataFrame:
+def template_windows(texts: DataFrame, widths: Sequence[int], *, wanted: Broadcast | None = None) -> DataFrame:
     """One row for each window of each of the `widths` over the `tokens` column, beside the other columns.
 
-    A row has the hash of the template as `window`, the `position` of its first token, and the lower-cased `values`
-    and the `kinds` of its tokens. A name is a capitalised word; without `names`, those stay plain words, as they
-    are in a text that is all in one case. If a Bloom filter is `wanted`, windows that fail it are not returned.
+    A text is read twice: token by token, and `joined`, where a run of names or of numbers is one token. A name is a
+    capitalised word. The first reading also has each window with those as plain words, which fits it in any case.
+
+    A row has the hash of the template as `window`, its `position` and the text's `length` in its reading, its
+    `first_token` in the text, and the lower-cased `values` and the `kinds` of its tokens. If a Bloom filter is
+    `wanted`, windows that fail it are not returned.
     """
     limit_batches(texts.sparkSession)
     carried = [field for field in texts.schema if field.name != "tokens"]
-    added = StructType.fromDDL("window long, position long, values array<string>, kinds array<tinyint>")
+    added = StructType.fromDDL(
+        "window long, joined boolean, position long, length int, first_token long, "
+        "values array<string>, kinds array<tinyint>"
+    )
     schema = StructType(carried + added.fields)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             others = batch.drop_columns("tokens")
             for piece in pieces(batch["tokens"]):
-                for rows, *columns in _windows(piece, widths, names, wanted):
+                for rows, *columns in _windows(piece, widths, wanted):
                     yield pa.RecordBatch.from_arrays([*others.take(rows).columns, *columns], schema.names)
 
     return texts.mapInArrow(cut, schema)
 
 
-def _kinds(tokens: pa.Array, values: pa.Array, names: bool) -> np.ndarray:
+def _kinds(tokens: pa.Array, values: pa.Array) -> np.ndarray:
     def among(words: Sequence[str]) -> pa.Array:
         return pc.is_in(values, pa.array(words, values.type))
 
+    capitalised = pc.and_not(pc.utf8_is_title(tokens), pc.utf8_is_upper(tokens))
     tests = {
         NUMBER: pc.or_(pc.match_substring_regex(values, r"^\p{Nd}"), among(NUMBER_WORDS)),
         UNIT: pc.or_(pc.match_substring_regex(values, r"^[\p{Sc}%°]"), among(UNIT_WORDS)),
         PRONOUN: among(PRONOUNS),
+        NAME: pc.and_not(capitalised, among(SENTENCE_OPENERS)),
     }
-    if names:
-        capitalised = pc.and_not(pc.utf8_is_title(tokens), pc.utf8_is_upper(tokens))
-        tests[NAME] = pc.and_not(capitalised, among(SENTENCE_OPENERS))
     passed = [test.to_numpy(zero_copy_only=False) for test in tests.values()]
     return np.select(passed, list(tests), PLAIN).astype(np.int8)
 
 
-def _windows(piece: Piece, widths: Sequence[int], names: bool, wanted: Broadcast | None) -> Iterator[tuple]:
-    values = pc.utf8_lower(piece.vocabulary)
-    kinds = _kinds(piece.vocabulary, values, names)
-    literal = hashes_of(values.to_numpy(zero_copy_only=False))
-    general = np.where(kinds == PLAIN, literal, hashes_of(PLACEHOLDERS)[kinds])
-    plain_before = np.append(0, np.cumsum((kinds == PLAIN)[piece.codes]))
-    text_starts = np.cumsum(piece.lengths) - piece.lengths
+def _template_hashes(general: np.ndarray, plain: np.ndarray, by_value: np.ndarray, width: int) -> np.ndarray:
+    plain_before = np.append(0, np.cumsum(plain))
+    telling = plain_before[width:] - plain_before[:-width] >= MIN_PLAIN_WORDS
+    return np.where(telling, rolling_hashes(general, width), by_value)
+
+
+def _windows(piece: Piece, widths: Sequence[int], wanted: Broadcast | None) -> Iterator[tuple]:
+    if not len(piece.codes):
+        return
+    tokens = pc.utf8_rtrim(piece.vocabulary, JOINERS)
+    values = pc.utf8_lower(tokens)
+    kinds = _kinds(tokens, values)[piece.codes]
+    literal = hashes_of(values.to_numpy(zero_copy_only=False))[piece.codes]
+    plain, named = kinds == PLAIN, kinds == NAME
+    general = np.where(plain, literal, hashes_of(PLACEHOLDERS)[kinds])
+
+    # The last token of a text has no joiner, so no run reaches into the next text.
+    joins = pc.not_equal(tokens, piece.vocabulary).to_numpy(zero_copy_only=False)[piece.codes]
+    goes_on = (joins & (named | (kinds == NUMBER)))[:-1] & (kinds[:-1] == kinds[1:])
+    run_bounds = np.flatnonzero(np.concatenate([[True], ~goes_on, [True]]))
+    heads, token_bounds = run_bounds[:-1], np.arange(len(kinds) + 1)
+    text_bounds = np.append(0, np.cumsum(piece.lengths))
+
+    def rows(hashes: np.ndarray, width: int, joined: bool, among: np.ndarray | None = None) -> tuple:
+        bounds = run_bounds if joined else token_bounds
+        starts = np.arange(len(hashes)) if among is None else among
+        if wanted:
+            starts = starts[may_contain(wanted.value, hashes if among is None else hashes[among])]
+        starts = starts[piece.owners[bounds[starts]] == piece.owners[bounds[starts + width - 1]]]
+        owners, slots = piece.owners[bounds[starts]], starts[:, None] + np.arange(width)
+        kind_lists = as_lists(kinds[bounds[slots]])
+        filled = _spelled(values, piece.codes, bounds[slots.ravel()], bounds[slots.ravel() + 1])
+        text_starts = np.searchsorted(bounds, text_bounds)
+        return (
+            owners + piece.rows.start,
+            hashes[starts].view(np.int64),
+            np.full(len(starts), joined),
+            starts - text_starts[owners],
+            np.diff(text_starts)[owners].astype(np.int32),
+            bounds[starts] - text_bounds[owners],
+            pa.ListArray.from_arrays(kind_lists.offsets, filled),
+            kind_lists,
+        )
+
     for width in widths:
-        by_template, by_value = (rolling_hashes(form[piece.codes], width) for form in (general, literal))
-        hashes = np.where(plain_before[width:] - plain_before[:-width] >= MIN_PLAIN_WORDS, by_template, by_value)
-        starts = may_contain(wanted.value, hashes) if wanted else np.arange(len(hashes))
-        starts = starts[within_one_owner(piece.owners, width)[starts]]
-        owners, codes = piece.owners[starts], piece.codes[starts[:, None] + np.arange(width)]
-        kind_lists = as_lists(kinds[codes])
-        value_lists = pa.ListArray.from_arrays(kind_lists.offsets, values.take(codes.ravel()))
-        positions = starts - text_starts[owners]
-        yield owners + piece.rows.start, hashes[starts].view(np.int64), positions, value_lists, kind_lists
+        by_value = rolling_hashes(literal, width)
+        with_names = _template_hashes(general, plain, by_value, width)
+        caseless = _template_hashes(np.where(named, literal, general), plain | named, by_value, width)
+        yield rows(with_names, width, False)
+        yield rows(caseless, width, False, among=np.flatnonzero(caseless != with_names))
+        by_value = rolling_hashes(_run_hashes(literal, run_bounds), width)
+        # Inverting the hashes keeps the windows of the two readings from matching each other.
+        yield rows(~_template_hashes(general[heads], plain[heads], by_value, width), width, True)
+
+
+def _run_hashes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One hash for the tokens from each of the `bounds` to the next, which depends on their order."""
+    places = np.arange(len(hashes)) - np.repeat(bounds[:-1], np.diff(bounds))
+    return np.add.reduceat(hashes * (2 * places + 1).astype(np.uint64), bounds[:-1])
+
+
+def _spelled(values: pa.Array, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The values of the tokens from each start up to its end, with spaces between them."""
+    offsets = np.append(0, np.cumsum(ends - starts))
+    members = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
+    runs = pa.ListArray.from_arrays(offsets.astype(np.int32), values.take(codes[members]))
+    return pc.binary_join(runs, pa.scalar(" ", values.type))
