@@ -4,7 +4,8 @@ The hash of every run of three words of the corpus is joined to the places where
 votes for a diagonal, the offset at which the template would start in the text. Neighbouring diagonals are merged, to
 allow for inserted and deleted words, and each merged span is verified by its word edit distance from the template.
 
-Only votes are shuffled, never texts: a vote vouches for its words, so the span can be spelled out from its votes.
+A diagonal with all of its template's votes is an exact copy. Only documents with enough votes for an edited copy are
+split into words again, to measure the distance on the text itself.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from tieout.llm.diagonals import merge_diagonals
 from tieout.llm.license_templates import TEMPLATES, Template
 from tieout.llm.rows import doc_key, whole_text
 from tieout.llm.words import ascii_lower, windows_of, word_count, words_of
+from tieout.operators.frames import stack
+from tieout.scratch import materialize
 
 # Runs of anything but ASCII punctuation, space and controls. Java tests listed characters much faster than ranges.
 WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
@@ -41,11 +44,10 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
 
     The columns are doc_id, doc_key, `template` (its place in `templates`), label, first_word, last_word (from 0,
     inclusive) and similarity. Every place of an exact phrase is a span of its own, even where places overlap.
-    Fewer than three unchanged words between two edits count as edited, so the similarity is never overstated.
+    An edited copy must keep three consecutive words; its span is the shortest of those closest to the template.
     """
     wordings = _template_table(docs.sparkSession, templates)
-    grams = wordings.select("template", "edits", "wording", _runs("place", "gram"))
-    grams = grams.withColumn("symbols", F.substring("wording", F.col("place") + 1, GRAM_WORDS)).drop("wording")
+    grams = wordings.select("template", "edits", _runs("place", "gram"))
     if sum(len(template.text) for template in templates) <= BROADCAST_CHARACTERS:
         grams, wordings = F.broadcast(grams), F.broadcast(wordings)
     words = docs.select(doc_key(), words_of(ascii_lower(whole_text()), WORD).alias("words"))
@@ -55,17 +57,18 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     diagonals = (
         runs.join(grams, matches)
         .groupBy("doc_key", "template", "edits", F.expr("position - place").alias("diagonal"))
-        .agg(F.collect_set(F.struct("position", "symbols")).alias("votes"))
+        .agg(F.size(F.collect_set("position")).alias("votes"))
     )
     passages = (
         merge_diagonals(diagonals, ["doc_key", "template"], drift=F.col("edits"))
         .groupBy("doc_key", "template", "edits", "passage")
         .agg(
-            F.flatten(F.collect_list("votes")).alias("votes"),
-            F.max_by("diagonal", F.struct(F.size("votes"), -F.col("diagonal"))).alias("start"),
+            F.sum("votes").alias("all_votes"),
+            F.max("votes").alias("best_votes"),
+            F.max_by("diagonal", F.struct("votes", -F.col("diagonal"))).alias("start"),
         )
     )
-    return _verified(passages.join(wordings, ["template", "edits"]))
+    return _verified(passages.join(wordings, ["template", "edits"]), docs)
 
 
 def license_report(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
@@ -111,29 +114,63 @@ def _split(text: str) -> list[str]:
     return re.findall(WORD, text.encode().lower().decode())
 
 
-def _verified(passages: DataFrame) -> DataFrame:
-    """Spell out the span around each passage's strongest diagonal, and keep it if few enough edits remain."""
-    length, edits, votes = F.length("wording"), F.col("edits"), F.col("votes")
-
-    def is_near(vote: Column) -> Column:
-        return (vote["position"] - F.col("start")).between(-edits, length - GRAM_WORDS + edits)
-
-    def up_to_next(vote: Column, following: Column) -> Column:
-        distance = F.coalesce(following["position"] - vote["position"], F.lit(GRAM_WORDS))
-        return F.rpad(vote["symbols"], distance, F.lit(OTHER_WORD))
-
-    promising = passages.where(F.size(votes) * GRAM_WORDS >= length - edits)
-    spans = promising.withColumn("votes", F.sort_array(F.filter(votes, is_near))).withColumn(
-        "span", F.concat_ws("", F.zip_with(votes, F.slice(votes, 2, F.size(votes)), up_to_next))
-    )
-    distance = F.levenshtein("span", "wording")
-    first_word = votes[0]["position"].cast("long")
-    return spans.where((distance <= edits) & F.forall("required", lambda phrase: F.contains("span", phrase))).select(
+def _verified(passages: DataFrame, docs: DataFrame) -> DataFrame:
+    """The passages that are exact copies or have few enough edits. An edit costs at most `GRAM_WORDS` votes."""
+    length, start = F.length("wording"), F.col("start").cast("long")
+    full_vote = length - (GRAM_WORDS - 1)
+    promising = materialize(passages.where(F.col("all_votes") >= full_vote - GRAM_WORDS * F.col("edits")))
+    is_exact = F.col("best_votes") == full_vote
+    exact = promising.where(is_exact).withColumn("span", _span(F.lit(0), length, start))
+    edited = _with_surroundings(promising.where(~is_exact & (F.col("edits") > 0)), docs)
+    kept = ["doc_key", "template", "label", "wording", "edits"]
+    spans = stack(exact.select(*kept, "span"), edited.select(*kept, F.explode(_closest_span()).alias("span")))
+    return spans.where("span.distance <= edits").select(
         "doc_key.doc_id",
         "doc_key",
         "template",
         "label",
-        first_word.alias("first_word"),
-        (first_word + F.length("span") - 1).alias("last_word"),
-        (1 - distance / length).alias("similarity"),
+        "span.first_word",
+        F.expr("span.first_word + span.size - 1").alias("last_word"),
+        (1 - F.col("span.distance") / length).alias("similarity"),
     )
+
+
+def _span(distance: Column, size: Column, first_word: Column) -> Column:
+    return F.struct(distance.alias("distance"), size.alias("size"), first_word.alias("first_word"))
+
+
+def _with_surroundings(passages: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the words that a copy on each passage's strongest diagonal can reach, `spelled` from word `offset` on."""
+
+    def symbol(word: Column) -> Column:
+        place = F.array_position("words", word).cast("int")
+        return F.when(place > 0, F.substring("wording", place, 1)).otherwise(OTHER_WORD)
+
+    start, edits = F.col("start"), F.col("edits")
+    offset, end = F.greatest(start - edits, F.lit(0)), start + F.length("wording") + edits
+    reach = F.struct("*", offset.alias("offset"), (end - offset).alias("reach"))
+    by_doc = materialize(passages.groupBy("doc_key").agg(F.collect_list(reach).alias("passages")))
+    texts = docs.select(doc_key(), "text").join(by_doc, "doc_key")
+    split = texts.select("passages", words_of(ascii_lower(whole_text()), WORD).alias("text"))
+    cut = F.transform("passages", lambda one: one.withField("near", F.slice("text", one["offset"] + 1, one["reach"])))
+    spelled = split.select(F.inline(cut)).withColumn("spelled", F.array_join(F.transform("near", symbol), ""))
+    return spelled.drop("words", "near").distinct()
+
+
+def _closest_span() -> Column:
+    """An array of the part of `spelled` closest to the wording among those with the required phrases, if any."""
+    size, slack = F.length("spelled"), 2 * F.col("edits")
+
+    def template_words(first: Column, last: Column) -> Column:
+        return F.filter(F.sequence(first, last), lambda at: F.substring("spelled", at, 1) != OTHER_WORD)
+
+    def measured(first: Column, last: Column) -> Column:
+        part = F.substring("spelled", first, last - first + 1)
+        span = _span(F.levenshtein(part, "wording"), F.length(part), (F.col("offset") + first - 1).cast("long"))
+        fits = F.abs(last - first + 1 - F.length("wording")) <= F.col("edits")
+        return F.when(fits & F.forall("required", lambda phrase: F.contains(part, phrase)), span)
+
+    firsts = template_words(F.lit(1), F.least(slack + 1, size))
+    lasts = template_words(F.greatest(size - slack, F.lit(1)), size)
+    spans = F.flatten(F.transform(firsts, lambda first: F.transform(lasts, lambda last: measured(first, last))))
+    return F.array_compact(F.array(F.array_min(spans)))
