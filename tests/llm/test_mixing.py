@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from threading import get_ident
 
 import numpy as np
 import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import frame, prose, read_rows, words
+from tieout.llm import mixing
 from tieout.llm.mixing import MixConfig, cyclic_weights, mix_sources, plan_mix, round_against_rest, round_in_pairs
 from tieout.llm.queries import source_mix
 
@@ -104,3 +106,20 @@ def test_the_copies_of_a_much_repeated_row_are_made_by_several_tasks(spark):
     tasks = mix_sources(docs, weights, config).selectExpr("spark_partition_id() AS task").groupBy("task").count()
     made = [rows for _, rows in tasks.collect()]
     assert sum(made) == sum(copies * rows for copies, rows in plan) and max(made) < sum(made) / 2
+
+
+def test_wordless_documents_stay_out_of_the_tree(spark):
+    texts = [prose(seed, 10) for seed in range(120)] + [None, "", " "] * 100
+    docs = spark.createDataFrame([(*row, "web") for row in enumerate(texts)], "doc_id long, text string, source string")
+    reduce, levels = mixing._reduce, defaultdict(list)
+
+    def watched(rows, *sizes):
+        levels[get_ident()].append(rows)
+        return reduce(rows, *sizes)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(mixing, "_reduce", watched)
+        plan = plan_mix(docs, cyclic_weights(docs), MixConfig(share=0.5, fan_in=32)).collect()
+    leaves, root = (level.count() for level in levels[get_ident()])
+    assert leaves == 120 and root <= 32
+    assert Counter((row.size, row.copies) for row in plan) == {(10, 1): 60, (10, 0): 60, (0, 0): 300}

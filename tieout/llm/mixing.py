@@ -165,7 +165,8 @@ def _rounded(docs: DataFrame, weights: DataFrame, config: MixConfig) -> DataFram
     owed = F.when(F.col("size") > 0, F.col("rate") * F.col("repeats")).otherwise(0.0)
     start = {"copies": F.floor(owed), "chance": owed - F.floor(owed), "node": F.pmod("draw", "width")}
     leaves = join_lookup(units, sources, ["origin"]).where(~is_long).withColumns(start)
-    short = _reduce(leaves, _greatest(sources, "width"), config.fan_in)
+    drawn = _reduce(leaves.where("chance > 0"), _greatest(sources, "width"), config.fan_in)
+    short = stack(leaves.where("chance = 0"), drawn)
     return stack(long, short.withColumn("copies", F.col("copies") + F.col("chance").cast("long")))
 
 
