@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.llm import quality
+from tieout.llm.clustering import cluster_vectors, quantize
 from tieout.llm.credentials import BASE_DETECTORS, EXAMPLE, LIVE, scan_secrets
 from tieout.llm.decontamination import flag_contaminated
 from tieout.llm.language import identify_languages, train_language_model
@@ -15,6 +18,8 @@ from tieout.llm.mixing import cyclic_weights, plan_mix
 from tieout.llm.rows import whole_text
 from tieout.llm.sharding import assign_shards, stored_bytes
 from tieout.llm.simhash import near_duplicate_groups
+from tieout.llm.spelling import count_words, group_variants, letter_runs
+from tieout.llm.tokenization import Tokenizer, read_ranks
 from tieout.llm.urls import ALLOW, BLOCK, judge_urls, rule_table
 from tieout.llm.warc import read_pages, write_archive
 from tieout.scratch import new_folder
@@ -23,6 +28,11 @@ from tieout.sources.tables import read_table
 SHARDS = 8
 FOLDS = 5
 URL_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
+RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+
+# Shorter words are too often one edit from an unrelated word, and rarer ones are mostly noise.
+SHORTEST_WORD = 6
+RAREST_WORD = 5
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,3 +137,47 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         F.concat_ws(",", "labels").alias("labels"),
         "score",
     )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster of 16 after three rounds, with its distance, the inertias and its centroid's digest."""
+    vectors = quantize(read_table(spark, data_dir, "embeddings"), dimensions=64, scale=64)
+    members, centroids = cluster_vectors(vectors, clusters=16, rounds=3)
+    every_cluster = Window.partitionBy()
+    all_known = F.bool_and(F.col("inertia").isNotNull()).over(every_cluster)
+    summary = centroids.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.when(all_known, F.try_sum("inertia").over(every_cluster)).alias("inertia"),
+        _digest_of_numbers("centroid").alias("centroid_sha256"),
+    )
+    return members.join(F.broadcast(summary), "cluster").select(*members.columns, *summary.columns[1:])
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `common_spellings` of the words of all documents."""
+    return common_spellings(letter_runs(read_table(spark, data_dir, "documents"), SHORTEST_WORD))
+
+
+def common_spellings(occurrences: DataFrame) -> DataFrame:
+    """Each long and recurring `word` with the spelling, one edit away and five times as common, that it stands for."""
+    return group_variants(count_words(occurrences, SHORTEST_WORD, RAREST_WORD), dominance=5)
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document and decode it again: its number of tokens, and digests of the ids and of the bytes.
+
+    The vocabulary is `RANKS_FILE` in `tokenizer_dir`, by default the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = Tokenizer(spark, read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)))
+    encoded = tokenizer.encode(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    return tokenizer.decode(encoded, size="n_bytes").select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        _digest_of_numbers("ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def _digest_of_numbers(column: str) -> Column:
+    return F.sha2(F.concat_ws(",", F.col(column).cast("array<string>")), 256)
