@@ -17,8 +17,8 @@ def is_concurrent(item: pytest.Item) -> bool:
 
 
 def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
-    """The other tests go first and have the session to themselves."""
-    items.sort(key=is_concurrent)
+    """The other tests go first and have the session to themselves. Subfolders lead, since they see most fixtures."""
+    items.sort(key=lambda item: (is_concurrent(item), -len(item.path.parts)))
     for item in filter(is_concurrent, items):
         item.fixturenames.append("running_tests")
 

@@ -1,18 +1,36 @@
-"""Every query that has a SQL statement returns what that statement does, on ordinary and on odd tables."""
+"""Every query returns what its SQL statement does, and scans no ledger column that it neither uses nor returns."""
 
 from __future__ import annotations
 
+from itertools import filterfalse
+
 import pytest
 
+from tests.columns import with_only_needed_columns
 from tests.compare import assert_equals_sql, sql_of
 from tieout.plans.catalog import all_queries
+from tieout.plans.seeding import unique_amount_match
+
+pytestmark = pytest.mark.concurrent
 
-pytestmark = [pytest.mark.concurrent, pytest.mark.parametrize("query", list(filter(sql_of, all_queries().values())))]
+WITH_SQL, WITHOUT_SQL = (list(choose(sql_of, all_queries().values())) for choose in (filter, filterfalse))
 
 
+@pytest.mark.parametrize("query", WITH_SQL)
 def test_on_the_supplied_tables(spark, data_dir, query):
     assert_equals_sql(query(spark, data_dir), data_dir, sql_of(query))
 
 
-def test_on_odd_tables(spark, odd_dir, query):
-    assert_equals_sql(query(spark, odd_dir), odd_dir, sql_of(query))
+@pytest.mark.parametrize("query", WITH_SQL)
+def test_on_odd_tables_whose_other_columns_cannot_be_read(spark, odd_dir, tmp_path, query):
+    assert_equals_sql(query(spark, with_only_needed_columns(odd_dir, tmp_path, query.__name__)), odd_dir, sql_of(query))
+
+
+@pytest.mark.parametrize("query", WITHOUT_SQL)
+def test_the_remaining_queries_read_no_other_columns_either(spark, odd_dir, tmp_path, query):
+    assert query(spark, with_only_needed_columns(odd_dir, tmp_path, query.__name__)).collect()
+
+
+def test_reading_another_column_would_be_noticed(spark, odd_dir, tmp_path):
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        unique_amount_match(spark, with_only_needed_columns(odd_dir, tmp_path, "recall_by_category")).collect()

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tieout.functions.money import MONEY
 from tieout.functions.scores import as_percent
 
 MISSING = "nan"
@@ -18,7 +19,7 @@ def shown(value: Column) -> Column:
 
 def money_text(amount: Column) -> Column:
     """Such as `$1234.50` or `$-4.25`."""
-    return F.concat(F.lit("$"), shown(amount))
+    return F.concat(F.lit("$"), shown(amount.cast(MONEY)))
 
 
 def transaction_label(transaction_id: Column, description: Column, amount: Column) -> Column:

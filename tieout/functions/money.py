@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, DoubleType, StringType
 
 MONEY = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
 
+# Amounts whose type does not tell their decimals get the first number, and none gets more than the second.
+FINE_DECIMALS = 6
+MOST_DECIMALS = 12
+CENT_PARTS = 10 ** (MOST_DECIMALS - 2)
+
 MONEY_IN = 1
 MONEY_OUT = -1
 
@@ -24,13 +32,40 @@ def parse_money(text: Column, money: str = MONEY) -> Column:
 
 def money_with(decimals: int) -> str:
     """A type that holds every amount that `MONEY` does, to so many decimals."""
-    if not 0 <= decimals <= 12:
-        raise ValueError(f"decimals must be from 0 to 12, got {decimals}")
+    if not 0 <= decimals <= MOST_DECIMALS:
+        raise ValueError(f"decimals must be from 0 to {MOST_DECIMALS}, got {decimals}")
     return f"decimal(28,{decimals})"
 
 
+def money_for(kinds: Iterable[DataType]) -> str:
+    """One type for amounts of all these `kinds`: `MONEY`, unless some are finer than cents."""
+    return money_holding(max(map(decimals_of, kinds), default=2))
+
+
+def money_holding(decimals: int) -> str:
+    return MONEY if decimals <= 2 else money_with(min(decimals, MOST_DECIMALS))
+
+
+def decimals_of(kind: DataType) -> int:
+    if isinstance(kind, DecimalType):
+        return kind.scale
+    return FINE_DECIMALS if isinstance(kind, DoubleType | StringType) else 2
+
+
+def written_decimals(text: Column) -> Column:
+    """How many decimals an amount in plain digits has, without its trailing zeros."""
+    return F.length(F.regexp_extract(text, r"\.([0-9]*[1-9])", 1))
+
+
 def cents(amount: Column) -> Column:
-    return (amount * 100).cast("long")
+    """The nearest whole number of cents."""
+    return (amount.cast(MONEY) * 100).cast("long")
+
+
+def cent_parts(amount: Column) -> Column:
+    """What rounding to `cents` leaves out, signed and in `CENT_PARTS`. One long could not hold the two together."""
+    rest = (amount - amount.cast(MONEY)).cast(f"decimal({MOST_DECIMALS},{MOST_DECIMALS})")
+    return (rest * (100 * CENT_PARTS)).cast("long")
 
 
 def direction(txn_type: Column) -> Column:

@@ -41,7 +41,7 @@ class ReviewedMatches:
     def merge(self, decisions: DataFrame, ledgers: Ledgers) -> None:
         """Take in decisions, in any order and any number of times, and settle the bank rows that they name."""
         stored = self._verdicts.read()
-        arrived = materialize(ledgers.locate(latest_verdicts(decisions)).select(*stored.columns))
+        arrived = materialize(ledgers.locate(latest_verdicts(decisions), columns=()).select(*stored.columns))
         lines = arrived.select("line_id").distinct()
         verdicts = materialize(latest_verdicts(stack(arrived, stored.join(lines, "line_id", "semi"))))
         self._verdicts.put(verdicts)

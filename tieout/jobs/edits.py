@@ -90,7 +90,7 @@ class StoredReport:
         return self._table.read()
 
     def _report(self, ledgers: Ledgers, refreshed: bool) -> DataFrame:
-        run = Reconciliation(ledgers.bank, ledgers.register, self._model, self._config)
+        run = Reconciliation(ledgers.bank, ledgers.register, self._model, self._config, carried=())
         return with_match_type(run.outcomes).withColumn("refreshed", F.lit(refreshed))
 
 
@@ -111,6 +111,7 @@ def changed_matches(
         ),
         model,
         replace(config, scope=("account_id", "version")),
+        carried=(),
     )
     kind = (
         F.when(F.col("entry_id_before").isNull(), "gained")

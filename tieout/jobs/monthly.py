@@ -14,7 +14,7 @@ from tieout.config import DEFAULT_CONFIG, MatchConfig
 from tieout.functions.dates import month_start
 from tieout.operators.frames import stack, sum_counts
 from tieout.operators.lags import count_lags, lag_shares
-from tieout.operators.ledgers import BANK, Ledgers, on_side, unpaired
+from tieout.operators.ledgers import BANK, MATCHED, Ledgers, on_side, unpaired
 from tieout.operators.reconciliation import SCORED, SEED, Reconciliation, in_phase
 from tieout.operators.reports import with_match_type
 from tieout.operators.search import PartnerSearch
@@ -55,7 +55,7 @@ class MonthlyReports:
             return
         wanted = F.col("period").isin(*periods)
         bank, register = (_with_period(ledger).where(wanted) for ledger in (ledgers.bank, ledgers.register))
-        run = Reconciliation(bank, register, model, replace(config, scope=("account_id", "period")))
+        run = Reconciliation(bank, register, model, replace(config, scope=("account_id", "period")), carried=())
         report = with_match_type(run.outcomes)
         writer = report.hint("rebalance", "period").write.partitionBy("period")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._table)
@@ -95,7 +95,7 @@ class MonthlyClose:
     def run(self, ledgers: Ledgers, through: date = date.max) -> None:
         """Close the months after the last closed one, up to the month that contains `through`."""
         last = max(self.closed_months, default=None)
-        rows = ledgers.stacked().drop("transaction_id", "txn_type").withColumn("month", month_start(F.col("txn_date")))
+        rows = ledgers.stacked(MATCHED).withColumn("month", month_start(F.col("txn_date")))
         rows = rows.where(_after(last) & (F.col("month") <= through))
         rows = materialize(rows.hint("rebalance", "month"), partition_by=["month"])
         calendar = rows.groupBy("month").agg(F.bool_or(on_side(BANK)).alias("has_bank")).orderBy("month").collect()

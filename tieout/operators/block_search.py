@@ -88,7 +88,7 @@ class BlockSearch:
         copied = [same_names(*self.config.scope, "row_id"), {"partner_id": "row_id"}]
         if goal.whole_rows:
             for names, side in zip(copied, (self.seeker, OTHER_SIDE[self.seeker])):
-                names.update({new: old for old, new in side_names(side).items()})
+                names.update({new: old for old, new in side_names(side).items() if old in candidates.columns})
         return map_tiles(
             split_busy(seekers, [candidates, lags], keys, "row_id", self.config.tiles.seekers, "salt", busy),
             [*keys, "salt"],

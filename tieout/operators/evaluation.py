@@ -14,7 +14,7 @@ from tieout.functions.display import ratio_text
 from tieout.functions.scores import ratio
 from tieout.functions.text import id_suffix, ids_agree
 from tieout.operators.frames import count_of, stack, sum_counts
-from tieout.operators.ledgers import BANK, REGISTER, ROW_ID, Ledgers, on_side, row_key, side_by_side
+from tieout.operators.ledgers import BANK, ID, REGISTER, ROW_ID, Ledgers, on_side, row_key, side_by_side
 from tieout.operators.reconciliation import SCORED, SEED, Reconciliation
 from tieout.operators.reports import AUDIT_LABELS, PHASE_COUNTS
 from tieout.operators.skew import join_lookup
@@ -53,7 +53,7 @@ def true_id_pairs(ledgers: Ledgers) -> DataFrame:
 
 def proposed_id_pairs(run: Reconciliation) -> DataFrame:
     """The two ids of every seed and scored match, with its `phase`."""
-    return run.matched_rows.select(*run.scope, *ID_PAIR, "phase")
+    return run.ledgers.attach(run.matched_rows, ID).select(*run.scope, *ID_PAIR, "phase")
 
 
 def compare_id_pairs(proposed: DataFrame, truth: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -103,7 +103,8 @@ def measure_run(run: Reconciliation) -> DataFrame:
     """`summarize_report` without the counts of anomalies, which saves listing them."""
     scope, phases = run.scope, {phase: PHASE_COUNTS[phase] for phase in (SEED, SCORED)}
     proposals = (
-        run.matched_rows.groupBy(*scope, *ID_PAIR)
+        proposed_id_pairs(run)
+        .groupBy(*scope, *ID_PAIR)
         .agg(*(F.count_if(F.col("phase") == phase).alias(name) for phase, name in phases.items()))
         .withColumns({"expected": F.col("seeds"), "proposed": F.lit(1), "correct": is_true_pair().cast("int")})
     )
@@ -143,9 +144,10 @@ def recall_by_category(run: Reconciliation) -> DataFrame:
         .join(bank_rows, keys)
         .select("category", (F.col("count") * F.col("bank_rows")).alias("true_pairs"))
     )
-    seeded, scored = (pairs.where(is_true_pair()) for pairs in (run.seed_rows, run.scored_rows))
+    seeded, scored = (run.ledgers.attach(pairs, ID).where(is_true_pair()) for pairs in (run.seed_rows, run.scored_rows))
+    seeded = seeded.withColumn("found_by_amount", F.lit(1))
     scored = scored.groupBy(*run.scope, "entry_id").agg(F.count("*").alias("found_by_score"))
-    hits = stack(seeded.withColumn("found_by_amount", F.lit(1)), run.ledgers.with_register(scored, shared=False))
+    hits = stack(*(run.ledgers.attach(pairs, "category") for pairs in (seeded, scored)))
     found = F.col("found_by_amount") + F.col("found_by_score")
     counted = sum_counts(stack(truth, hits), ["category"], ["true_pairs", "found_by_amount", "found_by_score"])
     return counted.withColumns({"missed": F.col("true_pairs") - found, "found_share": found / F.col("true_pairs")})
@@ -194,7 +196,7 @@ def compare_variants(run: Reconciliation, scored: DataFrame, variants: int, fold
     bit = F.expr("shiftleft(1L, CAST(variant AS INT))")
     proposals = materialize(scored.groupBy(*scope, "line_id", "entry_id").agg(F.bit_or(bit).alias("bits")))
     id_pairs = (
-        stack(run.residual_ledgers.with_both(proposals), run.seed_rows.select(*scope, *ID_PAIR, in_all))
+        stack(run.with_residual_ids(proposals), run.ledgers.attach(run.seed_rows, ID).select(*scope, *ID_PAIR, in_all))
         .groupBy(*scope, *ID_PAIR)
         .agg(F.bit_or("bits").alias("bits"))
     )

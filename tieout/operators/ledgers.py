@@ -2,18 +2,20 @@
 
 *Stacked* rows hold both ledgers in one table, told apart by `side` and identified by `row_id`.
 *Pairs* hold a `line_id` and an `entry_id`, to which either row's columns can be attached side by side.
+
+Only the `MATCHED` columns decide anything. Operators work on those, and `Ledgers.attach` adds any other by row id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tieout.config import DEFAULT_CONFIG
-from tieout.functions.money import MONEY
+from tieout.functions.money import MONEY, money_for
 from tieout.operators.frames import stack
 from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
@@ -23,12 +25,19 @@ REGISTER = "register"
 ROW_ID = {BANK: "line_id", REGISTER: "entry_id"}
 OTHER_SIDE = {BANK: REGISTER, REGISTER: BANK}
 
-REQUIRED = ("transaction_id", "txn_date", "description", "amount")
+ID = "transaction_id"
+MATCHED = ("txn_date", "description", "amount")
+REQUIRED = (ID, *MATCHED)
+IN_BOTH = (*REQUIRED, "txn_type")
+IN_ONE = ("balance", "category", "notes")
+DETAILS = (ID, "txn_type", *IN_ONE)
 OPTIONAL = {
     BANK: {"txn_type": "string", "balance": MONEY},
     REGISTER: {"txn_type": "string", "category": "string", "notes": "string"},
 }
-EXTRAS = {BANK: ("balance",), REGISTER: ("category", "notes")}
+
+# The struct that holds a ledger's own columns, whose names thus never clash with those of an operator.
+OWN = "extra"
 
 _SUFFIX = {BANK: "bank", REGISTER: "check"}
 _STEMS = {
@@ -37,6 +46,7 @@ _STEMS = {
     "description": "description",
     "amount": "amount",
     "txn_type": "type",
+    OWN: OWN,
 }
 
 
@@ -48,60 +58,70 @@ class Ledgers:
     """A bank statement and a check register, for any number of scopes (by default, accounts).
 
     Each needs the scope columns, the `REQUIRED` columns and a whole-number row id (`line_id`, `entry_id`)
-    that is unique within its scope and ascends in file order. Transaction ids may be missing or repeated.
+    that is unique within its scope and ascends in file order. Transaction ids may be missing or repeated. Amounts keep
+    their decimals, as `money_for` says, and columns that are not known become the fields of `OWN`.
     """
 
     def __init__(self, bank: DataFrame, register: DataFrame, scope: Sequence[str] = DEFAULT_CONFIG.scope):
         self.scope = list(scope)
-        self.bank = checked(bank, BANK, scope)
-        self.register = checked(register, REGISTER, scope)
+        money = money_for(field.dataType for field in (*bank.schema, *register.schema) if field.name == "amount")
+        self.bank = checked(bank, BANK, scope, money)
+        self.register = checked(register, REGISTER, scope, money)
 
     @classmethod
     def from_stacked(cls, rows: DataFrame, scope: Sequence[str]) -> Ledgers:
+        """Stacked rows as two ledgers again. Transaction ids are null if the rows came without them."""
+        rows = rows if ID in rows.columns else rows.withColumn(ID, F.lit(None))
         return cls(one_side(rows, BANK), one_side(rows, REGISTER), scope)
 
     @property
     def spark(self) -> SparkSession:
         return self.bank.sparkSession
 
-    def stacked(self, extras: bool = False) -> DataFrame:
-        """Both ledgers in one table. With `extras`, it also has the columns that only one of them fills."""
-        rows = stack(as_stacked(self.bank, BANK, self.scope), as_stacked(self.register, REGISTER, self.scope))
-        return rows if extras else rows.drop(*EXTRAS[BANK], *EXTRAS[REGISTER])
+    def stacked(self, columns: Sequence[str] = IN_BOTH) -> DataFrame:
+        """Both ledgers in one table, with these `columns`. One that a ledger lacks is null in its rows."""
+        return stack(*(as_stacked(self._ledger(side), side, self.scope, columns) for side in ROW_ID))
 
     def restricted_to(self, scopes: DataFrame) -> Ledgers:
         """Both ledgers, for the listed scopes only."""
         bank, register = (join_lookup(ledger, scopes, self.scope, "semi") for ledger in (self.bank, self.register))
         return Ledgers(bank, register, self.scope)
 
-    def with_bank(self, pairs: DataFrame, shared: bool = False) -> DataFrame:
-        """Attach each pair's bank row as `*_bank` columns and `balance`.
+    def attach(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add ledger `columns` by row id to stacked rows, or under their paired names to pairs and half pairs.
 
-        `shared` says that one row may be in a great many pairs, which takes a join that spreads hot keys.
+        Those that the rows already have cost nothing, and no other column of the ledgers is read.
         """
-        return self._attach(pairs, self.bank, BANK, shared)
+        if "row_id" in rows.columns:
+            return _filled_in(rows, self.stacked(columns), row_key("row_id", [*self.scope, "side"]))
+        for side in (REGISTER, BANK):
+            own = (side_names(side).get(name, name) for name in columns if name in self._ledger(side).columns)
+            if ROW_ID[side] in rows.columns and not set(own).issubset(rows.columns):
+                rows = _filled_in(rows, self._paired(side, columns), row_key(ROW_ID[side], self.scope))
+        return rows
 
-    def with_register(self, pairs: DataFrame, shared: bool = True) -> DataFrame:
-        """Attach each pair's register row as `*_check` columns, `category` and `notes`."""
-        return self._attach(pairs, self.register, REGISTER, shared)
+    def with_bank(self, pairs: DataFrame, shared: bool = False, columns: Sequence[str] = MATCHED) -> DataFrame:
+        """The pairs whose bank row exists, with its `columns` under their paired names.
 
-    def with_both(self, pairs: DataFrame) -> DataFrame:
-        """Attach both rows to pairs among which only register rows may be shared."""
-        return self.with_bank(self.with_register(pairs))
+        `shared` says that one row may be in a great many pairs, which takes a join that spreads hot keys.
+        """
+        return self._joined(pairs, BANK, shared, columns)
+
+    def with_register(self, pairs: DataFrame, shared: bool = True, columns: Sequence[str] = MATCHED) -> DataFrame:
+        """The same for the register row."""
+        return self._joined(pairs, REGISTER, shared, columns)
 
-    def with_extras(self, pairs: DataFrame) -> DataFrame:
-        """Fill in `balance`, `category` and `notes` on pairs and half pairs."""
-        for side, ledger in ((REGISTER, self.register), (BANK, self.bank)):
-            keys = row_key(ROW_ID[side], self.scope)
-            pairs = join_lookup(pairs.drop(*EXTRAS[side]), ledger.select(*keys, *EXTRAS[side]), keys, "left")
-        return pairs
+    def with_both(self, pairs: DataFrame, columns: Sequence[str] = MATCHED) -> DataFrame:
+        """The same for both rows of pairs among which only register rows may be shared."""
+        return self.with_bank(self.with_register(pairs, columns=columns), columns=columns)
 
-    def locate(self, pairs: DataFrame) -> DataFrame:
+    def locate(self, pairs: DataFrame, columns: Sequence[str] = MATCHED) -> DataFrame:
         """`with_both` for pairs that name no scope, for ledgers whose row ids are unique across scopes.
 
         A pair is kept if both its rows exist and share a scope.
         """
-        return self.with_register(materialize(join_lookup(pairs, side_by_side(self.bank, BANK), ["line_id"])))
+        with_bank = materialize(join_lookup(pairs, self._paired(BANK, columns), ["line_id"]))
+        return self.with_register(with_bank, columns=columns)
 
     def per_bank_row(self, pairs: DataFrame, *columns: str) -> DataFrame:
         """Every bank row's scope and `line_id` with `columns` of its one pair, or nulls if it has none."""
@@ -109,8 +129,15 @@ class Ledgers:
         joined = self.bank.select(*keys).join(pairs.select(*keys, *columns), keys, "left")
         return joined.select(*self.scope, "line_id", *columns)
 
-    def _attach(self, pairs: DataFrame, ledger: DataFrame, side: str, shared: bool) -> DataFrame:
-        rows, keys = side_by_side(ledger, side), row_key(ROW_ID[side], self.scope)
+    def _ledger(self, side: str) -> DataFrame:
+        return self.bank if side == BANK else self.register
+
+    def _paired(self, side: str, columns: Sequence[str]) -> DataFrame:
+        ledger = self._ledger(side)
+        return side_by_side(ledger.selectExpr(*self.scope, ROW_ID[side], *_among(ledger, columns)), side)
+
+    def _joined(self, pairs: DataFrame, side: str, shared: bool, columns: Sequence[str]) -> DataFrame:
+        rows, keys = self._paired(side, columns), row_key(ROW_ID[side], self.scope)
         return join_lookup(pairs, rows, keys) if shared else pairs.join(rows, keys)
 
 
@@ -120,8 +147,8 @@ def require_columns(frame: DataFrame, names: Sequence[str], what: str) -> None:
         raise MissingColumnError(f"{what} lacks {', '.join(missing)}; its columns are {', '.join(frame.columns)}")
 
 
-def checked(ledger: DataFrame, side: str, scope: Sequence[str]) -> DataFrame:
-    """The ledger's known columns in their standard types. Absent optional columns are null.
+def checked(ledger: DataFrame, side: str, scope: Sequence[str], money: str = MONEY) -> DataFrame:
+    """The ledger's known columns in their standard types, and any others in `OWN`. Absent optional columns are null.
 
     Dates given as ISO text keep their time of day.
     """
@@ -132,17 +159,19 @@ def checked(ledger: DataFrame, side: str, scope: Sequence[str]) -> DataFrame:
         "transaction_id": "string",
         "txn_date": "timestamp_ntz" if isinstance(date_type, StringType) else date_type.simpleString(),
         "description": "string",
-        "amount": MONEY,
+        "amount": money,
         **OPTIONAL[side],
     }
     present = set(ledger.columns)
     typed = (f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in types.items())
-    return ledger.selectExpr(*scope, *typed)
+    own = ", ".join(f"`{name.replace('`', '``')}`" for name in ledger.columns if name not in (*scope, *types))
+    packed = OWN if own == f"`{OWN}`" else f"struct({own}) AS {OWN}"
+    return ledger.selectExpr(*scope, *typed, *([packed] if own else []))
 
 
-def as_stacked(ledger: DataFrame, side: str, scope: Sequence[str]) -> DataFrame:
-    """One ledger in the stacked shape."""
-    return ledger.selectExpr(*scope, f"'{side}' AS side", f"{ROW_ID[side]} AS row_id", *_STEMS, *EXTRAS[side])
+def as_stacked(ledger: DataFrame, side: str, scope: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One ledger in the stacked shape, with those of the `columns` that it has."""
+    return ledger.selectExpr(*scope, f"'{side}' AS side", f"{ROW_ID[side]} AS row_id", *_among(ledger, columns))
 
 
 def row_key(row_id: str, scope: Sequence[str]) -> list[str]:
@@ -175,9 +204,8 @@ def side_by_side(ledger: DataFrame, side: str) -> DataFrame:
 
 def as_half_pairs(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Stacked rows with their `side`, in the columns of pairs. Those of the other side are null."""
-    halves = [
-        f"if(side = '{side}', {old}, NULL) AS {new}" for side in ROW_ID for new, old in pair_names(side, _STEMS).items()
-    ]
+    names = {side: pair_names(side, _among(rows, _STEMS)) for side in ROW_ID}
+    halves = [f"if(side = '{side}', {old}, NULL) AS {new}" for side in ROW_ID for new, old in names[side].items()]
     return rows.selectExpr(*scope, "side", *halves)
 
 
@@ -194,3 +222,13 @@ def unpaired(rows: DataFrame, pairs: DataFrame, scope: Sequence[str]) -> DataFra
     """The stacked rows that are in none of the pairs. A row that many pairs share is reduced before the join."""
     paired = members(pairs, scope).distinct()
     return rows.join(paired, row_key("row_id", [*scope, "side"]), "anti").selectExpr(*rows.columns)
+
+
+def _among(rows: DataFrame, columns: Collection[str]) -> list[str]:
+    return [name for name in rows.columns if name in columns]
+
+
+def _filled_in(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    if lacking := [name for name in table.columns if name not in rows.columns]:
+        return join_lookup(rows, table.select(*keys, *lacking), keys, "left").select(*rows.columns, *lacking)
+    return rows

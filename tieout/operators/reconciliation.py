@@ -8,14 +8,16 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.config import DEFAULT_CONFIG, MatchConfig
 from tieout.functions.scores import TERMS
 from tieout.operators.frames import stack
-from tieout.operators.ledgers import BANK, REGISTER, Ledgers, on_side, unpaired
+from tieout.operators.ledgers import BANK, DETAILS, ID, IN_ONE, MATCHED, REGISTER, Ledgers, on_side, unpaired
 from tieout.operators.pair_scoring import PairScoring
 from tieout.operators.search import PartnerSearch
 from tieout.operators.seeding import SEED_COLUMNS, AmountSplit, split_by_amount
 from tieout.scratch import materialize
 from tieout.session import together
+from tieout.text.model import TextModel
 
 SEED = "seed"
 SCORED = "scored"
@@ -33,16 +35,33 @@ class Reconciliation(PairScoring):
     4. *Anomalies*: whatever is left on either side.
 
     Each step runs when it is first needed, and those that several outputs share are stored.
+
+    The steps read and move only dates, descriptions, amounts and the `carried` columns. A report attaches by row id
+    whatever else it shows, so carrying a column never changes a result: it saves two joins where the column is shown,
+    and is wasted where it is not.
     """
 
+    def __init__(
+        self,
+        bank: DataFrame,
+        register: DataFrame,
+        model: TextModel,
+        config: MatchConfig = DEFAULT_CONFIG,
+        carried: Sequence[str] = (ID,),
+    ):
+        if not set(carried).issubset(DETAILS):
+            raise ValueError(f"only {', '.join(DETAILS)} can be carried, got {carried}")
+        super().__init__(bank, register, model, config)
+        self._carried = carried
+
     def restricted_to(self, rows: DataFrame) -> Reconciliation:
         """The run of just the scopes that `rows` name. Scopes are independent, so their results are the same."""
         ledgers = self.ledgers.restricted_to(materialize(rows.select(*self.scope).distinct()))
-        return Reconciliation(ledgers.bank, ledgers.register, self.model, self.config)
+        return Reconciliation(ledgers.bank, ledgers.register, self.model, self.config, self._carried)
 
     @cached_property
     def _split(self) -> AmountSplit:
-        rows = self.ledgers.stacked(extras=True)
+        rows = self.ledgers.stacked([*MATCHED, *self._carried])
         return together(self.spark, lambda: split_by_amount(rows, self.scope).stored(), self.model.preload)[0]
 
     @cached_property
@@ -65,6 +84,11 @@ class Reconciliation(PairScoring):
         """The residual rows as two ledgers: the cheaper place to look up the rows of scored pairs."""
         return Ledgers.from_stacked(self.residual, self.scope)
 
+    def with_residual_ids(self, pairs: DataFrame) -> DataFrame:
+        """Add both transaction ids to pairs of residual rows."""
+        rows = self.residual_ledgers if ID in self._carried else self.ledgers
+        return rows.with_both(pairs, [ID])
+
     @cached_property
     def search(self) -> PartnerSearch:
         """The search of residual bank rows among residual register rows."""
@@ -87,8 +111,8 @@ class Reconciliation(PairScoring):
 
     @cached_property
     def matched_rows(self) -> DataFrame:
-        """The `matches` with both rows side by side. Only seeds have `balance`, `category` and `notes`."""
-        return stack(in_phase(self.seed_rows, SEED), in_phase(self.scored_rows, SCORED))
+        """The `matches` with both rows side by side."""
+        return stack(in_phase(self.seed_rows.drop(*IN_ONE), SEED), in_phase(self.scored_rows, SCORED))
 
     @cached_property
     def matches(self) -> DataFrame:

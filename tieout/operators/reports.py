@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tieout.functions.dates import lag_days
 from tieout.functions.display import confidence_text, money_text, relabel, transaction_label
 from tieout.operators.frames import first_per, stack
-from tieout.operators.ledgers import REGISTER, as_half_pairs, row_key, side_by_side, side_names
+from tieout.operators.ledgers import DETAILS, ID, REGISTER, as_half_pairs, row_key, side_by_side, side_names
 from tieout.operators.ordering import OrderedGroups
 from tieout.operators.reconciliation import (
     BANK_ANOMALY,
@@ -73,14 +73,18 @@ def with_match_type(rows: DataFrame) -> DataFrame:
 
 
 def report_rows(run: Reconciliation) -> DataFrame:
-    """Every match and anomaly with all that is known about it. A seed shows its one amount in `amount` alone."""
+    """Every match and anomaly with all that the run knows about it. A seed shows its one amount in `amount` alone."""
     amounts = {name: F.when(F.col("phase") != SEED, F.col(name)) for name in ("amount_bank", "amount_check")}
     return with_match_type(stack(run.matched_rows.withColumns(amounts), _anomaly_rows(run)))
 
 
-def audit_report(run: Reconciliation) -> DataFrame:
-    """Each bank row exactly once and each register row at least once: the row ids and the `REPORT_COLUMNS`."""
-    return report_rows(run).select(*run.scope, "line_id", "entry_id", *REPORT_COLUMNS)
+def audit_report(run: Reconciliation, *further: str) -> DataFrame:
+    """Each bank row exactly once and each register row at least once: the row ids and the `REPORT_COLUMNS`.
+
+    Any `further` ledger columns follow. `"extra"` gives the ledgers' own columns, as `extra_bank` and `extra_check`.
+    """
+    report = run.ledgers.attach(report_rows(run), ID).select(*run.scope, "line_id", "entry_id", *REPORT_COLUMNS)
+    return run.ledgers.attach(report, *further)
 
 
 def timed_outcomes(run: Reconciliation) -> DataFrame:
@@ -140,9 +144,15 @@ def count_phases(run: Reconciliation) -> DataFrame:
     )
 
 
+def review_rows(run: Reconciliation) -> DataFrame:
+    """All matches as reviewers see them, but only with the columns that the run carries."""
+    return _for_review(run.matched_rows)
+
+
 def review_table(run: Reconciliation) -> DataFrame:
     """All matches with both rows side by side. Seeds also show the ledgers' optional columns."""
-    return _for_review(run.matched_rows).select(
+    seeds, scored = run.ledgers.attach(run.seed_rows, *DETAILS), run.ledgers.attach(run.scored_rows, ID)
+    return _for_review(stack(in_phase(seeds, SEED), in_phase(scored, SCORED))).select(
         *run.scope,
         "line_id",
         "entry_id",
@@ -166,16 +176,21 @@ def label_register(register: DataFrame) -> DataFrame:
     return register.withColumn("label", label)
 
 
+def entry_outcomes(run: Reconciliation) -> DataFrame:
+    """Every register row with whether it `is_anomaly` and its first match, whose figures are formatted for reading."""
+    return _formatted(stack(first_matches(run), _anomaly_rows(run).where(F.col("side") == REGISTER)))
+
+
 def inspect_run(run: Reconciliation) -> DataFrame:
     """Every register row with a readable label and its first match, or flagged as an anomaly."""
-    unmatched = _anomaly_rows(run).where(F.col("side") == REGISTER)
-    return _inspection(stack(first_matches(run), unmatched), run.scope)
+    return _inspection(run.ledgers.attach(entry_outcomes(run), ID), run.scope)
 
 
 def inspect_register(register: DataFrame, review: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The same for any rows of a register, from a stored `review` table and without matching again."""
     firsts = _firsts(review, scope).drop(*side_names(REGISTER).values())
-    return _inspection(side_by_side(register, REGISTER).join(firsts, row_key("entry_id", scope), "left"), scope)
+    entries = side_by_side(register, REGISTER).join(firsts, row_key("entry_id", scope), "left")
+    return _inspection(_formatted(entries), scope)
 
 
 def answer_requests(requests: DataFrame, register: DataFrame, review: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -209,20 +224,30 @@ def _firsts(matches: DataFrame, scope: Sequence[str]) -> DataFrame:
     return first_per(matches, row_key("entry_id", scope), ["line_id"])
 
 
-def _inspection(entries: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _formatted(entries: DataFrame) -> DataFrame:
     matched = F.col("line_id").isNotNull()
+    return entries.withColumns(
+        {
+            "is_anomaly": ~matched,
+            "confidence_text": confidence_text(F.col("confidence_score")),
+            "bank_amount_text": F.when(matched, money_text(F.col("amount_bank"))),
+        }
+    )
+
+
+def _inspection(entries: DataFrame, scope: Sequence[str]) -> DataFrame:
     label = transaction_label(F.col("transaction_id_check"), F.col("description_check"), F.col("amount_check"))
     return entries.select(
         "entry_id",
         *scope,
         label.alias("label"),
         "date_check",
-        (~matched).alias("is_anomaly"),
+        "is_anomaly",
         "line_id",
         "match_type",
         "confidence_score",
-        confidence_text(F.col("confidence_score")).alias("confidence_text"),
-        F.when(matched, money_text(F.col("amount_bank"))).alias("bank_amount_text"),
+        "confidence_text",
+        "bank_amount_text",
         "transaction_id_bank",
         "date_bank",
         "description_bank",

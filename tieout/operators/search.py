@@ -20,7 +20,7 @@ from tieout.config import MatchConfig, Weights
 from tieout.operators.block_search import NO_FLOOR, BlockSearch, Goal, merge_blocks
 from tieout.operators.crowded_search import CrowdedSearch
 from tieout.operators.frames import stack
-from tieout.operators.ledgers import BANK, EXTRAS, OTHER_SIDE, REGISTER, ROW_ID, Ledgers, on_side, side_names
+from tieout.operators.ledgers import BANK, IN_BOTH, OTHER_SIDE, ROW_ID, Ledgers, on_side
 from tieout.operators.skew import join_lookup, split_busy
 from tieout.operators.tile_scores import packed_lags, search_rows
 from tieout.scratch import materialize, pin
@@ -52,6 +52,7 @@ class PartnerSearch:
         self._config, self._scope, self._seeker, self._give_up = config, list(config.scope), seeker, give_up
         self._rows, self._priced = rows, priced
         self._kept = self._scope + ["cell"] * across_cells + ["price", "lot"] * priced
+        self._shown = [name for name in rows.columns if name in IN_BOTH]
         self._has_times = not isinstance(rows.schema["txn_date"].dataType, DateType)
         seeking, crowded = f"side = '{seeker}'", f"candidates > {config.tiles.candidates}"
         sizes = (
@@ -89,7 +90,7 @@ class PartnerSearch:
         return self._find(lags, Goal((self._config.weights,), 1, self._config.threshold, margin=margin))
 
     def _find(self, lags: DataFrame, goal: Goal) -> DataFrame:
-        rows = search_rows(self._rows, [*self._kept, *side_names(BANK)] if goal.whole_rows else self._kept)
+        rows = search_rows(self._rows, [*self._kept, *self._shown] if goal.whole_rows else self._kept)
         lags = packed_lags(lags, self._scope)
         if self._crowded.isEmpty():
             return self._search_ordinary(rows, lags, goal)
@@ -136,8 +137,8 @@ class PartnerSearch:
         if not goal.whole_rows:
             return pairs
         ledgers = Ledgers.from_stacked(self._crowded_rows, self._scope)
-        pairs = ledgers.with_register(materialize(pairs), shared=self._seeker == BANK)
-        return ledgers.with_bank(pairs, shared=self._seeker != BANK).drop(*EXTRAS[BANK], *EXTRAS[REGISTER])
+        pairs = ledgers.with_register(materialize(pairs), shared=self._seeker == BANK, columns=self._shown)
+        return ledgers.with_bank(pairs, shared=self._seeker != BANK, columns=self._shown)
 
     def _named(self, found: DataFrame) -> DataFrame:
         ids = {"row_id": ROW_ID[self._seeker], "partner_id": ROW_ID[OTHER_SIDE[self._seeker]]}

@@ -14,19 +14,14 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import CLEARING_DAYS, day_number, lag_days
 from tieout.operators.frames import stack
-from tieout.operators.ledgers import BANK, EXTRAS, REGISTER, ROW_ID, Ledgers, on_side, side_names
+from tieout.operators.ledgers import BANK, IN_ONE, REGISTER, ROW_ID, Ledgers, on_side, side_names
 from tieout.operators.skew import flag_hot, join_lookup
 from tieout.scratch import materialize
 
 SEED_COLUMNS = ("line_id", "entry_id", "amount", "lag_days")
 
 _BOTH_SIDES = "both"
-_FROM_REGISTER = {
-    "row_id": "entry_id",
-    **side_names(REGISTER),
-    **{name: name for name in EXTRAS[REGISTER]},
-    "extra": "extra_check",
-}
+_FROM_REGISTER = {"row_id": "entry_id", **side_names(REGISTER), "category": "category", "notes": "notes"}
 
 
 @dataclass(frozen=True)
@@ -47,8 +42,8 @@ class AmountSplit:
 
     @property
     def residual(self) -> DataFrame:
-        """The stacked rows that are in no seed, those without an amount included."""
-        return self.rows.where(~on_side(_BOTH_SIDES)).drop(*_FROM_REGISTER.values(), *EXTRAS[BANK])
+        """The stacked rows that are in no seed, those without an amount included. They lack the `IN_ONE` columns."""
+        return self.rows.where(~on_side(_BOTH_SIDES)).drop(*_FROM_REGISTER.values(), *IN_ONE)
 
 
 def split_by_amount(rows: DataFrame, scope: Sequence[str]) -> AmountSplit:

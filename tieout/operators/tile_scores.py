@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tieout.arrays import numbers
 from tieout.functions.dates import DAY_MICROS, clock_micros
-from tieout.functions.money import cents
+from tieout.functions.money import CENT_PARTS, cent_parts, cents, decimals_of
 from tieout.functions.scores import SCORE_UNITS
 from tieout.functions.text import filled
 from tieout.operators.tiles import Tile
@@ -32,6 +32,7 @@ _FAR = 2**61
 
 def search_rows(rows: DataFrame, kept: Sequence[str]) -> DataFrame:
     """Stacked rows reduced to the `kept` columns and what the confidence depends on."""
+    is_fine = decimals_of(rows.schema["amount"].dataType) > 2
     return rows.select(
         *kept,
         "side",
@@ -39,6 +40,7 @@ def search_rows(rows: DataFrame, kept: Sequence[str]) -> DataFrame:
         filled(F.col("description")).alias("text"),
         clock_micros("txn_date").alias("moment"),
         cents(F.col("amount")).alias("cents"),
+        *([cent_parts(F.col("amount")).alias("cent_parts")] if is_fine else []),
     )
 
 
@@ -64,6 +66,7 @@ class BatchTerms:
         self._space = rules.space(batch.column("features"))
         self._moments = [numbers(batch, "moment", far) * rules.lag_sign for far in (_FAR, -_FAR)]
         self._cents = [numbers(batch, "cents", far) for far in (_FAR, -_FAR)]
+        self._cent_parts = numbers(batch, "cent_parts") if "cent_parts" in batch.column_names else None
         lags = batch.column("lags")
         self._lag_offsets = lags.offsets.to_numpy()
         self._lag_days, self._p_date = (column.to_numpy() for column in lags.values.flatten())
@@ -91,7 +94,11 @@ class BatchTerms:
             days = (self._moments[0][strip, None] - moments) // DAY_MICROS
             p_date.take(days - first_lag, mode="clip").take(moment_of, axis=1, out=date, mode="clip")
             np.subtract(self._cents[0][strip, None], self._cents[1][candidates], out=gaps)
-            np.divide(np.abs(gaps, out=gaps), 100, out=amount)
+            if (parts := self._cent_parts) is None:
+                np.divide(np.abs(gaps, out=gaps), 100, out=amount)
+            else:
+                fine_gaps = gaps * float(CENT_PARTS) + (parts[strip, None] - parts[candidates])
+                np.divide(np.abs(fine_gaps), 100 * CENT_PARTS, out=amount)
             amount /= -self._amount_scale
             amount += 1
             np.maximum(amount, 0, out=amount)

@@ -142,7 +142,7 @@ def doubtful_seeds(run: Reconciliation) -> DataFrame:
         "direction_conflict": F.nvl(direction(F.col("type_bank")) != direction(F.col("type_check")), F.lit(False)),
     }
     return (
-        run.explain(run.with_date_term(run.seed_rows))
+        run.explain(run.with_date_term(run.ledgers.attach(run.seed_rows, "txn_type")))
         .withColumns(flags)
         .where(F.col("low_confidence") | F.col("direction_conflict"))
         .select(*run.scope, "line_id", "entry_id", "amount", "lag_days", "confidence_score", *flags)

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.operators.ledgers import BANK, OPTIONAL, REGISTER, Ledgers
+from tieout.operators.ledgers import IN_BOTH, IN_ONE, Ledgers
 from tieout.operators.pair_scoring import PairScoring
 from tieout.operators.reconciliation import Reconciliation
 from tieout.operators.seeding import find_seeds, split_by_amount
@@ -50,15 +50,9 @@ def sentence_model(spark: SparkSession, data_dir: str) -> EmbeddingModel:
     return words if words.vocabulary is None else SentenceModel(words.encoder_loader())
 
 
-def reconciliation(spark: SparkSession, data_dir: str, model: TextModel | None = None) -> Reconciliation:
-    """The run over the folder's two ledgers, by default with its word vectors."""
-    return Reconciliation(*_ledgers_and_model(spark, data_dir, model))
-
-
-def lean_reconciliation(spark: SparkSession, data_dir: str, model: TextModel | None = None) -> Reconciliation:
-    """The same run for queries that show no type, balance, category or notes, which are then never read."""
-    bank, register, model = _ledgers_and_model(spark, data_dir, model)
-    return Reconciliation(bank.drop(*OPTIONAL[BANK]), register.drop(*OPTIONAL[REGISTER]), model)
+def reconciliation(spark: SparkSession, data_dir: str, *carried: str, model: TextModel | None = None) -> Reconciliation:
+    """The run over the folder's two ledgers, by default with its word vectors. A query names what it will show."""
+    return Reconciliation(*_ledgers_and_model(spark, data_dir, model), carried=carried)
 
 
 def pair_scoring(spark: SparkSession, data_dir: str) -> PairScoring:
@@ -71,7 +65,7 @@ def seeds_of(both: Ledgers) -> DataFrame:
 
 
 def seeds_side_by_side(both: Ledgers) -> DataFrame:
-    return split_by_amount(both.stacked(extras=True), both.scope).seeds
+    return split_by_amount(both.stacked([*IN_BOTH, *IN_ONE]), both.scope).seeds
 
 
 def residual_of(both: Ledgers) -> DataFrame:

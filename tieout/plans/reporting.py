@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.jobs.reconcile import export_ordered_csv, publish_report, publish_review_table
 from tieout.operators import accounting, reports
+from tieout.operators.ledgers import DETAILS, ID
 from tieout.plans import inputs
 from tieout.sources.tables import read_table
 
@@ -17,41 +18,42 @@ def reconcile(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 def audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeds, scored matches and both ledgers' anomalies in one table."""
-    return reports.audit_report(inputs.lean_reconciliation(spark, data_dir))
+    return reports.audit_report(inputs.reconciliation(spark, data_dir, ID))
 
 
 def csv_report_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the audit report as ordered CSV for auditors, and return the rows of the written files."""
     folder = f"{inputs.output_folder(spark, output_dir)}/audit_report_csv"
-    return export_ordered_csv(inputs.lean_reconciliation(spark, data_dir), folder)
+    return export_ordered_csv(inputs.reconciliation(spark, data_dir, ID), folder)
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable one-in-twenty sample of each account's report rows of each type, to be checked by hand."""
-    run = inputs.lean_reconciliation(spark, data_dir)
+    run = inputs.reconciliation(spark, data_dir)
     return reports.sample_report(reports.with_match_type(run.outcomes), run.scope)
 
 
 def phase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's rows, matches per phase and anomalies per side."""
-    return reports.count_phases(inputs.lean_reconciliation(spark, data_dir))
+    return reports.count_phases(inputs.reconciliation(spark, data_dir))
 
 
 def review_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return all matches, each with a confidence and both amounts."""
-    return publish_review_table(inputs.reconciliation(spark, data_dir), inputs.output_folder(spark, output_dir))
+    run = inputs.reconciliation(spark, data_dir, *DETAILS)
+    return publish_review_table(run, inputs.output_folder(spark, output_dir))
 
 
 def inspect_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every register row, labelled for reading, with its first match or flagged as an anomaly."""
-    return reports.inspect_run(inputs.lean_reconciliation(spark, data_dir))
+    return reports.inspect_run(inputs.reconciliation(spark, data_dir, ID))
 
 
 def lookup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every request for the match of a register transaction id. Other accounts are not matched."""
     requests = read_table(spark, data_dir, "lookup_requests")
-    run = inputs.lean_reconciliation(spark, data_dir).restricted_to(requests)
-    return reports.answer_requests(requests, run.ledgers.register, reports.review_table(run), run.scope)
+    run = inputs.reconciliation(spark, data_dir, ID).restricted_to(requests)
+    return reports.answer_requests(requests, run.ledgers.register, reports.review_rows(run), run.scope)
 
 
 def anomaly_aging(spark: SparkSession, data_dir: str) -> DataFrame:

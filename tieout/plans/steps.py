@@ -14,10 +14,10 @@ from tieout.operators import evaluation, reports
 from tieout.operators.evaluation import ID_PAIR, PAIR_COUNTS
 from tieout.operators.frames import stack, sum_counts
 from tieout.operators.lags import learn_lags
-from tieout.operators.ledgers import BANK, REGISTER, members, side_by_side
+from tieout.operators.ledgers import BANK, DETAILS, ID, REGISTER, members, side_by_side
 from tieout.operators.seeding import tally_amounts
 from tieout.plans import inputs
-from tieout.plans.reporting import audit_report, inspect_transactions
+from tieout.plans.reporting import audit_report
 from tieout.plans.uploads import csv_scan
 
 _ROW = ("account_id", "side", "row_id")
@@ -133,7 +133,7 @@ def attach_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The residual rows that are in no scored match."""
-    return inputs.reconciliation(spark, data_dir).anomalies
+    return inputs.reconciliation(spark, data_dir, ID, "txn_type").anomalies
 
 
 def match_type_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,8 +143,8 @@ def match_type_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches and anomalies stacked, still with the ledgers' optional columns."""
-    run = inputs.reconciliation(spark, data_dir)
-    rows = run.ledgers.with_extras(reports.report_rows(run))
+    run = inputs.reconciliation(spark, data_dir, ID)
+    rows = run.ledgers.attach(reports.report_rows(run), *DETAILS)
     return rows.select(*_PAIR, *reports.REPORT_COLUMNS, *reports.SEED_EXTRAS, "text_score", "lag_days")
 
 
@@ -165,7 +165,7 @@ def id_suffix_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def proposed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id pairs that the two phases propose, with the phase of each."""
-    return evaluation.proposed_id_pairs(inputs.reconciliation(spark, data_dir))
+    return evaluation.proposed_id_pairs(inputs.reconciliation(spark, data_dir, ID))
 
 
 def match_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +185,7 @@ def true_positive_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def precision_recall_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts and ratios of the whole run, in one row."""
-    run = inputs.reconciliation(spark, data_dir)
+    run = inputs.reconciliation(spark, data_dir, ID)
     proposed, truth = evaluation.proposed_id_pairs(run), evaluation.true_id_pairs(run.ledgers)
     by_account = evaluation.score_against(proposed, truth, run.ledgers.bank, run.scope)
     return evaluation.with_ratios(sum_counts(by_account, [], PAIR_COUNTS))
@@ -193,7 +193,7 @@ def precision_recall_f1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seed_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confidence and amounts as the review table has them: a seed has 1.0 and its amount on both sides."""
-    review = reports.review_table(inputs.reconciliation(spark, data_dir))
+    review = reports.review_rows(inputs.reconciliation(spark, data_dir))
     return review.select(*_PAIR, "confidence_score", "amount", "amount_bank", "amount_check")
 
 
@@ -205,7 +205,7 @@ def first_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each register row was left without a match."""
-    return inspect_transactions(spark, data_dir).select("account_id", "entry_id", "is_anomaly")
+    return _entry_outcomes(spark, data_dir).select("account_id", "entry_id", "is_anomaly")
 
 
 def transaction_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +215,11 @@ def transaction_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def display_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confidence and bank amount of each register row's match, formatted for reading."""
-    return inspect_transactions(spark, data_dir).select("account_id", "entry_id", "confidence_text", "bank_amount_text")
+    return _entry_outcomes(spark, data_dir).select("account_id", "entry_id", "confidence_text", "bank_amount_text")
+
+
+def _entry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.entry_outcomes(inputs.reconciliation(spark, data_dir))
 
 
 def _lags(spark: SparkSession, data_dir: str) -> DataFrame:

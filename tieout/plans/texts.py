@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.jobs.reconcile import publish_report
+from tieout.operators.ledgers import ID
 from tieout.operators.neighbors import NeighborSearch
 from tieout.operators.reports import audit_report
 from tieout.operators.text_pairs import join_similar_texts
@@ -21,7 +22,7 @@ def embed_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's residual bank and register texts that are alike enough to match at any date and amount."""
-    run = inputs.lean_reconciliation(spark, data_dir)
+    run = inputs.reconciliation(spark, data_dir)
     return join_similar_texts(inputs.residual_of(run.ledgers), run.model, run.config)
 
 
@@ -52,5 +53,5 @@ def pretrained_reconcile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: SentenceModel | None = None
 ) -> DataFrame:
     """The whole reconciliation, with report and metrics, on the text similarity of a sentence model."""
-    run = inputs.lean_reconciliation(spark, data_dir, model or inputs.sentence_model(spark, data_dir))
+    run = inputs.reconciliation(spark, data_dir, ID, model=model or inputs.sentence_model(spark, data_dir))
     return publish_report(audit_report(run), run.scope, inputs.output_folder(spark, output_dir))

@@ -44,7 +44,7 @@ def amount_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspect_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeds whose equal amounts may be a coincidence."""
-    return triage.doubtful_seeds(inputs.reconciliation(spark, data_dir))
+    return triage.doubtful_seeds(inputs.reconciliation(spark, data_dir, "txn_type"))
 
 
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:

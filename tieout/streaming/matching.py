@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from tieout.config import DEFAULT_CONFIG, MatchConfig
 from tieout.jobs.edits import StoredReport
 from tieout.jobs.uploads import PAIR_SCHEMA, REJECTED_SCHEMA, summarize_uploads, upload_reports
-from tieout.operators.ledgers import REQUIRED, Ledgers
+from tieout.operators.ledgers import BANK, MATCHED, REGISTER, Ledgers, as_stacked
 from tieout.operators.search import PartnerSearch
 from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize, pin
 from tieout.session import together
 from tieout.sources.stored import Buckets, StoredTable
-from tieout.sources.tables import ENTRY_SCHEMA
 from tieout.sources.uploads import ScannedUploads
 from tieout.streaming.job import StreamJob
 from tieout.text.model import TextModel
@@ -36,10 +35,13 @@ class ReportStream(StreamJob):
         buckets: Buckets = Buckets(),
     ):
         super().__init__(spark, folder)
-        schema = f"account_id bigint, side string, row_id bigint, {ENTRY_SCHEMA}"
+        schema = "account_id bigint, side string, row_id bigint, txn_date date, description string, amount decimal(18,2)"
         self._rows, self._buckets = StoredTable(spark, f"{folder}/ledger_rows", schema, buckets=buckets), buckets
         self._report = StoredReport(spark, f"{folder}/report", model, config)
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.select("account_id", "side", "row_id", *MATCHED)
+
     def absorb(self, batch: DataFrame, number: int) -> None:
         _, touched = together(
             self.spark, lambda: self._rows.put(batch, number), lambda: pin(batch.select("account_id").distinct())
@@ -71,7 +73,7 @@ class ProposalStream(StreamJob):
     ):
         super().__init__(spark, folder)
         self._model, self._config, self._buckets = model, config, buckets
-        entries = register.select("account_id", "entry_id", *REQUIRED, buckets.number)
+        entries = as_stacked(register, REGISTER, ["account_id"], MATCHED).select("*", buckets.number)
         self._register = materialize(entries, partition_by=[buckets.name])
         lag_schema = "account_id bigint, lag_days int, p_date double"
         self._lags = StoredTable(spark, f"{folder}/lags", lag_schema, buckets=buckets)
@@ -79,11 +81,15 @@ class ProposalStream(StreamJob):
         schema = "account_id bigint, line_id bigint, entry_id bigint, confidence_score double, is_anomaly boolean"
         self._proposals = StoredTable(spark, f"{folder}/proposals", schema)
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return as_stacked(stream, BANK, ["account_id"], MATCHED)
+
     def absorb(self, batch: DataFrame, number: int) -> None:
         touched = pin(batch.select("account_id").distinct())
         buckets = self._buckets.touched_by(touched)
         register = self._register.where(F.col(self._buckets.name).isin(buckets))
-        ledgers = Ledgers(batch, join_lookup(register, touched, ["account_id"], "semi"))
+        entries = join_lookup(register, touched, ["account_id"], "semi").select(*batch.columns)
+        ledgers = Ledgers.from_stacked(batch.union(entries), ["account_id"])
         matches = PartnerSearch(ledgers.stacked(), self._model, self._config).matches(self._lags.read(buckets=buckets))
         proposals = ledgers.per_bank_row(matches, "entry_id", "confidence_score")
         self._proposals.put(proposals.withColumn("is_anomaly", F.col("entry_id").isNull()), number)
