@@ -58,6 +58,10 @@ def sql_of(query) -> str | None:
     return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float | list)]
     return exact, [value for value in row if isinstance(value, float)]

@@ -52,6 +52,21 @@ def test_seeds_with_a_date_format_per_ledger(spark, ledger_options, tmp_path, ca
     assert "2 seeds" in caplog.text and [dict(row.extra_check)["category"] for row in seeds] == ["Food", "Car"]
 
 
+def test_an_american_ledger_with_fine_amounts_needs_no_flag(spark, ledger_options, tmp_path):
+    american = REGISTER.replace("2025-03-05", "3/5/2025").replace("2025-03-01", "2/28/2025")
+    (tmp_path / "register.csv").write_text(american.replace("4.50", "4.504"))
+    main(["reconcile", *ledger_options, "--output", str(tmp_path / "out")])
+    report = spark.read.parquet(str(tmp_path / "out/audit_report")).where("transaction_id_check = 'R1'").first()
+    assert (str(report.date_check), str(report.amount_check), report.line_id) == ("2025-02-28", "4.504", None)
+
+
+def test_dates_that_read_both_ways_end_with_a_message(ledger_options, tmp_path, capsys):
+    (tmp_path / "register.csv").write_text(REGISTER.replace("2025-03-05", "3/5/2025").replace("2025-03-01", "3/1/2025"))
+    with pytest.raises(SystemExit):
+        main(["lags", *ledger_options])
+    assert "register.csv read as M/d/yyyy and just as well as d/M/yyyy" in capsys.readouterr().err
+
+
 def test_a_missing_column_ends_with_a_message(ledger_options, tmp_path, capsys):
     (tmp_path / "bank.csv").write_text(BANK.replace("amount", "sum"))
     with pytest.raises(SystemExit):

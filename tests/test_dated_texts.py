@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.conditions import session_setting
@@ -44,3 +45,11 @@ def test_a_date_that_its_format_cannot_read_is_quoted(spark, register_format):
     both = ledgers(spark, ("2025-03-02", "the first of March"))
     with pytest.raises(Exception, match="the first of March"):
         reconcile_dated_texts(*both, compass_model(spark), "yyyy-MM-dd", register_format).seeds.collect()
+
+
+@pytest.mark.concurrent
+def test_a_scored_pair_has_the_seeds_lag_from_24_hours_on_and_not_at_23(spark):
+    bank, register = ledgers(spark, *((f"2025-03-14 {hour}:00", "3/13/2025 9:00 AM") for hour in ("09", "09", "08")))
+    far_apart = F.when(F.col("line_id") > 0, F.col("line_id") * 100).otherwise(0)
+    run = reconcile_dated_texts(bank.withColumn("amount", far_apart), register, compass_model(spark))
+    assert_same_rows(run.scored.select("line_id", "entry_id", "confidence_score"), [(1, 1, 0.9), (2, 1, 0.6)])

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tests.compare import plan_of
 from tests.made_up import TINY_CONFIG, odd_tables, write_tables
 from tieout import Reconciliation, audit_report
 from tieout.operators import reconciliation
@@ -16,10 +17,6 @@ from tieout.sources import stored
 from tieout.sources.tables import read_folders
 
 
-def plan_of(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture
 def written_plans(monkeypatch):
     plans, write = [], DataFrameWriter.parquet

@@ -9,6 +9,7 @@ import sys
 from pyspark import cloudpickle
 
 from tieout.config import MatchConfig, TileSizes, Weights
+from tieout.operators.date_formats import AmbiguousDatesError
 from tieout.operators.evaluation import summarize_report
 from tieout.operators.ledgers import Ledgers, MissingColumnError
 from tieout.operators.reconciliation import Reconciliation
@@ -21,6 +22,7 @@ from tieout.text.trigrams import TrigramModel
 from tieout.text.word_vectors import WordVectorModel
 
 __all__ = [
+    "AmbiguousDatesError",
     "Ledgers",
     "MatchConfig",
     "MissingColumnError",

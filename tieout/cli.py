@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.config import DEFAULT_CONFIG, MatchConfig, Weights
-from tieout.functions.dates import DATE_FORMAT
-from tieout.functions.money import money_with
+from tieout.functions.money import FINE_DECIMALS, money_with
+from tieout.jobs.exports import reconcile_exports
 from tieout.jobs.reconcile import inspect_published, publish_report, publish_review_table, report_lags, report_seeds
+from tieout.operators.date_formats import AmbiguousDatesError, with_read_dates
 from tieout.operators.frames import stack
 from tieout.operators.ledgers import BANK, REGISTER, ROW_ID, Ledgers, MissingColumnError
 from tieout.operators.reconciliation import Reconciliation
@@ -22,6 +23,7 @@ from tieout.plans.catalog import all_queries
 from tieout.session import build_session
 from tieout.sources.ledger_csv import read_ledger_csv
 from tieout.sources.tables import save_table
+from tieout.sources.uploads import read_upload_folder
 from tieout.text.model import TextModel
 from tieout.text.sentence_models import SentenceModel
 from tieout.text.trigrams import TrigramModel
@@ -37,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tieout").setLevel(logging.INFO)
     try:
         args.command(args)
-    except MissingColumnError as error:
+    except (AmbiguousDatesError, MissingColumnError) as error:
         parser.error(str(error))
 
 
@@ -50,6 +52,13 @@ def _reconcile(args: argparse.Namespace) -> None:
     publish_review_table(run, args.output)
 
 
+def _exports(args: argparse.Namespace) -> None:
+    """Reconcile many pairs of exported files, each with its own date format and columns, and write their reports."""
+    spark = _session(args)
+    uploads = spark.read.parquet(args.uploads) if _is_table(args.uploads) else read_upload_folder(spark, args.uploads)
+    reconcile_exports(uploads, _text_model(spark, args), args.output, args.decimals)
+
+
 def _seeds(args: argparse.Namespace) -> None:
     """Split two CSV files into unique-amount pairs and leftovers, with all their columns. Needs no text model."""
     spark, money = _session(args), money_with(args.decimals)
@@ -96,15 +105,20 @@ def _session(args: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(args.master)
 
 
-def _date_format(args: argparse.Namespace, side: str) -> str:
+def _date_format(args: argparse.Namespace, side: str) -> str | None:
     return getattr(args, f"{side}_date_format") or args.date_format
 
 
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def _ledger(args: argparse.Namespace, side: str) -> DataFrame:
     spark, path = _session(args), getattr(args, side)
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path)
-    return read_ledger_csv(spark, path, side, _date_format(args, side))
+    if not _is_table(path):
+        return read_ledger_csv(spark, path, side, _date_format(args, side))
+    table = spark.read.parquet(path)
+    return with_read_dates(table, path, _date_format(args, side)) if ("txn_date", "string") in table.dtypes else table
 
 
 def _ledgers(args: argparse.Namespace) -> Ledgers:
@@ -126,7 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--rows", type=int, default=50, help="most rows to show on the screen")
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for command in (_reconcile, _seeds, _lags, _inspect, _run, _list):
+    for command in (_reconcile, _exports, _seeds, _lags, _inspect, _run, _list):
         name, purpose = command.__name__.lstrip("_"), command.__doc__
         commands[command] = subparsers.add_parser(name, help=purpose, description=purpose)
         commands[command].set_defaults(command=command)
@@ -135,21 +149,23 @@ def _parser() -> argparse.ArgumentParser:
         for side in (REGISTER,) if command is _inspect else (BANK, REGISTER):
             commands[command].add_argument(f"--{side}", required=True, help="CSV file or folder, or a .parquet table")
             commands[command].add_argument(f"--{side}-date-format", help="replaces --date-format for this ledger")
-        commands[command].add_argument("--date-format", default=DATE_FORMAT, help="pattern of the dates in CSV files")
+        commands[command].add_argument("--date-format", help="pattern of the dates; by default found from all rows")
 
     reconcile = commands[_reconcile]
-    reconcile.add_argument("--output", required=True, help="folder for the results")
     reconcile.add_argument(
         "--weights", type=float, nargs=3, default=DEFAULT_CONFIG.weights, metavar=("TEXT", "DATE", "AMOUNT")
     )
     reconcile.add_argument("--threshold", type=float, default=DEFAULT_CONFIG.threshold)
     reconcile.add_argument("--amount-scale", type=float, default=DEFAULT_CONFIG.amount_scale)
-    model = reconcile.add_mutually_exclusive_group()
-    model.add_argument("--sentence-model", help="an .onnx file, or the name of a sentence-transformers model")
-    model.add_argument("--word-vectors", help="Parquet table of word vectors; with no model, spelling is compared")
-
-    commands[_seeds].add_argument("--output", required=True, help="folder for the result")
-    commands[_seeds].add_argument("--decimals", type=int, default=6, help="places to which amounts are compared")
+    commands[_exports].add_argument("--uploads", required=True, help="folder of uploaded files, or a .parquet table")
+    for command in (_reconcile, _exports):
+        model = commands[command].add_mutually_exclusive_group()
+        model.add_argument("--sentence-model", help="an .onnx file, or the name of a sentence-transformers model")
+        model.add_argument("--word-vectors", help="Parquet table of word vectors; with no model, spelling is compared")
+    for command in (_reconcile, _exports, _seeds):
+        commands[command].add_argument("--output", required=True, help="folder for the results")
+    for command in (_exports, _seeds):
+        commands[command].add_argument("--decimals", type=int, default=FINE_DECIMALS, help="places of amounts compared")
 
     commands[_inspect].add_argument("--output", required=True, help="folder that reconcile wrote to")
     commands[_inspect].add_argument("transaction_id")

@@ -11,6 +11,18 @@ DAY_MICROS = 86_400_000_000
 DATE_FORMAT = "yyyy-MM-dd"
 ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# What each field of a date pattern writes, and the brackets around an optional part.
+_SHAPES = {
+    "yyyy": "(?!0000)[0-9]{4}",
+    "MMM": "[A-Z][a-z]{2}",
+    **dict.fromkeys(("yy", "MM", "dd", "HH", "hh", "mm", "ss"), "[0-9]{2}"),
+    **dict.fromkeys("MdHh", "[0-9]{1,2}"),
+    "SSSSSS": "[0-9]{1,6}",
+    "a": "[AP]M",
+    "[": "(?:",
+    "]": ")?",
+}
+
 # A register entry normally reaches the bank within this many days.
 CLEARING_DAYS = 5
 
@@ -26,6 +38,18 @@ def parse_day(text: Column) -> Column:
     return F.when(text.rlike(ISO_DAY), text.try_cast("date"))
 
 
+def read_day(text: Column, date_format: str) -> Column:
+    """The day, if the text is just how `date_format` writes a real one. Unlike to Spark, case and spaces matter."""
+
+    def shape(part: re.Match) -> str:
+        if part[0].isalpha() and part[0] not in _SHAPES:
+            raise ValueError(f"the field {part[0]} of {date_format} is not supported")
+        return _SHAPES.get(part[0], re.escape(part[0].strip("'")))
+
+    written = re.sub(r"'[^']*'|([A-Za-z])\1*|.", shape, date_format)
+    return F.when(text.rlike(rf"\A{written}\z"), F.try_to_date(text, date_format))
+
+
 def parse_moment(text: Column, date_format: str) -> Column:
     """A timestamp without a zone if `date_format` has hours, and else a date."""
     if re.search("[HhKk]", re.sub("'[^']*'", "", date_format)):

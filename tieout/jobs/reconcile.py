@@ -8,8 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tieout.config import DEFAULT_CONFIG, MatchConfig
-from tieout.functions.dates import parse_moment
-from tieout.functions.text import insist
+from tieout.operators.date_formats import with_read_dates
 from tieout.operators.evaluation import PAIR_COUNTS, summarize_report, with_ratio_texts
 from tieout.operators.frames import sum_counts
 from tieout.operators.lags import learn_lags
@@ -30,20 +29,19 @@ def reconcile_dated_texts(
     bank: DataFrame,
     register: DataFrame,
     model: TextModel,
-    bank_format: str,
-    register_format: str,
+    bank_format: str | None = None,
+    register_format: str | None = None,
     config: MatchConfig = DEFAULT_CONFIG,
 ) -> Reconciliation:
-    """The run of two ledgers whose `txn_date` is text, each in its own format.
+    """The run of two ledgers whose `txn_date` is text, each in its own format, which is inferred unless it is stated.
 
     Times are read without a zone, and a lag is the whole days elapsed. A text that its format cannot read fails the
     run with an error that quotes it.
     """
 
-    def parsed(ledger: DataFrame, side: str, date_format: str) -> DataFrame:
+    def parsed(ledger: DataFrame, side: str, date_format: str | None) -> DataFrame:
         require_columns(ledger, ["txn_date"], f"the {side} ledger")
-        text = ledger["txn_date"]
-        return ledger.withColumn("txn_date", insist(text, parse_moment(text, date_format), f"{side} date"))
+        return with_read_dates(ledger, f"the {side} ledger", date_format)
 
     return Reconciliation(parsed(bank, BANK, bank_format), parsed(register, REGISTER, register_format), model, config)
 

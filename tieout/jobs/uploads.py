@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.config import DEFAULT_CONFIG, MatchConfig
-from tieout.functions.money import money_with, parse_money
+from tieout.functions.money import FINE_DECIMALS, money_with, parse_money
 from tieout.jobs.reconcile import log_totals, report_seeds
 from tieout.operators.evaluation import RATIOS, summarize_report
 from tieout.operators.frames import first_per, stack
-from tieout.operators.ledgers import BANK, REGISTER, on_side, one_side
+from tieout.operators.ledgers import BANK, IN_BOTH, OWN, REGISTER, REQUIRED, on_side, one_side
 from tieout.operators.reconciliation import Reconciliation
-from tieout.operators.reports import PHASE_COUNTS, REPORT_COLUMNS, audit_report, inspect_register, review_table
+from tieout.operators.reports import PHASE_COUNTS, audit_report, inspect_register, review_rows
 from tieout.scratch import materialize
 from tieout.session import together
 from tieout.sources.report_csv import write_report_csv
@@ -39,23 +39,28 @@ REJECTED_SCHEMA = f"{FEED_SCHEMAS['ledger_uploads']}, status string"
 
 def reconcile_records(records: DataFrame, model: TextModel, config: MatchConfig = DEFAULT_CONFIG) -> Reconciliation:
     """Reconcile each upload's records on their own. Record numbers serve as row ids."""
-    rows = records.withColumnRenamed("record_no", "row_id")
+    columns = (name for name in records.columns if name in (*REQUIRED, OWN))
+    rows = records.selectExpr(*UPLOAD_SCOPE, "side", "record_no AS row_id", *columns)
     return Reconciliation(one_side(rows, BANK), one_side(rows, REGISTER), model, replace(config, scope=UPLOAD_SCOPE))
 
 
 def upload_reports(scanned: ScannedUploads, model: TextModel, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
     """The audit report of every accepted upload."""
-    report = audit_report(reconcile_records(scanned.records_of(scanned.accepted), model, config))
-    numbers = (F.col(row_id).cast("int").alias(name) for row_id, name in RECORD_NUMBERS.items())
-    return report.select(*UPLOAD_SCOPE, *numbers, *REPORT_COLUMNS)
+    return numbered_by_record(audit_report(reconcile_records(scanned.records_of(scanned.accepted), model, config)))
 
 
-def seed_uploads(uploads: Uploads, decimals: int = 6) -> DataFrame:
+def numbered_by_record(pairs: DataFrame) -> DataFrame:
+    """Turn the row ids back into record numbers."""
+    numbers = {name: F.col(name).cast("int") for name in ROW_IDS}
+    return pairs.withColumnsRenamed(RECORD_NUMBERS).withColumns(numbers)
+
+
+def seed_uploads(uploads: Uploads, decimals: int = FINE_DECIMALS) -> DataFrame:
     """Split every accepted upload into unique-amount pairs and leftovers, and log the number of pairs.
 
     Amounts are compared to `decimals` places, and all further columns of the files are kept. No text model is needed.
     """
-    scanned = ScannedUploads(uploads, whole=True)
+    scanned = ScannedUploads(uploads, columns=("txn_date", "amount_text", OWN))
     exact = {"row_id": F.col("record_no"), "amount": parse_money(F.col("amount_text"), money_with(decimals))}
     rows = scanned.records_of(scanned.accepted).withColumns(exact)
     return report_seeds(rows, UPLOAD_SCOPE).withColumnsRenamed(RECORD_NUMBERS)
@@ -69,9 +74,9 @@ def summarize_uploads(scanned: ScannedUploads, reports: DataFrame) -> DataFrame:
     return scanned.statuses.join(summary, list(UPLOAD_SCOPE), "left").select(*UPLOAD_SCOPE, "status", *figures)
 
 
-def quarantine(scanned: ScannedUploads, output_dir: str) -> DataFrame:
+def quarantine(rejected: DataFrame, output_dir: str) -> DataFrame:
     """Store the rejected uploads, unchanged and with their status, as `quarantine` in `output_dir`."""
-    return save_table(scanned.rejected, f"{output_dir}/quarantine")
+    return save_table(rejected, f"{output_dir}/quarantine")
 
 
 def reconcile_uploads(
@@ -81,13 +86,13 @@ def reconcile_uploads(
 
     `output_dir` gets `audit_report`, `audit_report_csv`, `summary` and `quarantine`, in place of earlier ones.
     """
-    scanned = ScannedUploads(uploads)
+    scanned = ScannedUploads(uploads, columns=REQUIRED)
     reports = save_table(upload_reports(scanned, model, config), f"{output_dir}/audit_report")
     together(
         reports.sparkSession,
         lambda: write_report_csv(reports, f"{output_dir}/audit_report_csv"),
         lambda: save_table(summarize_uploads(scanned, reports), f"{output_dir}/summary"),
-        lambda: quarantine(scanned, output_dir),
+        lambda: quarantine(scanned.rejected, output_dir),
         lambda: log_totals(summarize_report(reports.withColumnsRenamed(ROW_IDS), UPLOAD_SCOPE)),
     )
     return reports
@@ -125,7 +130,7 @@ class ReviewStore:
         newer = materialize(latest.join(current, "upload_id", "anti"))
         records = scanned.records_of(newer)
         run = reconcile_records(records, model, config)
-        matches = review_table(run).withColumnsRenamed(RECORD_NUMBERS)
+        matches = review_rows(run).withColumnsRenamed(RECORD_NUMBERS)
         together(
             self._spark,
             lambda: self.matches.put(matches, removing=newer),
@@ -165,7 +170,7 @@ class UploadedLedgers:
         """Merge the uploads that were not merged before. The latest record of an id wins, in any order of merging."""
         version = self._ledger.next_version
         merged = self._merged.read().where(F.col("version") < version)
-        scanned = ScannedUploads(uploads, without=merged)
+        scanned = ScannedUploads(uploads, without=merged, columns=IN_BOTH)
         records, has_id = scanned.records_of(scanned.accepted), F.col("transaction_id").isNotNull()
         arrived = records.where(has_id).withColumn("times_seen", F.lit(1))
         latest = F.max_by(F.struct(*self._VALUES, *self._RECENCY), F.struct(*self._RECENCY))

@@ -14,7 +14,9 @@ from tieout.operators.seeding import find_seeds, split_by_amount
 from tieout.operators.skew import join_lookup
 from tieout.scratch import new_folder
 from tieout.session import together
+from tieout.sources.files import exists
 from tieout.sources.tables import read_table, stream_table
+from tieout.sources.uploads import Uploads, read_upload_folder
 from tieout.text.model import EmbeddingModel, TextModel
 from tieout.text.sentence_models import SentenceModel
 from tieout.text.word_vectors import WordVectorModel
@@ -34,6 +36,13 @@ def ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return Ledgers(*(stream_table(spark, data_dir, name) for name in LEDGER_TABLES)).stacked()
 
 
+def uploads(spark: SparkSession, data_dir: str) -> Uploads:
+    """The table `ledger_uploads.parquet` or, without one, the CSV files under `ledger_uploads/`."""
+    if exists(spark, f"{data_dir}/ledger_uploads.parquet"):
+        return read_table(spark, data_dir, "ledger_uploads")
+    return read_upload_folder(spark, f"{data_dir}/ledger_uploads")
+
+
 def word_model(spark: SparkSession, data_dir: str) -> WordVectorModel:
     return WordVectorModel(read_table(spark, data_dir, "word_vectors"))
 

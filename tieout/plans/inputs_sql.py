@@ -55,7 +55,7 @@ def with_confidence(pairs: str, lags: str = "lags") -> str:
     """A statement for pairs with a `text_score`, plus their other two terms and their confidence."""
     return f"""
     SELECT p.*, coalesce(l.p_date, 0) AS p_date,
-           coalesce(greatest(0, 1 - abs(amount_bank::DECIMAL(28, 2) - amount_check)::DOUBLE / 10), 0) AS amount_score,
+           coalesce(greatest(0, 1 - abs(amount_bank::DECIMAL(28, 6) - amount_check)::DOUBLE / 10), 0) AS amount_score,
            round(0.6 * text_score + 0.3 * coalesce(l.p_date, 0) + 0.1 * amount_score, 9) AS confidence_score
     FROM {pairs} p LEFT JOIN {lags} l USING (account_id, lag_days)"""
 

@@ -6,51 +6,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.jobs.uploads import ReviewStore, UploadedLedgers, quarantine, reconcile_uploads, seed_uploads
 from tieout.plans import inputs
-from tieout.sources.files import exists
-from tieout.sources.tables import read_table
-from tieout.sources.uploads import HEADER_NAMES, ScannedUploads, Uploads, read_upload_folder
+from tieout.sources.uploads import HEADER_NAMES, ScannedUploads
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of every uploaded file, in file order, with unreadable ones marked."""
-    records = ScannedUploads(_uploads(spark, data_dir), store=False).records
+    records = ScannedUploads(inputs.uploads(spark, data_dir), store=False).records
     return records.select("upload_id", "side", "record_no", "account_id", *HEADER_NAMES, "problem")
 
 
 def upload_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether each upload can be reconciled, and why not. Rejected uploads go to a quarantine."""
-    scanned = ScannedUploads(_uploads(spark, data_dir), store=False)
-    quarantine(scanned, inputs.output_folder(spark, output_dir))
+    scanned = ScannedUploads(inputs.uploads(spark, data_dir), store=False)
+    quarantine(scanned.rejected, inputs.output_folder(spark, output_dir))
     return scanned.statuses.drop("uploaded_at")
 
 
 def seed_csv_files(spark: SparkSession, data_dir: str, decimals: int = 6) -> DataFrame:
     """Each accepted upload's unique-amount pairs and leftovers, with amounts finer than cents and all extra columns."""
-    return seed_uploads(_uploads(spark, data_dir), decimals)
+    return seed_uploads(inputs.uploads(spark, data_dir), decimals)
 
 
 def reconcile_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reconcile every accepted upload on its own, from its two files to a CSV audit report."""
     model = inputs.word_model(spark, data_dir)
-    return reconcile_uploads(_uploads(spark, data_dir), model, inputs.output_folder(spark, output_dir))
+    return reconcile_uploads(inputs.uploads(spark, data_dir), model, inputs.output_folder(spark, output_dir))
 
 
 def review_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the matches of each account's latest accepted upload."""
     store = ReviewStore(spark, inputs.output_folder(spark, output_dir))
-    store.update(_uploads(spark, data_dir), inputs.word_model(spark, data_dir))
+    store.update(inputs.uploads(spark, data_dir), inputs.word_model(spark, data_dir))
     return store.matches.read()
 
 
 def merge_uploaded_ledgers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert repeated and corrected uploads into one current ledger per account and side."""
     ledgers = UploadedLedgers(spark, inputs.output_folder(spark, output_dir))
-    ledgers.merge(_uploads(spark, data_dir))
+    ledgers.merge(inputs.uploads(spark, data_dir))
     return ledgers.read()
-
-
-def _uploads(spark: SparkSession, data_dir: str) -> Uploads:
-    """The table `ledger_uploads.parquet` or, without one, the CSV files under `ledger_uploads/`."""
-    if exists(spark, f"{data_dir}/ledger_uploads.parquet"):
-        return read_table(spark, data_dir, "ledger_uploads")
-    return read_upload_folder(spark, f"{data_dir}/ledger_uploads")

@@ -3,7 +3,7 @@
 from tieout.plans.inputs_sql import PAIR_TEXTS, run_over
 
 
-def _field(name: str) -> str:
+def field_named(name: str) -> str:
     return f"[f FOR f IN [fields[list_position(header, '{name}')]] IF f NOT IN ('', 'N/A', 'NULL', 'None')][1]"
 
 
@@ -28,14 +28,16 @@ headers AS (
     SELECT upload_id, side, fields AS header FROM parsed
     WHERE record_no = 0 AND list_has_all(fields, ['transaction_id', 'date', 'description', 'amount'])),
 records AS MATERIALIZED (
-    SELECT upload_id, side, record_no::INT AS record_no, account_id, {_field("transaction_id")} AS transaction_id,
+    SELECT upload_id, side, record_no::INT AS record_no, account_id,
+           {field_named("transaction_id")} AS transaction_id,
            if(regexp_full_match(day, '\d\d\d\d-\d\d-\d\d') AND day >= '0001', try_cast(day AS DATE), NULL) AS txn_date,
-           {_field("description")} AS description, {_money("figure")} AS amount, {_field("type")} AS txn_type,
-           {_money("printed")} AS balance, {_field("category")} AS category, {_field("notes")} AS notes,
+           {field_named("description")} AS description, {_money("figure")} AS amount,
+           {field_named("type")} AS txn_type,
+           {_money("printed")} AS balance, {field_named("category")} AS category, {field_named("notes")} AS notes,
            CASE WHEN len(fields) > len(header) THEN 'surplus_fields'
                 WHEN day IS NOT NULL AND txn_date IS NULL THEN 'bad_date'
                 WHEN figure IS NOT NULL AND amount IS NULL THEN 'bad_amount' END AS problem
-    FROM (SELECT *, {_field("date")} AS day, {_field("amount")} AS figure, {_field("balance")} AS printed
+    FROM (SELECT *, {field_named("date")} AS day, {field_named("amount")} AS figure, {field_named("balance")} AS printed
           FROM parsed JOIN headers USING (upload_id, side) WHERE record_no > 0)
     JOIN ledger_uploads USING (upload_id)),
 statuses AS (
@@ -57,20 +59,22 @@ def _ledger(side: str, row_id: str) -> str:
 
 # Inside this run an upload stands in the place of an account.
 _UPLOAD_RUN = run_over(_ledger("bank", "line_id"), _ledger("register", "entry_id"))
-_UPLOAD_NAMES = "* RENAME (account_id AS upload_id, line_id AS bank_record_no, entry_id AS register_record_no)"
+UPLOAD_NAMES = "* RENAME (account_id AS upload_id, line_id AS bank_record_no, entry_id AS register_record_no)"
 
 CSV_SCAN = f"{SCANNED} SELECT * FROM records"
 
 UPLOAD_VALIDATION = f"{SCANNED} SELECT * FROM statuses"
 
-SEED_CSV_FILES = f"""{SCANNED},
+EXACT_RECORDS = f"""
 exact AS (
-    SELECT upload_id, account_id, side, r.record_no, txn_date, {_field("amount")}::DECIMAL(28, 6) AS amount,
+    SELECT upload_id, account_id, side, r.record_no, txn_date, {field_named("amount")}::DECIMAL(28, 6) AS amount,
            [{{'name': header[i], 'value': if(fields[i] IN ('', 'N/A', 'NULL', 'None'), NULL, fields[i])}}
             FOR i IN range(1, len(header) + 1)
             IF header[i] NOT IN ('transaction_id', 'date', 'description', 'amount')] AS extra
     FROM records r SEMI JOIN accepted USING (upload_id)
-    JOIN parsed USING (upload_id, side, record_no) JOIN headers USING (upload_id, side)),
+    JOIN parsed USING (upload_id, side, record_no) JOIN headers USING (upload_id, side))"""
+
+SEED_CSV_FILES = f"""{SCANNED}, {EXACT_RECORDS},
 counted AS (SELECT *, count(*) OVER (PARTITION BY upload_id, side, amount) AS n FROM exact)
 SELECT coalesce(b.upload_id, r.upload_id) AS upload_id, coalesce(b.account_id, r.account_id) AS account_id,
        b.record_no AS bank_record_no, r.record_no AS register_record_no, coalesce(b.amount, r.amount) AS amount,
@@ -80,13 +84,13 @@ FROM (FROM counted WHERE side = 'bank') b FULL JOIN (FROM counted WHERE side = '
 
 RECONCILE_CSV_FILES = f"""{SCANNED}
 SELECT upload_id, account_id, r.* EXCLUDE (upload_id)
-FROM accepted JOIN ({_UPLOAD_RUN} SELECT {_UPLOAD_NAMES} FROM report) r USING (upload_id)"""
+FROM accepted JOIN ({_UPLOAD_RUN} SELECT {UPLOAD_NAMES} FROM report) r USING (upload_id)"""
 
 REVIEW_UPLOADS = f"""{SCANNED}
 SELECT account_id, upload_id, bank_record_no, register_record_no, match_type, confidence_score, {PAIR_TEXTS},
        amount_bank, amount_check
 FROM (FROM accepted QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY uploaded_at DESC, upload_id DESC) = 1)
-JOIN ({_UPLOAD_RUN} SELECT {_UPLOAD_NAMES} FROM review) USING (upload_id)"""
+JOIN ({_UPLOAD_RUN} SELECT {UPLOAD_NAMES} FROM review) USING (upload_id)"""
 
 MERGE_UPLOADED_LEDGERS = f"""{SCANNED}
 SELECT account_id, side, transaction_id, txn_date, description, amount, txn_type, upload_id,

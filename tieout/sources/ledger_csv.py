@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.dates import DATE_FORMAT, parse_moment
-from tieout.functions.money import MONEY
+from tieout.functions.money import MONEY, money_holding, written_decimals
 from tieout.functions.text import insist
+from tieout.operators.date_formats import with_read_dates
 from tieout.operators.ledgers import ROW_ID, require_columns
 from tieout.operators.ordering import OrderedGroups
-from tieout.scratch import materialize
+from tieout.scratch import materialize, release
 from tieout.sources.uploads import HEADER_NAMES, REQUIRED_HEADER, extra_fields, present
 
 
@@ -18,32 +18,36 @@ def read_ledger_csv(
     spark: SparkSession,
     path: str,
     side: str,
-    date_format: str = DATE_FORMAT,
+    date_format: str | None = None,
     account_id: int = 0,
     line_breaks_in_fields: bool = True,
-    money: str = MONEY,
+    money: str | None = None,
     extra: bool = False,
 ) -> DataFrame:
     """Read the file or folder at `path` as the bank or register ledger, numbering rows in file order.
 
-    Files without an `account_id` column belong to `account_id`. A `date_format` with hours gives timestamps.
-    An unreadable date or amount raises an error. Large files are read in parallel splits once
-    `line_breaks_in_fields` is false. Amounts get the type `money`. With `extra`, a column of that name lists the
-    file's other fields, as `extra_fields` does.
+    Files without an `account_id` column belong to `account_id`. The `date_format`, which gives timestamps if it has
+    hours, and the amounts' type `money` are found from all rows unless they are stated. An unreadable date or amount
+    raises an error. Large files are read in parallel splits once `line_breaks_in_fields` is false. With `extra`, a
+    column of that name lists the file's other fields, as `extra_fields` does.
     """
     text = spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=line_breaks_in_fields)
     require_columns(text, REQUIRED_HEADER, path)
     values = {name: present(F.col(header)) for name, header in HEADER_NAMES.items() if header in text.columns}
-    values["txn_date"] = insist(values["txn_date"], parse_moment(values["txn_date"], date_format), f"date in {path}")
-    values["amount"] = insist(values["amount"], values["amount"].try_cast(money), f"amount in {path}")
     if "balance" in values:
         values["balance"] = values["balance"].try_cast(MONEY)
     if extra:
         values["extra"] = extra_fields(F.lit(text.columns), F.array("*"))
-    rows = text.select(
+    fields = text.select(
         (F.col("account_id") if "account_id" in text.columns else F.lit(account_id)).cast("bigint").alias("account_id"),
         *(value.alias(name) for name, value in values.items()),
         F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
     )
-    numbered = OrderedGroups(materialize(rows), ["account_id"], ["place"]).numbered(ROW_ID[side])
-    return materialize(numbered.rows.drop("place"))
+    finest = Observation()
+    fields = materialize(fields.observe(finest, F.max(written_decimals(F.col("amount"))).alias("decimals")))
+    amount = F.col("amount").try_cast(money or money_holding(finest.get["decimals"] or 0))
+    rows = with_read_dates(fields, path, date_format)
+    rows = rows.withColumn("amount", insist(F.col("amount"), amount, f"amount in {path}"))
+    ledger = materialize(OrderedGroups(rows, ["account_id"], ["place"]).numbered(ROW_ID[side]).rows.drop("place"))
+    release(fields)
+    return ledger

@@ -3,10 +3,13 @@
 An upload is a row with `upload_id`, `account_id`, `uploaded_at` and the whole texts `bank_csv` and
 `register_csv`. Each file has its own header, which Spark's CSV reader cannot honour across files. So files are first
 cut into records, Spark parses each record's fields, and those are bound to the file's header by position.
+
+A file is parsed by the task that reads it. Only the records of an oversized one are shuffled, to share out that work.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 from typing import NamedTuple
 
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import parse_day
 from tieout.functions.money import parse_money
+from tieout.operators.date_formats import with_inferred_dates
 from tieout.operators.frames import stack
 from tieout.operators.ledgers import BANK, REGISTER, on_side
 from tieout.operators.skew import join_lookup
@@ -23,6 +27,7 @@ from tieout.session import task_count
 
 ACCEPTED = "accepted"
 UPLOAD = ("upload_id", "account_id", "uploaded_at")
+FILE = ("upload_id", "side")
 
 # The header name of each ledger column, the names that every file needs, and the texts that mean "no value".
 HEADER_NAMES = {
@@ -46,7 +51,8 @@ _RECORD = rf"(?:\A\ufeff)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _FIELDS_AT_ONCE = 12
 _SOME_FIELDS = rf"({_FIELD}(?:,{_FIELD}){{0,{_FIELDS_AT_ONCE - 1}}}+),?"
 
-# Reading fields costs far more than finding records, so a long file's records are dealt out in runs of this size.
+# Reading fields costs far more than finding records, so a larger file's records are dealt out in runs.
+OVERSIZED_BYTES = 32 * 1024
 _RECORDS_TOGETHER = 500
 
 
@@ -66,10 +72,19 @@ class ScannedUploads:
     Args:
         store: Parse the records once for all later uses.
         without: A table of `upload_id`s to leave out.
-        whole: Records also have their `amount_text` and, as `extra`, their `extra_fields`.
+        columns: What records have: any of the `HEADER_NAMES`, the unparsed `date_text` and `amount_text`, and `extra`,
+            their `extra_fields`.
+        date_formats: Read each file's dates in whichever of these fits it best, instead of as `yyyy-MM-dd`.
     """
 
-    def __init__(self, uploads: Uploads, store: bool = True, without: DataFrame | None = None, whole: bool = False):
+    def __init__(
+        self,
+        uploads: Uploads,
+        store: bool = True,
+        without: DataFrame | None = None,
+        columns: Sequence[str] = tuple(HEADER_NAMES),
+        date_formats: Sequence[str] = (),
+    ):
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if without is None else join_lookup(rows, without, ["upload_id"], "anti")
 
@@ -78,7 +93,10 @@ class ScannedUploads:
         else:
             self._uploads = wanted(uploads)
             lines = _lines(self._uploads)
-        self._rows = materialize(_scan(lines, whole)) if store else _scan(lines, whole)
+        if date_formats:
+            self._rows = _scan_in_own_formats(lines, columns, date_formats)
+        else:
+            self._rows = materialize(_scan(lines, columns)) if store else _scan(lines, columns)
 
     @cached_property
     def statuses(self) -> DataFrame:
@@ -124,7 +142,7 @@ def read_upload_folder(spark: SparkSession, folder: str) -> UploadFiles:
     line = F.get(_records(F.coalesce("raw", requoted)), 0).alias("line")
     records = materialize(read.select(ids[0], side.alias("side"), line, F.monotonically_increasing_id().alias("place")))
 
-    file = ["upload_id", "side"]
+    file = list(FILE)
     heads = records.groupBy(*file).agg(F.min_by("line", "place").alias("head"), F.min("place").alias("start"))
     headed = materialize(_with_header(_files(listing).join(heads, file, "left"), F.col("head")))
     body = join_lookup(records, headed, file).where("place > start AND file_problem IS NULL")
@@ -155,41 +173,62 @@ def _records(text: Column) -> Column:
 
 
 def _with_header(files: DataFrame, first_line: Column) -> DataFrame:
-    """Add each file's `header`, the places `at` which it has the ledger's columns, and its `file_problem`."""
+    """Add each file's `header` and its `width`, the places `at` which it has known columns, and its `file_problem`."""
     has_header = F.size(F.array_except(F.lit(list(REQUIRED_HEADER)), "header")) == 0
     problem = F.when(F.col("content").isNull(), "missing_file").when(has_header, None).otherwise("missing_column")
     places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in HEADER_NAMES.values()))
-    return files.withColumn("header", _fields(first_line)).withColumns({"file_problem": problem, "at": places})
+    headed = files.withColumn("header", _fields(first_line))
+    return headed.withColumns({"width": F.size("header"), "file_problem": problem, "at": places})
 
 
 def _lines(uploads: DataFrame) -> DataFrame:
     """Each `line` after a usable header, with its `index`. A file without one keeps a row in which both are null."""
-    files = _with_header(_files(uploads).withColumn("lines", _records(F.col("content"))), F.get("lines", 0))
+    files, is_oversized = _files(uploads), F.expr(f"nvl(octet_length(content), 0) > {OVERSIZED_BYTES}")
+    if files.where(is_oversized).isEmpty():
+        return _cut(files)
+    run = F.floor(F.col("index") / _RECORDS_TOGETHER)
+    spread = _cut(files.where(is_oversized)).repartition(task_count(uploads.sparkSession), *FILE, run)
+    return _cut(files.where(~is_oversized)).union(spread)
+
+
+def _cut(files: DataFrame) -> DataFrame:
+    files = _with_header(files.withColumn("lines", _records(F.col("content"))), F.get("lines", 0))
     body = files.withColumn("lines", F.when(F.col("file_problem").isNull(), F.slice("lines", 2, F.size("lines"))))
     # A step of its own, since columns beside a generator would be worked out again for every record.
     return body.select("*", F.posexplode_outer("lines").alias("index", "line"))
 
 
-def _scan(lines: DataFrame, whole: bool) -> DataFrame:
+def _scan(lines: DataFrame, columns: Sequence[str], iso_dates: bool = True) -> DataFrame:
     """The typed record of every line. Rows that stand for a file have a null `record_no`."""
     raw = {name: present(F.get("fields", F.col("at")[place])) for place, name in enumerate(HEADER_NAMES)}
     parsers = {"txn_date": parse_day, "amount": parse_money, "balance": parse_money}
-    rest = {"amount_text": raw["amount"], "extra": extra_fields(F.col("header"), F.col("fields"))} if whole else {}
+    rest = {"date_text": raw["txn_date"], "amount_text": raw["amount"]}
+    if "extra" in columns:
+        rest["extra"] = extra_fields(F.col("header"), F.col("fields"))
     problem = (
         F.when(F.size("fields") > F.col("width"), "surplus_fields")
-        .when(raw["txn_date"].isNotNull() & F.col("txn_date").isNull(), "bad_date")
-        .when(raw["amount"].isNotNull() & F.col("amount").isNull(), "bad_amount")
+        .when(_has_bad_date() & F.lit(iso_dates), "bad_date")
+        .when(F.col("amount_text").isNotNull() & F.col("amount").isNull(), "bad_amount")
     )
     return (
-        lines.withColumn("width", F.size("header"))
-        .repartition(task_count(lines.sparkSession), "upload_id", F.floor(F.col("index") / _RECORDS_TOGETHER))
-        .withColumn("fields", _fields(F.col("line")))
+        lines.withColumn("fields", _fields(F.col("line")))
         .withColumns({**raw, **{name: parse(raw[name]) for name, parse in parsers.items()}, **rest})
         .withColumns({"record_no": F.col("index") + 1, "problem": problem})
-        .select(*UPLOAD, "side", "record_no", *HEADER_NAMES, "problem", "file_problem", *rest)
+        .select(*UPLOAD, "side", "record_no", *columns, "problem", "file_problem")
     )
 
 
+def _scan_in_own_formats(lines: DataFrame, columns: Sequence[str], date_formats: Sequence[str]) -> DataFrame:
+    undated = [name for name in columns if name not in ("txn_date", "date_text")]
+    rows = with_inferred_dates(materialize(_scan(lines, [*undated, "date_text"], iso_dates=False)), FILE, date_formats)
+    comes_first = _has_bad_date() & ~F.col("problem").eqNullSafe("surplus_fields")
+    return rows.withColumn("problem", F.when(comes_first, "bad_date").otherwise(F.col("problem")))
+
+
+def _has_bad_date() -> Column:
+    return F.col("date_text").isNotNull() & F.col("txn_date").isNull()
+
+
 def _fields(line: Column) -> Column:
     """The fields of a record. To `from_csv` empty and absent fields are both null, so a last one marks the end."""
     names = [f"field_{place}" for place in range(_FIELDS_AT_ONCE)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tieout.config import DEFAULT_CONFIG, MatchConfig
 from tieout.jobs.edits import StoredReport
 from tieout.jobs.uploads import PAIR_SCHEMA, REJECTED_SCHEMA, summarize_uploads, upload_reports
-from tieout.operators.ledgers import BANK, MATCHED, REGISTER, Ledgers, as_stacked
+from tieout.operators.ledgers import BANK, MATCHED, REGISTER, REQUIRED, Ledgers, as_stacked
 from tieout.operators.search import PartnerSearch
 from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize, pin
@@ -119,7 +119,7 @@ class UploadStream(StreamJob):
         self.rejected = StoredTable(spark, f"{folder}/rejected", REJECTED_SCHEMA)
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        scanned = ScannedUploads(batch)
+        scanned = ScannedUploads(batch, columns=REQUIRED)
         reports = materialize(upload_reports(scanned, self._model, self._config))
         together(
             self.spark,
