@@ -70,7 +70,8 @@ def promising_visits(
         F.max("similarity").alias("similarity"), F.min("behind").alias("behind")
     )
     spans = blocks.groupBy(*keys, "block").agg(F.min("cents").alias("low"), F.max("cents").alias("high"))
-    near = F.greatest(F.col("low") - F.col("cents"), F.col("cents") - F.col("high")) < search.config.amount_scale * 100
+    # Finer amounts are up to a cent nearer than their rounded cents say.
+    near = F.expr("greatest(low - cents, cents - high) - 1") < search.config.amount_scale * 100
 
     def reaches(need: str, most_behind: float) -> Column:
         return (F.col("similarity") >= F.col(need)) & (F.col("behind") <= most_behind)

@@ -3,7 +3,8 @@
 No distance in date or amount excludes a pair, since text alone can reach the threshold, so plain blocking
 would lose matches. An ordinary account is small enough to be one block of candidates, which a task compares
 with a bounded number of seekers, emitting only the winners. A *crowded* account is cut into many blocks, most of
-which a seeker can be proven not to need; see `crowded_search`. While they are few, all are visited.
+which a seeker can be proven not to need; see `crowded_search`. While they are few, all are visited. An account
+with very many rows on the same days and texts is first cut into `amount_bands`.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tieout.config import MatchConfig, Weights
+from tieout.operators.amount_bands import BAND, AmountBands
 from tieout.operators.block_search import NO_FLOOR, BlockSearch, Goal, merge_blocks
 from tieout.operators.crowded_search import CrowdedSearch
 from tieout.operators.frames import stack
-from tieout.operators.ledgers import BANK, IN_BOTH, OTHER_SIDE, ROW_ID, Ledgers, on_side
+from tieout.operators.ledgers import BANK, IN_BOTH, MATCHED, OTHER_SIDE, ROW_ID, Ledgers, on_side
 from tieout.operators.skew import join_lookup, split_busy
 from tieout.operators.tile_scores import packed_lags, search_rows
 from tieout.scratch import materialize, pin
@@ -120,6 +122,11 @@ class PartnerSearch:
         rows = search_rows(self._crowded_rows.withColumn("description", F.col("gist")), self._kept)
         return CrowdedSearch(*self._sides(rows), self._block_search, self._has_times, self._give_up)
 
+    @cached_property
+    def _bands(self) -> AmountBands:
+        rows = self._crowded_rows.withColumn("description", F.col("gist"))
+        return AmountBands(rows.select(*self._kept, "side", "row_id", *MATCHED), self._config, self._seeker)
+
     def _search_ordinary(self, rows: DataFrame, lags: DataFrame, goal: Goal) -> DataFrame:
         return self._named(self._block_search.best(*self._sides(rows), lags, self._scope, goal, self._busy))
 
@@ -133,13 +140,24 @@ class PartnerSearch:
 
     def _search_pruned(self, lags: DataFrame, goal: Goal) -> DataFrame:
         """Here one row stands in for its look-alikes and visits many blocks, so whole rows are attached afterwards."""
-        pairs = self._named(self._pruning.best(lags, replace(goal, whole_rows=False)))
+        banded = None if self._give_up or BAND in self._scope else self._bands.cut(goal)
+        if banded is None:
+            pairs = self._named(self._pruning.best(lags, replace(goal, whole_rows=False)))
+        else:
+            pairs = self._search_bands(banded, lags, replace(goal, whole_rows=False))
         if not goal.whole_rows:
             return pairs
         ledgers = Ledgers.from_stacked(self._crowded_rows, self._scope)
         pairs = ledgers.with_register(materialize(pairs), shared=self._seeker == BANK, columns=self._shown)
         return ledgers.with_bank(pairs, shared=self._seeker != BANK, columns=self._shown)
 
+    def _search_bands(self, banded: DataFrame, lags: DataFrame, goal: Goal) -> DataFrame:
+        """Search every band as a scope of its own."""
+        config = replace(self._config, scope=(*self._scope, BAND))
+        search = PartnerSearch(banded, self._block_search.scorer, config, self._seeker, "cell" in self._kept)
+        band_lags = join_lookup(banded.select(*config.scope).distinct(), lags, self._scope)
+        return search._find(band_lags.select(*config.scope, F.inline("lags")), goal).drop(BAND)
+
     def _named(self, found: DataFrame) -> DataFrame:
         ids = {"row_id": ROW_ID[self._seeker], "partner_id": ROW_ID[OTHER_SIDE[self._seeker]]}
         return found.withColumnsRenamed(ids)
