@@ -1,7 +1,7 @@
 """Comparing distinct texts with each other, as matrix products over bounded tiles.
 
 Only the pairs that qualify leave a task. Distinct wordings are far fewer than rows and grow more slowly. Where even
-they are many, `near_text_tiles` clusters them and leaves out the tiles that are proven to hold no pair.
+they are many, `near_text_tiles` indexes or clusters them and leaves out the tiles that are proven to hold no pair.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from tieout.functions.scores import SCORE_PLACES
 from tieout.functions.text import filled
 from tieout.operators.frames import first_per, stack
 from tieout.operators.ledgers import BANK, REGISTER, on_side
+from tieout.operators.prefix_index import LIST, WHOLE_LIST, token_lists
 from tieout.operators.skew import busy_keys, join_lookup, split_busy
 from tieout.operators.tiles import Tile, map_tiles, same_names
 from tieout.scratch import materialize, pin
@@ -59,36 +60,16 @@ def near_text_tiles(
 ) -> tuple[list[DataFrame], list[str]]:
     """Like `text_tiles`, but a left text is only sure to meet the right texts with the similarity that it `need`s.
 
-    The right texts of a key with very many pairs gather around pivots, about the root of their number. Similarities
-    are cosines, so angles obey the triangle inequality: a left text skips a cluster if its angle to the pivot exceeds
-    the cluster's radius by more than the angle that it needs.
+    Where a key has many pairs, sets of tokens first go through the `prefix_index`, and may then meet more than once.
+    What is still very large is clustered.
     """
-    counts = stack(left.select(*keys, F.lit(1).alias("lefts")), right.select(*keys, F.lit(1).alias("rights"), "text"))
-    large = pin(
-        counts.groupBy(*keys)
-        .agg(F.count("lefts").alias("lefts"), F.count("rights").alias("rights"), F.min(F.hash("text")).alias("least"))
-        .where(f"double(lefts) * rights > {sizes.unpruned_blocks * sizes.candidates**2}")
-    )
-    if large.isEmpty():
-        return text_tiles(left, right, keys, scorer, sizes, right_by)
-
-    def compared(texts: DataFrame, pivots: DataFrame, kernel: Callable) -> DataFrame:
-        tiles = text_tiles(texts, materialize(pivots), keys, scorer, sizes)
-        copied = [same_names(*texts.columns), {"pivot": "text"}]
-        return map_tiles(*tiles, partial(kernel, scorer.space), copied=copied, computed="angle double")
-
-    held = materialize(join_lookup(right.select(*keys, "text").distinct(), large, keys))
-    is_pivot = f"(bigint(hash(text)) - least) % greatest({sizes.block}, ceil(sqrt(rights))) = 0"
-    nearest = compared(held.select(*keys, "text"), held.where(is_pivot).select(*keys, "text"), _nearest_pivots)
-    homes = materialize(first_per(nearest, [*keys, "text"], ["angle", "pivot"]).where(F.col("angle") <= STRAY_ANGLE))
-    clusters = homes.groupBy(*keys, F.col("pivot").alias("text")).agg(F.max("angle").alias("radius"))
-    visits = stack(left, compared(join_lookup(left, large, keys, "semi"), clusters, _pivots_in_reach))
-    cluster = F.xxhash64("pivot", F.col("pivot").isNull())
-    placed = (
-        materialize(rows.withColumn("cluster", cluster).drop("pivot", "angle"))
-        for rows in (visits, join_lookup(right, homes, [*keys, "text"], "left"))
-    )
-    return text_tiles(*placed, [*keys, "cluster"], scorer, sizes, right_by)
+    large = _large_keys(left, right, keys, sizes)
+    if scorer.tokens and not large.isEmpty():
+        left, right = _in_token_lists(left, right, keys, large, scorer, sizes)
+        keys = [*keys, LIST]
+        large = _large_keys(left, right, keys, sizes)
+    very_large = large.where(F.col("pairs") > sizes.unpruned_blocks * sizes.candidates**2)
+    return _cluster_tiles(left, right, keys, very_large, scorer, sizes, right_by)
 
 
 def similarity_strips(space: TextSpace, left: slice, right: slice) -> Iterator[tuple[int, np.ndarray]]:
@@ -118,6 +99,8 @@ def join_similar_texts(rows: DataFrame, model: TextModel, config: MatchConfig) -
         copied=[{**same_names(*scope), "bank_gist": "text"}, {"register_gist": "text"}],
         computed="text_score double",
     )
+    if scorer.tokens:
+        similar = similar.distinct()
     bank = bank.toDF(*scope, "description_bank", "bank_rows", "bank_gist")
     register = register.toDF(*scope, "description_check", "register_rows", "register_gist")
     spelled = materialize(join_lookup(bank, materialize(similar), [*scope, "bank_gist"]))
@@ -126,6 +109,64 @@ def join_similar_texts(rows: DataFrame, model: TextModel, config: MatchConfig) -
     )
 
 
+def _large_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], sizes: TileSizes) -> DataFrame:
+    counts = stack(left.select(*keys, F.lit(1).alias("lefts")), right.select(*keys, F.lit(1).alias("rights"), "text"))
+    figures = ("double(count(lefts)) * count(rights) AS pairs", "count(rights) AS rights", "min(hash(text)) AS least")
+    return pin(counts.groupBy(*keys).agg(*map(F.expr, figures)).where(F.col("pairs") > sizes.candidates**2))
+
+
+def _in_token_lists(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], large: DataFrame, scorer: TextScorer, sizes: TileSizes
+) -> list[DataFrame]:
+    """The rows of both sides once for each `token_list` that their text is in. Other keys stay whole."""
+    wanted, held = (join_lookup(rows, large, keys, "semi") for rows in (left, right))
+    texts = wanted.select(*keys, "text", "need"), held.select(*keys, "text").distinct()
+    lists = token_lists(*texts, keys, scorer.tokens, posting_pairs=sizes.block)
+
+    def listed(rows: DataFrame, is_left: bool) -> DataFrame:
+        whole = join_lookup(rows, large, keys, "anti").withColumn(LIST, F.lit(WHOLE_LIST))
+        own = lists.where(F.col("is_left") == is_left).drop("is_left")
+        return materialize(stack(join_lookup(rows, own, [*keys, "text"]), whole))
+
+    return together(left.sparkSession, partial(listed, left, True), partial(listed, right, False))
+
+
+def _cluster_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    large: DataFrame,
+    scorer: TextScorer,
+    sizes: TileSizes,
+    right_by: str,
+) -> tuple[list[DataFrame], list[str]]:
+    """The right texts of a `large` key gather around pivots, about the root of their number.
+
+    Similarities are cosines, so angles obey the triangle inequality: a left text skips a cluster if its angle to the
+    pivot exceeds the cluster's radius by more than the angle that it needs.
+    """
+    if large.isEmpty():
+        return text_tiles(left, right, keys, scorer, sizes, right_by)
+
+    def compared(texts: DataFrame, pivots: DataFrame, kernel: Callable) -> DataFrame:
+        tiles = text_tiles(texts, materialize(pivots), keys, scorer, sizes)
+        copied = [same_names(*texts.columns), {"pivot": "text"}]
+        return map_tiles(*tiles, partial(kernel, scorer.space), copied=copied, computed="angle double")
+
+    held = materialize(join_lookup(right.select(*keys, "text").distinct(), large, keys))
+    is_pivot = f"(bigint(hash(text)) - least) % greatest({sizes.block}, ceil(sqrt(rights))) = 0"
+    nearest = compared(held.select(*keys, "text"), held.where(is_pivot).select(*keys, "text"), _nearest_pivots)
+    homes = materialize(first_per(nearest, [*keys, "text"], ["angle", "pivot"]).where(F.col("angle") <= STRAY_ANGLE))
+    clusters = homes.groupBy(*keys, F.col("pivot").alias("text")).agg(F.max("angle").alias("radius"))
+    visits = stack(left, compared(join_lookup(left, large, keys, "semi"), clusters, _pivots_in_reach))
+    cluster = F.xxhash64("pivot", F.col("pivot").isNull())
+    placed = (
+        materialize(rows.withColumn("cluster", cluster).drop("pivot", "angle"))
+        for rows in (visits, join_lookup(right, homes, [*keys, "text"], "left"))
+    )
+    return text_tiles(*placed, [*keys, "cluster"], scorer, sizes, right_by)
+
+
 def _pairs_reaching(
     build_space: Callable[[pa.Array], TextSpace], least: float, batch: pa.RecordBatch, tiles: Sequence[Tile]
 ) -> Iterator[tuple[np.ndarray, ...]]:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tieout.config import MatchConfig
 from tieout.jobs.reconcile import publish_report
 from tieout.operators.ledgers import ID
 from tieout.operators.neighbors import NeighborSearch
@@ -13,6 +15,7 @@ from tieout.operators.wordings import find_families, learn_aliases
 from tieout.plans import inputs
 from tieout.sources.tables import read_table
 from tieout.text.sentence_models import SentenceModel
+from tieout.text.trigrams import TrigramModel
 
 
 def embed_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +29,12 @@ def text_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_similar_texts(inputs.residual_of(run.ledgers), run.model, run.config)
 
 
+def spelling_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Over all accounts, the bank and register texts spelled so alike that they match without any text model."""
+    rows = inputs.ledgers(spark, data_dir).stacked().withColumn("portfolio", F.lit("all"))
+    return join_similar_texts(rows, TrigramModel(), MatchConfig(scope=("portfolio",))).drop("portfolio")
+
+
 def ann_description_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five register wordings closest in meaning to each bank text, over all accounts, approximately."""
     ledgers = inputs.ledgers(spark, data_dir)

@@ -12,6 +12,21 @@ text_pairs AS (
 SELECT account_id, description_bank, description_check, round(text_score, 9) AS text_score, bank_rows, register_rows
 FROM ({with_text_score("text_pairs")}) WHERE round(text_score, 9) >= 0.833333333"""
 
+SPELLING_SIMILARITY_JOIN = f"""{RUN},
+counted AS MATERIALIZED (
+    SELECT row_number() OVER () AS text_id, side, coalesce(description, '') AS text, count(*) AS n,
+           ' ' || lower(trim(regexp_replace(text, '[^A-Za-z0-9]+', ' ', 'g'))) || ' ' AS padded
+    FROM ledger_rows GROUP BY side, text),
+grams AS (
+    SELECT text_id, side, len(trigrams) AS size, unnest(trigrams) AS trigram
+    FROM (SELECT *, list_distinct([padded[i:i + 2] FOR i IN range(1, length(padded) - 1)]) AS trigrams FROM counted)),
+alike AS (
+    SELECT b.text_id AS one, r.text_id AS other, round(count(*) / sqrt(any_value(b.size * r.size)), 9) AS text_score
+    FROM grams b JOIN grams r USING (trigram) WHERE b.side = 'bank' AND r.side = 'register'
+    GROUP BY ALL HAVING text_score >= 0.833333333)
+SELECT b.text AS description_bank, r.text AS description_check, text_score, b.n AS bank_rows, r.n AS register_rows
+FROM alike JOIN counted b ON b.text_id = one JOIN counted r ON r.text_id = other"""
+
 DESCRIPTION_ALIASES = f"""{RUN},
 plain AS (
     SELECT account_id, lower(array_to_string(regexp_extract_all(description_bank, '[A-Za-z]+'), ' ')) AS bank_text,

@@ -91,12 +91,14 @@ class TextScorer(TextModel):
         embeddings: The table (`description`, `embedding`) that features come from; None if the text is enough.
         simplify: Runs in tasks and gives the `gist` of each text; None if every text is its own gist.
         prepare: Turns a description, in the JVM, into the never-null text that tasks get.
+        tokens: If similarity is the cosine of two sets: gives a text column's sets, as arrays of whole numbers.
     """
 
     space: Callable[[pa.Array], TextSpace]
     embeddings: DataFrame | None = None
     simplify: Callable[[Sequence[str]], list[str]] | None = None
     prepare: Callable[[Column], Column] = filled
+    tokens: Callable[[str], Column] | None = None
 
     def scorer(self, descriptions: DataFrame) -> TextScorer:
         return self

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tieout.arrays import expand_ranges
 from tieout.text.model import TextModel, TextScorer, distinct_texts
@@ -24,7 +25,7 @@ class TrigramModel(TextModel):
     """
 
     def scorer(self, descriptions: DataFrame) -> TextScorer:
-        return TextScorer(TrigramSpace)
+        return TextScorer(TrigramSpace, simplify=_cleaned, tokens=F.arrow_udf(_trigram_sets, "array<int>"))
 
 
 class TrigramSpace:
@@ -35,7 +36,7 @@ class TrigramSpace:
 
     def __init__(self, texts: pa.Array):
         self.codes, distinct = distinct_texts(texts)
-        padded = [f" {_SEPARATORS.sub(' ', text).strip().lower()} " for text in distinct]
+        padded = [f" {text} " for text in _cleaned(distinct)]
         bounds = np.cumsum([0, *map(len, padded)])
         letters = np.frombuffer("".join(padded).encode("ascii"), np.uint8).astype(np.int32)
         owners, at = expand_ranges(bounds[:-1], bounds[1:] - 2)
@@ -44,6 +45,10 @@ class TrigramSpace:
         self._offsets = np.searchsorted(owned >> 24, np.arange(len(bounds)))
         self._sizes = np.maximum(np.diff(self._offsets), 1)
 
+    def sets(self) -> pa.Array:
+        """The trigrams of each row."""
+        return pa.ListArray.from_arrays(self._offsets.astype(np.int32), self._grams.astype(np.int32)).take(self.codes)
+
     def against(self, right: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
         holders, grams = self._grams_of(right)
         by_gram = np.argsort(grams)
@@ -65,3 +70,11 @@ class TrigramSpace:
     def _grams_of(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         owners, places = expand_ranges(self._offsets[codes], self._offsets[codes + 1])
         return owners, self._grams[places]
+
+
+def _cleaned(texts: Sequence[str]) -> list[str]:
+    return [_SEPARATORS.sub(" ", text).strip().lower() for text in texts]
+
+
+def _trigram_sets(texts: pa.Array) -> pa.Array:
+    return TrigramSpace(texts).sets()
