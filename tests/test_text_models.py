@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from importlib.util import find_spec
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -17,8 +18,9 @@ from tieout import SentenceModel, SuppliedEmbeddings, TrigramModel, WordVectorMo
 from tieout.operators.search import PartnerSearch
 from tieout.plans.inputs import SENTENCE_MODEL_SETTING
 from tieout.plans.texts import pretrained_embed_descriptions, pretrained_reconcile
+from tieout.scratch import short_lived
 from tieout.sources.tables import read_table
-from tieout.text.sentence_models import in_pieces, load_sentence_transformer
+from tieout.text.sentence_models import ShippedModel, in_pieces, load_sentence_transformer
 from tieout.text.word_vectors import BROADCAST_WORDS
 
 
@@ -149,6 +151,33 @@ def test_an_onnx_model_named_in_the_session_embeds_every_residual_text(spark, od
     assert embedded["FUEL PUMP"] == pytest.approx([0, 0.6, 0.8])
 
 
+def test_a_model_that_only_the_driver_can_open_is_shipped(spark, onnx_model, monkeypatch):
+    monkeypatch.chdir(Path(onnx_model).parent)
+    model, texts = SentenceModel.named("model.onnx"), spark.sql("SELECT 'FUEL PUMP' AS description")
+    with short_lived(spark):
+        model.embed(texts)
+    Path("model.onnx").write_bytes(b"")
+    assert model.embed(texts).first().embedding == pytest.approx([0, 0.6, 0.8])
+
+
+def test_shipped_folders_of_the_same_name_stay_apart(spark, tmp_path):
+    def load(folder: str):
+        vector = np.loadtxt(f"{folder}/pooling/vector.txt") * (str(tmp_path) not in folder)
+        return lambda texts: np.tile(vector, (len(texts), 1))
+
+    for version, vector in enumerate([(0.6, 0.8), (1.0, 0.0)]):
+        (tmp_path / f"{version}/model/pooling").mkdir(parents=True)
+        np.savetxt(tmp_path / f"{version}/model/pooling/vector.txt", vector)
+        model = ShippedModel(load, tmp_path / f"{version}/model")
+        assert model.embed(spark.sql("SELECT '' AS description")).first().embedding == pytest.approx(vector)
+
+
+def test_a_model_without_its_tokenizer_is_refused_at_once(tmp_path):
+    (tmp_path / "model.onnx").touch()
+    with pytest.raises(FileNotFoundError, match="tokenizer.json"):
+        SentenceModel.named(str(tmp_path / "model.onnx"))
+
+
 @pytest.mark.concurrent
 def test_a_sentence_model_drives_a_whole_reconciliation(spark, odd_dir, odd_run, tmp_path):
     model = SentenceModel(odd_run.model.encoder_loader())

@@ -9,7 +9,8 @@ from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tieout.sources.files import locate
 
@@ -35,7 +36,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path that lasts until the enclosing `short_lived` block, or else the application, ends."""
-    return f"{_step_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+    step = _step_folder.get()
+    return f"{step}/{label}-{uuid4().hex}" if step else application_path(spark, label)
+
+
+def application_path(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts until the application ends."""
+    return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
 
 
 @contextmanager
@@ -62,6 +69,12 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     return _store(frame, new_folder(frame.sparkSession, "table"), partition_by)
 
 
+def materialize_counting(frame: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows that meet a SQL `condition`. They are counted as they are written."""
+    written = Observation()
+    return materialize(frame.observe(written, F.expr(f"count_if({condition}) AS rows"))), written.get["rows"]
+
+
 def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
     """`materialize` the result of `step`, and remove the intermediate results that it made on the way."""
     path = new_folder(spark, "table")

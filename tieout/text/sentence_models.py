@@ -5,20 +5,24 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 from functools import partial
+from pathlib import Path
 
 import numpy as np
+from pyspark import SparkFiles
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DoubleType
 
 from tieout.arrays import unit_rows
 from tieout.session import task_count
+from tieout.sources.shipping import ship_files
 from tieout.text.model import EmbeddingModel, distinct_descriptions
 
 Encoder = Callable[[Sequence[str]], np.ndarray]
 
 # The input length of an ONNX model whose tokenizer file does not state one.
 DEFAULT_TOKEN_LIMIT = 512
+TOKENIZER_FILE = "tokenizer.json"
 
 
 class SentenceModel(EmbeddingModel):
@@ -30,18 +34,49 @@ class SentenceModel(EmbeddingModel):
     def __init__(self, load: Callable[[], Encoder], batch_size: int = 256):
         self._load, self._batch_size = load, batch_size
 
-    @classmethod
-    def named(cls, name: str) -> SentenceModel:
-        """The model in an `.onnx` file, or else the sentence-transformers model of that name or folder."""
-        return cls(partial(load_onnx if name.endswith(".onnx") else load_sentence_transformer, name))
+    @staticmethod
+    def named(name: str) -> SentenceModel:
+        """The model in an `.onnx` file, or else the sentence-transformers model of that name or folder.
+
+        Files that the driver has are shipped to the executors. Any other name is left for each executor to find.
+        """
+        load, path = load_onnx if name.endswith(".onnx") else load_sentence_transformer, Path(name).absolute()
+        if not path.exists():
+            return SentenceModel(partial(load, name))
+        if path.is_dir():
+            return ShippedModel(load, path.resolve())
+        # Large exports keep their weights in files such as model.onnx_data.
+        weights = [file for file in path.parent.iterdir() if file.name.startswith(path.name) and file != path]
+        return ShippedModel(load, path, [path.with_name(TOKENIZER_FILE), *weights])
 
     def embed(self, descriptions: DataFrame) -> DataFrame:
-        embedding = predict_batch_udf(
-            partial(_unit_encoder, self._load), return_type=ArrayType(DoubleType()), batch_size=self._batch_size
-        )
+        load = partial(_unit_encoder, self._loader(descriptions.sparkSession))
+        embedding = predict_batch_udf(load, return_type=ArrayType(DoubleType()), batch_size=self._batch_size)
         texts = distinct_descriptions(descriptions).repartition(task_count(descriptions.sparkSession))
         return texts.withColumn("embedding", embedding("description"))
 
+    def _loader(self, spark: SparkSession) -> Callable[[], Encoder]:
+        return self._load
+
+
+class ShippedModel(SentenceModel):
+    """A model at a `path` that only the driver needs to have, like any files that must lie `beside` it.
+
+    They are shipped once per application, when the model is first used. `load` gets the path of an executor's copy.
+    """
+
+    def __init__(self, load: Callable[[str], Encoder], path: Path, beside: Sequence[Path] = (), batch_size: int = 256):
+        super().__init__(partial(_load_copy, load, path.name), batch_size)
+        self._files, self._archives = [path, *beside], {}
+        if missing := [str(file) for file in self._files if not file.exists()]:
+            raise FileNotFoundError(f"the model lacks {', '.join(missing)}")
+
+    def _loader(self, spark: SparkSession) -> Callable[[], Encoder]:
+        application = spark.sparkContext.applicationId
+        if application not in self._archives:
+            self._archives[application] = ship_files(spark, self._files)
+        return partial(self._load, self._archives[application])
+
 
 def in_pieces(encoder: Encoder, fits: Callable[[str], bool]) -> Encoder:
     """An encoder for texts of any length. A text that `fits` gets exactly the vector of `encoder`.
@@ -78,14 +113,14 @@ def load_sentence_transformer(name: str) -> Encoder:
 def load_onnx(model_path: str) -> Encoder:
     """A transformer exported to ONNX, with `tokenizer.json` beside it, pooled by the mean of its tokens.
 
-    Needs the optional `onnxruntime` and `tokenizers` packages, and the two files, on every executor.
+    Needs the optional `onnxruntime` and `tokenizers` packages on every executor.
     """
     try:
         import onnxruntime
         from tokenizers import Tokenizer
     except ImportError as error:
         raise ImportError(f"the model {model_path!r} needs onnxruntime and tokenizers on every executor") from error
-    tokenizer = Tokenizer.from_file(os.path.join(os.path.dirname(model_path), "tokenizer.json"))
+    tokenizer = Tokenizer.from_file(os.path.join(os.path.dirname(model_path), TOKENIZER_FILE))
     token_limit = (tokenizer.truncation or {}).get("max_length", DEFAULT_TOKEN_LIMIT)
     tokenizer.no_truncation()
     tokenizer.enable_padding()
@@ -104,6 +139,10 @@ def load_onnx(model_path: str) -> Encoder:
     return in_pieces(encode, lambda text: len(tokenizer.encode(text)) <= token_limit)
 
 
+def _load_copy(load: Callable[[str], Encoder], name: str, archive: str) -> Encoder:
+    return load(os.path.join(SparkFiles.get(archive), name))
+
+
 def _unit_encoder(load: Callable[[], Encoder]) -> Encoder:
     encoder = load()
     return lambda texts: unit_rows(encoder(list(texts)))
