@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
@@ -27,6 +28,17 @@ def session_setting(spark, name: str, value) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+def jobs_started(spark, action: Callable[[], object]) -> int:
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 @contextmanager
 def stoppable_commits() -> Iterator[None]:
     """Let `stopped_before` interrupt the writing of commit markers."""

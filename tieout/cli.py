@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tieout.config import DEFAULT_CONFIG, MatchConfig, Weights
 from tieout.functions.money import FINE_DECIMALS, money_with
 from tieout.jobs.exports import reconcile_exports
-from tieout.jobs.reconcile import inspect_published, publish_report, publish_review_table, report_lags, report_seeds
+from tieout.jobs.reconcile import PublishedReview, publish_report, publish_review_table, report_lags, report_seeds
 from tieout.operators.date_formats import AmbiguousDatesError, with_read_dates
 from tieout.operators.frames import stack
 from tieout.operators.ledgers import BANK, REGISTER, ROW_ID, Ledgers, MissingColumnError
@@ -81,7 +81,7 @@ def _inspect(args: argparse.Namespace) -> None:
     """Show the match of a register transaction id, from the output of an earlier reconcile."""
     register = _ledger(args, REGISTER)
     wanted = register.where(F.col("transaction_id") == args.transaction_id)
-    inspect_published(wanted, args.output).show(args.rows, truncate=False, vertical=True)
+    PublishedReview(_session(args), args.output).inspect(wanted).show(args.rows, truncate=False, vertical=True)
 
 
 def _run(args: argparse.Namespace) -> None:

@@ -5,19 +5,29 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tieout.config import DEFAULT_CONFIG, MatchConfig
 from tieout.operators.date_formats import with_read_dates
 from tieout.operators.evaluation import PAIR_COUNTS, summarize_report, with_ratio_texts
-from tieout.operators.frames import sum_counts
+from tieout.operators.frames import count_of
 from tieout.operators.lags import learn_lags
-from tieout.operators.ledgers import BANK, REGISTER, Ledgers, checked, require_columns
+from tieout.operators.ledgers import BANK, ID, REGISTER, Ledgers, checked, require_columns
 from tieout.operators.reconciliation import Reconciliation
-from tieout.operators.reports import PHASE_COUNTS, audit_report, inspect_register, number_report, review_table
+from tieout.operators.reports import (
+    PHASE_COUNTS,
+    answer_requests,
+    audit_report,
+    inspect_register,
+    number_report,
+    review_table,
+)
 from tieout.operators.seeding import find_seeds, seeds_and_leftovers
-from tieout.scratch import materialize
+from tieout.scratch import materialize, materialize_counting
 from tieout.session import together
+from tieout.sources.clustered import narrowed_to
+from tieout.sources.files import is_complete
 from tieout.sources.report_csv import read_report_csv, write_report_csv
 from tieout.sources.tables import save_table
 from tieout.text.model import TextModel
@@ -58,11 +68,25 @@ def publish_report(report: DataFrame, scope: Sequence[str], output_dir: str, ord
     together(
         report.sparkSession,
         lambda: write_report_csv(exported, f"{output_dir}/audit_report_csv"),
-        lambda: log_totals(save_table(summarize_report(stored, scope), f"{output_dir}/summary")),
+        lambda: publish_summary(summarize_report(stored, scope), output_dir),
     )
     return stored
 
 
+def publish_summary(summary: DataFrame, output_dir: str, without: Sequence[str] = ()) -> None:
+    """Store a summary, `without` some of its columns, and log its totals, which are added up as it is written."""
+    written = Observation()
+    sums = (count_of(name).alias(name) for name in (*PHASE_COUNTS.values(), *PAIR_COUNTS))
+    save_table(summary.observe(written, *sums).drop(*without), f"{output_dir}/summary")
+    if log.isEnabledFor(logging.INFO):
+        # The optimizer works out a row of literals by itself, so formatting starts no job either.
+        row = summary.sparkSession.sql("VALUES 0").withColumns({name: F.lit(n) for name, n in written.get.items()})
+        totals = with_ratio_texts(row).first().asDict()
+        log.info("%(seeds)d seeds and %(scored_matches)d scored matches for %(expected)d bank rows", totals)
+        log.info("%(bank_anomalies)d bank anomalies and %(register_anomalies)d register anomalies", totals)
+        log.info("precision %(precision_text)s, recall %(recall_text)s, F1 %(f1_text)s", totals)
+
+
 def export_ordered_csv(run: Reconciliation, folder: str) -> DataFrame:
     """Write the audit report as CSV, sorted by scope and `position`, and return what the files hold."""
     ordered = _in_reading_order(materialize(audit_report(run)), run.scope)
@@ -71,36 +95,49 @@ def export_ordered_csv(run: Reconciliation, folder: str) -> DataFrame:
 
 
 def publish_review_table(run: Reconciliation, output_dir: str) -> DataFrame:
-    """Store the review table as `review_table` in `output_dir`, so that lookups need no new matching."""
-    return save_table(review_table(run), f"{output_dir}/review_table")
+    """Store the review table as `review_table` in `output_dir`, laid out for lookups by scope and register id."""
+    return save_table(review_table(run), f"{output_dir}/review_table", [*run.scope, "transaction_id_check"])
+
+
+class PublishedReview:
+    """Lookups in the review table that was stored in `output_dir`.
+
+    Nothing is matched again, and the scopes and ids that are asked for reach the scan, which skips the other files.
+    """
 
+    def __init__(self, spark: SparkSession, output_dir: str, scope: Sequence[str] = DEFAULT_CONFIG.scope):
+        self._spark, self._path, self._scope = spark, f"{output_dir}/review_table", list(scope)
 
-def inspect_published(register: DataFrame, output_dir: str, scope: Sequence[str] = DEFAULT_CONFIG.scope) -> DataFrame:
-    """Look up register rows in the review table that was stored in `output_dir`."""
-    review = register.sparkSession.read.parquet(f"{output_dir}/review_table")
-    return inspect_register(checked(register, REGISTER, scope), review, scope)
+    def exists(self) -> bool:
+        return is_complete(self._spark, self._path)
+
+    def inspect(self, register: DataFrame) -> DataFrame:
+        """Some rows of the register, each with its first match or flagged as an anomaly."""
+        entries = checked(register, REGISTER, self._scope)
+        return inspect_register(entries, self._matches_of(entries), self._scope)
+
+    def answer(self, requests: DataFrame, register: DataFrame) -> DataFrame:
+        """`answer_requests`. The register only tells an unmatched id from an unknown one."""
+        entries = narrowed_to(register, requests.select(*self._scope, ID))
+        return answer_requests(requests, entries, self._matches_of(requests), self._scope)
+
+    def _matches_of(self, asked: DataFrame) -> DataFrame:
+        wanted = asked.select(*self._scope, F.col(ID).alias("transaction_id_check"))
+        return narrowed_to(self._spark.read.parquet(self._path), wanted)
 
 
 def report_seeds(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The `seeds_and_leftovers` of stacked rows. The number of seeds is logged."""
-    split = materialize(seeds_and_leftovers(rows, scope))
-    log.info("%d seeds", split.dropna(subset=["line_id", "entry_id"]).count())
+    split, seeds = materialize_counting(seeds_and_leftovers(rows, scope), "line_id IS NOT NULL AND entry_id IS NOT NULL")
+    log.info("%d seeds", seeds)
     return split
 
 
 def report_lags(ledgers: Ledgers) -> DataFrame:
     """Seed the ledgers, log the number of seeds, and return each scope's lags in ascending order."""
-    seeds = materialize(find_seeds(ledgers.stacked(), ledgers.scope).select(*ledgers.scope, "lag_days"))
-    log.info("%d seeds", seeds.count())
-    return learn_lags(seeds, ledgers.scope).sortWithinPartitions(*ledgers.scope, "lag_days")
-
-
-def log_totals(summary: DataFrame) -> None:
-    if log.isEnabledFor(logging.INFO):
-        totals = with_ratio_texts(sum_counts(summary, [], [*PHASE_COUNTS.values(), *PAIR_COUNTS])).first().asDict()
-        log.info("%(seeds)d seeds and %(scored_matches)d scored matches for %(expected)d bank rows", totals)
-        log.info("%(bank_anomalies)d bank anomalies and %(register_anomalies)d register anomalies", totals)
-        log.info("precision %(precision_text)s, recall %(recall_text)s, F1 %(f1_text)s", totals)
+    lags, seeds = materialize_counting(find_seeds(ledgers.stacked(), ledgers.scope).select(*ledgers.scope, "lag_days"))
+    log.info("%d seeds", seeds)
+    return learn_lags(lags, ledgers.scope).sortWithinPartitions(*ledgers.scope, "lag_days")
 
 
 def _in_reading_order(report: DataFrame, scope: Sequence[str]) -> DataFrame:

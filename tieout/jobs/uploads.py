@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tieout.config import DEFAULT_CONFIG, MatchConfig
 from tieout.functions.money import FINE_DECIMALS, money_with, parse_money
-from tieout.jobs.reconcile import log_totals, report_seeds
-from tieout.operators.evaluation import RATIOS, summarize_report
+from tieout.jobs.reconcile import publish_summary, report_seeds
+from tieout.operators.evaluation import PAIR_COUNTS, RATIOS, summarize_report
 from tieout.operators.frames import first_per, stack
 from tieout.operators.ledgers import BANK, IN_BOTH, OWN, REGISTER, REQUIRED, on_side, one_side
 from tieout.operators.reconciliation import Reconciliation
@@ -67,10 +67,11 @@ def seed_uploads(uploads: Uploads, decimals: int = FINE_DECIMALS) -> DataFrame:
 
 
 def summarize_uploads(scanned: ScannedUploads, reports: DataFrame) -> DataFrame:
-    """Every upload's `status` and, if it was accepted, its match counts, precision, recall and F1."""
+    """Every upload's `status` and, if it was accepted, its counts of matches and pairs, precision, recall and F1."""
     summary = summarize_report(reports.withColumnsRenamed(ROW_IDS), UPLOAD_SCOPE)
     accepted = F.col("status") == ACCEPTED
-    figures = (F.when(accepted, F.nvl(F.col(n), F.lit(0))).alias(n) for n in (*PHASE_COUNTS.values(), *RATIOS))
+    names = (*PHASE_COUNTS.values(), *PAIR_COUNTS, *RATIOS)
+    figures = (F.when(accepted, F.nvl(F.col(name), F.lit(0))).alias(name) for name in names)
     return scanned.statuses.join(summary, list(UPLOAD_SCOPE), "left").select(*UPLOAD_SCOPE, "status", *figures)
 
 
@@ -91,9 +92,8 @@ def reconcile_uploads(
     together(
         reports.sparkSession,
         lambda: write_report_csv(reports, f"{output_dir}/audit_report_csv"),
-        lambda: save_table(summarize_uploads(scanned, reports), f"{output_dir}/summary"),
+        lambda: publish_summary(summarize_uploads(scanned, reports), output_dir, without=PAIR_COUNTS),
         lambda: quarantine(scanned.rejected, output_dir),
-        lambda: log_totals(summarize_report(reports.withColumnsRenamed(ROW_IDS), UPLOAD_SCOPE)),
     )
     return reports
 

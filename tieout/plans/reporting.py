@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.jobs.reconcile import export_ordered_csv, publish_report, publish_review_table
+from tieout.jobs.reconcile import PublishedReview, export_ordered_csv, publish_report, publish_review_table
 from tieout.operators import accounting, reports
 from tieout.operators.ledgers import DETAILS, ID
 from tieout.plans import inputs
@@ -49,9 +49,11 @@ def inspect_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.inspect_run(inputs.reconciliation(spark, data_dir, ID))
 
 
-def lookup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer to every request for the match of a register transaction id. Other accounts are not matched."""
+def lookup_by_id(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The match of every requested register id: from the stored review table, or else by matching those accounts."""
     requests = read_table(spark, data_dir, "lookup_requests")
+    if output_dir and (published := PublishedReview(spark, output_dir)).exists():
+        return published.answer(requests, read_table(spark, data_dir, "check_register"))
     run = inputs.reconciliation(spark, data_dir, ID).restricted_to(requests)
     return reports.answer_requests(requests, run.ledgers.register, reports.review_rows(run), run.scope)
 

@@ -16,6 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark has finished writing the table in `folder`."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """Names directly under `folder`; none if it does not exist."""
     system, location = locate(spark, folder)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.sources.clustered import in_key_order, lookup_options
 from tieout.sources.files import check_replaceable
 
 ENTRY_SCHEMA = "transaction_id string, txn_date date, description string, amount decimal(18,2), txn_type string"
@@ -39,8 +40,12 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: str, **opt
     return rows if folders else rows.limit(0)
 
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` as the Parquet table at `path`, in place of an earlier one, and read it back."""
+def save_table(rows: DataFrame, path: str, lookup_keys: Sequence[str] = ()) -> DataFrame:
+    """Write `rows` as the Parquet table at `path`, in place of an earlier one, and read it back.
+
+    With `lookup_keys` it is laid out so that a filter on those reads little of it, at the price of a shuffle.
+    """
     check_replaceable(rows.sparkSession, path)
-    rows.write.mode("overwrite").parquet(path)
+    writer = in_key_order(rows, lookup_keys).write.options(**lookup_options(lookup_keys)) if lookup_keys else rows.write
+    writer.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
