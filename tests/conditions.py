@@ -8,9 +8,7 @@ from pathlib import Path
 from uuid import uuid4
 
 import pytest
-
-from tieout.jobs import monthly
-from tieout.sources import files, stored
+from pyspark.sql import DataFrameWriter
 
 _stop_at: set[str] = set()
 
@@ -41,23 +39,24 @@ def jobs_started(spark, action: Callable[[], object]) -> int:
 
 @contextmanager
 def stoppable_commits() -> Iterator[None]:
-    """Let `stopped_before` interrupt the writing of commit markers."""
+    """Let `stopped_before` interrupt a write at the worst moment: its files are in place, but it is not finished."""
+    write = DataFrameWriter.parquet
 
-    def touch(spark, path: str) -> None:
+    def stoppable(writer: DataFrameWriter, path: str, *args, **options) -> None:
+        write(writer, path, *args, **options)
         if path.startswith(tuple(_stop_at)):
+            Path(path, "_SUCCESS").unlink()
             raise InterruptedError("stopped on purpose")
-        files.touch(spark, path)
 
     with pytest.MonkeyPatch.context() as patch:
-        for module in (stored, monthly):
-            patch.setattr(module, "touch", touch)
+        patch.setattr(DataFrameWriter, "parquet", stoppable)
         yield
 
 
 @contextmanager
-def stopped_before(marker: Path) -> Iterator[None]:
-    """Expect the enclosed job to die just before it writes a commit marker at or under `marker`."""
-    _stop_at.add(str(marker))
+def stopped_before(table: Path) -> Iterator[None]:
+    """Expect the enclosed job to die just before it has finished a write at or under `table`."""
+    _stop_at.add(str(table))
     with pytest.raises(Exception, match="stopped on purpose"):
         yield
-    _stop_at.remove(str(marker))
+    _stop_at.remove(str(table))

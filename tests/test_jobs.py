@@ -63,9 +63,9 @@ def test_the_review_store_keeps_the_latest_accepted_upload(spark, odd_dir, odd_r
     with stopped_before(tmp_path / "current"):
         store.update(uploads.where("upload_id % 2 = 1"), odd_run.model)
     store.update(uploads.where("upload_id % 2 = 1"), odd_run.model)
-    assert_equals_sql(store.matches.read(), odd_dir, uploads_sql.REVIEW_UPLOADS)
+    assert_equals_sql(store.matches(), odd_dir, uploads_sql.REVIEW_UPLOADS)
     matched = store.inspect().where("NOT is_anomaly").select("upload_id", "entry_id")
-    assert_same_rows(matched, store.matches.read().select("upload_id", "register_record_no").distinct())
+    assert_same_rows(matched, store.matches().select("upload_id", "register_record_no").distinct())
 
 
 @pytest.mark.concurrent
@@ -94,11 +94,11 @@ def test_an_older_edit_never_undoes_a_newer_one(spark, odd_dir, tmp_path):
 
 @pytest.mark.concurrent
 def test_a_refresh_resumes_and_writes_only_touched_accounts(spark, odd_dir, tmp_path):
-    with stopped_before(tmp_path / "report/_committed/changes/1"):
+    with stopped_before(tmp_path / "report/accounts/batch=1"):
         incremental_reconcile(spark, odd_dir, str(tmp_path))
     report = incremental_reconcile(spark, odd_dir, str(tmp_path))
     assert_equals_sql(report, odd_dir, upkeep_sql.INCREMENTAL_RECONCILE)
-    written, untouched = spark.read.parquet(str(tmp_path / "report/changes/1")), report.where("NOT refreshed")
+    written, untouched = spark.read.parquet(str(tmp_path / "report/outcomes/batch=1")), report.where("NOT refreshed")
     assert not untouched.isEmpty() and written.join(untouched, "account_id").isEmpty()
 
 
@@ -158,7 +158,7 @@ def close_by_hand(truth):
 def test_the_monthly_close_resumes_after_the_last_closed_month(spark, odd_run, odd_truth, tmp_path):
     close, ledgers = MonthlyClose(spark, str(tmp_path), odd_run.model), odd_run.ledgers
     assert close.statuses(ledgers).where(F.col("status") != "open").isEmpty()
-    with stopped_before(tmp_path / "closed/2025-02-01"):
+    with stopped_before(tmp_path / "months/2025-02-01/open_rows"):
         close.run(ledgers)
     assert close.closed_months[-1] == date(2025, 1, 1)
     january = set(tmp_path.glob("months/2025-01-01/*/*.parquet"))

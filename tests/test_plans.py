@@ -8,13 +8,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.compare import plan_of
+from tests.conditions import session_setting
 from tests.made_up import TINY_CONFIG, odd_tables, write_tables
 from tieout import Reconciliation, audit_report
 from tieout.operators import reconciliation
 from tieout.operators.search import PartnerSearch
 from tieout.plans import evaluation, profiling, reporting, seeding, streams, uploads
-from tieout.sources import stored
-from tieout.sources.tables import read_folders
 
 
 @pytest.fixture
@@ -85,16 +84,12 @@ def test_a_lookup_searches_only_the_requested_accounts(spark, tmp_path, monkeypa
         (streams.stream_scored_match, "lags"),
     ],
 )
-def test_a_batch_of_one_account_reads_one_bucket(spark, tmp_path, monkeypatch, query, table):
-    tables, output, folders = odd_tables(seed=1), str(tmp_path / "output"), []
-
-    def recording(session, paths, schema, **options):
-        folders.extend(path for path in paths if f"/{table}/" in path)
-        return read_folders(session, paths, schema, **options)
-
+def test_a_batch_filters_the_scan_of_the_history_by_its_accounts(spark, tmp_path, written_plans, query, table):
+    tables, output = odd_tables(seed=1), str(tmp_path / "output")
     query(spark, write_tables(tmp_path, tables), output)
     again = [{**row, "line_id": -row["line_id"]} for row in tables["bank_statements"] if row["account_id"] == 10]
-    monkeypatch.setattr(stored, "read_folders", recording)
-    query(spark, write_tables(tmp_path, {"bank_statements": again}, part=1), output)
-    (bucket,) = {folder.rpartition("/")[2] for folder in folders}
-    assert bucket.startswith("bucket_of_") and len(list(tmp_path.glob(f"output/{table}/changes/0/bucket_of_*"))) > 1
+    written_plans.clear()
+    with session_setting(spark, "spark.sql.maxMetadataStringLength", 1000):
+        query(spark, write_tables(tmp_path, {"bank_statements": again}, part=1), output)
+    scans = re.findall(f"FileScan .*/output/{table}.*", "\n".join(written_plans))
+    assert scans and all("EqualTo(account_id,10)" in scan for scan in scans)

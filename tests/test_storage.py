@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tests.conditions import stopped_before
 from tieout.scratch import (
     CHECKPOINT_SETTING,
     PINNED_ROWS,
@@ -21,7 +22,8 @@ from tieout.scratch import (
     short_lived,
 )
 from tieout.session import together
-from tieout.sources.stored import StoredTable
+from tieout.sources.clustered import narrowed_to
+from tieout.sources.stored import BatchTable, GenerationTable
 
 SCHEMA = "key string, value int"
 
@@ -35,43 +37,46 @@ def files_of(frame):
     return [Path(urlparse(file).path) for file in frame.inputFiles()]
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 32])
-def test_a_version_replaces_all_rows_of_its_keys(spark, tmp_path, rows, snapshot_every):
-    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every)
+def test_an_upsert_replaces_all_rows_of_its_keys_or_none(spark, tmp_path, rows):
+    table = GenerationTable(spark, str(tmp_path), SCHEMA)
     assert table.read().isEmpty()
-    table.put(rows(("a", 1), ("a", 2), ("b", 3), (None, 4), ("c", 5)))
-    table.put(rows(("a", 6), (None, 7)))
-    table.put(rows(("a", 8), ("a", 9)), removing=rows(("a", 0), ("b", 0), ("unknown", 0)))
-    table.put(rows(("d", 10)))
-    assert_same_rows(table.read(), [("a", 8), ("a", 9), (None, 7), ("c", 5), ("d", 10)])
-    assert_same_rows(table.read(before=2), [("a", 6), ("b", 3), (None, 7), ("c", 5)])
-    assert (tmp_path / "snapshots").exists() == (snapshot_every == 2)
-
-
-def test_a_failed_update_is_invisible_and_a_repeated_one_is_skipped(spark, tmp_path, rows):
-    table = StoredTable(spark, str(tmp_path), SCHEMA)
-    table.put(rows(("a", 1)), 0)
+    table.upsert(rows(("a", 1), ("a", 2), ("b", 3)), ["key"])
+    with stopped_before(tmp_path):
+        table.upsert(rows(("b", 4)), ["key"])
+    table.upsert(rows(("a", 5), ("c", 6)), ["key"])
+    assert_same_rows(table.read(), [("a", 5), ("b", 3), ("c", 6)])
+    assert_same_rows(table.read(before=1), [("a", 1), ("a", 2), ("b", 3)])
+
+
+def test_a_failed_batch_is_invisible_and_a_repeated_one_counts_once(spark, tmp_path, rows):
+    table = BatchTable(spark, str(tmp_path), SCHEMA)
+    table.append(rows(("a", 1)))
     with pytest.raises(Exception, match="lost"):
-        table.put(rows(("a", 2)).withColumn("value", F.raise_error("lost")), 1)
+        table.append(rows(("a", 2)).withColumn("value", F.raise_error("lost")), 1)
+    with stopped_before(tmp_path):
+        table.append(rows(("a", 2)), 1)
     assert_same_rows(table.read(), [("a", 1)])
     for _ in range(2):
-        table.put(rows(("a", 2)), 1)
-    assert_same_rows(table.read(), [("a", 1), ("a", 2)])
-
-
-@pytest.mark.concurrent
-@pytest.mark.parametrize(
-    "keys, folds", [(["key"], {"snapshots/3", "snapshots/5"}), ([], {"packs/1", "packs/3", "packs/5"})]
-)
-def test_a_table_expires_only_the_superseded_versions_that_it_wrote(spark, tmp_path, keys, folds):
-    earlier_run, table = (StoredTable(spark, str(tmp_path), SCHEMA, keys, snapshot_every=2) for _ in range(2))
-    for value in range(7):
-        (table if value else earlier_run).put(spark.sql(f"SELECT 'a' AS key, {value} AS value"))
-    left = {str(folder.relative_to(tmp_path)) for folder in tmp_path.glob("[!_]*/*")}
-    assert left == {"changes/0", "changes/4", "changes/5", "changes/6", *folds}
-    assert_same_rows(table.read(), [("a", value) for value in range(6 if keys else 0, 7)])
-    assert_same_rows(table.read(before=5), [("a", value) for value in range(4 if keys else 0, 5)])
-    assert table.has(2)
+        table.append(rows(("a", 2)), 1)
+    assert_same_rows(table.read_numbered(), [("a", 1, 0), ("a", 2, 1)])
+    assert_same_rows(spark.read.parquet(str(tmp_path)), table.read_numbered())
+
+
+def test_a_table_removes_only_the_old_generations_that_it_wrote(spark, tmp_path, rows):
+    earlier_run, table = (GenerationTable(spark, str(tmp_path), SCHEMA) for _ in range(2))
+    for value in range(5):
+        (table if value else earlier_run).write(rows(("a", value)))
+    assert {folder.name for folder in tmp_path.iterdir()} == {"generation=0", "generation=3", "generation=4"}
+    assert_same_rows(earlier_run.read(), [("a", 4)])
+
+
+def test_a_hundred_accounts_are_a_small_part_of_the_history(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "account_id bigint, row_id bigint", ["account_id"])
+    table.append(spark.range(3_000_000).selectExpr("id % 100000 AS account_id", "id AS row_id"))
+    wanted = narrowed_to(table.read(), spark.range(7, 100_000, 1000).toDF("account_id"))
+    assert len(wanted.collect()) == 3000
+    scan = wanted._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 300_000
 
 
 def test_a_finished_step_leaves_only_its_result_until_that_is_released(spark, tmp_path):

@@ -80,4 +80,4 @@ def test_no_text_is_embedded_twice(spark, odd_run, odd_dir, tmp_path):
     job = EmbeddingStream(spark, str(tmp_path / "output"), odd_run.model)
     store = job.catch_up(stream_table(spark, data, "bank_statements", files_per_batch=1))
     assert_equals_sql(store, odd_dir, streams_sql.STREAM_EMBEDDING_STORE)
-    assert spark.read.parquet(str(tmp_path / "output/embeddings/changes/1")).isEmpty()
+    assert spark.read.parquet(str(tmp_path / "output/embeddings/batch=1")).isEmpty()

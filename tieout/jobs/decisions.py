@@ -10,7 +10,7 @@ from tieout.operators.ledgers import Ledgers
 from tieout.operators.reconciliation import Reconciliation
 from tieout.operators.triage import latest_verdicts, resolve_verdicts
 from tieout.scratch import materialize
-from tieout.sources.stored import StoredTable
+from tieout.sources.stored import BatchTable, GenerationTable
 
 
 class ReviewedMatches:
@@ -18,25 +18,17 @@ class ReviewedMatches:
 
     def __init__(self, spark: SparkSession, folder: str):
         line = "account_id bigint, line_id bigint"
-        self._matches = StoredTable(
-            spark,
-            f"{folder}/matches",
-            f"{line}, proposed_entry_id bigint, entry_id bigint, status string, decision_id bigint",
-            ["line_id"],
-        )
-        self._verdicts = StoredTable(
-            spark,
-            f"{folder}/verdicts",
-            f"{line}, entry_id bigint, verdict string, decision_id bigint, decided_at timestamp_ntz",
-            ["line_id", "entry_id"],
-        )
+        match = "proposed_entry_id bigint, entry_id bigint, status string, decision_id bigint"
+        verdict = "entry_id bigint, verdict string, decision_id bigint, decided_at timestamp_ntz"
+        self._matches = GenerationTable(spark, f"{folder}/matches", f"{line}, {match}")
+        self._verdicts = BatchTable(spark, f"{folder}/verdicts", f"{line}, {verdict}")
 
     def initialize(self, run: Reconciliation) -> None:
         """Store the run's automatic matches, unless matches are stored already."""
-        if not self._matches.has(0):
+        if not self._matches.next_generation:
             proposals = run.matches.withColumn("proposed_entry_id", F.col("entry_id"))
             rows = run.ledgers.per_bank_row(proposals, "proposed_entry_id")
-            self._matches.put(resolve_verdicts(rows, self._verdicts.read(), run.scope), version=0)
+            self._matches.write(resolve_verdicts(rows, self._verdicts.read(), run.scope))
 
     def merge(self, decisions: DataFrame, ledgers: Ledgers) -> None:
         """Take in decisions, in any order and any number of times, and settle the bank rows that they name."""
@@ -44,9 +36,9 @@ class ReviewedMatches:
         arrived = materialize(ledgers.locate(latest_verdicts(decisions), columns=()).select(*stored.columns))
         lines = arrived.select("line_id").distinct()
         verdicts = materialize(latest_verdicts(stack(arrived, stored.join(lines, "line_id", "semi"))))
-        self._verdicts.put(verdicts)
+        self._verdicts.append(arrived)
         named = self.read().join(lines, "line_id", "semi").select("account_id", "line_id", "proposed_entry_id")
-        self._matches.put(resolve_verdicts(named, verdicts, ledgers.scope))
+        self._matches.upsert(materialize(resolve_verdicts(named, verdicts, ledgers.scope)), ["line_id"])
 
     def read(self) -> DataFrame:
         return self._matches.read()

@@ -12,8 +12,9 @@ from tieout.operators.frames import first_per, stack
 from tieout.operators.ledgers import Ledgers
 from tieout.operators.reconciliation import Reconciliation
 from tieout.operators.reports import with_match_type
+from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
-from tieout.sources.stored import StoredTable
+from tieout.sources.stored import BatchTable, GenerationTable
 from tieout.sources.tables import FEED_SCHEMAS
 from tieout.text.model import TextModel
 
@@ -48,18 +49,20 @@ class StoredRegister:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{FEED_SCHEMAS['check_register']}, last_edit_id bigint, edited_at timestamp_ntz, deleted boolean"
-        self._table = StoredTable(spark, path, schema, ["entry_id"])
+        self._table = GenerationTable(spark, path, schema)
 
     def initialize(self, register: DataFrame) -> None:
         """Store the unedited register, unless one is stored already."""
         unedited = {"last_edit_id": F.lit(None), "edited_at": F.lit(None), "deleted": F.lit(False)}
-        self._table.put(register.withColumns(unedited), version=0)
+        if not self._table.next_generation:
+            self._table.write(register.withColumns(unedited))
 
     def merge(self, edits: DataFrame) -> None:
         stamp = F.struct("edited_at", "last_edit_id")
         applied = self._table.read().where(F.col("last_edit_id").isNotNull()).select("entry_id", stamp.alias("applied"))
         arrived = deciding_edits(edits).join(applied, "entry_id", "left")
-        self._table.put(arrived.where(F.col("applied").isNull() | (stamp > F.col("applied"))))
+        newer = materialize(arrived.where(F.col("applied").isNull() | (stamp > F.col("applied"))))
+        self._table.upsert(newer, ["entry_id"])
 
     def read(self) -> DataFrame:
         return self._table.read().where(~F.col("deleted")).drop("edited_at", "deleted")
@@ -69,29 +72,34 @@ class StoredReport:
     """The outcome of every ledger row, kept at `path` and replaced a whole account at a time.
 
     One changed row can undo a seed and so move every score in its account, which makes the account the
-    smallest unit that can be redone.
+    smallest unit that can be redone. Every run appends its `outcomes` and then lists its `accounts`, and an account's
+    report is that of its last run.
     """
 
     def __init__(self, spark: SparkSession, path: str, model: TextModel, config: MatchConfig = DEFAULT_CONFIG):
         schema = "account_id bigint, line_id bigint, entry_id bigint, match_type string, confidence_score double"
-        self._table = StoredTable(spark, path, f"{schema}, refreshed boolean", ["account_id"])
+        self._outcomes = BatchTable(spark, f"{path}/outcomes", f"{schema}, refreshed boolean")
+        self._accounts = BatchTable(spark, f"{path}/accounts", "account_id bigint")
         self._model, self._config = model, config
 
     def initialize(self, ledgers: Ledgers) -> None:
         """Store the report of the whole ledgers, unless one is stored already."""
-        if not self._table.has(0):
-            self._table.put(self._report(ledgers, refreshed=False), version=0)
+        if not self._accounts.next_batch:
+            self._add_run(ledgers, ledgers.stacked().select("account_id").distinct(), refreshed=False)
 
     def refresh(self, ledgers: Ledgers, accounts: DataFrame) -> None:
         """Reconcile the listed accounts of the current ledgers again, and replace all their stored rows."""
-        self._table.put(self._report(ledgers.restricted_to(accounts), refreshed=True), removing=accounts)
+        self._add_run(ledgers.restricted_to(accounts), accounts, refreshed=True)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        last_runs = self._accounts.read_numbered().groupBy("account_id").agg(F.max("batch").alias("batch"))
+        return join_lookup(self._outcomes.read_numbered(), last_runs, ["account_id", "batch"], "semi").drop("batch")
 
-    def _report(self, ledgers: Ledgers, refreshed: bool) -> DataFrame:
+    def _add_run(self, ledgers: Ledgers, accounts: DataFrame, refreshed: bool) -> None:
         run = Reconciliation(ledgers.bank, ledgers.register, self._model, self._config, carried=())
-        return with_match_type(run.outcomes).withColumn("refreshed", F.lit(refreshed))
+        report = with_match_type(run.outcomes).withColumn("refreshed", F.lit(refreshed))
+        self._outcomes.append(report, self._accounts.next_batch)
+        self._accounts.append(accounts)
 
 
 def changed_matches(

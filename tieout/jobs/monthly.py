@@ -22,7 +22,7 @@ from tieout.operators.seeding import SEED_COLUMNS, split_by_amount
 from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize, pin, short_lived
 from tieout.session import together
-from tieout.sources.files import children, touch
+from tieout.sources.files import children, is_complete
 from tieout.sources.tables import read_folders, save_table
 from tieout.text.model import TextModel
 
@@ -40,12 +40,16 @@ class MonthlyReports:
     _SCHEMA = "account_id bigint, line_id bigint, entry_id bigint, match_type string, confidence_score double"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._table, self._markers = spark, f"{folder}/report", f"{folder}/written"
+        self._spark, self._table = spark, f"{folder}/report"
+
+    @property
+    def written(self) -> set[str]:
+        return {name.removeprefix("period=") for name in children(self._spark, self._table) if "=" in name}
 
     def catch_up(self, ledgers: Ledgers, model: TextModel, config: MatchConfig = DEFAULT_CONFIG) -> None:
         """Reconcile all periods that are not written yet."""
         periods = {row.period for row in _with_period(ledgers.stacked()).select("period").distinct().collect()}
-        self.rerun(ledgers, model, periods.difference(children(self._spark, self._markers)), config)
+        self.rerun(ledgers, model, periods - self.written, config)
 
     def rerun(
         self, ledgers: Ledgers, model: TextModel, periods: Collection[str], config: MatchConfig = DEFAULT_CONFIG
@@ -56,15 +60,13 @@ class MonthlyReports:
         wanted = F.col("period").isin(*periods)
         bank, register = (_with_period(ledger).where(wanted) for ledger in (ledgers.bank, ledgers.register))
         run = Reconciliation(bank, register, model, replace(config, scope=("account_id", "period")), carried=())
-        report = with_match_type(run.outcomes)
+        report, rewritten = with_match_type(run.outcomes), self.written.intersection(periods)
         writer = report.hint("rebalance", "period").write.partitionBy("period")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._table)
-        self._clear_emptied(report, set(periods).intersection(children(self._spark, self._markers)))
-        for period in periods:
-            touch(self._spark, f"{self._markers}/{period}")
+        self._clear_emptied(report, rewritten)
 
     def read(self) -> DataFrame:
-        folders = [self._table] if children(self._spark, self._markers) else []
+        folders = [self._table] if self.written else []
         rows = read_folders(self._spark, folders, f"{self._SCHEMA}, period string")
         return rows.select("account_id", F.try_to_date("period", "yyyy-MM").alias("month_start"), *rows.columns[1:-1])
 
@@ -82,6 +84,7 @@ class MonthlyClose:
     is final: running again goes on after the last one.
     """
 
+    _TABLES = ("matches", "open_rows", "lag_counts")
     _MATCHES = "account_id bigint, line_id bigint, entry_id bigint, phase string, confidence_score double, month date"
     _LAG_COUNTS = "account_id bigint, lag_days int, n bigint"
 
@@ -90,7 +93,10 @@ class MonthlyClose:
 
     @property
     def closed_months(self) -> list[date]:
-        return sorted(map(date.fromisoformat, children(self._spark, f"{self._folder}/closed")))
+        def is_closed(month: date) -> bool:
+            return all(is_complete(self._spark, self._path(month, name)) for name in self._TABLES)
+
+        return sorted(filter(is_closed, map(date.fromisoformat, children(self._spark, f"{self._folder}/months"))))
 
     def run(self, ledgers: Ledgers, through: date = date.max) -> None:
         """Close the months after the last closed one, up to the month that contains `through`."""
@@ -133,7 +139,6 @@ class MonthlyClose:
             lambda: save_table(still_open.hint("rebalance"), self._path(month, "open_rows")),
             lambda: save_table(lag_counts, self._path(month, "lag_counts")),
         )
-        touch(self._spark, f"{self._folder}/closed/{month}")
         log.info("closed %s", month)
 
     def _carried(self, month: date | None, name: str, schema: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.config import DEFAULT_CONFIG, MatchConfig
@@ -16,10 +16,11 @@ from tieout.operators.frames import first_per, stack
 from tieout.operators.ledgers import BANK, IN_BOTH, OWN, REGISTER, REQUIRED, on_side, one_side
 from tieout.operators.reconciliation import Reconciliation
 from tieout.operators.reports import PHASE_COUNTS, audit_report, inspect_register, review_rows
+from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
 from tieout.session import together
 from tieout.sources.report_csv import write_report_csv
-from tieout.sources.stored import StoredTable
+from tieout.sources.stored import BatchTable, GenerationTable
 from tieout.sources.tables import ENTRY_SCHEMA, FEED_SCHEMAS, save_table
 from tieout.sources.uploads import ACCEPTED, UPLOAD, ScannedUploads, Uploads
 from tieout.text.model import TextModel
@@ -99,55 +100,51 @@ def reconcile_uploads(
 
 
 class ReviewStore:
-    """Each account's matches from its latest accepted upload, kept in `folder` for accountants to look through."""
+    """Each account's matches from its latest accepted upload, kept in `folder` for accountants to look through.
+
+    The results of uploads are appended, and a small table names each account's `current` one.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        by_account = ["account_id"]
-        self.matches = StoredTable(
-            spark,
-            f"{folder}/matches",
-            "account_id bigint, upload_id bigint, bank_record_no int, register_record_no int, match_type string, "
-            f"confidence_score double, {PAIR_SCHEMA}",
-            by_account,
-        )
-        self.register = StoredTable(
-            spark,
-            f"{folder}/register",
-            f"account_id bigint, upload_id bigint, record_no int, {ENTRY_SCHEMA}, category string, notes string",
-            by_account,
-        )
-        self.rejected = StoredTable(spark, f"{folder}/rejected", REJECTED_SCHEMA, ["upload_id"])
-        self._current = StoredTable(
-            spark, f"{folder}/current", "upload_id bigint, account_id bigint, uploaded_at timestamp_ntz", by_account
-        )
+        self._spark, upload = spark, "account_id bigint, upload_id bigint"
+        match = f"bank_record_no int, register_record_no int, match_type string, confidence_score double, {PAIR_SCHEMA}"
+        record = f"record_no int, {ENTRY_SCHEMA}, category string, notes string"
+        self._matches = BatchTable(spark, f"{folder}/matches", f"{upload}, {match}")
+        self._register = BatchTable(spark, f"{folder}/register", f"{upload}, {record}")
+        self._current = GenerationTable(spark, f"{folder}/current", f"{upload}, uploaded_at timestamp_ntz")
+        self.rejected = BatchTable(spark, f"{folder}/rejected", REJECTED_SCHEMA)
 
     def update(self, uploads: Uploads, model: TextModel, config: MatchConfig = DEFAULT_CONFIG) -> int:
         """Replace the results of the accounts that have a newer accepted upload; return the number of matches."""
-        scanned, current = ScannedUploads(uploads), self._current.read()
+        scanned, current, number = ScannedUploads(uploads), self._current.read(), self._current.next_generation
         known = stack(current, scanned.accepted.select(*UPLOAD))
-        latest = first_per(known, ["account_id"], [F.desc("uploaded_at"), F.desc("upload_id")])
-        newer = materialize(latest.join(current, "upload_id", "anti"))
-        records = scanned.records_of(newer)
-        run = reconcile_records(records, model, config)
-        matches = review_rows(run).withColumnsRenamed(RECORD_NUMBERS)
+        latest = materialize(first_per(known, ["account_id"], [F.desc("uploaded_at"), F.desc("upload_id")]))
+        records = scanned.records_of(materialize(latest.join(current, "upload_id", "anti")))
+        matched, lacking = Observation(), Observation()
+        matches = review_rows(reconcile_records(records, model, config)).observe(matched, F.expr("count(*) AS n"))
+        rejected = _not_yet_in(self.rejected.read(number), scanned.rejected)
+        rejected = rejected.observe(lacking, F.expr("count_if(status = 'missing_file') AS n"))
         together(
             self._spark,
-            lambda: self.matches.put(matches, removing=newer),
-            lambda: self.register.put(records.where(on_side(REGISTER)), removing=newer),
-            lambda: self.rejected.put(scanned.rejected),
+            lambda: self._matches.append(numbered_by_record(matches), number),
+            lambda: self._register.append(records.where(on_side(REGISTER)), number),
+            lambda: self.rejected.append(rejected, number),
         )
-        # Written last: after a stop before this line, a repeat does the same accounts again.
-        self._current.put(newer)
-        incomplete = scanned.statuses.where("status = 'missing_file'")
-        matched, lacking = together(self._spark, run.matches.count, incomplete.count)
-        log.info("%d transactions matched; %d uploads lack a file", matched, lacking)
-        return matched
+        # Written last: after a stop before this line, the next update takes the same number.
+        self._current.write(latest)
+        log.info("%d transactions matched; %d uploads lack a file", matched.get["n"], lacking.get["n"])
+        return matched.get["n"]
+
+    def matches(self) -> DataFrame:
+        return self._of_current_uploads(self._matches)
 
     def inspect(self) -> DataFrame:
         """Every stored register record with its first match. `entry_id` and `line_id` are record numbers."""
-        register = self.register.read().withColumnRenamed("record_no", "entry_id")
-        return inspect_register(register, self.matches.read().withColumnsRenamed(ROW_IDS), UPLOAD_SCOPE)
+        register = self._of_current_uploads(self._register).withColumnRenamed("record_no", "entry_id")
+        return inspect_register(register, self.matches().withColumnsRenamed(ROW_IDS), UPLOAD_SCOPE)
+
+    def _of_current_uploads(self, table: BatchTable) -> DataFrame:
+        return join_lookup(table.read(), self._current.read(), ["account_id", "upload_id"], "semi")
 
 
 class UploadedLedgers:
@@ -161,16 +158,15 @@ class UploadedLedgers:
         self._spark = spark
         record = f"account_id bigint, side string, {ENTRY_SCHEMA}, upload_id bigint"
         history = "times_seen bigint, uploaded_at timestamp_ntz, record_no int"
-        self._ledger = StoredTable(spark, f"{folder}/ledger", f"{record}, {history}", self._KEYS)
-        self.rejected = StoredTable(spark, f"{folder}/rejected", REJECTED_SCHEMA, ["upload_id"])
-        self.without_id = StoredTable(spark, f"{folder}/without_id", f"{record}, record_no int", ["upload_id"])
-        self._merged = StoredTable(spark, f"{folder}/merged", "version bigint, upload_id bigint", ["version"])
+        self._ledger = GenerationTable(spark, f"{folder}/ledger", f"{record}, {history}")
+        self._merged = BatchTable(spark, f"{folder}/merged", "upload_id bigint")
+        self.rejected = BatchTable(spark, f"{folder}/rejected", REJECTED_SCHEMA)
+        self.without_id = BatchTable(spark, f"{folder}/without_id", f"{record}, record_no int")
 
     def merge(self, uploads: Uploads) -> None:
         """Merge the uploads that were not merged before. The latest record of an id wins, in any order of merging."""
-        version = self._ledger.next_version
-        merged = self._merged.read().where(F.col("version") < version)
-        scanned = ScannedUploads(uploads, without=merged, columns=IN_BOTH)
+        number = self._ledger.next_generation
+        scanned = ScannedUploads(uploads, without=self._merged.read(number), columns=IN_BOTH)
         records, has_id = scanned.records_of(scanned.accepted), F.col("transaction_id").isNotNull()
         arrived = records.where(has_id).withColumn("times_seen", F.lit(1))
         latest = F.max_by(F.struct(*self._VALUES, *self._RECENCY), F.struct(*self._RECENCY))
@@ -180,15 +176,18 @@ class UploadedLedgers:
             .agg(latest.alias("latest"), F.sum("times_seen").alias("times_seen"))
             .select(*self._KEYS, "latest.*", "times_seen")
         )
-        # Uploads are listed under the ledger version that will hold them, and count as merged once it exists.
-        this_version = self._spark.range(version, version + 1, numPartitions=1).toDF("version")
+        # Uploads are listed under the generation that will hold them, and count as merged once it exists.
         together(
             self._spark,
-            lambda: self._merged.put(scanned.accepted.withColumn("version", F.lit(version)), removing=this_version),
-            lambda: self.rejected.put(scanned.rejected),
-            lambda: self.without_id.put(records.where(~has_id)),
+            lambda: self._merged.append(scanned.accepted, number),
+            lambda: self.rejected.append(_not_yet_in(self.rejected.read(number), scanned.rejected), number),
+            lambda: self.without_id.append(records.where(~has_id), number),
         )
-        self._ledger.put(upserts, version)
+        self._ledger.upsert(materialize(upserts), self._KEYS)
 
     def read(self) -> DataFrame:
         return self._ledger.read().drop("uploaded_at", "record_no")
+
+
+def _not_yet_in(stored: DataFrame, uploads: DataFrame) -> DataFrame:
+    return uploads.join(stored.select("upload_id"), "upload_id", "anti")

@@ -37,7 +37,7 @@ def review_uploads(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store and return the matches of each account's latest accepted upload."""
     store = ReviewStore(spark, inputs.output_folder(spark, output_dir))
     store.update(inputs.uploads(spark, data_dir), inputs.word_model(spark, data_dir))
-    return store.matches.read()
+    return store.matches()
 
 
 def merge_uploaded_ledgers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Up to this many wanted values of a column go into the filter that Spark pushes down to Parquet.
-PUSHED_VALUES = 2000
+PUSHED_VALUES = 1000
+
+# Parquet checks a page against each value of a list this short, but only against the range of a longer one.
+_SHORT_LIST = 10
 
 # Parquet skips whole pages, so a lookup reads at least this many rows per key.
 PAGE_ROWS = 2000
@@ -33,6 +36,14 @@ def narrowed_to(table: DataFrame, wanted: DataFrame) -> DataFrame:
     for name in wanted.columns:
         values = [value for (value,) in wanted.select(name).distinct().limit(PUSHED_VALUES + 1).collect()]
         if len(values) <= PUSHED_VALUES:
-            known = F.col(name).isin([value for value in values if value is not None])
-            table = table.where(known | F.col(name).isNull() if None in values else known)
+            column, known = F.col(name), [value for value in values if value is not None]
+            # The one long list is the quick test of a row, and the short ones let Parquet skip pages.
+            listed = column.isin(known) & _in_short_lists(column, known)
+            table = table.where(listed | column.isNull() if None in values else listed)
     return table
+
+
+def _in_short_lists(column: Column, values: Sequence) -> Column:
+    if len(values) <= _SHORT_LIST:
+        return column.isin(values)
+    return _in_short_lists(column, values[::2]) | _in_short_lists(column, values[1::2])

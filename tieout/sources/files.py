@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system and path object for `path`."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -16,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def file_bytes(spark: SparkSession, uri: str) -> int:
+    """The size of one of a DataFrame's `inputFiles`."""
+    system, location = locate(spark, unquote(uri))
+    return system.getFileStatus(location).getLen()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether Spark has finished writing the table in `folder`."""
     return exists(spark, f"{folder}/_SUCCESS")
@@ -36,9 +44,3 @@ def check_replaceable(spark: SparkSession, folder: str) -> None:
         written_by_spark = system.globStatus(locate(spark, f"{folder}/{{part-*,_*,.*}}")[1])
         if len(written_by_spark) < len(system.listStatus(location)):
             raise FileExistsError(f"{folder} holds files that are not an earlier output")
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
-    system, location = locate(spark, path)
-    system.create(location, True).close()

@@ -1,148 +1,89 @@
-"""Parquet tables that take appends, upserts and deletions, safely repeatable after a stop.
+"""Plain Parquet tables that jobs keep between runs: appended batch by batch, or written anew as generations.
 
-Every update goes to a folder of its own and counts once its marker exists. Nothing is rewritten in place, so
-an update costs what it changes, and a reader never sees half of one.
+Every write goes to a numbered folder of its own, which counts once Spark has finished it. A job that was stopped
+writes the same number again, so nothing is lost or doubled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tieout.operators.frames import stack
-from tieout.operators.skew import join_lookup
-from tieout.sources.files import children, locate, touch
-from tieout.sources.tables import read_folders
+from tieout.sources.files import children, is_complete, locate
+from tieout.sources.tables import read_folders, save_table
 
-SNAPSHOT_EVERY = 32
 
-_CHANGES = "changes"
+class BatchTable:
+    """An append-only table at `path`, partitioned by `batch`. Each batch is sorted by the `lookup_keys`, if any."""
 
-
-@dataclass(frozen=True)
-class Buckets:
-    """A division of rows by a hash of `column`, so that the rows of a few values can be read without the rest."""
-
-    column: str = "account_id"
-    count: int = 16
+    def __init__(self, spark: SparkSession, path: str, schema: str, lookup_keys: Sequence[str] = ()):
+        self._spark, self._path, self._schema, self._lookup_keys = spark, path, schema, lookup_keys
 
     @property
-    def name(self) -> str:
-        return f"bucket_of_{self.count}"
+    def next_batch(self) -> int:
+        return _newest(self._spark, self._path) + 1
 
-    @property
-    def number(self) -> Column:
-        return F.pmod(F.hash(F.col(self.column).cast("string")), F.lit(self.count)).alias(self.name)
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        batch = self.next_batch if batch is None else batch
+        save_table(_conformed(rows, self._schema), f"{self._path}/batch={batch}", self._lookup_keys)
 
-    def touched_by(self, rows: DataFrame) -> list[int]:
-        return [number for (number,) in rows.select(self.number).distinct().collect()]
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those of the batches `before` a number."""
+        return self.read_numbered(before).drop("batch")
 
+    def read_numbered(self, before: int | None = None) -> DataFrame:
+        """The same with each row's `batch`."""
+        before = self.next_batch if before is None else before
+        rows = read_folders(self._spark, [self._path] if before else [], f"{self._schema}, batch bigint")
+        return rows.where(F.col("batch") < before)
 
-class StoredTable:
-    """A table at `path` whose updates are versions with ascending numbers.
 
-    With `keys`, a version replaces all earlier rows of the keys it names; a key may have many rows, and null
-    is a key like any other. Without, versions only append. Every `snapshot_every` updates are folded together:
-    into a snapshot of the current rows or, if they only append, into one more pack. What the fold before that
-    superseded is then removed, as far as this object wrote it; the rest may be archived.
+class GenerationTable:
+    """A table at `path` whose rows change, and which is therefore written whole. The newest generation is read.
+
+    The one before it is kept for a job that has to repeat its last step. Older ones are removed as far as this object
+    wrote them; those of earlier runs may be archived.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str] = (),
-        snapshot_every: int = SNAPSHOT_EVERY,
-        buckets: Buckets | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark, self._path, self._schema = spark, path, schema
-        self._keys, self._snapshot_every, self._buckets = list(keys), snapshot_every, buckets
-        self._fields = StructType.fromDDL(schema).fields
-        self._folds = "snapshots" if keys else "packs"
-        self._written: set[tuple[str, int]] = set()
+        self._written: set[int] = set()
 
     @property
-    def next_version(self) -> int:
-        return max(self._versions(_CHANGES), default=-1) + 1
-
-    def has(self, version: int) -> bool:
-        return version < self.next_version
-
-    def put(self, rows: DataFrame, version: int | None = None, removing: DataFrame | None = None) -> None:
-        """Store `rows` and drop the earlier rows of the keys in `removing`. A stored version is left as it is."""
-        version = self.next_version if version is None else version
-        if self.has(version):
-            return
-        self._commit(_CHANGES, version, rows, removing)
-        folded = max(self._versions(self._folds), default=-1)
-        loose = [self._folder(_CHANGES, number) for number in self._versions(_CHANGES) if number > folded]
-        if len(loose) >= self._snapshot_every:
-            self._commit(self._folds, version, self.read() if self._keys else self._scan(loose))
-            self._expire(folded)
-
-    def read(self, before: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
-        """The current rows, or those before a recent version. With `buckets`, the rows of others may be left out."""
-        layers = self._layers(before)
-        rows = self._scan(layers, buckets)
-        if self._keys and len(layers) > 1:
-            key = F.struct(*self._keys).alias("_key")
-            newest = self._scan(layers[1:], buckets).groupBy(key).agg(F.max("_version").alias("_newest"))
-            rows = join_lookup(rows.select("*", key), newest, ["_key"], "left").where("nvl(_version = _newest, true)")
-        return rows.where(~F.col("_removed")).drop("_key", "_newest", "_version", "_removed")
-
-    def _commit(self, kind: str, version: int, rows: DataFrame, removing: DataFrame | None = None) -> None:
-        rows = rows.withColumn("_removed", F.lit(False))
-        if removing is not None:
-            rows = stack(rows, removing.select(*self._keys, F.lit(True).alias("_removed")))
-        typed = [F.col(field.name).cast(field.dataType) for field in self._fields]
-        stamped = rows.select(*typed, "_removed", F.lit(version).cast("bigint").alias("_version"))
-        writer = stamped.write
-        if self._buckets:
-            writer = stamped.select("*", self._buckets.number).write.partitionBy(self._buckets.name)
-        writer.mode("overwrite").parquet(self._folder(kind, version))
-        touch(self._spark, self._marker(kind, version))
-        self._written.add((kind, version))
-
-    def _expire(self, fold: int) -> None:
-        for kind, version in sorted(self._written):
-            if version <= fold if kind == _CHANGES else version < fold and self._keys:
-                for path in (self._marker(kind, version), self._folder(kind, version)):
-                    system, location = locate(self._spark, path)
-                    system.delete(location, True)
-                self._written.remove((kind, version))
-
-    def _versions(self, kind: str, before: int | None = None) -> list[int]:
-        stored = sorted(int(name) for name in children(self._spark, f"{self._path}/_committed/{kind}"))
-        return [version for version in stored if before is None or version < before]
-
-    def _layers(self, before: int | None) -> list[str]:
-        """The folders that make up the table, oldest first."""
-        folds = self._versions(self._folds, before)
-        changes = [version for version in self._versions(_CHANGES, before) if version > max(folds, default=-1)]
-        folders = [self._folder(self._folds, version) for version in (folds[-1:] if self._keys else folds)]
-        return folders + [self._folder(_CHANGES, version) for version in changes]
-
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self._path}/{kind}/{version}"
-
-    def _marker(self, kind: str, version: int) -> str:
-        return f"{self._path}/_committed/{kind}/{version}"
-
-    def _scan(self, folders: Sequence[str], buckets: Collection[int] | None = None) -> DataFrame:
-        if buckets is not None:
-            folders = [part for folder in folders for part in self._parts(folder, buckets)]
-        schema = f"{self._schema}, _removed boolean, _version bigint"
-        return read_folders(self._spark, folders, schema, recursiveFileLookup=True)
-
-    def _parts(self, folder: str, buckets: Collection[int]) -> list[str]:
-        """The wanted buckets of a version, or all of it if it was divided in another way."""
-        prefix = f"{self._buckets.name}="
-        present = [name for name in children(self._spark, folder) if name.startswith(prefix)]
-        if not present:
-            return [folder]
-        return [f"{folder}/{name}" for name in present if int(name.removeprefix(prefix)) in buckets]
+    def next_generation(self) -> int:
+        return _newest(self._spark, self._path) + 1
+
+    def write(self, rows: DataFrame, generation: int | None = None) -> None:
+        generation = self.next_generation if generation is None else generation
+        save_table(_conformed(rows, self._schema), self._folder(generation))
+        self._written.add(generation)
+        for spent in sorted(self._written)[:-2]:
+            system, location = locate(self._spark, self._folder(spent))
+            system.delete(location, True)
+            self._written.remove(spent)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Write the next generation, with `rows` in place of those that have the same never-null `keys`."""
+        self.write(stack(self.read().join(rows.select(*keys), list(keys), "anti"), rows))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those of the generation `before` a number."""
+        before = self.next_generation if before is None else before
+        return read_folders(self._spark, [self._folder(before - 1)] if before else [], self._schema)
+
+    def _folder(self, generation: int) -> str:
+        return f"{self._path}/generation={generation}"
+
+
+def _newest(spark: SparkSession, path: str) -> int:
+    """The number of the last finished folder under `path`, or -1."""
+    numbered = sorted((int(name.partition("=")[2]), name) for name in children(spark, path) if "=" in name)
+    return next((number for number, name in reversed(numbered) if is_complete(spark, f"{path}/{name}")), -1)
+
+
+def _conformed(rows: DataFrame, schema: str) -> DataFrame:
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)))

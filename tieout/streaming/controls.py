@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import CLEARING_DAYS
 from tieout.operators.accounting import daily_totals
-from tieout.operators.frames import stack
+from tieout.operators.frames import first_per, stack
 from tieout.operators.ledgers import BANK, REGISTER, on_side, one_side
 from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
 from tieout.session import together
-from tieout.sources.stored import StoredTable
+from tieout.sources.stored import BatchTable, GenerationTable
 from tieout.streaming.job import StreamJob
 
 _PAYMENT = ["account_id", "amount", "txn_date"]
@@ -22,28 +22,27 @@ _SPAN = ["account_id", "amount", "span"]
 
 
 class DailyTotalsStream(StreamJob):
-    """Keeps both ledgers' totals per account and date, upserting only the days that a batch changed."""
+    """Keeps both ledgers' totals per account and date. A batch stores the days that it changed, whose last ones count."""
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._totals = StoredTable(
+        self._totals = BatchTable(
             spark,
             f"{folder}/totals",
             "account_id bigint, txn_date date, bank_rows bigint, register_rows bigint, "
             "bank_net decimal(28,2), register_net decimal(28,2), net_gap decimal(28,2)",
-            ["account_id", "txn_date"],
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return daily_totals(stream, ["account_id"])
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        self._totals.put(batch, number)
+        self._totals.append(batch, number)
 
     def result(self) -> DataFrame:
-        return self._totals.read()
+        return first_per(self._totals.read_numbered(), ["account_id", "txn_date"], [F.desc("batch")]).drop("batch")
 
 
 class UnclearedEntryStream(StreamJob):
@@ -62,12 +61,11 @@ class UnclearedEntryStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, days: int = CLEARING_DAYS):
         super().__init__(spark, folder)
         self._days = days
-        self._horizons = StoredTable(spark, f"{folder}/horizons", "last_paid date")
-        self._uncleared = StoredTable(
+        self._horizon = GenerationTable(spark, f"{folder}/horizon", "last_paid date")
+        self._uncleared = GenerationTable(
             spark,
             f"{folder}/uncleared",
             "entry_id bigint, account_id bigint, txn_date date, amount decimal(18,2), due_date date, alert boolean",
-            ["entry_id"],
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -81,16 +79,14 @@ class UnclearedEntryStream(StreamJob):
     def absorb(self, batch: DataFrame, number: int) -> None:
         spans = batch.where(F.col("entry_id").isNull()).select(*_SPAN, "first_paid", "last_paid")
         written = batch.where(F.col("entry_id").isNotNull()).select("entry_id", *_PAYMENT, "due_date")
-        waiting = self._uncleared.read(before=number)
+        waiting = stack(written, self._uncleared.read(before=number))
         horizon, cleared = together(
             self.spark,
             lambda: self._advance_horizon(spans, number),
-            lambda: materialize(self._cleared(stack(written, waiting), spans)),
+            lambda: materialize(self._cleared(waiting, spans)),
         )
         overdue = F.col("due_date") < horizon if horizon else F.lit(False)
-        changed = join_lookup(stack(written, waiting.where(overdue & ~F.col("alert"))), cleared, _PAYMENT, "anti")
-        withdrawn = join_lookup(waiting, cleared, _PAYMENT, "semi")
-        self._uncleared.put(changed.withColumn("alert", overdue), number, removing=withdrawn)
+        self._uncleared.write(join_lookup(waiting, cleared, _PAYMENT, "anti").withColumn("alert", overdue), number)
 
     def result(self) -> DataFrame:
         return self._uncleared.read().where("alert").drop("alert")
@@ -98,8 +94,8 @@ class UnclearedEntryStream(StreamJob):
     def _advance_horizon(self, spans: DataFrame, number: int) -> date | None:
         """The latest bank date so far."""
         latest = F.max("last_paid").alias("last_paid")
-        self._horizons.put(spans.agg(latest), number)
-        return self._horizons.read().agg(latest).first().last_paid
+        self._horizon.write(stack(spans, self._horizon.read(before=number)).agg(latest), number)
+        return self._horizon.read().first().last_paid
 
     def _cleared(self, entries: DataFrame, spans: DataFrame) -> DataFrame:
         """The accounts, amounts and dates of the entries that a payment in one of the spans clears."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.text import filled
-from tieout.sources.stored import StoredTable
+from tieout.sources.stored import BatchTable
 from tieout.sources.tables import ENTRY_SCHEMA
 from tieout.streaming.job import StreamJob
 from tieout.text.word_vectors import WordVectorModel
@@ -24,13 +24,13 @@ class DistinctLineStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"account_id bigint, {ENTRY_SCHEMA}, balance decimal(18,2), line_id bigint"
-        self._ledger = StoredTable(spark, f"{folder}/ledger", schema)
+        self._ledger = BatchTable(spark, f"{folder}/ledger", schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return first_arrivals(stream, LINE_CONTENT, F.min("line_id").alias("line_id"))
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        self._ledger.put(batch, number)
+        self._ledger.append(batch, number)
 
     def result(self) -> DataFrame:
         return self._ledger.read()
@@ -45,13 +45,13 @@ class EmbeddingStream(StreamJob):
         super().__init__(spark, folder)
         self._model = model
         schema = "description string, known_words int, embedding array<double>"
-        self._store = StoredTable(spark, f"{folder}/embeddings", schema)
+        self._store = BatchTable(spark, f"{folder}/embeddings", schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return first_arrivals(stream.withColumn("description", filled(F.col("description"))), ["description"])
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        self._store.put(self._model.embed(batch), number)
+        self._store.append(self._model.embed(batch), number)
 
     def result(self) -> DataFrame:
         return self._store.read()

@@ -18,7 +18,7 @@ class StreamJob(ABC):
     """A stream whose checkpoint and tables live in `folder`.
 
     `absorb` stores each table's update under the batch's number. Spark replays an unfinished batch with the same
-    rows and number, so updates that were stored are skipped and the others are made up.
+    rows and number, so each update ends up stored exactly once.
     """
 
     output_mode = "append"

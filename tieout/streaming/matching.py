@@ -11,9 +11,12 @@ from tieout.jobs.uploads import PAIR_SCHEMA, REJECTED_SCHEMA, summarize_uploads,
 from tieout.operators.ledgers import BANK, MATCHED, REGISTER, REQUIRED, Ledgers, as_stacked
 from tieout.operators.search import PartnerSearch
 from tieout.operators.skew import join_lookup
-from tieout.scratch import materialize, pin
+from tieout.scratch import materialize, new_folder, pin
 from tieout.session import together
-from tieout.sources.stored import Buckets, StoredTable
+from tieout.sources.clustered import narrowed_to
+from tieout.sources.files import is_complete
+from tieout.sources.stored import BatchTable
+from tieout.sources.tables import save_table
 from tieout.sources.uploads import ScannedUploads
 from tieout.streaming.job import StreamJob
 from tieout.text.model import TextModel
@@ -22,21 +25,14 @@ from tieout.text.model import TextModel
 class ReportStream(StreamJob):
     """Keeps every account's outcomes current. The input is stacked ledger rows.
 
-    Arrived rows are appended to a stored ledger, and the accounts that received any are reconciled again from their
-    `buckets` of it.
+    Arrived rows are appended to a stored ledger, sorted by account, and the accounts that received any are reconciled
+    again. A filter on those accounts reaches the scan, so a small batch reads a small part of the history.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        model: TextModel,
-        config: MatchConfig = DEFAULT_CONFIG,
-        buckets: Buckets = Buckets(),
-    ):
+    def __init__(self, spark: SparkSession, folder: str, model: TextModel, config: MatchConfig = DEFAULT_CONFIG):
         super().__init__(spark, folder)
         schema = "account_id bigint, side string, row_id bigint, txn_date date, description string, amount decimal(18,2)"
-        self._rows, self._buckets = StoredTable(spark, f"{folder}/ledger_rows", schema, buckets=buckets), buckets
+        self._rows = BatchTable(spark, f"{folder}/ledger_rows", schema, ["account_id"])
         self._report = StoredReport(spark, f"{folder}/report", model, config)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -44,9 +40,9 @@ class ReportStream(StreamJob):
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         _, touched = together(
-            self.spark, lambda: self._rows.put(batch, number), lambda: pin(batch.select("account_id").distinct())
+            self.spark, lambda: self._rows.append(batch, number), lambda: pin(batch.select("account_id").distinct())
         )
-        rows = self._rows.read(buckets=self._buckets.touched_by(touched))
+        rows = narrowed_to(self._rows.read(), touched)
         self._report.refresh(Ledgers.from_stacked(rows, ["account_id"]), touched)
 
     def result(self) -> DataFrame:
@@ -57,8 +53,8 @@ class ProposalStream(StreamJob):
     """Proposes a register entry for each bank line on arrival. The input is the bank feed.
 
     Whether an amount is unique is not known yet, so nothing is seeded and the account's whole register is
-    searched. The lag model is stored on the first run and stays fixed. Both are divided into `buckets`, the
-    register once per run, and a batch reads only those of its accounts.
+    searched. The lag model is stored on the first run and stays fixed. Both are sorted by account, the register once
+    per run, and a batch reads only the pages of its accounts.
     """
 
     def __init__(
@@ -69,30 +65,26 @@ class ProposalStream(StreamJob):
         lags: DataFrame,
         model: TextModel,
         config: MatchConfig = DEFAULT_CONFIG,
-        buckets: Buckets = Buckets(),
     ):
         super().__init__(spark, folder)
-        self._model, self._config, self._buckets = model, config, buckets
-        entries = as_stacked(register, REGISTER, ["account_id"], MATCHED).select("*", buckets.number)
-        self._register = materialize(entries, partition_by=[buckets.name])
-        lag_schema = "account_id bigint, lag_days int, p_date double"
-        self._lags = StoredTable(spark, f"{folder}/lags", lag_schema, buckets=buckets)
-        self._lags.put(lags, version=0)
+        self._model, self._config, scope = model, config, ["account_id"]
+        self._register = save_table(as_stacked(register, REGISTER, scope, MATCHED), new_folder(spark, "register"), scope)
+        if not is_complete(spark, f"{folder}/lags"):
+            save_table(lags.select(*scope, "lag_days", "p_date"), f"{folder}/lags", scope)
+        self._lags = spark.read.parquet(f"{folder}/lags")
         schema = "account_id bigint, line_id bigint, entry_id bigint, confidence_score double, is_anomaly boolean"
-        self._proposals = StoredTable(spark, f"{folder}/proposals", schema)
+        self._proposals = BatchTable(spark, f"{folder}/proposals", schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return as_stacked(stream, BANK, ["account_id"], MATCHED)
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         touched = pin(batch.select("account_id").distinct())
-        buckets = self._buckets.touched_by(touched)
-        register = self._register.where(F.col(self._buckets.name).isin(buckets))
-        entries = join_lookup(register, touched, ["account_id"], "semi").select(*batch.columns)
-        ledgers = Ledgers.from_stacked(batch.union(entries), ["account_id"])
-        matches = PartnerSearch(ledgers.stacked(), self._model, self._config).matches(self._lags.read(buckets=buckets))
+        entries = join_lookup(narrowed_to(self._register, touched), touched, ["account_id"], "semi")
+        ledgers = Ledgers.from_stacked(batch.unionByName(entries), ["account_id"])
+        matches = PartnerSearch(ledgers.stacked(), self._model, self._config).matches(narrowed_to(self._lags, touched))
         proposals = ledgers.per_bank_row(matches, "entry_id", "confidence_score")
-        self._proposals.put(proposals.withColumn("is_anomaly", F.col("entry_id").isNull()), number)
+        self._proposals.append(proposals.withColumn("is_anomaly", F.col("entry_id").isNull()), number)
 
     def result(self) -> DataFrame:
         return self._proposals.read()
@@ -104,28 +96,28 @@ class UploadStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model: TextModel, config: MatchConfig = DEFAULT_CONFIG):
         super().__init__(spark, folder)
         self._model, self._config = model, config
-        self.reports = StoredTable(
+        self.reports = BatchTable(
             spark,
             f"{folder}/reports",
             "upload_id bigint, account_id bigint, bank_record_no int, register_record_no int, match_type string, "
             f"confidence_score double, amount decimal(18,2), {PAIR_SCHEMA}",
         )
-        self.summaries = StoredTable(
+        self.summaries = BatchTable(
             spark,
             f"{folder}/summaries",
             "upload_id bigint, account_id bigint, status string, seeds bigint, scored_matches bigint, "
             "bank_anomalies bigint, register_anomalies bigint, precision double, recall double, f1 double",
         )
-        self.rejected = StoredTable(spark, f"{folder}/rejected", REJECTED_SCHEMA)
+        self.rejected = BatchTable(spark, f"{folder}/rejected", REJECTED_SCHEMA)
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         scanned = ScannedUploads(batch, columns=REQUIRED)
         reports = materialize(upload_reports(scanned, self._model, self._config))
         together(
             self.spark,
-            lambda: self.reports.put(reports, number),
-            lambda: self.summaries.put(summarize_uploads(scanned, reports), number),
-            lambda: self.rejected.put(scanned.rejected, number),
+            lambda: self.reports.append(reports, number),
+            lambda: self.summaries.append(summarize_uploads(scanned, reports), number),
+            lambda: self.rejected.append(scanned.rejected, number),
         )
 
     def result(self) -> DataFrame:

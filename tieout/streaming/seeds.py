@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tieout.operators.frames import stack, sum_counts
 from tieout.operators.lags import lag_shares
 from tieout.operators.seeding import tally_amounts
-from tieout.sources.stored import Buckets, StoredTable
+from tieout.sources.clustered import narrowed_to
+from tieout.sources.stored import BatchTable, GenerationTable
 from tieout.streaming.job import StreamJob
 
 _AMOUNT = ["account_id", "amount"]
@@ -17,43 +18,49 @@ _AMOUNT = ["account_id", "amount"]
 class SeedStream(StreamJob):
     """Keeps the unique-amount pairs, withdrawing one when its amount recurs on either side.
 
-    Spark's state is one fixed-size tally per account and amount, however often that amount occurs.
+    Spark's state is one fixed-size tally per account and amount, however often that amount occurs. An amount that
+    has recurred never seeds again, so the current pairs are all that were found, less those of such amounts.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: Buckets | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "account_id bigint, line_id bigint, entry_id bigint, amount decimal(18,2), lag_days int"
-        self.seeds = StoredTable(spark, f"{folder}/seeds", schema, _AMOUNT, buckets=buckets)
+        self._found = BatchTable(spark, f"{folder}/seeds", schema, ["account_id"])
+        self._recurred = BatchTable(spark, f"{folder}/recurred", "account_id bigint, amount decimal(18,2)", ["account_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         on_both_sides = tally_amounts(stream, ["account_id"]).where("bank_count > 0 AND register_count > 0")
         return on_both_sides.select(*_AMOUNT, "line_id", "entry_id", "lag_days", "shared_unique")
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        # Removing an amount that never was a seed does no harm, so the stored seeds need not be read.
-        self.seeds.put(batch.where("shared_unique"), number, removing=batch.where("NOT shared_unique"))
+        self._recurred.append(batch.where("NOT shared_unique"), number)
+        self._found.append(batch.where("shared_unique"), number)
 
     def result(self) -> DataFrame:
-        return self.seeds.read()
+        return self._seeds()
+
+    def _seeds(self, before: int | None = None) -> DataFrame:
+        found = self._found.read(before)
+        return found.join(self._recurred.read(before), _AMOUNT, "anti").select(*found.columns)
 
 
 class LagModelStream(SeedStream):
     """Keeps each bank's lag model, adding new seeds to its counts and subtracting withdrawn ones.
 
-    Only the `buckets` of the accounts in which an amount recurred are searched for withdrawn seeds.
+    Only the accounts in which an amount recurred are searched for withdrawn seeds.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, accounts: DataFrame, buckets: Buckets = Buckets()):
-        super().__init__(spark, folder, buckets)
-        self._banks, self._buckets = accounts.select("account_id", "bank_code"), buckets
-        self._counts = StoredTable(spark, f"{folder}/lags", "bank_code string, lag_days int, n bigint", ["bank_code"])
+    def __init__(self, spark: SparkSession, folder: str, accounts: DataFrame):
+        super().__init__(spark, folder)
+        self._banks = accounts.select("account_id", "bank_code")
+        self._counts = GenerationTable(spark, f"{folder}/lags", "bank_code string, lag_days int, n bigint")
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         super().absorb(batch, number)
         found, recurred = batch.where("shared_unique"), batch.where("NOT shared_unique")
-        withdrawn = self.seeds.read(number, self._buckets.touched_by(recurred)).join(recurred, _AMOUNT, "semi")
+        withdrawn = narrowed_to(self._seeds(before=number), recurred.select("account_id")).join(recurred, _AMOUNT, "semi")
         changes = (
             stack(found.withColumn("n", F.lit(1)), withdrawn.withColumn("n", F.lit(-1)))
             .where(F.col("lag_days").isNotNull())
@@ -61,7 +68,7 @@ class LagModelStream(SeedStream):
             .join(self._banks, "account_id", "left")
         )
         counts = sum_counts(stack(self._counts.read(before=number), changes), ["bank_code", "lag_days"], ["n"])
-        self._counts.put(counts, number)
+        self._counts.write(counts, number)
 
     def result(self) -> DataFrame:
         return lag_shares(self._counts.read().where(F.col("n") > 0), ["bank_code"])
