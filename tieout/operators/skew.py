@@ -6,33 +6,30 @@ whose rows are near copies. The operators here count rows and salt explicitly.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.scratch import PINNED_ROWS, pin
 from tieout.session import task_count
+from tieout.sources.files import file_bytes
 
 # A join key is salted from about this many rows, which are estimated from this share of the rows.
 HOT_KEY_ROWS = 10_000
 HOT_KEY_SAMPLE = 0.01
 
-# A table of this size is broadcast even if the session has turned automatic broadcasts off.
-TINY_BYTES = 16 * 1024
-
 
 def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join of distinct `rows`, whose keys may be hot, with few `table` rows per key.
 
-    The table is broadcast if its size is within the session's threshold. Otherwise the hottest keys are spread
-    over many tasks, which costs one more pass over the keys of `rows`.
+    Spark chooses how to join. The hottest keys are spread over many tasks in case it shuffles, which costs one more
+    pass over the keys of `rows`. That is saved where the table's files are small enough for Spark to broadcast.
     """
     keys = list(keys)
-    if _fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
-    hot = _hot_keys(rows, keys)
-    if hot.isEmpty():
+    if _are_small(table.sparkSession, table.inputFiles()) or (hot := _hot_keys(rows, keys)).isEmpty():
         return rows.join(table, keys, how)
     salted_rows, salted_table = (
         _with_salts(frame, hot, keys).select(*frame.columns, salt.alias("_salt"))
@@ -43,7 +40,8 @@ def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
 def flag_hot(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add column `name`: true on the rows of the hottest keys, each of which is sure to have over a hundred rows."""
-    if _fits_broadcast(rows.select(*keys)) or (hot := _hot_keys(rows, keys)).isEmpty():
+    files = rows.inputFiles()
+    if (files and _are_small(rows.sparkSession, files)) or (hot := _hot_keys(rows, keys)).isEmpty():
         return rows.withColumn(name, F.lit(False))
     return _with_salts(rows, hot, keys).select(*rows.columns, F.col("_salts").isNotNull().alias(name))
 
@@ -90,14 +88,11 @@ def _with_salts(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFra
     return rows.withColumn("_hot_key", F.struct(*keys)).join(F.broadcast(hot), "_hot_key", "left")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Judged by the optimizer's size, which starts from the real size of the files or of the inlined rows.
-
-    That size does not allow for the rows that a generator adds, so it is not trusted above one.
-    """
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    plan = table._jdf.queryExecution().optimizedPlan()
-    return int(str(plan.stats().sizeInBytes())) <= max(threshold, TINY_BYTES) and "Generate " not in plan.toString()
+def _are_small(spark: SparkSession, files: Sequence[str]) -> bool:
+    """Whether the files together are within the session's broadcast threshold. Nothing is if that is turned off."""
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()).groups()
+    limit = int(number) * 1024 ** " kmgtp".index(unit)
+    return all(total <= limit for total in accumulate((file_bytes(spark, file) for file in files), initial=0))
 
 
 def _one_salt(*columns: Column | str) -> Column:
