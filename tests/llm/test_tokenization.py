@@ -6,6 +6,8 @@ import os
 from functools import cache
 from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -13,7 +15,7 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import CLASHING, documents, prose, read_rows
-from tieout.llm.byte_pairs import Encoder
+from tieout.llm.byte_pairs import Encoder, Strings
 from tieout.llm.queries import RANKS_FILE, token_round_trip
 from tieout.llm.tokenization import SPLIT_PATTERN, Tokenizer, read_ranks
 from tieout.sources.tables import read_table
@@ -30,12 +32,12 @@ def library(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def plain_merges(data: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
+def plain_merges(data: bytes, ranks: dict[bytes, int]) -> list[int]:
     parts = [bytes([byte]) for byte in data]
     while offers := [(ranks[a + b], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
         at = min(offers)[1]
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
-    return tuple(ranks[part] for part in parts)
+    return [ranks[part] for part in parts]
 
 
 @pytest.mark.concurrent
@@ -48,19 +50,24 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, folders, tables):
     assert_same_rows(token_round_trip(spark, folders[tables]), expected)
 
 
-@settings(max_examples=400, deadline=None)
-@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True, min_size=4), st.text("ab", min_size=6, max_size=60))
-def test_joining_halves_equals_merging_the_whole_under_any_ranks(tokens, text):
+@settings(max_examples=200, deadline=None, database=None)
+@given(
+    st.lists(st.text("ab", min_size=2, max_size=5), unique=True, min_size=4),
+    st.lists(st.text("ab", min_size=6, max_size=60), min_size=1),
+)
+def test_joining_halves_equals_merging_the_whole_under_any_ranks(tokens, texts):
     ranks = {**BYTES, **{token.encode(): 256 + rank for rank, token in enumerate(tokens)}}
-    assert Encoder(ranks).piece(text.encode()) == plain_merges(text.encode(), ranks)
+    encoder, pieces = Encoder(ranks), Strings.of(pa.array(texts))
+    assert encoder.ids(pieces, encoder.marks(pieces)).to_pylist() == [plain_merges(t.encode(), ranks) for t in texts]
 
 
 def test_one_byte_at_the_seam_can_change_every_token():
     letters = bytes(range(40))
-    ranks = {**BYTES, **{letters[at : at + 2]: 256 + at for at in range(39)}}
-    left, right = (plain_merges(half, ranks) for half in (letters[:1], letters[1:]))
-    joined = Encoder(ranks).join(left, right)
-    assert joined == plain_merges(letters, ranks) and not set(joined) & set(left + right)
+    encoder = Encoder({**BYTES, **{letters[at : at + 2]: 256 + at for at in range(39)}})
+    apart = Strings.of(pa.array([letters[:1], letters[1:]]))
+    marks = encoder.marks(apart)
+    joined = encoder.joined(apart.data, marks, *np.array([[0], [1], [40]]))
+    assert marks.tolist() == [1, 1] + [0, 1] * 19 and joined.tolist() == [1, 0] * 20
 
 
 @pytest.mark.concurrent

@@ -5,81 +5,114 @@ first. Call two tokens *settled* if encoding their bytes gives just those two ag
 its bytes exactly if all neighbours in it are settled: until some merge first crosses a border, the merges on either
 side of it happen in the same order as they do for that pair alone. So a join need only re-encode a window around the
 seam, and grow it until both of its ends are settled with the tokens outside, which then provably stay as they are.
+
+An encoding is held as *marks*, a flag on every byte that starts a token. All seams of one level are joined at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence, Sized
+from collections.abc import Mapping
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tieout.arrays import expand_ranges
+
+# Together these keep the remembered windows within some tens of megabytes.
+MEMO_WINDOWS = 2**17
+MEMO_WINDOW_BYTES = 32
+
 
-# Parts the pieces of a text, between which nothing merges. UTF-8 never uses this byte.
-BREAK = b"\xff"
+class Strings(NamedTuple):
+    """Byte strings in one buffer: string i is `data[bounds[i]:bounds[i + 1]]`."""
 
-# Together these keep a memo within some tens of megabytes.
-MEMO_ENTRIES = 2**18
-MEMO_KEY_LENGTH = 32
+    data: np.ndarray
+    bounds: np.ndarray
 
-Tokens = tuple[int, ...]
+    @classmethod
+    def of(cls, strings: pa.Array) -> Strings:
+        _, offsets, data = strings.buffers()
+        bounds = np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset).astype(np.intp)
+        return cls(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
-# The encoding of any stretch of a text whose pieces are marked by `BREAK`. Its first and last item belong to pieces
-# that may go on beyond the stretch, and are one and the same if it has no break. The items between are final.
-Stretch = list[Tokens]
+    def as_arrow(self) -> pa.Array:
+        buffers = [None, pa.py_buffer(self.bounds.astype(np.int32)), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.binary(), len(self.bounds) - 1, buffers)
 
 
 class Encoder:
-    """Encodes by the `ranks` of a vocabulary that has every single byte, and remembers recent short inputs."""
+    """Encodes by the `ranks` of a vocabulary that has every single byte."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
-        self._ranks, self._spelling = ranks, {rank: token for token, rank in ranks.items()}
-        self._fragment, self._window = _memoized(self._by_halves), _memoized(self._merged_anew)
-        self.piece = _memoized(self._whole_piece)
-
-    def stretch(self, marked: bytes) -> Stretch:
-        first, *rest = marked.split(BREAK)
-        if not rest:
-            return [self._fragment(first)]
-        return [self._fragment(first), tuple(chain.from_iterable(map(self.piece, rest[:-1]))), self._fragment(rest[-1])]
-
-    def joined(self, stretches: Sequence[Stretch]) -> Stretch:
-        """The encoding of one or more neighbouring stretches together."""
-        if len(stretches) == 1:
-            return stretches[0]
-        half = len(stretches) // 2
-        (*before, left), (right, *after) = self.joined(stretches[:half]), self.joined(stretches[half:])
-        seam = self.join(left, right)
-        if before and after and (rank := self._ranks.get(self._spelled(seam))) is not None:
-            seam = (rank,)
-        return [*before, seam, *after]
-
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The encoding of the bytes of two encodings in a row."""
-        if not (left and right):
-            return left + right
-        back = ahead = 1
-        while True:
-            middle = self._window(left[-back:] + right[:ahead])
-            starts_well = back >= len(left) or self._window(pair := (left[-back - 1], middle[0])) == pair
-            ends_well = ahead >= len(right) or self._window(pair := (middle[-1], right[ahead])) == pair
-            if starts_well and ends_well:
-                return left[:-back] + middle + right[ahead:]
-            back, ahead = back if starts_well else 2 * back, ahead if ends_well else 2 * ahead
-
-    def _whole_piece(self, piece: bytes) -> Tokens:
-        """A piece that is in the vocabulary is that token, even if no merges lead to it."""
-        rank = self._ranks.get(piece)
-        return self._by_halves(piece) if rank is None else (rank,)
-
-    def _by_halves(self, data: bytes) -> Tokens:
-        if half := len(data) // 2:
-            return self.join(self._fragment(data[:half]), self._fragment(data[half:]))
-        return (self._ranks[data],) if data else ()
-
-    def _merged_anew(self, window: Tokens) -> Tokens:
-        data, rank_of = self._spelled(window), self._ranks.get
-        size = len(data)
+        self._ranks, self._remembered = ranks, lru_cache(MEMO_WINDOWS)(self._merged)
+
+    def marks(self, strings: Strings) -> np.ndarray:
+        """Encode each string from the encodings of its halves. Equal halves are encoded once."""
+        starts, stops = strings.bounds[:-1], strings.bounds[1:]
+        if (stops - starts <= 1).all():
+            return np.ones(len(strings.data), np.uint8)
+        seams = (starts + stops) // 2
+        halves = Strings(strings.data, np.append(0, np.column_stack([seams, stops]))).as_arrow().dictionary_encode()
+        distinct = Strings.of(halves.dictionary)
+        marks = Strings.of(Strings(self.marks(distinct), distinct.bounds).as_arrow().take(halves.indices)).data
+        return self.joined(strings.data, marks, starts, seams, stops)
+
+    def joined(
+        self, data: np.ndarray, marks: np.ndarray, starts: np.ndarray, seams: np.ndarray, stops: np.ndarray
+    ) -> np.ndarray:
+        """Turn the `marks` of each two neighbours, start to seam and seam to stop, into those of the two together."""
+        cuts, marks = np.flatnonzero(np.append(marks, True)), marks.copy()
+        first, seam, last = np.searchsorted(cuts, np.stack([starts, seams, stops])[:, (starts < seams) & (seams < stops)])
+        low, high = seam - 1, seam + 1
+        while len(seam):
+            windows, owners, places = self._windows(data, cuts[low], cuts[high])
+            own_cuts, shifts = np.flatnonzero(np.append(windows.data, True)), cuts[low] - windows.bounds[:-1]
+            edges = np.searchsorted(own_cuts, windows.bounds)
+            first_ends, last_starts = own_cuts[edges[:-1] + 1] + shifts, own_cuts[edges[1:] - 1] + shifts
+            back = self._unsettled(data, low > first, cuts[low - 1], cuts[low], first_ends)
+            ahead = self._unsettled(data, high < last, last_starts, cuts[high], cuts.take(high + 1, mode="clip"))
+            growing = back | ahead
+            marks[places[~growing[owners]]] = windows.data[~growing[owners]]
+            low, high = np.maximum(low - back * (seam - low), first), np.minimum(high + ahead * (high - seam), last)
+            first, low, seam, high, last = (numbers[growing] for numbers in (first, low, seam, high, last))
+        return marks
+
+    def ids(self, pieces: Strings, marks: np.ndarray) -> pa.Array:
+        """Each piece's list of ids. A piece that is in the vocabulary is that token, even if no merges lead to it."""
+        vocabulary, ranks = pa.array(self._ranks.keys(), pa.binary()), pa.array(self._ranks.values(), pa.int32())
+        whole = pc.is_in(pieces.as_arrow(), vocabulary).to_numpy(zero_copy_only=False)
+        marks = np.append(marks & ~whole.repeat(np.diff(pieces.bounds)), True)
+        marks[pieces.bounds] = True
+        cuts = np.flatnonzero(marks)
+        ids = ranks.take(pc.index_in(Strings(pieces.data, cuts).as_arrow(), vocabulary))
+        return pa.ListArray.from_arrays(np.searchsorted(cuts, pieces.bounds).astype(np.int32), ids)
+
+    def _unsettled(
+        self, data: np.ndarray, asked: np.ndarray, starts: np.ndarray, borders: np.ndarray, stops: np.ndarray
+    ) -> np.ndarray:
+        """Among the `asked` pairs of tokens, those whose border does not survive encoding the two together."""
+        pairs, _, _ = self._windows(data, starts[asked], stops[asked])
+        unsettled = np.zeros_like(asked)
+        unsettled[asked] = pairs.data[pairs.bounds[:-1] + (borders - starts)[asked]] == 0
+        return unsettled
+
+    def _windows(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[Strings, ...]:
+        """The marks of each range when encoded on its own, and for every mark its range and its place in `data`."""
+        owners, places = expand_ranges(starts, stops)
+        windows = Strings(data[places], np.append(0, np.cumsum(stops - starts))).as_arrow().dictionary_encode()
+        distinct = windows.dictionary.to_numpy(zero_copy_only=False)
+        marks = [self._remembered(one) if len(one) <= MEMO_WINDOW_BYTES else self._merged(one) for one in distinct]
+        return Strings.of(pa.array(marks, pa.binary()).take(windows.indices)), owners, places
+
+    def _merged(self, window: bytes) -> bytes:
+        """The marks of a window, merge by merge. `ends[i]` is the end of the token that starts at i, and else 0."""
+        size, rank_of = len(window), self._ranks.get
         ends, previous = list(range(1, size + 2)), list(range(-1, size))
-        offers = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(data[at : at + 2])) is not None]
+        offers = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(window[at : at + 2])) is not None]
         heapify(offers)
         while offers:
             _, start, end = heappop(offers)
@@ -87,22 +120,6 @@ class Encoder:
             if middle and ends[middle] == end:
                 ends[start], ends[middle], previous[end] = end, 0, start
                 for low, high in (previous[start], end), (start, ends[end]):
-                    if low >= 0 and high <= size and (rank := rank_of(data[low:high])) is not None:
+                    if low >= 0 and high <= size and (rank := rank_of(window[low:high])) is not None:
                         heappush(offers, (rank, low, high))
-        return tuple([rank_of(data[start:end]) for start, end in enumerate(ends[:size]) if end])
-
-    def _spelled(self, tokens: Tokens) -> bytes:
-        return b"".join(map(self._spelling.__getitem__, tokens))
-
-
-def _memoized[Key: Sized](compute: Callable[[Key], Tokens]) -> Callable[[Key], Tokens]:
-    class Memo(dict):
-        def __missing__(self, key: Key) -> Tokens:
-            tokens = compute(key)
-            if len(key) <= MEMO_KEY_LENGTH:
-                if len(self) >= MEMO_ENTRIES:
-                    self.clear()
-                self[key] = tokens
-            return tokens
-
-    return Memo().__getitem__
+        return bytes(map(bool, ends[:size]))

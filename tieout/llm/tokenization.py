@@ -9,8 +9,8 @@ by level, so the merging of a huge text never rests on one task. Decoding concat
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import chain
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -22,7 +22,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.llm.byte_pairs import BREAK, Encoder
+from tieout.arrays import expand_ranges
+from tieout.llm.byte_pairs import Encoder, Strings
 from tieout.llm.rows import packed, unpacked, whole_text
 from tieout.llm.words import limit_batches
 from tieout.scratch import materialize
@@ -38,6 +39,10 @@ FAN_IN = 8
 # The vocabulary is broadcast, and so may spell at most this many bytes.
 MOST_VOCABULARY_BYTES = 2**26
 
+# UTF-8 never uses this byte, so no longer token has it, and nothing merges across it.
+_BREAK = b"\xff"
+_STRETCH = "struct<data binary, marks binary>"
+
 
 class _Reduction(NamedTuple):
     """How a value is worked out from its segments. A value of a single segment takes all steps at once, as `alone`."""
@@ -71,6 +76,8 @@ class Tokenizer:
     ):
         if any(bytes([byte]) not in ranks for byte in range(256)) or len(set(ranks.values())) < len(ranks):
             raise ValueError("the vocabulary must have every single byte, and no rank twice")
+        if any(_BREAK in token and token != _BREAK for token in ranks):
+            raise ValueError("the vocabulary has a token that cannot occur in UTF-8")
         if sum(map(len, ranks)) > MOST_VOCABULARY_BYTES:
             raise ValueError("the vocabulary is too large to broadcast")
         if segment < 1 or fan_in < 2:
@@ -129,35 +136,60 @@ class Tokenizer:
 
 
 def _encoding(ranks: Broadcast, pattern: str, segment: int) -> _Reduction:
-    def pieces(text: str) -> Iterator[bytes]:
-        return map(str.encode, regex.findall(pattern, text))
+    """Up the tree goes a `_STRETCH`: some of a text's bytes, with a `_BREAK` before each piece, and their marks."""
+    split = partial(regex.findall, pattern, concurrent=False)
 
-    def kernel(kind: str, arrow_kind: pa.DataType, encode: Callable[[Encoder, object], Sequence]) -> Callable:
+    def kernel(kind: str, step: Callable[[Encoder, pa.Array], pa.Array]) -> Callable[[Column], Column]:
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = Encoder(ranks.value)
-            for batch in batches:
-                yield pa.array([encode(encoder, value.as_py()) for value in batch], arrow_kind)
+            return map(partial(step, Encoder(ranks.value)), batches)
 
         return F.arrow_udf(run, kind)
 
-    def whole(encoder: Encoder, text: str) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(encoder.piece, pieces(text))), np.int32)
+    @F.arrow_udf("array<binary>")
+    def segments(texts: pa.Array) -> pa.Array:
+        broken = (_BREAK.join(map(str.encode, ["", *split(text.as_py())])) for text in texts)
+        cut = [[text[start : start + segment] for start in range(0, len(text) or 1, segment)] for text in broken]
+        return pa.array(cut, pa.list_(pa.binary()))
+
+    alone, root = kernel("array<int>", partial(_ids_of_texts, split)), kernel("array<int>", _ids_of_stretches)
+    return _Reduction(alone, segments, kernel(_STRETCH, _leaves), kernel(_STRETCH, _parents), root)
+
+
+def _ids_of_texts(split: Callable[[str], list[str]], encoder: Encoder, texts: pa.Array) -> pa.Array:
+    by_text = [pa.array(split(text.as_py()), pa.binary()) for text in texts]
+    pieces = pa.chunked_array(by_text, pa.binary()).combine_chunks().dictionary_encode()
+    distinct = Strings.of(pieces.dictionary)
+    ids = encoder.ids(distinct, encoder.marks(distinct)).take(pieces.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(np.cumsum([0, *map(len, by_text)])), ids.values)
+
+
+def _leaves(encoder: Encoder, segments: pa.Array) -> pa.Array:
+    data, bounds = Strings.of(segments)
+    marks = encoder.marks(Strings(data, np.union1d(bounds, np.flatnonzero(data == ord(_BREAK)))))
+    return _stretches(data, marks, bounds)
+
+
+def _parents(encoder: Encoder, families: pa.Array) -> pa.Array:
+    """Join each family's children in pairs, then the pairs in pairs, and so on."""
+    (data, bounds), (marks, _) = map(Strings.of, families.flatten().flatten())
+    edges, width = np.cumsum([0, *families.value_lengths().to_numpy()]), 1
+    family, child = expand_ranges(edges[:-1], edges[1:])
+    while (joining := (child - edges[family]) % (2 * width) == width).any():
+        seams, stops = child[joining], np.minimum(child + width, edges[family + 1])[joining]
+        marks, width = encoder.joined(data, marks, bounds[seams - width], bounds[seams], bounds[stops]), 2 * width
+    return _stretches(data, marks, bounds[edges])
+
 
-    def marked_segments(_: Encoder, text: str) -> list[bytes]:
-        marked = BREAK.join([b"", *pieces(text), b""])
-        return [marked[start : start + segment] for start in range(0, len(marked), segment)]
+def _ids_of_stretches(encoder: Encoder, texts: pa.Array) -> pa.Array:
+    (data, bounds), (marks, _) = map(Strings.of, texts.flatten())
+    kept = data != ord(_BREAK)
+    breaks = np.flatnonzero(np.append(~kept, True))
+    ids = encoder.ids(Strings(data[kept], breaks - np.arange(len(breaks))), marks[kept])
+    return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(breaks, bounds)), ids.values)
 
-    def joined(encoder: Encoder, children: Iterable[Iterable[Sequence[int]]]) -> Sequence:
-        return encoder.joined([list(map(tuple, child)) for child in children])
 
-    stretch = "array<array<int>>", pa.list_(pa.list_(pa.int32()))
-    return _Reduction(
-        alone=kernel("array<int>", pa.list_(pa.int32()), whole),
-        segments=kernel("array<binary>", pa.list_(pa.binary()), marked_segments),
-        leaf=kernel(*stretch, Encoder.stretch),
-        parent=kernel(*stretch, joined),
-        root=F.flatten,
-    )
+def _stretches(data: np.ndarray, marks: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.StructArray.from_arrays([Strings(flat, bounds).as_arrow() for flat in (data, marks)], ["data", "marks"])
 
 
 def _decoding(ranks: Broadcast, segment: int) -> _Reduction:
