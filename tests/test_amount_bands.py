@@ -33,8 +33,8 @@ def dense_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
             for _ in range(size):
                 text = draw.choices(texts, (60, 30, 9, 1))[0]
                 amount = draw.choice([draw.randrange(-40, 160) / 2] * 8 + [draw.randrange(9) * 500, None])
-                own = {"description": text, "amount": None if amount is None else Decimal(amount), "account_id": account}
-                rows.append({**own, "txn_date": made_up.day(draw.choice(days))})
+                own = {"description": text, "amount": None if amount is None else Decimal(amount)}
+                rows.append({**own, "account_id": account, "txn_date": made_up.day(draw.choice(days))})
         return [{**row, row_id: id_} for row, id_ in zip(rows, draw.sample(range(-999, 999), len(rows)))]
 
     tables = {
@@ -52,11 +52,12 @@ def dense_run(spark, dense_dir):
 
 @pytest.mark.parametrize(("seeker", "keep", "floor"), [(BANK, 1, 0.5), (REGISTER, 2, NO_FLOOR)])
 def test_bands_give_the_all_pairs_answer(dense_dir, dense_run, seeker, keep, floor):
-    weightings, pairs = (Weights(), Weights(-0.2, 0.1, 3.0), Weights(0.6, 0.3, 0.0)), BruteForce(dense_dir).residual_pairs
+    weightings = Weights(), Weights(-0.2, 0.1, 3.0), Weights(0.6, 0.3, 0.0)
     banded = AmountBands(dense_run.residual, CONFIG, seeker).cut(Goal(weightings, keep, floor))
     bands = dict(banded.groupBy("account_id").agg(F.count_distinct(BAND)).collect())
     assert bands[1] > 4 and bands[2] == 1
-    found = PartnerSearch(dense_run.residual, dense_run.model, CONFIG, seeker).best(dense_run.lags, keep, floor, weightings)
+    search = PartnerSearch(dense_run.residual, dense_run.model, CONFIG, seeker)
+    found, pairs = search.best(dense_run.lags, keep, floor, weightings), BruteForce(dense_dir).residual_pairs
     best = (top_pairs(pairs, keep, floor, weights, ROW_ID[seeker]) for weights in weightings)
     assert_same_rows(found.select(*RANKED, "weighting"), [(*row, n) for n, rows in enumerate(best) for row in rows])
 

@@ -51,7 +51,7 @@ def test_a_ledgers_own_columns_come_through_a_whole_run_whatever_their_names(spa
 @pytest.mark.parametrize("tiles", [TileSizes(), TileSizes(1, 1, 1, unpruned_blocks=0)])
 def test_amounts_finer_than_cents_are_neither_seeded_nor_scored_as_equal(spark, tiles):
     def ledger(row_id: str, money: str, amounts: list[str]):
-        rows = [(1, n, None, day(0), *row) for n, row in enumerate(zip(("east", "north", "west"), map(Decimal, amounts)))]
+        rows = [(1, n, None, day(0), text, Decimal(amounts[n])) for n, text in enumerate(("east", "north", "west"))]
         columns = f"transaction_id string, txn_date date, description string, amount {money}"
         return spark.createDataFrame(rows, f"account_id long, {row_id} long, {columns}")
 

@@ -88,4 +88,5 @@ def test_exports_from_files_to_reports(spark, tmp_path):
     parts = tmp_path.glob("audit_report_csv/*.csv")
     written = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
     assert len(written) == 3 and list(written[0]) == report.columns[:-2]
-    assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")).select("upload_id", "status"), [(1, "bad_records")])
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert_same_rows(quarantine.select("upload_id", "status"), [(1, "bad_records")])

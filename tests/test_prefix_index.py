@@ -64,7 +64,8 @@ def test_every_text_meets_all_that_it_needs_however_far_lists_are_divided(spark,
     rows = grouped(lists_of(spark, needs, register, posting_pairs=0).collect(), lambda row: (row.is_left, row.text))
     lists = {text: {row[LIST] for row in own} for text, own in rows.items()}
     assert not any(WHOLE_LIST in own for own in lists.values())
-    assert all(lists[True, a] & lists[False, b] for (a, b), score in cosines(bank, register).items() if score >= needs[a])
+    needed = [(one, other) for (one, other), score in cosines(bank, register).items() if score >= needs[one]]
+    assert all(lists[True, one] & lists[False, other] for one, other in needed)
 
 
 def test_unrelated_texts_cost_far_less_than_all_pairs_and_grow_far_slower(spark):

@@ -128,7 +128,8 @@ class PublishedReview:
 
 def report_seeds(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The `seeds_and_leftovers` of stacked rows. The number of seeds is logged."""
-    split, seeds = materialize_counting(seeds_and_leftovers(rows, scope), "line_id IS NOT NULL AND entry_id IS NOT NULL")
+    is_seed = "line_id IS NOT NULL AND entry_id IS NOT NULL"
+    split, seeds = materialize_counting(seeds_and_leftovers(rows, scope), is_seed)
     log.info("%d seeds", seeds)
     return split
 

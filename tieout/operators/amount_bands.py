@@ -69,7 +69,7 @@ class AmountBands:
     def _nearest_suffice(self, goal: Goal) -> bool:
         """A nearer amount must score higher even after rounding, unless amounts do not count at all."""
         least_step = 10.0 ** -decimals_of(self._rows.schema["amount"].dataType) / self._config.amount_scale
-        ordered = all(weights.amount == 0 or weights.amount * least_step > 2 / SCORE_UNITS for weights in goal.weightings)
+        ordered = all(weight == 0 or weight * least_step > 2 / SCORE_UNITS for *_, weight in goal.weightings)
         return ordered and not (goal.margin or goal.priced)
 
     @cached_property

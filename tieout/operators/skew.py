@@ -90,7 +90,8 @@ def _with_salts(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFra
 
 def _are_small(spark: SparkSession, files: Sequence[str]) -> bool:
     """Whether the files together are within the session's broadcast threshold. Nothing is if that is turned off."""
-    number, unit = re.match(r"(-?\d+)([kmgtp]?)", spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()).groups()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", threshold.strip().lower()).groups()
     limit = int(number) * 1024 ** " kmgtp".index(unit)
     return all(total <= limit for total in accumulate((file_bytes(spark, file) for file in files), initial=0))
 

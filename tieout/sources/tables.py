@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.sources.clustered import in_key_order, lookup_options
 from tieout.sources.files import check_replaceable
 
-ENTRY_SCHEMA = "transaction_id string, txn_date date, description string, amount decimal(18,2), txn_type string"
+MATCHED_SCHEMA = "txn_date date, description string, amount decimal(18,2)"
+ENTRY_SCHEMA = f"transaction_id string, {MATCHED_SCHEMA}, txn_type string"
 
 FEED_SCHEMAS = {
     "bank_statements": f"line_id bigint, account_id bigint, {ENTRY_SCHEMA}, balance decimal(18,2)",

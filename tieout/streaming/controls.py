@@ -22,7 +22,7 @@ _SPAN = ["account_id", "amount", "span"]
 
 
 class DailyTotalsStream(StreamJob):
-    """Keeps both ledgers' totals per account and date. A batch stores the days that it changed, whose last ones count."""
+    """Keeps both ledgers' totals per account and date. A batch stores new totals for the days that it changed."""
 
     output_mode = "update"
 

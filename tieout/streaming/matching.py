@@ -16,7 +16,7 @@ from tieout.session import together
 from tieout.sources.clustered import narrowed_to
 from tieout.sources.files import is_complete
 from tieout.sources.stored import BatchTable
-from tieout.sources.tables import save_table
+from tieout.sources.tables import MATCHED_SCHEMA, save_table
 from tieout.sources.uploads import ScannedUploads
 from tieout.streaming.job import StreamJob
 from tieout.text.model import TextModel
@@ -31,7 +31,7 @@ class ReportStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, model: TextModel, config: MatchConfig = DEFAULT_CONFIG):
         super().__init__(spark, folder)
-        schema = "account_id bigint, side string, row_id bigint, txn_date date, description string, amount decimal(18,2)"
+        schema = f"account_id bigint, side string, row_id bigint, {MATCHED_SCHEMA}"
         self._rows = BatchTable(spark, f"{folder}/ledger_rows", schema, ["account_id"])
         self._report = StoredReport(spark, f"{folder}/report", model, config)
 
@@ -68,7 +68,8 @@ class ProposalStream(StreamJob):
     ):
         super().__init__(spark, folder)
         self._model, self._config, scope = model, config, ["account_id"]
-        self._register = save_table(as_stacked(register, REGISTER, scope, MATCHED), new_folder(spark, "register"), scope)
+        entries = as_stacked(register, REGISTER, scope, MATCHED)
+        self._register = save_table(entries, new_folder(spark, "register"), scope)
         if not is_complete(spark, f"{folder}/lags"):
             save_table(lags.select(*scope, "lag_days", "p_date"), f"{folder}/lags", scope)
         self._lags = spark.read.parquet(f"{folder}/lags")

@@ -13,6 +13,7 @@ from tieout.sources.stored import BatchTable, GenerationTable
 from tieout.streaming.job import StreamJob
 
 _AMOUNT = ["account_id", "amount"]
+_AMOUNT_SCHEMA = "account_id bigint, amount decimal(18,2)"
 
 
 class SeedStream(StreamJob):
@@ -28,7 +29,7 @@ class SeedStream(StreamJob):
         super().__init__(spark, folder)
         schema = "account_id bigint, line_id bigint, entry_id bigint, amount decimal(18,2), lag_days int"
         self._found = BatchTable(spark, f"{folder}/seeds", schema, ["account_id"])
-        self._recurred = BatchTable(spark, f"{folder}/recurred", "account_id bigint, amount decimal(18,2)", ["account_id"])
+        self._recurred = BatchTable(spark, f"{folder}/recurred", _AMOUNT_SCHEMA, ["account_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         on_both_sides = tally_amounts(stream, ["account_id"]).where("bank_count > 0 AND register_count > 0")
@@ -60,7 +61,8 @@ class LagModelStream(SeedStream):
     def absorb(self, batch: DataFrame, number: int) -> None:
         super().absorb(batch, number)
         found, recurred = batch.where("shared_unique"), batch.where("NOT shared_unique")
-        withdrawn = narrowed_to(self._seeds(before=number), recurred.select("account_id")).join(recurred, _AMOUNT, "semi")
+        earlier = narrowed_to(self._seeds(before=number), recurred.select("account_id"))
+        withdrawn = earlier.join(recurred, _AMOUNT, "semi")
         changes = (
             stack(found.withColumn("n", F.lit(1)), withdrawn.withColumn("n", F.lit(-1)))
             .where(F.col("lag_days").isNotNull())
