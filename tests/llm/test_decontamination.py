@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+import random
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.llm.corpus import documents, frame, prose, read_rows
+from tests.llm.corpus import documents, frame, prose, read_rows, write_tables
 from tieout.llm.bloom import build_filter, may_contain
-from tieout.llm.decontamination import REPARAMETERISED, VERBATIM, LeakConfig, decontaminate, find_leaks, window_matches
+from tieout.llm.decontamination import (
+    REPARAMETERISED,
+    VERBATIM,
+    LeakConfig,
+    decontaminate,
+    find_leaks,
+    find_stock_passages,
+    window_matches,
+)
 from tieout.llm.queries import benchmark_leaks
 
 pytestmark = pytest.mark.concurrent
@@ -42,7 +52,7 @@ PASSAGES = {
 }
 
 
-@pytest.mark.parametrize("config", [LeakConfig(), LeakConfig(stock_places=1)])
+@pytest.mark.parametrize("config", [LeakConfig(), LeakConfig(stock_items=1)])
 def test_passages_are_judged_by_overlap_and_slots(spark, config):
     items = [ITEM, SHORT_ITEM, REPEATING.format("Tom", 3, "Eve", 4), " ".join(map(str, range(1, 15)))]
     docs = documents(spark, [f"{prose(seed)} {passage} {prose(-seed)}" for seed, passage in enumerate(PASSAGES, 1)])
@@ -63,7 +73,7 @@ def test_a_copy_in_title_case_is_a_leak(spark):
     assert_same_rows(leaks.select("doc_id", "leak", "coverage"), [(0, VERBATIM, 1.0), (1, VERBATIM, 1.0)])
 
 
-@pytest.mark.parametrize("config", [LeakConfig(), LeakConfig(stock_places=1)])
+@pytest.mark.parametrize("config", [LeakConfig(), LeakConfig(stock_items=1)])
 def test_a_run_of_names_or_numbers_fills_one_slot(spark, config):
     # A made-up benchmark question.
     question = "{} bought {} apples at the big town market and {} ate 2 of them at home"
@@ -83,26 +93,89 @@ def test_a_run_of_names_or_numbers_fills_one_slot(spark, config):
     assert_same_rows(leaks.select("doc_id", "first_token", "last_token"), [(0, 1, 17)])
 
 
-def test_flags_equal_a_plain_search_for_thirteen_words(spark, folders, tables):
-    def runs(text: str | None) -> set[tuple[str, ...]]:
-        found = re.findall(r"\w+", (text or "").lower())
-        return set(zip(*(found[shift:] for shift in range(13))))
+def test_flags_equal_a_plain_search_for_thirteen_words_or_a_whole_shorter_item(spark, folders, tables):
+    def split(row: dict) -> list[str]:
+        return re.findall(r"\w+", (row["text"] or "").lower())
+
+    def runs(words: list[str], length: int) -> set[tuple[str, ...]]:
+        return set(zip(*(words[shift:] for shift in range(length))))
 
-    known = set().union(*(runs(item["text"]) for item in read_rows(folders[tables], "benchmark")))
-    expected = [(doc["doc_id"], bool(runs(doc["text"]) & known)) for doc in read_rows(folders[tables], "documents")]
+    items = map(split, read_rows(folders[tables], "benchmark"))
+    known = set().union(*(runs(words, min(len(words), 13)) for words in items))
+    lengths, docs = set(map(len, known)), read_rows(folders[tables], "documents")
+    expected = [(doc["doc_id"], any(runs(split(doc), length) & known for length in lengths)) for doc in docs]
     assert_same_rows(benchmark_leaks(spark, folders[tables]).select("doc_id", "contaminated"), expected)
 
 
-def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark):
-    opening = "which of the following statements about the passage below is most accurate"
-    items = [f"{opening} {prose(seed, 8)}" for seed in range(40)]
-    leaking = [items[0], " ".join(items[1].split()[:13])]
-    texts = [f"{prose(seed)} {passage} {prose(-seed)}" for seed, passage in enumerate(leaking + [opening] * 60, 100)]
+def plain_matcher(item: str) -> Callable[[str], object]:
+    """Finds thirteen words of the item, or all of it with any values of the same kinds, each the same throughout."""
+    kinds, groups = [r"\d[\d,.]*|twelve|two hundred", "kg|miles|dollars|hours", r"[A-Z]\w+(?: [A-Z]\w+)?"], {}
+
+    def slot(value: re.Match) -> str:
+        if value[0] in groups:
+            return f"(?P={groups[value[0]]})"
+        return f"(?P<{groups.setdefault(value[0], f'slot{len(groups)}')}>{kinds[value.lastindex - 1]})"
+
+    quotations = (re.escape(" ".join(item.split()[at : at + 13])) for at in range(len(item.split()) - 12))
+    return re.compile("|".join([re.sub("|".join(f"({kind})" for kind in kinds), slot, item), *quotations])).search
+
+
+def test_restatements_are_caught_as_by_a_plain_template_matcher(spark, tmp_path):
+    draw = random.Random(0)
+    values = {
+        "ab": ["Tom", "Mary Jones", "Li", "Jürgen", "Ada", "Omar Khan", "Zoë"],
+        "xy": ["3", "48", "1,250.5", "twelve", "two hundred", "0.75"],
+        "u": ["kg", "miles", "dollars", "hours"],
+    }
+
+    def problem(number: int, runs: bool, consistent: bool = True) -> str:
+        """A made-up word problem whose wording depends on its number, and in which every slot comes twice."""
+        options = {slots: [value for value in values[slots] if runs or " " not in value] for slots in values}
+        drawn = {slots: draw.sample(options[slots], 2 * len(slots)) for slots in values}
+        fills = {slot: drawn[slots][place :: len(slots)] for slots in values for place, slot in enumerate(slots)}
+        said = enumerate(fills[slot][turn * (not consistent)] for turn in (0, 1) for slot in "axbuy")
+        return " ".join(f"{value} {prose(100 * number + at, 2 + (number + at) % 4)[:-1]}" for at, value in said)
+
+    items = [problem(number, runs=number >= 20) for number in range(40)]
+    passages = [problem(number % 60, runs=True) for number in range(180)]
+    passages += [problem(number % 20, runs=False, consistent=False) for number in range(60)]
+    texts = [f"{prose(seed, 20)} {passage} {prose(-seed, 20)}" for seed, passage in enumerate(passages, 10**6)]
+    folder = write_tables(tmp_path, {"documents": list(enumerate(texts)), "benchmark": list(enumerate(items))})
+    matchers = list(map(plain_matcher, items))
+    expected = [any(matches(text) for matches in matchers) for text in texts]
+    assert sum(expected[:180]) == 120 and sum(expected[180:]) < 30
+    assert_same_rows(benchmark_leaks(spark, folder).select("doc_id", "contaminated"), enumerate(expected))
+
+
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    # Made-up benchmark questions.
+    chinese, short = "小明有{}个苹果，他给了小红{}个，请问小明还剩下几个苹果？", "Define photosynthetic phosphorylation"
+    texts = [f"练习题如下{chinese.format(5, 2)}答案见后", chinese.format(12, 7), f"{prose(1)} {short}.", "小明有苹果", short[7:]]
+    leaks = find_leaks(documents(spark, texts), frame(spark, "benchmark", enumerate([chinese.format(5, 2), short])))
+    assert_same_rows(leaks.select("doc_id", "leak"), [(0, VERBATIM), (1, REPARAMETERISED), (2, VERBATIM)])
+
+
+def test_an_instruction_that_many_items_share_condemns_no_document_and_pairs_none(spark):
+    opening = "which of the following statements about the passage below is most accurate and say why"
+    items = [*(f"{opening} {prose(seed, 8)}" for seed in range(200)), f"{opening} yes"]
+    passages = [items[0], " ".join(items[1].split()[:21]), " ".join(items[2].split()[:16]), items[200]]
+    passages += [opening] * 200
+    texts = [f"{prose(seed, 20)} {passage} {prose(-seed, 20)}" for seed, passage in enumerate(passages, 1000)]
     docs, benchmark = documents(spark, texts), frame(spark, "benchmark", enumerate(items))
-    leaks = find_leaks(docs, benchmark).collect()
-    assert sorted((leak.doc_id, leak.item_id, leak.n_tokens) for leak in leaks) == [(0, 0, 20), (1, 1, 13)]
-    assert_same_rows(leaks, find_leaks(docs, benchmark, LeakConfig(stock_places=1000)))
-    assert window_matches(docs, benchmark).count() == 15 + 8
+    leaks = find_leaks(docs, benchmark).select("doc_id", "item_id", "n_tokens")
+    assert_same_rows(leaks, [(0, 0, 23), (1, 1, 21), (3, 200, 16)])
+    assert window_matches(docs, benchmark).select("doc_key", "item").distinct().count() < len(texts)
+    stock = find_stock_passages(docs, benchmark).drop("doc_key")
+    assert_same_rows(stock, [(doc_id, 20, 34, 201) for doc_id in range(len(texts))])
+
+
+def test_items_of_one_template_or_of_nothing_but_stock_text_are_still_found(spark):
+    parts = [prose(seed, 14) for seed in range(2)]
+    mixed = [f"{parts[0]} {parts[1]}", *(f"{part} {prose(seed, 6)}" for part in parts for seed in range(10, 19))]
+    siblings = [REPEATING.format("Tom", number, "Eve", 99) for number in range(12)]
+    docs, benchmark = documents(spark, [mixed[0], parts[0], siblings[3]]), enumerate(mixed + siblings)
+    leaks = find_leaks(docs, frame(spark, "benchmark", benchmark)).where(f"leak = '{VERBATIM}'")
+    assert_same_rows(leaks.select("doc_id", "item_id"), [(0, 0), (2, len(mixed) + 3)])
 
 
 def test_only_the_leaking_row_of_a_reused_id_goes(spark):

@@ -8,13 +8,15 @@ leak whatever surrounds it.
 Each item is sought in two readings. One joins runs of names or numbers, so that "Mary Jones" can stand for "Tom". The
 other goes token by token, because a run may also be a chance neighbourhood, as in "Yesterday Mary".
 
-A Bloom filter of the benchmark's windows is applied as the corpus is read, so only likely matches are ever shuffled.
-A stock phrase that many items share is matched only with the items of which a document has some rarer window too.
+*Stock* text, such as an instruction that many different items share, gives none of them away. A leak must also hold
+some of its item's own text, and a document is only ever paired with items of which it has some. A Bloom filter of the
+benchmark's windows is applied as the corpus is read, so only likely matches are shuffled.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from tieout.llm.rows import doc_key, packed, unpacked, whole_text
 from tieout.llm.templates import JOINERS, NAME, NUMBER, UNIT, template_windows, tokens_of
 from tieout.operators.frames import stack
 from tieout.operators.skew import busy_keys, join_lookup
-from tieout.scratch import materialize
+from tieout.scratch import materialize, pin
 
 VERBATIM, REPARAMETERISED = "verbatim", "reparameterised"
 PAIR = ["doc_key", "item"]
@@ -40,20 +42,19 @@ class LeakConfig:
         min_tokens: Tokens that a leak must share with its item; all of them if the item is shorter.
         min_coverage: Share of the item that a passage with changed values must cover.
         min_consistency: Least value of one minus the conflicting fills per distinct slot value of the item.
-        shortest_item: An item with fewer tokens cannot be told from ordinary prose and marks no document.
-        stock_places: A window at more places of the benchmark is a stock phrase. This changes the work, not the result.
+        stock_items: A window is stock text if more items than this have it, counting those of one template once. A leak
+            needs a window's worth of its item's other tokens, or all of them; if there are none, the whole item.
     """
 
     window: int = 6
     min_tokens: int = 13
     min_coverage: float = 0.6
     min_consistency: float = 0.8
-    shortest_item: int = 4
-    stock_places: int = 8
+    stock_items: int = 8
 
     def __post_init__(self) -> None:
-        if min(self.window, self.min_tokens, self.shortest_item) < 1:
-            raise ValueError(f"token counts must be positive, got {self}")
+        if min(self.window, self.min_tokens, self.stock_items) < 1:
+            raise ValueError(f"counts must be positive, got {self}")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, config: LeakConfig = LeakConfig()) -> DataFrame:
@@ -61,20 +62,42 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, config: LeakConfig = LeakC
 
     The columns are doc_id, doc_key, item_id, `leak` (verbatim or reparameterised), first_token, last_token,
     n_tokens, coverage and consistency. Case and punctuation do not matter. Repeated items count once, and an item
-    with a null id is matched like any other.
+    with a null id is matched like any other. However short, an item is sought whole, and one without tokens never.
     """
-    passages = _passages(window_matches(docs, benchmark, config))
+    index = _Index(benchmark, config)
+    passages = index.with_stock_places(_passages(_matches(docs, index)))
     enough, unchanged = _enough_tokens(config), F.col("unchanged_places")
     consistent = F.col("consistency") >= config.min_consistency
     refilled = (F.col("n_tokens") >= enough) & (F.col("n_changed") > 0) & (F.col("coverage") >= config.min_coverage)
     reaches = F.zip_with(unchanged, F.slice(unchanged, enough, F.size(unchanged)), lambda first, last: last - first + 1)
     quoted = F.array_contains(reaches, enough) | (consistent & (F.size(unchanged) >= enough))
-    leak = F.when(refilled & consistent, REPARAMETERISED).when(quoted & ~F.col("item.joined"), VERBATIM)
+    restated = refilled & consistent & _is_particular(F.col("places"), config)
+    leak = F.when(restated, REPARAMETERISED).when(
+        quoted & _is_particular(unchanged, config) & ~F.col("item.joined"), VERBATIM
+    )
     leaks = _reported_once(passages.withColumn("leak", leak).where("leak IS NOT NULL"))
     measures = ["first_token", "last_token", "n_tokens", "coverage", "consistency"]
     return leaks.select("doc_key.doc_id", "doc_key", "item.item_id", "leak", *measures)
 
 
+def find_stock_passages(docs: DataFrame, benchmark: DataFrame, config: LeakConfig = LeakConfig()) -> DataFrame:
+    """Each stretch of stock text in a distinct document that is as long as a leak, once.
+
+    The columns are doc_id, doc_key, first_token, last_token and `n_items`, the fewest items that share a window of it.
+    """
+    index = _Index(benchmark, config)
+    hits = join_lookup(index.likely_windows(docs), index.stock.where("NOT joined"), ["window"])
+    last_token = F.max(F.col("first_token") + F.size("values") - 1).alias("last_token")
+    starts = hits.groupBy("doc_key", "first_token").agg(last_token, F.max("n_items").alias("n_items"))
+    return (
+        starts.withColumn("run", F.expr("first_token - row_number() OVER (PARTITION BY doc_key ORDER BY first_token)"))
+        .groupBy("doc_key", "run")
+        .agg(*map(F.expr, ("min(first_token) first_token", "max(last_token) last_token", "min(n_items) n_items")))
+        .where(F.col("last_token") - F.col("first_token") + 1 >= config.min_tokens)
+        .select("doc_key.doc_id", "doc_key", "first_token", "last_token", "n_items")
+    )
+
+
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, config: LeakConfig = LeakConfig()) -> DataFrame:
     """One row per document: doc_id, contaminated, n_leaks, n_reparameterised, the best coverage and the `items`."""
     found = find_leaks(docs, benchmark, config).groupBy("doc_key")
@@ -97,32 +120,83 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, config: LeakConfig = Le
 
 
 def window_matches(docs: DataFrame, benchmark: DataFrame, config: LeakConfig = LeakConfig()) -> DataFrame:
-    """The windows that a document and an item share: all of them, for every pair that shares enough for a leak.
-
-    The joined reading is left out where none of its shared windows holds a run, since the other has them all too.
-    """
+    """The windows that a document and an item share: all of them, for every pair that shares enough for a leak."""
+    return _matches(docs, _Index(benchmark, config))
+
+
+class _Index:
+    """The windows of a benchmark's items and the values `expected` in them. Each reading is an `item` of its own."""
+
+    def __init__(self, benchmark: DataFrame, config: LeakConfig):
+        tokenised = benchmark.select("item_id", tokens_of(whole_text()).alias("tokens"))
+        bare = F.transform("tokens", lambda token: F.rtrim(token, F.lit(JOINERS)))
+        windows = template_windows(tokenised.withColumn("text_hash", F.xxhash64(bare)), range(1, config.window + 1))
+        fitting = windows.where(F.size("values") == F.least("length", F.lit(config.window)))
+        item = F.struct("item_id", "text_hash", "length", "joined").alias("item")
+        places = fitting.groupBy("window", item, F.col("position").alias("place"), F.col("values").alias("expected"))
+        self._windows, self._config = materialize(places.agg(F.max("kinds").alias("kinds"))), config
+
+    @cached_property
+    def stock(self) -> DataFrame:
+        """Every stock `window`, whether it is of the `joined` reading, and how many items have it."""
+        common = busy_keys(self._windows, ["window"], self._config.stock_items)
+        shapes = self._windows.where("item.joined").select("item.text_hash", "window", "place").distinct()
+        templates = shapes.groupBy("text_hash").agg(F.bit_xor(F.xxhash64("window", "place")).alias("template"))
+        return pin(
+            join_lookup(self._windows, common, ["window"], "semi")
+            .select("window", "item.text_hash", "item.joined")
+            .join(templates, "text_hash")
+            .groupBy("window", "joined")
+            .agg(F.count_distinct("template").alias("n_items"))
+            .where(F.col("n_items") > self._config.stock_items)
+        )
+
+    def likely_windows(self, docs: DataFrame) -> DataFrame:
+        """The windows of the distinct documents that pass a Bloom filter of the items' windows."""
+        widths = [width for (width,) in self._windows.select(F.size("expected")).distinct().collect()]
+        texts = docs.select(doc_key(), tokens_of(whole_text()).alias("tokens"))
+        likely = template_windows(texts, widths, wanted=build_filter(self._windows, "window"))
+        return materialize(likely.drop("joined", "length", "kinds")).distinct()
+
+    def equal_windows(self, docs: DataFrame) -> DataFrame:
+        """Pairs are found by their item's `telling` windows, of which every leak has one, and then get the others."""
+        likely = self.likely_windows(docs)
+        if self.stock.isEmpty():
+            return join_lookup(likely, self._windows, ["window"])
+        marked = materialize(self._counted.join(self._by_item.select("item", "bar"), "item"))
+        telling, others = (marked.where(f"n_items {side} bar").drop("n_items", "bar") for side in ("<=", ">"))
+        matches = materialize(join_lookup(likely, telling, ["window"]))
+        sought = join_lookup(matches.select(*PAIR).distinct(), others, ["item"])
+        return stack(matches, sought.join(likely, ["doc_key", "window"]))
+
+    def with_stock_places(self, passages: DataFrame) -> DataFrame:
+        """Add `stock_places`, the places of the item's tokens that lie in a stock window."""
+        if self.stock.isEmpty():
+            return passages.withColumn("stock_places", F.array().cast("array<long>"))
+        return join_lookup(materialize(passages), self._by_item.drop("bar"), ["item"])
+
+    @cached_property
+    def _counted(self) -> DataFrame:
+        return join_lookup(self._windows, self.stock.drop("joined"), ["window"], "left").fillna({"n_items": 0})
+
+    @cached_property
+    def _by_item(self) -> DataFrame:
+        """Each item's `stock_places`, and as its `bar` the number of items that share its least shared token."""
+        places = F.expr("explode(sequence(place, place + size(expected) - 1)) AS token")
+        tokens = self._counted.select("item", "n_items", places).groupBy("item", "token").agg(F.expr("max(n_items) n"))
+        figures = F.expr("min(n) AS bar"), F.expr("collect_list(if(n > 0, token, NULL)) AS stock_places")
+        return materialize(tokens.groupBy("item").agg(*figures))
+
+
+def _matches(docs: DataFrame, index: _Index) -> DataFrame:
+    """The joined reading is left out where none of its shared windows holds a run, since the other has them all too."""
     has_run = F.exists(F.concat("values", "expected"), lambda value: value.contains(" "))
     needed = ~F.col("item.joined") | F.bool_or(has_run).over(Window.partitionBy(*PAIR))
-    matches = _equal_windows(docs, benchmark, config).withColumn("needed", needed).where("needed")
+    matches = index.equal_windows(docs).withColumn("needed", needed).where("needed")
     places = matches.groupBy(*PAIR, "position", "place", "first_token", "values", "expected")
     return places.agg(F.max("kinds").alias("kinds"))
 
 
-def _equal_windows(docs: DataFrame, benchmark: DataFrame, config: LeakConfig) -> DataFrame:
-    indexed = _index(benchmark, config)
-    widths = [width for (width,) in indexed.select(F.size("expected")).distinct().collect()]
-    texts = docs.select(doc_key(), tokens_of(whole_text()).alias("tokens"))
-    likely = template_windows(texts, widths, wanted=build_filter(indexed, "window"))
-    likely = materialize(likely.drop("joined", "length", "kinds")).distinct()
-    if (stock := busy_keys(indexed, ["window"], config.stock_places)).isEmpty():
-        return join_lookup(likely, indexed, ["window"])
-    marked = _mark_telling(indexed, stock, config)
-    telling, others = (marked.where(F.col("telling") == wanted).drop("telling") for wanted in (True, False))
-    matches = materialize(join_lookup(likely, telling, ["window"]))
-    sought = join_lookup(matches.select(*PAIR).distinct(), others, ["item"])
-    return stack(matches, sought.join(likely, ["doc_key", "window"]))
-
-
 def _reported_once(leaks: DataFrame) -> DataFrame:
     """Where the two readings of an item find overlapping leaks, keep the closer one; if equal, the unjoined one."""
     joined, first, last = F.col("item.joined"), F.col("first_token"), F.col("last_token")
@@ -141,29 +215,11 @@ def _enough_tokens(config: LeakConfig) -> Column:
     return F.least("item.length", F.lit(config.min_tokens))
 
 
-def _mark_telling(indexed: DataFrame, stock: DataFrame, config: LeakConfig) -> DataFrame:
-    """Mark windows as `telling` so that every leak has one: the commoner ones cover too few of their item's tokens."""
-    counted = join_lookup(indexed, stock, ["window"], "left").fillna({"count": 0})
-    tokens = counted.selectExpr("item", "count", "explode(sequence(place, place + size(expected) - 1)) AS token")
-    commonest = tokens.groupBy("item", "token").agg(F.max("count").alias("count"))
-    descending = F.sort_array(F.collect_list("count"), asc=False)
-    bars = commonest.groupBy("item").agg(F.element_at(descending, _enough_tokens(config)).alias("bar"))
-    return materialize(counted.join(bars, "item").select(*indexed.columns, F.expr("count <= bar AS telling")))
-
-
-def _index(benchmark: DataFrame, config: LeakConfig) -> DataFrame:
-    """The items' windows and the values `expected` in them. Each reading of an item is an `item` of its own."""
-    tokenised = benchmark.select("item_id", tokens_of(whole_text()).alias("tokens"))
-    bare = F.transform("tokens", lambda token: F.rtrim(token, F.lit(JOINERS)))
-    widths = range(min(config.shortest_item, config.window), config.window + 1)
-    windows = (
-        template_windows(tokenised.withColumn("text_hash", F.xxhash64(bare)), widths)
-        .where(F.col("length") >= config.shortest_item)
-        .withColumn("item", F.struct("item_id", "text_hash", "length", "joined"))
-    )
-    fitting = windows.where(F.size("values") == F.least("item.length", F.lit(config.window)))
-    places = fitting.groupBy("window", "item", F.col("position").alias("place"), F.col("values").alias("expected"))
-    return materialize(places.agg(F.max("kinds").alias("kinds")))
+def _is_particular(places: Column, config: LeakConfig) -> Column:
+    """Whether the tokens at these places of an item are more than stock text."""
+    own = F.col("item.length") - F.size("stock_places")
+    enough_own = F.size(F.array_except(places, "stock_places")) >= F.least(own, F.lit(config.window))
+    return F.when(own > 0, enough_own).otherwise(F.size(places) == F.col("item.length"))
 
 
 def _passages(matches: DataFrame) -> DataFrame:
@@ -194,6 +250,7 @@ def _passages(matches: DataFrame) -> DataFrame:
         F.min("at").alias("first_token"),
         F.max("up_to").alias("last_token"),
         F.count("*").alias("n_tokens"),
+        F.collect_list("place").alias("places"),
         F.sort_array(F.collect_list(F.when(F.col("unchanged"), F.col("place")))).alias("unchanged_places"),
         F.count_if(F.col("expected") != F.col("found")).alias("n_changed"),
         (F.count("*") / F.col("item.length")).alias("coverage"),

@@ -15,8 +15,14 @@ from tieout.arrays import as_lists
 from tieout.llm.bloom import may_contain
 from tieout.llm.words import Piece, hashes_of, limit_batches, pieces, rolling_hashes, words_of
 
+# Scripts without spaces between words: Thai and Lao, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+
+# A run of letters, or a single one of those scripts. ASCII is tried first only because that is faster.
+WORD = rf"(?:[a-zA-Z]++|(?=[^\x00-\x7F])[\p{{L}}\p{{M}}&&[^{UNSPACED}]]++)++|\p{{L}}\p{{M}}*+"
+
 # A word, a number with its separators, or a sign that serves as a unit. Other punctuation is ignored.
-TOKEN = r"[\p{L}\p{M}]+|\p{Nd}+(?:[.,]\p{Nd}+){0,8}|[\p{Sc}%°]"
+TOKEN = WORD + r"|\p{Nd}+(?:[.,]\p{Nd}+){0,8}|[\p{Sc}%°]"
 
 # A token keeps the space or hyphen that is all that parts it from the next word or number, so runs end at punctuation.
 JOINERS = " -"
