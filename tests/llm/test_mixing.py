@@ -11,7 +11,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.llm.corpus import frame, prose, read_rows, words
 from tieout.llm import mixing
-from tieout.llm.mixing import MixConfig, cyclic_weights, mix_sources, plan_mix, round_against_rest, round_in_pairs
+from tieout.llm.mixing import MixConfig, cyclic_weights, mix_sources, plan_mix, round_by_size, round_in_pairs
 from tieout.llm.queries import source_mix
 
 pytestmark = pytest.mark.concurrent
@@ -74,8 +74,8 @@ def test_the_excess_of_full_sources_goes_to_the_others(spark):
     assert_same_rows(plan.select("source", "target"), [("a", 670.0), ("b", 30.0), ("c", 600.0), ("unweighted", 0.0)])
 
 
-def test_long_documents_do_not_pull_their_source_off_its_target(spark):
-    sizes = [3000, 1200, 1200, 400, *(1 + number % 40 for number in range(200))]
+def test_short_documents_make_up_for_the_long_ones_of_their_source(spark):
+    sizes = [3000, 1200, 1200, 400, *(1 + number % 40 for number in range(2000))]
     rows = [(place, "word " * size, None, f"source{source}") for source in range(9) for place, size in enumerate(sizes)]
     docs = frame(spark, "documents", rows + [rows[1]] * 2)
     taken = defaultdict(int)
@@ -85,17 +85,38 @@ def test_long_documents_do_not_pull_their_source_off_its_target(spark):
     assert len(taken) == 9 and all(abs(total - target) < 40 for (_, target), total in taken.items())
 
 
-def test_rounding_against_the_rest_keeps_the_total_and_every_expectation():
-    sizes, repeats, random = np.array([100, 40, 7]), np.array([1, 3, 1]), np.random.default_rng(0)
-    taken, left = map(np.array, zip(*(round_against_rest(0.3, sizes, repeats, 1000, random) for _ in range(4000))))
-    assert np.allclose(taken @ sizes + left * (1000 - sizes @ repeats), 300)
-    assert np.allclose([*(taken.mean(axis=0) / repeats), left.mean()], 0.3, atol=0.025)
+def plain_pivotal(chances: list[float], sizes: list[int], random: np.random.Generator) -> list[float]:
+    """One pair at a time: each document in turn meets the one left over so far."""
+    mass, held = [chance * size for chance, size in zip(chances, sizes)], 0
+    for other in range(1, len(mass)):
+        up, down = min(sizes[held] - mass[held], mass[other]), min(mass[held], sizes[other] - mass[other])
+        moved = up if random.random() * (up + down) < down else -down
+        mass[held], mass[other] = mass[held] + moved, mass[other] - moved
+        held = held if 1e-9 < mass[held] < sizes[held] - 1e-9 else other
+    return [own / size for own, size in zip(mass, sizes)]
+
+
+@pytest.mark.parametrize(
+    ("chances", "sizes"),
+    [
+        ([0.1] * 15, [300, *[50] * 14]),
+        ([0.4, 0.4], [90, 10]),
+        ([0.1, 0.5, 0.9, 0.3, 0.0, 0.7, 0.25, 0.6], [10, 1, 50, 7, 3, 7, 200, 40]),
+    ],
+)
+def test_rounding_by_size_keeps_the_total_and_every_expectation_like_plain_pivotal_rounding(chances, sizes):
+    random = np.random.default_rng(0)
+    for rounding in (round_by_size, plain_pivotal):
+        outcomes = np.array([rounding(np.array(chances), np.array(sizes), random) for _ in range(3000)])
+        assert np.allclose(outcomes @ sizes, np.dot(chances, sizes))
+        assert ((np.abs(outcomes - 0.5) < 0.4999).sum(axis=1) <= 1).all()
+        assert np.allclose((random.random((3000, 1)) < outcomes).mean(axis=0), chances, atol=0.03)
 
 
-@pytest.mark.parametrize("chance, outcome", [(0.05, ([0], 0.5)), (0.4, ([0], 1.0)), (0.6, ([1], 0.0))])
-def test_a_document_that_nothing_can_make_up_for_is_rounded_towards_the_target(chance, outcome):
-    for seed in range(50):
-        assert round_against_rest(chance, [90], [1], 100, np.random.default_rng(seed)) == outcome
+def test_a_document_with_a_third_of_its_sources_words_is_taken_as_often_as_it_is_owed(spark):
+    docs = spark.range(3200).selectExpr("id AS doc_id", "repeat('a ', if(id % 8 = 0, 30, 10)) text", "id div 8 source")
+    plan = plan_mix(docs, cyclic_weights(docs, [1]), MixConfig(share=0.25))
+    assert dict(plan.groupBy("size").avg("copies").collect()) == pytest.approx({30: 0.25, 10: 0.25}, abs=0.06)
 
 
 def test_the_copies_of_a_much_repeated_row_are_made_by_several_tasks(spark):

@@ -5,9 +5,8 @@ fractions are rounded in pairs: words move at random from one document to the ot
 and the other goes on to meet the survivor of another pair, up a reduction tree. Every document gets what it is owed
 on average, and a source misses its target by less than its last survivor.
 
-That survivor would tend to be the longest document. So the few that are long for their source go first, each paired
-with all shorter ones as a whole, and only short ones enter the tree. Where the shorter ones are too few to make up
-for a long one, it is rounded towards the target instead of at random.
+That survivor would tend to be the longest document. So a node pairs documents of like size, longest first, and the one
+left over from each size trades with the node's shorter documents, which leaves a short survivor wherever they suffice.
 
 Sizes are counted in words. A text without words is never taken, and a null source is a source like any other.
 The tree and its random numbers come from hashes of the rows, so the mix does not depend on partitioning or retries.
@@ -34,6 +33,9 @@ from tieout.session import task_count
 # The copies of one row are made in blocks of this many, which different tasks can take.
 BLOCK_COPIES = 10_000
 
+# A chance this close to 0 or 1 is settled; the rest is float error.
+_SETTLED_WITHIN = 1e-12
+
 
 @dataclass(frozen=True)
 class MixConfig:
@@ -44,18 +46,16 @@ class MixConfig:
         max_copies: No document is taken more often, so no target exceeds this many times its source's size.
         seed: Chooses among the equally valid mixes.
         fan_in: About how many documents, or survivors of lower nodes, meet in one node of the tree.
-        long_share: A document is long if it has more than this share of its source's words.
     """
 
     share: float = 1.0
     max_copies: int = 3
     seed: int = 0
     fan_in: int = 1024
-    long_share: float = 0.01
 
     def __post_init__(self) -> None:
-        if self.share < 0 or self.max_copies < 1 or self.fan_in < 2 or self.long_share <= 0:
-            raise ValueError(f"need share >= 0, max_copies >= 1, fan_in >= 2 and long_share > 0, got {self}")
+        if self.share < 0 or self.max_copies < 1 or self.fan_in < 2:
+            raise ValueError(f"need share >= 0, max_copies >= 1 and fan_in >= 2, got {self}")
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
@@ -101,26 +101,33 @@ def round_in_pairs(chances: np.ndarray, sizes: np.ndarray, random: np.random.Gen
     return np.minimum(mass / sizes, 1)
 
 
-def round_against_rest(
-    chance: float, sizes: Sequence[int], repeats: Sequence[int], total: int, random: np.random.Generator
-) -> tuple[list[int], float]:
-    """Settle some documents of a source of `total` words, all with one `chance`, each against those not yet settled.
+def round_by_size(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Like `round_in_pairs`, but tier by tier of sizes within a factor of two, so that the one left over is short."""
+    chances, tiers = _snapped(chances), np.log2(sizes).astype(int)
+    left_over = np.array([], np.intp)
+    for tier in np.unique(tiers)[::-1]:
+        peers = np.append(np.flatnonzero((tiers == tier) & _is_open(chances)), left_over)
+        chances[peers] = _snapped(round_in_pairs(chances[peers], sizes[peers], random))
+        while len(left_over := peers[_is_open(chances[peers])]) and _is_open(chances[tiers < tier]).any():
+            traders = np.append(left_over, np.flatnonzero((tiers < tier) & _is_open(chances)))
+            chances[traders] = _snapped(_traded(chances[traders], sizes[traders], random))
+    return chances
+
+
+def _traded(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Move words between the first document and all others, one way or the other, until one of them is settled."""
+    slopes = -chances * (1 - chances)
+    slopes[0] = -(slopes[1:] @ sizes[1:]) / sizes[0]
+    forwards, backwards = ((np.where(way * slopes > 0, 1 - chances, chances) / np.abs(slopes)).min() for way in (1, -1))
+    return chances + slopes * (forwards if random.random() * (forwards + backwards) < backwards else -backwards)
+
+
+def _is_open(chances: np.ndarray) -> np.ndarray:
+    return (chances > _SETTLED_WITHIN) & (chances < 1 - _SETTLED_WITHIN)
 
-    Returns how many of each one's `repeats` are taken, and the chance that this leaves to the rest of the source.
-    """
-    taken, rest = [], total
-    for size, count in zip(sizes, repeats):
-        rest -= size * count
-        sure, own = divmod(chance * count, 1)
-        pooled = own * size + chance * rest
-        if rest:
-            own = round_in_pairs(np.array([own, chance]), np.array([size, rest]), random)[0]
-        if 0 < own < 1:
-            excess_with_it, lack_without_it = size - pooled, pooled - rest
-            own = excess_with_it < lack_without_it
-        taken.append(int(sure + own))
-        chance = float(np.clip((pooled - own * size) / max(rest, 1), 0, 1))
-    return taken, chance
+
+def _snapped(chances: np.ndarray) -> np.ndarray:
+    return np.where(_is_open(chances), chances, chances > 0.5)
 
 
 def _identity(docs: DataFrame) -> Column:
@@ -154,20 +161,11 @@ def _rounded(docs: DataFrame, weights: DataFrame, config: MixConfig) -> DataFram
     rate = F.least(F.col("target") / F.greatest("source_size", F.lit(1)), F.lit(config.max_copies))
     sources = _with_targets(units, weights, config).withColumn("rate", rate)
     units = units.withColumn("draw", F.xxhash64(F.lit(config.seed), "identity.doc_key"))
-
-    is_long = F.col("size") > F.col("source_size") * config.long_share
-    long = join_lookup(units, sources, ["origin"]).where(is_long).withColumn("copies", F.expr("floor(rate) * repeats"))
-    long = materialize(long.groupBy("origin").applyInArrow(_round_long, long.schema))
-    left_over = long.select("origin", F.col("rate").alias("rate_left")).distinct()
-    sources = sources.join(left_over, "origin", "left").withColumn("rate", F.coalesce("rate_left", "rate"))
-    sources = materialize(sources.drop("rate_left"))
-
     owed = F.when(F.col("size") > 0, F.col("rate") * F.col("repeats")).otherwise(0.0)
     start = {"copies": F.floor(owed), "chance": owed - F.floor(owed), "node": F.pmod("draw", "width")}
-    leaves = join_lookup(units, sources, ["origin"]).where(~is_long).withColumns(start)
+    leaves = join_lookup(units, sources, ["origin"]).withColumns(start)
     drawn = _reduce(leaves.where("chance > 0"), _greatest(sources, "width"), config.fan_in)
-    short = stack(leaves.where("chance = 0"), drawn)
-    return stack(long, short.withColumn("copies", F.col("copies") + F.col("chance").cast("long")))
+    return stack(leaves.where("chance = 0"), drawn).withColumn("copies", F.col("copies") + F.col("chance").cast("long"))
 
 
 def _with_targets(units: DataFrame, weights: DataFrame, config: MixConfig) -> DataFrame:
@@ -199,22 +197,12 @@ def _reduce(rows: DataFrame, width: int, fan_in: int) -> DataFrame:
     return stack(level.where(is_settled), _reduce(level.where(~is_settled), -(-width // fan_in), fan_in))
 
 
-def _round_long(rows: pa.Table) -> pa.Table:
-    """Settle the `copies` of a source's long rows, longest first, and set `rate` to what its short rows are owed."""
-    rows = _in_drawn_order(rows).sort_by([("size", "descending")])
-    draw, rate, total = (rows[name][0].as_py() for name in ("draw", "rate", "source_size"))
-    random = np.random.default_rng([draw % 2**64, 0])
-    taken, chance = round_against_rest(rate % 1, rows["size"].to_pylist(), rows["repeats"].to_pylist(), total, random)
-    rows = _replaced(rows, "copies", rows["copies"].to_numpy() + taken)
-    return _replaced(rows, "rate", np.full(len(rows), rate // 1 + chance))
-
-
 def _round_node(rows: pa.Table) -> pa.Table:
     """Round the rows of one node. At a source's root the last survivor tosses a coin."""
     rows = _in_drawn_order(rows)
     width = rows["width"][0].as_py()
     random = np.random.default_rng([rows["draw"][0].as_py() % 2**64, width])
-    chances = round_in_pairs(rows["chance"].to_numpy(), rows["size"].to_numpy(), random)
+    chances = round_by_size(rows["chance"].to_numpy(), rows["size"].to_numpy(), random)
     if width == 1:
         chances = (random.random() < chances).astype(float)
     return _replaced(rows, "chance", chances)
