@@ -65,9 +65,12 @@ def test_every_row_is_answered_and_held_out_ones_rightly(spark, folders, tables)
     assert sum(right) >= 0.98 * len(right)
 
 
-def test_the_model_is_bounded_by_its_least_frequency(spark):
-    model = train_language_model(frame(spark, "documents", LABELLED), min_frequency=0.05)
-    assert max(row["count"] for row in model.groupBy("lang", "order").count().collect()) <= 20
+def test_the_model_is_bounded_by_its_rows_and_forgets_no_word_of_them(spark):
+    word = "translate(string(id), '0123456789', 'abcdefghij')"
+    docs = spark.range(2000).selectExpr("id AS doc_id", f"{word} AS text", "if(id < 50, 'rare', 'common') AS lang")
+    docs = docs.union(spark.sql("SELECT -1, repeat('the ', 600000) || 'hapax', 'rare'"))
+    known = train_language_model(docs, rows_per_language=200).where("order = 0").groupBy("lang").count()
+    assert dict(known.collect()) == {"rare": 52, "common": pytest.approx(200, abs=45)}
 
 
 def test_a_model_too_large_to_broadcast_gives_the_same_answers(spark, folders, tables):

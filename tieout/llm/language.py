@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from tieout.llm.rows import packed, unpacked, whole_text
 from tieout.llm.words import Piece, hashes_of, limit_batches, pieces, rolling_hashes, within_one_owner, words_of
 from tieout.operators.frames import stack
 from tieout.operators.skew import join_lookup
-from tieout.scratch import materialize, release
+from tieout.scratch import materialize, pin, release
 
 UNDETERMINED = "und"
 
@@ -39,17 +40,19 @@ UNSEEN_FREQUENCY = 1e-7
 PIECE_SCORES = 2_000_000
 
 
-def train_language_model(docs: DataFrame, longest_gram: int = 4, min_frequency: float = 2e-6) -> DataFrame:
-    """Count the words and n-grams of every text that has a `lang`, and return (lang, order, feature, frequency).
+def train_language_model(docs: DataFrame, longest_gram: int = 4, rows_per_language: int = 5000) -> DataFrame:
+    """Count the words and n-grams of texts that have a `lang`, and return (lang, order, feature, frequency).
 
-    Frequencies are relative within a language and order. Only those of `min_frequency` or more are kept, so the
-    model has at most 1 / `min_frequency` rows per language and order, whatever the size of the corpus. Rarer words
-    still count towards the n-grams by which they will be scored.
+    A language with more labelled rows than `rows_per_language` is learned from about that many, chosen by a hash of id
+    and text. That bounds the model, which keeps every word and n-gram of the texts that it learns from. Frequencies
+    are relative within a language and order, and never below `UNSEEN_FREQUENCY`.
     """
-    if not UNSEEN_FREQUENCY < min_frequency <= 1 or longest_gram < 1:
-        raise ValueError(f"need {UNSEEN_FREQUENCY} < min_frequency <= 1 and longest_gram >= 1")
-    lang = F.col("lang").cast("string")
-    labelled = docs.where(lang != UNDETERMINED).select(lang, F.explode(_words()).alias("feature"))
+    if min(rows_per_language, longest_gram) < 1:
+        raise ValueError("rows_per_language and longest_gram must be positive")
+    rows = docs.select(F.col("lang").cast("string"), "doc_id", "text").where(F.col("lang") != UNDETERMINED)
+    counted = join_lookup(rows, pin(rows.groupBy("lang").count()), ["lang"])
+    sample = counted.where(F.pmod(F.xxhash64("doc_id", "text"), "count") < rows_per_language)
+    labelled = sample.select("lang", F.explode(_words()).alias("feature"))
     words = materialize(labelled.groupBy("lang", F.lit(WHOLE_WORD).alias("order"), "feature").count())
     grams = materialize(
         words.selectExpr("lang", "count", "concat(' ', feature, ' ') AS padded")
@@ -60,8 +63,8 @@ def train_language_model(docs: DataFrame, longest_gram: int = 4, min_frequency:
     )
     counts = stack(words, grams).where(F.col("feature") != " ")
     totals = materialize(counts.groupBy("lang", "order").agg(F.sum("count").alias("total")))
-    shares = join_lookup(counts, totals, ["lang", "order"]).withColumn("frequency", F.col("count") / F.col("total"))
-    model = materialize(shares.where(F.col("frequency") >= min_frequency).drop("count", "total"))
+    frequency = F.greatest(F.col("count") / F.col("total"), F.lit(UNSEEN_FREQUENCY)).alias("frequency")
+    model = materialize(join_lookup(counts, totals, ["lang", "order"]).select("lang", "order", "feature", frequency))
     release(words, grams, totals)
     return model
 
@@ -81,15 +84,22 @@ def identify_languages(docs: DataFrame, model: DataFrame, broadcast_rows: int =
 
 
 def keep_languages(
-    docs: DataFrame, model: DataFrame, languages: Collection[str] | None = None, min_score: float = 0.5
+    docs: DataFrame,
+    model: DataFrame,
+    languages: Collection[str] | None = None,
+    min_score: float = 0.5,
+    relabel: bool = False,
 ) -> DataFrame:
-    """The rows, unchanged, whose text scores above `min_score` for one of `languages` (default: any known).
+    """The rows whose text scores above `min_score` for one of `languages` (default: any known).
 
+    They are unchanged, except that with `relabel` the predicted language becomes their `lang`, be that null or wrong.
     An empty model can tell no languages apart, and rejects only the texts without a letter.
     """
     if model.isEmpty():
         return docs.where(whole_text().rlike(LETTERS))
     judged = identify_languages(packed(docs, F.col("text")), model).where(F.col("score") > min_score)
+    if relabel:
+        judged = judged.withColumn("row", F.col("row").withField("lang", F.col("lang_pred")))
     return unpacked(judged if languages is None else judged.where(F.col("lang_pred").isin(*languages)))
 
 
@@ -170,7 +180,8 @@ class _Scorer:
         keys, longest = hashes_of(features), int(orders.max(initial=0))
         for order in range(1, longest + 1):
             keys[orders == order] = rolling_hashes(_code_points(features[orders == order]), order)[::order]
-        languages, owners = np.unique(model["lang"].to_numpy(), return_inverse=True)
+        languages = model["lang"].unique().sort()
+        owners = pc.index_in(model["lang"], languages).to_numpy()
         gains = np.log(model["frequency"].to_numpy() / UNSEEN_FREQUENCY).astype(np.float32)
         by_key = np.argsort(keys)
         return cls(languages.tolist(), longest, keys[by_key], owners[by_key].astype(np.int32), gains[by_key])
