@@ -16,7 +16,7 @@ from tieout.llm.license_templates import BASE_PHRASES, TEMPLATES
 from tieout.llm.licenses import labels_of, license_report
 from tieout.llm.mixing import cyclic_weights, plan_mix
 from tieout.llm.rows import whole_text
-from tieout.llm.sharding import assign_shards, stored_bytes
+from tieout.llm.sharding import assign_shards, equal_texts, stored_bytes
 from tieout.llm.simhash import near_duplicate_groups
 from tieout.llm.spelling import count_words, group_variants, letter_runs
 from tieout.llm.tokenization import Tokenizer, read_ranks
@@ -95,11 +95,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in eight shards of nearly equal bytes, in order of id. No text is shuffled."""
-    checksum = F.crc32(whole_text().cast("binary")).alias("text_crc32")
-    sized = read_table(spark, data_dir, "documents").select("doc_id", stored_bytes().alias("size"), checksum)
-    return assign_shards(sized, SHARDS, order=sized.columns, size=F.col("size")).selectExpr(
-        *sized.columns, "'bytes' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard"
+    """Each document's place in eight shards of nearly equal bytes, with equal texts together. No text is shuffled."""
+    shown, checksum = ["doc_id", "size", "text_crc32"], F.crc32(whole_text().cast("binary"))
+    docs = read_table(spark, data_dir, "documents")
+    sized = docs.select("doc_id", stored_bytes(), checksum, equal_texts()).toDF(*shown, "copy_of")
+    return assign_shards(sized, SHARDS, order=shown, size=F.col("size"), group=F.col("copy_of")).selectExpr(
+        *shown, "'bytes' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard"
     )
 
 

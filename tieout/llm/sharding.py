@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.llm.rows import packed, unpacked, whole_text
-from tieout.scratch import materialize
+from tieout.scratch import materialize, pin
 from tieout.session import task_count
 
 
@@ -23,26 +23,46 @@ def stored_bytes() -> Column:
     return F.octet_length(whole_text()).cast("long") + 1
 
 
+def equal_texts() -> Column:
+    """A `group` for `assign_shards` that keeps copies of a text together, and shuffles the corpus."""
+    return F.xxhash64(whole_text())
+
+
 def assign_shards(
-    docs: DataFrame, shards: int, order: Sequence[Column | str] = ("doc_id",), size: Column | None = None
+    docs: DataFrame,
+    shards: int,
+    order: Sequence[Column | str] = ("doc_id",),
+    size: Column | None = None,
+    group: Column | None = None,
 ) -> DataFrame:
     """Add `size`, `shard` (from 0), and the row's `slot` and `byte_offset` within its shard (gapless from 0).
 
-    Shards follow `order`, nulls first; order by a hash of the text to shuffle the corpus and keep copies side by
-    side. Ties are broken by a hash of the whole row, and repeats of a row get a slot each. A row goes to the shard
-    in which its middle byte lies, so a shard differs from an equal share by at most the largest row, and may be
-    empty beside a row larger than that share. `size` defaults to `stored_bytes`, and is at least 1.
+    Shards follow `order`, nulls first. Ties are broken by a hash of the whole row, and repeats of a row get a slot
+    each. A row goes to the shard in which its middle byte lies, so a shard differs from an equal share by at most the
+    largest row, and may be empty beside a row larger than that share. `size` defaults to `stored_bytes`, and is at
+    least 1.
+
+    A never-null `group` leads the order, and its rows are placed as if they were one. Where a group is larger than an
+    equal share, equal bytes come first, and it is cut like any other rows.
     """
     if shards < 1:
         raise ValueError(f"shards must be positive, got {shards}")
-    rows = _with_local_sums(docs, order, stored_bytes() if size is None else size)
+    rows = _with_local_sums(docs, F.lit(0) if group is None else group, order, stored_bytes() if size is None else size)
     placed = rows.join(F.broadcast(_partition_offsets(rows)), "partition").selectExpr(
-        "row",
-        "size",
-        "rows_before + local.rows AS number",
-        "bytes_before + local.bytes AS start",
-        f"int((2 * CAST(bytes_before + local.bytes AS decimal(20)) + size) * {shards} div (2 * all_bytes)) AS shard",
+        "row", "group", "size", "all_bytes", "rows_before + local.rows AS number", "bytes_before + local.bytes AS start"
     )
+    middle_shard = F.expr(f"int((2 * CAST(start AS decimal(20)) + size) * {shards} div (2 * all_bytes))")
+    placed = placed.withColumn("shard", middle_shard)
+    if group is not None:
+        # Groups are contiguous, so there are fewer of these than shards.
+        across_cuts = (
+            placed.groupBy("group", "all_bytes")
+            .agg(F.min("start").alias("start"), F.sum("size").alias("size"), F.expr("min(shard) < max(shard) AS cut"))
+            .where(f"cut AND size <= all_bytes / {shards}")
+            .select("group", middle_shard.alias("whole"))
+        )
+        placed = placed.join(F.broadcast(pin(across_cuts)), "group", "left")
+        placed = placed.withColumn("shard", F.coalesce("whole", "shard"))
     firsts = placed.groupBy("shard").agg(F.min("number").alias("first_number"), F.min("start").alias("first_start"))
     within = {"slot": F.col("number") - F.col("first_number"), "byte_offset": F.col("start") - F.col("first_start")}
     sharded = placed.join(F.broadcast(firsts), "shard").withColumns(within)
@@ -55,19 +75,18 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     in_order.write.parquet(path, partitionBy="shard")
 
 
-def _with_local_sums(docs: DataFrame, order: Sequence[Column | str], size: Column) -> DataFrame:
+def _with_local_sums(docs: DataFrame, group: Column, order: Sequence[Column | str], size: Column) -> DataFrame:
     """The sorted rows, stored with their `partition` and the `local` rows and bytes that precede them in it."""
     # The input partition comes last in the order, so that even the repeats of one row can be spread over tasks.
-    keys = [*(F.col(key) if isinstance(key, str) else key for key in order)]
+    keys = [group, *(F.col(key) if isinstance(key, str) else key for key in order)]
     keys += [F.xxhash64(F.to_json(F.struct("*"))), F.spark_partition_id()]
-    names = [f"key_{place}" for place in range(len(keys))]
+    names = ["group", *(f"key_{place}" for place in range(1, len(keys)))]
     sizes = F.greatest(size.cast("long"), F.lit(1)).alias("size")
     rows = packed(docs, sizes, *(key.alias(name) for key, name in zip(keys, names)))
     in_order = rows.repartitionByRange(task_count(docs.sparkSession), *names).sortWithinPartitions(*names)
     preceding = F.arrow_udf(_preceding, "rows long, bytes long").asNondeterministic()
-    return materialize(
-        in_order.select("row", "size", F.spark_partition_id().alias("partition"), preceding("size").alias("local"))
-    )
+    sums = F.spark_partition_id().alias("partition"), preceding("size").alias("local")
+    return materialize(in_order.select("row", "group", "size", *sums))
 
 
 def _preceding(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
