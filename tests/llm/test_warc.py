@@ -13,7 +13,8 @@ from datetime import UTC, datetime
 import pytest
 
 from tests.compare import assert_equals_sql, assert_same_rows
-from tests.llm.corpus import frame, prose
+from tests.llm.corpus import frame, prose, read_rows
+from tieout.llm import warc
 from tieout.llm.queries import warc_round_trip
 from tieout.llm.queries_sql import WARC_ROUND_TRIP
 from tieout.llm.warc import coalesce_ranges, index_archive, read_pages, read_records, write_archive
@@ -38,6 +39,25 @@ def test_the_round_trip_equals_the_sql(spark, folders, tables):
     assert_equals_sql(warc_round_trip(spark, folders[tables]), folders[tables], WARC_ROUND_TRIP)
 
 
+def test_the_round_trip_equals_a_plain_version(spark, folders, tables):
+    pages, responses, expected = read_rows(folders[tables], "pages"), {}, []
+    for page in sorted(pages, key=lambda page: (page["page_id"] is None, page["page_id"])):
+        page_id, payload = page["page_id"], (page["html"] or "").encode()
+        first = responses.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind, page["url"]))
+    assert_same_rows(warc_round_trip(spark, folders[tables]), expected)
+
+
+def test_well_compressed_pages_come_back_in_batches_of_bounded_size(spark, tmp_path):
+    pages = spark.range(200, numPartitions=1).selectExpr("id page_id", "NULL url", "id || repeat('a', 2000000) html")
+    ranges = write_archive(pages, str(tmp_path)).select("file", "offset", "length").orderBy("offset").toArrow()
+    assert sum(ranges["length"].to_pylist()) < warc.READ_BYTES
+    read = warc._read_ranges((tmp_path / "records").as_uri(), 0, warc._arrow(warc.RECORD_SCHEMA), ranges.to_batches())
+    rows, sizes = zip(*((len(batch), batch.nbytes) for batch in read))
+    assert sum(rows) == 200 and max(sizes) < warc.BATCH_BYTES + 2_001_000
+
+
 def test_files_are_plain_warc_that_the_index_tiles(spark, tmp_path):
     folder, moment = tmp_path / "an archive é", datetime(2025, 3, 9, tzinfo=UTC)
     pages = frame(spark, "pages", PAGES).coalesce(1)

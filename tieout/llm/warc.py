@@ -33,7 +33,7 @@ from tieout.llm.warc_records import RESPONSE, REVISIT, DamagedRecordError, Recor
 from tieout.llm.words import limit_batches
 from tieout.operators.frames import first_per, stack
 from tieout.operators.skew import join_lookup
-from tieout.scratch import materialize
+from tieout.scratch import materialize, new_folder
 from tieout.session import task_count
 from tieout.sources.files import locate
 
@@ -52,6 +52,9 @@ READ_BYTES = 4 * 1024 * 1024
 
 INDEX_BATCH_ROWS = 10_000
 
+# Records go back to Spark as soon as their unzipped payloads reach this size, however well they were compressed.
+BATCH_BYTES = 8 * 1024 * 1024
+
 
 def write_archive(
     pages: DataFrame,
@@ -107,12 +110,14 @@ def read_pages(selected: DataFrame, folder: str) -> DataFrame:
 
     It keeps a null payload if its response lies in another archive.
     """
-    is_revisit = F.col("record_type") == REVISIT
+    spark, is_revisit = selected.sparkSession, F.col("record_type") == REVISIT
     revisits = materialize(read_records(selected.where(is_revisit), folder).drop("payload"))
-    responses = read_index(selected.sparkSession, folder).where(~is_revisit)
+    responses = read_index(spark, folder).where(~is_revisit)
     needed = join_lookup(responses, materialize(revisits.select("digest").distinct()), ["digest"], "semi")
     originals = read_records(first_per(needed, ["digest"], ["file", "offset"]), folder).select("digest", "payload")
-    resolved = join_lookup(revisits, materialize(originals), ["digest"], "left")
+    # Stored at their true size, so that well compressed pages are not taken for a table small enough to broadcast.
+    originals.write.parquet(path := new_folder(spark, "payloads"), compression="none")
+    resolved = join_lookup(revisits, spark.read.schema(originals.schema).parquet(path), ["digest"], "left")
     return stack(read_records(selected.where(~is_revisit), folder), resolved)
 
 
@@ -215,8 +220,20 @@ def _read_ranges(
                 first, last = run[0][0], run[-1][1]
                 fetched = file.read_at(last - first, first)
                 with _blaming(f"{name}, bytes {first} to {last}"):
-                    records = [decode(gzip.decompress(fetched[start - first : end - first])) for start, end in run]
-                yield _batch(records, schema)
+                    records = (decode(gzip.decompress(fetched[start - first : end - first])) for start, end in run)
+                    yield from (_batch(some, schema) for some in _in_portions(records))
+
+
+def _in_portions(records: Iterable[Record]) -> Iterator[list[Record]]:
+    portion, size = [], 0
+    for record in records:
+        portion.append(record)
+        size += len(record.payload or b"")
+        if size >= BATCH_BYTES:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
 
 
 @contextmanager
