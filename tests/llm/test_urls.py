@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import ascii_lower, frame, read_rows
 from tieout.llm.link_graph import propagate
 from tieout.llm.queries import URL_RULES, url_verdicts
-from tieout.llm.urls import SUSPECT_WORDS, judge_urls, rule_table
+from tieout.llm.urls import HostPolicy, judge_urls, rule_table
 
 pytestmark = pytest.mark.concurrent
 
@@ -32,8 +32,8 @@ def test_the_longest_fitting_rule_decides(spark, folders, tables):
     assert all(row.verdict == URL_RULES[row.rule] for row in found if row.rule)
     for row in (row for row in found if not row.rule):
         ruled = [URL_RULES.get(other.rule) for other in found if other.host == row.host]
-        is_seed = 2 * ruled.count("block") > len(ruled) or set(re.split("[^a-z]+", row.host)) & set(SUSPECT_WORDS)
-        assert row.verdict == ("block" if is_seed else "allow")
+        is_seed, links_to_one = 2 * ruled.count("block") > len(ruled), row.host == "fan.test"
+        assert row.verdict == ("block" if is_seed or links_to_one else "allow")
 
 
 def test_scores_equal_the_solution_of_the_linear_system(spark):
@@ -41,14 +41,14 @@ def test_scores_equal_the_solution_of_the_linear_system(spark):
     links = [(draw.randrange(size), draw.randrange(size)) for _ in range(60)] + [(host, 0) for host in range(size)]
     table = spark.createDataFrame([*links, *links, (1, None)], "host string, target string")
     seeds = spark.createDataFrame([("1", "trust"), ("2", "trust"), ("0", "distrust")], "host string, flow string")
-    found = np.zeros((size, 2))
-    for row in propagate(table, seeds, damping=0.5, tolerance=1e-3, hub_links=8).collect():
-        found[int(row.host)] = row.trust, row.distrust
+    found = np.zeros((size, 3))
+    for row in propagate(table, seeds, hub_links=8).collect():
+        found[int(row.host)] = row.trust, row.distrust, row.exposure
     linked = np.array([[a != b and (a, b) in links for b in range(size)] for a in range(size)], float)
-    for column, (edges, starts) in enumerate([(linked, [1, 2]), (linked.T, [0])]):
-        steps = edges / np.maximum(edges.sum(axis=1, keepdims=True), 1)
-        exact = np.linalg.solve(np.eye(size) - 0.5 * steps.T, 0.5 * np.isin(np.arange(size), starts))
-        assert np.allclose(found[:, column], exact, atol=1e-3)
+    forwards, backwards = (edges / np.maximum(edges.sum(axis=1, keepdims=True), 1) for edges in (linked, linked.T))
+    for column, (step, starts) in enumerate([(forwards.T, [1, 2]), (backwards.T, [0]), (forwards, [0])]):
+        exact = np.linalg.solve(np.eye(size) - 0.85 * step, 0.15 * np.isin(np.arange(size), starts))
+        assert np.allclose(found[:, column], exact, atol=1e-4)
 
 
 def test_distrust_runs_against_links_and_trust_along_them(spark):
@@ -75,6 +75,15 @@ def linking_pages(spark, links: dict[str, list[str]]):
     return frame(spark, "pages", [(number, f"https://{host}/", anchors[host]) for number, host in enumerate(links)])
 
 
+@pytest.mark.parametrize("suspect_words, blocked", [((), {"fan.test"}), (("casino",), {"fan.test", "tipster.test"})])
+def test_a_blocked_host_spreads_distrust_without_being_crawled(spark, suspect_words, blocked):
+    links = {"fan.test": ["www.bad.test"], "tipster.test": ["casino-1.test"], "reader.test": ["mixed.test"]}
+    rules = rule_table(spark, {"bad.test/": "block", "mixed.test/ads/": "block"})
+    judged = judge_urls(linking_pages(spark, links), rules, HostPolicy(suspect_words=suspect_words))
+    expected = [(host, *(("block", 0.1275) if host in blocked else ("allow", 0.0))) for host in links]
+    assert_same_rows(judged.select("host", "verdict", "distrust"), expected)
+
+
 @pytest.mark.parametrize("verdict", ["allow", "block"])
 def test_unrelated_seeds_change_no_verdict_or_score(spark, verdict):
     links = {"bad.test": [], "promoter.test": ["bad.test"], "feeder.test": ["promoter.test"]}

@@ -19,6 +19,9 @@ from tieout.scratch import materialize, release
 FLOWS = TRUST, DISTRUST, EXPOSURE = "trust", "distrust", "exposure"
 NODE = ["flow", "host"]
 
+# The steps that one job takes before the moving frontier is stored.
+STRIDE = 4
+
 
 def propagate(
     links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, hub_links: int = HOT_ROWS
@@ -33,38 +36,43 @@ def propagate(
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError(f"need 0 <= damping < 1 and tolerance > 0, got {damping} and {tolerance}")
-    start = {"reached": F.lit(1.0), "moving": F.lit(1.0)}
     fed = F.when(F.col("flow") == DISTRUST, F.lit([DISTRUST, EXPOSURE])).otherwise(F.array("flow"))
     sources = seeds.select(F.explode(fed).alias("flow"), "host").dropna().distinct()
-    steps, state = _steps(links), materialize(sources.withColumns(start))
+    steps, frontiers = _steps(links), [materialize(sources.withColumn("moving", F.lit(1.0)))]
     with SaltedRows(steps, NODE, hub_links).held_in_place() as edges:
-        while flows := _unfinished(state, damping, tolerance):
-            earlier, state = state, materialize(_advanced(state, edges, damping, flows))
-            release(earlier)
-    release(steps)
-    kept = {flow: F.when(F.col("flow") == flow, F.col("reached")).otherwise(0.0) for flow in FLOWS}
-    return state.groupBy("host").agg(*(F.round(F.sum(kept[flow]) * (1 - damping), 12).alias(flow) for flow in kept))
-
-
-def _unfinished(state: DataFrame, damping: float, tolerance: float) -> list[str]:
+        while flows := _unfinished(frontiers[-1], damping, tolerance):
+            moving = frontiers[-1].where(F.col("flow").isin(flows))
+            for _ in range(STRIDE):
+                moving = _passed_on(moving, edges, damping)
+            frontiers.append(materialize(moving))
+        # Passing on is linear, so the steps between the stored frontiers are made up for all of them together.
+        arrivals = [materialize(_by_node(stack(*frontiers)))]
+        for _ in range(STRIDE - 1):
+            arrivals.append(materialize(_passed_on(arrivals[-1], edges, damping)))
+    release(steps, *frontiers)
+    reached = {flow: F.sum(F.when(F.col("flow") == flow, F.col("moving")).otherwise(0.0)) for flow in FLOWS}
+    kept = (F.round(reached[flow] * (1 - damping), 12).alias(flow) for flow in FLOWS)
+    return stack(*arrivals).groupBy("host").agg(*kept)
+
+
+def _unfinished(frontier: DataFrame, damping: float, tolerance: float) -> list[str]:
     """The flows that could still add more than `tolerance` to a score.
 
     Dividing never raises the total of what is moving, and taking means never raises its maximum.
     """
     bound = F.when(F.col("flow") == EXPOSURE, F.max("moving")).otherwise(F.sum("moving"))
-    pending = state.groupBy("flow").agg(bound)
+    pending = frontier.groupBy("flow").agg(bound)
     return [flow for flow, moving in pending.collect() if moving * damping > tolerance]
 
 
-def _advanced(state: DataFrame, edges: SaltedRows, damping: float, flows: list[str]) -> DataFrame:
-    """Pass what is `moving` in `flows` one link further, and add it to what has `reached` each host."""
+def _passed_on(frontier: DataFrame, edges: SaltedRows, damping: float) -> DataFrame:
+    """What is `moving` one link further. Hosts that nothing reaches in this step have no row."""
     sent = F.col("moving") * F.col("share") * damping
-    senders = state.where((F.col("moving") > 0) & F.col("flow").isin(flows))
-    arriving = edges.join(senders.select(*NODE, "moving")).select(
-        "flow", F.col("target").alias("host"), sent.alias("reached"), sent.alias("moving")
-    )
-    by_node = stack(state.withColumn("moving", F.lit(0.0)), arriving).groupBy(*NODE)
-    return by_node.agg(F.sum("reached").alias("reached"), F.sum("moving").alias("moving"))
+    return _by_node(edges.join(frontier).select("flow", F.col("target").alias("host"), sent.alias("moving")))
+
+
+def _by_node(moving: DataFrame) -> DataFrame:
+    return moving.groupBy(*NODE).agg(F.sum("moving").alias("moving"))
 
 
 def _steps(links: DataFrame) -> DataFrame:

@@ -24,13 +24,6 @@ ALLOW, BLOCK = "allow", "block"
 URL_PARTS = r"://([^/?#]*)([^?#]*)"
 LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 
-# Words by which gambling, adult, pill and spam sites advertise themselves in their names.
-SUSPECT_WORDS = (
-    *("casino", "poker", "slots", "bets", "betting"),
-    *("adult", "porn", "xxx", "escort"),
-    *("pills", "viagra", "payday", "warez", "spam", "ads"),
-)
-
 
 @dataclass(frozen=True)
 class HostPolicy:
@@ -39,13 +32,14 @@ class HostPolicy:
     Attributes:
         min_distrust: A host is blocked if its distrust or its exposure reaches this, and its distrust exceeds its
             trust. A seed keeps 1 - `damping` of its own unit, so the default is a tenth of what a blocked seed has.
-        suspect_words: A host with one of these words in its name is a blocked seed.
+        suspect_words: A host with one of these words in its name is a blocked seed. Words mislead, as "adult" does
+            in "adult-education", so there are none by default.
         damping: Share of its score that a host passes on.
         tolerance: Propagation ends when no score of any host lacks more than this.
     """
 
     min_distrust: float = 0.015
-    suspect_words: Collection[str] = SUSPECT_WORDS
+    suspect_words: Collection[str] = ()
     damping: float = 0.85
     tolerance: float = 1e-4
 
@@ -66,18 +60,22 @@ def judge_urls(
     and path, takes no part in the graph and is allowed. A null html has no links.
 
     A host is a seed if the rules allow, or block, more than half of its pages, if its name is suspect, or if it is
-    listed in `seeds` (`host`, and `flow` trust or distrust).
+    listed in `seeds` (`host`, and `flow` trust or distrust). A host that is linked to but has no page, as is usual
+    for a blocked one, is judged as if its front page were its only one.
     """
     parsed = materialize(pages.select("page_id", *_url_parts(), _linked_hosts().alias("targets")))
-    ruled = materialize(_with_rules(parsed.drop("targets"), rules))
+    links = parsed.where(F.col("host") != "").select("host", F.explode("targets").alias("target"))
+    uncrawled = links.selectExpr("target AS host").distinct().join(parsed.select("host").distinct(), "host", "anti")
+    crawled = parsed.drop("targets").withColumn("crawled", F.lit(True))
+    ruled = materialize(_with_rules(stack(crawled, materialize(uncrawled).withColumn("path", F.lit("/"))), rules))
     own_seeds = _seeds(ruled, policy.suspect_words)
     scores = propagate(
-        parsed.where(F.col("host") != "").select("host", F.explode("targets").alias("target")),
+        links,
         own_seeds if seeds is None else stack(own_seeds, seeds.select("host", "flow")),
         policy.damping,
         policy.tolerance,
     )
-    scored = SaltedRows(ruled, ["host"]).join(scores, "left").fillna(0.0, list(FLOWS))
+    scored = SaltedRows(ruled.where("crawled"), ["host"]).join(scores, "left").fillna(0.0, list(FLOWS))
     # An exposed host has some distrust, even where that is divided too finely to show.
     outweighed = (F.col(DISTRUST) > F.col(TRUST)) | ((F.col(TRUST) == 0) & (F.col(EXPOSURE) > 0))
     distrusted = (F.greatest(DISTRUST, EXPOSURE) >= policy.min_distrust) & outweighed
