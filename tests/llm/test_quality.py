@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from unicodedata import category
+
 import pytest
 
 from tests.compare import assert_equals_sql, assert_same_rows
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, read_rows, words
 from tieout.llm import quality
 from tieout.llm.queries import quality_verdicts
 from tieout.llm.queries_sql import QUALITY_VERDICTS
@@ -32,6 +35,27 @@ def test_verdicts_equal_the_sql(spark, folders, tables):
     assert_equals_sql(quality_verdicts(spark, folders[tables]), folders[tables], QUALITY_VERDICTS)
 
 
+def test_verdicts_equal_a_plain_version(spark, folders, tables):
+    def judged(doc: dict) -> tuple:
+        found, lines = words(doc["text"]), [line for line in (doc["text"] or "").split("\n") if words(line)]
+        windows, characters = list(zip(found, found[1:], found[2:])), "".join(found)
+        seen, kinds = Counter(windows), Counter(map(category, characters))
+        repeated = len({at + shift for at, window in enumerate(windows) if seen[window] > 1 for shift in range(3)})
+        symbols, copied_lines = sum(map(characters.count, "#*$%&|<>")), len(lines) - len(set(lines))
+        letters = sum(count for kind, count in kinds.items() if kind[0] in "LM")
+        faults = [
+            len(found) < 50 or repeated > len(found) / 2,
+            copied_lines > max(2, 3 * len(lines) / 10),
+            symbols > len(found) / 10,
+            not 3 * len(found) <= len(characters) <= 10 * len(found),
+            letters < 3 * len(characters) / 5,
+            kinds["Lu"] > letters / 2,
+        ]
+        return doc["doc_id"], len(found), len(characters), symbols, copied_lines, repeated, faults[0], not any(faults)
+
+    assert_same_rows(quality_verdicts(spark, folders[tables]), map(judged, read_rows(folders[tables], "documents")))
+
+
 def test_each_rule_sets_its_own_bit_and_policies_read_only_the_ledger(spark, tmp_path):
     docs = documents(spark, [*FAILING.values(), *PASSING, None])
     quality.build_ledger(docs, str(tmp_path / "ledger"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PROBES = 4
@@ -28,6 +29,18 @@ def build_filter(table: DataFrame, column: str) -> Broadcast:
     return table.sparkSession.sparkContext.broadcast(cells.view(np.uint64))
 
 
+def passes(cells: Broadcast, hashes: Column) -> Column:
+    """`may_contain` as a condition on a never-null column."""
+
+    @F.arrow_udf("boolean")
+    def probe(values: pa.Array) -> pa.Array:
+        passing = np.zeros(len(values), bool)
+        passing[may_contain(cells.value, values.to_numpy().view(np.uint64))] = True
+        return pa.array(passing)
+
+    return probe(hashes)
+
+
 def may_contain(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """The positions of the unsigned `hashes` that pass. Every hash that the filter was built from does."""
     passing = np.arange(len(hashes))

@@ -5,7 +5,8 @@ votes for a diagonal, the offset at which the template would start in the text.
 allow for inserted and deleted words, and each merged span is verified by its word edit distance from the template.
 
 A diagonal with all of its template's votes is an exact copy. Only documents with enough votes for an edited copy are
-split into words again, to measure the distance on the text itself.
+split into words again, to measure the distance on the text itself. A Bloom filter picks those out as the corpus is
+read, so the other texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from tieout.llm.bloom import build_filter, passes
 from tieout.llm.diagonals import merge_diagonals
 from tieout.llm.license_templates import TEMPLATES, Template
 from tieout.llm.rows import doc_key, whole_text
@@ -150,13 +152,21 @@ def _with_surroundings(passages: DataFrame, docs: DataFrame) -> DataFrame:
     offset, end = F.greatest(start - edits, F.lit(0)), start + F.length("wording") + edits
     reach = F.struct("*", offset.alias("offset"), (end - offset).alias("reach"))
     by_doc = materialize(passages.groupBy("doc_key").agg(F.collect_list(reach).alias("passages")))
-    texts = docs.select(doc_key(), "text").join(by_doc, "doc_key")
+    texts = _among(docs, by_doc).join(by_doc, "doc_key")
     split = texts.select("passages", words_of(ascii_lower(whole_text()), WORD).alias("text"))
     cut = F.transform("passages", lambda one: one.withField("near", F.slice("text", one["offset"] + 1, one["reach"])))
     spelled = split.select(F.inline(cut)).withColumn("spelled", F.array_join(F.transform("near", symbol), ""))
     return spelled.drop("words", "near").distinct()
 
 
+def _among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `doc_key` and `text` of the documents with a `wanted` key, and of hardly any others."""
+    texts, key_hash = docs.select(doc_key(), "text"), F.xxhash64("doc_key")
+    if wanted.isEmpty():
+        return texts.limit(0)
+    return texts.where(passes(build_filter(wanted.select(key_hash.alias("hash")), "hash"), key_hash))
+
+
 def _closest_span() -> Column:
     """An array of the part of `spelled` closest to the wording among those with the required phrases, if any."""
     size, slack = F.length("spelled"), 2 * F.col("edits")
