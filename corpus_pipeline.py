@@ -1,8 +1,8 @@
 """From raw documents to balanced training shards, in five stages.
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of Parquet tables, and works on all that the
-stage before it kept. All but the last return the columns that they were given. Null values, repeated rows, further
-columns and empty tables are handled as `tieout.llm` describes.
+stage before it kept. All but the last return the columns that they were given. Every stage reads whole texts,
+carries further columns along whatever their names, and turns an empty table into an empty table.
 """
 
 from __future__ import annotations
@@ -15,35 +15,55 @@ from tieout.llm.decontamination import decontaminate
 from tieout.llm.language import keep_languages, train_language_model
 from tieout.llm.mixing import cyclic_weights, mix_sources
 from tieout.llm.queries import SHARDS
-from tieout.llm.sharding import assign_shards
+from tieout.llm.sharding import assign_shards, equal_texts
 from tieout.llm.simhash import drop_near_duplicates
 from tieout.scratch import materialize_step, release
 from tieout.sources.tables import read_table
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop texts without a letter or a clear language."""
-    return keep_languages(docs, train_language_model(docs))
+    """Learn the languages from the labelled documents, and drop texts without a letter or a clear language.
+
+    Null and empty texts go. The rows that stay, repeated ones too, get the predicted language as their `lang`, so a
+    null or wrong one is put right. If no row has a `lang`, nothing is learned and all texts with a letter stay.
+    """
+    return keep_languages(docs, train_language_model(docs), relabel=True)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of texts whose SimHashes are linked within two bits."""
+    """Keep one row, that with the smallest id, of each group of texts whose SimHashes are linked within two bits.
+
+    Null ids come last, and a hash of the row breaks ties. Repeats of a row are copies like any others, and all null,
+    empty and blank texts are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the `benchmark` table, word for word or with other values."""
+    """Drop the documents that hold an item of the `benchmark` table, word for word or with other values.
+
+    Null and empty texts stay, and such items are not sought. A row goes by its own text, even if its id is null or
+    reused, and repeats of a row share its fate.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents, up to three times, until the sources' words stand as 1 : 2 : 3 in turn."""
+    """Drop or repeat documents, up to three times, until the sources' words stand as 1 : 2 : 3 in turn.
+
+    Texts without words go. A null source is a source of its own, and the last. Repeats of a row each count as a
+    document, and copies keep their document's id, null or not.
+    """
     return mix_sources(docs, cyclic_weights(docs))
 
 
 def sharding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, copies included, a place in one of eight shards of nearly equal bytes."""
-    return assign_shards(docs, SHARDS)
+    """Give every row, copies included, a place in one of eight shards of nearly equal bytes.
+
+    Equal texts share a shard unless they exceed its share. A null text counts as an empty one, of one byte, and
+    repeats of a row get a slot each. `size`, `shard`, `slot` and `byte_offset` replace any columns of those names.
+    """
+    return assign_shards(docs, SHARDS, group=equal_texts())
 
 
 STAGES = [

@@ -1,10 +1,12 @@
 """Prepare a text corpus for training language models. Nothing else in `tieout` depends on this package.
 
 Documents have `doc_id` (an integer) and `text`, and where an operator says so `lang` or `source`. Pages have
-`page_id`, `url` and `html`. Unless its docstring says otherwise, every operator treats odd input alike:
+`page_id`, `url` and `html`, and embeddings `vec_id` and `embedding`. Unless its docstring says otherwise, every
+operator treats odd input alike:
 
 - A null text counts as an empty one, and every text is read whole, however long.
-- Ids may be null or repeated. Rows with the same id and text get the same answer, each in a row of its own.
+- Ids may be null or repeated. Rows with the same id and text get the same answer, each in a row of its own,
+  except where removing or making copies is the point.
 - An empty table gives an empty result with the usual columns.
 - Further columns are never read, whatever their names. Where whole rows are returned they are carried along,
   except that a result column replaces an input column of the same name.
