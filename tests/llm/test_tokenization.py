@@ -84,7 +84,8 @@ def test_cuts_may_fall_inside_pieces_and_characters(spark, segment, fan_in):
 @pytest.mark.concurrent
 def test_unknown_and_null_ids_decode_to_null(spark):
     lists = [None, [], [104, 105], [104, None], [999], [104] * 9, [*[104] * 8, -1]]
-    decoded = Tokenizer(spark, BYTES, segment=2).decode(spark.createDataFrame(enumerate(lists), "n int, ids array<int>"))
+    rows = spark.createDataFrame(enumerate(lists), "n int, ids array<int>")
+    decoded = Tokenizer(spark, BYTES, segment=2).decode(rows)
     assert_same_rows(decoded.select("n", "decoded"), enumerate([None, b"", b"hi", None, None, b"h" * 9, None]))
 
 

@@ -12,7 +12,7 @@ An encoding is held as *marks*, a flag on every byte that starts a token. All se
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import lru_cache
+from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 from typing import NamedTuple
 
@@ -48,7 +48,9 @@ class Encoder:
     """Encodes by the `ranks` of a vocabulary that has every single byte."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
-        self._ranks, self._remembered = ranks, lru_cache(MEMO_WINDOWS)(self._merged)
+        self._tokens, self._ranks = pa.array(ranks.keys(), pa.binary()), pa.array(ranks.values(), pa.int32())
+        self._merged = partial(_merged, ranks)
+        self._remembered = lru_cache(MEMO_WINDOWS)(self._merged)
 
     def marks(self, strings: Strings) -> np.ndarray:
         """Encode each string from the encodings of its halves. Equal halves are encoded once."""
@@ -66,7 +68,8 @@ class Encoder:
     ) -> np.ndarray:
         """Turn the `marks` of each two neighbours, start to seam and seam to stop, into those of the two together."""
         cuts, marks = np.flatnonzero(np.append(marks, True)), marks.copy()
-        first, seam, last = np.searchsorted(cuts, np.stack([starts, seams, stops])[:, (starts < seams) & (seams < stops)])
+        two_sided = (starts < seams) & (seams < stops)
+        first, seam, last = (np.searchsorted(cuts, places[two_sided]) for places in (starts, seams, stops))
         low, high = seam - 1, seam + 1
         while len(seam):
             windows, owners, places = self._windows(data, cuts[low], cuts[high])
@@ -83,12 +86,11 @@ class Encoder:
 
     def ids(self, pieces: Strings, marks: np.ndarray) -> pa.Array:
         """Each piece's list of ids. A piece that is in the vocabulary is that token, even if no merges lead to it."""
-        vocabulary, ranks = pa.array(self._ranks.keys(), pa.binary()), pa.array(self._ranks.values(), pa.int32())
-        whole = pc.is_in(pieces.as_arrow(), vocabulary).to_numpy(zero_copy_only=False)
+        whole = pc.is_in(pieces.as_arrow(), self._tokens).to_numpy(zero_copy_only=False)
         marks = np.append(marks & ~whole.repeat(np.diff(pieces.bounds)), True)
         marks[pieces.bounds] = True
         cuts = np.flatnonzero(marks)
-        ids = ranks.take(pc.index_in(Strings(pieces.data, cuts).as_arrow(), vocabulary))
+        ids = self._ranks.take(pc.index_in(Strings(pieces.data, cuts).as_arrow(), self._tokens))
         return pa.ListArray.from_arrays(np.searchsorted(cuts, pieces.bounds).astype(np.int32), ids)
 
     def _unsettled(
@@ -100,7 +102,9 @@ class Encoder:
         unsettled[asked] = pairs.data[pairs.bounds[:-1] + (borders - starts)[asked]] == 0
         return unsettled
 
-    def _windows(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[Strings, ...]:
+    def _windows(
+        self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray
+    ) -> tuple[Strings, np.ndarray, np.ndarray]:
         """The marks of each range when encoded on its own, and for every mark its range and its place in `data`."""
         owners, places = expand_ranges(starts, stops)
         windows = Strings(data[places], np.append(0, np.cumsum(stops - starts))).as_arrow().dictionary_encode()
@@ -108,18 +112,19 @@ class Encoder:
         marks = [self._remembered(one) if len(one) <= MEMO_WINDOW_BYTES else self._merged(one) for one in distinct]
         return Strings.of(pa.array(marks, pa.binary()).take(windows.indices)), owners, places
 
-    def _merged(self, window: bytes) -> bytes:
-        """The marks of a window, merge by merge. `ends[i]` is the end of the token that starts at i, and else 0."""
-        size, rank_of = len(window), self._ranks.get
-        ends, previous = list(range(1, size + 2)), list(range(-1, size))
-        offers = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(window[at : at + 2])) is not None]
-        heapify(offers)
-        while offers:
-            _, start, end = heappop(offers)
-            middle = ends[start]
-            if middle and ends[middle] == end:
-                ends[start], ends[middle], previous[end] = end, 0, start
-                for low, high in (previous[start], end), (start, ends[end]):
-                    if low >= 0 and high <= size and (rank := rank_of(window[low:high])) is not None:
-                        heappush(offers, (rank, low, high))
-        return bytes(map(bool, ends[:size]))
+
+def _merged(ranks: Mapping[bytes, int], window: bytes) -> bytes:
+    """The marks of a window, merge by merge. `ends[i]` is the end of the token that starts at i, and else 0."""
+    size, rank_of = len(window), ranks.get
+    ends, previous = list(range(1, size + 2)), list(range(-1, size))
+    offers = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(window[at : at + 2])) is not None]
+    heapify(offers)
+    while offers:
+        _, start, end = heappop(offers)
+        middle = ends[start]
+        if middle and ends[middle] == end:
+            ends[start], ends[middle], previous[end] = end, 0, start
+            for low, high in (previous[start], end), (start, ends[end]):
+                if low >= 0 and high <= size and (rank := rank_of(window[low:high])) is not None:
+                    heappush(offers, (rank, low, high))
+    return bytes(map(bool, ends[:size]))

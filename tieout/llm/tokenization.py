@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.arrays import expand_ranges
+from tieout.arrays import chunks, expand_ranges
 from tieout.llm.byte_pairs import Encoder, Strings
 from tieout.llm.rows import packed, unpacked, whole_text
 from tieout.llm.words import limit_batches
@@ -36,6 +36,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SEGMENT = 65_536
 FAN_IN = 8
 
+# Texts are encoded this many bytes at a time, which takes some twenty times as much working memory.
+BYTES_AT_ONCE = 2**21
+
 # The vocabulary is broadcast, and so may spell at most this many bytes.
 MOST_VOCABULARY_BYTES = 2**26
 
@@ -145,14 +148,22 @@ def _encoding(ranks: Broadcast, pattern: str, segment: int) -> _Reduction:
 
         return F.arrow_udf(run, kind)
 
+    @F.arrow_udf("array<int>")
+    def alone(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(ranks.value)
+        for texts in batches:
+            for some in chunks(pc.binary_length(texts).to_numpy(), BYTES_AT_ONCE):
+                yield _ids_of_texts(split, encoder, texts[some])
+        pa.default_memory_pool().release_unused()
+
     @F.arrow_udf("array<binary>")
     def segments(texts: pa.Array) -> pa.Array:
         broken = (_BREAK.join(map(str.encode, ["", *split(text.as_py())])) for text in texts)
         cut = [[text[start : start + segment] for start in range(0, len(text) or 1, segment)] for text in broken]
         return pa.array(cut, pa.list_(pa.binary()))
 
-    alone, root = kernel("array<int>", partial(_ids_of_texts, split)), kernel("array<int>", _ids_of_stretches)
-    return _Reduction(alone, segments, kernel(_STRETCH, _leaves), kernel(_STRETCH, _parents), root)
+    leaf, parent = kernel(_STRETCH, _leaves), kernel(_STRETCH, _parents)
+    return _Reduction(alone, segments, leaf, parent, root=kernel("array<int>", _ids_of_stretches))
 
 
 def _ids_of_texts(split: Callable[[str], list[str]], encoder: Encoder, texts: pa.Array) -> pa.Array:
