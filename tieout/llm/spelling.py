@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.arrays import as_lists, chunks, expand_ranges
@@ -49,7 +49,8 @@ def letter_runs(docs: DataFrame, shortest: int = 1, letters: str = LETTERS) -> D
 
 def count_words(occurrences: DataFrame, shortest: int = 1, rarest: int = 1) -> DataFrame:
     """Each `word` of at least `shortest` code points that occurs at least `rarest` times, with that number `n`."""
-    counted = occurrences.where(F.length("word") >= shortest).groupBy("word").agg(F.count("*").alias("n"))
+    # A filter on the word would be pushed down, and work out every occurrence a second time.
+    counted = occurrences.groupBy("word").agg(F.when(F.length("word") >= shortest, F.count("*")).alias("n"))
     return counted.where(F.col("n") >= rarest)
 
 
@@ -66,7 +67,7 @@ def group_variants(vocabulary: DataFrame, dominance: float = 5, cell_words: int
     """
     if dominance <= 1:
         raise ValueError(f"dominance must exceed 1, got {dominance}")
-    words = materialize(vocabulary.groupBy("word").agg(F.sum("n").cast("long").alias("n")).where("word != '' AND n > 0"))
+    words = materialize(vocabulary.groupBy("word").agg(F.expr("if(word != '', bigint(sum(n)), 0) AS n")).where("n > 0"))
     both_ways = F.expr("inline(array((word, other, other_n), (other AS word, word AS other, n AS other_n)))")
     commonest = F.min(F.struct((-F.col("other_n")).alias("rarity"), "other", "other_n"))
     neighbours = (
@@ -87,8 +88,9 @@ def group_variants(vocabulary: DataFrame, dominance: float = 5, cell_words: int
 
 def near_pairs(words: DataFrame, cell_words: int = CELL_WORDS) -> DataFrame:
     """Every two distinct, non-empty words that are one edit apart, once: `word`, `n`, `other` and `other_n`."""
-    counts = F.arrow_udf(_counts_of, "array<tinyint>")("word")
-    held = materialize(words.select("word", "n", F.length("word").alias("length"), counts.alias("counts"), _root_cell()))
+    # A cell is named by the left and right turns that lead to it.
+    at_root = words.selectExpr("word", "n", "length(word) AS length", "'' AS cell")
+    held = materialize(at_root.withColumn("counts", F.arrow_udf(_counts_of, "array<tinyint>")("word")))
 
     # A search has a letter to gain. It has one to lose only among the words of its own length.
     lengths = F.expr("inline(array((length, 1 AS to_lose), (length + 1 AS length, 0 AS to_lose)))")
@@ -110,11 +112,6 @@ def near_pairs(words: DataFrame, cell_words: int = CELL_WORDS) -> DataFrame:
     )
 
 
-def _root_cell() -> Column:
-    """A cell is named by the turns that lead to it."""
-    return F.lit("").alias("cell")
-
-
 def _splits(held: DataFrame, cell: Sequence[str], cell_words: int) -> DataFrame:
     """For each oversized cell, the `axis` and the count `cut` up to which words go left that divide it most evenly."""
     large = busy_keys(held, cell, cell_words).withColumnRenamed("count", "size")
