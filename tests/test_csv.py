@@ -20,7 +20,7 @@ from tieout.plans.reporting import csv_report_sink
 from tieout.plans.uploads import csv_scan, upload_validation
 from tieout.sources.report_csv import read_report_csv, write_report_csv
 from tieout.sources.tables import FEED_SCHEMAS
-from tieout.sources.uploads import MISSING_VALUES, OVERSIZED_BYTES, ScannedUploads, read_upload_folder
+from tieout.sources.uploads import MISSING_VALUES, ScannedUploads, read_upload_folder
 
 HEADER = "transaction_id,date,description,amount"
 TRICKY_TEXTS = st.lists(st.text(alphabet='a ,"\\\n\r\t#\u00e9\u2028\ufeff', max_size=8), min_size=40, max_size=60)
@@ -74,14 +74,15 @@ def test_values_are_typed_or_marked(spark):
     assert_same_rows(records.select("record_no", "txn_date", "amount", "problem"), expected)
 
 
-def test_only_the_records_of_an_oversized_file_are_shuffled(spark):
+def test_only_the_records_of_an_oversized_file_are_shuffled(spark, monkeypatch):
     def tasks_by_side(*files: str) -> tuple[dict[str, int], str]:
         records = ScannedUploads(uploads_of(spark, files).coalesce(1), store=False).records
         tasks = records.selectExpr("side", "spark_partition_id()").distinct().groupBy("side").count()
         assert records.count() == sum(file.count("\n") for file in files)
         return dict(tasks.collect()), plan_of(records)
 
-    ordinary = HEADER + "\nB,,,1" * ((OVERSIZED_BYTES - len(HEADER)) // 6)
+    ordinary = HEADER + "\nB,,,1" * 3000
+    monkeypatch.setattr("tieout.sources.uploads.OVERSIZED_BYTES", len(ordinary))
     tasks, plan = tasks_by_side(ordinary, ordinary)
     assert tasks == {"bank": 1, "register": 1} and "Exchange" not in plan
     tasks, plan = tasks_by_side(ordinary, ordinary + "\nR,,,1" * 3000)

@@ -41,6 +41,10 @@ def test_seeding_is_one_shuffle_of_partial_counts_over_two_columns(spark, odd_di
     assert set(re.findall(r"ReadSchema: (.*)", plan)) == {"struct<account_id:bigint,amount:decimal(18,2)>"}
 
 
+def test_ordinary_files_are_parsed_without_a_shuffle(spark, data_dir):
+    assert "Exchange" not in plan_of(uploads.csv_scan(spark, data_dir))
+
+
 def test_seeds_get_both_their_rows_from_one_shuffle(spark, odd_dir):
     plan = plan_of(seeding.unique_amount_match(spark, odd_dir))
     assert plan.count("Exchange") == 1 and "Join" not in plan

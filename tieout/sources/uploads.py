@@ -52,7 +52,7 @@ _FIELDS_AT_ONCE = 12
 _SOME_FIELDS = rf"({_FIELD}(?:,{_FIELD}){{0,{_FIELDS_AT_ONCE - 1}}}+),?"
 
 # Reading fields costs far more than finding records, so a larger file's records are dealt out in runs.
-OVERSIZED_BYTES = 32 * 1024
+OVERSIZED_BYTES = 1024 * 1024
 _RECORDS_TOGETHER = 500
 
 
