@@ -24,7 +24,7 @@ def plain_variants(counts: Mapping[str, int]) -> list[tuple]:
     alphabet, near = set("".join(counts)), {word: set() for word in counts}
     for word in counts:
         edited = {word[:at] + letter + word[at + 1 :] for at in range(len(word)) for letter in ("", *alphabet)}
-        for other in edited.intersection(counts) - {word}:
+        for other in filter(counts.__contains__, edited - {word}):
             near[word].add(other)
             near[other].add(word)
     best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
