@@ -94,7 +94,7 @@ class Ledgers:
         """
         if "row_id" in rows.columns:
             return _filled_in(rows, self.stacked(columns), row_key("row_id", [*self.scope, "side"]))
-        for side in (REGISTER, BANK):
+        for side in ROW_ID:
             own = (side_names(side).get(name, name) for name in columns if name in self._ledger(side).columns)
             if ROW_ID[side] in rows.columns and not set(own).issubset(rows.columns):
                 rows = _filled_in(rows, self._paired(side, columns), row_key(ROW_ID[side], self.scope))
