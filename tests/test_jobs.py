@@ -63,6 +63,7 @@ def test_the_review_store_keeps_the_latest_accepted_upload(spark, odd_dir, odd_r
     with stopped_before(tmp_path / "current"):
         store.update(uploads.where("upload_id % 2 = 1"), odd_run.model)
     store.update(uploads.where("upload_id % 2 = 1"), odd_run.model)
+    assert store.update(uploads, odd_run.model) == 0
     assert_equals_sql(store.matches(), odd_dir, uploads_sql.REVIEW_UPLOADS)
     matched = store.inspect().where("NOT is_anomaly").select("upload_id", "entry_id")
     assert_same_rows(matched, store.matches().select("upload_id", "register_record_no").distinct())

@@ -9,7 +9,6 @@ seeker's work depends on the number of looks and no longer on the number of rows
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -97,7 +96,7 @@ class AmountBands:
 
         Only those edges enter the window, so a look with any number of rows has at most `keep` per band there.
         """
-        order: Sequence[Column | str] = [nearest_first, "row_id"]
+        order = [nearest_first, "row_id"]
         edges = first_per(candidates.dropna(subset="amount"), [*self._look, BAND], order, keep)
         replaced_in = F.lag(BAND, keep).over(Window.partitionBy(*self._look).orderBy(*order))
         reach = edges.withColumn("reach", F.sequence(F.col(BAND), F.nvl(replaced_in, farthest)))

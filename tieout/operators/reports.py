@@ -145,7 +145,7 @@ def count_phases(run: Reconciliation) -> DataFrame:
 
 
 def review_rows(run: Reconciliation) -> DataFrame:
-    """All matches as reviewers see them, but only with the columns that the run carries."""
+    """All matches as the review table has them, but only with the columns that the run carries."""
     return _for_review(run.matched_rows)
 
 
