@@ -70,15 +70,19 @@ def cluster_vectors(
     go by their vectors. There are fewer centroids if there are fewer vectors, and none for an empty table. A vector
     joins the nearest centroid, on a tie the one with the lower number. A centroid moves to the mean of its vectors,
     rounded down, and stays if it has none. Repeated rows each count and each get a row; other columns are not read.
+    A vector that is null, empty or has a null is left out, and the others must be of one length.
     """
     if clusters < 1 or shard_width < 1 or rounds < 0:
         raise ValueError("clusters and shard_width must be positive, and rounds must not be negative")
     spark = vectors.sparkSession
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+    vectors = vectors.where("size(vector) > 0 AND NOT exists(vector, x -> x IS NULL)")
     centroids = _starting_centroids(vectors, clusters, seed)
     members = spark.createDataFrame([], "vec_id long, cluster int, distance long")
     if centroids.size:
         cuts = range(shard_width, centroids.shape[1], shard_width)
+        fitting = f"if(size(vector) = {centroids.shape[1]}, vector, raise_error('vectors differ in length')) AS vector"
+        vectors = vectors.selectExpr("vec_id", fitting)
         blocks = _store_blocks(vectors, cuts, max(1, TILE_NUMBERS // max(clusters, shard_width)))
         shards, slices = _Shards(blocks, len(cuts) + 1, shard_width), np.hsplit(centroids, cuts)
         for _ in range(rounds):
@@ -130,6 +134,8 @@ def _starting_centroids(vectors: DataFrame, clusters: int, seed: int) -> np.ndar
             raise ValueError(f"{clusters} centroids of {dimensions} dimensions are too many to broadcast")
     lot = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
     drawn = vectors.orderBy(lot.asc_nulls_last(), "vector").limit(clusters).collect()
+    if len({len(row.vector) for row in drawn}) > 1:
+        raise ValueError("vectors differ in length")
     return np.array([row.vector for row in drawn], np.int64)
 
 
