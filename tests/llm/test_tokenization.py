@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from functools import cache
 from hashlib import sha256
 
@@ -17,6 +18,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import CLASHING, documents, prose, read_rows
 from tieout.llm.byte_pairs import Encoder, Strings
 from tieout.llm.queries import RANKS_FILE, token_round_trip
+from tieout.llm.splitting import Splitter, too_new_characters
 from tieout.llm.tokenization import SPLIT_PATTERN, Tokenizer, read_ranks
 from tieout.sources.tables import read_table
 
@@ -99,6 +101,24 @@ def test_other_columns_are_kept_and_broken_utf8_is_replaced(spark, folders):
     assert_same_rows(broken.select("ids"), [(list("a�".encode()),)])
 
 
+@pytest.mark.parametrize(("kind", "member"), [(r"\p{L}", "a"), (r"\p{N}", "1"), (r"\s", " ")])
+def test_every_code_point_is_of_the_class_that_the_library_gives_it(kind, member):
+    every = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point <= 0xDFFF]
+    matcher = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=BYTES, special_tokens={})
+    pieces = Splitter(rf"(?s){member}{kind}|.")("".join(f"{member}{character}!" for character in every))
+    members = "".join(piece[1:] for piece in pieces)
+    assert set(members) == set(bytes(matcher.encode_ordinary("".join(every))).decode())
+
+
+@pytest.mark.concurrent
+def test_letters_that_the_library_does_not_know_yet_are_encoded_as_it_does(spark):
+    # An apostrophe starts a contraction after a letter, but joins a character that is unknown.
+    texts = [f"{character}'s 😀 é{character}'ll 1{character}" for character in sorted(too_new_characters())[::200]]
+    texts.append(" ".join(texts))
+    encoded = Tokenizer(spark, public_ranks(), segment=500).encode(documents(spark, texts))
+    assert_same_rows(encoded.select("doc_id", "ids"), enumerate(map(library(public_ranks()).encode_ordinary, texts)))
+
+
 def test_a_vocabulary_without_every_byte_is_refused(spark):
     with pytest.raises(ValueError, match="every single byte"):
         Tokenizer(spark, {b"a": 0})

@@ -17,7 +17,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 from tieout.arrays import chunks, expand_ranges
 from tieout.llm.byte_pairs import Encoder, Strings
 from tieout.llm.rows import packed, unpacked, whole_text
+from tieout.llm.splitting import Splitter
 from tieout.llm.words import limit_batches
 from tieout.scratch import materialize
 from tieout.session import task_count
@@ -140,7 +140,7 @@ class Tokenizer:
 
 def _encoding(ranks: Broadcast, pattern: str, segment: int) -> _Reduction:
     """Up the tree goes a `_STRETCH`: some of a text's bytes, with a `_BREAK` before each piece, and their marks."""
-    split = partial(regex.findall, pattern, concurrent=False)
+    split = Splitter(pattern)
 
     def kernel(kind: str, step: Callable[[Encoder, pa.Array], pa.Array]) -> Callable[[Column], Column]:
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
