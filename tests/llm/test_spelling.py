@@ -13,7 +13,8 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ascii_lower, documents, read_rows
-from tieout.llm.letter_tree import LetterTree, letter_counts
+from tieout.llm.letter_order import LetterOrder
+from tieout.llm.letter_tree import LetterTree, code_points, letter_counts
 from tieout.llm.queries import spelling_variants
 from tieout.llm.spelling import group_variants, letter_runs
 
@@ -99,3 +100,30 @@ def test_the_tree_finds_exactly_the_counts_in_range(lost, gained):
             found[query, tree.rows[start:stop]] += 1
     gaps = held[None].astype(int) - asked[:, None]
     assert (found == (gaps.clip(min=0).sum(axis=2) <= gained) & (gaps.clip(max=0).sum(axis=2) >= -lost)).all()
+
+
+def searched(held: list[str], asked: list[str], step, **options) -> list[tuple[str, str]]:
+    """The pairs of words that a `step` of `LetterOrder` gives for all leaves in range."""
+    tree, spelled = LetterTree(letter_counts(held)), code_points(asked).reshape(len(asked), -1)
+    order = LetterOrder(tree, code_points(held).reshape(len(held), -1), **options)
+    reached = tree.near(letter_counts(asked), lost=int(len(asked[0]) == len(held[0])), gained=1)
+    found = (pair for leaves in reached for rows in step(order, spelled, *leaves) for pair in zip(*rows))
+    return sorted((asked[one], held[other]) for one, other in found)
+
+
+@pytest.mark.parametrize("crowded_leaf", [0, 5, 10_000])
+@pytest.mark.parametrize("length", [2, 7])
+def test_letter_order_is_verified_alike_in_small_and_crowded_leaves(length, crowded_leaf):
+    draw = random.Random(2)
+    held, short = (sorted({"".join(draw.choices("abá😀", k=k)) for _ in range(600)}) for k in (length, length - 1))
+    replaced = [(one, other) for one in held for other in held if one < other and sum(map(str.__ne__, one, other)) == 1]
+    shortened = {(word[:at] + word[at + 1 :], word) for word in held for at in range(length)}
+    inserted = sorted(pair for pair in shortened if pair[0] in short)
+    assert searched(held, held, LetterOrder.near, crowded_leaf=crowded_leaf) == replaced
+    assert searched(held, short, LetterOrder.near, crowded_leaf=crowded_leaf) == inserted
+
+
+def test_anagrams_are_not_compared_pair_by_pair():
+    held, short = (list(map("".join, permutations(letters))) for letters in ("abcdefgh", "abcdefg"))
+    assert len(searched(held, held, LetterOrder.candidates)) == len(held)
+    assert len(searched(held, short, LetterOrder.candidates)) == len(held)

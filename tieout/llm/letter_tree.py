@@ -82,6 +82,11 @@ class LetterTree:
             if not leaf.all():
                 pending.append((asking[~leaf].repeat(2), (children[~leaf, None] + (0, 1)).ravel()))
 
+    def leaves(self, larger_than: int) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and stops in `rows` of the leaves with more than so many rows."""
+        wanted = (self._first_child < 0) & (self._stops - self._starts > larger_than)
+        return self._starts[wanted], self._stops[wanted]
+
     @property
     def rows(self) -> np.ndarray:
         """The numbers of the rows, leaf after leaf."""

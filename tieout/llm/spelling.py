@@ -5,7 +5,7 @@ The words of each length form a k-d tree. Every word searches the tree of its ow
 the next length for insertions, skipping the boxes that are out of reach, and the order of the letters is then verified.
 
 Spark builds and descends the top of each tree, down to *cells* of bounded size; tasks do the rest. A cell that no axis
-divides well, such as one of countless anagrams, is salted. Its words are then all compared, in bounded memory.
+divides well, such as one of countless anagrams, is salted, and `letter_order` finds the few worth comparing.
 """
 
 from __future__ import annotations
@@ -17,14 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.arrays import as_lists, chunks, expand_ranges
+from tieout.arrays import as_lists
+from tieout.llm.letter_order import LetterOrder
 from tieout.llm.letter_tree import LetterTree, code_points, letter_counts
 from tieout.llm.rows import whole_text
 from tieout.llm.words import ascii_lower, words_of
 from tieout.operators.frames import first_per
 from tieout.operators.skew import busy_keys, join_lookup, split_busy
 from tieout.operators.tiles import Tile, map_tiles
-from tieout.scratch import materialize, pin
+from tieout.scratch import materialize, materialize_counting, pin
 
 # ASCII letters and the upper quarter of Latin-1.
 LETTERS = r"[A-Za-zÀ-ÿ]"
@@ -35,8 +36,6 @@ SEARCHES_PER_CELL_WORD = 4
 # Spark divides a cell only if that parts off this share of its words, which keeps the top of the tree shallow.
 LEAST_SHARE = 1 / 8
 
-_LETTERS_AT_ONCE = 2**20
-
 
 def letter_runs(docs: DataFrame, shortest: int = 1, letters: str = LETTERS) -> DataFrame:
     """`doc_id` and `word` for every maximal run of at least `shortest` letters, with A to Z in lower case.
@@ -144,9 +143,10 @@ def _roots(links: DataFrame) -> DataFrame:
     """Follow `word` to `root` to the end, doubling the reach each round. Counts rise along a chain, so it is short."""
     while True:
         onward = join_lookup(links, links.toDF("root", "further"), ["root"], "left")
-        jumped = materialize(onward.selectExpr("word", "nvl(further, root) AS root", "further IS NOT NULL AS moved"))
+        jumped = onward.selectExpr("word", "nvl(further, root) AS root", "further IS NOT NULL AS moved")
+        jumped, moved = materialize_counting(jumped, "moved")
         links = jumped.drop("moved")
-        if jumped.where("moved").isEmpty():
+        if not moved:
             return links
 
 
@@ -162,24 +162,10 @@ def _search_cells(batch: pa.RecordBatch, tiles: Sequence[Tile]) -> Iterator[tupl
         if held.start == held.stop or searches.start == searches.stop:
             continue
         length, tree = lengths[held.start], LetterTree(letter_counts(words[held]))
-        spelled = code_points(words[held]).reshape(-1, length)
+        order = LetterOrder(tree, code_points(words[held]).reshape(-1, length))
         for own_length in np.unique(lengths[searches]):
             askers = searches.start + np.flatnonzero(lengths[searches] == own_length)
             asked, inserted = code_points(words[askers]).reshape(-1, own_length), own_length < length
-            verify = _one_inserted if inserted else _one_raised
-            for asking, starts, stops in tree.near(letter_counts(words[askers]), lost=int(not inserted), gained=1):
-                for some in chunks((stops - starts) * length, _LETTERS_AT_ONCE):
-                    owners, places = expand_ranges(starts[some], stops[some])
-                    one, other = asking[some][owners], tree.rows[places]
-                    near = verify(asked[one], spelled[other])
-                    yield askers[one[near]], held.start + other[near], np.full(near.sum(), inserted)
-
-
-def _one_raised(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Whether rows differ in a single place, where `other` is higher. The reverse is found by the other word."""
-    return ((one != other).sum(axis=1) == 1) & (one <= other).all(axis=1)
-
-
-def _one_inserted(short: np.ndarray, long: np.ndarray) -> np.ndarray:
-    """Whether, from their first difference on, `long` holds the letters of `short` one place later."""
-    return (np.logical_and.accumulate(short == long[:, :-1], axis=1) | (short == long[:, 1:])).all(axis=1)
+            for reached in tree.near(letter_counts(words[askers]), lost=int(not inserted), gained=1):
+                for one, other in order.near(asked, *reached):
+                    yield askers[one], held.start + other, np.full(len(one), inserted)
