@@ -1,8 +1,10 @@
-"""A whole ledger in CSV files that share one header, read with Spark's own CSV reader."""
+"""A whole ledger in CSV files that share one header, parsed by Spark's own CSV reader."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.money import MONEY, money_holding, written_decimals
@@ -11,6 +13,7 @@ from tieout.operators.date_formats import with_read_dates
 from tieout.operators.ledgers import ROW_ID, require_columns
 from tieout.operators.ordering import OrderedGroups
 from tieout.scratch import materialize, release
+from tieout.sources.large_csv import WHOLE_FILE_BYTES, is_read_whole, read_large_records
 from tieout.sources.uploads import HEADER_NAMES, REQUIRED_HEADER, extra_fields, present
 
 
@@ -23,26 +26,31 @@ def read_ledger_csv(
     line_breaks_in_fields: bool = True,
     money: str | None = None,
     extra: bool = False,
+    whole_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """Read the file or folder at `path` as the bank or register ledger, numbering rows in file order.
 
     Files without an `account_id` column belong to `account_id`. The `date_format`, which gives timestamps if it has
     hours, and the amounts' type `money` are found from all rows unless they are stated. An unreadable date or amount
-    raises an error. Large files are read in parallel splits once `line_breaks_in_fields` is false. With `extra`, a
-    column of that name lists the file's other fields, as `extra_fields` does.
+    raises an error. Files of over `whole_bytes` are read in parallel splits, and their lines must end in LF or CRLF;
+    that is quicker if `line_breaks_in_fields` can be ruled out. With `extra`, a column of that name lists the file's
+    other fields, as `extra_fields` does.
     """
     text = spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=line_breaks_in_fields)
     require_columns(text, REQUIRED_HEADER, path)
-    values = {name: present(F.col(header)) for name, header in HEADER_NAMES.items() if header in text.columns}
+    large = read_large_records(spark, path, whole_bytes) if line_breaks_in_fields else None
+    if large is None:
+        records = _in_place(text)
+    else:
+        records = _in_place(text.where(is_read_whole(whole_bytes))).union(_parsed(large, path, text.columns))
+    field = {name: F.col("fields")[place] for place, name in enumerate(text.columns)}
+    values = {name: present(field[header]) for name, header in HEADER_NAMES.items() if header in field}
     if "balance" in values:
         values["balance"] = values["balance"].try_cast(MONEY)
     if extra:
-        values["extra"] = extra_fields(F.lit(text.columns), F.array("*"))
-    fields = text.select(
-        (F.col("account_id") if "account_id" in text.columns else F.lit(account_id)).cast("bigint").alias("account_id"),
-        *(value.alias(name) for name, value in values.items()),
-        F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-    )
+        values["extra"] = extra_fields(F.lit(text.columns), F.col("fields"))
+    account = field.get("account_id", F.lit(account_id)).cast("bigint").alias("account_id")
+    fields = records.select(account, *(value.alias(name) for name, value in values.items()), "place")
     finest = Observation()
     fields = materialize(fields.observe(finest, F.max(written_decimals(F.col("amount"))).alias("decimals")))
     amount = F.col("amount").try_cast(money or money_holding(finest.get["decimals"] or 0))
@@ -51,3 +59,30 @@ def read_ledger_csv(
     ledger = materialize(OrderedGroups(rows, ["account_id"], ["place"]).numbered(ROW_ID[side]).rows.drop("place"))
     release(fields)
     return ledger
+
+
+def _in_place(text: DataFrame) -> DataFrame:
+    """The `fields` of each row that Spark's reader gives, and its `place` in file order."""
+    fields = (F.col(f"`{name.replace('`', '``')}`").cast("string") for name in text.columns)
+    place = _place(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    return text.select(F.array(*fields).alias("fields"), place)
+
+
+def _parsed(records: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
+    """The same for the raw records of large files, whose headers are checked and left out."""
+    header = records.sparkSession.read.csv(path, header=True, escape='"', multiLine=True, recursiveFileLookup=True)
+    # Like Spark's reader, turn the line breaks in the fields of a CRLF file into LF.
+    written = F.col("record")
+    record = F.when(written.endswith("\r"), F.regexp_replace(written, r"\r(?=\n|\z)", "")).otherwise(written)
+    parsed, line = F.from_csv(record, header.schema.toDDL(), {"escape": '"'}), ["file", "line_no"]
+    starts = materialize(records.groupBy("file").agg(F.min("line_no").alias("line_no")))
+    named = F.array(*(F.lower(parsed[name]).eqNullSafe(name.lower()) for name in header.columns))
+    if stray := materialize(records.join(starts, line, "semi")).where(F.array_contains(named, False)).first():
+        raise ValueError(f"{stray.file} has another header than {','.join(header.columns)}")
+    fields = (F.col("parsed")[name] if name in header.columns else F.col(name).cast("string") for name in columns)
+    body = records.join(starts, line, "anti").withColumn("parsed", parsed)
+    return body.select(F.array(*fields).alias("fields"), _place(F.col("file"), F.lit(0), F.col("line_no")))
+
+
+def _place(file: Column, split: Column, row: Column) -> Column:
+    return F.struct(file, split, row).cast("struct<file string, split long, row long>").alias("place")

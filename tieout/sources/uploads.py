@@ -21,9 +21,11 @@ from tieout.functions.money import parse_money
 from tieout.operators.date_formats import with_inferred_dates
 from tieout.operators.frames import stack
 from tieout.operators.ledgers import BANK, REGISTER, on_side
+from tieout.operators.ordering import OrderedGroups
 from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
 from tieout.session import task_count
+from tieout.sources.large_csv import WHOLE_FILE_BYTES, is_read_whole, read_large_records
 
 ACCEPTED = "accepted"
 UPLOAD = ("upload_id", "account_id", "uploaded_at")
@@ -122,11 +124,11 @@ class ScannedUploads:
         return join_lookup(self.records, uploads, ["upload_id"], "semi")
 
 
-def read_upload_folder(spark: SparkSession, folder: str) -> UploadFiles:
+def read_upload_folder(spark: SparkSession, folder: str, whole_bytes: int = WHOLE_FILE_BYTES) -> UploadFiles:
     """Uploads from `<folder>/account_id=<id>/upload_id=<id>/bank.csv` and `register.csv`, dated by the files.
 
-    The files are streamed record by record, so they may be of any size. A file of no bytes counts as missing, and a
-    rejected upload is listed by its paths.
+    The files are streamed record by record, so they may be of any size, and those of over `whole_bytes` are read in
+    parallel splits. A file of no bytes counts as missing, and a rejected upload is listed by its paths.
     """
     ids = [F.col(name).cast("bigint").alias(name) for name in ("upload_id", "account_id")]
     side, names = F.substring_index("_metadata.file_name", ".", 1), f"{{{BANK},{REGISTER}}}.csv"
@@ -137,12 +139,16 @@ def read_upload_folder(spark: SparkSession, folder: str) -> UploadFiles:
     # Against a schema of one column, the reader hands over the raw text of every record that has more.
     options = {"multiLine": True, "escape": '"', "columnNameOfCorruptRecord": "raw", "pathGlobFilter": names}
     empty_line = F.col("raw").isNull() & F.col("sole").eqNullSafe("\r")
-    read = spark.read.csv(folder, "sole string, raw string", **options).where(~empty_line)
+    read = spark.read.csv(folder, "sole string, raw string", **options).where(is_read_whole(whole_bytes) & ~empty_line)
     requoted = F.format_string('"%s"', F.replace(F.nvl(F.col("sole"), F.lit("")), F.lit('"'), F.lit('""')))
     line = F.get(_records(F.coalesce("raw", requoted)), 0).alias("line")
-    records = materialize(read.select(ids[0], side.alias("side"), line, F.monotonically_increasing_id().alias("place")))
+    records = read.select(ids[0], side.alias("side"), line, F.monotonically_increasing_id().alias("place"))
+    if (large := read_large_records(spark, folder, whole_bytes, pathGlobFilter=names)) is not None:
+        placed = OrderedGroups(large, ["file"], ["line_no"]).numbered("place").rows
+        side, line = F.regexp_extract("file", r"(\w+)\.csv\z", 1), F.regexp_replace("record", r"\r\z", "")
+        records = records.union(placed.select(ids[0], side, line, "place"))
 
-    file = list(FILE)
+    records, file = materialize(records), list(FILE)
     heads = records.groupBy(*file).agg(F.min_by("line", "place").alias("head"), F.min("place").alias("start"))
     headed = materialize(_with_header(_files(listing).join(heads, file, "left"), F.col("head")))
     body = join_lookup(records, headed, file).where("place > start AND file_problem IS NULL")
