@@ -52,7 +52,8 @@ def test_records_are_found_whatever_quotes_a_split_starts_in(spark, tmp_path, st
     assert_same_rows(records.select("seed", "line_no", "record"), expected)
 
 
-def test_a_ledger_is_the_same_in_splits_as_read_whole(spark, tmp_path):
+def test_a_ledger_is_the_same_in_splits_as_read_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tieout.sources.file_order.SPLIT_LINES", 50)
     for name, rows, line_end in ("a", 150, "\n"), ("b", 3, "\n"), ("c", 150, "\r\n"):
         (tmp_path / f"{name}.csv").write_bytes(ledger_file(rows, rows, line_end))
     with session_setting(spark, SPLIT_BYTES, 2000):
@@ -83,6 +84,16 @@ def test_a_file_without_line_breaks_in_fields_is_not_shuffled(spark, tmp_path):
     assert read_large_records(spark, str(tmp_path), whole_bytes=100) is None
 
 
+@pytest.mark.concurrent
+@pytest.mark.parametrize("whole_bytes", [0, 10_000])
+def test_each_account_of_a_file_is_numbered_on_its_own(spark, tmp_path, whole_bytes):
+    lines = [",".join([*HEADER, "account_id"]), *(f"B{number},,,,,{number % 3}" for number in range(30))]
+    (tmp_path / "bank.csv").write_text("\n".join(lines))
+    ledger = read_ledger_csv(spark, str(tmp_path / "bank.csv"), "bank", "yyyy-MM-dd", whole_bytes=whole_bytes)
+    expected = [(number % 3, number // 3 + 1, f"B{number}") for number in range(30)]
+    assert_same_rows(ledger.select("account_id", "line_id", "transaction_id"), expected)
+
+
 @pytest.mark.concurrent
 def test_a_quote_that_is_never_closed_does_not_swallow_the_file(spark, tmp_path):
     (tmp_path / "any.csv").write_text('"a\nb"\n"c\nd\n')

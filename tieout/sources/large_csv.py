@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.operators.ordering import STRETCH_ROWS, OrderedGroups
-from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize, materialize_counting, release
+from tieout.sources.file_order import numbered_in_order, places_as_read
 
 # A file of up to this size is left to Spark's own reader, which is quicker per core.
 WHOLE_FILE_BYTES = 128 * 1024 * 1024
@@ -44,15 +44,13 @@ def read_large_records(
     folders, line = text.columns[1:], F.col("value")
     judged = text.select(
         *folders,
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
+        *places_as_read(),
         line.alias("record"),
         (line.contains('"') & line.rlike(_ENDS_INSIDE)).alias("opens"),
         (~line.contains('"') | F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE)).alias("stays"),
     )
     stored, opening = materialize_counting(judged, "opens")
-    lines = _numbered(stored)
+    lines = numbered_in_order(stored, "line_no")
     records = lines.select(*folders, *_LINE, "record")
     if opening:
         records = materialize(_joined(records, _spanned_lines(lines, stretch_rows)))
@@ -60,17 +58,12 @@ def read_large_records(
     return records.where(~F.col("record").isin("", "\r"))
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Count each file's lines from 1. Places are consecutive within a split, so only the splits need sorting."""
-    splits = lines.groupBy("file", "split").agg(F.count("*").alias("lines"), F.max("place").alias("last"))
-    shift = F.sum("lines").over(Window.partitionBy("file").orderBy("split")) - F.col("last")
-    shifts = materialize(splits.select("file", "split", shift.alias("shift")))
-    return join_lookup(lines, shifts, ["file", "split"]).withColumn("line_no", F.col("place") + F.col("shift"))
-
-
 def _spanned_lines(lines: DataFrame, stretch_rows: int) -> DataFrame:
     """The lines of all records that have several, each with the `first` of them. No text is shuffled to find them."""
-    turns = lines.where("opens OR NOT stays").selectExpr(*_LINE, "opens", "stays", "int(opens != stays) AS flip")
+    # Most quoted lines end outside quotes either way, and of several such in a row only the first can matter.
+    matters = F.col("opens") | F.lag("opens", 1, True).over(Window.partitionBy("split", "file").orderBy("line_no"))
+    turns = lines.where("opens OR NOT stays").withColumn("matters", matters).where("matters")
+    turns = materialize(turns.selectExpr(*_LINE, "opens", "stays", "int(opens != stays) AS flip"))
     inside = F.expr("(nvl(last_set, 0) + flips - flip) % 2 = 1")
     followed = (
         OrderedGroups(turns, ["file"], ["line_no"], stretch_rows)

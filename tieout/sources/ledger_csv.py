@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.money import MONEY, money_holding, written_decimals
 from tieout.functions.text import insist
-from tieout.operators.date_formats import with_read_dates
+from tieout.operators.date_formats import infer_format, with_read_dates
 from tieout.operators.ledgers import ROW_ID, require_columns
 from tieout.operators.ordering import OrderedGroups
 from tieout.scratch import materialize, release
+from tieout.sources.file_order import PLACE, numbered_in_order, placed_by_line, places_as_read
 from tieout.sources.large_csv import WHOLE_FILE_BYTES, is_read_whole, read_large_records
 from tieout.sources.uploads import HEADER_NAMES, REQUIRED_HEADER, extra_fields, present
 
@@ -50,22 +51,25 @@ def read_ledger_csv(
     if extra:
         values["extra"] = extra_fields(F.lit(text.columns), F.col("fields"))
     account = field.get("account_id", F.lit(account_id)).cast("bigint").alias("account_id")
-    fields = records.select(account, *(value.alias(name) for name, value in values.items()), "place")
+    fields = records.select(account, *(value.alias(name) for name, value in values.items()), *PLACE)
     finest = Observation()
     fields = materialize(fields.observe(finest, F.max(written_decimals(F.col("amount"))).alias("decimals")))
     amount = F.col("amount").try_cast(money or money_holding(finest.get["decimals"] or 0))
-    rows = with_read_dates(fields, path, date_format)
-    rows = rows.withColumn("amount", insist(F.col("amount"), amount, f"amount in {path}"))
-    ledger = materialize(OrderedGroups(rows, ["account_id"], ["place"]).numbered(ROW_ID[side]).rows.drop("place"))
+    rows = numbered_in_order(fields, "position", per=())
+    if "account_id" in field:
+        rows = OrderedGroups(rows.drop(*PLACE), ["account_id"], ["position"]).numbered(ROW_ID[side]).rows
+    else:
+        rows = rows.drop(*PLACE).withColumn(ROW_ID[side], F.col("position"))
+    rows = with_read_dates(rows.drop("position"), path, date_format or infer_format(fields, F.col("txn_date"), path))
+    ledger = materialize(rows.withColumn("amount", insist(F.col("amount"), amount, f"amount in {path}")))
     release(fields)
     return ledger
 
 
 def _in_place(text: DataFrame) -> DataFrame:
-    """The `fields` of each row that Spark's reader gives, and its `place` in file order."""
+    """The `fields` of each row that Spark's reader gives, and its `PLACE`."""
     fields = (F.col(f"`{name.replace('`', '``')}`").cast("string") for name in text.columns)
-    place = _place(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-    return text.select(F.array(*fields).alias("fields"), place)
+    return text.select(F.array(*fields).alias("fields"), *places_as_read())
 
 
 def _parsed(records: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
@@ -80,9 +84,5 @@ def _parsed(records: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
     if stray := materialize(records.join(starts, line, "semi")).where(F.array_contains(named, False)).first():
         raise ValueError(f"{stray.file} has another header than {','.join(header.columns)}")
     fields = (F.col("parsed")[name] if name in header.columns else F.col(name).cast("string") for name in columns)
-    body = records.join(starts, line, "anti").withColumn("parsed", parsed)
-    return body.select(F.array(*fields).alias("fields"), _place(F.col("file"), F.lit(0), F.col("line_no")))
-
-
-def _place(file: Column, split: Column, row: Column) -> Column:
-    return F.struct(file, split, row).cast("struct<file string, split long, row long>").alias("place")
+    body = placed_by_line(records.join(starts, line, "anti")).withColumn("parsed", parsed)
+    return body.select(F.array(*fields).alias("fields"), *PLACE)

@@ -21,10 +21,10 @@ from tieout.functions.money import parse_money
 from tieout.operators.date_formats import with_inferred_dates
 from tieout.operators.frames import stack
 from tieout.operators.ledgers import BANK, REGISTER, on_side
-from tieout.operators.ordering import OrderedGroups
 from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
 from tieout.session import task_count
+from tieout.sources.file_order import numbered_in_order, placed_by_line
 from tieout.sources.large_csv import WHOLE_FILE_BYTES, is_read_whole, read_large_records
 
 ACCEPTED = "accepted"
@@ -144,9 +144,9 @@ def read_upload_folder(spark: SparkSession, folder: str, whole_bytes: int = WHOL
     line = F.get(_records(F.coalesce("raw", requoted)), 0).alias("line")
     records = read.select(ids[0], side.alias("side"), line, F.monotonically_increasing_id().alias("place"))
     if (large := read_large_records(spark, folder, whole_bytes, pathGlobFilter=names)) is not None:
-        placed = OrderedGroups(large, ["file"], ["line_no"]).numbered("place").rows
+        placed = numbered_in_order(placed_by_line(large), "number")
         side, line = F.regexp_extract("file", r"(\w+)\.csv\z", 1), F.regexp_replace("record", r"\r\z", "")
-        records = records.union(placed.select(ids[0], side, line, "place"))
+        records = records.union(placed.select(ids[0], side, line, "number"))
 
     records, file = materialize(records), list(FILE)
     heads = records.groupBy(*file).agg(F.min_by("line", "place").alias("head"), F.min("place").alias("start"))
