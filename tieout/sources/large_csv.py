@@ -15,8 +15,8 @@ from tieout.operators.ordering import STRETCH_ROWS, OrderedGroups
 from tieout.scratch import materialize, materialize_counting, release
 from tieout.sources.file_order import numbered_in_order, places_as_read
 
-# A file of up to this size is left to Spark's own reader, which is quicker per core.
-WHOLE_FILE_BYTES = 128 * 1024 * 1024
+# A file of up to this size is left to Spark's own reader, which takes one pass where splits take several.
+WHOLE_FILE_BYTES = 1024**3
 
 # A quote opens a field only as its first character, and two quotes inside it stand for one.
 _OPENED = r'"(?:[^"]++|"")*+'
