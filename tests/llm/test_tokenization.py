@@ -16,7 +16,8 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import CLASHING, documents, prose, read_rows
-from tieout.llm.byte_pairs import Encoder, Strings
+from tieout.llm import byte_pairs
+from tieout.llm.byte_pairs import STRIDE_BYTES, Encoder, Strings
 from tieout.llm.queries import RANKS_FILE, token_round_trip
 from tieout.llm.splitting import Splitter, too_new_characters
 from tieout.llm.tokenization import SPLIT_PATTERN, Tokenizer, read_ranks
@@ -57,9 +58,10 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, folders, tables):
     st.lists(st.text("ab", min_size=2, max_size=5), unique=True, min_size=4),
     st.lists(st.text("ab", min_size=6, max_size=60), min_size=1),
 )
-def test_joining_halves_equals_merging_the_whole_under_any_ranks(tokens, texts):
+@pytest.mark.parametrize("stride", [1, STRIDE_BYTES])
+def test_joining_halves_equals_merging_the_whole_under_any_ranks(stride, tokens, texts):
     ranks = {**BYTES, **{token.encode(): 256 + rank for rank, token in enumerate(tokens)}}
-    encoder, pieces = Encoder(ranks), Strings.of(pa.array(texts))
+    encoder, pieces = Encoder(ranks, stride), Strings.of(pa.array(texts))
     assert encoder.ids(pieces, encoder.marks(pieces)).to_pylist() == [plain_merges(t.encode(), ranks) for t in texts]
 
 
@@ -72,6 +74,20 @@ def test_one_byte_at_the_seam_can_change_every_token():
     assert marks.tolist() == [1, 1] + [0, 1] * 19 and joined.tolist() == [1, 0] * 20
 
 
+@pytest.mark.parametrize("unit", ["a", "ha", "0", ".", " ", "ㅋ"])
+def test_a_long_run_is_joined_in_few_and_narrow_windows(monkeypatch, unit):
+    merged, widths, run = byte_pairs._merged, [], unit * 100_003
+
+    def recording(ranks, window):
+        widths.append(len(window))
+        return merged(ranks, window)
+
+    monkeypatch.setattr(byte_pairs, "_merged", recording)
+    encoder, pieces = Encoder(public_ranks()), Strings.of(pa.array([run]))
+    assert encoder.ids(pieces, encoder.marks(pieces)).to_pylist() == [library(public_ranks()).encode_ordinary(run)]
+    assert max(widths) < 3 * STRIDE_BYTES and sum(widths) < len(pieces.data)
+
+
 @pytest.mark.concurrent
 @pytest.mark.parametrize(("segment", "fan_in"), [(1, 16), (7, 4)])
 def test_cuts_may_fall_inside_pieces_and_characters(spark, segment, fan_in):

@@ -6,6 +6,9 @@ its bytes exactly if all neighbours in it are settled: until some merge first cr
 side of it happen in the same order as they do for that pair alone. So a join need only re-encode a window around the
 seam, and grow it until both of its ends are settled with the tokens outside, which then provably stay as they are.
 
+In a long run such as "aaaa...", a join can shift every token after the seam. A window that is wide and settled at its
+start is therefore kept as it is, and its end becomes the next seam, so that memory stays in proportion to the text.
+
 An encoding is held as *marks*, a flag on every byte that starts a token. All seams of one level are joined at once.
 """
 
@@ -26,6 +29,13 @@ from tieout.arrays import expand_ranges
 MEMO_WINDOWS = 2**17
 MEMO_WINDOW_BYTES = 32
 
+# The latest longer windows are remembered too, since those of a run repeat.
+RECENT_WINDOWS = 64
+
+# A seam moves on by at least this many bytes. Each move is a pass over all marks, so their number is bounded as well.
+STRIDE_BYTES = 2**12
+MOST_MOVES = 256
+
 
 class Strings(NamedTuple):
     """Byte strings in one buffer: string i is `data[bounds[i]:bounds[i + 1]]`."""
@@ -45,12 +55,13 @@ class Strings(NamedTuple):
 
 
 class Encoder:
-    """Encodes by the `ranks` of a vocabulary that has every single byte."""
+    """Encodes by the `ranks` of a vocabulary that has every single byte. Results do not depend on `stride`."""
 
-    def __init__(self, ranks: Mapping[bytes, int]):
+    def __init__(self, ranks: Mapping[bytes, int], stride: int = STRIDE_BYTES):
         self._tokens, self._ranks = pa.array(ranks.keys(), pa.binary()), pa.array(ranks.values(), pa.int32())
-        self._merged = partial(_merged, ranks)
-        self._remembered = lru_cache(MEMO_WINDOWS)(self._merged)
+        self._remembered = lru_cache(MEMO_WINDOWS)(partial(_merged, ranks))
+        self._recent = lru_cache(RECENT_WINDOWS)(partial(_merged, ranks))
+        self._stride = stride
 
     def marks(self, strings: Strings) -> np.ndarray:
         """Encode each string from the encodings of its halves. Equal halves are encoded once."""
@@ -67,9 +78,25 @@ class Encoder:
         self, data: np.ndarray, marks: np.ndarray, starts: np.ndarray, seams: np.ndarray, stops: np.ndarray
     ) -> np.ndarray:
         """Turn the `marks` of each two neighbours, start to seam and seam to stop, into those of the two together."""
-        cuts, marks = np.flatnonzero(np.append(marks, True)), marks.copy()
-        two_sided = (starts < seams) & (seams < stops)
-        first, seam, last = (np.searchsorted(cuts, places[two_sided]) for places in (starts, seams, stops))
+        marks, stride = marks.copy(), max(self._stride, len(data) // MOST_MOVES)
+        joins = np.stack([starts, seams, stops])[:, (starts < seams) & (seams < stops)]
+        while joins.size:
+            joins = self._mend(data, marks, joins, stride)
+        return marks
+
+    def ids(self, pieces: Strings, marks: np.ndarray) -> pa.Array:
+        """Each piece's list of ids. A piece that is in the vocabulary is that token, even if no merges lead to it."""
+        whole = pc.is_in(pieces.as_arrow(), self._tokens).to_numpy(zero_copy_only=False)
+        marks = np.append(marks & ~whole.repeat(np.diff(pieces.bounds)), True)
+        marks[pieces.bounds] = True
+        cuts = np.flatnonzero(marks)
+        ids = self._ranks.take(pc.index_in(Strings(pieces.data, cuts).as_arrow(), self._tokens))
+        return pa.ListArray.from_arrays(np.searchsorted(cuts, pieces.bounds).astype(np.int32), ids)
+
+    def _mend(self, data: np.ndarray, marks: np.ndarray, joins: np.ndarray, stride: int) -> np.ndarray:
+        """Change the `marks` around each (start, seam, stop) of `joins`. Returns those whose seam has only moved on."""
+        cuts, moved = np.flatnonzero(np.append(marks, True)), []
+        first, seam, last = np.searchsorted(cuts, joins)
         low, high = seam - 1, seam + 1
         while len(seam):
             windows, owners, places = self._windows(data, cuts[low], cuts[high])
@@ -78,20 +105,12 @@ class Encoder:
             first_ends, last_starts = own_cuts[edges[:-1] + 1] + shifts, own_cuts[edges[1:] - 1] + shifts
             back = self._unsettled(data, low > first, cuts[low - 1], cuts[low], first_ends)
             ahead = self._unsettled(data, high < last, last_starts, cuts[high], cuts.take(high + 1, mode="clip"))
-            growing = back | ahead
+            growing = back | (ahead & (cuts[high] - cuts[seam] < stride))
             marks[places[~growing[owners]]] = windows.data[~growing[owners]]
+            moved.append([cuts[numbers[ahead & ~growing]] for numbers in (first, high, last)])
             low, high = np.maximum(low - back * (seam - low), first), np.minimum(high + ahead * (high - seam), last)
             first, low, seam, high, last = (numbers[growing] for numbers in (first, low, seam, high, last))
-        return marks
-
-    def ids(self, pieces: Strings, marks: np.ndarray) -> pa.Array:
-        """Each piece's list of ids. A piece that is in the vocabulary is that token, even if no merges lead to it."""
-        whole = pc.is_in(pieces.as_arrow(), self._tokens).to_numpy(zero_copy_only=False)
-        marks = np.append(marks & ~whole.repeat(np.diff(pieces.bounds)), True)
-        marks[pieces.bounds] = True
-        cuts = np.flatnonzero(marks)
-        ids = self._ranks.take(pc.index_in(Strings(pieces.data, cuts).as_arrow(), self._tokens))
-        return pa.ListArray.from_arrays(np.searchsorted(cuts, pieces.bounds).astype(np.int32), ids)
+        return np.hstack(moved)
 
     def _unsettled(
         self, data: np.ndarray, asked: np.ndarray, starts: np.ndarray, borders: np.ndarray, stops: np.ndarray
@@ -109,7 +128,7 @@ class Encoder:
         owners, places = expand_ranges(starts, stops)
         windows = Strings(data[places], np.append(0, np.cumsum(stops - starts))).as_arrow().dictionary_encode()
         distinct = windows.dictionary.to_numpy(zero_copy_only=False)
-        marks = [self._remembered(one) if len(one) <= MEMO_WINDOW_BYTES else self._merged(one) for one in distinct]
+        marks = [self._remembered(one) if len(one) <= MEMO_WINDOW_BYTES else self._recent(one) for one in distinct]
         return Strings.of(pa.array(marks, pa.binary()).take(windows.indices)), owners, places
 
 
