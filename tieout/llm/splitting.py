@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 import sys
+from collections.abc import Iterator
 from functools import cache
 
 import regex
@@ -27,10 +28,17 @@ class Splitter:
         self._suspects = re.compile(f"[{basic}\U00010000-\U0010ffff]")
 
     def __call__(self, text: str) -> list[str]:
-        masked = text if text.isascii() else self._suspects.sub(self._masked, text)
-        if masked == text:
+        if self._as_matched(text) == text:
             return self._pattern.findall(text, concurrent=False)
-        return [text[piece.start() : piece.end()] for piece in self._pattern.finditer(masked, concurrent=False)]
+        return list(self.one_by_one(text))
+
+    def one_by_one(self, text: str) -> Iterator[str]:
+        """The same pieces without holding them all, which takes some twenty times the memory of their text."""
+        for piece in self._pattern.finditer(self._as_matched(text), concurrent=False):
+            yield text[piece.start() : piece.end()]
+
+    def _as_matched(self, text: str) -> str:
+        return text if text.isascii() else self._suspects.sub(self._masked, text)
 
     def _masked(self, suspect: re.Match) -> str:
         return _UNASSIGNED if suspect[0] in self._too_new else suspect[0]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
+from itertools import batched
 from pathlib import Path
 from typing import NamedTuple
 
@@ -39,6 +40,9 @@ FAN_IN = 8
 # Texts are encoded this many bytes at a time, which takes some twenty times as much working memory.
 BYTES_AT_ONCE = 2**21
 
+# A long text is split this many pieces at a time.
+PIECES_AT_ONCE = 2**12
+
 # The vocabulary is broadcast, and so may spell at most this many bytes.
 MOST_VOCABULARY_BYTES = 2**26
 
@@ -158,7 +162,7 @@ def _encoding(ranks: Broadcast, pattern: str, segment: int) -> _Reduction:
 
     @F.arrow_udf("array<binary>")
     def segments(texts: pa.Array) -> pa.Array:
-        broken = (_BREAK.join(map(str.encode, ["", *split(text.as_py())])) for text in texts)
+        broken = (_with_breaks(split, text.as_py()) for text in texts)
         cut = [[text[start : start + segment] for start in range(0, len(text) or 1, segment)] for text in broken]
         return pa.array(cut, pa.list_(pa.binary()))
 
@@ -166,6 +170,11 @@ def _encoding(ranks: Broadcast, pattern: str, segment: int) -> _Reduction:
     return _Reduction(alone, segments, leaf, parent, root=kernel("array<int>", _ids_of_stretches))
 
 
+def _with_breaks(split: Splitter, text: str) -> bytes:
+    runs = batched(split.one_by_one(text), PIECES_AT_ONCE)
+    return b"".join(_BREAK + _BREAK.join(map(str.encode, pieces)) for pieces in runs)
+
+
 def _ids_of_texts(split: Callable[[str], list[str]], encoder: Encoder, texts: pa.Array) -> pa.Array:
     by_text = [pa.array(split(text.as_py()), pa.binary()) for text in texts]
     pieces = pa.chunked_array(by_text, pa.binary()).combine_chunks().dictionary_encode()
