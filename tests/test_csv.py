@@ -10,12 +10,14 @@ from decimal import Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, plan_of
 from tests.conditions import session_setting
 from tests.made_up import ODD_TEXTS, read_rows
 from tieout import MissingColumnError, read_ledger_csv
 from tieout.jobs.uploads import seed_uploads
+from tieout.operators.date_formats import EXPORT_FORMATS
 from tieout.plans.reporting import csv_report_sink
 from tieout.plans.uploads import csv_scan, upload_validation
 from tieout.sources.report_csv import read_report_csv, write_report_csv
@@ -89,6 +91,33 @@ def test_only_the_records_of_an_oversized_file_are_shuffled(spark, monkeypatch):
     assert tasks["bank"] == 1 and tasks["register"] > 4 and plan.count("Exchange") == 1
 
 
+@pytest.mark.parametrize("date_formats", [(), EXPORT_FORMATS])
+def test_a_stored_scan_reads_each_upload_once_whatever_its_size(spark, monkeypatch, date_formats):
+    small, large = f"{HEADER}\nB,2025-01-02,,1", HEADER + '\nR,2025-01-03,"a\nb",2' * 1200
+    uploads = uploads_of(spark, (small, large), (f"{large}\nR,,,x", small), ("x" * 999, small), (None, large))
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(upload_id):
+        reads.add(1)
+        return True
+
+    unspread = ScannedUploads(uploads, store=False).records
+    monkeypatch.setattr("tieout.sources.uploads.OVERSIZED_BYTES", len(small))
+    scanned = ScannedUploads(uploads.where(counted("upload_id")), date_formats=date_formats)
+    assert_same_rows(scanned.records.select(*unspread.columns), unspread)
+    assert_same_rows(
+        scanned.statuses.select("upload_id", "status", "bank_records", "register_records"),
+        [
+            (0, "accepted", 1, 1200),
+            (1, "bad_records", 1201, 1),
+            (2, "missing_column", 0, 1),
+            (3, "missing_file", 0, 1200),
+        ],
+    )
+    assert reads.value == 4
+
+
 def test_the_first_fault_names_the_status(spark):
     good, bad = f"{HEADER}\nB,,,\n", f"{HEADER}\nB,,,x\nB,,,\n"
     pairs = [("", None), (bad, ""), (good, good.replace("date", "Date")), (good, bad), (good, HEADER)]

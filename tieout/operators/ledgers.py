@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType
 from tieout.config import DEFAULT_CONFIG
 from tieout.functions.money import MONEY, money_for
 from tieout.operators.frames import stack
+from tieout.operators.sieve import sifted
 from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
 
@@ -83,9 +84,9 @@ class Ledgers:
         return stack(*(as_stacked(self._ledger(side), side, self.scope, columns) for side in ROW_ID))
 
     def restricted_to(self, scopes: DataFrame) -> Ledgers:
-        """Both ledgers, for the listed scopes only."""
-        bank, register = (join_lookup(ledger, scopes, self.scope, "semi") for ledger in (self.bank, self.register))
-        return Ledgers(bank, register, self.scope)
+        """Both ledgers, for the listed scopes only. The rows of other scopes are sifted out before any shuffle."""
+        both = (sifted(ledger, scopes, self.scope) for ledger in (self.bank, self.register))
+        return Ledgers(*(join_lookup(ledger, scopes, self.scope, "semi") for ledger in both), self.scope)
 
     def attach(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ledger `columns` by row id to stacked rows, or under their paired names to pairs and half pairs.
@@ -118,10 +119,11 @@ class Ledgers:
     def locate(self, pairs: DataFrame, columns: Sequence[str] = MATCHED) -> DataFrame:
         """`with_both` for pairs that name no scope, for ledgers whose row ids are unique across scopes.
 
-        A pair is kept if both its rows exist and share a scope.
+        A pair is kept if both its rows exist and share a scope. Rows that no pair names are sifted out of the shuffles.
         """
-        with_bank = materialize(join_lookup(pairs, self._paired(BANK, columns), ["line_id"]))
-        return self.with_register(with_bank, columns=columns)
+        bank, keys = sifted(self._paired(BANK, columns), pairs, ["line_id"]), row_key("entry_id", self.scope)
+        with_bank = materialize(join_lookup(pairs, bank, ["line_id"]))
+        return join_lookup(with_bank, sifted(self._paired(REGISTER, columns), with_bank, keys), keys)
 
     def per_bank_row(self, pairs: DataFrame, *columns: str) -> DataFrame:
         """Every bank row's scope and `line_id` with `columns` of its one pair, or nulls if it has none."""

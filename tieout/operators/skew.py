@@ -29,7 +29,7 @@ def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     pass over the keys of `rows`. That is saved where the table's files are small enough for Spark to broadcast.
     """
     keys = list(keys)
-    if _are_small(table.sparkSession, table.inputFiles()) or (hot := _hot_keys(rows, keys)).isEmpty():
+    if is_small(table) or (hot := _hot_keys(rows, keys)).isEmpty():
         return rows.join(table, keys, how)
     salted_rows, salted_table = (
         _with_salts(frame, hot, keys).select(*frame.columns, salt.alias("_salt"))
@@ -38,6 +38,11 @@ def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether the table's files are small enough for Spark to broadcast it. One without files counts as small."""
+    return _are_small(table.sparkSession, table.inputFiles())
+
+
 def flag_hot(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add column `name`: true on the rows of the hottest keys, each of which is sure to have over a hundred rows."""
     files = rows.inputFiles()

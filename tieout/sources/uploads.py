@@ -5,6 +5,7 @@ An upload is a row with `upload_id`, `account_id`, `uploaded_at` and the whole t
 cut into records, Spark parses each record's fields, and those are bound to the file's header by position.
 
 A file is parsed by the task that reads it. Only the records of an oversized one are shuffled, to share out that work.
+A stored scan reads the uploads once: the write that stores the ordinary files' records also sets oversized files aside.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ from tieout.functions.money import parse_money
 from tieout.operators.date_formats import with_inferred_dates
 from tieout.operators.frames import stack
 from tieout.operators.ledgers import BANK, REGISTER, on_side
+from tieout.operators.sieve import sifted
 from tieout.operators.skew import join_lookup
-from tieout.scratch import materialize
+from tieout.scratch import materialize, materialize_counting
 from tieout.session import task_count
 from tieout.sources.file_order import numbered_in_order, placed_by_line
 from tieout.sources.large_csv import WHOLE_FILE_BYTES, is_read_whole, read_large_records
@@ -90,15 +92,12 @@ class ScannedUploads:
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if without is None else join_lookup(rows, without, ["upload_id"], "anti")
 
-        if isinstance(uploads, UploadFiles):
-            self._uploads, lines = map(wanted, uploads)
-        else:
-            self._uploads = wanted(uploads)
-            lines = _lines(self._uploads)
+        uploads = UploadFiles(*map(wanted, uploads)) if isinstance(uploads, UploadFiles) else wanted(uploads)
+        self._uploads = uploads.listing if isinstance(uploads, UploadFiles) else uploads
         if date_formats:
-            self._rows = _scan_in_own_formats(lines, columns, date_formats)
+            self._rows = _scan_in_own_formats(uploads, columns, date_formats)
         else:
-            self._rows = materialize(_scan(lines, columns)) if store else _scan(lines, columns)
+            self._rows = _stored_scan(uploads, columns) if store else _scan(_lines(uploads), columns)
 
     @cached_property
     def statuses(self) -> DataFrame:
@@ -116,9 +115,9 @@ class ScannedUploads:
 
     @property
     def rejected(self) -> DataFrame:
-        """The uploads that cannot be reconciled, unchanged, with their `status`."""
+        """The uploads that cannot be reconciled, unchanged, with their `status`. The others' texts stay put."""
         reasons = self.statuses.where(F.col("status") != ACCEPTED).select("upload_id", "status")
-        return self._uploads.join(reasons, "upload_id")
+        return sifted(self._uploads, reasons, ["upload_id"]).join(reasons, "upload_id")
 
     def records_of(self, uploads: DataFrame) -> DataFrame:
         return join_lookup(self.records, uploads, ["upload_id"], "semi")
@@ -187,14 +186,22 @@ def _with_header(files: DataFrame, first_line: Column) -> DataFrame:
     return headed.withColumns({"width": F.size("header"), "file_problem": problem, "at": places})
 
 
-def _lines(uploads: DataFrame) -> DataFrame:
+def _lines(uploads: Uploads) -> DataFrame:
     """Each `line` after a usable header, with its `index`. A file without one keeps a row in which both are null."""
-    files, is_oversized = _files(uploads), F.expr(f"nvl(octet_length(content), 0) > {OVERSIZED_BYTES}")
-    if files.where(is_oversized).isEmpty():
+    if isinstance(uploads, UploadFiles):
+        return uploads.lines
+    files = _files(uploads)
+    if files.where(_is_oversized()).isEmpty():
         return _cut(files)
-    run = F.floor(F.col("index") / _RECORDS_TOGETHER)
-    spread = _cut(files.where(is_oversized)).repartition(task_count(uploads.sparkSession), *FILE, run)
-    return _cut(files.where(~is_oversized)).union(spread)
+    return _cut(files.where(~_is_oversized())).union(_spread(files.where(_is_oversized())))
+
+
+def _is_oversized() -> Column:
+    return F.expr(f"nvl(octet_length(content), 0) > {OVERSIZED_BYTES}")
+
+
+def _spread(files: DataFrame) -> DataFrame:
+    return _cut(files).repartition(task_count(files.sparkSession), *FILE, F.floor(F.col("index") / _RECORDS_TOGETHER))
 
 
 def _cut(files: DataFrame) -> DataFrame:
@@ -224,9 +231,23 @@ def _scan(lines: DataFrame, columns: Sequence[str], iso_dates: bool = True) -> D
     )
 
 
-def _scan_in_own_formats(lines: DataFrame, columns: Sequence[str], date_formats: Sequence[str]) -> DataFrame:
+def _stored_scan(uploads: Uploads, columns: Sequence[str], iso_dates: bool = True) -> DataFrame:
+    """`_scan` in one pass over the uploads. An oversized file goes through it as one row, and is parsed next."""
+    if isinstance(uploads, UploadFiles):
+        return materialize(_scan(uploads.lines, columns, iso_dates))
+    content, waits = F.col("content"), _is_oversized()
+    aside = {"waits": waits, "unparsed": F.when(waits, content)}
+    files = _files(uploads).withColumns({**aside, "content": F.when(~waits, content)})
+    stored, waiting = materialize_counting(_scan(_cut(files), [*columns, *aside], iso_dates), "waits")
+    if not waiting:
+        return stored.drop(*aside)
+    oversized = stored.where("waits").selectExpr(*UPLOAD, "side", "unparsed AS content")
+    return stored.where("NOT waits").drop(*aside).union(materialize(_scan(_spread(oversized), columns, iso_dates)))
+
+
+def _scan_in_own_formats(uploads: Uploads, columns: Sequence[str], date_formats: Sequence[str]) -> DataFrame:
     undated = [name for name in columns if name not in ("txn_date", "date_text")]
-    rows = with_inferred_dates(materialize(_scan(lines, [*undated, "date_text"], iso_dates=False)), FILE, date_formats)
+    rows = with_inferred_dates(_stored_scan(uploads, [*undated, "date_text"], iso_dates=False), FILE, date_formats)
     comes_first = _has_bad_date() & ~F.col("problem").eqNullSafe("surplus_fields")
     return rows.withColumn("problem", F.when(comes_first, "bad_date").otherwise(F.col("problem")))
 
