@@ -47,10 +47,13 @@ def test_a_key_of_many_values_gets_a_bloom_filter(spark, tmp_path):
     assert set(duckdb.sql(filtered).fetchall()) == {("key",)}
 
 
-@pytest.mark.parametrize(("pushed_values", "expected"), [(3, [None, 1, 2]), (2, [None, 1, 2, 3])])
-def test_narrowing_never_loses_a_wanted_row(spark, monkeypatch, pushed_values, expected):
+@pytest.mark.parametrize(
+    ("pushed_values", "kind", "expected"),
+    [(3, "bigint", [None, 1, 2]), (2, "bigint", [None, 1, 2]), (2, "double", [None, 1.0, 2.0, 3.0])],
+)
+def test_narrowing_never_loses_a_wanted_row(spark, monkeypatch, pushed_values, kind, expected):
     monkeypatch.setattr(clustered, "PUSHED_VALUES", pushed_values)
-    table = spark.range(4).selectExpr("nullif(id, 0) AS key")
+    table = spark.range(4).selectExpr(f"{kind}(nullif(id, 0)) AS key")
     assert_same_rows(narrowed_to(table, table.where("NOT key <=> 3")), [(key,) for key in expected])
     assert narrowed_to(table, table.limit(0)).isEmpty()
 

@@ -79,6 +79,17 @@ def test_a_hundred_accounts_are_a_small_part_of_the_history(spark, tmp_path):
     assert scan.metrics().apply("numOutputRows").value() < 300_000
 
 
+def test_thousands_of_accounts_in_a_few_stretches_skip_the_rest(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "account_id bigint, row_id bigint", ["account_id"])
+    table.append(spark.range(500_000).selectExpr("id % 100000 - 50000 AS account_id", "id AS row_id"))
+    accounts = spark.range(-50_000, 50_000).where("pmod(id, 25000) < 1000").union(spark.range(2**63 - 2, 2**63 - 1))
+    assert narrowed_to(table.read(), accounts.toDF("account_id")).count() >= 20_000
+    wanted = narrowed_to(table.read(), accounts.where("id < 50000").toDF("account_id"))
+    assert len(wanted.collect()) == 20_000
+    scan = wanted._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 50_000
+
+
 def test_a_finished_step_leaves_only_its_result_until_that_is_released(spark, tmp_path):
     inner = []
 

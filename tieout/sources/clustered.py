@@ -6,10 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 # Up to this many wanted values of a column go into the filter that Spark pushes down to Parquet.
 PUSHED_VALUES = 1000
 
+# More whole numbers than that go into it as about this many ranges.
+PUSHED_RANGES = 64
+
 # Parquet checks a page against each value of a list this short, but only against the range of a longer one.
 _SHORT_LIST = 10
 
@@ -31,7 +35,8 @@ def lookup_options(keys: Sequence[str]) -> dict[str, int | bool]:
 def narrowed_to(table: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of `table` that may equal a `wanted` row in its columns, nulls included, by filters that reach the scan.
 
-    A column with more than `PUSHED_VALUES` values is not filtered on, so the caller still joins for the exact rows.
+    Beyond `PUSHED_VALUES` values, whole numbers are covered by ranges and other columns are not filtered on. So the
+    caller still joins for the exact rows.
     """
     for name in wanted.columns:
         values = [value for (value,) in wanted.select(name).distinct().limit(PUSHED_VALUES + 1).collect()]
@@ -40,9 +45,27 @@ def narrowed_to(table: DataFrame, wanted: DataFrame) -> DataFrame:
             # The one long list is the quick test of a row, and the short ones let Parquet skip pages.
             listed = column.isin(known) & _in_short_lists(column, known)
             table = table.where(listed | column.isNull() if None in values else listed)
+        elif isinstance(wanted.schema[name].dataType, IntegralType):
+            ranges, has_null = _covering_ranges(wanted.select(name).toDF("value"))
+            covered = _in_ranges(F.col(name), ranges)
+            table = table.where(covered | F.col(name).isNull() if has_null else covered)
     return table
 
 
+def _covering_ranges(values: DataFrame) -> tuple[list[tuple[int, int]], bool]:
+    """The least and greatest `value` in each of `PUSHED_RANGES` equal stretches, and whether any value is null."""
+    ends = F.min("value"), F.max("value")
+    least, greatest, has_null = values.agg(*ends, F.expr("bool_or(value IS NULL)")).first()
+    stretch = F.expr(f"value div {(greatest - least) // PUSHED_RANGES + 1}")
+    return sorted((low, high) for _, low, high in values.dropna().groupBy(stretch).agg(*ends).collect()), has_null
+
+
+def _in_ranges(column: Column, ranges: Sequence[tuple[int, int]]) -> Column:
+    """Nested by halves, so that a row is tested against few of the ascending ranges."""
+    within, half = column.between(ranges[0][0], ranges[-1][1]), len(ranges) // 2
+    return within & (_in_ranges(column, ranges[:half]) | _in_ranges(column, ranges[half:])) if half else within
+
+
 def _in_short_lists(column: Column, values: Sequence) -> Column:
     if len(values) <= _SHORT_LIST:
         return column.isin(values)
