@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import made_up
-from tests.brute_force import BruteForce, top_pairs
+from tests.brute_force import BruteForce, grouped, top_pairs
 from tests.compare import assert_same_rows
 from tieout import MatchConfig, TileSizes, Weights
 from tieout.operators.amount_bands import BAND, AmountBands
@@ -17,6 +18,7 @@ from tieout.operators.block_search import NO_FLOOR, BlockSearch, Goal
 from tieout.operators.ledgers import BANK, REGISTER, ROW_ID
 from tieout.operators.search import PartnerSearch
 from tieout.plans import inputs
+from tieout.scratch import materialize
 
 RANKED = ("account_id", "line_id", "entry_id", "confidence_score", "candidate_rank")
 CONFIG = MatchConfig(tiles=TileSizes(candidates=150, block=8, unpruned_blocks=0))
@@ -62,12 +64,33 @@ def test_bands_give_the_all_pairs_answer(dense_dir, dense_run, seeker, keep, flo
     assert_same_rows(found.select(*RANKED, "weighting"), [(*row, n) for n, rows in enumerate(best) for row in rows])
 
 
+@pytest.mark.concurrent
+def test_bands_give_every_confidence_within_a_margin_with_its_earliest_entry(spark):
+    # Each cent of a gap costs 0.02, up to five cents. So the margin is two cents, and often takes in all far entries.
+    draw, config = random.Random(0), replace(CONFIG, amount_scale=0.05)
+    entries = list(enumerate(draw.choices(range(1500), k=220) * 2 + [None]))
+    lines, expected = list(enumerate([*range(1500), None])), []
+    for line_id, own in lines:
+        by_gap = grouped(entries, lambda entry: 5 if None in (own, entry[1]) else min(abs(own - entry[1]), 5))
+        near = [gap for gap in by_gap if gap <= min(by_gap) + 2]
+        expected += [(line_id, by_gap[gap][0][0], 0.7 - 0.02 * gap) for gap in near]
+
+    both = [(BANK, *line) for line in lines] + [(REGISTER, *entry) for entry in entries]
+    look = "1 AS account_id", "DATE '2025-01-01' AS txn_date", "'east' AS description"
+    rows = spark.createDataFrame(both, "side string, row_id long, cents int")
+    rows = materialize(rows.selectExpr(*look, "side", "row_id", "CAST(cents / 100 AS decimal(18,2)) AS amount"))
+    banded = AmountBands(rows, config, BANK).cut(Goal((config.weights,), 1, 0.5, margin=0.04))
+    assert banded.where(f"side = '{REGISTER}'").groupBy(BAND).count().agg(F.max("count")).first()[0] <= 54
+    lags = spark.sql("SELECT 1 AS account_id, 9 AS lag_days, 1D AS p_date")
+    found = PartnerSearch(rows, made_up.compass_model(spark), config).contenders(lags, 0.04)
+    assert_same_rows(found.select("line_id", "entry_id", "confidence_score"), expected)
+
+
 @pytest.mark.parametrize(
     "goal",
     [
         Goal((Weights(0.6, 0.3, -0.1),), 1, 0.5),
         Goal((Weights(0.6, 0.3, 1e-7),), 1, 0.5),
-        Goal((Weights(),), 1, 0.5, margin=0.01),
         Goal((Weights(),), 1, 0.5, priced=True),
     ],
 )

@@ -5,6 +5,8 @@ the nearest amounts below and above its own or, where none is near enough to sco
 a dense account are cut into *bands*. A band holds its own rows and, for every look, the earliest candidates and those
 that an as-of lookup finds nearest to its two edges. It can then be searched like a small account of its own, and a
 seeker's work depends on the number of looks and no longer on the number of rows.
+
+A search for all pairs within a margin of the best borrows more: as many amounts as fit into that margin.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ _BORROWED_PER_LOOK = 3
 # With fewer bands than this, what they borrow outweighs what they save.
 _FEWEST_BANDS = 3
 
+# Rounding may let a margin reach this many amounts further.
+_ROUNDING_STEPS = 2
+
 
 class AmountBands:
     """Cuts stacked `rows`, whose descriptions are gists, into bands for a search by the rows on the `seeker` side."""
@@ -48,18 +53,19 @@ class AmountBands:
         """
         if not self._nearest_suffice(goal):
             return None
-        width = F.greatest(F.col("looks") * (_BORROWED_PER_LOOK * goal.keep), F.lit(self._config.tiles.block))
+        depth = self._depth(goal)
+        width = F.greatest(F.col("looks") * (_BORROWED_PER_LOOK * depth), F.lit(self._config.tiles.block))
         dense = self._sizes.withColumn("width", width).where(f"candidates >= width * {_FEWEST_BANDS}")
         if dense.isEmpty():
             return None
         banded, last_bands = self._banded(dense, goal.keep)
         candidates = join_lookup(banded.where(~self._seeking), last_bands, self._scope)
         first_band, last_band = F.lit(0), F.col("last_band")
-        earliest = first_per(candidates, self._look, ["row_id"], goal.keep)
+        earliest = first_per(candidates, self._look, ["row_id"], depth)
         lent = stack(
             candidates,
-            self._as_of(candidates, F.desc("amount"), last_band, goal.keep),
-            self._as_of(candidates, F.asc("amount"), first_band, goal.keep),
+            self._as_of(candidates, F.desc("amount"), last_band, depth),
+            self._as_of(candidates, F.asc("amount"), first_band, depth),
             earliest.withColumn(BAND, F.explode(F.sequence(first_band, last_band))),
         )
         sparse = join_lookup(self._rows, dense, self._scope, "anti").withColumn(BAND, first_band)
@@ -67,9 +73,23 @@ class AmountBands:
 
     def _nearest_suffice(self, goal: Goal) -> bool:
         """A nearer amount must score higher even after rounding, unless amounts do not count at all."""
-        least_step = 10.0 ** -decimals_of(self._rows.schema["amount"].dataType) / self._config.amount_scale
-        ordered = all(weight == 0 or weight * least_step > 2 / SCORE_UNITS for *_, weight in goal.weightings)
-        return ordered and not (goal.margin or goal.priced)
+        return all(step > 2 / SCORE_UNITS for step in self._steps(goal)) and not goal.priced
+
+    def _depth(self, goal: Goal) -> int:
+        """How many candidates of each look and kind a band borrows.
+
+        Within a margin, the earliest candidate that is too far off to score may be wanted. All that do score are then
+        within the margin too, on either side of the seeker, and only those can be earlier.
+        """
+        if not goal.margin:
+            return goal.keep
+        amounts_per_side = max((int(goal.margin / step) + _ROUNDING_STEPS for step in self._steps(goal)), default=0)
+        return 2 * amounts_per_side + 1
+
+    def _steps(self, goal: Goal) -> list[float]:
+        """What the smallest difference between amounts is worth, under each weighting in which amounts count."""
+        least = 10.0 ** -decimals_of(self._rows.schema["amount"].dataType) / self._config.amount_scale
+        return [weight * least for *_, weight in goal.weightings if weight]
 
     @cached_property
     def _sizes(self) -> DataFrame:
