@@ -5,10 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.compare import assert_same_rows, plan_of
+from tests.compare import assert_equals_sql, assert_same_rows, plan_of, sql_of
 from tests.conditions import session_setting
 from tieout import Ledgers
 from tieout.operators.sieve import sifted
+from tieout.plans.reporting import lookup_by_id
+from tieout.plans.triage import score_given_pairs
 from tieout.scratch import materialize
 from tieout.sources.uploads import REQUIRED_HEADER, ScannedUploads
 
@@ -78,3 +80,8 @@ def test_only_the_rows_of_given_pairs_are_shuffled(spark, no_broadcasts, ledgers
     located = ledgers.locate(pairs).select("description_bank", "description_check")
     assert_same_rows(located, [(str(line), str(entry)) for line, entry in good])
     assert largest_shuffle(located) <= len(good) + 2
+
+
+@pytest.mark.parametrize("query", [lookup_by_id, score_given_pairs])
+def test_sifting_changes_no_result(spark, no_broadcasts, odd_dir, query):
+    assert_equals_sql(query(spark, odd_dir), odd_dir, sql_of(query))
