@@ -5,8 +5,12 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from dataclasses import replace
+from hashlib import sha256
 from string import ascii_lowercase
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,8 +18,11 @@ from tests.brute_force import grouped
 from tests.compare import assert_same_rows
 from tests.made_up import ODD_TEXTS
 from tieout import MatchConfig, TileSizes, TrigramModel
+from tieout.operators import text_pairs
 from tieout.operators.prefix_index import LIST, WHOLE_LIST, token_lists
-from tieout.operators.text_pairs import join_similar_texts
+from tieout.operators.text_pairs import join_similar_texts, link_similar_texts
+from tieout.operators.tiles import OUTPUT_ROWS, _gathered
+from tieout.text.trigrams import TrigramSpace
 
 pytestmark = pytest.mark.concurrent
 
@@ -57,6 +64,49 @@ def test_the_join_equals_comparing_all_pairs(spark):
     assert_same_rows(found, [*expected, (2, "Rent", "rent!", 1.0, 1, 1)])
 
 
+def test_many_bank_texts_are_joined_without_a_row_for_each_of_their_trigrams(spark):
+    bank = unrelated_texts(3, 3000, range(20, 21))
+    rows = [(1, "bank", text) for text in bank] + [(1, "register", text.upper()) for text in bank[::10]]
+    stacked = spark.createDataFrame(rows, "account_id int, side string, description string")
+    scorer = replace(TrigramModel().scorer(stacked), tokens=lambda _: pytest.fail("trigrams became rows"))
+    found = join_similar_texts(stacked, scorer, MatchConfig(tiles=TileSizes(candidates=200, block=32)))
+    assert_same_rows(found, [(1, text, text.upper(), 1.0, 1, 1) for text in bank[::10]])
+
+
+@pytest.mark.parametrize("tiles", [TileSizes(), TileSizes(candidates=150, block=1, seekers=100)])
+def test_links_and_classes_equal_those_of_all_pairs(spark, tiles):
+    draw, words = random.Random(0), unrelated_texts(4, 14, range(3, 9))
+    memos = ([" ".join(draw.choices(words, k=draw.randrange(40, 300))) for _ in range(90)] for _ in range(2))
+    sides = {side: Counter([*own, *next(memos)]) for side, own in zip(("bank", "register"), texts_with_variants())}
+    pairs = [pair for pair, score in cosines(*sides.values()).items() if round(score, 9) >= 0.833333333]
+    pairs = [tuple(zip(sides, pair)) for pair in pairs]
+    classes = {(side, text): sha256(f"{side}:{text}".encode()).hexdigest() for side in sides for text in sides[side]}
+    while apart := [(one, other) for one, other in pairs if classes[one] != classes[other]]:
+        for one, other in apart:
+            classes[one] = classes[other] = min(classes[one], classes[other])
+    links = Counter(end for pair in pairs for end in pair)
+    rows = [(1, side, text) for side in sides for text in sides[side].elements()]
+    stacked = spark.createDataFrame(rows, "account_id int, side string, description string")
+    expected = [(1, side, text, sides[side][text], id_, links[side, text]) for (side, text), id_ in classes.items()]
+    assert len(pairs) > 2 * len(expected)
+    assert_same_rows(link_similar_texts(stacked, TrigramModel(), MatchConfig(tiles=tiles)), expected)
+
+
+def test_a_kernel_with_very_many_pairs_hands_them_over_in_bounded_batches():
+    batches = [pairs for (pairs,) in _gathered([(np.arange(5),), (np.arange(5, 25 * OUTPUT_ROWS),)])]
+    assert max(map(len, batches)) == OUTPUT_ROWS
+    assert np.array_equal(np.concatenate(batches), np.arange(25 * OUTPUT_ROWS))
+
+
+@pytest.mark.parametrize("least", [0.05, 0.5, 0.833333333, 1.0, 1.2])
+def test_an_indexed_tile_loses_no_pair(least):
+    bank, register = texts_with_variants()
+    texts, tile = [*bank, *register], (slice(0, len(bank)), slice(len(bank), len(bank) + len(register)))
+    parts = text_pairs._sets_reaching(TrigramSpace, least, pa.record_batch({"features": texts}), [tile])
+    found = {(texts[one], texts[other]) for part in parts for one, other, _ in zip(*part)}
+    assert found == {pair for pair, score in cosines(bank, register).items() if round(score, 9) >= least}
+
+
 @pytest.mark.parametrize("choices", [(0.5, 5 / 6, 1.0), (-1.0, 0.0, 0.3, *[0.9] * 30)])
 def test_every_text_meets_all_that_it_needs_however_far_lists_are_divided(spark, choices):
     bank, register = texts_with_variants()

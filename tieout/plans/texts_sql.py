@@ -23,9 +23,18 @@ grams AS (
 alike AS (
     SELECT b.text_id AS one, r.text_id AS other, round(count(*) / sqrt(any_value(b.size * r.size)), 9) AS text_score
     FROM grams b JOIN grams r USING (trigram) WHERE b.side = 'bank' AND r.side = 'register'
-    GROUP BY ALL HAVING text_score >= 0.833333333)
-SELECT b.text AS description_bank, r.text AS description_check, text_score, b.n AS bank_rows, r.n AS register_rows
-FROM alike JOIN counted b ON b.text_id = one JOIN counted r ON r.text_id = other"""
+    GROUP BY ALL HAVING text_score >= 0.833333333),
+links AS MATERIALIZED (SELECT one, other FROM alike UNION ALL SELECT other, one FROM alike),
+named AS MATERIALIZED (SELECT text_id, sha256(side || ':' || text) AS own_id FROM counted),
+classes AS (
+    WITH RECURSIVE reached(text_id, class_id) AS (
+        SELECT text_id, own_id FROM named
+        UNION
+        SELECT other, class_id FROM reached JOIN links ON one = reached.text_id JOIN named ON named.text_id = other
+        WHERE class_id < own_id)
+    SELECT text_id, min(class_id) AS class_id FROM reached GROUP BY text_id)
+SELECT side, text AS description, n AS ledger_rows, class_id, count(other) AS links
+FROM counted JOIN classes USING (text_id) LEFT JOIN links ON one = text_id GROUP BY ALL"""
 
 DESCRIPTION_ALIASES = f"""{RUN},
 plain AS (
