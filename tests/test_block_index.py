@@ -53,8 +53,8 @@ def test_the_index_finds_what_scoring_every_pair_finds(candidates, keep, floor,
     np.testing.assert_allclose(pairs_of(_best_by_index, *search), pairs_of(_best_in_tiles, *search), 0, 1e-13)
 
 
-@pytest.mark.parametrize("weights", WEIGHTINGS[:3])
-def test_the_index_scores_under_a_hundredth_of_the_pairs(monkeypatch, weights):
+@pytest.fixture
+def scored(monkeypatch) -> list[int]:
     scored, amount_scores = [], BatchTerms.amount_scores
 
     def counting(terms, seekers, candidates):
@@ -62,5 +62,20 @@ def test_the_index_scores_under_a_hundredth_of_the_pairs(monkeypatch, weights):
         return amount_scores(terms, seekers, candidates)
 
     monkeypatch.setattr(BatchTerms, "amount_scores", counting)
+    return scored
+
+
+def test_a_winner_under_one_weighting_shortens_the_search_under_the_next(scored):
+    weightings, rows = tuple(Weights(0.1 * text, 0.9 - 0.1 * text, 0.1) for text in range(8, 0, -1)), block(500, 5000)
+    for weights in weightings:
+        pairs_of(_best_by_index, Goal((weights,), 1, NO_FLOOR), *rows)
+    passes_apart = len(scored)
+    scored.clear()
+    assert len(pairs_of(_best_by_index, Goal(weightings, 1, NO_FLOOR), *rows)) == 8 * 500
+    assert len(scored) < passes_apart / 2
+
+
+@pytest.mark.parametrize("weights", WEIGHTINGS[:3])
+def test_the_index_scores_under_a_hundredth_of_the_pairs(scored, weights):
     assert len(pairs_of(_best_by_index, Goal((weights,), 1, NO_FLOOR), *block(1000, 40_000))) == 1000
     assert sum(scored) < 1000 * 40_000 / 100
