@@ -13,7 +13,7 @@ from tests.made_up import TINY_CONFIG, odd_tables, write_tables
 from tieout import Reconciliation, audit_report
 from tieout.operators import reconciliation
 from tieout.operators.search import PartnerSearch
-from tieout.plans import evaluation, profiling, reporting, seeding, streams, uploads
+from tieout.plans import evaluation, matching, profiling, reporting, seeding, streams, uploads
 
 
 @pytest.fixture
@@ -67,6 +67,12 @@ def test_metrics_never_read_the_optional_columns(spark, odd_dir, written_plans):
     assert "description" in scanned and not re.search("notes|balance|category", scanned)
 
 
+def test_self_training_stores_the_dates_of_its_matches_but_not_their_texts(spark, odd_dir, written_plans):
+    matching.self_training_match(spark, odd_dir)
+    searches = [plan for plan in written_plans if "MapInArrow" in plan]
+    assert len(searches) == 4 and all("date_check" in plan and "description_check" not in plan for plan in searches)
+
+
 def test_a_lookup_searches_only_the_requested_accounts(spark, tmp_path, monkeypatch):
     searched = set()
 
