@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests import made_up
 from tests.brute_force import BruteForce, grouped, top_pairs
 from tests.compare import assert_same_rows
+from tests.conditions import jobs_started
 from tieout import MatchConfig, TileSizes, Weights
 from tieout.operators.amount_bands import BAND, AmountBands
 from tieout.operators.block_search import NO_FLOOR, BlockSearch, Goal
@@ -122,3 +123,23 @@ def test_four_times_the_rows_on_the_same_days_and_gists_cost_under_six_times_the
 
     monkeypatch.setattr(BlockSearch, "best", counting)
     assert comparisons(40_000) < 4.5 * comparisons(10_000)
+
+
+def test_sixty_thousand_rows_a_side_are_searched_in_few_jobs_with_the_result_of_pruning(spark):
+    rows = spark.range(120_000).selectExpr(
+        "1 AS account_id",
+        "if(id % 2 = 0, 'bank', 'register') AS side",
+        "id AS row_id",
+        "date_add(DATE '2025-01-01', pmod(hash(id, 1), 30)) AS txn_date",
+        "elt(1 + pmod(hash(id, 2), 3), 'east', 'north', 'slope') AS description",
+        "CAST(pmod(hash(id, 3), 5000) * pmod(hash(id, 4), 5) AS decimal(18,2)) AS amount",
+    )
+    lags, found = spark.sql("SELECT 1 AS account_id, 1 AS lag_days, 1D AS p_date"), []
+
+    def search(tiles: TileSizes) -> None:
+        model = made_up.compass_model(spark)
+        found.append(materialize(PartnerSearch(rows, model, MatchConfig(tiles=tiles)).matches(lags)))
+
+    assert jobs_started(spark, lambda: search(TileSizes())) < 40
+    search(TileSizes(unpruned_blocks=0))
+    assert found[0].count() == found[1].count() == 60_000 and found[0].exceptAll(found[1]).isEmpty()

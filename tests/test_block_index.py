@@ -79,3 +79,14 @@ def test_a_winner_under_one_weighting_shortens_the_search_under_the_next(scored)
 def test_the_index_scores_under_a_hundredth_of_the_pairs(scored, weights):
     assert len(pairs_of(_best_by_index, Goal((weights,), 1, NO_FLOOR), *block(1000, 40_000))) == 1000
     assert sum(scored) < 1000 * 40_000 / 100
+
+
+@pytest.mark.parametrize("amounts", [1, 20_000])
+def test_tied_candidates_of_one_text_and_day_are_not_all_scored(scored, amounts):
+    rules, batch, tile = block(200, 20_000)
+    place = np.arange(batch.num_rows)
+    cents = np.where(place < 200, -5000, place % amounts)
+    tied = pa.record_batch({"features": place * 0, "moment": place * 0, "cents": cents, "lags": batch["lags"]})
+    found = pairs_of(_best_by_index, Goal((Weights(),), 2, NO_FLOOR), rules, tied, tile)
+    assert found[:, :2].tolist() == [[seeker, partner] for seeker in range(200) for partner in (200, 201)]
+    assert sum(scored) < 200 * 20
