@@ -7,6 +7,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.brute_force import BruteForce, grouped, top_pairs
@@ -14,6 +15,7 @@ from tests.compare import assert_same_rows
 from tests.made_up import TINY_CONFIG
 from tieout import MatchConfig, SuppliedEmbeddings, TileSizes, TrigramModel, Weights
 from tieout.operators.block_search import NO_FLOOR
+from tieout.operators.frames import stack
 from tieout.operators.ledgers import REGISTER
 from tieout.operators.search import PartnerSearch
 from tieout.operators.text_pairs import join_similar_texts, near_text_tiles
@@ -133,3 +135,15 @@ def test_the_shipped_approximation_keeps_95_percent_whatever_other_accounts_ther
 def test_contenders_do_not_depend_on_tiles(odd_run, tiles):
     found = PartnerSearch(odd_run.residual, odd_run.model, MatchConfig(tiles=tiles)).contenders(odd_run.lags, 0.1)
     assert_same_rows(found, odd_run.search.contenders(odd_run.lags, 0.1).select(*found.columns))
+
+
+@pytest.mark.parametrize("tiles", [TileSizes(), TileSizes(50), TileSizes(3, 2, 10)])
+def test_several_lag_models_at_once_give_the_matches_of_each_alone(odd_run, tiles):
+    models = [odd_run.lags.limit(0), odd_run.lags.withColumn("lag_days", 4 - F.col("lag_days")), odd_run.lags]
+
+    def numbered(frames):
+        return stack(*(frame.withColumn("variant", F.lit(number)) for number, frame in enumerate(frames)))
+
+    search = PartnerSearch(odd_run.residual, odd_run.model, MatchConfig(tiles=tiles))
+    found = search.matches_by_variant(numbered(models), len(models))
+    assert_same_rows(found, numbered(map(odd_run.search.matches, models)).select(*found.columns))
