@@ -13,7 +13,7 @@ from tests.made_up import TINY_CONFIG, odd_tables, write_tables
 from tieout import Reconciliation, audit_report
 from tieout.operators import reconciliation
 from tieout.operators.search import PartnerSearch
-from tieout.plans import evaluation, matching, profiling, reporting, seeding, streams, uploads
+from tieout.plans import evaluation, matching, profiling, reporting, seeding, steps, streams, uploads
 
 
 @pytest.fixture
@@ -56,6 +56,11 @@ def test_a_report_scans_each_ledger_once(odd_run, written_plans):
     assert len(re.findall(r"ReadSchema: struct<(?:line|entry)_id:bigint,account_id", plans)) == 2
 
 
+def test_a_report_with_all_details_scans_each_ledger_once(spark, odd_dir, written_plans):
+    plans = "\n".join([plan_of(steps.report_union(spark, odd_dir)), *written_plans])
+    assert len(re.findall(r"ReadSchema: struct<(?:line|entry)_id:bigint,account_id", plans)) == 2
+
+
 @pytest.mark.parametrize("query", [seeding.unique_amount_match, uploads.csv_scan, profiling.ledger_profile])
 def test_work_without_a_text_model_stays_in_the_jvm(spark, odd_dir, query):
     assert not re.search("Python|Arrow|Pandas", plan_of(query(spark, odd_dir)))

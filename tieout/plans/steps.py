@@ -143,8 +143,7 @@ def match_type_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches and anomalies stacked, still with the ledgers' optional columns."""
-    run = inputs.reconciliation(spark, data_dir, ID)
-    rows = run.ledgers.attach(reports.report_rows(run), *DETAILS)
+    rows = reports.detailed_rows(inputs.reconciliation(spark, data_dir, *DETAILS))
     return rows.select(*_PAIR, *reports.REPORT_COLUMNS, *reports.SEED_EXTRAS, "text_score", "lag_days")
 
 
