@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from tests.compare import assert_equals_sql, assert_same_rows, plan_of, sql_of
 from tests.conditions import session_setting
 from tieout import Ledgers
+from tieout.jobs.edits import edited_register
 from tieout.operators.sieve import sifted
 from tieout.plans.reporting import lookup_by_id
 from tieout.plans.triage import score_given_pairs
+from tieout.plans.upkeep import incremental_reconcile
 from tieout.scratch import materialize
 from tieout.sources.uploads import REQUIRED_HEADER, ScannedUploads
 
@@ -82,6 +84,14 @@ def test_only_the_rows_of_given_pairs_are_shuffled(spark, no_broadcasts, ledgers
     assert largest_shuffle(located) <= len(good) + 2
 
 
-@pytest.mark.parametrize("query", [lookup_by_id, score_given_pairs])
+def test_only_edited_entries_are_shuffled_to_apply_edits(no_broadcasts, ledgers):
+    stamps = "entry_id AS edit_id", "0 AS edited_at", "if(entry_id % 400 = 0, 'delete', 'update') AS edit_kind"
+    edits = ledgers.register.where("entry_id % 200 = 0").selectExpr("entry_id", "'new' AS description", *stamps)
+    edited = edited_register(ledgers.register, edits).select("entry_id", "description")
+    assert_same_rows(edited, [(n, str(n) if n % 200 else "new") for n in range(ROWS) if n % 400])
+    assert largest_shuffle(edited) == 100
+
+
+@pytest.mark.parametrize("query", [lookup_by_id, score_given_pairs, incremental_reconcile])
 def test_sifting_changes_no_result(spark, no_broadcasts, odd_dir, query):
     assert_equals_sql(query(spark, odd_dir), odd_dir, sql_of(query))

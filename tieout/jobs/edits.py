@@ -12,6 +12,7 @@ from tieout.operators.frames import first_per, stack
 from tieout.operators.ledgers import Ledgers
 from tieout.operators.reconciliation import Reconciliation
 from tieout.operators.reports import with_match_type
+from tieout.operators.sieve import sifted, without
 from tieout.operators.skew import join_lookup
 from tieout.scratch import materialize
 from tieout.sources.stored import BatchTable, GenerationTable
@@ -32,12 +33,14 @@ def deciding_edits(edits: DataFrame) -> DataFrame:
 def edited_register(register: DataFrame, edits: DataFrame) -> DataFrame:
     """The register after the edits. An insert or update sets the whole entry, even one that did not exist."""
     deciding = deciding_edits(edits)
-    return stack(register.join(deciding, "entry_id", "anti"), deciding.where(~F.col("deleted")))
+    unedited = without(register, materialize(deciding.select("entry_id")), ["entry_id"])
+    return stack(unedited, deciding.where(~F.col("deleted")))
 
 
 def touched_accounts(register: DataFrame, edits: DataFrame) -> DataFrame:
     """The accounts that an edit names, or that held an entry which an edit names."""
-    former = register.join(edits.select("entry_id").distinct(), "entry_id", "semi")
+    named = materialize(edits.select("entry_id").distinct())
+    former = sifted(register, named, ["entry_id"]).join(named, "entry_id", "semi")
     return materialize(edits.select("account_id").union(former.select("account_id")).distinct())
 
 
@@ -97,7 +100,7 @@ class StoredReport:
 
     def _add_run(self, ledgers: Ledgers, accounts: DataFrame, refreshed: bool) -> None:
         run = Reconciliation(ledgers.bank, ledgers.register, self._model, self._config, carried=())
-        report = with_match_type(run.outcomes).withColumn("refreshed", F.lit(refreshed))
+        report = with_match_type(run.outcomes_alone()).withColumn("refreshed", F.lit(refreshed))
         self._outcomes.append(report, self._accounts.next_batch)
         self._accounts.append(accounts)
 
